@@ -17,7 +17,10 @@ most, so stores use plain windows, while a product's lines grow with the chain a
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import logging
+import math
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -27,6 +30,10 @@ from shelfcast.functions.numbers import at_least_zero, clamp, floor_divide, tota
 from shelfcast.operators.ordering import window_rows, with_running, with_total
 from shelfcast.sources.scratch import pin, pin_and_measure
 
+log = logging.getLogger(__name__)
+
+PARTITION_LINES = 250_000
+
 
 @dataclass(frozen=True)
 class Solution:
@@ -50,14 +57,16 @@ def optimise(lines: DataFrame, scenario: Sequence[str] = (), tolerance: float =
     """
     lines = pin(lines.withColumn("units", F.lit(0).cast("bigint")))
     can_sell = F.least("demand", "value", "stock", "shelf") > 0
-    plan = lines.where(can_sell)
-    network = _Network(plan, scenario)
-    prospects = network.first_prospects(plan)
+    empty_plan = lines.where(can_sell)
+    network = _Network(empty_plan, scenario)
+    plan = network.move(empty_plan, network.first_prospects(empty_plan))
     while True:
-        plan = pin(network.move(plan, prospects))
-        prospects, value, upper_bound = network.appraise(plan)
-        if upper_bound - value <= tolerance * upper_bound:
-            return Solution(plan.unionByName(lines.where(~can_sell)), value, upper_bound)
+        with network.by_store(plan) as arranged:
+            prospects, value, upper_bound = network.appraise(arranged)
+            log.info("the plan is worth %d of at most %d", value, upper_bound)
+            if upper_bound - value <= tolerance * upper_bound:
+                return Solution(plan.unionByName(lines.where(~can_sell)), value, upper_bound)
+            plan = network.move(arranged, prospects)
 
 
 def binding_limits(plan: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -66,23 +75,12 @@ def binding_limits(plan: DataFrame) -> tuple[DataFrame, DataFrame]:
     Every line must have the value 1. Stock binds if a spare unit could be placed. A shelf binds if a
     unit that is spare now could reach the store, by replacing units that move on from other stores.
     """
-    prospects, _, _ = _Network(plan, ()).appraise(plan, for_all_products=True)
-    products = prospects.select("product_id", (F.col("worth") > 0).alias("binding"))
-
-    can_supply = F.col("available") & (F.col("units") < F.col("demand"))
-    can_release = F.col("supplied") & (F.col("units") > 0)
-    available = prospects.select("product_id", (F.col("spare") > 0).alias("available"))
-    while True:
-        widened = (
-            plan.join(available, "product_id")
-            .withColumn("supplied", F.max(can_supply).over(Window.partitionBy("store_id")))
-            .groupBy("product_id")
-            .agg(F.max("available").alias("before"), F.max(F.col("available") | can_release).alias("available"))
-        )
-        available, figures = pin_and_measure(widened, added=F.count_if(F.col("available") & ~F.col("before")))
-        if not figures["added"]:
-            stores = plan.join(available, "product_id").groupBy("store_id").agg(F.max(can_supply).alias("binding"))
-            return stores, products
+    network = _Network(plan, ())
+    with network.by_store(plan) as arranged:
+        prospects, _, _ = network.appraise(arranged, for_all_products=True)
+        available = network.available_products(arranged, prospects)
+    stores = plan.join(available, "product_id").groupBy("store_id").agg(F.max(network.can_supply).alias("binding"))
+    return stores, prospects.select("product_id", (F.col("worth") > 0).alias("binding"))
 
 
 class _Network:
@@ -95,22 +93,55 @@ class _Network:
 
     def __init__(self, lines: DataFrame, scenario: Sequence[str]):
         self.product = [*scenario, "product_id"]
-        self.store = Window.partitionBy(*scenario, "store_id")
-        products, most_lines = lines.groupBy(*self.product).count().agg(F.count("*"), F.max("count")).first()
-        self.scale = products + 1
-        self.hot = (most_lines or 0) > window_rows(lines)
+        self.store_key = [*scenario, "store_id"]
+        self.store = Window.partitionBy(*self.store_key)
+        sizes = lines.groupBy(*self.product).count().agg(F.count("*"), at_least_zero(F.max("count")), total("count"))
+        self.product_count, most_lines, self.line_count = sizes.first()
+        self.hot = most_lines > window_rows(lines)
+        scale = self.product_count + 1
+
+        def gain(worth: Column) -> Column:
+            return floor_divide(at_least_zero(worth) + (scale - 1), scale)
 
+        # Expressions are built once, because every pass uses the same ones.
         self.unmet = F.col("demand") - F.col("units")
-        self.scaled_value = F.col("value").cast("bigint") * self.scale
-        # The worth of taking a unit off a line, and of putting one on it by the store's best opening.
+        self.can_supply = F.col("available") & (self.unmet > 0)
+        self.scaled_value = F.col("value").cast("bigint") * scale
+        # The worth of taking a unit off a line, of a store's best opening for one more, and of filling it.
         self.release = F.when(F.col("units") > 0, F.col("worth") - self.scaled_value)
+        room = F.col("shelf") - F.sum("units").over(self.store)
+        self.openings = {"room": room, "opening": F.when(room > 0, 0).otherwise(F.max(self.release).over(self.store))}
         self.placement = F.when(self.unmet > 0, self.scaled_value + F.col("opening") - 1)
 
+        self.per_product = [
+            (F.max("stock") - F.sum("units")).alias("spare"),
+            at_least_zero(F.max(self.placement)).alias("worth"),
+            F.max("worth").alias("before"),
+            F.max(self.unmet).alias("unmet"),
+            F.sum(F.col("units") * F.col("value")).alias("earned"),
+            F.sum(wide(self.unmet) * wide(gain(self.placement))).alias("on_offer"),
+        ]
+        self.progress = [
+            F.count_if(F.col("worth") != F.col("before")).alias("changed"),
+            F.count_if(F.least("spare", "unmet") > 0).alias("waiting"),
+            total("earned").alias("value"),
+            total(F.least("on_offer", wide(F.col("spare")) * wide(gain(F.col("worth"))))).alias("headroom"),
+        ]
+
+    @contextmanager
+    def by_store(self, plan: DataFrame) -> Iterator[DataFrame]:
+        """Cache a stored plan in store order, so that the passes over it do not shuffle its lines again."""
+        partitions = max(1, math.ceil(self.line_count / PARTITION_LINES))
+        arranged = plan.repartition(partitions, *self.store_key).sortWithinPartitions(*self.store_key).persist()
+        try:
+            yield arranged
+        finally:
+            arranged.unpersist()
+
     def first_prospects(self, plan: DataFrame) -> DataFrame:
         """The appraisal of an empty plan, in which every product goes straight to its best line."""
-        return plan.groupBy(*self.product).agg(
-            F.max("stock").alias("spare"), F.max(self.scaled_value - 1).alias("worth")
-        )
+        direct = F.max("stock").alias("spare"), F.max(self.scaled_value - 1).alias("worth")
+        return pin(plan.groupBy(*self.product).agg(*direct), row_count=self.product_count)
 
     def appraise(self, plan: DataFrame, for_all_products: bool = False) -> tuple[DataFrame, int, int]:
         """Each product's ``spare`` units and their ``worth``, the plan's value, and an upper bound.
@@ -118,28 +149,27 @@ class _Network:
         Every pass follows routes one store further, until no worth changes. A better plan differs
         from this one by routes that start at spare units, which bounds what is left to gain.
         """
-        measures = {
-            "changed": F.count_if(F.col("worth") != F.col("before")),
-            "waiting": F.count_if(F.least("spare", "unmet") > 0),
-            "value": total("earned"),
-            "headroom": total(F.least("on_offer", wide(F.col("spare")) * self._gain(F.col("worth")))),
-        }
-        per_product = [
-            (F.max("stock") - F.sum("units")).alias("spare"),
-            at_least_zero(F.max(self.placement)).alias("worth"),
-            F.max("worth").alias("before"),
-            F.max(self.unmet).alias("unmet"),
-            F.sum(F.col("units") * F.col("value")).alias("earned"),
-            F.try_sum(self.unmet * self._gain(self.placement)).alias("on_offer"),
-        ]
         valued = plan.withColumn("worth", F.lit(0))
         while True:
-            prospects = self._with_openings(valued).groupBy(*self.product).agg(*per_product)
-            prospects, figures = pin_and_measure(prospects, **measures)
+            prospects = valued.withColumns(self.openings).groupBy(*self.product).agg(*self.per_product)
+            prospects, figures = pin_and_measure(prospects, self.progress, row_count=self.product_count)
+            prospects = prospects.select(*self.product, "spare", "worth")
             if not figures["changed"] or not (figures["waiting"] or for_all_products):
-                value = figures["value"]
-                return prospects.select(*self.product, "spare", "worth"), value, value + int(figures["headroom"])
-            valued = plan.join(prospects.select(*self.product, "worth"), self.product)
+                return prospects, figures["value"], figures["value"] + int(figures["headroom"])
+            valued = plan.join(prospects, self.product)
+
+    def available_products(self, plan: DataFrame, prospects: DataFrame) -> DataFrame:
+        """Whether each product is spare, or can be freed in a store that an ``available`` one can supply."""
+        can_release = F.max(self.can_supply).over(self.store) & (F.col("units") > 0)
+        widened = F.max("available").alias("before"), F.max("freed").alias("available")
+        added = [F.count_if(F.col("available") & ~F.col("before")).alias("added")]
+        available = prospects.select(*self.product, (F.col("spare") > 0).alias("available"))
+        while True:
+            marked = plan.join(available, self.product).withColumn("freed", F.col("available") | can_release)
+            available = marked.groupBy(*self.product).agg(*widened)
+            available, figures = pin_and_measure(available, added, row_count=self.product_count)
+            if not figures["added"]:
+                return available
 
     def move(self, plan: DataFrame, prospects: DataFrame) -> DataFrame:
         """Ship spare units by their best routes. What they displace becomes spare in the warehouse."""
@@ -153,23 +183,14 @@ class _Network:
         taken = clamp(F.col("space") - F.coalesce(F.sum("offer").over(earlier), F.lit(0)), "offer")
         space_left = at_least_zero(F.col("space") - F.sum("offer").over(whole))
         returned = clamp(F.sum("returnable").over(through) - space_left, "returnable")
-        return offers.withColumn("units", F.col("units") + taken - returned).select(*plan.columns)
-
-    def _gain(self, worth: Column) -> Column:
-        return floor_divide(at_least_zero(worth) + (self.scale - 1), self.scale)
-
-    def _with_openings(self, valued: DataFrame) -> DataFrame:
-        """Add each store's ``room``, and the worth of its best ``opening`` for one more unit."""
-        room = F.col("shelf") - F.sum("units").over(self.store)
-        opening = F.when(room > 0, 0).otherwise(F.max(self.release).over(self.store))
-        return valued.withColumns({"room": room, "opening": opening})
+        return pin(offers.withColumn("units", F.col("units") + taken - returned).select(*plan.columns))
 
     def _bids(self, valued: DataFrame) -> DataFrame:
         """Add the ``space`` of each store's best openings, and each line's ``bid`` for spare units."""
         returnable = F.when(self.release == F.col("opening"), F.col("units")).otherwise(0)
         wanted = F.when(self.placement == F.col("worth"), F.least(self.unmet, "spare", "space")).otherwise(0)
         return (
-            self._with_openings(valued)
+            valued.withColumns(self.openings)
             .withColumns({"returnable": returnable, "space": F.col("room") + F.sum(returnable).over(self.store)})
             .withColumns({"bid": wanted, "crowding": F.try_divide(F.sum(wanted).over(self.store), "space")})
         )

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Sequence
 from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+INLINE_ROWS = 5_000
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -30,24 +32,24 @@ def new_folder(spark: SparkSession) -> str:
     return f"{shared_folder(spark)}/shelfcast-{spark.sparkContext.applicationId}/{uuid4().hex}"
 
 
-def pin(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
+def pin(rows: DataFrame, reader: SparkSession | None = None, row_count: int | None = None) -> DataFrame:
     """Compute ``rows`` once into a scratch table and read that back, with ``reader`` if given.
 
-    Later steps get column pruning, filter pushdown and a true size to choose joins by.
+    Later steps get column pruning, filter pushdown and a true size to choose joins by. A result with a
+    known, tiny ``row_count`` is not worth a table, and becomes part of the plans that use it.
     """
     spark = reader or rows.sparkSession
+    if row_count is not None and row_count <= INLINE_ROWS:
+        return spark.createDataFrame(rows.toArrow())
     folder = new_folder(spark)
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
-def pin_and_measure(
-    rows: DataFrame, reader: SparkSession | None = None, **measures: Column
-) -> tuple[DataFrame, dict[str, Any]]:
-    """``pin``, together with aggregates over all rows that are taken while they are written."""
+def pin_and_measure(rows: DataFrame, measures: Sequence[Column], **options: Any) -> tuple[DataFrame, dict[str, Any]]:
+    """``pin``, together with named aggregates over all rows that are taken on the way."""
     observation = Observation()
-    pinned = pin(rows.observe(observation, *(value.alias(name) for name, value in measures.items())), reader)
-    return pinned, observation.get
+    return pin(rows.observe(observation, *measures), **options), observation.get
 
 
 def freeze(rows: DataFrame) -> DataFrame:

@@ -72,6 +72,18 @@ TILL_LINES = Table(
 STORE_UPDATES = Table("store_updates", "update_id BIGINT, store_id BIGINT, name STRING")
 PLANNER_FORECASTS = Table("planner_forecasts", f"{_NAMES}, forecast_date DATE, predicted_units BIGINT")
 DRAFT_PLANS = Table("draft_plans", f"plan_name STRING, {_PAIR}, units BIGINT")
+INPUTS = (
+    STORES,
+    PRODUCTS,
+    PRODUCT_PRICES,
+    DAILY_SALES,
+    SALES_UPLOADS,
+    SALES_CSV_LINES,
+    TILL_LINES,
+    STORE_UPDATES,
+    PLANNER_FORECASTS,
+    DRAFT_PLANS,
+)
 
 # Loaded sales, and the ledgers that make a repeated load harmless.
 SALES = replace(DAILY_SALES, name="sales")

@@ -29,8 +29,7 @@ def stream_forecast_errors(
     planned = read(spark, source, tables.PLANNER_FORECASTS)
     forecasts, span = pin_and_measure(
         accuracy.scorable_forecasts(planned, *read_catalogue(spark, source)).select(*SERIES_DAY, "predicted_units"),
-        first=F.min("sale_date"),
-        last=F.max("sale_date"),
+        [F.min("sale_date").alias("first"), F.max("sale_date").alias("last")],
     )
 
     def update(publication: Publication, sales: DataFrame) -> None:
