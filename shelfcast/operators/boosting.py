@@ -67,7 +67,7 @@ class BoostedTrees(Estimator):
         }
 
     def _fit(self, dataset: DataFrame) -> PipelineModel:
-        rows = dataset.count()
+        rows, largest = dataset.agg(F.count("*"), F.max(F.abs(F.col(LABEL).cast("double")))).first()
         regressor = GBTRegressor(
             lossType="squared",
             weightCol="weight",
@@ -77,7 +77,9 @@ class BoostedTrees(Estimator):
         )
         if rows > EARLY_STOPPING_ROWS:
             regressor.setParams(validationIndicatorCol="held_back", validationTol=STOPPING_TOLERANCE)
-        in_units = SQLTransformer(statement=f"SELECT *, multiple * ({self.unit}) AS prediction FROM __THIS__")
+        # A multiple learned on a small series must not blow a large one up beyond anything ever sold.
+        prediction = f"greatest(-{largest}D, least({largest}D, multiple * ({self.unit})))"
+        in_units = SQLTransformer(statement=f"SELECT *, {prediction} AS prediction FROM __THIS__")
         return PipelineModel([assembler(self.inputs), regressor.fit(self._lay_out(dataset, rows)), in_units])
 
     def _lay_out(self, examples: DataFrame, rows: int) -> DataFrame:

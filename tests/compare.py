@@ -24,6 +24,11 @@ def sql_frame(source: str, sql: str) -> pd.DataFrame:
     return run_sql(source, sql).to_pandas()
 
 
+def stock_of(source: str) -> dict[int, int]:
+    """The units that can be shipped, by product id."""
+    return dict(zip(*run_sql(source, "SELECT id, greatest(warehouse_stock, 0) FROM products").to_pydict().values()))
+
+
 def to_pandas(rows: DataFrame) -> pd.DataFrame:
     return rows.toArrow().to_pandas()
 
