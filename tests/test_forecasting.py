@@ -73,15 +73,18 @@ def test_boosting_does_not_depend_on_where_the_rows_lie(spark, awkward):
     assert first == second
 
 
-def test_leaves_minimise_the_squared_error_in_units(spark):
+def test_leaves_minimise_the_squared_error_in_units_and_stay_within_the_labels(spark):
     """The rows are too few to split, so the one leaf is the least-squares multiple of its unit."""
-    rows = local_frame(spark, [(1, 0.0, 9), (2, 9.0, 20)], "id BIGINT, rolling_7 DOUBLE, units_sold BIGINT")
-    scaled, plain = (
-        [value for _, value in tuples(BoostedTrees(trees=1, **settings).fit(rows).transform(rows), "id", "prediction")]
-        for settings in ({"inputs": ["rolling_7"]}, {"inputs": ["rolling_7"], "unit": ONE_UNIT})
-    )
-    assert scaled == pytest.approx([209 / 101, 2090 / 101])
-    assert plain == [14.5, 14.5]
+    examples = [(1, 0.0, 9), (2, 4.0, 30), (3, 9.0, 20), (4, 999.0, 0)]
+    rows = local_frame(spark, examples, "id BIGINT, rolling_7 DOUBLE, units_sold BIGINT")
+
+    def predictions(**settings):
+        model = BoostedTrees(trees=1, inputs=["rolling_7"], **settings).fit(rows.where("id < 4"))
+        return [value for _, value in tuples(model.transform(rows), "id", "prediction")]
+
+    multiple = (1 * 9 + 5 * 30 + 10 * 20) / (1 + 25 + 100)
+    assert predictions() == pytest.approx([multiple, 5 * multiple, 10 * multiple, 30])
+    assert predictions(unit=ONE_UNIT) == pytest.approx([59 / 3] * 4)
 
 
 def test_the_lowest_validation_error_wins_and_the_first_wins_a_tie(spark, source):
