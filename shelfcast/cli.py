@@ -53,7 +53,7 @@ def _parser() -> argparse.ArgumentParser:
 
     stage = commands.add_parser("stage", parents=[session], help="run one stage, or those that remain")
     stage.add_argument("stage", choices=[*stages.STAGES, REMAINING])
-    stage.add_argument("--source", help="folder of input tables, for the load")
+    stage.add_argument("--source", help="folder of input tables or SQLite file, for the load")
     stage.add_argument("--output", required=True, help="folder of published tables")
     stage.add_argument("--learned", action="store_true", help="forecast with a model instead of repeating last week")
     stage.add_argument("--shelf-capacity", type=int, default=SHELF_CAPACITY, help="units that a store can receive")

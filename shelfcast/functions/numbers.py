@@ -41,6 +41,16 @@ def flag(condition: Column) -> Column:
     return F.when(condition, 1).otherwise(0)
 
 
+def bit_range(number: Column) -> Column:
+    """A group key for 64 neighbouring whole numbers."""
+    return F.shiftright(number, 6)
+
+
+def count_in_bit_range(number: Column) -> Column:
+    """The exact count of distinct numbers in one ``bit_range``. It shuffles a bit each instead of a row."""
+    return F.bit_count(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), number.bitwiseAND(63))))
+
+
 def whole_units(prediction: Column | str) -> Column:
     """A prediction in whole units, with halves going to the even neighbour."""
     return F.rint(prediction).cast("bigint")

@@ -4,19 +4,20 @@ from __future__ import annotations
 
 from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from shelfcast.defaults import HORIZON_DAYS, LABEL, MODEL_INPUTS, ROLLING_WIDTH, SERIES, SERIES_DAY, SERIES_ORDER
 from shelfcast.functions.dates import calendar_parts, week_start
 from shelfcast.functions.errors import mae, mae_and_rmse, naive_mae, residual
+from shelfcast.functions.rows import each_of
 from shelfcast.operators.catalogue import keyed, resolved
-from shelfcast.operators.features import PAST_INPUTS, WARM_UP_ROWS, after_warm_up, past_inputs, trailing_mean
-from shelfcast.operators.joins import broadcast_if_small, overall
+from shelfcast.operators.features import PAST_INPUTS, WARM_UP_ROWS, after_warm_up, past_inputs
+from shelfcast.operators.joins import look_up, overall
 from shelfcast.operators.ordering import with_look_back
-from shelfcast.operators.patterns import each_of
 from shelfcast.operators.ridge import Ridge, linear_value, moments, moments_through, terms_by_group
 from shelfcast.operators.series import by_day, daily_series, latest_per_day
+from shelfcast.operators.sizes import broadcast_if_small
 from shelfcast.operators.splitting import Split, split_by_time
 from shelfcast.sources.inputs import local_frame
 from shelfcast.sources.scratch import pin
@@ -108,15 +109,17 @@ def refit_monthly(examples: DataFrame) -> DataFrame:
 
 def errors_by_horizon(sales: DataFrame) -> DataFrame:
     """The linear model's test errors when its trailing mean is one to seven rows old."""
-    horizons = range(1, HORIZON_DAYS + 1)
+    mean = f"rolling_{ROLLING_WIDTH}"
+    older_means = [f"{mean}_{age}_before" for age in range(1, HORIZON_DAYS)]
 
-    def inputs(series):
-        return past_inputs(series) | {f"mean_{age}": trailing_mean(series, age=age) for age in horizons}
+    def add_inputs(rows: DataFrame, series: WindowSpec) -> DataFrame:
+        shifted = {name: F.lag(mean, age).over(series) for age, name in enumerate(older_means, 1)}
+        return rows.withColumns(past_inputs(series)).withColumns(shifted)
 
-    featured = with_look_back(sales, SERIES, SERIES_ORDER, WARM_UP_ROWS, inputs)
+    featured = with_look_back(sales, SERIES, SERIES_ORDER, WARM_UP_ROWS, add_inputs)
     split = split_by_time(after_warm_up(featured).withColumns(calendar_parts("sale_date")))
     model = Ridge().fit(split.train)
-    predictions = (model.prediction(**{f"rolling_{ROLLING_WIDTH}": F.col(f"mean_{age}")}) for age in horizons)
+    predictions = (model.prediction(**{mean: F.col(name)}) for name in (mean, *older_means))
     return (
         split.test.where(F.lit(split.train_rows > 0))
         .select(LABEL, F.posexplode(F.array(*predictions)).alias("step", "prediction"))
@@ -142,7 +145,7 @@ def errors_of_own_models(split: Split) -> DataFrame:
     """Validation errors of a separate linear model for every series."""
     inputs = [name for name in MODEL_INPUTS if name not in SERIES]
     return (
-        split.validation.join(terms_by_group(split.train, SERIES, inputs), list(SERIES))
+        look_up(split.validation, terms_by_group(split.train, SERIES, inputs), SERIES)
         .groupBy(*SERIES, "train_rows")
         .agg(
             F.count("*").alias("validation_rows"),

@@ -18,7 +18,8 @@ from shelfcast.operators.catalogue import resolved, with_stock
 from shelfcast.operators.constraints import ConstraintError
 from shelfcast.operators.joins import overall
 from shelfcast.operators.optimiser import optimise
-from shelfcast.operators.ordering import has_hot_group, with_rank, with_total
+from shelfcast.operators.ordering import with_rank, with_total
+from shelfcast.operators.sizes import has_hot_group
 
 
 def demand_by_name(forecasts: DataFrame, stores: DataFrame, products: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.numbers import at_least_zero
-from shelfcast.operators.constraints import reasons
+from shelfcast.functions.rows import reasons
 from shelfcast.operators.ordering import number_rows
 from shelfcast.operators.uploads import next_id
 
@@ -50,9 +50,11 @@ def with_stock(rows: DataFrame, products: DataFrame) -> DataFrame:
 def name_directory(catalogue: DataFrame, kind: str) -> DataFrame:
     """One row per exact name, with the number of entries that bear it and their id if there is just one."""
     bearers = F.count("*")
-    return catalogue.groupBy(F.col("name").alias(f"{kind}_name")).agg(
+    names = catalogue.groupBy(F.col("name").alias(f"{kind}_name")).agg(
         bearers.alias(f"{kind}_bearers"), F.when(bearers == 1, F.min("id")).alias(f"{kind}_id")
     )
+    # Adaptive execution splits a hot join key only where both sides come straight from a shuffle.
+    return names.hint("rebalance")
 
 
 def with_ids(rows: DataFrame, stores: DataFrame, products: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.functions.numbers import bit_range, count_in_bit_range, total
 from shelfcast.sources.tables import Table
 
 
@@ -16,7 +17,7 @@ class ConstraintError(ValueError):
 
 
 def count_violations(tables: Mapping[Table, DataFrame]) -> DataFrame:
-    """One row per table, column and rule, also where nothing is violated. Each table is read once."""
+    """One row per table, column and rule, also where nothing is violated. Keys must be whole numbers."""
     return reduce(DataFrame.unionByName, (_violations(table, rows) for table, rows in tables.items()))
 
 
@@ -31,13 +32,13 @@ def _violations(table: Table, rows: DataFrame) -> DataFrame:
     def rule(column: str, name: str, violations: Column) -> Column:
         return F.struct(F.lit(column).alias("column_name"), F.lit(name).alias("rule"), violations.alias("violations"))
 
-    rules = [rule(column, "not_null", F.count("*") - F.count(column)) for column in table.required]
-    if key := table.primary_key:
-        rules.append(rule(key, "primary_key", F.count(key) - F.count_distinct(key)))
-    counted = rows.agg(F.array(*rules).alias("rules"), F.count("*").alias("checked_rows"))
+    key = table.primary_key
+    ranges = rows.groupBy(bit_range(F.col(key))).agg(
+        F.count("*").alias("_rows"),
+        count_in_bit_range(F.col(key)).alias("_keys"),
+        *(F.count(column).alias(column) for column in table.required),
+    )
+    rules = [rule(column, "not_null", total("_rows") - total(column)) for column in table.required]
+    rules.append(rule(key, "primary_key", total(key) - total("_keys")))
+    counted = ranges.agg(F.array(*rules).alias("rules"), total("_rows").alias("checked_rows"))
     return counted.select(F.lit(table.name).alias("table_name"), F.inline("rules"), "checked_rows")
-
-
-def reasons(faults: Mapping[str, Column]) -> Column:
-    """The names of all ``faults`` that apply to a row, in order and joined by commas; '' for a good row."""
-    return F.concat_ws(",", *(F.when(applies, name) for name, applies in faults.items()))

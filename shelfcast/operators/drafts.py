@@ -1,4 +1,4 @@
-"""Hand-made shipping plans: auditing them, repairing them and judging them by real sales."""
+"""Hand-made shipping plans: auditing them, repairing them and scoring them by real sales."""
 
 from __future__ import annotations
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.defaults import LABEL, LAGS, MODEL_INPUTS, ROLLING_WIDTH, SERIES, SERIES_DAY, SERIES_ORDER
 from shelfcast.functions.dates import calendar_parts
+from shelfcast.operators.joins import look_up
 from shelfcast.operators.ordering import first_rows, with_look_back
 from shelfcast.operators.series import by_day, daily_series
 
@@ -20,10 +21,9 @@ ENTRY_KEY = ("origin", "row_id")
 ENTRY_ORDER = ("sale_date", *ENTRY_KEY)
 
 
-def trailing_mean(series: WindowSpec, width: int = ROLLING_WIDTH, age: int = 1) -> Column:
-    """Mean units of the ``width`` rows that end ``age`` rows back; null unless all of them exist."""
-    oldest = age + width - 1
-    return F.when(F.lag(LABEL, oldest).over(series).isNotNull(), F.avg(LABEL).over(series.rowsBetween(-oldest, -age)))
+def trailing_mean(series: WindowSpec, width: int = ROLLING_WIDTH) -> Column:
+    """Mean units of the ``width`` rows before; null unless all of them exist."""
+    return F.when(F.lag(LABEL, width).over(series).isNotNull(), F.avg(LABEL).over(series.rowsBetween(-width, -1)))
 
 
 def past_inputs(series: WindowSpec, lags: Sequence[int] = LAGS, width: int = ROLLING_WIDTH) -> dict[str, Column]:
@@ -35,7 +35,11 @@ def with_past(
     sales: DataFrame, lags: Sequence[int] = LAGS, width: int = ROLLING_WIDTH, order: Sequence[str] = SERIES_ORDER
 ) -> DataFrame:
     """Add lags and the trailing mean. They count rows, not days, and never include the row itself."""
-    return with_look_back(sales, SERIES, order, max([*lags, width]), lambda series: past_inputs(series, lags, width))
+
+    def add_inputs(rows: DataFrame, series: WindowSpec) -> DataFrame:
+        return rows.withColumns(past_inputs(series, lags, width))
+
+    return with_look_back(sales, SERIES, order, max([*lags, width]), add_inputs)
 
 
 def after_warm_up(rows: DataFrame, inputs: Sequence[str] = PAST_INPUTS) -> DataFrame:
@@ -85,7 +89,7 @@ def affected_rows(rows: DataFrame, arrived: DataFrame, order: Sequence[str] = SE
 
     That is each touched series from its earliest arrival on, after just enough older rows to warm up.
     """
-    touched = rows.join(arrived.groupBy(*SERIES).agg(F.min("sale_date").alias("since")), list(SERIES))
+    touched = look_up(rows, arrived.groupBy(*SERIES).agg(F.min("sale_date").alias("since")), SERIES)
     is_older = F.col("sale_date") < F.col("since")
     warm_up = latest_rows(touched.where(is_older), WARM_UP_ROWS, order)
     return warm_up.select(*rows.columns).union(touched.where(~is_older).select(*rows.columns))

@@ -18,7 +18,7 @@ from shelfcast.functions.numbers import whole_units
 from shelfcast.operators.catalogue import only_known, with_names
 from shelfcast.operators.features import PAST_INPUTS, latest_rows
 from shelfcast.operators.joins import grid
-from shelfcast.operators.series import last_days, latest_per_day
+from shelfcast.operators.series import last_day, last_days, latest_per_day
 from shelfcast.sources.scratch import pin
 
 FORECAST_KEY = (*SERIES, "forecast_date")
@@ -40,10 +40,10 @@ def series_state(examples: DataFrame, lags: Sequence[int] = LAGS, width: int = R
     ``last_day`` is the last date of any series, and ``recent_units`` maps the days in reach of the
     lags to their units. ``examples`` is read more than once, so it should be stored too.
     """
-    last_day = F.lit(examples.agg(F.max("sale_date")).first()[0]).cast("date")
-    in_reach = latest_per_day(examples.where(F.col("sale_date") > F.date_sub(last_day, max(lags))))
+    end = last_day(examples)
+    in_reach = latest_per_day(examples.where(F.col("sale_date") > F.date_sub(end, max(lags))))
     recent = in_reach.groupBy(*SERIES).agg(units_by_date().alias("recent_units"))
-    return pin(recent_levels(examples, width).join(recent, list(SERIES), "left").withColumn("last_day", last_day))
+    return pin(recent_levels(examples, width).join(recent, list(SERIES), "left").withColumn("last_day", end))
 
 
 def future_inputs(
@@ -78,7 +78,8 @@ def forecast(
     """The forecast as it is published: all pairs, with names, in whole units. Unsold pairs get null."""
     inputs = future_inputs(with_names(for_all_pairs(state), stores, products), days)
     # Models cannot take nulls, so unsold pairs are scored on zeros and their result is discarded.
-    scored = model.transform(inputs.withColumn("has_history", F.col(PAST_INPUTS[-1]).isNotNull()).fillna(0.0, PAST_INPUTS))
+    marked = inputs.withColumn("has_history", F.col(PAST_INPUTS[-1]).isNotNull())
+    scored = model.transform(marked.fillna(0.0, PAST_INPUTS))
     predicted = F.when(F.col("has_history"), whole_units("prediction"))
     return scored.select(*FORECAST_KEY, "store_name", "product_name", predicted.alias("predicted_units"))
 

@@ -3,17 +3,15 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-BROADCAST_ROWS = 200_000
-GRID_BLOCK_ROWS = 1_000
-
+from shelfcast.operators.sizes import broadcast_if_small, broadcast_rows, group_rows, shuffle_partitions
+from shelfcast.sources.scratch import pin_and_measure
 
-def broadcast_if_small(rows: DataFrame, row_count: int) -> DataFrame:
-    """Hint a broadcast if the known ``row_count`` allows one. Otherwise the join shuffles."""
-    return F.broadcast(rows) if row_count <= BROADCAST_ROWS else rows
+GRID_BLOCK_ROWS = 1_000
 
 
 def overall(rows: DataFrame, aggregate: Column) -> Column:
@@ -27,8 +25,25 @@ def with_figures(rows: DataFrame, figures: DataFrame) -> DataFrame:
     return rows.withColumn("_figures", packed).select(*rows.columns, "_figures.*")
 
 
-def shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def look_up(rows: DataFrame, figures: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join ``rows`` to ``figures``, which has one row of a few numbers per key, whatever the skew.
+
+    The figures are counted, and broadcast if they are few. Otherwise the rows of every key that would
+    overfill a partition are salted over all partitions, and its figures are repeated for each salt.
+    """
+    keys, partitions = list(keys), shuffle_partitions(rows)
+    figures, size = pin_and_measure(figures, [F.count("*").alias("rows")])
+    if size["rows"] <= broadcast_rows(rows):
+        return rows.join(F.broadcast(figures), keys, how)
+
+    counts, size = pin_and_measure(rows.groupBy(*keys).count(), [F.sum("count").alias("rows")])
+    # Fewer than ``partitions`` keys can each hold more than one partition's share of the rows.
+    is_hot = F.col("count") > max(group_rows(rows), (size["rows"] or 0) / partitions)
+    hot_keys = broadcast_if_small(counts.where(is_hot).select(*keys, F.lit(partitions).alias("_salts")), partitions)
+    salts = F.coalesce("_salts", F.lit(1))
+    salted = rows.join(hot_keys, keys, "left").withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))
+    repeated = figures.join(hot_keys, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(repeated, [*keys, "_salt"], how).drop("_salts", "_salt")
 
 
 def grid(rows: DataFrame, axis: DataFrame) -> DataFrame:

@@ -27,7 +27,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.numbers import at_least_zero, clamp, floor_divide, total, wide
-from shelfcast.operators.ordering import window_rows, with_running, with_total
+from shelfcast.operators.ordering import with_running, with_total
+from shelfcast.operators.sizes import broadcast_if_small, group_rows
 from shelfcast.sources.scratch import pin, pin_and_measure
 
 log = logging.getLogger(__name__)
@@ -97,7 +98,7 @@ class _Network:
         self.store = Window.partitionBy(*self.store_key)
         sizes = lines.groupBy(*self.product).count().agg(F.count("*"), at_least_zero(F.max("count")), total("count"))
         self.product_count, most_lines, self.line_count = sizes.first()
-        self.hot = most_lines > window_rows(lines)
+        self.hot = most_lines > group_rows(lines)
         scale = self.product_count + 1
 
         def gain(worth: Column) -> Column:
@@ -156,7 +157,7 @@ class _Network:
             prospects = prospects.select(*self.product, "spare", "worth")
             if not figures["changed"] or not (figures["waiting"] or for_all_products):
                 return prospects, figures["value"], figures["value"] + int(figures["headroom"])
-            valued = plan.join(prospects, self.product)
+            valued = self._with(plan, prospects)
 
     def available_products(self, plan: DataFrame, prospects: DataFrame) -> DataFrame:
         """Whether each product is spare, or can be freed in a store that an ``available`` one can supply."""
@@ -165,7 +166,7 @@ class _Network:
         added = [F.count_if(F.col("available") & ~F.col("before")).alias("added")]
         available = prospects.select(*self.product, (F.col("spare") > 0).alias("available"))
         while True:
-            marked = plan.join(available, self.product).withColumn("freed", F.col("available") | can_release)
+            marked = self._with(plan, available).withColumn("freed", F.col("available") | can_release)
             available = marked.groupBy(*self.product).agg(*widened)
             available, figures = pin_and_measure(available, added, row_count=self.product_count)
             if not figures["added"]:
@@ -173,7 +174,7 @@ class _Network:
 
     def move(self, plan: DataFrame, prospects: DataFrame) -> DataFrame:
         """Ship spare units by their best routes. What they displace becomes spare in the warehouse."""
-        offers = self._offers(self._bids(plan.join(prospects, self.product)))
+        offers = self._offers(self._bids(self._with(plan, prospects)))
 
         # Stores take the least sought-after products first, and give back the most sought-after.
         ordered = self.store.orderBy("scarcity", "product_id", F.desc("value"))
@@ -185,6 +186,9 @@ class _Network:
         returned = clamp(F.sum("returnable").over(through) - space_left, "returnable")
         return pin(offers.withColumn("units", F.col("units") + taken - returned).select(*plan.columns))
 
+    def _with(self, plan: DataFrame, per_product: DataFrame) -> DataFrame:
+        return plan.join(broadcast_if_small(per_product, self.product_count), self.product)
+
     def _bids(self, valued: DataFrame) -> DataFrame:
         """Add the ``space`` of each store's best openings, and each line's ``bid`` for spare units."""
         returnable = F.when(self.release == F.col("opening"), F.col("units")).otherwise(0)

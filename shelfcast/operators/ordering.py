@@ -8,7 +8,7 @@ and carry over what it needs from the slices before. Both ways give the same row
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from itertools import accumulate
 from typing import NamedTuple
 
@@ -16,14 +16,10 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shelfcast.functions.numbers import floor_divide
-from shelfcast.operators.joins import broadcast_if_small, shuffle_partitions
-from shelfcast.sources.inputs import local_frame
+from shelfcast.operators.joins import look_up
+from shelfcast.operators.sizes import broadcast_if_small, group_rows, has_hot_group, shuffle_partitions
 from shelfcast.sources.scratch import freeze
 
-# The most rows of one group that may pass through a single window.
-WINDOW_ROWS_SETTING = "spark.shelfcast.maxWindowRows"
-DEFAULT_WINDOW_ROWS = 100_000
-
 # monotonically_increasing_id() keeps a row's place within its partition in the low 33 bits.
 _PLACE_MASK = (1 << 33) - 1
 
@@ -41,16 +37,6 @@ SUM = Fold(F.sum, lambda left, right: F.coalesce(left, F.lit(0)) + F.coalesce(ri
 MAX = Fold(F.max, F.greatest)
 
 
-def window_rows(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get(WINDOW_ROWS_SETTING, str(DEFAULT_WINDOW_ROWS)))
-
-
-def has_hot_group(rows: DataFrame, keys: Sequence[str]) -> bool:
-    """Whether any group is too large for a window. Reads only the key columns."""
-    (largest,) = rows.groupBy(*keys).count().agg(F.max("count")).first()
-    return (largest or 0) > window_rows(rows)
-
-
 def number_rows(
     rows: DataFrame,
     order: Order,
@@ -66,14 +52,12 @@ def number_rows(
     those sizes are collected. With ``count_name``, every row also gets the number of all rows.
     """
     ranged = rows.repartitionByRange(partitions, *order) if partitions else rows.repartitionByRange(*order)
-    place = F.monotonically_increasing_id().bitwiseAND(_PLACE_MASK)
-    placed = freeze(ranged.sortWithinPartitions(*order).withColumns({"_slice": F.spark_partition_id(), "_place": place}))
-    sizes = dict(sorted(placed.groupBy("_slice").count().collect()))
-    firsts = zip(sizes, accumulate(sizes.values(), initial=start))
-    offsets = local_frame(rows.sparkSession, firsts, "_slice INT, _first BIGINT")
-    numbered = placed.join(broadcast_if_small(offsets, len(sizes)), "_slice").select(
-        *rows.columns, (F.col("_first") + F.col("_place")).alias(name)
-    )
+    places = {"_slice": F.spark_partition_id(), "_place": F.monotonically_increasing_id().bitwiseAND(_PLACE_MASK)}
+    placed = freeze(ranged.sortWithinPartitions(*order).withColumns(places))
+    sizes = dict(placed.groupBy("_slice").count().collect())
+    firsts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=start)
+    first = F.expr(f"array({', '.join(f'{number}L' for number in firsts)})[_slice]")
+    numbered = placed.select(*rows.columns, (first + F.col("_place")).alias(name))
     return numbered.withColumn(count_name, F.lit(sum(sizes.values())).cast("bigint")) if count_name else numbered
 
 
@@ -82,7 +66,7 @@ def number_with_repeats(rows: DataFrame, name: str = "row_no") -> DataFrame:
 
     Copies are counted before the sort and restored after it, a bounded run at a time.
     """
-    run = window_rows(rows)
+    run = group_rows(rows)
     distinct = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
     counted = with_running(distinct, [], rows.columns, "_before", F.col("_copies"), hot=True)
     last = F.col("_before") + F.col("_copies")
@@ -140,7 +124,7 @@ def with_total(rows: DataFrame, keys: Sequence[str], name: str, value: Column, *
     """Add the sum of ``value`` over each row's group."""
     if not hot:
         return rows.withColumn(name, F.sum(value).over(Window.partitionBy(*keys)))
-    return rows.join(rows.groupBy(*keys).agg(F.sum(value).alias(name)), list(keys))
+    return look_up(rows, rows.groupBy(*keys).agg(F.sum(value).alias(name)), keys)
 
 
 def with_look_back(
@@ -148,25 +132,23 @@ def with_look_back(
     keys: Sequence[str],
     order: Sequence[str],
     depth: int,
-    columns: Callable[[WindowSpec], Mapping[str, Column]],
+    add_columns: Callable[[DataFrame, WindowSpec], DataFrame],
 ) -> DataFrame:
-    """Add window ``columns`` that look at no more than the ``depth`` previous rows of a group.
+    """Let ``add_columns`` use a window over each group, to look at no more than ``depth`` previous rows.
 
     With a hot group, rows are cut into blocks and each block borrows the end of the one before.
     """
     if not has_hot_group(rows, keys):
-        return rows.withColumns(dict(columns(Window.partitionBy(*keys).orderBy(*order))))
+        return add_columns(rows, Window.partitionBy(*keys).orderBy(*order))
 
-    block_rows = max(window_rows(rows), depth)
+    block_rows = max(group_rows(rows), depth)
     home = floor_divide(F.col("_at"), block_rows)
     is_lent = F.col("_at") % block_rows >= block_rows - depth
-    return (
-        number_rows(rows, [*keys, *order], "_at", start=0)
-        .withColumn("_block", F.explode(F.sequence(home, home + is_lent.cast("int"))))
-        .withColumns(dict(columns(Window.partitionBy(*keys, "_block").orderBy("_at"))))
-        .where(F.col("_block") == home)
-        .drop("_at", "_block")
+    blocks = number_rows(rows, [*keys, *order], "_at", start=0).withColumn(
+        "_block", F.explode(F.sequence(home, home + is_lent.cast("int")))
     )
+    extended = add_columns(blocks, Window.partitionBy(*keys, "_block").orderBy("_at"))
+    return extended.where(F.col("_block") == home).drop("_at", "_block")
 
 
 def first_rows(rows: DataFrame, keys: Sequence[str], order: Order, count: int, name: str = "place") -> DataFrame:

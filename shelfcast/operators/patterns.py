@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shelfcast.defaults import HORIZON_DAYS, ROLLING_WIDTH, SERIES, SERIES_DAY, SERIES_ORDER
 from shelfcast.functions.dates import is_payday, week_start
 from shelfcast.functions.numbers import at_least_zero, flag, total, wide
+from shelfcast.functions.rows import each_of
 from shelfcast.functions.uplift import DemandFactors
 from shelfcast.operators.catalogue import keyed
+from shelfcast.operators.joins import look_up
 from shelfcast.operators.ordering import with_look_back
 from shelfcast.operators.series import by_day, daily_series, last_days, latest_per_day
 
@@ -21,17 +23,13 @@ SKETCH_BITS = 14
 QUANTILE_ACCURACY = 1000
 
 
-def each_of(members: Mapping[str, Column], *names: str) -> Column:
-    """Repeat a row for each entry of ``members``, with its key and value under the two ``names``."""
-    return F.stack(F.lit(len(members)), *(part for key in members for part in (F.lit(key), members[key]))).alias(*names)
-
-
 def with_expected_units(sales: DataFrame, factors: DemandFactors = DemandFactors()) -> DataFrame:
     """Split each row into its series' ``base_rate`` and the ``uplift`` of its day."""
     lifted = sales.withColumn("uplift", factors.uplift(F.col("sale_date"), F.col("promo")))
     rates = lifted.groupBy(*SERIES).agg((F.sum("units_sold") / F.sum("uplift")).alias("base_rate"))
-    return lifted.join(rates, list(SERIES)).withColumns(
-        {"expected_units": F.col("base_rate") * F.col("uplift"), "adjusted_units": F.col("units_sold") / F.col("uplift")}
+    uplift = F.col("uplift")
+    return look_up(lifted, rates, SERIES).withColumns(
+        {"expected_units": F.col("base_rate") * uplift, "adjusted_units": F.col("units_sold") / uplift}
     )
 
 
@@ -111,16 +109,17 @@ def anomalies(sales: DataFrame, spike_factor: int = 3, least_level: int = 5) ->
     """Returns, and unpromoted rows above ``spike_factor`` times a trailing mean of ``least_level`` or more."""
     units, width = F.col("units_sold"), ROLLING_WIDTH
 
-    def trailing_sum(series):
+    def add_sum(rows: DataFrame, series: WindowSpec) -> DataFrame:
         complete = F.lag(units, width).over(series).isNotNull()
-        return {"before": F.when(complete, F.sum(units).over(series.rowsBetween(-width, -1)))}
+        return rows.withColumn("before", F.when(complete, F.sum(units).over(series.rowsBetween(-width, -1))))
 
     # Sums are compared instead of means, so that a row right on the threshold is judged exactly.
     before = F.col("before")
-    is_spike = (F.col("promo") == 0) & (before >= least_level * width) & (wide(units) * width > wide(before) * spike_factor)
+    stands_out = wide(units) * width > wide(before) * spike_factor
+    is_spike = (F.col("promo") == 0) & (before >= least_level * width) & stands_out
     reason = F.when(units < 0, "negative").when(is_spike, "spike")
     return (
-        with_look_back(sales, SERIES, SERIES_ORDER, width, trailing_sum)
+        with_look_back(sales, SERIES, SERIES_ORDER, width, add_sum)
         .where(reason.isNotNull())
         .select("id", *SERIES_DAY, units, (before / width).alias(f"rolling_{width}"), reason.alias("reason"))
     )

@@ -8,7 +8,7 @@ inputs, so a single pass serves a model per month, per series or per left-out in
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from datetime import date
 from functools import reduce
 from itertools import combinations_with_replacement
@@ -23,7 +23,7 @@ from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.defaults import LABEL, MODEL_INPUTS, RIDGE_PENALTY
+from shelfcast.defaults import LABEL, MODEL_INPUTS, RIDGE_PENALTY, SERIES
 
 
 def linear_value(terms: Column | Sequence[float], inputs: Sequence[Column | str]) -> Column:
@@ -67,7 +67,7 @@ class Ridge(Estimator):
 class Moments:
     """The sums of all products of 1, the inputs and the label, with the last two measured from ``origin``.
 
-    The origin is a row of the data, so that large ids do not drown their own variation in the sums.
+    The origin holds ids from the data, so that large ids do not drown their own variation in the sums.
     """
 
     inputs: tuple[str, ...]
@@ -117,9 +117,10 @@ def terms_by_group(
 
 
 def _origin(rows: DataFrame, inputs: Sequence[str]) -> np.ndarray:
-    """The values of the earliest row, which belongs to every train set that is cut by time."""
-    earliest = rows.orderBy("sale_date", *inputs, LABEL).select(*inputs, LABEL).first()
-    return np.array(earliest or [0] * (len(inputs) + 1), dtype=float)
+    """The ids of the earliest row, which belongs to every train set that is cut by time, and otherwise 0."""
+    earliest = rows.orderBy("sale_date", *SERIES).select(*SERIES).first()
+    ids = earliest.asDict() if earliest else {}
+    return np.array([ids.get(name, 0) for name in (*inputs, LABEL)], dtype=float)
 
 
 def _factors(rows: DataFrame, inputs: Sequence[str], origin: np.ndarray, *kept: str) -> DataFrame:

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from shelfcast.defaults import LAGS, SERIES, SERIES_DAY
 from shelfcast.functions.dates import days_through
-from shelfcast.functions.numbers import at_least_zero, total
+from shelfcast.functions.numbers import at_least_zero, bit_range, count_in_bit_range, total
 from shelfcast.operators.joins import overall
-from shelfcast.operators.ordering import MAX, has_hot_group, with_running
+from shelfcast.operators.ordering import MAX, with_running
+from shelfcast.operators.sizes import has_hot_group
 from shelfcast.sources.scratch import pin
 
 
@@ -23,9 +24,8 @@ def by_day() -> WindowSpec:
 
 def latest_per_day(sales: DataFrame) -> DataFrame:
     """One row per store, product and day. Of a day that was entered twice, the later entry counts."""
-    return sales.groupBy(*SERIES_DAY).agg(
-        F.max("id").alias("id"), F.max_by("units_sold", "id").alias("units_sold"), F.max_by("promo", "id").alias("promo")
-    )
+    figures = (F.max_by(name, "id").alias(name) for name in ("units_sold", "promo"))
+    return sales.groupBy(*SERIES_DAY).agg(F.max("id").alias("id"), *figures)
 
 
 def daily_series(sales: DataFrame) -> DataFrame:
@@ -33,10 +33,14 @@ def daily_series(sales: DataFrame) -> DataFrame:
     return latest_per_day(sales if has_hot_group(sales, SERIES) else sales.repartition(*SERIES))
 
 
+def last_day(sales: DataFrame) -> Column:
+    """The table's last date, as a literal so that filters on it prune files and partitions."""
+    return F.lit(sales.agg(F.max("sale_date")).first()[0]).cast("date")
+
+
 def last_days(sales: DataFrame, days: int) -> DataFrame:
     """The rows of the ``days`` days that end on the table's last date, with that date as ``last_day``."""
-    dated = sales.withColumn("last_day", overall(sales, F.max("sale_date")))
-    return dated.where(F.col("sale_date") > F.date_sub("last_day", days))
+    return sales.withColumn("last_day", last_day(sales)).where(F.col("sale_date") > F.date_sub("last_day", days))
 
 
 def fill_gaps(sales: DataFrame) -> DataFrame:
@@ -84,14 +88,10 @@ def coverage(sales: DataFrame, warm_up: int = max(LAGS)) -> DataFrame:
 
 
 def extent(sales: DataFrame) -> DataFrame:
-    """Exact counts of stores, products, series and their days, and how much of the full grid they fill.
-
-    Days are shuffled as bits, 64 to a row, instead of one row each.
-    """
+    """Exact counts of stores, products, series and their days, and how much of the full grid they fill."""
     day = F.unix_date("sale_date")
-    day_bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), day.bitwiseAND(63))
-    spans = sales.groupBy(*SERIES, F.shiftright(day, 6)).agg(
-        F.bit_count(F.bit_or(day_bit)).alias("days"), F.min("sale_date").alias("first"), F.max("sale_date").alias("last")
+    spans = sales.groupBy(*SERIES, bit_range(day)).agg(
+        count_in_bit_range(day).alias("days"), F.min("sale_date").alias("first"), F.max("sale_date").alias("last")
     )
     days = F.coalesce(F.datediff("last_date", "first_date") + 1, F.lit(0))
     return (

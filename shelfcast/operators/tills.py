@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from shelfcast.defaults import SERIES, SERIES_DAY
 from shelfcast.functions.dates import days_through
 from shelfcast.functions.numbers import flag
+from shelfcast.functions.rows import reasons
 from shelfcast.operators.catalogue import keyed, only_known, with_names
-from shelfcast.operators.constraints import reasons
 from shelfcast.operators.joins import grid, with_figures
 from shelfcast.sources.scratch import pin
 

@@ -9,6 +9,7 @@ from shelfcast.defaults import LABEL, SERIES_DAY
 from shelfcast.functions.errors import mae_and_rmse, naive_mae, residual, rmse
 from shelfcast.functions.numbers import mean_half_even
 from shelfcast.operators import accuracy
+from shelfcast.operators.features import PAST_INPUTS
 from shelfcast.plans.common import read_catalogue, read_examples, read_split
 from shelfcast.sources.inputs import read
 from shelfcast.sources.scratch import pin
@@ -17,12 +18,13 @@ from shelfcast.sources.tables import DAILY_SALES, PLANNER_FORECASTS, PRODUCTS
 
 def seasonal_naive_mae(spark: SparkSession, source: str) -> DataFrame:
     """Measure the benchmark that every model must beat: the validation error of repeating last week."""
-    return read_split(spark, source).validation.agg(F.count("*").alias("validation_rows"), naive_mae().alias("mae"))
+    validation = read_split(spark, source, ["lag_7"]).validation
+    return validation.agg(F.count("*").alias("validation_rows"), naive_mae().alias("mae"))
 
 
 def best_baseline_per_series(spark: SparkSession, source: str) -> DataFrame:
     """Choose for every series the simple predictor with the lowest validation error, and score it on test."""
-    return accuracy.best_simple_predictors(read_split(spark, source))
+    return accuracy.best_simple_predictors(read_split(spark, source, PAST_INPUTS))
 
 
 def rolling_origin_backtest(spark: SparkSession, source: str) -> DataFrame:

@@ -33,7 +33,8 @@ origins AS (
     FROM days QUALIFY len(past) = 14
 ), errors AS (
     SELECT origin_date, horizon, unnest(['last_week', 'two_week_mean', 'recent_mean']) AS method,
-           units_sold - unnest([past[7 + horizon], (past[7 + horizon] + past[horizon]) / 2, list_avg(past[8:14])]) AS error
+           units_sold - unnest([past[7 + horizon], (past[7 + horizon] + past[horizon]) / 2,
+                                list_avg(past[8:14])]) AS error
     FROM (SELECT *, isodow(sale_date)::INT AS horizon, sale_date - horizon AS origin_date FROM days)
     JOIN origins USING (store_id, product_id, origin_date)
 )

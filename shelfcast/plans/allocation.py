@@ -110,7 +110,8 @@ def top_shortfalls(spark: SparkSession, source: str, per_store: int = 3) -> Data
 
 def proportional_split(spark: SparkSession, source: str, shelf_capacity: int = SHELF_CAPACITY) -> DataFrame:
     """Share each product's stock in proportion to demand, then cut overloaded stores back to their shelves."""
-    shared = apportion(pin(read_pairs(spark, source)), "product_id", "demand", F.col("stock"), "store_id", "share_units")
+    pairs = pin(read_pairs(spark, source))
+    shared = apportion(pairs, "product_id", "demand", F.col("stock"), "store_id", "share_units")
     fitted = apportion(pin(shared), "store_id", "share_units", F.lit(shelf_capacity), "product_id", "shelf_units")
     return fitted.drop("stock")
 

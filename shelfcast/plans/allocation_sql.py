@@ -30,7 +30,8 @@ FROM pairs GROUP BY product_id, stock, naive_units
 
 TOP_SHORTFALLS = f"""
 WITH {PAIRS}
-SELECT store_id, (row_number() OVER (PARTITION BY store_id ORDER BY demand - naive_units DESC, product_id))::INT AS place,
+SELECT store_id,
+       (row_number() OVER (PARTITION BY store_id ORDER BY demand - naive_units DESC, product_id))::INT AS place,
        product_id, product_name, demand, naive_units, demand - naive_units AS unmet
 FROM pairs WHERE demand > naive_units QUALIFY place <= 3
 """
@@ -48,7 +49,8 @@ by_product AS (
     FROM by_product
 ), by_store AS (
     SELECT *, sum(share_units) OVER (PARTITION BY store_id) AS weights, least(4500, weights) AS target,
-           share_units * target // greatest(weights, 1) AS base, share_units * target % greatest(weights, 1) AS remainder
+           share_units * target // greatest(weights, 1) AS base,
+           share_units * target % greatest(weights, 1) AS remainder
     FROM shared
 )
 SELECT store_id, product_id, demand, share_units,

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.defaults import SERIES
+from shelfcast.defaults import LABEL, MODEL_INPUTS, SERIES
 from shelfcast.operators import features
 from shelfcast.operators.allocation import as_pairs, demand_by_name
 from shelfcast.operators.horizon import series_state
-from shelfcast.operators.splitting import Split, split_by_time
+from shelfcast.operators.splitting import TIME_ORDER, Split, split_by_time
 from shelfcast.sources.inputs import read
 from shelfcast.sources.scratch import pin
 from shelfcast.sources.tables import DAILY_SALES, PLANNER_FORECASTS, PRODUCTS, STORES
@@ -23,8 +25,10 @@ def read_examples(spark: SparkSession, source: str) -> DataFrame:
     return features.examples(read(spark, source, DAILY_SALES))
 
 
-def read_split(spark: SparkSession, source: str) -> Split:
-    return split_by_time(read_examples(spark, source))
+def read_split(spark: SparkSession, source: str, inputs: Sequence[str] = MODEL_INPUTS) -> Split:
+    """The examples cut by time. They are stored with only the ``inputs`` that the caller needs."""
+    kept = dict.fromkeys([*TIME_ORDER, LABEL, "promo", *inputs])
+    return split_by_time(read_examples(spark, source).select(*kept))
 
 
 def read_series_state(spark: SparkSession, source: str) -> DataFrame:

@@ -26,7 +26,7 @@ def repair_plans(spark: SparkSession, source: str, shelf_capacity: int = SHELF_C
 
 
 def plan_vs_actual(spark: SparkSession, source: str) -> DataFrame:
-    """Judge each plan by what stores really sold in the last week: units covered, left over and missed."""
+    """Score each plan by what stores really sold in the last week: units covered, left over and missed."""
     return drafts.against_sales(read(spark, source, DRAFT_PLANS), read(spark, source, DAILY_SALES))
 
 

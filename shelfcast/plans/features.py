@@ -37,7 +37,7 @@ def approx_split_dates(spark: SparkSession, source: str) -> DataFrame:
 
 def feature_drift(spark: SparkSession, source: str) -> DataFrame:
     """Compare inputs and label across the three sets, to see whether later data resembles the earlier."""
-    return splitting.drift(read_split(spark, source), [LABEL, "promo", *features.PAST_INPUTS])
+    return splitting.drift(read_split(spark, source, features.PAST_INPUTS), [LABEL, "promo", *features.PAST_INPUTS])
 
 
 def future_features(spark: SparkSession, source: str) -> DataFrame:

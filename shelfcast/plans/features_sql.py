@@ -46,7 +46,9 @@ FUTURE_FEATURES = f"WITH {FUTURE_INPUTS} SELECT * FROM future"
 
 DATED_LAG_FEATURES = f"""
 WITH {LATEST_PER_DAY},
-earlier AS (SELECT store_id, product_id, sale_date AS day, units_sold AS units, unnest(range(1, 15))::INT AS age FROM days)
+earlier AS (
+    SELECT store_id, product_id, sale_date AS day, units_sold AS units, unnest(range(1, 15))::INT AS age FROM days
+)
 SELECT d.store_id, d.product_id, sale_date, units_sold,
        (max(units) FILTER (age = 7))::DOUBLE AS lag_7, (max(units) FILTER (age = 14))::DOUBLE AS lag_14,
        CASE WHEN count(*) FILTER (age <= 7) = 7 THEN avg(units) FILTER (age <= 7) END AS rolling_7,

@@ -17,6 +17,7 @@ from shelfcast.functions.errors import mae, naive_mae, residual
 from shelfcast.functions.numbers import whole_units
 from shelfcast.operators import features, horizon, projections
 from shelfcast.operators.boosting import BoostedTrees
+from shelfcast.operators.joins import look_up
 from shelfcast.operators.ridge import Ridge, RidgeModel
 from shelfcast.operators.selection import (
     Candidates,
@@ -163,9 +164,10 @@ def prediction_intervals(spark: SparkSession, source: str, percent: int = 90) ->
     """
     split = read_split(spark, source)
     model = Ridge().fit(split.train)
-    widths = pin(projections.half_widths(model.transform(split.validation), percent))
+    widths = projections.half_widths(model.transform(split.validation), percent)
     predicted = model.transform(split.test.where(F.lit(split.train_rows > 0)))
-    return predicted.join(widths, "product_id", "left").select("id", "product_id", LABEL, "prediction", "half_width")
+    ranged = look_up(predicted, widths, ["product_id"], "left")
+    return ranged.select("id", "product_id", LABEL, "prediction", "half_width")
 
 
 def promo_scenario_forecast(spark: SparkSession, source: str, estimator: Estimator | None = None) -> DataFrame:

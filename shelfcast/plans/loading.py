@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from shelfcast.defaults import SERIES, SERIES_DAY, SERIES_ORDER
 from shelfcast.operators import archives, catalogue, tills, uploads
 from shelfcast.operators.constraints import require_constraints
-from shelfcast.operators.joins import overall, shuffle_partitions
+from shelfcast.operators.joins import overall
 from shelfcast.operators.ordering import number_rows
 from shelfcast.operators.reports import load_check
+from shelfcast.operators.sizes import shuffle_partitions
 from shelfcast.plans.common import read_catalogue
 from shelfcast.sources import csv_files, stages, tables
 from shelfcast.sources.inputs import read
@@ -66,7 +67,7 @@ def quarantine_uploads(spark: SparkSession, source: str, output: str | None = No
     sent = read(spark, source, SALES_UPLOADS)
     with Outputs(spark, output).publish() as publication:
         publication.replace(tables.STAGED_UPLOADS, uploads.valid_uploads(sent))
-        return publication.replace(tables.REFUSED_UPLOADS, uploads.refused_uploads(sent))
+        return publication.replace(tables.REFUSED_UPLOADS, uploads.refused_uploads(sent)).drop("received_at")
 
 
 def append_sales(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -143,8 +144,9 @@ def import_sales_csv(spark: SparkSession, source: str, output: str | None = None
     parsed = pin(archives.parse_sales_lines(read(spark, source, tables.SALES_CSV_LINES)))
     is_ok = F.col("status") == "ok"
     line = ["file_name", "line_no"]
+    sales = number_rows(parsed.where(is_ok).drop("line_text"), line, "id")
     with Outputs(spark, output).publish() as publication:
-        accepted = publication.replace(tables.ARCHIVED_SALES, number_rows(parsed.where(is_ok).drop("line_text"), line, "id"))
+        accepted = publication.replace(tables.ARCHIVED_SALES, sales)
         refused = publication.replace(tables.REFUSED_CSV_LINES, parsed.where(~is_ok))
     every_line = accepted.withColumn("status", F.lit("ok")).unionByName(refused, allowMissingColumns=True)
     return every_line.select(*line, "status", *archives.FIELDS)

@@ -100,7 +100,7 @@ def run_scorecard(spark: SparkSession, source: str, output: str | None = None) -
     outputs = Outputs(spark, output)
     if not outputs.snapshot().has(METRICS):
         with outputs.publish() as publication:
-            metrics = holdout_errors("same_day_last_week", same_day_last_week(), read_split(spark, source))
+            metrics = holdout_errors("same_day_last_week", same_day_last_week(), read_split(spark, source, ["lag_7"]))
             publication.replace(METRICS, metrics)
     return outputs.read(METRICS)
 

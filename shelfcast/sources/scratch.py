@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import tempfile
 from collections.abc import Sequence
+from functools import cache
 from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from shelfcast.sources import files
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 INLINE_ROWS = 5_000
 
@@ -28,8 +31,13 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession) -> str:
-    """A path in the shared folder that nothing uses yet."""
-    return f"{shared_folder(spark)}/shelfcast-{spark.sparkContext.applicationId}/{uuid4().hex}"
+    """A path in the shared folder that nothing uses yet. It lasts until the application ends."""
+    return f"{_run_folder(spark, shared_folder(spark))}/{uuid4().hex}"
+
+
+@cache
+def _run_folder(spark: SparkSession, parent: str) -> str:
+    return files.make_temporary_folder(spark, parent)
 
 
 def pin(rows: DataFrame, reader: SparkSession | None = None, row_count: int | None = None) -> DataFrame:

@@ -51,6 +51,7 @@ BY_STORE_HASH = "pmod(xxhash64(store_id), 16)"
 _PAIR = "store_id BIGINT, product_id BIGINT"
 _NAMES = "store_name STRING, product_name STRING"
 _DAY_SALES = f"{_PAIR}, sale_date DATE, units_sold BIGINT, promo INT"
+_ENTRY = f"origin STRING, row_id BIGINT, {_PAIR}, sale_date DATE"
 _RECEIPT = "upload_id BIGINT, received_at TIMESTAMP_NTZ"
 
 # Inputs.
@@ -95,12 +96,14 @@ SALES_BY_DAY = Table(
     "sales_by_day", f"{_DAY_SALES}, {_RECEIPT}, loaded_units BIGINT, loaded_promo INT", part=BY_SALE_MONTH
 )
 LOADED_UPLOADS = Table("loaded_uploads", "upload_id BIGINT, id BIGINT")
-FEATURED_UPLOADS = Table("featured_uploads", f"origin STRING, row_id BIGINT, {_PAIR}, sale_date DATE, units_sold BIGINT")
+FEATURED_UPLOADS = Table("featured_uploads", f"{_ENTRY}, units_sold BIGINT")
 APPLIED_STORE_UPDATES = replace(STORE_UPDATES, name="applied_store_updates")
 
 # Rows that were refused, with the reason.
 REFUSED_UPLOADS = Table(
-    "refused_uploads", f"upload_id BIGINT, {_PAIR}, sale_date STRING, note STRING, reasons STRING, deliveries BIGINT"
+    "refused_uploads",
+    f"{_RECEIPT}, {_PAIR}, sale_date STRING, note STRING, reasons STRING, deliveries BIGINT",
+    part="trunc(CAST(received_at AS DATE), 'month')",
 )
 REFUSED_CSV_LINES = Table("refused_csv_lines", f"{SALES_CSV_LINES.schema}, status STRING")
 REFUSED_TILL_LINES = Table("refused_till_lines", f"{TILL_LINES.schema}, reasons STRING")
@@ -108,11 +111,7 @@ REFUSED_STORE_UPDATES = replace(STORE_UPDATES, name="refused_store_updates")
 REFUSED_FORECASTS = Table("refused_forecasts", f"{PLANNER_FORECASTS.schema}, reasons STRING")
 
 # Results.
-LAG_FEATURES = Table(
-    "lag_features",
-    f"origin STRING, row_id BIGINT, {_PAIR}, sale_date DATE, lag_7 DOUBLE, lag_14 DOUBLE, rolling_7 DOUBLE",
-    part=BY_SALE_MONTH,
-)
+LAG_FEATURES = Table("lag_features", f"{_ENTRY}, lag_7 DOUBLE, lag_14 DOUBLE, rolling_7 DOUBLE", part=BY_SALE_MONTH)
 FORECASTS = Table("forecasts", f"{_PAIR}, forecast_date DATE, {_NAMES}, predicted_units BIGINT")
 METRICS = Table("metrics", "champion STRING, test_rows BIGINT, mae DOUBLE, rmse DOUBLE, naive_mae DOUBLE")
 LEADERBOARD = Table(
@@ -124,7 +123,8 @@ SUMMARY = Table(
     "total_demand BIGINT, optimal_fulfilled BIGINT, naive_fulfilled BIGINT, upper_bound BIGINT, status STRING",
 )
 PLAN_ALLOCATIONS = Table(
-    "plan_allocations", f"plan_name STRING, row_no BIGINT, {_NAMES}, demand BIGINT, plan_units BIGINT, naive_units BIGINT"
+    "plan_allocations",
+    f"plan_name STRING, row_no BIGINT, {_NAMES}, demand BIGINT, plan_units BIGINT, naive_units BIGINT",
 )
 PLAN_SUMMARY = Table("plan_summary", "plan_name STRING, plan_fulfilled BIGINT, naive_fulfilled BIGINT")
 

@@ -66,8 +66,8 @@ def stream_model_scoring(
 
     def update(publication: Publication, sent: DataFrame) -> None:
         unseen = sent.distinct().join(publication.read(SCORED_UPLOADS), "upload_id", "anti")
-        inputs = unseen.join(publication.read(SCORING_INPUTS), list(SERIES_DAY)).withColumns(calendar_parts("sale_date"))
-        publication.append(SCORED_UPLOADS, model.transform(inputs))
+        inputs = unseen.join(publication.read(SCORING_INPUTS), list(SERIES_DAY))
+        publication.append(SCORED_UPLOADS, model.transform(inputs.withColumns(calendar_parts("sale_date"))))
 
     stream = (
         read_stream(spark, source, tables.SALES_UPLOADS, files_per_batch)

@@ -8,14 +8,16 @@ WITH {WINNING_UPLOADS} SELECT store_id, product_id, sale_date, upload_id, units_
 
 STREAM_DAILY_TOTALS = """
 SELECT store_id, product_id, sold_at::DATE AS sale_date, count(*) AS line_count, sum(quantity)::BIGINT AS units_sold,
-       coalesce(bool_or(on_promo), false)::INT AS promo, count(*) FILTER (received_at::DATE > sold_at::DATE) AS late_lines
+       coalesce(bool_or(on_promo), false)::INT AS promo,
+       count(*) FILTER (received_at::DATE > sold_at::DATE) AS late_lines
 FROM (SELECT DISTINCT * FROM till_lines)
 WHERE product_id IS NOT NULL AND sold_at IS NOT NULL AND quantity IS NOT NULL
 GROUP BY ALL
 """
 
 STREAM_DASHBOARD = f"""
-SELECT store_id, dayofweek(sale_date)::VARCHAR AS weekday, count(*) AS sale_rows, sum(units_sold)::BIGINT AS total_units,
+SELECT store_id, dayofweek(sale_date)::VARCHAR AS weekday,
+       count(*) AS sale_rows, sum(units_sold)::BIGINT AS total_units,
        min(sale_date) AS first_date, max(sale_date) AS last_date, {MEAN_HALF_UP} AS avg_units
 FROM daily_sales GROUP BY 1, 2
 """

@@ -69,7 +69,8 @@ class RidgeFit:
         self.means, self.mean_label = values.mean(axis=0), labels.mean()
         stacked = np.vstack([values - self.means, math.sqrt(penalty) * np.eye(len(inputs))])
         sizes = np.linalg.norm(stacked, axis=0)
-        self.weights = np.linalg.lstsq(stacked / sizes, np.r_[labels - self.mean_label, np.zeros(len(inputs))])[0] / sizes
+        targets = np.r_[labels - self.mean_label, np.zeros(len(inputs))]
+        self.weights = np.linalg.lstsq(stacked / sizes, targets)[0] / sizes
         self.intercept = self.mean_label - self.means @ self.weights
 
     def predict(self, rows: pd.DataFrame) -> np.ndarray:

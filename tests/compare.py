@@ -56,7 +56,7 @@ def assert_same_rows(actual: pd.DataFrame, expected: pd.DataFrame, ordered: bool
 def assert_matches_sql(rows: DataFrame, source: str, sql: str, ordered: bool = False) -> None:
     """Same columns, types and rows as ``sql`` gives."""
     actual, expected = _flat(rows.toArrow()), _flat(run_sql(source, sql))
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
     assert_same_rows(*(table.to_pandas(types_mapper=pd.ArrowDtype) for table in (actual, expected)), ordered)
 
 

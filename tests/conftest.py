@@ -7,8 +7,8 @@ import os
 import pytest
 
 from shelfcast.operators.boosting import BoostedTrees
-from shelfcast.operators.ordering import WINDOW_ROWS_SETTING
 from shelfcast.operators.ridge import Ridge
+from shelfcast.operators.sizes import BROADCAST_ROWS_SETTING, GROUP_ROWS_SETTING
 from shelfcast.session import build_session
 from tests import made_up
 
@@ -40,11 +40,14 @@ def empty(tmp_path_factory) -> str:
 
 
 @pytest.fixture
-def small_windows(spark):
-    """Makes every group of more than three rows count as hot."""
-    spark.conf.set(WINDOW_ROWS_SETTING, "3")
+def as_if_huge(spark):
+    """Takes the paths for large data: a group of more than three rows is hot, and nothing is broadcast."""
+    settings = {GROUP_ROWS_SETTING: "3", BROADCAST_ROWS_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     yield
-    spark.conf.unset(WINDOW_ROWS_SETTING)
+    for name in settings:
+        spark.conf.unset(name)
 
 
 @pytest.fixture

@@ -48,7 +48,11 @@ def test_factors_that_never_apply_never_sell_or_dwarf_the_rest(spark, source):
 
 def test_factors_are_found_beside_others_that_the_data_leaves_open(spark, source):
     """Only promoted days sell, so that factor has no finite value. December covers the whole series."""
-    history = [(2 * t + promo, 1, 1, day(t), promo * (day(t).weekday() + 1), promo) for t in range(156, 170) for promo in (0, 1)]
+    history = [
+        (2 * t + promo, 1, 1, day(t), promo * (day(t).weekday() + 1), promo)
+        for t in range(156, 170)
+        for promo in (0, 1)
+    ]
     fitted = dict(tuples(demand.fit_demand_factors(spark, source(daily_sales=history)), "factor", "multiplier"))
     assert [fitted["monday"], fitted["sunday"]] == pytest.approx([1 / 3, 7 / 3])
 
@@ -61,8 +65,8 @@ def test_activity_estimates_are_close(spark, sketched):
     exact = sql_frame(
         sketched,
         """SELECT period, count(*), count(DISTINCT store_id), count(DISTINCT (store_id, product_id))
-           FROM (SELECT *, unnest([strftime(sale_date, '%Y-%m'), 'all']) AS period FROM daily_sales WHERE units_sold > 0)
-           GROUP BY 1 ORDER BY 1""",
+           FROM (SELECT *, unnest([strftime(sale_date, '%Y-%m'), 'all']) AS period FROM daily_sales)
+           WHERE units_sold > 0 GROUP BY 1 ORDER BY 1""",
     )
     expected = [
         (period, rows, *(pytest.approx(count, rel=0.05, abs=2) for count in distinct))

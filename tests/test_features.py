@@ -1,5 +1,7 @@
 """Model inputs and the split by time, on series in which day ``t`` sells ``t`` units."""
 
+from datetime import date
+
 import pytest
 
 from shelfcast.operators import features
@@ -36,7 +38,9 @@ def test_lags_and_width_can_be_chosen(spark):
 def test_a_days_sales_reach_only_later_rows(spark, source):
     history = ramp(range(1, 29))
     changed = [(*row[:4], 1000, 0) if row[3] == day(20) else row for row in history]
-    before, after = (tuples(jobs.training_features(spark, source(daily_sales=rows)), "id", *PAST) for rows in (history, changed))
+    before, after = (
+        tuples(jobs.training_features(spark, source(daily_sales=rows)), "id", *PAST) for rows in (history, changed)
+    )
     assert before[:6] == after[:6]
     assert before[6] != after[6]
 
@@ -57,7 +61,8 @@ def test_cuts_are_made_in_doubles(spark, source, examples, sizes):
     split = read_split(spark, tables)
     assert [split.train.count(), split.validation.count(), split.test.count()] == sizes
     assert [split.train_rows, split.validation_rows, split.test_rows] == sizes
-    assert tuples(split.labelled, "id", "split_name") == tuples(jobs.chronological_split(spark, tables), "id", "split_name")
+    numbered = jobs.chronological_split(spark, tables)
+    assert tuples(split.labelled, "id", "split_name") == tuples(numbered, "id", "split_name")
 
 
 def test_updated_features_equal_a_full_rebuild(spark, source, output):
@@ -69,7 +74,7 @@ def test_updated_features_equal_a_full_rebuild(spark, source, output):
         assert jobs.incremental_features(spark, tables, output).count() > 0
     assert jobs.incremental_features(spark, tables, output).count() == 0
 
-    as_sales = [(10**9 + row[0], *row[2:4], day(1).fromisoformat(row[4]), row[5], 0) for row in sum(batches, [])]
+    as_sales = [(10**9 + row[0], *row[2:4], date.fromisoformat(row[4]), row[5], 0) for row in sum(batches, [])]
     rebuilt = jobs.training_features(spark, source(daily_sales=history + as_sales))
     columns = ("store_id", "sale_date", *PAST)
     assert tuples(Outputs(spark, output).read(LAG_FEATURES), *columns) == tuples(rebuilt, *columns)

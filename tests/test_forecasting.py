@@ -52,8 +52,8 @@ def test_boosted_trees_predict_every_validation_example(spark, sample):
     wanted = f"WITH {SPLIT_EXAMPLES} SELECT id, units_sold, lag_7 FROM split WHERE split_name = 'validation'"
     assert_same_rows(predicted.drop(columns="prediction"), sql_frame(sample, wanted))
     assert np.isfinite(predicted.prediction).all()
-    model_error, naive_error = ((predicted.units_sold - predicted[name]).abs().mean() for name in ("prediction", "lag_7"))
-    assert model_error < 0.85 * naive_error
+    errors = predicted[["prediction", "lag_7"]].sub(predicted.units_sold, axis=0).abs().mean()
+    assert errors.prediction < 0.85 * errors.lag_7
 
 
 def test_promotions_raise_the_forecast(spark, sample):

@@ -76,9 +76,10 @@ def test_score_horizon_uses_the_saved_model(spark, tables, model, output):
 
 
 def test_prediction_intervals(spark, tables, sets, model):
-    misses = (sets["validation"].units_sold - model.predict(sets["validation"])).abs()
-    widths = misses.groupby(sets["validation"].product_id).agg(lambda seen: sorted(seen)[-(-9 * len(seen) // 10) - 1])
-    expected = sets["test"].assign(prediction=model.predict(sets["test"]), half_width=sets["test"].product_id.map(widths))
+    validation, test = sets["validation"], sets["test"]
+    misses = (validation.units_sold - model.predict(validation)).abs()
+    widths = misses.groupby(validation.product_id).agg(lambda seen: sorted(seen)[-(-9 * len(seen) // 10) - 1])
+    expected = test.assign(prediction=model.predict(test), half_width=test.product_id.map(widths))
     assert_close(forecasting.prediction_intervals(spark, tables), expected)
 
 
@@ -124,10 +125,8 @@ def test_per_series_ridge(spark, tables, sets):
 
 
 def test_feature_importance(spark, tables, sets):
-    expected = [
-        (dropped, *RidgeFit(sets["train"], [name for name in MODEL_INPUTS if name != dropped]).errors(sets["validation"]))
-        for dropped in ("none", *MODEL_INPUTS)
-    ]
+    kept = {dropped: [name for name in MODEL_INPUTS if name != dropped] for dropped in ("none", *MODEL_INPUTS)}
+    expected = [(dropped, *RidgeFit(sets["train"], kept[dropped]).errors(sets["validation"])) for dropped in kept]
     assert_close(accuracy.feature_importance(spark, tables), expected)
 
 

@@ -1,14 +1,18 @@
 """What the loading jobs leave in their tables, also when they are run again."""
 
 import csv
+import sqlite3
+from contextlib import closing
 from pathlib import Path
 
 import pytest
 
 from shelfcast.operators.constraints import ConstraintError
 from shelfcast.plans import loading
+from shelfcast.plans.replenishment import load_stage
 from shelfcast.sources import tables
 from shelfcast.sources.published import Outputs
+from shelfcast.sources.sqlite import read_sqlite
 from tests.compare import tuples
 from tests.made_up import NOON, day, deliver, ramp, upload
 
@@ -19,7 +23,8 @@ def stored(spark, output):
 
 
 def test_loading_twice_gives_the_same_tables(spark, source, output, stored):
-    sent = source(stores=[(1, "A")], sales_uploads=[upload(30, 1, 3), upload(10, 1, -1), upload(10, 1, -1), upload(20, 2, None)])
+    uploads = [upload(30, 1, 3), upload(10, 1, -1), upload(10, 1, -1), upload(20, 2, None)]
+    sent = source(stores=[(1, "A")], sales_uploads=uploads)
     for _ in range(2):
         loading.load_sales_tables(spark, sent, output)
         assert stored(tables.SALES, "id", "units_sold") == [(1, -1), (2, 3)]
@@ -82,6 +87,20 @@ def test_unusable_till_lines_are_quarantined_once(spark, source, output, stored)
     assert stored(tables.REFUSED_TILL_LINES, "line_id", "reasons") == [(2, "unknown_store,no_quantity")]
 
 
+def test_a_sqlite_file_is_loaded_in_parallel(spark, tmp_path, output, stored):
+    path, history = str(tmp_path / "chain.db"), ramp(range(1, 9)) + ramp(range(1, 4), store=-5)
+    with closing(sqlite3.connect(path)) as database, database:
+        for table in (tables.STORES, tables.PRODUCTS, tables.SALES):
+            database.execute(f"CREATE TABLE {table.name} (id INTEGER PRIMARY KEY, {', '.join(table.columns[1:])})")
+        database.execute("INSERT INTO stores VALUES (1, 'Quay')")
+        as_text = [(*row[:3], row[3].isoformat(), *row[4:]) for row in history]
+        database.executemany("INSERT INTO sales VALUES (?, ?, ?, ?, ?, ?)", as_text)
+    assert tuples(read_sqlite(spark, path, tables.SALES, rows_per_task=4)) == sorted(history)
+    load_stage(Outputs(spark, output), path)
+    assert (stored(tables.STORES), stored(tables.PRODUCTS)) == ([(1, "Quay")], [])
+    assert stored(tables.SALES) == sorted(history)
+
+
 def test_export_files_hold_the_rows_in_name_order(spark, sample, awkward, output):
     loading.export_ordered_sales(spark, sample, output)
     rows = loading.export_ordered_sales(spark, awkward, output).count()

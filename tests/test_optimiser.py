@@ -3,7 +3,7 @@
 import random
 
 import pytest
-from hypothesis import HealthCheck, Phase, given, settings
+from hypothesis import Phase, given, settings
 from hypothesis import strategies as st
 
 from shelfcast.operators import optimiser
@@ -73,7 +73,7 @@ def test_random_problems_are_solved_exactly(spark, values):
     assert check(spark, list(random_problems(150, values))).status == "optimal"
 
 
-@settings(max_examples=6, deadline=None, derandomize=True, phases=[Phase.generate], suppress_health_check=list(HealthCheck))
+@settings(max_examples=6, deadline=None, derandomize=True, phases=[Phase.generate])
 @given(
     demand=st.dictionaries(st.tuples(st.integers(-2, 2), st.integers(0, 3)), st.integers(0, 10**15), min_size=8),
     stock=st.lists(st.integers(0, 10**15), min_size=4, max_size=4),
@@ -99,7 +99,7 @@ def test_a_tolerance_stops_early_with_a_true_bound(spark):
 def test_the_plan_does_not_depend_on_how_the_work_is_divided(spark, request, monkeypatch):
     lines = list(random_problems(6, lambda rng, product: [1], seed=3))
     plain = tuples(check(spark, lines).lines)
-    request.getfixturevalue("small_windows")
+    request.getfixturevalue("as_if_huge")
     monkeypatch.setattr(scratch, "INLINE_ROWS", 0)
     monkeypatch.setattr(optimiser, "PARTITION_LINES", 10)
     assert tuples(check(spark, lines[::-1]).lines) == plain

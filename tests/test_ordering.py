@@ -6,7 +6,7 @@ from itertools import accumulate, product
 import pytest
 from pyspark.sql import functions as F
 
-from shelfcast.operators import joins, ordering
+from shelfcast.operators import joins, ordering, sizes
 from shelfcast.sources.inputs import local_frame
 from tests.compare import tuples
 
@@ -17,10 +17,10 @@ GROUPS = {key: random.Random(key).choices(range(-9, 50), k=size) for key, size i
 @pytest.fixture(params=["plain", "sliced"])
 def rows(spark, request):
     if request.param == "sliced":
-        request.getfixturevalue("small_windows")
+        request.getfixturevalue("as_if_huge")
     listed = [(key, place, value) for key, values in GROUPS.items() for place, value in enumerate(values)]
     frame = local_frame(spark, random.Random(1).sample(listed, len(listed)), "key INT, place INT, value BIGINT")
-    assert ordering.has_hot_group(frame, ["key"]) == (request.param == "sliced")
+    assert sizes.has_hot_group(frame, ["key"]) == (request.param == "sliced")
     return frame
 
 
@@ -46,7 +46,10 @@ def test_rank_follows_a_descending_order(rows):
 
 
 def test_look_back_crosses_blocks_but_not_groups(rows):
-    lagged = ordering.with_look_back(rows, ["key"], ["place"], 5, lambda group: {"lag": F.lag("value", 5).over(group)})
+    def add_lag(frame, group):
+        return frame.withColumn("lag", F.lag("value", 5).over(group))
+
+    lagged = ordering.with_look_back(rows, ["key"], ["place"], 5, add_lag)
     expected = [value for values in GROUPS.values() for value in ([None] * 5 + values)[: len(values)]]
     assert column_in_order(lagged, "lag") == expected
 
@@ -62,9 +65,15 @@ def test_copies_get_consecutive_numbers(rows):
     assert tuples(ordering.number_with_repeats(rows.select("key"))) == list(enumerate(keys, 1))
 
 
+def test_a_look_up_keeps_every_row_once(spark, rows):
+    figures = local_frame(spark, [(0, 10), (2, 12), (9, 19)], "key INT, figure INT")
+    expected = [{0: 10, 2: 12}.get(key) for key, values in GROUPS.items() for _ in values]
+    found = joins.look_up(rows, figures, ["key"], "left")
+    assert (found.columns, column_in_order(found, "figure")) == ([*rows.columns, "figure"], expected)
+
+
 @pytest.mark.parametrize("axis_rows", [0, 2, 23])
-def test_grid_is_whole_when_its_axis_is_too_long_for_one_block_or_a_broadcast(spark, monkeypatch, axis_rows):
+def test_a_grid_with_a_long_axis_is_whole(spark, as_if_huge, monkeypatch, axis_rows):
     monkeypatch.setattr(joins, "GRID_BLOCK_ROWS", 4)
-    monkeypatch.setattr(joins, "BROADCAST_ROWS", 10)
     cells = joins.grid(spark.range(5).toDF("row"), spark.range(axis_rows).toDF("column"))
     assert tuples(cells) == list(product(range(5), range(axis_rows)))

@@ -1,5 +1,6 @@
 """Every job whose result SQL can state gives exactly that result."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 from importlib.util import find_spec
 
@@ -16,7 +17,7 @@ def _statement(name):
 
 STATEMENTS = {name: sql for name in JOBS if (sql := _statement(name))}
 SORTED = {"sales_dashboard", "weekday_profile", "forecast_report", "allocation_report", "ordered_sales"}
-WITH_GROUP_WINDOWS = [
+WITH_PATHS_FOR_LARGE_DATA = [
     "series_coverage",
     "fill_series_gaps",
     "sales_anomalies",
@@ -25,16 +26,26 @@ WITH_GROUP_WINDOWS = [
     "best_baseline_per_series",
     "proportional_split",
     "forecast_report",
+    "demand_uplift",
+    "dense_panel",
+    "allocation_rule_backtest",
 ]
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
-@pytest.mark.parametrize("tables", ["awkward", "empty", "sample"])
-def test_job_matches_its_sql(spark, request, tables, name):
-    source = request.getfixturevalue(tables)
+def check(spark, name, source):
     assert_matches_sql(JOBS[name](spark, source), source, STATEMENTS[name], ordered=name in SORTED)
 
 
-@pytest.mark.parametrize("name", WITH_GROUP_WINDOWS)
-def test_hot_groups_change_nothing(spark, awkward, small_windows, name):
-    assert_matches_sql(JOBS[name](spark, awkward), awkward, STATEMENTS[name], ordered=name in SORTED)
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_job_matches_its_sql(spark, awkward, empty, sample, name):
+    """The three inputs run at the same time, which also shows that jobs can share a session."""
+    with ThreadPoolExecutor() as pool:
+        on_awkward, on_empty, on_sample = (pool.submit(check, spark, name, path) for path in (awkward, empty, sample))
+    on_awkward.result()
+    on_empty.result()
+    on_sample.result()
+
+
+@pytest.mark.parametrize("name", WITH_PATHS_FOR_LARGE_DATA)
+def test_the_paths_for_large_data_change_nothing(spark, awkward, as_if_huge, name):
+    check(spark, name, awkward)

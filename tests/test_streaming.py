@@ -60,12 +60,14 @@ def test_a_restart_loses_and_repeats_nothing(with_a_crash, awkward, job, table,
 
 def test_upserts_and_their_quarantine_survive_a_restart(spark, with_a_crash, awkward, output):
     assert_matches_sql(with_a_crash(sales.stream_sales_upsert, SALES_UPLOADS), awkward, sales_sql.STREAM_SALES_UPSERT)
-    assert_matches_sql(Outputs(spark, output).read(REFUSED_UPLOADS), awkward, QUARANTINE_UPLOADS)
+    assert_matches_sql(Outputs(spark, output).read(REFUSED_UPLOADS).drop("received_at"), awkward, QUARANTINE_UPLOADS)
 
 
 def test_scoring_resumes_without_fitting_again(spark, with_a_crash, awkward, monkeypatch):
     in_one_batch = to_pandas(forecasts.stream_model_scoring(spark, awkward))
-    resumed = with_a_crash(forecasts.stream_model_scoring, SALES_UPLOADS, lambda: monkeypatch.setattr(Ridge, "_fit", None))
+    resumed = with_a_crash(
+        forecasts.stream_model_scoring, SALES_UPLOADS, before_restart=lambda: monkeypatch.setattr(Ridge, "_fit", None)
+    )
     assert_same_rows(to_pandas(resumed), in_one_batch)
 
 
@@ -92,7 +94,8 @@ def test_a_new_champion_takes_over_only_when_the_error_grows(spark, source, outp
     def sent(days, extra=0):
         return [upload(100 * t + store, t, usual(store, t) + extra, store) for store in range(1, 9) for t in days]
 
-    tables = source(daily_sales=[(100 * t + s, s, 1, day(t), usual(s, t), 0) for s in range(1, 9) for t in range(1, 81)])
+    history = [(100 * t + store, store, 1, day(t), usual(store, t), 0) for store in range(1, 9) for t in range(1, 81)]
+    tables = source(daily_sales=history)
     for batch in (sent([81]), sent(range(82, 91)), sent(range(91, 121), extra=200), sent(range(121, 128), extra=200)):
         deliver(tables, SALES_UPLOADS, batch)
         log = stream_retrain_on_drift(spark, tables, output, tolerance=1.0, least_rows=50, candidates=few_trees)
