@@ -61,8 +61,8 @@ def write_tables(folder: Path, **tables: Sequence[tuple]) -> str:
 def awkward_tables() -> dict[str, list[tuple]]:
     rng = random.Random(7)
     far_store = 5_000_000_000
-    stores = [(-2, "quay"), (1, "Quay"), (2, "Quay "), (3, "Twin"), (4, "Twin"), (6, "Café"), (7, "Café")]
-    stores += [(8, "\U0001f950 'Row', \"9\""), (9, "Ｍill"), (10, ""), (far_store, "Far")]
+    stores = [(-2, "quay"), (1, "Quay"), (2, "Quay "), (3, "Twin"), (4, "Twin"), (6, "Caf\u00e9"), (7, "Cafe\u0301")]
+    stores += [(8, "\U0001f950 'Row', \"9\""), (9, "\uff2dill"), (10, ""), (far_store, "Far")]
     products = [(1, "Tea", "Drinks", 9000), (2, "Bun", "Bakery", 5200), (3, "Pie", "bakery", -5), (4, "Jam", "", 0)]
     products += [(5, "Same", "Drinks", 70), (6, "Same", "Drinks", 80), (7, "all", "all", 10**15)]
     store_ids, product_ids = [-2, 1, 2, 3, 6, 99, far_store], [1, 2, 3, 5, 7, 99]
@@ -115,8 +115,8 @@ def awkward_tables() -> dict[str, list[tuple]]:
         for line_id in range(300)
     ]
     csv_text = ["1,2,2024-01-05,7,0", " 001 ,\t-2, 2024-02-29 ,-0,1\r", "", " \t\r", ",,,,", "1,2,2024-01-05,7,0,"]
-    csv_text += ["1,2,2023-02-29,7,0", "1,2,2024-01-05,7,2", "1,2,2024-01-05,7,", "+1,2,x,7,9", "1,٢,2024-01-05,7,0"]
-    csv_text += [f"{'9' * 18},2,0001-01-01,7,1", f"{'1' * 19},2,2024-01-05,7,1", "1,2,2024-01-05,7\n,0", " "]
+    csv_text += ["1,2,2023-02-29,7,0", "1,2,2024-01-05,7,2", "1,2,2024-01-05,7,", "+1,2,x,7,9", "1,\u0662,2024-01-05,7,0"]
+    csv_text += [f"{'9' * 18},2,0001-01-01,7,1", f"{'1' * 19},2,2024-01-05,7,1", "1,2,2024-01-05,7\n,0", "\u00a0"]
     forecasts = [
         (
             sometimes(rng.choice([name for _, name in stores] + ["QUAY"])),
