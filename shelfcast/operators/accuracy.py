@@ -13,7 +13,7 @@ from shelfcast.functions.errors import mae, mae_and_rmse, naive_mae, residual
 from shelfcast.functions.rows import each_of
 from shelfcast.operators.catalogue import keyed, resolved
 from shelfcast.operators.features import PAST_INPUTS, WARM_UP_ROWS, after_warm_up, past_inputs
-from shelfcast.operators.joins import look_up, overall
+from shelfcast.operators.joins import look_up, overall, splittable
 from shelfcast.operators.ordering import with_look_back
 from shelfcast.operators.ridge import Ridge, linear_value, moments, moments_through, terms_by_group
 from shelfcast.operators.series import by_day, daily_series, latest_per_day
@@ -33,7 +33,7 @@ def with_actuals(forecasts: DataFrame, sales: DataFrame) -> DataFrame:
     """Add ``units_sold`` to the forecasts whose day has sales. Only the forecasts' dates are read."""
     first, last = (overall(forecasts, bound("sale_date")) for bound in (F.min, F.max))
     actuals = latest_per_day(sales.where(F.col("sale_date").between(first, last)))
-    return forecasts.join(actuals.select(*SERIES_DAY, LABEL), list(SERIES_DAY))
+    return forecasts.join(splittable(actuals.select(*SERIES_DAY, LABEL)), list(SERIES_DAY))
 
 
 def forecast_scores() -> list[Column]:

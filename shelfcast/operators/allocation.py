@@ -1,7 +1,7 @@
 """Demand per store and product, and the rules that share warehouse stock among stores.
 
 The operators work on *pairs*: one row per store and product, with the pair's ``demand`` and the
-product's ``stock``, neither of them negative. A store has at most one pair per listed product.
+product's ``stock``, neither of them negative.
 """
 
 from __future__ import annotations
@@ -16,10 +16,9 @@ from shelfcast.defaults import SERIES, SHELF_CAPACITY
 from shelfcast.functions.numbers import at_least_zero, flag, floor_divide, scale_down, total, wide
 from shelfcast.operators.catalogue import resolved, with_stock
 from shelfcast.operators.constraints import ConstraintError
-from shelfcast.operators.joins import overall
+from shelfcast.operators.groups import Groups
+from shelfcast.operators.joins import look_up, overall
 from shelfcast.operators.optimiser import optimise
-from shelfcast.operators.ordering import with_rank, with_total
-from shelfcast.operators.sizes import has_hot_group
 
 
 def demand_by_name(forecasts: DataFrame, stores: DataFrame, products: DataFrame) -> DataFrame:
@@ -55,7 +54,7 @@ def with_even_split(pairs: DataFrame, scenario: Sequence[str] = ()) -> DataFrame
     """Add ``naive_units``: the same share of the stock for every store, whatever its demand and shelves."""
     stores = F.count_distinct("store_id").alias("_stores")
     if scenario:
-        counted = pairs.join(pairs.groupBy(*scenario).agg(stores), list(scenario))
+        counted = look_up(pairs, pairs.groupBy(*scenario).agg(stores), scenario)
     else:
         counted = pairs.withColumn("_stores", overall(pairs, stores))
     return counted.select(*pairs.columns, floor_divide(F.col("stock"), F.col("_stores")).alias("naive_units"))
@@ -67,15 +66,15 @@ def apportion(rows: DataFrame, key: str, weight: str, limit: Column, tie: str, n
     Everyone gets their exact share rounded down. The units left over go one each to the largest
     remainders, and among equal remainders to the lowest ``tie``.
     """
-    hot = has_hot_group(rows, [key])
+    groups = Groups.of(rows, [key])
     weights = F.greatest("_weights", F.lit(1))
     target = F.least(limit, "_weights")
-    shared = with_total(rows, [key], "_weights", F.col(weight), hot=hot).withColumns(
+    shared = groups.with_totals(rows, _weights=F.sum(weight)).withColumns(
         {name: scale_down(F.col(weight), target, weights), "_remainder": wide(F.col(weight)) * wide(target) % weights}
     )
-    ranked = with_rank(shared, [key], [F.desc("_remainder"), tie], "_rank", hot=hot)
+    ranked = groups.with_rank(shared, [F.desc("_remainder"), tie], "_rank")
     return (
-        with_total(ranked, [key], "_given", F.col(name), hot=hot)
+        groups.with_totals(ranked, _given=F.sum(name))
         .withColumn(name, F.col(name) + flag(F.col("_rank") <= target - F.col("_given")))
         .select(*rows.columns, name)
     )

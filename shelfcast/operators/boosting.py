@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.ml import Estimator, PipelineModel
@@ -12,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.defaults import LABEL, MODEL_INPUTS, MODEL_SEED
+from shelfcast.operators.sizes import partitions_for
 from shelfcast.sources.scratch import freeze
 
 # Above this many examples, one in ten is held back, and boosting ends with the first tree that lowers
@@ -20,9 +20,7 @@ EARLY_STOPPING_ROWS = 1_000
 HELD_BACK_ONE_IN = 10
 STOPPING_TOLERANCE = 1e-4
 
-# Every level of every tree is a Spark job, so small data should not be spread thinly.
-FEWEST_PARTITION_ROWS = 20_000
-MOST_PARTITION_ROWS = 2_000_000
+# Each tree lengthens the lineage that every task has to load, until a checkpoint cuts it.
 TREES_PER_CHECKPOINT = 5
 
 # What a leaf's value is a multiple of: a series' recent level, kept positive, or simply one unit.
@@ -84,8 +82,7 @@ class BoostedTrees(Estimator):
 
     def _lay_out(self, examples: DataFrame, rows: int) -> DataFrame:
         """Place the examples by id alone. MLlib picks its bins from a sample, which depends on their places."""
-        cores = examples.sparkSession.sparkContext.defaultParallelism
-        partitions = max(1, min(cores, rows // FEWEST_PARTITION_ROWS), math.ceil(rows / MOST_PARTITION_ROWS))
+        partitions = partitions_for(examples, rows)
         unit = F.expr(self.unit)
         held_back = F.pmod(F.xxhash64("id", F.lit(self.settings["seed"])), F.lit(HELD_BACK_ONE_IN)) == 0
         packed = assembler(self.inputs).transform(examples.repartition(partitions, "id").sortWithinPartitions("id"))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.numbers import at_least_zero
 from shelfcast.functions.rows import reasons
+from shelfcast.operators.joins import splittable
 from shelfcast.operators.ordering import number_rows
 from shelfcast.operators.uploads import next_id
 
@@ -53,8 +54,7 @@ def name_directory(catalogue: DataFrame, kind: str) -> DataFrame:
     names = catalogue.groupBy(F.col("name").alias(f"{kind}_name")).agg(
         bearers.alias(f"{kind}_bearers"), F.when(bearers == 1, F.min("id")).alias(f"{kind}_id")
     )
-    # Adaptive execution splits a hot join key only where both sides come straight from a shuffle.
-    return names.hint("rebalance")
+    return splittable(names)
 
 
 def with_ids(rows: DataFrame, stores: DataFrame, products: DataFrame) -> DataFrame:
@@ -131,14 +131,15 @@ def link_problems(sales: DataFrame, stores: DataFrame, products: DataFrame) -> D
         )
     )
     listed = entries(stores, products)
-    listed = listed.join(listed.groupBy("kind", "name").agg(F.count("*").alias("bearers")), ["kind", "name"])
+    names = splittable(listed.groupBy("kind", "name").agg(F.count("*").alias("bearers")))
     problems = F.array(
         F.when(F.isnull("bearers"), "unknown"),
         F.when(F.isnull("sale_rows"), "unsold"),
         F.when(F.col("bearers") > 1, "shared_name"),
     )
     return (
-        listed.join(sold, ["kind", "id"], "full")
+        listed.join(names, ["kind", "name"])
+        .join(sold, ["kind", "id"], "full")
         .select("kind", "id", F.explode(F.array_compact(problems)).alias("problem"), "name", "sale_rows", "units")
         .fillna(0, ["sale_rows", "units"])
     )

@@ -9,9 +9,10 @@ from shelfcast.defaults import HORIZON_DAYS, SERIES, SHELF_CAPACITY
 from shelfcast.functions.numbers import at_least_zero
 from shelfcast.operators.allocation import as_lines, demand_by_id, fulfilled, limit_breaches, with_even_split
 from shelfcast.operators.catalogue import keyed, only_known, with_stock
+from shelfcast.operators.groups import Groups
 from shelfcast.operators.joins import grid
 from shelfcast.operators.optimiser import optimise
-from shelfcast.operators.ordering import number_rows, with_total
+from shelfcast.operators.ordering import number_rows
 from shelfcast.operators.series import last_days
 from shelfcast.sources.scratch import pin
 
@@ -59,9 +60,9 @@ def repair(drafts: DataFrame, stores: DataFrame, products: DataFrame, shelf: int
     """Cut each plan as little as possible. That is the allocation problem, with the draft as demand."""
     wanted = with_stock(only_known(shipments(drafts), stores, products), products).withColumnRenamed("units", "demand")
     kept = optimise(as_lines(wanted, shelf), ["plan_name"]).lines
-    return with_total(kept, ["plan_name"], "kept_total", F.col("units"), hot=True).select(
-        *PLAN_LINE, F.col("demand").alias("draft_units"), F.col("units").alias("kept_units"), "kept_total"
-    )
+    totalled = Groups(["plan_name"]).with_totals(kept, kept_total=F.sum("units"))
+    renamed = {"demand": "draft_units", "units": "kept_units"}
+    return totalled.select(*PLAN_LINE, *renamed, "kept_total").withColumnsRenamed(renamed)
 
 
 def against_sales(drafts: DataFrame, sales: DataFrame, days: int = HORIZON_DAYS) -> DataFrame:

@@ -25,6 +25,14 @@ def with_figures(rows: DataFrame, figures: DataFrame) -> DataFrame:
     return rows.withColumn("_figures", packed).select(*rows.columns, "_figures.*")
 
 
+def splittable(aggregated: DataFrame) -> DataFrame:
+    """Prepare an aggregate for a join on its own keys, in which the other side may have a hot one.
+
+    Adaptive execution splits a hot key only where both sides come straight from a shuffle.
+    """
+    return aggregated.hint("rebalance")
+
+
 def look_up(rows: DataFrame, figures: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows`` to ``figures``, which has one row of a few numbers per key, whatever the skew.
 

@@ -10,31 +10,27 @@ turns, and every plan on the way is within the limits:
 * **Move** spare units one store along those best routes, in all stores at once.
 
 When no spare unit can add anything, the plan is optimal. This is the push-relabel method for flows
-(Goldberg and Tarjan, 1988) with exact labels, pushing along cheapest paths only. The lines stay
-distributed throughout; only a few totals are read per pass. A store has a few lines per product at
-most, so stores use plain windows, while a product's lines grow with the chain and may be sliced.
+(Goldberg and Tarjan, 1988) with exact labels, pushing along the most gainful paths only. The lines
+stay distributed throughout, and neither a product's nor a store's have to fit one task.
 """
 
 from __future__ import annotations
 
 import logging
-import math
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.numbers import at_least_zero, clamp, floor_divide, total, wide
-from shelfcast.operators.ordering import with_running, with_total
-from shelfcast.operators.sizes import broadcast_if_small, group_rows
+from shelfcast.operators.groups import Groups
+from shelfcast.operators.sizes import broadcast_if_small, group_rows, partitions_for
 from shelfcast.sources.scratch import pin, pin_and_measure
 
 log = logging.getLogger(__name__)
 
-PARTITION_LINES = 250_000
-
 
 @dataclass(frozen=True)
 class Solution:
@@ -49,18 +45,20 @@ class Solution:
         return "optimal" if self.value == self.upper_bound else "feasible"
 
 
-def optimise(lines: DataFrame, scenario: Sequence[str] = (), tolerance: float = 0.0) -> Solution:
+def optimise(lines: DataFrame, scenario: Sequence[str] = (), tolerance: float = 0.0, resume: bool = False) -> Solution:
     """Choose ``units`` from 0 to ``demand`` per line for the largest total of ``units * value``.
 
     Lines are unique in store, product and value, and all their numbers are whole and not negative.
     Each combination of the ``scenario`` columns is a separate problem, and all are solved in the same
     passes. A ``tolerance`` stops early, once the total is proven to be within that share of the best.
+    Where values depend on the product alone, ``resume`` starts from the lines' own feasible ``units``.
     """
-    lines = pin(lines.withColumn("units", F.lit(0).cast("bigint")))
+    lines = pin(lines if resume else lines.withColumn("units", F.lit(0).cast("bigint")))
     can_sell = F.least("demand", "value", "stock", "shelf") > 0
-    empty_plan = lines.where(can_sell)
-    network = _Network(empty_plan, scenario)
-    plan = network.move(empty_plan, network.first_prospects(empty_plan))
+    plan = lines.where(can_sell)
+    network = _Network(plan, scenario)
+    if not resume:
+        plan = network.move(plan, network.first_prospects(plan))
     while True:
         with network.by_store(plan) as arranged:
             prospects, value, upper_bound = network.appraise(arranged)
@@ -79,13 +77,12 @@ def binding_limits(plan: DataFrame) -> tuple[DataFrame, DataFrame]:
     network = _Network(plan, ())
     with network.by_store(plan) as arranged:
         prospects, _, _ = network.appraise(arranged, for_all_products=True)
-        available = network.available_products(arranged, prospects)
-    stores = plan.join(available, "product_id").groupBy("store_id").agg(F.max(network.can_supply).alias("binding"))
+        stores = network.stores_in_reach(arranged, prospects).withColumnRenamed("in_reach", "binding")
     return stores, prospects.select("product_id", (F.col("worth") > 0).alias("binding"))
 
 
 class _Network:
-    """The two steps of the search, for one set of lines.
+    """The steps of the search, for one set of lines.
 
     The ``worth`` of a spare unit is ``gain * scale - steps`` for its best route. No such route visits
     a product twice, so with a scale above the number of products, gains decide and shorter routes
@@ -93,26 +90,24 @@ class _Network:
     """
 
     def __init__(self, lines: DataFrame, scenario: Sequence[str]):
-        self.product = [*scenario, "product_id"]
-        self.store_key = [*scenario, "store_id"]
-        self.store = Window.partitionBy(*self.store_key)
-        sizes = lines.groupBy(*self.product).count().agg(F.count("*"), at_least_zero(F.max("count")), total("count"))
+        product, store = [*scenario, "product_id"], [*scenario, "store_id"]
+        sizes = lines.groupBy(*product).count().agg(F.count("*"), at_least_zero(F.max("count")), total("count"))
         self.product_count, most_lines, self.line_count = sizes.first()
-        self.hot = most_lines > group_rows(lines)
+        self.products = Groups(product, hot=most_lines > group_rows(lines))
+        self.stores = Groups.of(lines, store) if self.line_count > group_rows(lines) else Groups(store, hot=False)
         scale = self.product_count + 1
 
         def gain(worth: Column) -> Column:
-            return floor_divide(at_least_zero(worth) + (scale - 1), scale)
+            return wide(floor_divide(at_least_zero(worth) + (scale - 1), scale))
 
+        # The worth of taking a unit off a line, of a store's best opening for one more, and of filling it.
         # Expressions are built once, because every pass uses the same ones.
         self.unmet = F.col("demand") - F.col("units")
-        self.can_supply = F.col("available") & (self.unmet > 0)
         self.scaled_value = F.col("value").cast("bigint") * scale
-        # The worth of taking a unit off a line, of a store's best opening for one more, and of filling it.
         self.release = F.when(F.col("units") > 0, F.col("worth") - self.scaled_value)
-        room = F.col("shelf") - F.sum("units").over(self.store)
-        self.openings = {"room": room, "opening": F.when(room > 0, 0).otherwise(F.max(self.release).over(self.store))}
-        self.placement = F.when(self.unmet > 0, self.scaled_value + F.col("opening") - 1)
+        self.per_store = {"load": F.sum("units"), "best_release": F.max(self.release)}
+        self.opening = F.when(F.col("load") < F.col("shelf"), 0).otherwise(F.col("best_release"))
+        self.placement = F.when(self.unmet > 0, self.scaled_value + self.opening - 1)
 
         self.per_product = [
             (F.max("stock") - F.sum("units")).alias("spare"),
@@ -120,29 +115,30 @@ class _Network:
             F.max("worth").alias("before"),
             F.max(self.unmet).alias("unmet"),
             F.sum(F.col("units") * F.col("value")).alias("earned"),
-            F.sum(wide(self.unmet) * wide(gain(self.placement))).alias("on_offer"),
+            F.sum(wide(self.unmet) * gain(self.placement)).alias("on_offer"),
         ]
         self.progress = [
             F.count_if(F.col("worth") != F.col("before")).alias("changed"),
             F.count_if(F.least("spare", "unmet") > 0).alias("waiting"),
             total("earned").alias("value"),
-            total(F.least("on_offer", wide(F.col("spare")) * wide(gain(F.col("worth"))))).alias("headroom"),
+            total(F.least("on_offer", wide(F.col("spare")) * gain(F.col("worth")))).alias("headroom"),
         ]
 
     @contextmanager
     def by_store(self, plan: DataFrame) -> Iterator[DataFrame]:
-        """Cache a stored plan in store order, so that the passes over it do not shuffle its lines again."""
-        partitions = max(1, math.ceil(self.line_count / PARTITION_LINES))
-        arranged = plan.repartition(partitions, *self.store_key).sortWithinPartitions(*self.store_key).persist()
+        """Cache a stored plan, in store order if stores are small, so that passes need not shuffle its lines."""
+        if not self.stores.hot:
+            store = self.stores.keys
+            plan = plan.repartition(partitions_for(plan, self.line_count), *store).sortWithinPartitions(*store)
         try:
-            yield arranged
+            yield plan.persist()
         finally:
-            arranged.unpersist()
+            plan.unpersist()
 
     def first_prospects(self, plan: DataFrame) -> DataFrame:
         """The appraisal of an empty plan, in which every product goes straight to its best line."""
         direct = F.max("stock").alias("spare"), F.max(self.scaled_value - 1).alias("worth")
-        return pin(plan.groupBy(*self.product).agg(*direct), row_count=self.product_count)
+        return pin(plan.groupBy(*self.products.keys).agg(*direct), row_count=self.product_count)
 
     def appraise(self, plan: DataFrame, for_all_products: bool = False) -> tuple[DataFrame, int, int]:
         """Each product's ``spare`` units and their ``worth``, the plan's value, and an upper bound.
@@ -152,60 +148,62 @@ class _Network:
         """
         valued = plan.withColumn("worth", F.lit(0))
         while True:
-            prospects = valued.withColumns(self.openings).groupBy(*self.product).agg(*self.per_product)
+            loaded = self.stores.with_totals(valued, **self.per_store)
+            prospects = loaded.groupBy(*self.products.keys).agg(*self.per_product)
             prospects, figures = pin_and_measure(prospects, self.progress, row_count=self.product_count)
-            prospects = prospects.select(*self.product, "spare", "worth")
+            prospects = prospects.select(*self.products.keys, "spare", "worth")
             if not figures["changed"] or not (figures["waiting"] or for_all_products):
                 return prospects, figures["value"], figures["value"] + int(figures["headroom"])
-            valued = self._with(plan, prospects)
-
-    def available_products(self, plan: DataFrame, prospects: DataFrame) -> DataFrame:
-        """Whether each product is spare, or can be freed in a store that an ``available`` one can supply."""
-        can_release = F.max(self.can_supply).over(self.store) & (F.col("units") > 0)
-        widened = F.max("available").alias("before"), F.max("freed").alias("available")
-        added = [F.count_if(F.col("available") & ~F.col("before")).alias("added")]
-        available = prospects.select(*self.product, (F.col("spare") > 0).alias("available"))
-        while True:
-            marked = self._with(plan, available).withColumn("freed", F.col("available") | can_release)
-            available = marked.groupBy(*self.product).agg(*widened)
-            available, figures = pin_and_measure(available, added, row_count=self.product_count)
-            if not figures["added"]:
-                return available
+            valued = self._join(plan, prospects)
 
     def move(self, plan: DataFrame, prospects: DataFrame) -> DataFrame:
         """Ship spare units by their best routes. What they displace becomes spare in the warehouse."""
-        offers = self._offers(self._bids(self._with(plan, prospects)))
-
-        # Stores take the least sought-after products first, and give back the most sought-after.
-        ordered = self.store.orderBy("scarcity", "product_id", F.desc("value"))
-        earlier = ordered.rowsBetween(Window.unboundedPreceding, -1)
-        through = ordered.rowsBetween(Window.unboundedPreceding, 0)
-        whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        taken = clamp(F.col("space") - F.coalesce(F.sum("offer").over(earlier), F.lit(0)), "offer")
-        space_left = at_least_zero(F.col("space") - F.sum("offer").over(whole))
-        returned = clamp(F.sum("returnable").over(through) - space_left, "returnable")
-        return pin(offers.withColumn("units", F.col("units") + taken - returned).select(*plan.columns))
-
-    def _with(self, plan: DataFrame, per_product: DataFrame) -> DataFrame:
-        return plan.join(broadcast_if_small(per_product, self.product_count), self.product)
-
-    def _bids(self, valued: DataFrame) -> DataFrame:
-        """Add the ``space`` of each store's best openings, and each line's ``bid`` for spare units."""
-        returnable = F.when(self.release == F.col("opening"), F.col("units")).otherwise(0)
-        wanted = F.when(self.placement == F.col("worth"), F.least(self.unmet, "spare", "space")).otherwise(0)
-        return (
-            valued.withColumns(self.openings)
-            .withColumns({"returnable": returnable, "space": F.col("room") + F.sum(returnable).over(self.store)})
-            .withColumns({"bid": wanted, "crowding": F.try_divide(F.sum(wanted).over(self.store), "space")})
-        )
+        return pin(self._accept(self._offer(self._bid(self._join(plan, prospects)))).select(*plan.columns))
 
-    def _offers(self, bids: DataFrame) -> DataFrame:
+    def stores_in_reach(self, plan: DataFrame, prospects: DataFrame) -> DataFrame:
+        """Whether each store lacks a product that is spare, or that a store in reach could give up."""
+        in_reach = F.max(F.col("available") & (self.unmet > 0))
+        freed = F.col("available") | (F.col("in_reach") & (F.col("units") > 0))
+        widened = F.max("available").alias("before"), F.max(freed).alias("available")
+        added = [F.count_if(F.col("available") & ~F.col("before")).alias("added")]
+        products = prospects.withColumn("available", F.col("spare") > 0)
+        while True:
+            marked = self.stores.with_totals(self._join(plan, products), in_reach=in_reach)
+            products = marked.groupBy(*self.products.keys).agg(*widened)
+            products, figures = pin_and_measure(products, added, row_count=self.product_count)
+            if not figures["added"]:
+                return pin(self._join(plan, products).groupBy(*self.stores.keys).agg(in_reach.alias("in_reach")))
+
+    def _join(self, plan: DataFrame, per_product: DataFrame) -> DataFrame:
+        return plan.join(broadcast_if_small(per_product, self.product_count), list(self.products.keys))
+
+    def _bid(self, valued: DataFrame) -> DataFrame:
+        """Add the ``space`` of each store's best openings, and the ``bid`` of each line on a best route."""
+        returnable = F.when(self.release == self.opening, F.col("units")).otherwise(0)
+        space = F.col("shelf") - F.col("load") + F.col("all_returnable")
+        bid = F.when(self.placement == F.col("worth"), F.least(self.unmet, "spare", space)).otherwise(0)
+        lines = self.stores.with_totals(valued, **self.per_store)
+        lines = self.stores.with_totals(lines, all_returnable=F.sum(returnable))
+        lines = self.stores.with_totals(lines, store_bids=F.sum(bid))
+        crowding = F.try_divide("store_bids", space)
+        bids = lines.withColumns({"returnable": returnable, "space": space, "bid": bid, "crowding": crowding})
+        return bids.drop(*self.per_store, "all_returnable", "store_bids", "worth")
+
+    def _offer(self, bids: DataFrame) -> DataFrame:
         """Share each product's spare units, first among the stores that have the least other choice."""
         order = ["crowding", "store_id", F.desc("value")]
-        queued = with_running(bids, self.product, order, "bids_before", F.col("bid"), hot=self.hot)
-        return with_total(queued, self.product, "all_bids", F.col("bid"), hot=self.hot).withColumns(
-            {
-                "offer": clamp(F.col("spare") - F.col("bids_before"), "bid"),
-                "scarcity": F.try_divide("all_bids", "spare"),
-            }
+        queued = self.products.with_running(bids, order, bids_before=F.col("bid"))
+        offer = clamp(F.col("spare") - F.col("bids_before"), "bid")
+        return self.products.with_totals(queued, product_bids=F.sum("bid")).withColumns(
+            {"offer": offer, "scarcity": F.try_divide("product_bids", "spare")}
         )
+
+    def _accept(self, offers: DataFrame) -> DataFrame:
+        """Stores take the least sought-after products first, and give back the most sought-after."""
+        order = ["scarcity", "product_id", F.desc("value")]
+        queued = self.stores.with_running(offers, order, offers_before=F.col("offer"), kept_first=F.col("returnable"))
+        taken = clamp(F.col("space") - F.col("offers_before"), "offer")
+        space_left = at_least_zero(F.col("space") - F.col("all_offers"))
+        returned = F.col("returnable") - clamp(space_left - F.col("kept_first"), "returnable")
+        moved = F.col("units") + taken - returned
+        return self.stores.with_totals(queued, all_offers=F.sum("offer")).withColumn("units", moved)

@@ -1,41 +1,24 @@
-"""Row numbers, running totals and look-back windows that survive a hot key.
+"""Row numbers, look-back windows and first rows, none of which passes a table or a hot key through one task.
 
-A window sends each group through one task. These operators use a plain window only after checking
-that every group is small. Otherwise they cut the sorted rows into slices, work on each slice alone
-and carry over what it needs from the slices before. Both ways give the same rows, provided that
-``order`` has no ties within a group and the keys are not null.
+Results are repeatable provided that ``order`` has no ties.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from itertools import accumulate
-from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shelfcast.functions.numbers import floor_divide
-from shelfcast.operators.joins import look_up
-from shelfcast.operators.sizes import broadcast_if_small, group_rows, has_hot_group, shuffle_partitions
+from shelfcast.operators.groups import Groups, Order
+from shelfcast.operators.sizes import group_rows, has_hot_group, shuffle_partitions
 from shelfcast.sources.scratch import freeze
 
 # monotonically_increasing_id() keeps a row's place within its partition in the low 33 bits.
 _PLACE_MASK = (1 << 33) - 1
 
-Order = Sequence[Column | str]
-
-
-class Fold(NamedTuple):
-    """An aggregate, and how to join two of its results of which either may be null."""
-
-    aggregate: Callable[[Column], Column]
-    combine: Callable[[Column, Column], Column]
-
-
-SUM = Fold(F.sum, lambda left, right: F.coalesce(left, F.lit(0)) + F.coalesce(right, F.lit(0)))
-MAX = Fold(F.max, F.greatest)
-
 
 def number_rows(
     rows: DataFrame,
@@ -68,7 +51,7 @@ def number_with_repeats(rows: DataFrame, name: str = "row_no") -> DataFrame:
     """
     run = group_rows(rows)
     distinct = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
-    counted = with_running(distinct, [], rows.columns, "_before", F.col("_copies"), hot=True)
+    counted = Groups([]).with_running(distinct, rows.columns, _before=F.col("_copies"))
     last = F.col("_before") + F.col("_copies")
     return (
         counted.withColumn("_from", F.explode(F.sequence(F.col("_before") + 1, last, F.lit(run))))
@@ -77,56 +60,6 @@ def number_with_repeats(rows: DataFrame, name: str = "row_no") -> DataFrame:
     )
 
 
-def with_running(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Order,
-    name: str,
-    value: Column,
-    *,
-    fold: Fold = SUM,
-    hot: bool | None = None,
-) -> DataFrame:
-    """Add the ``fold`` of ``value`` over the earlier rows of each row's group, without the row itself.
-
-    ``hot`` saves the check for large groups where the caller knows the answer.
-    """
-
-    def before(partition: Sequence[str], sequence: Order, column: Column) -> Column:
-        frame = Window.partitionBy(*partition).orderBy(*sequence).rowsBetween(Window.unboundedPreceding, -1)
-        return fold.aggregate(column).over(frame)
-
-    if not (has_hot_group(rows, keys) if hot is None else hot):
-        return rows.withColumn(name, fold.combine(before(keys, order, value), F.lit(None)))
-
-    slice_keys = [*keys, "_slice"]
-    sliced = freeze(rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id()))
-    # Only the first group of a slice can have begun earlier, so there is at most one carry per slice.
-    carries = (
-        sliced.groupBy(*slice_keys)
-        .agg(fold.aggregate(value).alias("_folded"))
-        .select(*slice_keys, before(keys, ["_slice"], F.col("_folded")).alias("_carry"))
-        .where(F.col("_carry").isNotNull())
-    )
-    return (
-        sliced.join(broadcast_if_small(carries, shuffle_partitions(rows)), slice_keys, "left")
-        .withColumn(name, fold.combine(before(slice_keys, order, value), F.col("_carry")))
-        .drop("_slice", "_carry")
-    )
-
-
-def with_rank(rows: DataFrame, keys: Sequence[str], order: Order, name: str, *, hot: bool | None = None) -> DataFrame:
-    """Add each row's place in its group, from 1."""
-    return with_running(rows, keys, order, name, F.lit(1), hot=hot).withColumn(name, F.col(name) + 1)
-
-
-def with_total(rows: DataFrame, keys: Sequence[str], name: str, value: Column, *, hot: bool) -> DataFrame:
-    """Add the sum of ``value`` over each row's group."""
-    if not hot:
-        return rows.withColumn(name, F.sum(value).over(Window.partitionBy(*keys)))
-    return look_up(rows, rows.groupBy(*keys).agg(F.sum(value).alias(name)), keys)
-
-
 def with_look_back(
     rows: DataFrame,
     keys: Sequence[str],

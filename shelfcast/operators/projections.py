@@ -12,8 +12,9 @@ from shelfcast.functions.errors import residual
 from shelfcast.functions.numbers import at_least_zero, floor_divide, total
 from shelfcast.operators.catalogue import keyed
 from shelfcast.operators.features import WARM_UP_ROWS, latest_rows
+from shelfcast.operators.groups import Groups
 from shelfcast.operators.horizon import future_inputs
-from shelfcast.operators.ordering import with_rank
+from shelfcast.operators.joins import look_up
 from shelfcast.operators.ridge import RidgeModel
 from shelfcast.operators.series import last_days
 from shelfcast.sources.scratch import pin
@@ -60,18 +61,21 @@ def top_down(sales: DataFrame, products: DataFrame, weeks: int = 4) -> DataFrame
         )
         .join(keyed(products, "product", "category"), "product_id")
     )
-    by_product = pairs.groupBy("product_id").agg(F.sum("pair_sold").alias("product_sold"))
-    by_category = pairs.groupBy("category").agg(
-        F.sum("pair_sold").alias("category_sold"),
+    by_product = pairs.groupBy("category", "product_id").agg(
+        F.sum("pair_sold").alias("product_sold"),
+        F.array(*(F.sum(F.col("by_weekday")[day]) for day in weekdays)).alias("by_weekday"),
+    )
+    by_category = by_product.groupBy("category").agg(
+        F.sum("product_sold").alias("category_sold"),
         F.array(*(F.sum(F.col("by_weekday")[day]) / weeks for day in weekdays)).alias("usual"),
     )
+    levels = by_product.join(by_category, "category").drop("category", "by_weekday")
 
     def share_of_category(sold: str) -> Column:
         return F.col("category_units") * F.coalesce(F.try_divide(sold, "category_sold"), F.lit(0.0))
 
     return (
-        pairs.join(by_product, "product_id")
-        .join(by_category, "category")
+        look_up(pairs, levels, ["product_id"])
         .withColumn("forecast_date", F.explode(days_after("last_day", HORIZON_DAYS)))
         .withColumn("category_units", F.get("usual", F.weekday("forecast_date")))
         .select(
@@ -89,7 +93,7 @@ def half_widths(calibration: DataFrame, percent: int = 90) -> DataFrame:
     """Per product, the smallest distance from the prediction that holds ``percent`` of the scored rows."""
     errors = calibration.select("id", "product_id", F.abs(residual()).alias("half_width"))
     wanted = errors.groupBy("product_id").agg(floor_divide(F.count("*") * percent + 99, 100).alias("place"))
-    ranked = with_rank(errors, ["product_id"], ["half_width", "id"], "place")
+    ranked = Groups.of(errors, ["product_id"]).with_rank(errors, ["half_width", "id"])
     return ranked.join(wanted, ["product_id", "place"], "semi").select("product_id", "half_width")
 
 

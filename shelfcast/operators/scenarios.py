@@ -11,12 +11,15 @@ from shelfcast.defaults import SERIES, SHELF_CAPACITY
 from shelfcast.functions.numbers import at_least_zero, floor_divide, scale_down, total
 from shelfcast.operators.allocation import as_lines, fulfilled, with_even_split
 from shelfcast.operators.catalogue import only_known, with_stock
-from shelfcast.operators.joins import overall
+from shelfcast.operators.joins import look_up, overall
 from shelfcast.operators.optimiser import binding_limits, optimise
+from shelfcast.operators.ordering import number_rows
 from shelfcast.operators.series import last_days
 from shelfcast.sources.inputs import local_frame
 from shelfcast.sources.scratch import pin
 
+PRICE_BANDS = 8
+
 
 def sweep_stock(pairs: DataFrame, percents: Sequence[int], shelf: int = SHELF_CAPACITY) -> DataFrame:
     """The best plan and the even split with every stock scaled to each of ``percents``, solved together."""
@@ -71,11 +74,22 @@ def bottlenecks(pairs: DataFrame, shelf: int = SHELF_CAPACITY) -> DataFrame:
 
 
 def most_revenue(pairs: DataFrame, prices: DataFrame, shelf: int = SHELF_CAPACITY) -> DataFrame:
-    """The plan that earns the most. Products without a positive price earn nothing and are not shipped."""
-    priced = pairs.join(prices, "product_id", "left").withColumn("price_cents", at_least_zero("price_cents"))
-    solution = optimise(as_lines(priced, shelf, value=F.col("price_cents")))
-    revenue = F.lit(solution.value).cast("bigint").alias("total_revenue_cents")
-    return solution.lines.select(*SERIES, "demand", "price_cents", "units", revenue)
+    """The plan that earns the most. Products without a positive price earn nothing and are not shipped.
+
+    Only the order of the prices matters. A store gives up one price level per pass, so many levels are
+    first planned in a few wide bands, which are then narrowed.
+    """
+    levels = prices.where(F.col("price_cents") > 0).select("price_cents").distinct()
+    ranked = prices.join(number_rows(levels, ["price_cents"], "level"), "price_cents")
+    lines = look_up(pairs, ranked, ["product_id"], "left").fillna(0, ["price_cents", "level"])
+    widths, level_count = [1], levels.count()
+    while widths[0] * PRICE_BANDS < level_count:
+        widths.insert(0, widths[0] * PRICE_BANDS)
+    for width in widths:
+        band = floor_divide(F.col("level") + (width - 1), width)
+        lines = optimise(as_lines(lines, shelf, value=band), resume=width < widths[0]).lines
+    revenue = overall(lines, F.sum(F.col("units") * F.col("price_cents")))
+    return lines.select(*SERIES, "demand", "price_cents", "units", revenue.alias("total_revenue_cents"))
 
 
 def recent_weeks(sales: DataFrame, stores: DataFrame, products: DataFrame, weeks: int) -> DataFrame:

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from shelfcast.defaults import LAGS, SERIES, SERIES_DAY
 from shelfcast.functions.dates import days_through
 from shelfcast.functions.numbers import at_least_zero, bit_range, count_in_bit_range, total
+from shelfcast.operators.groups import MAX, Groups
 from shelfcast.operators.joins import overall
-from shelfcast.operators.ordering import MAX, with_running
 from shelfcast.operators.sizes import has_hot_group
 from shelfcast.sources.scratch import pin
 
@@ -63,7 +63,8 @@ def fill_gaps(sales: DataFrame) -> DataFrame:
 def coverage(sales: DataFrame, warm_up: int = max(LAGS)) -> DataFrame:
     """Per series: its span, its repeated, missing and late days, and whether it outlasts the warm-up."""
     days = (
-        with_running(sales.select("id", *SERIES_DAY), SERIES, ["id"], "latest_entered", F.col("sale_date"), fold=MAX)
+        Groups.of(sales, SERIES)
+        .with_running(sales.select("id", *SERIES_DAY), ["id"], MAX, latest_entered=F.col("sale_date"))
         .groupBy(*SERIES_DAY)
         .agg(F.count("*").alias("entries"), F.count_if(F.col("latest_entered") > F.col("sale_date")).alias("late"))
         .withColumn("gap", at_least_zero(F.datediff("sale_date", F.lag("sale_date").over(by_day())) - 1))

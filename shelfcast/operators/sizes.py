@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -15,6 +16,9 @@ DEFAULT_GROUP_ROWS = 100_000
 BROADCAST_ROWS_SETTING = "spark.shelfcast.maxBroadcastRows"
 DEFAULT_BROADCAST_ROWS = 200_000
 
+FEWEST_PARTITION_ROWS = 20_000
+MOST_PARTITION_ROWS = 2_000_000
+
 
 def group_rows(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(GROUP_ROWS_SETTING, str(DEFAULT_GROUP_ROWS)))
@@ -28,6 +32,12 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def partitions_for(rows: DataFrame, row_count: int) -> int:
+    """Partitions for data that many short jobs pass over: few for little data, and never very large."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return max(1, min(cores, row_count // FEWEST_PARTITION_ROWS), math.ceil(row_count / MOST_PARTITION_ROWS))
+
+
 def has_hot_group(rows: DataFrame, keys: Sequence[str]) -> bool:
     """Whether any key has too many rows for one task. Reads only the key columns."""
     (largest,) = rows.groupBy(*keys).count().agg(F.max("count")).first()

@@ -13,8 +13,9 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from shelfcast.defaults import SERIES, SPLIT_POINTS
+from shelfcast.operators.groups import Groups
 from shelfcast.operators.joins import with_figures
-from shelfcast.operators.ordering import number_rows, with_rank
+from shelfcast.operators.ordering import number_rows
 from shelfcast.operators.sizes import group_rows
 from shelfcast.sources.scratch import pin
 
@@ -128,7 +129,7 @@ def _keys_at(examples: DataFrame, days: Sequence[Row], positions: set[int]) -> d
     if not wanted:
         return {}
     cut_days = examples.where(F.col("sale_date").isin([day for day, _ in wanted])).select(*TIME_ORDER)
-    ranked = with_rank(cut_days, ["sale_date"], WITHIN_DAY, "place", hot=largest > group_rows(examples))
+    ranked = Groups(["sale_date"], hot=largest > group_rows(examples)).with_rank(cut_days, WITHIN_DAY)
     is_wanted = reduce(or_, ((F.col("sale_date") == day) & (F.col("place") == place) for day, place in wanted))
     return {wanted[key.sale_date, key.place]: key for key in ranked.where(is_wanted).collect()}
 

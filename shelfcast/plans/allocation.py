@@ -8,13 +8,14 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.defaults import SERIES, SHELF_CAPACITY
 from shelfcast.functions.numbers import flag
 from shelfcast.operators import allocation, catalogue, scenarios
 from shelfcast.operators.allocation import apportion, fulfilled, with_even_split
+from shelfcast.operators.groups import Groups
 from shelfcast.operators.joins import with_figures
 from shelfcast.operators.optimiser import optimise
 from shelfcast.operators.ordering import first_rows
@@ -78,16 +79,12 @@ def attach_stock(spark: SparkSession, source: str) -> DataFrame:
 
 def even_split(spark: SparkSession, source: str, shelf_capacity: int = SHELF_CAPACITY) -> DataFrame:
     """Apply the head-office rule of equal shares per store, and show what it meets, wastes and overloads."""
+    pairs = pin(read_pairs(spark, source))
     met = fulfilled("naive_units")
-    store_units = F.sum("naive_units").over(Window.partitionBy("store_id"))
-    outcome = {
-        "fulfilled": met,
-        "surplus": F.col("naive_units") - met,
-        "unmet": F.col("demand") - met,
-        "store_units": store_units,
-        "over_shelf": store_units > shelf_capacity,
-    }
-    return with_even_split(pin(read_pairs(spark, source))).drop("stock").withColumns(outcome)
+    outcome = {"fulfilled": met, "surplus": F.col("naive_units") - met, "unmet": F.col("demand") - met}
+    shares = with_even_split(pairs).drop("stock").withColumns(outcome)
+    loaded = Groups.of(pairs, ["store_id"]).with_totals(shares, store_units=F.sum("naive_units"))
+    return loaded.withColumn("over_shelf", F.col("store_units") > shelf_capacity)
 
 
 def integer_math(spark: SparkSession, source: str) -> DataFrame:

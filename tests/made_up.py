@@ -115,7 +115,8 @@ def awkward_tables() -> dict[str, list[tuple]]:
         for line_id in range(300)
     ]
     csv_text = ["1,2,2024-01-05,7,0", " 001 ,\t-2, 2024-02-29 ,-0,1\r", "", " \t\r", ",,,,", "1,2,2024-01-05,7,0,"]
-    csv_text += ["1,2,2023-02-29,7,0", "1,2,2024-01-05,7,2", "1,2,2024-01-05,7,", "+1,2,x,7,9", "1,\u0662,2024-01-05,7,0"]
+    csv_text += ["1,2,2023-02-29,7,0", "1,2,2024-01-05,7,2", "1,2,2024-01-05,7,"]
+    csv_text += ["+1,2,x,7,9", "1,\u0662,2024-01-05,7,0", "junk"]
     csv_text += [f"{'9' * 18},2,0001-01-01,7,1", f"{'1' * 19},2,2024-01-05,7,1", "1,2,2024-01-05,7\n,0", "\u00a0"]
     forecasts = [
         (

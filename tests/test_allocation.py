@@ -1,13 +1,16 @@
 """The jobs that optimise, against a single-machine solver."""
 
+import random
+
 import pytest
 
+from shelfcast.operators import scenarios
 from shelfcast.operators.catalogue import with_stock
 from shelfcast.plans import allocation, drafts
 from shelfcast.plans.common_sql import PAIRS
 from shelfcast.sources.inputs import local_frame
 from shelfcast.sources.published import Outputs
-from shelfcast.sources.tables import PRODUCTS, REFUSED_FORECASTS, SUMMARY
+from shelfcast.sources.tables import PRODUCT_PRICES, PRODUCTS, REFUSED_FORECASTS, SUMMARY
 from tests.brute_force import assert_feasible, assert_optimal, best_value, most_units
 from tests.compare import assert_same_rows, sql_frame, stock_of, to_pandas, tuples
 from tests.made_up import day
@@ -122,6 +125,21 @@ def test_revenue_weighted_allocation(spark, tables, stock):
     assert (plan.total_revenue_cents == revenue).all()
 
 
+def test_many_prices_are_planned_in_bands_and_still_exactly(spark, monkeypatch):
+    monkeypatch.setattr(scenarios, "PRICE_BANDS", 3)
+    rng = random.Random(5)
+    price, stock = ({product: rng.randrange(most) for product in range(12)} for most in (10**6, 40))
+    pairs = [(store, p, rng.randrange(20), stock[p]) for store in range(6) for p in rng.sample(range(12), 7)]
+    plan = scenarios.most_revenue(
+        local_frame(spark, pairs, "store_id BIGINT, product_id BIGINT, demand BIGINT, stock BIGINT"),
+        local_frame(spark, price.items(), PRODUCT_PRICES.schema),
+        shelf=25,
+    )
+    plan = to_pandas(plan)
+    assert_feasible(plan, "units", stock, 25)
+    assert (plan.total_revenue_cents == best_value([(*pair[:3], price[pair[1]]) for pair in pairs], stock, 25)).all()
+
+
 def test_stochastic_allocation(spark, tables, stock):
     weeks = ", ".join(f"greatest(sum(units_sold) FILTER (age // 7 = {week}), 0)::BIGINT" for week in range(4))
     recent = sql_frame(

@@ -6,7 +6,7 @@ import pytest
 from hypothesis import Phase, given, settings
 from hypothesis import strategies as st
 
-from shelfcast.operators import optimiser
+from shelfcast.operators import sizes
 from shelfcast.operators.allocation import allocate, as_lines
 from shelfcast.operators.optimiser import optimise
 from shelfcast.sources import scratch
@@ -99,10 +99,11 @@ def test_a_tolerance_stops_early_with_a_true_bound(spark):
 def test_the_plan_does_not_depend_on_how_the_work_is_divided(spark, request, monkeypatch):
     lines = list(random_problems(6, lambda rng, product: [1], seed=3))
     plain = tuples(check(spark, lines).lines)
+    monkeypatch.setattr(sizes, "FEWEST_PARTITION_ROWS", 10)
+    assert tuples(check(spark, lines[::-1]).lines) == plain
     request.getfixturevalue("as_if_huge")
     monkeypatch.setattr(scratch, "INLINE_ROWS", 0)
-    monkeypatch.setattr(optimiser, "PARTITION_LINES", 10)
-    assert tuples(check(spark, lines[::-1]).lines) == plain
+    assert tuples(check(spark, lines).lines) == plain
 
 
 def test_no_lines_are_an_optimal_plan(spark):

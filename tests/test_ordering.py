@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfcast.operators import joins, ordering, sizes
+from shelfcast.operators.groups import MAX, Groups
 from shelfcast.sources.inputs import local_frame
 from tests.compare import tuples
 
@@ -28,20 +29,25 @@ def column_in_order(frame, name):
     return [row[-1] for row in tuples(frame, "key", "place", name)]
 
 
+def test_totals_cover_the_whole_group(rows):
+    totalled = Groups.of(rows, ["key"]).with_totals(rows, total=F.sum("value"))
+    assert column_in_order(totalled, "total") == [sum(values) for values in GROUPS.values() for _ in values]
+
+
 def test_running_sum_leaves_out_the_row_itself(rows):
-    summed = ordering.with_running(rows, ["key"], ["place"], "before", F.col("value"))
+    summed = Groups.of(rows, ["key"]).with_running(rows, ["place"], before=F.col("value"))
     expected = [sum(values[:place]) for values in GROUPS.values() for place in range(len(values))]
     assert column_in_order(summed, "before") == expected
 
 
 def test_running_maximum_starts_as_null(rows):
-    highest = ordering.with_running(rows, ["key"], ["place"], "before", F.col("value"), fold=ordering.MAX)
+    highest = Groups.of(rows, ["key"]).with_running(rows, ["place"], MAX, before=F.col("value"))
     expected = [value for values in GROUPS.values() for value in [None, *accumulate(values[:-1], max)]]
     assert column_in_order(highest, "before") == expected
 
 
 def test_rank_follows_a_descending_order(rows):
-    ranked = ordering.with_rank(rows, ["key"], [F.desc("place")], "rank")
+    ranked = Groups.of(rows, ["key"]).with_rank(rows, [F.desc("place")], "rank")
     assert column_in_order(ranked, "rank") == [rank for values in GROUPS.values() for rank in range(len(values), 0, -1)]
 
 
