@@ -16,17 +16,28 @@ from shelfcast.defaults import HORIZON_DAYS, LABEL, LAGS, ROLLING_WIDTH, SERIES
 from shelfcast.functions.dates import calendar_parts, days_after
 from shelfcast.functions.numbers import whole_units
 from shelfcast.operators.catalogue import only_known, with_names
-from shelfcast.operators.features import PAST_INPUTS, latest_rows
+from shelfcast.operators.features import PAST_INPUTS, WARM_UP_ROWS, latest_rows
 from shelfcast.operators.joins import grid
-from shelfcast.operators.series import last_day, last_days, latest_per_day
-from shelfcast.sources.scratch import pin
+from shelfcast.operators.series import by_day, last_days
+from shelfcast.sources.scratch import pin, pin_and_measure
 
 FORECAST_KEY = (*SERIES, "forecast_date")
 
 
-def recent_levels(rows: DataFrame, width: int = ROLLING_WIDTH) -> DataFrame:
-    """Mean units of each series' last ``width`` rows, or of all if it has fewer, however old they are."""
-    return latest_rows(rows, width).groupBy(*SERIES).agg(F.avg(LABEL).alias("recent_level"))
+def recent_levels(sales: DataFrame, width: int = ROLLING_WIDTH, warm_up: int = WARM_UP_ROWS) -> DataFrame:
+    """Per series that outlasts the warm-up: its last date, and the mean of its last ``width`` rows after it.
+
+    A series with fewer such rows uses all of them, and it does not matter how old they are.
+    """
+    newest_first = F.sort_array(F.collect_list(F.struct("age", LABEL)))[LABEL]
+    used_units = F.aggregate(F.slice("units", 1, "used"), F.lit(0.0), lambda summed, units: summed + units)
+    return (
+        latest_rows(sales, width + warm_up)
+        .groupBy(*SERIES)
+        .agg(newest_first.alias("units"), (F.max("age") - warm_up).alias("used"), F.max("sale_date").alias("last_date"))
+        .where(F.col("used") > 0)
+        .select(*SERIES, (used_units / F.col("used")).alias("recent_level"), "last_date")
+    )
 
 
 def units_by_date() -> Column:
@@ -34,16 +45,25 @@ def units_by_date() -> Column:
     return F.map_from_entries(F.collect_list(F.struct("sale_date", LABEL)))
 
 
-def series_state(examples: DataFrame, lags: Sequence[int] = LAGS, width: int = ROLLING_WIDTH) -> DataFrame:
-    """One stored row per series with all that a forecast needs from its past.
+def series_state(sales: DataFrame, lags: Sequence[int] = LAGS, width: int = ROLLING_WIDTH) -> DataFrame:
+    """One stored row per series with examples, holding all that a forecast needs from its past.
 
-    ``last_day`` is the last date of any series, and ``recent_units`` maps the days in reach of the
-    lags to their units. ``examples`` is read more than once, so it should be stored too.
+    ``last_day`` is the date of the last example of any series, and ``recent_units`` maps the examples'
+    days in reach of the lags to their units. The history is reduced before each shuffle, never sorted whole.
     """
-    end = last_day(examples)
-    in_reach = latest_per_day(examples.where(F.col("sale_date") > F.date_sub(end, max(lags))))
-    recent = in_reach.groupBy(*SERIES).agg(units_by_date().alias("recent_units"))
-    return pin(recent_levels(examples, width).join(recent, list(SERIES), "left").withColumn("last_day", end))
+    warm_up = max([*lags, width])
+    levels, latest = pin_and_measure(recent_levels(sales, width, warm_up), [F.max("last_date").alias("day")])
+    last_day = F.lit(latest["day"]).cast("date")
+    out_of_reach = F.date_sub(last_day, max(lags))
+    recent = (
+        sales.groupBy(*SERIES, F.greatest("sale_date", out_of_reach).alias("sale_date"))
+        .agg(F.count("*").alias("entries"), F.max_by(LABEL, "id").alias(LABEL))
+        .withColumn("rows_so_far", F.sum("entries").over(by_day()))
+        .where((F.col("sale_date") > out_of_reach) & (F.col("rows_so_far") > warm_up))
+        .groupBy(*SERIES)
+        .agg(units_by_date().alias("recent_units"))
+    )
+    return pin(levels.drop("last_date").join(recent, list(SERIES), "left").withColumn("last_day", last_day))
 
 
 def future_inputs(

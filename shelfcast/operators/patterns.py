@@ -15,7 +15,7 @@ from shelfcast.functions.uplift import DemandFactors
 from shelfcast.operators.catalogue import keyed
 from shelfcast.operators.joins import look_up
 from shelfcast.operators.ordering import with_look_back
-from shelfcast.operators.series import by_day, daily_series, last_days, latest_per_day
+from shelfcast.operators.series import by_day, daily_series, last_days
 
 # 2 ** 14 sketch buckets count distinct values with a standard error of 0.8%.
 SKETCH_BITS = 14
@@ -60,7 +60,7 @@ def lift_by_product(sales: DataFrame) -> DataFrame:
     """Promoted sales against what the same store sells of the product on that weekday without a promotion."""
     promoted = F.col("promo") != 0
     return (
-        latest_per_day(sales)
+        daily_series(sales)
         .groupBy(*SERIES, F.weekday("sale_date"))
         .agg(
             F.count_if(promoted).alias("days"),

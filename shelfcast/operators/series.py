@@ -33,23 +33,21 @@ def daily_series(sales: DataFrame) -> DataFrame:
     return latest_per_day(sales if has_hot_group(sales, SERIES) else sales.repartition(*SERIES))
 
 
-def last_day(sales: DataFrame) -> Column:
-    """The table's last date, as a literal so that filters on it prune files and partitions."""
-    return F.lit(sales.agg(F.max("sale_date")).first()[0]).cast("date")
-
-
 def last_days(sales: DataFrame, days: int) -> DataFrame:
-    """The rows of the ``days`` days that end on the table's last date, with that date as ``last_day``."""
-    return sales.withColumn("last_day", last_day(sales)).where(F.col("sale_date") > F.date_sub("last_day", days))
+    """The rows of the ``days`` days that end on the table's last date, with that date as ``last_day``.
+
+    The date is looked up first, so that the filter is a literal one that prunes files and partitions.
+    """
+    last_day = F.lit(sales.agg(F.max("sale_date")).first()[0]).cast("date")
+    return sales.where(F.col("sale_date") > F.date_sub(last_day, days)).withColumn("last_day", last_day)
 
 
-def fill_gaps(sales: DataFrame) -> DataFrame:
-    """Every series with exactly one row per day from its first to its last. Missing days sold nothing."""
+def fill_gaps(days: DataFrame) -> DataFrame:
+    """Complete series with one row per day from their first day to their last. Missing days sold nothing."""
     until = F.coalesce(F.date_sub(F.lead("sale_date").over(by_day()), 1), "sale_date")
     filled = F.col("day") != F.col("sale_date")
     return (
-        daily_series(sales)
-        .withColumn("until", until)
+        days.withColumn("until", until)
         .withColumn("day", F.explode(days_through("sale_date", "until")))
         .select(
             *SERIES,

@@ -6,22 +6,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.defaults import SERIES, SERIES_DAY
-from shelfcast.functions.dates import days_through
 from shelfcast.functions.numbers import flag
 from shelfcast.functions.rows import reasons
 from shelfcast.operators.catalogue import keyed, only_known, with_names
-from shelfcast.operators.joins import grid, with_figures
+from shelfcast.operators.joins import grid, overall
+from shelfcast.operators.series import fill_gaps
+from shelfcast.operators.sizes import shuffle_partitions
 from shelfcast.sources.scratch import pin
 
 
 def complete_lines(lines: DataFrame) -> DataFrame:
-    """The lines that say what was sold, when and how much, once each and with their ``sale_date``."""
-    complete = lines.dropna(subset=[*SERIES, "sold_at", "quantity"])
-    return complete.withColumn("sale_date", F.col("sold_at").cast("date")).dropDuplicates(["line_id"])
+    """The rows that say what was sold, when and how much, with their ``sale_date``. Copies stay."""
+    return lines.dropna(subset=[*SERIES, "sold_at", "quantity"]).withColumn("sale_date", F.col("sold_at").cast("date"))
 
 
 def daily_totals(complete: DataFrame) -> DataFrame:
-    """Lines, units and promotion per store, product and day, and how many lines came on a later day."""
+    """Sum complete lines without copies per store, product and day, counting those that came on a later day."""
     return complete.groupBy(*SERIES_DAY).agg(
         F.count("*").alias("line_count"),
         F.sum("quantity").alias("units_sold"),
@@ -51,10 +51,22 @@ def unusable_lines(lines: DataFrame, stores: DataFrame, products: DataFrame) ->
 
 
 def daily_panel(lines: DataFrame, stores: DataFrame, products: DataFrame) -> DataFrame:
-    """A row for every listed store and product on every day from the first sale to the last."""
-    sold = pin(daily_totals(complete_lines(only_known(lines, stores, products))).drop("line_count", "late_lines"))
-    span = sold.agg(F.min("sale_date").alias("first_day"), F.max("sale_date").alias("last_day"))
-    cells = with_figures(grid(keyed(stores, "store"), keyed(products, "product")), span).select(
-        *SERIES, F.explode(days_through("first_day", "last_day")).alias("sale_date")
+    """A row for every listed store and product on every day from the first sale to the last.
+
+    Each pair gets an empty first and last day, and the gaps are filled after the last shuffle.
+    """
+    usable = complete_lines(only_known(lines, stores, products)).dropDuplicates(["line_id"])
+    sold = pin(daily_totals(usable).select(*SERIES_DAY, "units_sold", "promo"))
+    ends = overall(sold, F.array_compact(F.array(F.min("sale_date"), F.max("sale_date"))))
+    empty_ends = (
+        grid(keyed(stores, "store"), keyed(products, "product"))
+        .withColumn("ends", ends)
+        .select(*SERIES, F.explode("ends").alias("sale_date"), F.lit(0).alias("units_sold"), F.lit(0).alias("promo"))
+    )
+    days = (
+        sold.unionByName(empty_ends)
+        .repartition(shuffle_partitions(lines), *SERIES)
+        .groupBy(*SERIES_DAY)
+        .agg(F.sum("units_sold").alias("units_sold"), F.max("promo").alias("promo"))
     )
-    return cells.join(sold, list(SERIES_DAY), "left").fillna(0, ["units_sold", "promo"])
+    return fill_gaps(days).drop("filled")

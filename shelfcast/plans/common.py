@@ -12,7 +12,6 @@ from shelfcast.operators.allocation import as_pairs, demand_by_name
 from shelfcast.operators.horizon import series_state
 from shelfcast.operators.splitting import TIME_ORDER, Split, split_by_time
 from shelfcast.sources.inputs import read
-from shelfcast.sources.scratch import pin
 from shelfcast.sources.tables import DAILY_SALES, PLANNER_FORECASTS, PRODUCTS, STORES
 
 
@@ -32,8 +31,7 @@ def read_split(spark: SparkSession, source: str, inputs: Sequence[str] = MODEL_I
 
 
 def read_series_state(spark: SparkSession, source: str) -> DataFrame:
-    """The state of every series after its warm-up, for forecasts that fit no model."""
-    return series_state(pin(read_examples(spark, source).select(*DAILY_SALES.columns)))
+    return series_state(read(spark, source, DAILY_SALES))
 
 
 def read_named_pairs(spark: SparkSession, source: str) -> DataFrame:

@@ -101,7 +101,7 @@ def feature_vector(spark: SparkSession, source: str) -> DataFrame:
 
 def recent_level(spark: SparkSession, source: str) -> DataFrame:
     """The mean of each series' last seven examples, which a forecast uses as its trailing mean."""
-    return horizon.recent_levels(read_examples(spark, source))
+    return horizon.recent_levels(read(spark, source, DAILY_SALES)).drop("last_date")
 
 
 def future_grid(spark: SparkSession, source: str) -> DataFrame:

@@ -55,7 +55,7 @@ def publish_champion_forecast(
     split = split_by_time(features.examples(sales))
     selection = select_model(split, candidates)
     log.info("validation MAE: %s; same day last week: %s", selection.validation_maes, selection.naive_mae)
-    state = horizon.series_state(split.examples)
+    state = horizon.series_state(sales)
     forecasts = publish_forecast(publication, horizon.forecast(selection.model, state, stores, products))
     publication.replace(LEADERBOARD, selection.leaderboard())
     publication.replace(METRICS, selection.test_metrics())
@@ -89,7 +89,7 @@ def _publish_fixed_model(spark: SparkSession, source: str, output: str | None, m
 
 def round_units(spark: SparkSession, source: str) -> DataFrame:
     """Each series' recent level beside the whole units it is published as, with halves going to even."""
-    levels = horizon.recent_levels(read_examples(spark, source))
+    levels = horizon.recent_levels(read(spark, source, DAILY_SALES))
     return levels.select(*SERIES, "recent_level", whole_units("recent_level").alias("predicted_units"))
 
 
@@ -153,7 +153,7 @@ def score_horizon(spark: SparkSession, source: str, output: str | None = None) -
     with outputs.publish() as publication:
         save_model(publication, LINEAR_MODEL, fit_one(Ridge(), split.train))
     model = load_model(outputs.snapshot(), LINEAR_MODEL)
-    scored = model.transform(horizon.future_inputs(horizon.series_state(split.examples)))
+    scored = model.transform(horizon.future_inputs(read_series_state(spark, source)))
     return scored.select(*horizon.FORECAST_KEY, "prediction", whole_units("prediction").alias("predicted_units"))
 
 
@@ -172,9 +172,8 @@ def prediction_intervals(spark: SparkSession, source: str, percent: int = 90) ->
 
 def promo_scenario_forecast(spark: SparkSession, source: str, estimator: Estimator | None = None) -> DataFrame:
     """Forecast next week without and with a promotion, from boosted trees fitted on all examples."""
-    examples = pin(read_examples(spark, source))
-    model = fit_one(estimator or BoostedTrees(), examples)
-    return projections.promotion_scenarios(horizon.series_state(examples), model)
+    model = fit_one(estimator or BoostedTrees(), pin(read_examples(spark, source)))
+    return projections.promotion_scenarios(read_series_state(spark, source), model)
 
 
 def recursive_forecast(spark: SparkSession, source: str, days: int = 28) -> DataFrame:

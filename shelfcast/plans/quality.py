@@ -31,7 +31,7 @@ def series_coverage(spark: SparkSession, source: str) -> DataFrame:
 
 def fill_series_gaps(spark: SparkSession, source: str) -> DataFrame:
     """Repair each series to exactly one row per day, so that lags by row and by date agree."""
-    return series.fill_gaps(read(spark, source, DAILY_SALES))
+    return series.fill_gaps(series.daily_series(read(spark, source, DAILY_SALES)))
 
 
 def panel_extent(spark: SparkSession, source: str) -> DataFrame:

@@ -13,6 +13,9 @@ from pyspark.sql.types import StructType
 from shelfcast.sources import files
 from shelfcast.sources.tables import Table
 
+# By default a stream silently skips a new file whose timestamp is a week older than the newest.
+ANY_FILE_AGE = "36500d"
+
 
 def _path(source: str, table: Table) -> str:
     return f"{str(source).rstrip('/')}/{table.name}.parquet"
@@ -31,7 +34,8 @@ def read_stream(spark: SparkSession, source: str, table: Table, files_per_batch:
     if not files.is_folder(spark, path):
         # The file source takes a folder or a pattern, so a single file is given as a pattern.
         path = re.sub(r"(.)$", r"[\1]", path)
-    return spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": ANY_FILE_AGE}
+    return spark.readStream.schema(table.schema).options(**options).parquet(path)
 
 
 def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

@@ -10,7 +10,7 @@ from shelfcast.functions.dates import calendar_parts, parse_iso_date
 from shelfcast.operators import accuracy, horizon
 from shelfcast.operators.ridge import Ridge
 from shelfcast.operators.series import latest_per_day
-from shelfcast.plans.common import read_catalogue, read_examples
+from shelfcast.plans.common import read_catalogue, read_examples, read_series_state
 from shelfcast.sources import tables
 from shelfcast.sources.inputs import read, read_stream
 from shelfcast.sources.models import has_model, load_model, save_model
@@ -58,7 +58,7 @@ def stream_model_scoring(
     outputs = Outputs(spark, output)
     if not has_model(outputs.snapshot(), SCORING_MODEL):
         examples = pin(read_examples(spark, source))
-        week = horizon.future_inputs(horizon.series_state(examples)).withColumnRenamed("forecast_date", "sale_date")
+        week = horizon.future_inputs(read_series_state(spark, source)).withColumnRenamed("forecast_date", "sale_date")
         with outputs.publish() as publication:
             save_model(publication, SCORING_MODEL, Ridge().fit(examples))
             publication.replace(SCORING_INPUTS, week)

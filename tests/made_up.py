@@ -40,7 +40,7 @@ def upload(upload_id: int, t: int, units: int | None, store: int = 1, product: i
     return upload_id, NOON + timedelta(hours=hour), store, product, day(t).isoformat(), units, 0, None
 
 
-def deliver(source: str | Path, table: Table, rows: Sequence[tuple]) -> None:
+def deliver(source: str | Path, table: Table, rows: Sequence[tuple]) -> Path:
     """Add a file to an input table. Streams read the files in the order of delivery."""
     folder = Path(source) / f"{table.name}.parquet"
     folder.mkdir(exist_ok=True)
@@ -49,6 +49,7 @@ def deliver(source: str | Path, table: Table, rows: Sequence[tuple]) -> None:
     path = folder / f"part-{number}.parquet"
     pq.write_table(pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema), path)
     os.utime(path, (NOON.timestamp() + number,) * 2)
+    return path
 
 
 def write_tables(folder: Path, **tables: Sequence[tuple]) -> str:
@@ -58,8 +59,8 @@ def write_tables(folder: Path, **tables: Sequence[tuple]) -> str:
     return str(folder)
 
 
-def awkward_tables() -> dict[str, list[tuple]]:
-    rng = random.Random(7)
+def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
+    rng = random.Random(seed)
     far_store = 5_000_000_000
     stores = [(-2, "quay"), (1, "Quay"), (2, "Quay "), (3, "Twin"), (4, "Twin"), (6, "Caf\u00e9"), (7, "Cafe\u0301")]
     stores += [(8, "\U0001f950 'Row', \"9\""), (9, "\uff2dill"), (10, ""), (far_store, "Far")]

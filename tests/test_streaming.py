@@ -1,5 +1,7 @@
 """Streams end with the same tables whatever their batches, order of arrival and restarts."""
 
+import os
+
 import pytest
 
 from shelfcast.operators.ridge import Ridge
@@ -12,7 +14,7 @@ from shelfcast.streaming.allocation import stream_reallocation
 from shelfcast.streaming.retraining import stream_retrain_on_drift
 from tests.brute_force import assert_optimal
 from tests.compare import assert_matches_sql, assert_same_rows, sql_frame, stock_of, to_pandas, tuples
-from tests.made_up import awkward_tables, day, deliver, upload
+from tests.made_up import NOON, awkward_tables, day, deliver, ramp, upload
 
 
 @pytest.fixture
@@ -63,6 +65,14 @@ def test_upserts_and_their_quarantine_survive_a_restart(spark, with_a_crash, awk
     assert_matches_sql(Outputs(spark, output).read(REFUSED_UPLOADS).drop("received_at"), awkward, QUARANTINE_UPLOADS)
 
 
+def test_a_file_with_an_old_timestamp_still_counts(spark, source, output):
+    tables = source(daily_sales=ramp([1]))
+    sales.stream_dashboard(spark, tables, output)
+    a_year_before = NOON.timestamp() - 365 * 86400
+    os.utime(deliver(tables, DAILY_SALES, ramp([8])), (a_year_before, a_year_before))
+    assert tuples(sales.stream_dashboard(spark, tables, output), "sale_rows", "total_units") == [(2, 9)]
+
+
 def test_scoring_resumes_without_fitting_again(spark, with_a_crash, awkward, monkeypatch):
     in_one_batch = to_pandas(forecasts.stream_model_scoring(spark, awkward))
     resumed = with_a_crash(
