@@ -30,10 +30,15 @@ def sample() -> str:
 
 @pytest.fixture(scope="session")
 def awkward(tmp_path_factory) -> str:
-    """Small tables full of nulls, ties, copies, gaps and extreme values."""
+    """Small tables full of nulls, ties, copies and gaps."""
     return made_up.write_tables(tmp_path_factory.mktemp("awkward"), **made_up.awkward_tables())
 
 
+@pytest.fixture(scope="session")
+def extreme(tmp_path_factory) -> str:
+    return made_up.write_tables(tmp_path_factory.mktemp("extreme"), **made_up.extreme_tables())
+
+
 @pytest.fixture(scope="session")
 def empty(tmp_path_factory) -> str:
     return made_up.write_tables(tmp_path_factory.mktemp("empty"))

@@ -15,6 +15,7 @@ from shelfcast.sources.tables import INPUTS, Table
 
 MONDAY = date(2024, 7, 1)
 NOON = datetime(2024, 8, 1, 12)
+FAR_STORE = 5_000_000_000
 
 _ARROW_TYPES = {
     "BIGINT": pa.int64(),
@@ -61,12 +62,11 @@ def write_tables(folder: Path, **tables: Sequence[tuple]) -> str:
 
 def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
     rng = random.Random(seed)
-    far_store = 5_000_000_000
     stores = [(-2, "quay"), (1, "Quay"), (2, "Quay "), (3, "Twin"), (4, "Twin"), (6, "Caf\u00e9"), (7, "Cafe\u0301")]
-    stores += [(8, "\U0001f950 'Row', \"9\""), (9, "\uff2dill"), (10, ""), (far_store, "Far")]
+    stores += [(8, "\U0001f950 'Row', \"9\""), (9, "\uff2dill"), (10, ""), (FAR_STORE, "Far")]
     products = [(1, "Tea", "Drinks", 9000), (2, "Bun", "Bakery", 5200), (3, "Pie", "bakery", -5), (4, "Jam", "", 0)]
     products += [(5, "Same", "Drinks", 70), (6, "Same", "Drinks", 80), (7, "all", "all", 10**15)]
-    store_ids, product_ids = [-2, 1, 2, 3, 6, 99, far_store], [1, 2, 3, 5, 7, 99]
+    store_ids, product_ids = [-2, 1, 2, 3, 6, 99, FAR_STORE], [1, 2, 3, 5, 7, 99]
     first_day = date(2023, 11, 8)
     dates = [first_day + timedelta(days=t) for t in range(100)]
 
@@ -146,3 +146,19 @@ def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
         "planner_forecasts": with_copies([(None, None, None, None), *forecasts]),
         "draft_plans": [*with_copies(drafts), ("blank", None, 1, 5), ("modest", 1, 1, 2)],
     }
+
+
+def extreme_tables() -> dict[str, list[tuple]]:
+    """Awkward tables with ids, quantities and dates near the ends of their types."""
+    tables = awkward_tables(seed=2)
+    moved = {-2: -(2**63), FAR_STORE: 2**63 - 50}
+    for name, at in {"stores": 0, "daily_sales": 1, "sales_uploads": 2, "till_lines": 2, "draft_plans": 1}.items():
+        tables[name] = [(*row[:at], moved.get(row[at], row[at]), *row[at + 1 :]) for row in tables[name]]
+    tables["daily_sales"] = [
+        (number * 10**15 - 2**62, *series_day, units * (1 if number % 97 else 10**10), -promo)
+        for number, *series_day, units, promo in tables["daily_sales"]
+    ] + [(5, 1, 1, date(1969, 12, 30), 3, 0)]
+    for received in (datetime.min, datetime(1582, 10, 10), datetime.max):
+        tables["sales_uploads"].append((10**6 + received.year, received, 1, 1, str(received.date()), 5, 0, None))
+    tables["planner_forecasts"] = [(*row, units and units * 10**12) for *row, units in tables["planner_forecasts"]]
+    return tables

@@ -162,8 +162,9 @@ def test_stochastic_allocation(spark, tables, stock):
 
 def test_allocation_status(spark, tables, pairs, stock):
     best, expected = most_units(pairs, stock), []
-    for name, rows in sql_frame(tables, "SELECT * FROM draft_plans").groupby("plan_name"):
-        rows = rows[rows.units > 0].dropna().astype(dict.fromkeys(KEY, int))
+    usable = sql_frame(tables, "FROM draft_plans WHERE units > 0 AND store_id IS NOT NULL AND product_id IS NOT NULL")
+    for name in sql_frame(tables, "SELECT DISTINCT plan_name FROM draft_plans ORDER BY 1").plan_name:
+        rows = usable[usable.plan_name == name]
         over_stock = sum(units > stock.get(key, 0) for key, units in rows.groupby("product_id").units.sum().items())
         over_shelf = (rows.groupby("store_id").units.sum() > 4500).sum()
         met = rows.groupby(KEY, as_index=False).units.sum().merge(pairs)[["units", "demand"]].min(axis=1).sum()

@@ -37,13 +37,16 @@ def check(spark, name, source):
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_job_matches_its_sql(spark, awkward, empty, sample, name):
-    """The three inputs run at the same time, which also shows that jobs can share a session."""
+def test_job_matches_its_sql(spark, sample, awkward, extreme, empty, name):
+    """The four inputs run at the same time, which also shows that jobs can share a session."""
     with ThreadPoolExecutor() as pool:
-        on_awkward, on_empty, on_sample = (pool.submit(check, spark, name, path) for path in (awkward, empty, sample))
+        on_sample, on_awkward, on_extreme, on_empty = (
+            pool.submit(check, spark, name, source) for source in (sample, awkward, extreme, empty)
+        )
+    on_sample.result()
     on_awkward.result()
+    on_extreme.result()
     on_empty.result()
-    on_sample.result()
 
 
 @pytest.mark.parametrize("name", WITH_PATHS_FOR_LARGE_DATA)
