@@ -19,7 +19,7 @@ from shelfcast.operators.catalogue import only_known, with_names
 from shelfcast.operators.features import PAST_INPUTS, WARM_UP_ROWS, latest_rows
 from shelfcast.operators.joins import grid
 from shelfcast.operators.series import by_day, last_days
-from shelfcast.sources.scratch import pin, pin_and_measure
+from shelfcast.sources.scratch import pin
 
 FORECAST_KEY = (*SERIES, "forecast_date")
 
@@ -52,8 +52,8 @@ def series_state(sales: DataFrame, lags: Sequence[int] = LAGS, width: int = ROLL
     days in reach of the lags to their units. The history is reduced before each shuffle, never sorted whole.
     """
     warm_up = max([*lags, width])
-    levels, latest = pin_and_measure(recent_levels(sales, width, warm_up), [F.max("last_date").alias("day")])
-    last_day = F.lit(latest["day"]).cast("date")
+    levels = pin(recent_levels(sales, width, warm_up))
+    last_day = F.lit(levels.agg(F.max("last_date")).first()[0]).cast("date")
     out_of_reach = F.date_sub(last_day, max(lags))
     recent = (
         sales.groupBy(*SERIES, F.greatest("sale_date", out_of_reach).alias("sale_date"))

@@ -8,8 +8,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.functions.numbers import total
 from shelfcast.operators.sizes import broadcast_if_small, broadcast_rows, group_rows, shuffle_partitions
-from shelfcast.sources.scratch import pin_and_measure
+from shelfcast.sources.scratch import pin
 
 GRID_BLOCK_ROWS = 1_000
 
@@ -40,13 +41,14 @@ def look_up(rows: DataFrame, figures: DataFrame, keys: Sequence[str], how: str =
     overfill a partition are salted over all partitions, and its figures are repeated for each salt.
     """
     keys, partitions = list(keys), shuffle_partitions(rows)
-    figures, size = pin_and_measure(figures, [F.count("*").alias("rows")])
-    if size["rows"] <= broadcast_rows(rows):
+    figures = pin(figures)
+    if figures.count() <= broadcast_rows(rows):
         return rows.join(F.broadcast(figures), keys, how)
 
-    counts, size = pin_and_measure(rows.groupBy(*keys).count(), [F.sum("count").alias("rows")])
+    counts = pin(rows.groupBy(*keys).count())
+    (row_count,) = counts.agg(total("count")).first()
     # Fewer than ``partitions`` keys can each hold more than one partition's share of the rows.
-    is_hot = F.col("count") > max(group_rows(rows), (size["rows"] or 0) / partitions)
+    is_hot = F.col("count") > max(group_rows(rows), row_count / partitions)
     hot_keys = broadcast_if_small(counts.where(is_hot).select(*keys, F.lit(partitions).alias("_salts")), partitions)
     salts = F.coalesce("_salts", F.lit(1))
     salted = rows.join(hot_keys, keys, "left").withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from shelfcast.functions.numbers import at_least_zero, clamp, floor_divide, total, wide
 from shelfcast.operators.groups import Groups
 from shelfcast.operators.sizes import broadcast_if_small, group_rows, partitions_for
-from shelfcast.sources.scratch import pin, pin_and_measure
+from shelfcast.sources.scratch import pin
 
 log = logging.getLogger(__name__)
 
@@ -149,11 +149,11 @@ class _Network:
         valued = plan.withColumn("worth", F.lit(0))
         while True:
             loaded = self.stores.with_totals(valued, **self.per_store)
-            prospects = loaded.groupBy(*self.products.keys).agg(*self.per_product)
-            prospects, figures = pin_and_measure(prospects, self.progress, row_count=self.product_count)
-            prospects = prospects.select(*self.products.keys, "spare", "worth")
-            if not figures["changed"] or not (figures["waiting"] or for_all_products):
-                return prospects, figures["value"], figures["value"] + int(figures["headroom"])
+            appraised = pin(loaded.groupBy(*self.products.keys).agg(*self.per_product), row_count=self.product_count)
+            progress = appraised.agg(*self.progress).first()
+            prospects = appraised.select(*self.products.keys, "spare", "worth")
+            if not progress.changed or not (progress.waiting or for_all_products):
+                return prospects, progress.value, progress.value + int(progress.headroom)
             valued = self._join(plan, prospects)
 
     def move(self, plan: DataFrame, prospects: DataFrame) -> DataFrame:
@@ -165,13 +165,11 @@ class _Network:
         in_reach = F.max(F.col("available") & (self.unmet > 0))
         freed = F.col("available") | (F.col("in_reach") & (F.col("units") > 0))
         widened = F.max("available").alias("before"), F.max(freed).alias("available")
-        added = [F.count_if(F.col("available") & ~F.col("before")).alias("added")]
         products = prospects.withColumn("available", F.col("spare") > 0)
         while True:
             marked = self.stores.with_totals(self._join(plan, products), in_reach=in_reach)
-            products = marked.groupBy(*self.products.keys).agg(*widened)
-            products, figures = pin_and_measure(products, added, row_count=self.product_count)
-            if not figures["added"]:
+            products = pin(marked.groupBy(*self.products.keys).agg(*widened), row_count=self.product_count)
+            if products.where(F.col("available") != F.col("before")).isEmpty():
                 return pin(self._join(plan, products).groupBy(*self.stores.keys).agg(in_reach.alias("in_reach")))
 
     def _join(self, plan: DataFrame, per_product: DataFrame) -> DataFrame:

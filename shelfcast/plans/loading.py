@@ -19,6 +19,9 @@ from shelfcast.sources.published import Outputs, Publication, parts_of
 from shelfcast.sources.scratch import pin
 from shelfcast.sources.tables import DAILY_SALES, PRODUCTS, SALES, SALES_BY_DAY, SALES_UPLOADS, STORES
 
+# A stream starts the table of days with uploads alone. This note says that the history has joined them.
+_DAYS_HOLD_HISTORY = "days_hold_history"
+
 
 def load(publication: Publication, stores: DataFrame, products: DataFrame, sales: DataFrame) -> None:
     """Check the three tables that everything else is computed from, and replace the stored ones."""
@@ -27,7 +30,8 @@ def load(publication: Publication, stores: DataFrame, products: DataFrame, sales
     for table, rows in loaded.items():
         publication.replace(table, rows)
     # These describe the tables that have just been replaced.
-    publication.withdraw(tables.LOADED_UPLOADS, tables.APPLIED_STORE_UPDATES)
+    publication.withdraw(SALES_BY_DAY, tables.LOADED_UPLOADS, tables.APPLIED_STORE_UPDATES)
+    publication.notes.pop(_DAYS_HOLD_HISTORY, None)
     stages.finish(publication, stages.LOAD)
 
 
@@ -104,8 +108,11 @@ def upsert_sales(spark: SparkSession, source: str, output: str | None = None) ->
     """
     sent = read(spark, source, SALES_UPLOADS)
     with Outputs(spark, output).publish() as publication:
-        if not publication.has(SALES_BY_DAY):
-            publication.replace(SALES_BY_DAY, uploads.history_by_day(read(spark, source, DAILY_SALES)))
+        if not publication.notes.get(_DAYS_HOLD_HISTORY):
+            history = uploads.history_by_day(read(spark, source, DAILY_SALES))
+            streamed = uploads.uploaded_days(publication.read(SALES_BY_DAY))
+            publication.replace(SALES_BY_DAY, uploads.merge_uploads(history, streamed))
+            publication.notes[_DAYS_HOLD_HISTORY] = True
         merge_into_days(publication, uploads.valid_deliveries(sent))
         _quarantine(publication, sent)
     merged = publication.read(SALES_BY_DAY)
@@ -113,7 +120,10 @@ def upsert_sales(spark: SparkSession, source: str, output: str | None = None) ->
 
 
 def merge_into_days(publication: Publication, valid: DataFrame) -> None:
-    publication.rewrite(SALES_BY_DAY, parts_of(SALES_BY_DAY, valid), lambda days: uploads.merge_uploads(days, valid))
+    """Merge valid uploads into the table of days, where the next forecast stage finds them."""
+    if months := parts_of(SALES_BY_DAY, valid):
+        publication.rewrite(SALES_BY_DAY, months, lambda days: uploads.merge_uploads(days, valid))
+        stages.outdate_after(publication, stages.LOAD)
 
 
 def _quarantine(publication: Publication, sent: DataFrame) -> None:

@@ -3,12 +3,10 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Sequence
 from functools import cache
-from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.sources import files
 
@@ -48,18 +46,12 @@ def pin(rows: DataFrame, reader: SparkSession | None = None, row_count: int | No
     """
     spark = reader or rows.sparkSession
     if row_count is not None and row_count <= INLINE_ROWS:
-        return spark.createDataFrame(rows.toArrow())
+        return spark.createDataFrame(rows.toArrow()).coalesce(1)
     folder = new_folder(spark)
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
-def pin_and_measure(rows: DataFrame, measures: Sequence[Column], **options: Any) -> tuple[DataFrame, dict[str, Any]]:
-    """``pin``, together with named aggregates over all rows that are taken on the way."""
-    observation = Observation()
-    return pin(rows.observe(observation, *measures), **options), observation.get
-
-
 def freeze(rows: DataFrame) -> DataFrame:
     """Checkpoint ``rows``. Unlike ``pin`` this keeps every row in its partition and its place."""
     shared_folder(rows.sparkSession)

@@ -15,7 +15,7 @@ from shelfcast.sources import tables
 from shelfcast.sources.inputs import read, read_stream
 from shelfcast.sources.models import has_model, load_model, save_model
 from shelfcast.sources.published import Outputs, Publication, parts_of
-from shelfcast.sources.scratch import pin, pin_and_measure
+from shelfcast.sources.scratch import pin
 from shelfcast.sources.tables import FORECAST_ACTUALS, FORECAST_ERRORS, SCORED_UPLOADS, SCORING_INPUTS
 from shelfcast.streaming.runner import FILES_PER_BATCH, catch_up
 
@@ -26,11 +26,9 @@ def stream_forecast_errors(
     spark: SparkSession, source: str, output: str | None = None, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Track the planners' error per product and day as sales arrive. A correction rescores its day."""
-    planned = read(spark, source, tables.PLANNER_FORECASTS)
-    forecasts, span = pin_and_measure(
-        accuracy.scorable_forecasts(planned, *read_catalogue(spark, source)).select(*SERIES_DAY, "predicted_units"),
-        [F.min("sale_date").alias("first"), F.max("sale_date").alias("last")],
-    )
+    planned = accuracy.scorable_forecasts(read(spark, source, tables.PLANNER_FORECASTS), *read_catalogue(spark, source))
+    forecasts = pin(planned.select(*SERIES_DAY, "predicted_units"))
+    first_day, last_day = forecasts.agg(F.min("sale_date"), F.max("sale_date")).first()
 
     def update(publication: Publication, sales: DataFrame) -> None:
         days = parts_of(FORECAST_ACTUALS, sales)
@@ -43,7 +41,7 @@ def stream_forecast_errors(
         publication.rewrite(FORECAST_ERRORS, days, lambda _: errors)
 
     stream = read_stream(spark, source, tables.DAILY_SALES, files_per_batch)
-    forecast_days = stream.where(F.col("sale_date").between(span["first"], span["last"]))
+    forecast_days = stream.where(F.col("sale_date").between(first_day, last_day))
     return catch_up(forecast_days, Outputs(spark, output), "forecast_errors", update).read(FORECAST_ERRORS)
 
 
