@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import parse_iso_date
+from shelfcast.operators.groups import Groups
 
 # The fields of a line in order, the padding allowed around them, and a number that fits a BIGINT.
 FIELDS = {"store_id": "bigint", "product_id": "bigint", "sale_date": "date", "units_sold": "bigint", "promo": "int"}
@@ -13,6 +14,11 @@ PADDING = " \t\r"
 WHOLE_NUMBER = r"\A-?[0-9]{1,18}\z"
 
 
+def with_line_numbers(lines: DataFrame) -> DataFrame:
+    """Replace each line's ``position`` by its ``line_no`` within its file."""
+    return Groups.of(lines, ["file_name"]).with_rank(lines, ["position"], "line_no").drop("position")
+
+
 def parse_sales_lines(lines: DataFrame) -> DataFrame:
     """Add a ``status`` and the typed fields to every line but headers and blank ones.
 

@@ -82,7 +82,7 @@ class BoostedTrees(Estimator):
 
     def _lay_out(self, examples: DataFrame, rows: int) -> DataFrame:
         """Place the examples by id alone. MLlib picks its bins from a sample, which depends on their places."""
-        partitions = partitions_for(examples, rows)
+        partitions = partitions_for(rows)
         unit = F.expr(self.unit)
         held_back = F.pmod(F.xxhash64("id", F.lit(self.settings["seed"])), F.lit(HELD_BACK_ONE_IN)) == 0
         packed = assembler(self.inputs).transform(examples.repartition(partitions, "id").sortWithinPartitions("id"))

@@ -129,7 +129,7 @@ class _Network:
         """Cache a stored plan, in store order if stores are small, so that passes need not shuffle its lines."""
         if not self.stores.hot:
             store = self.stores.keys
-            plan = plan.repartition(partitions_for(plan, self.line_count), *store).sortWithinPartitions(*store)
+            plan = plan.repartition(partitions_for(self.line_count), *store).sortWithinPartitions(*store)
         try:
             yield plan.persist()
         finally:
@@ -176,24 +176,25 @@ class _Network:
         return plan.join(broadcast_if_small(per_product, self.product_count), list(self.products.keys))
 
     def _bid(self, valued: DataFrame) -> DataFrame:
-        """Add the ``space`` of each store's best openings, and the ``bid`` of each line on a best route."""
+        """Lines on a best route ``want`` units for the ``space`` of their store, and ``bid`` for spare ones."""
         returnable = F.when(self.release == self.opening, F.col("units")).otherwise(0)
         space = F.col("shelf") - F.col("load") + F.col("all_returnable")
-        bid = F.when(self.placement == F.col("worth"), F.least(self.unmet, "spare", space)).otherwise(0)
+        want = F.when(self.placement == F.col("worth"), F.least(self.unmet, space)).otherwise(0)
+        bid = F.least(want, "spare")
         lines = self.stores.with_totals(valued, **self.per_store)
         lines = self.stores.with_totals(lines, all_returnable=F.sum(returnable))
         lines = self.stores.with_totals(lines, store_bids=F.sum(bid))
         crowding = F.try_divide("store_bids", space)
-        bids = lines.withColumns({"returnable": returnable, "space": space, "bid": bid, "crowding": crowding})
-        return bids.drop(*self.per_store, "all_returnable", "store_bids", "worth")
+        bids = {"returnable": returnable, "space": space, "want": want, "bid": bid, "crowding": crowding}
+        return lines.withColumns(bids).drop(*self.per_store, "all_returnable", "store_bids", "worth")
 
     def _offer(self, bids: DataFrame) -> DataFrame:
         """Share each product's spare units, first among the stores that have the least other choice."""
         order = ["crowding", "store_id", F.desc("value")]
         queued = self.products.with_running(bids, order, bids_before=F.col("bid"))
         offer = clamp(F.col("spare") - F.col("bids_before"), "bid")
-        return self.products.with_totals(queued, product_bids=F.sum("bid")).withColumns(
-            {"offer": offer, "scarcity": F.try_divide("product_bids", "spare")}
+        return self.products.with_totals(queued, wanted=F.sum("want")).withColumns(
+            {"offer": offer, "scarcity": F.col("wanted") / F.greatest("spare", F.lit(1))}
         )
 
     def _accept(self, offers: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import weekday_digit, weekday_name
@@ -30,11 +30,11 @@ def by_weekday(sales: DataFrame, *keys: str) -> DataFrame:
 
 
 def overview(sales: DataFrame) -> DataFrame:
-    """Mean units per weekday with the whole table's figures, which are added up from those seven rows."""
+    """Mean units per weekday, each with the whole table's figures."""
     folds = {"sale_rows": F.sum, "total_units": F.sum, "first_date": F.min, "last_date": F.max}
+    whole_table = (fold(name).alias(name) for name, fold in folds.items())
     return (
-        by_weekday(sales)
-        .select("weekday", "avg_units", *(fold(name).over(_all_weekdays()).alias(name) for name, fold in folds.items()))
+        _weekdays_with_totals(sales, F.struct("weekday", "avg_units"), *whole_table)
         .withColumns({f"{name}_text": thousands_text(name) for name in ("sale_rows", "total_units")})
         .orderBy("weekday")
     )
@@ -42,12 +42,9 @@ def overview(sales: DataFrame) -> DataFrame:
 
 def load_check(sales: DataFrame) -> DataFrame:
     """Rows and mean units by day name. A weekly pattern that looks wrong betrays a bad load."""
-    return by_weekday(sales).select(
-        weekday_name("first_date").alias("weekday"),
-        "sale_rows",
-        mean_half_even(F.col("total_units"), F.col("sale_rows")).alias("avg_units"),
-        F.sum("sale_rows").over(_all_weekdays()).alias("total_rows"),
-    )
+    mean = mean_half_even(F.col("total_units"), F.col("sale_rows"))
+    per_weekday = F.struct(weekday_name("first_date").alias("weekday"), "sale_rows", mean.alias("avg_units"))
+    return _weekdays_with_totals(sales, per_weekday, F.sum("sale_rows").alias("total_rows"))
 
 
 def forecast_listing(forecasts: DataFrame) -> DataFrame:
@@ -66,5 +63,7 @@ def plan_listing(compared: DataFrame, totals: DataFrame) -> DataFrame:
     return compared.drop("demand").join(gains, "plan_name").orderBy("plan_name", "row_no")
 
 
-def _all_weekdays():
-    return Window.orderBy("weekday").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+def _weekdays_with_totals(sales: DataFrame, per_weekday: Column, *totals: Column) -> DataFrame:
+    """The totals are added up from the seven weekdays, so the sales are read once."""
+    week = by_weekday(sales).agg(F.collect_list(per_weekday).alias("weekdays"), *totals)
+    return week.select(F.inline("weekdays"), *week.columns[1:])

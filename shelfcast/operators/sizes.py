@@ -16,7 +16,7 @@ DEFAULT_GROUP_ROWS = 100_000
 BROADCAST_ROWS_SETTING = "spark.shelfcast.maxBroadcastRows"
 DEFAULT_BROADCAST_ROWS = 200_000
 
-FEWEST_PARTITION_ROWS = 20_000
+FEWEST_PARTITION_ROWS = 10_000
 MOST_PARTITION_ROWS = 2_000_000
 
 
@@ -32,10 +32,12 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def partitions_for(rows: DataFrame, row_count: int) -> int:
-    """Partitions for data that many short jobs pass over: few for little data, and never very large."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return max(1, min(cores, row_count // FEWEST_PARTITION_ROWS), math.ceil(row_count / MOST_PARTITION_ROWS))
+def partitions_for(row_count: int) -> int:
+    """Partitions for data that many short jobs pass over, from its size alone so that results repeat.
+
+    Their number and their size grow together, until the size reaches its limit.
+    """
+    return max(2, math.isqrt(row_count // FEWEST_PARTITION_ROWS), math.ceil(row_count / MOST_PARTITION_ROWS))
 
 
 def has_hot_group(rows: DataFrame, keys: Sequence[str]) -> bool:

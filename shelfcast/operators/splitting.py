@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from shelfcast.defaults import SERIES, SPLIT_POINTS
+from shelfcast.functions.rows import each_of
 from shelfcast.operators.groups import Groups
 from shelfcast.operators.joins import with_figures
 from shelfcast.operators.ordering import number_rows
@@ -78,16 +79,16 @@ def number_by_time(examples: DataFrame, points: Sequence[float] = SPLIT_POINTS)
 
 
 def cut_dates(sales: DataFrame, points: Sequence[float] = SPLIT_POINTS) -> DataFrame:
-    """The first dates through which the given shares of all rows lie. The window sees one row per day."""
-    through_day = Window.orderBy("sale_date").rowsBetween(Window.unboundedPreceding, 0)
-    all_days = through_day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    boundaries = F.map_from_arrays(F.lit(["train_end", "validation_end"]), F.lit(list(points)))
+    """The first dates through which the given shares of all rows lie. The windows see one row per day."""
+    boundaries = dict(zip(("train_end", "validation_end"), map(F.lit, points), strict=True))
+    all_days = Window.partitionBy("boundary")
     target = F.col("total_rows") * F.col("share")
     return (
         sales.groupBy("sale_date")
         .count()
-        .withColumns({"rows_through": F.sum("count").over(through_day), "total_rows": F.sum("count").over(all_days)})
-        .select("*", F.explode(boundaries).alias("boundary", "share"))
+        .select("*", each_of(boundaries, "boundary", "share"))
+        .withColumn("rows_through", F.sum("count").over(all_days.orderBy("sale_date")))
+        .withColumn("total_rows", F.sum("count").over(all_days))
         .where((F.col("rows_through") - F.col("count") < target) & (target <= F.col("rows_through")))
         .select("boundary", F.col("sale_date").alias("cut_date"), "rows_through", "total_rows")
     )

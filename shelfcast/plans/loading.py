@@ -149,9 +149,18 @@ def merge_store_updates(spark: SparkSession, source: str, output: str | None = N
     return catalogue.store_changes(listed, publication.read(STORES))
 
 
-def import_sales_csv(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Parse archived CSV lines into a sales table, and say why each bad line was quarantined."""
-    parsed = pin(archives.parse_sales_lines(read(spark, source, tables.SALES_CSV_LINES)))
+def import_sales_csv(
+    spark: SparkSession, source: str, output: str | None = None, pattern: str | None = None
+) -> DataFrame:
+    """Parse archived CSV lines into a sales table, and say why each bad line was quarantined.
+
+    The lines come from their input table, or from the files in ``source`` that match ``pattern``.
+    """
+    if pattern:
+        lines = archives.with_line_numbers(csv_files.read_lines(spark, f"{source}/{pattern}"))
+    else:
+        lines = read(spark, source, tables.SALES_CSV_LINES)
+    parsed = pin(archives.parse_sales_lines(lines))
     is_ok = F.col("status") == "ok"
     line = ["file_name", "line_no"]
     sales = number_rows(parsed.where(is_ok).drop("line_text"), line, "id")

@@ -1,10 +1,12 @@
-"""Tables as CSV files with headers and ISO dates, for tools outside Spark."""
+"""CSV files: raw lines coming in, and tables with headers and ISO dates going out."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfcast.sources.published import Publication, Snapshot
+from shelfcast.sources.scratch import pin
 from shelfcast.sources.tables import Table
 
 FORMAT = {"header": True, "dateFormat": "yyyy-MM-dd"}
@@ -13,6 +15,18 @@ FORMAT = {"header": True, "dateFormat": "yyyy-MM-dd"}
 MOST_ORDERED_FILES = 100_000
 
 
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The raw lines of the text files at ``path``, with a ``position`` that orders them within their file.
+
+    Large files are split among tasks. The result is stored, because positions depend on that split.
+    """
+    position = F.struct("_metadata.file_block_start", F.monotonically_increasing_id().alias("in_block"))
+    lines = spark.read.text(path, lineSep="\n").select(
+        F.col("_metadata.file_path").alias("file_name"), position.alias("position"), F.col("value").alias("line_text")
+    )
+    return pin(lines)
+
+
 def write_csv(publication: Publication, table: Table, rows: DataFrame) -> None:
     """Publish ``rows`` in place of any earlier export, one file per partition."""
     table.conform(rows).write.options(**FORMAT).csv(publication.replace_files(table.name))

@@ -46,8 +46,13 @@ def empty(tmp_path_factory) -> str:
 
 @pytest.fixture
 def as_if_huge(spark):
-    """Takes the paths for large data: a group of more than three rows is hot, and nothing is broadcast."""
-    settings = {GROUP_ROWS_SETTING: "3", BROADCAST_ROWS_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    """Takes the paths for large data: files are split, four rows make a hot group, and nothing is broadcast."""
+    settings = {
+        "spark.sql.files.maxPartitionBytes": "1k",
+        GROUP_ROWS_SETTING: "3",
+        BROADCAST_ROWS_SETTING: "0",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
     for name, value in settings.items():
         spark.conf.set(name, value)
     yield

@@ -80,6 +80,14 @@ def test_refused_csv_lines_keep_their_raw_text(spark, source, output, stored):
     assert stored(tables.ARCHIVED_SALES) == [(1, 1, 2, day(1), 5, 1, "a.csv", 3)]
 
 
+def test_lines_of_split_csv_files_keep_their_numbers(spark, tmp_path, as_if_huge):
+    for store in (1, 2):
+        lines = ["header", *(f"{store},1,2024-07-01,{line_no},0" for line_no in range(2, 60))]
+        (tmp_path / f"{store}.csv").write_text("\r\n".join(lines))
+    imported = loading.import_sales_csv(spark, str(tmp_path), pattern="*.csv")
+    assert tuples(imported, "store_id", "line_no", "units_sold") == [(s, n, n) for s in (1, 2) for n in range(2, 60)]
+
+
 def test_unusable_till_lines_are_quarantined_once(spark, source, output, stored):
     lines = [(1, NOON, 1, 1, NOON, 2, None), *[(2, NOON, 9, 1, NOON, None, True)] * 2]
     loading.dense_panel(spark, source(stores=[(1, "A")], products=[(1, "Tea", "", 0)], till_lines=lines), output)

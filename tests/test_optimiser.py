@@ -99,7 +99,7 @@ def test_a_tolerance_stops_early_with_a_true_bound(spark):
 def test_the_plan_does_not_depend_on_how_the_work_is_divided(spark, request, monkeypatch):
     lines = list(random_problems(6, lambda rng, product: [1], seed=3))
     plain = tuples(check(spark, lines).lines)
-    monkeypatch.setattr(sizes, "FEWEST_PARTITION_ROWS", 10)
+    monkeypatch.setattr(sizes, "MOST_PARTITION_ROWS", 10)
     assert tuples(check(spark, lines[::-1]).lines) == plain
     request.getfixturevalue("as_if_huge")
     monkeypatch.setattr(scratch, "INLINE_ROWS", 0)

@@ -73,6 +73,12 @@ def test_a_file_with_an_old_timestamp_still_counts(spark, source, output):
     assert tuples(sales.stream_dashboard(spark, tables, output), "sale_rows", "total_units") == [(2, 9)]
 
 
+def test_published_batches_without_their_checkpoint_are_not_continued(spark, empty, output):
+    runner.publish_batch(Outputs(spark, output), "dashboard", lambda *_: None, spark.range(1), batch_id=0)
+    with pytest.raises(FileNotFoundError, match="cannot be continued"):
+        sales.stream_dashboard(spark, empty, output)
+
+
 def test_scoring_resumes_without_fitting_again(spark, with_a_crash, awkward, monkeypatch):
     in_one_batch = to_pandas(forecasts.stream_model_scoring(spark, awkward))
     resumed = with_a_crash(
