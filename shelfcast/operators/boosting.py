@@ -15,10 +15,11 @@ from shelfcast.operators.sizes import partitions_for
 from shelfcast.sources.scratch import freeze
 
 # Above this many examples, one in ten is held back, and boosting ends with the first tree that lowers
-# their error by less than this share.
+# their error by less than this share. A stall among the first few trees is taken for chance.
 EARLY_STOPPING_ROWS = 1_000
 HELD_BACK_ONE_IN = 10
 STOPPING_TOLERANCE = 1e-4
+FEWEST_TREES = 20
 
 # Each tree lengthens the lineage that every task has to load, until a checkpoint cuts it.
 TREES_PER_CHECKPOINT = 5
@@ -38,7 +39,7 @@ class BoostedTrees(Estimator):
 
     Weekdays and promotions scale demand rather than add to it, so leaves predict multiples of ``unit``.
     Weighting each example by the square of its unit keeps the loss the plain squared error of the units
-    sold. That reaches a lower error than leaves in units do, with a third of the passes over the data.
+    sold. That reaches a lower error than leaves in units do, in fewer passes over the data.
     """
 
     def __init__(
@@ -51,9 +52,11 @@ class BoostedTrees(Estimator):
         seed: int = MODEL_SEED,
         inputs: Sequence[str] = MODEL_INPUTS,
         unit: str = RECENT_LEVEL,
+        stop_early: bool = True,
     ):
         super().__init__()
         self.inputs, self.unit = tuple(inputs), unit
+        self.stop_early = stop_early and trees > FEWEST_TREES
         self.settings = {
             "maxIter": trees,
             "maxDepth": depth,
@@ -73,12 +76,19 @@ class BoostedTrees(Estimator):
             checkpointInterval=TREES_PER_CHECKPOINT,
             **self.settings,
         )
-        if rows > EARLY_STOPPING_ROWS:
-            regressor.setParams(validationIndicatorCol="held_back", validationTol=STOPPING_TOLERANCE)
+        train = self._lay_out(dataset, rows)
+        if self.stop_early and rows > EARLY_STOPPING_ROWS:
+            stopping = {regressor.validationIndicatorCol: "held_back", regressor.validationTol: STOPPING_TOLERANCE}
+            trees = regressor.fit(train, stopping)
+            if trees.getNumTrees < FEWEST_TREES:
+                trees = regressor.fit(train, {regressor.maxIter: FEWEST_TREES})
+        else:
+            trees = regressor.fit(train)
+
         # A multiple learned on a small series must not blow a large one up beyond anything ever sold.
         prediction = f"greatest(-{largest}D, least({largest}D, multiple * ({self.unit})))"
         in_units = SQLTransformer(statement=f"SELECT *, {prediction} AS prediction FROM __THIS__")
-        return PipelineModel([assembler(self.inputs), regressor.fit(self._lay_out(dataset, rows)), in_units])
+        return PipelineModel([assembler(self.inputs), trees, in_units])
 
     def _lay_out(self, examples: DataFrame, rows: int) -> DataFrame:
         """Place the examples by id alone. MLlib picks its bins from a sample, which depends on their places."""

@@ -16,7 +16,7 @@ from shelfcast.defaults import LABEL, RIDGE_PENALTY, SERIES
 from shelfcast.functions.errors import mae, naive_mae, residual
 from shelfcast.functions.numbers import whole_units
 from shelfcast.operators import features, horizon, projections
-from shelfcast.operators.boosting import BoostedTrees
+from shelfcast.operators.boosting import ONE_UNIT, BoostedTrees
 from shelfcast.operators.joins import look_up
 from shelfcast.operators.ridge import Ridge, RidgeModel
 from shelfcast.operators.selection import (
@@ -171,8 +171,13 @@ def prediction_intervals(spark: SparkSession, source: str, percent: int = 90) ->
 
 
 def promo_scenario_forecast(spark: SparkSession, source: str, estimator: Estimator | None = None) -> DataFrame:
-    """Forecast next week without and with a promotion, from boosted trees fitted on all examples."""
-    model = fit_one(estimator or BoostedTrees(), pin(read_examples(spark, source)))
+    """Forecast next week without and with a promotion, from boosted trees fitted on all examples.
+
+    Promotions are rare, so these trees do not stop early. Their leaves are in units, because multiples of
+    the recent level can miss the effect of promotions in a small chain.
+    """
+    estimator = estimator or BoostedTrees(unit=ONE_UNIT, stop_early=False)
+    model = fit_one(estimator, pin(read_examples(spark, source)))
     return projections.promotion_scenarios(read_series_state(spark, source), model)
 
 

@@ -5,6 +5,7 @@ import pytest
 from pyspark.ml import Estimator
 
 from shelfcast.jobs import JOBS
+from shelfcast.operators import boosting
 from shelfcast.operators.boosting import ONE_UNIT, BoostedTrees
 from shelfcast.operators.ridge import RidgeModel
 from shelfcast.plans import forecasting
@@ -73,6 +74,13 @@ def test_boosting_does_not_depend_on_where_the_rows_lie(spark, awkward):
     assert first == second
 
 
+def test_an_early_stall_does_not_end_boosting(spark, sample, monkeypatch):
+    monkeypatch.setattr(boosting, "STOPPING_TOLERANCE", 10.0)
+    monkeypatch.setattr(boosting, "FEWEST_TREES", 4)
+    _, trees, _ = BoostedTrees().fit(read_split(spark, sample).train).stages
+    assert trees.getNumTrees == 4
+
+
 def test_leaves_minimise_the_squared_error_in_units_and_stay_within_the_labels(spark):
     """The rows are too few to split, so the one leaf is the least-squares multiple of its unit."""
     examples = [(1, 0.0, 9), (2, 4.0, 30), (3, 9.0, 20), (4, 999.0, 0)]
