@@ -12,6 +12,12 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with its scheme, so that it means the same to every machine and library."""
+    system, location = _locate(spark, str(path))
+    return system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     system, location = _locate(spark, path)
     return system.exists(location)
@@ -48,14 +54,20 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def create_text(spark: SparkSession, path: str, text: str, draft: str) -> None:
-    """Write ``text`` to ``draft`` and rename it, so that ``path`` appears whole or not at all."""
+def create_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a new file. One that exists is an error."""
     system, location = _locate(spark, path)
-    _, draft_location = _locate(spark, draft)
-    stream = system.create(draft_location, False)
+    stream = system.create(location, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
+
+
+def create_text(spark: SparkSession, path: str, text: str, draft: str) -> None:
+    """Write ``text`` to ``draft`` and rename it, so that ``path`` appears whole or not at all."""
+    system, location = _locate(spark, path)
+    _, draft_location = _locate(spark, draft)
+    create_bytes(spark, draft, text.encode())
     if system.exists(location) or not system.rename(draft_location, location):
         raise FileExistsError(f"{path} was written by another job in the meantime")
