@@ -17,20 +17,19 @@ from shelfcast.llm import arrays
 from shelfcast.llm.words import SPACE
 
 MEMORY_BYTES = 8 << 20
-CHUNKS_PER_CALL = 2_000
+CHUNKS_PER_CALL = 8_000
 
 # The first bytes of the white-space characters beyond ASCII.
 _WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
 
 Cuts = Callable[[np.ndarray], np.ndarray]
+Encode = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 
 
 class ChunkEncoder:
     """Encodes texts chunk by chunk. ``cuts`` says for every byte but the first whether a chunk may start there."""
 
-    def __init__(
-        self, cuts: Cuts, encode_chunks: Callable[[list[str]], Sequence[Sequence[int]]], memory_bytes: int = MEMORY_BYTES
-    ):
+    def __init__(self, cuts: Cuts, encode_chunks: Encode, memory_bytes: int = MEMORY_BYTES):
         self._cuts, self._encode_chunks, self._memory_bytes = cuts, encode_chunks, memory_bytes
         self._known = pa.array([], pa.large_binary())
         self._ids, self._offsets = arrays.flatten([])
@@ -56,7 +55,7 @@ class ChunkEncoder:
         new = numbered.dictionary[known:].cast(pa.large_string())
         ids, lengths = [self._ids], [np.diff(self._offsets)]
         for first in range(0, len(new), CHUNKS_PER_CALL):
-            values, offsets = arrays.flatten(self._encode_chunks(new[first : first + CHUNKS_PER_CALL].to_pylist()))
+            values, offsets = self._encode_chunks(new[first : first + CHUNKS_PER_CALL])
             ids.append(values)
             lengths.append(np.diff(offsets))
         self._known, self._ids = numbered.dictionary, np.concatenate(ids)
@@ -72,6 +71,11 @@ class ChunkEncoder:
             self._ids = self._ids[: self._offsets[-1]]
 
 
+def one_by_one(encode: Callable[[str], Sequence[int]]) -> Encode:
+    """Adapt a tokenizer that takes a string at a time."""
+    return lambda chunks: arrays.flatten([encode(chunk) for chunk in chunks.to_pylist()])
+
+
 def byte_pairs(data: np.ndarray) -> np.ndarray:
     """Each byte and the next, as an index into a flattened 256 by 256 table."""
     return data[:-1].astype(np.uint16) << 8 | data[1:]

@@ -6,6 +6,7 @@ import struct
 from collections.abc import Iterator
 from dataclasses import dataclass
 from enum import IntEnum
+from functools import cached_property
 
 
 class Kind(IntEnum):
@@ -42,6 +43,11 @@ class PieceModel:
     squeezes_spaces: bool
     unknown_text: str
 
+    @cached_property
+    def byte_ids(self) -> list[int]:
+        """The id of each byte, from 0 to 255."""
+        return [id_ for _, id_ in sorted((p.text, id_) for id_, p in enumerate(self.pieces) if p.kind == Kind.BYTE)]
+
     @classmethod
     def parse(cls, content: bytes) -> PieceModel:
         """Accepts unigram and BPE models with byte fallback, whose pieces start with their space."""

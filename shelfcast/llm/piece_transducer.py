@@ -2,18 +2,14 @@
 
 Three machines are composed. The *normaliser* is deterministic, so it turns a text into a single path. The
 *lexicon* is a prefix tree that reads a piece, writes its id and starts again; a character that is no piece
-has an arc that writes its bytes. The *grammar* weighs each piece, given the one before:
+has arcs that write its bytes. The *grammar* weighs each piece, given the one before.
 
-- in a unigram model the weight is the piece's negative log probability;
-- in a BPE model it is 0 if merging the two pieces' characters gives those two pieces again, and infinite if
-  not. Only the BPE encoding has no infinite step (Berglund and van der Merwe, "Formalizing BPE Tokenization").
-
-The composition with an input is expanded on demand, and its shortest path is the encoding.
+The composition with an input is a lattice, and its shortest path is the encoding. Many inputs are composed
+and searched side by side, in arrays.
 """
 
 from __future__ import annotations
 
-import math
 from functools import lru_cache
 from itertools import pairwise
 
@@ -23,15 +19,13 @@ import pyarrow.compute as pc
 
 from shelfcast.llm import arrays
 from shelfcast.llm.chunks import ChunkEncoder, byte_pairs
+from shelfcast.llm.piece_grammars import MergeGrammar, UnigramGrammar
 from shelfcast.llm.piece_model import Algorithm, Kind, PieceModel
 
 SPACE_MARK = "\u2581"
-# What a unigram model charges for a character that is no piece, above its dearest piece.
-FALLBACK_PENALTY = 10.0
-REMEMBERED_PAIRS = 1_000_000
 REMEMBERED_WORDS = 100_000
 
-_FINAL = ""
+_NO_PIECE = -1
 _REPLACE_STRAY_BYTES = dict.fromkeys(range(0xDC80, 0xDD00), "\ufffd")
 
 
@@ -76,44 +70,79 @@ class Normaliser:
         return bytes(written)
 
 
+class Lexicon:
+    """The prefix tree of the pieces' bytes, with a plain space for the model's space mark.
+
+    States are numbered level by level, so a state's successors are consecutive. It keeps a bit for each byte
+    that it can read, and a successor is found by counting the bits below its own.
+    """
+
+    def __init__(self, spellings: dict[bytes, int], byte_ids: list[int]):
+        prefixes = {spelling[:length] for spelling in spellings for length in range(len(spelling) + 1)}
+        states = {prefix: state for state, prefix in enumerate(sorted(prefixes, key=lambda p: (len(p), p)))}
+        arcs = np.array([states[prefix[:-1]] << 8 | prefix[-1] for prefix in states if prefix], np.uint64)
+        self._masks = np.zeros(4 * len(states), np.uint64)
+        np.bitwise_or.at(self._masks, arcs >> 6, np.uint64(1) << (arcs & 63))
+        self._first_successors = 1 + arrays.offsets_of(np.bitwise_count(self._masks))
+        self._outputs = np.array([spellings.get(prefix, _NO_PIECE) for prefix in states], np.int32)
+        self._byte_ids = np.array(byte_ids, np.int32)
+        self._separable = np.ones((256, 256), bool)
+        self._separable[:, 0x80:0xC0] = False
+        for pair in {pair for spelling in spellings for pair in pairwise(spelling)}:
+            self._separable[pair] = False
+
+    def cuts(self, data: np.ndarray) -> np.ndarray:
+        """The places between two characters that no piece joins. Every path passes through them."""
+        return self._separable.ravel()[byte_pairs(data)]
+
+    def compose(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The arcs of the strings' lattices: the byte at which each starts, and the id that it writes."""
+        opens_character = data & 0xC0 != 0x80
+        characters = np.cumsum(opens_character) - 1
+        is_piece = np.zeros(np.count_nonzero(opens_character), bool)
+        is_inside = np.ones(len(data) + 1, bool)
+        is_inside[offsets] = False
+
+        found = []
+        starts, states, depth = np.arange(len(data)), np.zeros(len(data), np.int64), 0
+        while len(starts):
+            read = data[starts + depth]
+            cells = states << 2 | read >> 6
+            bits = self._masks[cells] << (63 - (read & 63))
+            alive = np.flatnonzero(bits.view(np.int64) < 0)
+            starts, states = starts[alive], self._first_successors[cells[alive]] + np.bitwise_count(bits[alive]) - 1
+            final = np.flatnonzero(self._outputs[states] != _NO_PIECE)
+            origins = starts[final]
+            found.append((origins, self._outputs[states[final]]))
+            is_piece[characters[origins][characters[origins] == characters[origins + depth]]] = True
+            depth += 1
+            goes_on = is_inside[starts + depth]
+            starts, states = starts[goes_on], states[goes_on]
+        spelled_out = np.flatnonzero(~is_piece[characters])
+        starts, pieces = zip(*found, (spelled_out, self._byte_ids[data[spelled_out]]), strict=True)
+        return np.concatenate(starts), np.concatenate(pieces)
+
+
 class PieceTransducer:
-    """Encodes and decodes batches of texts. Inside, a plain space stands for the model's space mark."""
+    """Encodes and decodes batches of texts."""
 
     def __init__(self, model: PieceModel):
-        self.normaliser = Normaliser(model)
         self._model = model
-        ordinary = [(id_, piece) for id_, piece in enumerate(model.pieces) if piece.kind == Kind.NORMAL]
-        self._ids = {piece.text.replace(SPACE_MARK, " "): id_ for id_, piece in ordinary}
-        self._costs = {text: -model.pieces[id_].score for text, id_ in self._ids.items()}
-        self._fallback_cost = max(self._costs.values()) + FALLBACK_PENALTY
-        self._byte_ids = {int(p.text[1:-1], 16): id_ for id_, p in enumerate(model.pieces) if p.kind == Kind.BYTE}
-        self._grammar: dict[str, dict[str, float]] = {}
-        self._grammar_arcs = 0
-
-        self._lexicon: dict = {}
-        separable = np.ones((256, 256), bool)
-        separable[:, 0x80:0xC0] = False
-        for text in self._ids:
-            state = self._lexicon
-            for character in text:
-                state = state.setdefault(character, {})
-            state[_FINAL] = text
-            self._lexicon[text[0]].setdefault(_FINAL, text[0])
-            for pair in pairwise(text.encode()):
-                separable[pair] = False
-        # Every path passes between two characters that no piece joins, so the search can start afresh there.
-        self._chunks = ChunkEncoder(
-            lambda data: separable.ravel()[byte_pairs(data)], lambda chunks: list(map(self.shortest_path, chunks))
-        )
-
-        surfaces = [model.unknown_text.encode() if piece.kind == Kind.UNKNOWN else b"" for piece in model.pieces]
-        for text, id_ in self._ids.items():
-            surfaces[id_] = text.encode()
-        for byte, id_ in self._byte_ids.items():
+        kinds = np.array([piece.kind for piece in model.pieces])
+        surfaces = [piece.text.replace(SPACE_MARK, " ").encode() for piece in model.pieces]
+        self.normaliser = Normaliser(model)
+        self._lexicon = Lexicon({surfaces[id_]: id_ for id_ in np.flatnonzero(kinds == Kind.NORMAL)}, model.byte_ids)
+        self._grammar = MergeGrammar(model) if model.algorithm == Algorithm.BPE else UnigramGrammar(model)
+        self._chunks = ChunkEncoder(self._lexicon.cuts, self.shortest_paths)
+        self._opens_word = (kinds == Kind.NORMAL) & [surface.startswith(b" ") for surface in surfaces]
+        self.is_fallback = kinds == Kind.BYTE
+
+        for id_ in np.flatnonzero(kinds != Kind.NORMAL):
+            surfaces[id_] = model.unknown_text.encode() if kinds[id_] == Kind.UNKNOWN else b""
+        for byte, id_ in enumerate(model.byte_ids):
             surfaces[id_] = bytes([byte])
         self._surfaces = pa.array(surfaces, pa.large_binary())
-        self.is_fallback = np.array([piece.kind == Kind.BYTE for piece in model.pieces])
-        self._opens_word = np.array([p.kind == Kind.NORMAL and p.text.startswith(SPACE_MARK) for p in model.pieces])
+        self._lengths = np.array([len(surface) for surface in surfaces])
 
     def encode(self, normalised: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of texts that have been through the ``normaliser``, and the offsets of each text's."""
@@ -135,57 +164,39 @@ class PieceTransducer:
         spelled = data.tobytes()
         return pa.array([_characters(spelled[start:end]) for start, end in zip(starts, ends, strict=True)], pa.large_string())
 
-    def shortest_path(self, text: str) -> list[int]:
-        """The ids on the lightest path through ``text`` composed with the lexicon and the grammar.
+    def shortest_paths(self, strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids on the lightest path through each string's lattice, and the offsets of each string's.
 
-        The lattice has no cycles, so one sweep settles it. One state per place is enough: a unigram grammar
-        ignores the piece before, and in a BPE grammar only one piece can end a given prefix.
+        A lattice has no cycles, so one sweep from left to right settles it. One state per place is enough: a
+        unigram grammar ignores the piece before, and under a merge grammar only one piece can end a prefix.
         """
-        size, lexicon, grammar = len(text), self._lexicon, self._grammar
-        distances, arrivals = [0.0] + [math.inf] * size, [""] * (size + 1)
-        for start in range(size):
-            before, distance = arrivals[start], distances[start]
-            if distance == math.inf:
-                continue
-            weights = grammar.get(before) or grammar.setdefault(before, {})
-            state, end = lexicon.get(text[start]) or {_FINAL: text[start]}, start + 1
-            while state:
-                piece = state.get(_FINAL)
-                if piece:
-                    weight = weights.get(piece)
-                    if weight is None:
-                        weight = weights[piece] = self._weigh(before, piece)
-                    if distance + weight < distances[end]:
-                        distances[end], arrivals[end] = distance + weight, piece
-                state = end < size and state.get(text[end])
-                end += 1
-
-        ids = []
-        while size:
-            piece = arrivals[size]
-            ids += [self._ids[piece]] if piece in self._ids else [self._byte_ids[byte] for byte in piece.encode()[::-1]]
-            size -= len(piece)
-        return ids[::-1]
-
-    def _weigh(self, before: str, piece: str) -> float:
-        """Expand one arc of the grammar."""
-        self._grammar_arcs += 1
-        if self._grammar_arcs % REMEMBERED_PAIRS == 0:
-            self._grammar.clear()
-        if self._model.algorithm == Algorithm.UNIGRAM:
-            return self._costs.get(piece, self._fallback_cost)
-        return 0.0 if self._merged(before + piece) == ([before, piece] if before else [piece]) else math.inf
-
-    def _merged(self, text: str) -> list[str]:
-        """Join neighbours into pieces, best score first and leftmost on a tie, until none can be joined."""
-        symbols = list(text)
-        while len(symbols) > 1:
-            costs = [self._costs.get(left + right, math.inf) for left, right in pairwise(symbols)]
-            if (best := min(costs)) == math.inf:
-                break
-            at = costs.index(best)
-            symbols[at : at + 2] = [symbols[at] + symbols[at + 1]]
-        return symbols
+        data, offsets = arrays.unpack_bytes(strings)
+        starts, pieces = self._lexicon.compose(data, offsets)
+        string = arrays.owners(offsets)[starts]
+        steps = starts - offsets[string]
+        order = np.argsort(steps.astype(np.min_scalar_type(steps.max(initial=0))), kind="stable")
+        # Each string has one state more than it has bytes.
+        bounds = offsets + np.arange(len(offsets))
+        sources, pieces = (starts + string)[order], pieces[order]
+        targets = sources + self._lengths[pieces]
+
+        distances = np.full(bounds[-1], np.inf)
+        distances[bounds[:-1]] = 0.0
+        # Nothing merges with a single byte, so one stands for the start.
+        arrivals = np.full(bounds[-1], self._model.byte_ids[0], np.int32)
+        for first, end in pairwise(arrays.run_bounds(steps[order]).tolist()):
+            source, target, piece = sources[first:end], targets[first:end], pieces[first:end]
+            reached = distances[source] + self._grammar.weigh(arrivals[source], piece)
+            (better,) = (reached < distances[target]).nonzero()
+            distances[target[better]], arrivals[target[better]] = reached[better], piece[better]
+
+        is_start, on_path = np.zeros((2, bounds[-1]), bool)
+        is_start[bounds[:-1]] = True
+        states = bounds[1:] - 1
+        while len(states := states[~is_start[states]]):
+            on_path[states] = True
+            states = states - self._lengths[arrivals[states]]
+        return arrivals[on_path], arrays.offsets_of(on_path)[bounds]
 
 
 @lru_cache(maxsize=1)

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.llm import arrays, text_statistics
 from shelfcast.llm.batches import add_columns
-from shelfcast.llm.chunks import ChunkEncoder, byte_level_cuts
+from shelfcast.llm.chunks import ChunkEncoder, byte_level_cuts, one_by_one
 from shelfcast.llm.frames import join_side, store
 from shelfcast.llm.piece_transducer import compile_transducer
 from shelfcast.llm.pieces import read_piece_model
@@ -44,17 +44,19 @@ MEDIAN_PLACES = 3
 class Bands:
     """How far a text may lie from the median of its language and script.
 
-    Characters per token may be ``fewer_chars`` below it or ``more_chars`` above, as shares of the median. The
-    fallback share may be ``more_fallback`` above it, and the entropy ``less_entropy`` below. Short texts vary
-    more, so a text of ``n`` pieces gets ``sqrt(1 + short_text_pieces / n)`` times these margins. A language with
-    under ``fewest_documents`` takes the medians of its script.
+    Characters per piece and per token may fall short of it, or exceed it, by the given shares of the median.
+    Pieces get more room below, because they spell numbers digit by digit. The fallback share may be
+    ``more_fallback`` above its median, and the entropy ``less_entropy`` below. Short texts vary more, so a text
+    of ``n`` pieces gets ``sqrt(1 + short_text_pieces / n)`` times these margins. A language with under
+    ``fewest_documents`` takes the medians of its script.
     """
 
-    fewer_chars: float = 0.2
+    fewer_chars_per_piece: float = 0.3
+    fewer_chars_per_token: float = 0.2
     more_chars: float = 1.0
     more_fallback: float = 0.15
-    less_entropy: float = 0.09
-    short_text_pieces: int = 50
+    less_entropy: float = 0.05
+    short_text_pieces: int = 100
     fewest_documents: int = 10
 
 
@@ -126,12 +128,11 @@ def apply_bands(measured: DataFrame, typical: DataFrame, bands: Bands = Bands())
     median = F.coalesce("own.typical", "wider.typical")
     leeway = F.sqrt(1 + bands.short_text_pieces / F.greatest("n_pieces", F.lit(1)))
     excess = {name: (F.col(name) - median[name]) / leeway for name in MEASURES}
-    densities = [excess[name] / median[name] for name in ("chars_per_piece", "chars_per_token")]
+    per_piece, per_token = (excess[name] / median[name] for name in ("chars_per_piece", "chars_per_token"))
     rules = {
         "base_rules": _base_failed(),
-        # Both vocabularies have to agree, since one may simply lack a text's words.
-        "few_chars_per_token": F.greatest(*densities) < -bands.fewer_chars,
-        "many_chars_per_token": F.least(*densities) > bands.more_chars,
+        "few_chars_per_token": (per_piece < -bands.fewer_chars_per_piece) | (per_token < -bands.fewer_chars_per_token),
+        "many_chars_per_token": F.greatest(per_piece, per_token) > bands.more_chars,
         "byte_fallback": excess["fallback_share"] > bands.more_fallback,
         "low_entropy": excess["token_entropy"] < -bands.less_entropy,
     }
@@ -154,7 +155,7 @@ def _rank_encoder(content: bytes) -> ChunkEncoder:
     def in_parts(run: str) -> list[int]:
         return [id_ for start in range(0, len(run), LONGEST_RUN) for id_ in encode(run[start : start + LONGEST_RUN])]
 
-    return ChunkEncoder(byte_level_cuts(), lambda chunks: list(map(in_parts, chunks)))
+    return ChunkEncoder(byte_level_cuts(), one_by_one(in_parts))
 
 
 def _entropy(ids: np.ndarray, offsets: np.ndarray) -> np.ndarray:

@@ -31,7 +31,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from shelfcast.llm import arrays
 from shelfcast.llm.batches import Batches, by_size, map_batches
-from shelfcast.llm.chunks import ChunkEncoder, Cuts, byte_level_cuts
+from shelfcast.llm.chunks import ChunkEncoder, Cuts, byte_level_cuts, one_by_one
 from shelfcast.llm.frames import whole_text
 from shelfcast.sources import files
 from shelfcast.sources.inputs import local_frame
@@ -97,10 +97,7 @@ def _encoder(definition: str) -> ChunkEncoder:
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-
-    def encode(chunks: list[str]) -> list[list[int]]:
-        return [tokenizer.encode(chunk, add_special_tokens=False).ids for chunk in chunks]
-
+    encode = one_by_one(lambda chunk: tokenizer.encode(chunk, add_special_tokens=False).ids)
     return ChunkEncoder(_safe_cuts(tokenizer), encode)
 
 
