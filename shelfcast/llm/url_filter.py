@@ -186,9 +186,12 @@ def _longest_rule(rules: Sequence[Rule]) -> Column:
 
 
 def _features() -> Column:
-    """The feature of each token. A word in the host and the same word in the path are different tokens."""
+    """The feature of each token. A word in the host and the same word in the path are different tokens.
+
+    A token counts once per URL, so that one URL that repeats a word cannot outweigh its whole class.
+    """
 
     def hashed(column: str) -> Column:
         return F.transform(column, lambda word: F.pmod(F.xxhash64(F.lit(column), word), F.lit(FEATURES)))
 
-    return F.concat(hashed("host_words"), hashed("path_words"))
+    return F.array_union(hashed("host_words"), hashed("path_words"))
