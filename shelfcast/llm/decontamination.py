@@ -16,7 +16,8 @@ from shelfcast.llm.frames import join_side, row_key, store, whole_text, with_fin
 from shelfcast.operators.sizes import broadcast_if_small
 
 # A word, a number, a kana or ideograph, or a sign that is a unit. Spacing and punctuation are ignored.
-TOKEN = r"[\p{L}\p{M}&&[^\u3040-\u9FFF]]+|\p{N}+(?:[.,]\p{N}+){0,4}|[\u3040-\u9FFF%$€£¥°]"
+# Words of cased letters come first only because that pattern is the quickest.
+TOKEN = r"\p{LC}++(?!\p{M})|[\p{L}\p{M}&&[^\u3040-\u9FFF]]+|\p{N}+(?:[.,]\p{N}+){0,4}|[\u3040-\u9FFF%$€£¥°]"
 NAME = r"^\p{Lu}\p{Ll}"
 
 NUMBER_WORDS = """
@@ -35,7 +36,8 @@ UNITS = """
     % percent ° degree degrees
 """.split()
 
-NUMBER_SLOT, NAME_SLOT, UNIT_SLOT = SLOTS = ("<number>", "<name>", "<unit>")
+# Tokens are 64-bit hashes, and a placeholder is a small number in place of one.
+NUMBER_SLOT, NAME_SLOT, UNIT_SLOT = SLOTS = (0, 1, 2)
 
 # The sieve has at most this many rows of two integers, however large the benchmark is.
 SIEVE_CELLS = 1 << 22
@@ -103,18 +105,23 @@ def flag_contaminated(
 
 
 def _tokenise(texts: DataFrame, *keys: str, names: bool = True) -> DataFrame:
-    """Each text as arrays: its lower-case ``values``, and its ``template`` with slots in place of some."""
+    """Each text as arrays: the ``values`` of its tokens in lower case, and its ``template`` with slots for some."""
+
+    def is_among(value: Column, words: list[str]) -> Column:
+        return value.isin([F.expr(f"xxhash64('{word}')") for word in words])
 
     def slot(value: Column, written: Column) -> Column:
-        is_number = F.ascii(value).between(ord("0"), ord("9")) | value.isin(NUMBER_WORDS)
-        typed = F.when(is_number, NUMBER_SLOT).when(value.isin(UNITS), UNIT_SLOT)
-        return (typed.when((value != written) & written.rlike(NAME), NAME_SLOT) if names else typed).otherwise(value)
+        # Comparisons test the first character: for a digit, and then for anything but a to z.
+        is_number = ((written < ":") & (written >= "0")) | is_among(value, NUMBER_WORDS)
+        is_name = ((written < "a") | (written >= "{")) & written.rlike(NAME)
+        typed = F.when(is_number, NUMBER_SLOT).when(is_among(value, UNITS), UNIT_SLOT)
+        return (typed.when(is_name, NAME_SLOT) if names else typed).otherwise(value)
 
     # Upper-casing turns ß into SS, which lower-casing does not undo.
     written = F.regexp_extract_all(F.replace(whole_text(), F.lit("ß"), F.lit("ss")), F.lit(TOKEN), 0)
     return (
         texts.select(*keys, written.alias("written"))
-        .withColumn("values", F.transform("written", lambda token: F.lower(token)))
+        .withColumn("values", F.transform("written", lambda token: F.xxhash64(F.lower(token))))
         .select(*keys, "values", F.zip_with("values", "written", slot).alias("template"))
     )
 
@@ -123,7 +130,8 @@ def _windows(tokens: DataFrame, widths: list[int]) -> DataFrame:
     """A row for each place ``at`` which a ``window`` of the row's ``width``, one of ``widths``, starts."""
     last = F.size("template") - F.col("width")
     at, template = F.col("at"), F.col("template")
-    hashes = [F.when(F.col("width") == size, F.xxhash64(*(template[at + step] for step in range(size)))) for size in widths]
+    following = [template[at + step] for step in range(max(widths))]
+    hashes = [F.when(F.col("width") == size, F.xxhash64(*following[:size])) for size in widths]
     places = tokens.withColumn("at", F.explode(F.when(last >= 0, F.sequence(F.lit(0), last))))
     return places.withColumn("window", F.coalesce(*hashes, F.lit(0)))
 
