@@ -91,7 +91,9 @@ def _prefix_tree(examples: Iterable[str]) -> _State:
             state.visits += 1
             state.seen[character] += 1
             if character != _END:
-                state = state.children.get(class_of(character)) or state.children.setdefault(class_of(character), _State())
+                if (label := class_of(character)) not in state.children:
+                    state.children[label] = _State()
+                state = state.children[label]
     return root
 
 

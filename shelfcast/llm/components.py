@@ -49,5 +49,6 @@ def _small_star(edges: DataFrame, nodes: int) -> DataFrame:
     """Each node links itself and its lower neighbours to the lowest of them."""
     # Rebalancing keeps the join apart from the aggregation, which lets a hot node be split.
     lowest = broadcast_if_small(edges.groupBy("node").agg(F.min("other").alias("lowest")).hint("rebalance"), nodes)
-    moved = edges.join(lowest, "node").select(F.explode(F.array("node", "other")).alias("node"), F.col("lowest").alias("other"))
+    ends = F.explode(F.array("node", "other")).alias("node")
+    moved = edges.join(lowest, "node").select(ends, F.col("lowest").alias("other"))
     return moved.where(F.col("node") > F.col("other")).distinct()

@@ -95,7 +95,8 @@ def score_documents(docs: DataFrame, role: Column, order: int = HIGHEST_ORDER) -
     """
     corpus = count_ngrams(docs, role, order)
     scores = corpus.map_blocks(
-        "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double",
+        "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, "
+        "base_score double, score double",
         partial(_score, totals=corpus.totals, weights=fit_weights(corpus)),
     )
     return scores.withColumn("perplexity", F.pow(10.0, -F.col("score") / F.col("n_tokens")))
@@ -119,7 +120,8 @@ def count_ngrams(docs: DataFrame, role: Column, order: int = HIGHEST_ORDER) -> C
     def exchange(length: int) -> DataFrame:
         entries = "block long, length int, owner int, counted binary, tuning binary"
         asked = map_batches(blocks, f"{entries}, ngrams binary", partial(_ask, length=length, owners=owners))
-        return store(asked.repartition(owners, "owner").groupBy("owner").applyInArrow(_answer, f"{entries}, types long"))
+        by_owner = asked.repartition(owners, "owner").groupBy("owner")
+        return store(by_owner.applyInArrow(_answer, f"{entries}, types long"))
 
     counts = [exchange(length) for length in range(1, order + 1)]
     types = counts[0].agg(F.sum("types")).first()[0] or 0
@@ -135,7 +137,8 @@ def count_ngrams(docs: DataFrame, role: Column, order: int = HIGHEST_ORDER) -> C
 def fit_weights(corpus: CountedCorpus) -> np.ndarray:
     """The mixture weights: a row per bucket, and a column for the uniform floor and for each order."""
     order = corpus.order
-    tallies = corpus.map_blocks("bucket long, levels long, tokens long", partial(_tally, totals=corpus.tuning_totals, order=order))
+    tally = partial(_tally, totals=corpus.tuning_totals, order=order)
+    tallies = corpus.map_blocks("bucket long, levels long, tokens long", tally)
 
     def fit(events: pa.Table) -> pa.Table:
         bucket = events["bucket"][0].as_py()
@@ -221,7 +224,8 @@ class _Block:
 
         Every token but the end is followed by one, so a context's count is that of the n-gram it spells.
         """
-        contexts = [np.full(len(self.tokens), totals.tokens), *(self.previous(c, totals.documents) for c in counts[:-1])]
+        contexts = [np.full(len(self.tokens), totals.tokens)]
+        contexts += [self.previous(count, totals.documents) for count in counts[:-1]]
         buckets = np.zeros(len(self.tokens), np.int64)
         for length, seen in enumerate(contexts, start=1):
             buckets = np.where(seen > 0, length * _BUCKETS_PER_ORDER + np.frexp(seen)[1] * (length > 1), buckets)
@@ -235,7 +239,8 @@ def _tokenise(batches: Batches) -> Iterator[Sequence]:
         numbers, vocabulary = words.numbered()
         # Frequent words get small numbers, which pack into fewer bytes.
         by_frequency = np.argsort(-np.bincount(numbers))
-        documents = pa.StructArray.from_arrays([batch["doc_id"], batch["role"], words.counts()], ["doc_id", "role", "n_tokens"])
+        described = [batch["doc_id"], batch["role"], words.counts()]
+        documents = pa.StructArray.from_arrays(described, ["doc_id", "role", "n_tokens"])
         yield (
             [TaskContext.get().partitionId() << 32 | number],
             pa.ListArray.from_arrays([0, len(documents)], documents),
@@ -265,7 +270,9 @@ def _answer(asked: pa.Table) -> pa.Table:
     """Replace each block's own counts by the sums over all blocks. The first row reports the distinct n-grams."""
     data, offsets = arrays.unpack_bytes(asked["ngrams"])
     _, places = np.unique(np.frombuffer(data, np.uint64), return_inverse=True)
-    sums = {name: np.bincount(places, arrays.unpack_varints(asked[name])).astype(np.int64) for name in ("counted", "tuning")}
+    sums = {
+        name: np.bincount(places, arrays.unpack_varints(asked[name])).astype(np.int64) for name in ("counted", "tuning")
+    }
     answers = asked.select(["block", "length", "owner"])
     for name, totals in sums.items():
         answers = answers.append_column(name, arrays.pack_varints(totals[places], offsets // 8).cast(pa.binary()))

@@ -29,6 +29,8 @@ TILE_NODES = 1_000
 FIRST_PARTNERS = 16
 PARTNER_GROWTH = 8
 
+_CANDIDATE_SCHEMA = "node long, other long, agreements int"
+
 
 def group_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash(), tile_nodes: int = TILE_NODES) -> DataFrame:
     """Per row: ``doc_id``, ``n_shingles``, ``component_id`` (the lowest id reachable by links) and ``kept``.
@@ -50,8 +52,9 @@ def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataF
     """
     placed = _place(docs, minhash, TILE_NODES).where(F.col("group").isNotNull())
     # Rows that are not listed here are alone in their groups. A listed row without a group has lost.
-    listed = store(placed.select("row_key", F.when(_is_lowest(), F.col("group")).alias("group"), F.lit(True).alias("listed")).distinct())
-    rows = docs.select(F.struct("*").alias("row"), row_key().alias("row_key")).join(join_side(listed), "row_key", "left")
+    contends_for = F.when(_is_lowest(), F.col("group")).alias("group")
+    listed = join_side(store(placed.select("row_key", contends_for, F.lit(True).alias("listed")).distinct()))
+    rows = docs.select(F.struct("*").alias("row"), row_key().alias("row_key")).join(listed, "row_key", "left")
     tie_break = F.struct("row_key", F.xxhash64(F.col("row").cast("string")))
     winners = rows.where(F.col("group").isNotNull()).groupBy("group").agg(F.min_by("row", tie_break).alias("row"))
     return rows.where(F.col("listed").isNull()).select("row.*").union(winners.select("row.*"))
@@ -63,7 +66,8 @@ def _is_lowest() -> Column:
 
 def _place(docs: DataFrame, minhash: MinHash, tile_nodes: int) -> DataFrame:
     """Every row with its ``component_id`` and, unless it is alone, a number for its ``group``."""
-    texts = docs.select("doc_id", whole_text().alias("text"), digest(whole_text()).alias("digest"), row_key().alias("row_key"))
+    keys = digest(whole_text()).alias("digest"), row_key().alias("row_key")
+    texts = docs.select("doc_id", whole_text().alias("text"), *keys)
     sketches = store(add_columns(texts, SKETCH_SCHEMA, minhash.sketch, keep=["doc_id", "digest", "row_key"]))
     nodes = store(
         sketches.where(F.col("n_shingles") > 0)
@@ -102,7 +106,8 @@ class _Search:
         banded = nodes.select("node", F.explode("bands").alias("bucket"))
         leaders = banded.groupBy("bucket").agg(F.min("node").alias("leader"), F.count("*").alias("size"))
         members = store(banded.join(join_side(store(leaders.where(F.col("size") > 1).drop("size"))), "bucket"))
-        sketched = store(nodes.join(members.select("node").distinct(), "node").select("digest", "node", "n_shingles", "sketch"))
+        sharing = nodes.join(members.select("node").distinct(), "node")
+        sketched = store(sharing.select("digest", "node", "n_shingles", "sketch"))
         wanted = texts.select("digest", "text").join(join_side(sketched.select("digest")), "digest", "semi")
         suspects = store(sketched.join(wanted.distinct(), "digest").drop("digest"))
         return cls(members, suspects, minhash, tile_nodes)
@@ -134,7 +139,7 @@ class _Search:
     def _leader_candidates(self) -> DataFrame:
         pairs = self.members.where(F.col("node") != F.col("leader")).select("node", F.col("leader").alias("other"))
         sketched = self._both_sides(pairs.distinct(), "n_shingles", "sketch")
-        return map_batches(sketched, "node long, other long, agreements int", partial(_verify_pairs, minhash=self.minhash))
+        return map_batches(sketched, _CANDIDATE_SCHEMA, partial(_verify_pairs, minhash=self.minhash))
 
     def _stray_candidates(self, roots: DataFrame, partners: int) -> DataFrame:
         """Candidates that would join two components. A stray is a node outside its bucket's largest component.
@@ -173,11 +178,12 @@ class _Search:
             )
         )
         search = partial(_search_tiles, minhash=self.minhash, partners=partners)
-        found = map_batches(tiles.repartition("tile").sortWithinPartitions("tile"), "node long, other long, agreements int", search)
+        found = map_batches(tiles.repartition("tile").sortWithinPartitions("tile"), _CANDIDATE_SCHEMA, search)
         return found.distinct()
 
     def _confirm(self, candidates: DataFrame) -> DataFrame:
-        return map_batches(self._both_sides(candidates, "text"), "node long, other long", partial(_confirm_pairs, minhash=self.minhash))
+        confirm = partial(_confirm_pairs, minhash=self.minhash)
+        return map_batches(self._both_sides(candidates, "text"), "node long, other long", confirm)
 
 
 def _verify_pairs(batches: Batches, minhash: MinHash) -> Iterator[Sequence]:
@@ -208,6 +214,7 @@ def _search_tiles(batches: Batches, minhash: MinHash, partners: int) -> Iterator
                 if len(others):
                     agreements = minhash.verify(sketches[stray], sketches[others], size[stray] + size[others])
                     others, agreements = node[others[agreements >= 0]], agreements[agreements >= 0]
-                    found += [(node[stray], others[at], agreements[at]) for at in np.lexsort((others, -agreements))[:partners]]
+                    best = np.lexsort((others, -agreements))[:partners]
+                    found += [(node[stray], others[at], agreements[at]) for at in best]
         if found:
             yield np.array(found).T.copy()

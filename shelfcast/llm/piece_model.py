@@ -53,16 +53,20 @@ class PieceModel:
         """Accepts unigram and BPE models with byte fallback, whose pieces start with their space."""
         sections = list(_fields(content))
         listed = (dict(_fields(value)) for number, value in sections if number == 1)
-        pieces = tuple(Piece(p[1].decode(), struct.unpack("<f", p.get(2, bytes(4)))[0], Kind(p.get(3, 1))) for p in listed)
+        pieces = tuple(
+            Piece(each[1].decode(), *struct.unpack("<f", each.get(2, bytes(4))), Kind(each.get(3, 1)))
+            for each in listed
+        )
         trainer, normaliser = (
             dict(_fields(b"".join(value for number, value in sections if number == wanted))) for wanted in (2, 3)
         )
-        algorithm, space_is_suffix, escapes_spaces = Algorithm(trainer.get(3, 1)), trainer.get(24, 0), normaliser.get(5, 1)
+        algorithm = Algorithm(trainer.get(3, 1))
+        space_is_suffix, escapes_spaces = trainer.get(24, 0), normaliser.get(5, 1)
         kinds = [piece.kind for piece in pieces]
         if algorithm not in (Algorithm.UNIGRAM, Algorithm.BPE) or kinds.count(Kind.BYTE) != 256:
             raise ValueError("only unigram and BPE models with byte fallback are supported")
         if space_is_suffix or not escapes_spaces or {Kind.USER_DEFINED, Kind.UNUSED} & set(kinds):
-            raise ValueError("models with trailing or unescaped spaces, or user-defined or unused pieces, are not supported")
+            raise ValueError("trailing or unescaped spaces, and user-defined or unused pieces, are not supported")
         return cls(
             pieces,
             algorithm,

@@ -149,7 +149,8 @@ class PieceTransducer:
         if self._model.adds_leading_space:
             data, offsets = arrays.unpack_bytes(normalised)
             filled = np.diff(offsets) > 0
-            normalised = arrays.pack_bytes(np.insert(data, offsets[:-1][filled], ord(" ")), offsets + arrays.offsets_of(filled))
+            spaced = np.insert(data, offsets[:-1][filled], ord(" "))
+            normalised = arrays.pack_bytes(spaced, offsets + arrays.offsets_of(filled))
         return self._chunks.encode(normalised)
 
     def decode(self, ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
@@ -162,7 +163,8 @@ class PieceTransducer:
             filled = ends > starts
             starts[filled] += self._opens_word[ids[np.searchsorted(places, starts[filled], side="right") - 1]]
         spelled = data.tobytes()
-        return pa.array([_characters(spelled[start:end]) for start, end in zip(starts, ends, strict=True)], pa.large_string())
+        texts = [_characters(spelled[start:end]) for start, end in zip(starts, ends, strict=True)]
+        return pa.array(texts, pa.large_string())
 
     def shortest_paths(self, strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids on the lightest path through each string's lattice, and the offsets of each string's.

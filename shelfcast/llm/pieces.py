@@ -59,7 +59,8 @@ def decode_pieces(encoded: DataFrame, model_path: str) -> DataFrame:
 
     def decode(lists: pa.Array) -> pa.Array:
         transducer = compile_transducer(content)
-        ids, offsets = lists.flatten().to_numpy(), arrays.offsets_of(pc.list_value_length(lists).fill_null(0).to_numpy())
+        ids = lists.flatten().to_numpy()
+        offsets = arrays.offsets_of(pc.list_value_length(lists).fill_null(0).to_numpy())
         parts = [
             transducer.decode(ids[offsets[first] : offsets[end]], offsets[first : end + 1] - offsets[first])
             for first, end in pairwise(arrays.run_bounds(offsets[:-1] // IDS_PER_BATCH))

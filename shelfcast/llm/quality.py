@@ -95,7 +95,8 @@ def measure(docs: DataFrame, piece_model_path: str, ranks_path: str, keep: Seque
         return *text_statistics.counts(texts), text_statistics.main_scripts(texts), np.diff(offsets), *measures
 
     measures = ", ".join(f"{name} double" for name in MEASURES)
-    return add_columns(docs, f"{text_statistics.COUNTS_SCHEMA}, script string, n_pieces long, {measures}", compute, keep)
+    schema = f"{text_statistics.COUNTS_SCHEMA}, script string, n_pieces long, {measures}"
+    return add_columns(docs, schema, compute, keep)
 
 
 def typical_values(measured: DataFrame, fewest_documents: int = Bands.fewest_documents) -> DataFrame:

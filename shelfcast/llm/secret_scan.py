@@ -79,7 +79,7 @@ class Formats:
 
 
 def label_by_rules(docs: DataFrame) -> DataFrame:
-    """Examples from a corpus itself: each ``value`` that a rule finds with its ``kind``, and other candidates as ordinary."""
+    """Examples from a corpus itself: each ``value`` that a rule finds has its ``kind``, and the rest are ordinary."""
 
     def label(batches: Batches) -> Iterator[Sequence]:
         for batch in by_size(batches, "text"):

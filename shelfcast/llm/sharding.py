@@ -138,7 +138,11 @@ def _range_number(splitters: Sequence[Key]) -> Column:
     listed = _constant([dict(zip(("group", "id", "copy"), key, strict=True)) for key in splitters], _KEY_TYPE)
     steps = _constant([1 << bit for bit in reversed(range(len(splitters).bit_length()))], "int")
     key = F.struct("group", "id", "copy")
-    return F.aggregate(steps, F.lit(0), lambda at, step: F.when(F.get(listed, at + step - 1) <= key, at + step).otherwise(at))
+
+    def advance(passed: Column, step: Column) -> Column:
+        return F.when(F.get(listed, passed + step - 1) <= key, passed + step).otherwise(passed)
+
+    return F.aggregate(steps, F.lit(0), advance)
 
 
 def _measure(ranged: DataFrame) -> list[_Range]:

@@ -52,7 +52,8 @@ def remove_repeats(docs: DataFrame, width: int = 35) -> DataFrame:
     An empty table gives no rows, and other columns are ignored.
     """
     docs = docs.select("doc_id", whole_text().alias("text"))
-    repeats = store(find_repeats(docs, width).groupBy("row_key").agg(F.collect_set(F.array("first", "end")).alias("spans")))
+    spans = F.collect_set(F.array("first", "end")).alias("spans")
+    repeats = store(find_repeats(docs, width).groupBy("row_key").agg(spans))
     (span_count,) = repeats.agg(F.sum(F.size("spans"))).first()
     return map_batches(
         with_findings(docs, broadcast_if_small(repeats, span_count or 0)),
@@ -136,7 +137,8 @@ def _census(texts: DataFrame, width: int) -> tuple[int, frozenset[int]]:
 
 
 def _learn_dictionary(texts: DataFrame) -> bytes:
-    snippets = [text.encode() for (text,) in texts.select(F.left("text", F.lit(SNIPPET_CHARS))).take(DICTIONARY_SNIPPETS)]
+    openings = texts.select(F.left("text", F.lit(SNIPPET_CHARS))).take(DICTIONARY_SNIPPETS)
+    snippets = [opening.encode() for (opening,) in openings]
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, snippets, k=64, d=6).as_bytes()
     except zstandard.ZstdError:
@@ -160,7 +162,8 @@ class _Sender:
                 buckets, texts, firsts, ends = map(np.array, numbers)
                 keys, packed = batch["row_key"].take(texts), pa.array(packed, pa.binary())
                 firsts, ends = firsts - words.offsets[texts], ends - words.offsets[texts]
-                anywhere = arrays.extend_hashes(arrays.hash_bytes(*arrays.unpack_bytes(keys)), arrays.mix(texts << 32 | firsts))
+                # Known repeats meet nothing, so they are dealt evenly over all partitions.
+                anywhere = arrays.hash_bytes(*arrays.unpack_bytes(keys)) ^ arrays.mix(texts << 32 | firsts)
                 buckets = np.where(packed.is_valid().to_numpy(zero_copy_only=False), buckets, anywhere.view(np.int64))
                 yield buckets, keys, firsts, ends, packed
             self._forget()
@@ -170,7 +173,8 @@ class _Sender:
         runs = _Runs.of(words, hashes, width)
         is_frequent = [minimiser in self._frequent for minimiser in runs.minimisers.tolist()]
         own_buckets = arrays.window_hashes(hashes, width).view(np.int64) if any(is_frequent) else None
-        columns = (runs.minimisers, runs.texts, runs.firsts, runs.ends, words.starts[runs.firsts], words.starts[runs.ends])
+        lows, highs = words.starts[runs.firsts], words.starts[runs.ends]
+        columns = runs.minimisers, runs.texts, runs.firsts, runs.ends, lows, highs
         for split, bucket, text, first, end, low, high in zip(is_frequent, *(c.tolist() for c in columns), strict=True):
             if not self._is_news(run := data[low:high]):
                 yield bucket, text, first, end, None
@@ -179,7 +183,8 @@ class _Sender:
             else:
                 for at in range(first, end - width + 1):
                     window = data[words.starts[at] : words.starts[at + width]]
-                    yield own_buckets[at], text, at, at + width, self._compress(window) if self._is_news(b" " + window) else None
+                    packed = self._compress(window) if self._is_news(b" " + window) else None
+                    yield own_buckets[at], text, at, at + width, packed
 
     def _is_news(self, string: bytes) -> bool:
         """Count a string, and say whether fewer than two went before. Lone windows are marked by a leading space."""
@@ -221,7 +226,8 @@ def _cut(batches: Batches) -> Iterator[Sequence]:
             words.data[np.repeat(~removed, word_bytes)], arrays.offsets_of(word_bytes * ~removed)[words.offsets]
         )
         kept_text = pc.ascii_rtrim(kept.cast(pa.large_string()), " ")
-        yield batch["doc_id"], words.counts(), arrays.row_sums(removed, words.offsets), kept_text, _ranges(removed, words)
+        n_removed = arrays.row_sums(removed, words.offsets)
+        yield batch["doc_id"], words.counts(), n_removed, kept_text, _ranges(removed, words)
 
 
 def _ranges(removed: np.ndarray, words: Words) -> pa.Array:

@@ -77,7 +77,8 @@ def main_scripts(texts: pa.Array) -> pa.Array:
     at = np.flatnonzero(data >= 0xC2)
     lead, second = data[at].astype(np.int32), (data[at + 1] & 0x3F).astype(np.int32)
     # Two bytes place a longer character to within 64 code points, and no stretch up there starts in between.
-    near = np.select([lead < 0xE0, lead < 0xF0], [(lead & 0x1F) << 6 | second, (lead & 0x0F) << 12 | second << 6], 0x10000)
+    of_two, of_three = (lead & 0x1F) << 6 | second, (lead & 0x0F) << 12 | second << 6
+    near = np.select([lead < 0xE0, lead < 0xF0], [of_two, of_three], 0x10000)
     numbers = np.array([SCRIPTS.index(script) for script in SCRIPT_STARTS.values()])
     scripts = numbers[np.searchsorted(list(SCRIPT_STARTS), near, side="right") - 1]
     cells = arrays.owners(np.searchsorted(at, offsets)) * len(SCRIPTS) + scripts

@@ -89,7 +89,8 @@ def read_token_files(spark: SparkSession, folder: str, packed: bool = False) ->
         for part in chain.from_iterable(batch.to_pylist() for batch in batches):
             yield from _read_part(f"{folder}/{part['name']}", part["base"], dtype, packed)
 
-    return map_batches(parts, f"doc_id long, start long, n_tokens long, ids {'binary' if packed else 'array<int>'}", read)
+    id_type = "binary" if packed else "array<int>"
+    return map_batches(parts, f"doc_id long, start long, n_tokens long, ids {id_type}", read)
 
 
 @lru_cache(maxsize=1)
@@ -123,7 +124,8 @@ def _write_part(batches: Batches, folder: str, encoder: ChunkEncoder, end_id: in
     n_docs = n_tokens = 0
     with ExitStack() as stack:
         id_file, offset_file, doc_file = (
-            stack.enter_context(system.open_output_stream(f"{path}/{name}.{kind}")) for kind in ("ids", "offsets", "docs")
+            stack.enter_context(system.open_output_stream(f"{path}/{name}.{kind}"))
+            for kind in ("ids", "offsets", "docs")
         )
         offset_file.write(np.zeros(1, "<u8"))
         for batch in chain([first], slices):

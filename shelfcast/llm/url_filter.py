@@ -43,6 +43,7 @@ FEATURES = 1 << 20
 _URL = r"://([^/?#]*)([^?#]*)"
 _LETTERS_OR_DIGITS = re.compile(r"([^\W\d_]+)|\d+")
 _NUMBER = "0"
+_LETTER_COST = math.log(len(string.ascii_lowercase))
 
 
 class Rule(NamedTuple):
@@ -67,22 +68,20 @@ class Segmenter:
         return cls({word: math.log(total / count) for word, count in counts.items()}, math.log(total))
 
     def split(self, name: str) -> list[str]:
-        """The likeliest words of ``name``. An unknown word also pays for each letter; the longest last word wins a tie."""
-        letter_cost = math.log(len(string.ascii_lowercase))
+        """The likeliest words of ``name``. Unknown words also pay per letter; the longest last word wins a tie."""
         best = [(0.0, 0)]
         for end in range(1, len(name) + 1):
-            best.append(
-                min(
-                    (best[start][0] + self.costs.get(name[start:end], self.unseen_cost + letter_cost * (end - start)), start)
-                    for start in range(max(end - LONGEST_WORD, 0), end)
-                )
-            )
+            starts = range(max(end - LONGEST_WORD, 0), end)
+            best.append(min((best[start][0] + self._cost(name[start:end]), start) for start in starts))
         words, end = [], len(name)
         while end:
             words.append(name[best[end][1] : end])
             end = best[end][1]
         return words[::-1]
 
+    def _cost(self, word: str) -> float:
+        return self.costs.get(word, self.unseen_cost + _LETTER_COST * len(word))
+
 
 @dataclass(frozen=True)
 class NaiveBayes:
@@ -94,7 +93,8 @@ class NaiveBayes:
 
 def learn_segmenter(texts: DataFrame, listed: Iterable[str] = BLOCK_WORDS, vocabulary: int = 100_000) -> Segmenter:
     """Count the words of every ``text``. The model has the ``vocabulary`` most frequent ones, and the ``listed``."""
-    words = texts.select(F.explode(F.split("text", r"\P{L}+")).alias("word")).where(F.length("word").between(1, LONGEST_WORD))
+    words = texts.select(F.explode(F.split("text", r"\P{L}+")).alias("word"))
+    words = words.where(F.length("word").between(1, LONGEST_WORD))
     frequent = words.groupBy(F.lower("word").alias("word")).count().orderBy(F.desc("count"), "word").limit(vocabulary)
     return Segmenter.from_counts(dict(frequent.collect()), listed)
 
@@ -133,7 +133,7 @@ def describe_urls(pages: DataFrame, rules: Sequence[Rule], segmenter: Segmenter)
 
 
 def blocked_by_rule_or_word(block_words: Sequence[str] = BLOCK_WORDS) -> Column:
-    """A training label for described URLs where nobody has labelled any: a rule blocks, or the host has a listed word."""
+    """A label for described URLs that nobody has labelled: whether a rule blocks, or the host has a listed word."""
     return F.col("verdict").eqNullSafe(BLOCK) | F.arrays_overlap("host_words", F.lit(list(block_words)))
 
 
@@ -166,7 +166,8 @@ def judge_urls(described: DataFrame, model: NaiveBayes) -> DataFrame:
 
     def log_odds(features: pa.Array) -> pa.Array:
         offsets = arrays.offsets_of(features.value_lengths().to_numpy())
-        return pa.array(shared.value.prior + arrays.row_sums(shared.value.weights[features.flatten().to_numpy()], offsets))
+        weights = shared.value.weights[features.flatten().to_numpy()]
+        return pa.array(shared.value.prior + arrays.row_sums(weights, offsets))
 
     scored = described.withColumn("block_score", F.arrow_udf(log_odds, "double")(_features()))
     blocks = (F.col("block_score") > 0) & (F.size("host_words") + F.size("path_words") > 0)

@@ -69,7 +69,8 @@ class Words:
             return firsts, texts
         numbers, _ = self.numbered()
         scopes = (texts if within_text else np.zeros_like(texts)).astype(numbers.dtype)
-        suspects = np.flatnonzero(_occurs_twice(arrays.window_hashes(arrays.mix(numbers), width)[firsts] ^ arrays.mix(scopes)))
+        hashes = arrays.window_hashes(arrays.mix(numbers), width)[firsts] ^ arrays.mix(scopes)
+        suspects = np.flatnonzero(_occurs_twice(hashes))
         spelled = np.column_stack([scopes[suspects], sliding_window_view(numbers, width)[firsts[suspects]]])
         repeats = suspects[_occurs_twice(spelled.view(f"V{spelled.itemsize * (width + 1)}").ravel())]
         return firsts[repeats], texts[repeats]

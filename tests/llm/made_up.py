@@ -70,7 +70,7 @@ def odd_rows() -> list[tuple[int | None, str | None]]:
 def documents(spark: SparkSession, rows: Iterable[Sequence]) -> DataFrame:
     """A table of documents from ids, texts and optionally languages. The other columns are null now and then."""
     filled = [
-        (doc_id, text, *(lang or ["en" if place % 9 else None]), "web" if place % 4 else None, text and len(text) or None)
+        (doc_id, text, *(lang or [None if place % 9 == 0 else "en"]), [None, "web"][place % 2], len(text or "") or None)
         for place, (doc_id, text, *lang) in enumerate(rows)
     ]
     return local_frame(spark, filled, "doc_id long, text string, lang string, source string, n_chars long").coalesce(3)

@@ -15,7 +15,8 @@ WALK = "{0} walks {2} {4} to the lake and then {1} walks {3} {4} back home, so h
 QUESTION = WALK.format("Tom", "Ada", 5, 3, "km")
 SAYING = "Die Straße am großen Fluß ist lang, und wer sie bis zum Ende geht, der sieht dort weder Haus noch Hof."
 SHORT = "what colour is the harbour gate?"
-ITEMS = [(1, QUESTION), (1, QUESTION), (2, SAYING), (3, SHORT), (4, "Yes, 12."), (5, None), (6, ""), (None, prose(9, 20))]
+ITEMS = [(1, QUESTION), (1, QUESTION), (2, SAYING), (3, SHORT), (4, "Yes, 12.")]
+ITEMS += [(5, None), (6, ""), (None, prose(9, 20))]
 
 # A passage, the items found in it, and whether they are re-parameterised. None stands for a clean document.
 CASES = [
@@ -27,7 +28,7 @@ CASES = [
     (f"{SHORT} {QUESTION} {QUESTION}", [1, 3], False),
     (WALK.format("Noor", "Ivo", "1,200.5", "twelve", "miles"), [1], True),
     (prose(9, 20), [], False),
-    ("Noor walks 1 km to the lake and then Ivo walks 2 km back home, so how much farther than Eva does Li go?", None, False),
+    (WALK.format("Noor", "Ivo", 1, 2, "km").replace("Ivo does Noor", "Eva does Li"), None, False),
     (WALK.format("Noor", "Noor", 7, 8, "miles"), None, False),
     (" ".join(SAYING.split()[3:12]), None, False),
     ("Yes, 12.", None, False),

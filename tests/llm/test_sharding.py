@@ -39,7 +39,8 @@ def test_hot_groups_and_repeated_rows_are_split_and_small_groups_are_not(spark):
         F.when(number >= 3_000, 1 + number % 19).otherwise(10).alias("size"),
     )
     placed, again = (
-        assign_shards(rows, 7, F.col("size"), F.col("text_hash")).collect() for rows in (records, records.repartition(5))
+        assign_shards(rows, 7, F.col("size"), F.col("text_hash")).collect()
+        for rows in (records, records.repartition(5))
     )
     assert in_order(placed) == in_order(again)
     assert_gapless(placed)

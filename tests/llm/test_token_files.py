@@ -61,7 +61,8 @@ def test_a_hot_id_is_spread_and_other_tokenizers_and_wide_ids_work(spark, output
     assert manifest["dtype"] == "<u4" and max(part["n_docs"] for part in manifest["parts"]) < 20
     # What a failed attempt left behind, made up for the test.
     Path(output, "part-000000-failed.ids").write_bytes(b"cut short")
-    expected = Counter((*each.ids, 70_000) for each in Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False))
+    encoded = Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)
+    expected = Counter((*each.ids, 70_000) for each in encoded)
     assert Counter(tuple(ids) for (ids,) in tuples(read_token_files(spark, output), "ids")) == expected
 
 
