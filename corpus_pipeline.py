@@ -22,7 +22,8 @@ from shelfcast.llm.tables import DOCUMENT_COLUMNS, MULTILINGUAL_RANKS, PIECE_MOD
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the quality rules reject, which includes null and empty texts. Repeated rows share one verdict."""
-    judged = judge_quality(docs.select(*DOCUMENT_COLUMNS), tokenizer_file(PIECE_MODEL), tokenizer_file(MULTILINGUAL_RANKS))
+    vocabularies = tokenizer_file(PIECE_MODEL), tokenizer_file(MULTILINGUAL_RANKS)
+    judged = judge_quality(docs.select(*DOCUMENT_COLUMNS), *vocabularies)
     return judged.where("kept").select(*DOCUMENT_COLUMNS)
 
 
