@@ -7,11 +7,13 @@ turns, and every plan on the way is within the limits:
 
 * **Appraise** what one spare unit of each product could add. It may go to a store with room, or
   displace another product, whose unit is then spare and can go on in the same way.
-* **Move** spare units one store along those best routes, in all stores at once.
+* **Move** spare units one store along those best routes, in all stores at once. Moving can only lower
+  a product's worth, so the appraisal stays valid, and displaced units follow their routes to the end
+  without a new one. A chain of displacements thus costs passes in proportion to its length.
 
 When no spare unit can add anything, the plan is optimal. This is the push-relabel method for flows
-(Goldberg and Tarjan, 1988) with exact labels, pushing along the most gainful paths only. The lines
-stay distributed throughout, and neither a product's nor a store's have to fit one task.
+(Goldberg and Tarjan, 1988) with global relabelling, pushing along the most gainful paths only. The
+lines stay distributed throughout, and neither a product's nor a store's have to fit one task.
 """
 
 from __future__ import annotations
@@ -20,14 +22,15 @@ import logging
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from shelfcast.functions.numbers import at_least_zero, clamp, floor_divide, total, wide
 from shelfcast.operators.groups import Groups
 from shelfcast.operators.sizes import broadcast_if_small, group_rows, partitions_for
-from shelfcast.sources.scratch import pin
+from shelfcast.sources.scratch import Carried, pin, temporary
 
 log = logging.getLogger(__name__)
 
@@ -55,17 +58,24 @@ def optimise(lines: DataFrame, scenario: Sequence[str] = (), tolerance: float =
     """
     lines = pin(lines if resume else lines.withColumn("units", F.lit(0).cast("bigint")))
     can_sell = F.least("demand", "value", "stock", "shelf") > 0
-    plan = lines.where(can_sell)
-    network = _Network(plan, scenario)
+    spark, plan = lines.sparkSession, Carried(lines.where(can_sell))
+    network = _Network(plan.rows, scenario)
     if not resume:
-        plan = network.move(plan, network.first_prospects(plan))
+        with temporary(spark):
+            plan.replace(network.move(plan.rows, network.first_prospects(plan.rows)))
     while True:
-        with network.by_store(plan) as arranged:
-            prospects, value, upper_bound = network.appraise(arranged)
-            log.info("the plan is worth %d of at most %d", value, upper_bound)
-            if upper_bound - value <= tolerance * upper_bound:
-                return Solution(plan.unionByName(lines.where(~can_sell)), value, upper_bound)
-            plan = network.move(arranged, prospects)
+        with temporary(spark):
+            with network.by_store(plan.rows) as arranged:
+                prospects, value, upper_bound, steps = network.appraise(arranged)
+                log.info("the plan is worth %d of at most %d", value, upper_bound)
+                if upper_bound - value <= tolerance * upper_bound:
+                    return Solution(plan.rows.unionByName(lines.where(~can_sell)), value, upper_bound)
+                plan.replace(network.move(arranged, prospects))
+            for _ in range(steps - 1):
+                with temporary(spark), network.by_store(plan.rows) as arranged:
+                    if (displaced := network.follow(arranged, prospects)) is None:
+                        break
+                    plan.replace(network.move(arranged, displaced))
 
 
 def binding_limits(plan: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -76,11 +86,20 @@ def binding_limits(plan: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     network = _Network(plan, ())
     with network.by_store(plan) as arranged:
-        prospects, _, _ = network.appraise(arranged, for_all_products=True)
+        prospects = network.appraise(arranged, for_all_products=True).prospects
         stores = network.stores_in_reach(arranged, prospects).withColumnRenamed("in_reach", "binding")
     return stores, prospects.select("product_id", (F.col("worth") > 0).alias("binding"))
 
 
+class _Appraisal(NamedTuple):
+    """Each product's ``spare`` units and their ``worth``, and the ``steps`` of the longest route that one takes."""
+
+    prospects: DataFrame
+    value: int
+    upper_bound: int
+    steps: int
+
+
 class _Network:
     """The steps of the search, for one set of lines.
 
@@ -117,7 +136,10 @@ class _Network:
             F.sum(F.col("units") * F.col("value")).alias("earned"),
             F.sum(wide(self.unmet) * gain(self.placement)).alias("on_offer"),
         ]
+        can_move = (F.col("spare") > 0) & (F.col("worth") > 0)
         self.progress = [
+            F.count_if(can_move & (F.col("worth") == F.col("before"))).alias("on_route"),
+            at_least_zero(F.max(F.when(can_move, F.pmod(-F.col("worth"), F.lit(scale))))).alias("steps"),
             F.count_if(F.col("worth") != F.col("before")).alias("changed"),
             F.count_if(F.least("spare", "unmet") > 0).alias("waiting"),
             total("earned").alias("value"),
@@ -140,25 +162,29 @@ class _Network:
         direct = F.max("stock").alias("spare"), F.max(self.scaled_value - 1).alias("worth")
         return pin(plan.groupBy(*self.products.keys).agg(*direct), row_count=self.product_count)
 
-    def appraise(self, plan: DataFrame, for_all_products: bool = False) -> tuple[DataFrame, int, int]:
-        """Each product's ``spare`` units and their ``worth``, the plan's value, and an upper bound.
+    def appraise(self, plan: DataFrame, for_all_products: bool = False) -> _Appraisal:
+        """Find the exact worths. Every pass follows routes one store further, until no worth changes.
 
-        Every pass follows routes one store further, until no worth changes. A better plan differs
-        from this one by routes that start at spare units, which bounds what is left to gain.
+        A better plan differs from this one by routes that start at spare units, which bounds what is left
+        to gain.
         """
         valued = plan.withColumn("worth", F.lit(0))
         while True:
-            loaded = self.stores.with_totals(valued, **self.per_store)
-            appraised = pin(loaded.groupBy(*self.products.keys).agg(*self.per_product), row_count=self.product_count)
-            progress = appraised.agg(*self.progress).first()
+            appraised, progress = self._pass(valued)
             prospects = appraised.select(*self.products.keys, "spare", "worth")
             if not progress.changed or not (progress.waiting or for_all_products):
-                return prospects, progress.value, progress.value + int(progress.headroom)
+                return _Appraisal(prospects, progress.value, progress.value + int(progress.headroom), progress.steps)
             valued = self._join(plan, prospects)
 
+    def follow(self, plan: DataFrame, prospects: DataFrame) -> DataFrame | None:
+        """The units that are spare now, at their earlier worths. None if all of their routes are used up."""
+        appraised, progress = self._pass(self._join(plan, prospects))
+        displaced = appraised.select(*self.products.keys, "spare", F.col("before").alias("worth"))
+        return displaced if progress.on_route else None
+
     def move(self, plan: DataFrame, prospects: DataFrame) -> DataFrame:
         """Ship spare units by their best routes. What they displace becomes spare in the warehouse."""
-        return pin(self._accept(self._offer(self._bid(self._join(plan, prospects)))).select(*plan.columns))
+        return self._accept(self._offer(self._bid(self._join(plan, prospects)))).select(*plan.columns)
 
     def stores_in_reach(self, plan: DataFrame, prospects: DataFrame) -> DataFrame:
         """Whether each store lacks a product that is spare, or that a store in reach could give up."""
@@ -172,6 +198,12 @@ class _Network:
             if products.where(F.col("available") != F.col("before")).isEmpty():
                 return pin(self._join(plan, products).groupBy(*self.stores.keys).agg(in_reach.alias("in_reach")))
 
+    def _pass(self, valued: DataFrame) -> tuple[DataFrame, Row]:
+        """One pass over the lines: the figures per product, and how the search stands."""
+        loaded = self.stores.with_totals(valued, **self.per_store)
+        appraised = pin(loaded.groupBy(*self.products.keys).agg(*self.per_product), row_count=self.product_count)
+        return appraised, appraised.agg(*self.progress).first()
+
     def _join(self, plan: DataFrame, per_product: DataFrame) -> DataFrame:
         return plan.join(broadcast_if_small(per_product, self.product_count), list(self.products.keys))
 

@@ -45,6 +45,12 @@ def make_temporary_folder(spark: SparkSession, parent: str) -> str:
     return folder
 
 
+def remove_own_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a scratch folder that this run has named and made itself, if it is there."""
+    system, location = _locate(spark, folder)
+    system.delete(location, True)
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     system, location = _locate(spark, path)
     stream = system.open(location)

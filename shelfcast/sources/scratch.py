@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from uuid import uuid4
 
@@ -13,6 +16,9 @@ from shelfcast.sources import files
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 INLINE_ROWS = 5_000
 
+# The folders that the innermost ``temporary`` block has made.
+_temporary_folders: ContextVar[list[str]] = ContextVar("temporary_folders")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by the session. Only a local session may go without; it gets a temporary one."""
@@ -29,8 +35,23 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession) -> str:
-    """A path in the shared folder that nothing uses yet. It lasts until the application ends."""
-    return f"{_run_folder(spark, shared_folder(spark))}/{uuid4().hex}"
+    """An unused path in the shared folder. It lasts until the application or the ``temporary`` block ends."""
+    folder = f"{_run_folder(spark, shared_folder(spark))}/{uuid4().hex}"
+    _temporary_folders.get([]).append(folder)
+    return folder
+
+
+@contextmanager
+def temporary(spark: SparkSession) -> Iterator[None]:
+    """Free the scratch data that this thread makes in the block, when the block ends."""
+    made: list[str] = []
+    token = _temporary_folders.set(made)
+    try:
+        yield
+    finally:
+        _temporary_folders.reset(token)
+        for folder in made:
+            files.remove_own_folder(spark, folder)
 
 
 @cache
@@ -47,12 +68,30 @@ def pin(rows: DataFrame, reader: SparkSession | None = None, row_count: int | No
     spark = reader or rows.sparkSession
     if row_count is not None and row_count <= INLINE_ROWS:
         return spark.createDataFrame(rows.toArrow()).coalesce(1)
-    folder = new_folder(spark)
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return _write(rows, new_folder(spark), spark)
 
 
 def freeze(rows: DataFrame) -> DataFrame:
     """Checkpoint ``rows``. Unlike ``pin`` this keeps every row in its partition and its place."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    frozen = rows.checkpoint()
+    _temporary_folders.get([]).append(frozen._jdf.queryExecution().analyzed().rdd().getCheckpointFile().get())
+    return frozen
+
+
+class Carried:
+    """The ``rows`` that a loop replaces again and again. Only their latest version takes up space."""
+
+    def __init__(self, rows: DataFrame):
+        self.rows = rows
+        self._folder, self._version = new_folder(rows.sparkSession), 0
+
+    def replace(self, rows: DataFrame) -> None:
+        self.rows = _write(rows, f"{self._folder}/{self._version + 1}", rows.sparkSession)
+        files.remove_own_folder(rows.sparkSession, f"{self._folder}/{self._version}")
+        self._version += 1
+
+
+def _write(rows: DataFrame, folder: str, reader: SparkSession) -> DataFrame:
+    rows.write.parquet(folder)
+    return reader.read.schema(rows.schema).parquet(folder)

@@ -1,12 +1,13 @@
 """The optimiser against cases worked out by hand and against a single-machine solver."""
 
 import random
+from pathlib import Path
 
 import pytest
 from hypothesis import Phase, given, settings
 from hypothesis import strategies as st
 
-from shelfcast.operators import sizes
+from shelfcast.operators import optimiser, sizes
 from shelfcast.operators.allocation import allocate, as_lines
 from shelfcast.operators.optimiser import optimise
 from shelfcast.sources import scratch
@@ -91,6 +92,23 @@ def test_a_long_chain_of_displacements_is_found(spark):
     assert check(spark, lines).value == 2 * 5 * 9
 
 
+def test_passes_grow_with_the_length_of_a_chain_and_scratch_does_not(spark, monkeypatch):
+    """Each product fits two neighbouring stores. The first plan strands a unit that has to displace all others."""
+    products, one_pass, stored = 40, optimiser._Network._pass, []
+    folder = Path(scratch.new_folder(spark).removeprefix("file:")).parent
+
+    def counted(network, valued):
+        stored.append(len(list(folder.iterdir())) + len(list(folder.glob("*/[0-9]*"))))
+        return one_pass(network, valued)
+
+    monkeypatch.setattr(optimiser._Network, "_pass", counted)
+    lines = [(0, s, p, 9, 9, 9, 1, 9 * (s < p)) for p in range(products) for s in (p - 1, p) if s >= 0]
+    solution = optimise(local_frame(spark, lines, f"{LINES}, units BIGINT"), resume=True)
+    assert (solution.value, solution.status) == (9 * products, "optimal")
+    assert products < len(stored) <= 2 * products + 2
+    assert max(stored) <= stored[0] + 2
+
+
 def test_a_tolerance_stops_early_with_a_true_bound(spark):
     solution = check(spark, list(random_problems(60, lambda rng, product: [1, 2, 3])), tolerance=0.1)
     assert solution.status == "feasible"

@@ -1,5 +1,6 @@
 """The shape of the physical plans that most of the data passes through, and where scratch data goes."""
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -54,6 +55,16 @@ def test_scratch_tables_lie_in_the_shared_folder(spark):
     assert all(f"{folder}/shelfcast-" in path for path in scratch.pin(spark.range(3)).inputFiles())
 
 
+def test_a_temporary_block_frees_what_it_made_and_nothing_else(spark):
+    shared = Path(scratch.shared_folder(spark).removeprefix("file:"))
+    lasting = scratch.pin(spark.range(3))
+    before = set(shared.rglob("part-*"))
+    with scratch.temporary(spark):
+        assert scratch.freeze(scratch.pin(lasting)).count() == 3
+        assert set(shared.rglob("part-*")) - before
+    assert set(shared.rglob("part-*")) <= before and lasting.count() == 3
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
