@@ -23,8 +23,10 @@ from shelfcast.sources.scratch import pin
 WEEKDAYS = ("monday", "tuesday", "wednesday", "thursday", "friday", "saturday", "sunday")
 BASE_WEEKDAY = "wednesday"
 
-# Steps are in logarithms of multipliers. A multiplier that the data sends to infinity never settles.
+# Steps are in logarithms of multipliers. A multiplier that the data sends to infinity never settles: it keeps
+# moving although the units expected under every factor match those sold to within the given share.
 SETTLED_STEP = 1e-5
+MATCHED_SHARE = 1e-9
 LONGEST_STEP = 2.0
 MOST_PASSES = 60
 
@@ -41,7 +43,10 @@ def standard_factors() -> dict[str, Column]:
 
 
 def fit_factors(sales: DataFrame, factors: Mapping[str, Column] | None = None) -> DataFrame:
-    """The joint maximum-likelihood ``multiplier`` of each factor; null for one that applies to no row."""
+    """The joint maximum-likelihood ``multiplier`` of each factor.
+
+    It is null for a factor that applies to no row or has no finite value. A fit that does not settle is an error.
+    """
     factors = factors or standard_factors()
     combination = sum(F.when(applies, 1 << bit).otherwise(0) for bit, applies in enumerate(factors.values()))
     series = pin(
@@ -69,11 +74,13 @@ class _Fit(NamedTuple):
     covariance: np.ndarray
 
 
-def _maximise(series: DataFrame, observed: np.ndarray) -> list[float]:
+def _maximise(series: DataFrame, observed: np.ndarray) -> list[float | None]:
     """Newton's method with step halving. A factor under which nothing was sold stays at exactly 0."""
     sells = observed > 0
+    if not sells.any():
+        return [0.0] * len(observed)
     best, step, best_likelihood = np.zeros(len(observed)), np.zeros(len(observed)), -np.inf
-    for _ in range(MOST_PASSES if sells.any() else 0):
+    for _ in range(MOST_PASSES):
         fit = _measure(series, np.exp(best + step) * sells)
         likelihood = observed @ (best + step) - fit.cost
         if likelihood < best_likelihood:
@@ -82,9 +89,10 @@ def _maximise(series: DataFrame, observed: np.ndarray) -> list[float]:
             best, best_likelihood = best + step, likelihood
             step = np.linalg.lstsq(fit.covariance + np.diag(observed * 1e-10), observed - fit.expected)[0]
             step /= max(1.0, np.abs(step).max() / LONGEST_STEP)
-        if np.abs(step).max() < SETTLED_STEP:
-            break
-    return (np.exp(best + step) * sells).tolist()
+        settled = np.abs(step) < SETTLED_STEP
+        if settled.all() or np.allclose(fit.expected, observed, rtol=MATCHED_SHARE, atol=0):
+            return np.where(settled, np.exp(best + step) * sells, None).tolist()
+    raise RuntimeError(f"the demand factors have not settled after {MOST_PASSES} passes")
 
 
 def _measure(series: DataFrame, multipliers: np.ndarray) -> _Fit:

@@ -5,6 +5,7 @@ import os
 import pandas as pd
 import pytest
 
+from shelfcast.operators import factors
 from shelfcast.plans import demand
 from tests.brute_force import poisson_multipliers
 from tests.compare import sql_frame, to_pandas, tuples
@@ -55,6 +56,13 @@ def test_factors_are_found_beside_others_that_the_data_leaves_open(spark, source
     ]
     fitted = dict(tuples(demand.fit_demand_factors(spark, source(daily_sales=history)), "factor", "multiplier"))
     assert [fitted["monday"], fitted["sunday"]] == pytest.approx([1 / 3, 7 / 3])
+    assert fitted["promo"] is None
+
+
+def test_a_fit_that_has_not_settled_is_an_error(spark, awkward, monkeypatch):
+    monkeypatch.setattr(factors, "MOST_PASSES", 1)
+    with pytest.raises(RuntimeError, match="not settled"):
+        demand.fit_demand_factors(spark, awkward)
 
 
 def test_no_history_gives_no_multipliers(spark, empty):
