@@ -16,7 +16,12 @@ from shelfcast.session import build_session
 from shelfcast.sources import stages
 from shelfcast.sources.published import Outputs
 
-PAGES = {"overview": reports.overview_page, "forecasts": reports.forecasts_page, "allocation": reports.allocation_page}
+PAGES = {
+    "overview": reports.overview_page,
+    "forecasts": reports.forecasts_page,
+    "allocation": reports.allocation_page,
+    "scorecard": reports.scorecard_page,
+}
 REMAINING = "remaining"
 CELL_WIDTH = 40
 

@@ -1,32 +1,23 @@
-"""Squared-error boosted trees on MLlib, set up to need few passes and to be repeatable."""
+"""Squared-error boosted trees on MLlib, set up to be repeatable."""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.ml import Estimator, PipelineModel
-from pyspark.ml.feature import SQLTransformer, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from shelfcast.defaults import LABEL, MODEL_INPUTS, MODEL_SEED
 from shelfcast.operators.sizes import partitions_for
 from shelfcast.sources.scratch import freeze
 
-# Above this many examples, one in ten is held back, and boosting ends with the first tree that lowers
-# their error by less than this share. A stall among the first few trees is taken for chance.
-EARLY_STOPPING_ROWS = 1_000
-HELD_BACK_ONE_IN = 10
-STOPPING_TOLERANCE = 1e-4
-FEWEST_TREES = 20
-
 # Each tree lengthens the lineage that every task has to load, until a checkpoint cuts it.
 TREES_PER_CHECKPOINT = 5
 
-# What a leaf's value is a multiple of: a series' recent level, kept positive, or simply one unit.
-RECENT_LEVEL = "greatest(rolling_7, 0D) + 1D"
-ONE_UNIT = "1D"
+LAID_OUT_COLUMNS = ["features", LABEL]
 
 
 def assembler(inputs: Sequence[str] = MODEL_INPUTS) -> VectorAssembler:
@@ -34,13 +25,17 @@ def assembler(inputs: Sequence[str] = MODEL_INPUTS) -> VectorAssembler:
     return VectorAssembler(inputCols=list(inputs), outputCol="features")
 
 
-class BoostedTrees(Estimator):
-    """Fits up to ``trees`` trees to examples that have a unique ``id``. There must be at least one.
+def lay_out(examples: DataFrame, inputs: Sequence[str] = MODEL_INPUTS) -> DataFrame:
+    """Store examples for any number of fits, placed by their unique ``id`` alone.
 
-    Weekdays and promotions scale demand rather than add to it, so leaves predict multiples of ``unit``.
-    Weighting each example by the square of its unit keeps the loss the plain squared error of the units
-    sold. That reaches a lower error than leaves in units do, in fewer passes over the data.
+    MLlib picks its bins from a sample, which depends on where the rows lie.
     """
+    placed = examples.repartition(partitions_for(examples.count()), "id").sortWithinPartitions("id")
+    return freeze(assembler(inputs).transform(placed).select(*LAID_OUT_COLUMNS))
+
+
+class BoostedTrees(Estimator):
+    """Fits exactly ``trees`` trees to the units sold of all examples, which may have been laid out already."""
 
     def __init__(
         self,
@@ -51,12 +46,9 @@ class BoostedTrees(Estimator):
         bins: int = 255,
         seed: int = MODEL_SEED,
         inputs: Sequence[str] = MODEL_INPUTS,
-        unit: str = RECENT_LEVEL,
-        stop_early: bool = True,
     ):
         super().__init__()
-        self.inputs, self.unit = tuple(inputs), unit
-        self.stop_early = stop_early and trees > FEWEST_TREES
+        self.inputs = tuple(inputs)
         self.settings = {
             "maxIter": trees,
             "maxDepth": depth,
@@ -65,42 +57,18 @@ class BoostedTrees(Estimator):
             "minInstancesPerNode": leaf_rows,
             "maxBins": bins,
             "seed": seed,
+            "checkpointInterval": TREES_PER_CHECKPOINT,
         }
 
     def _fit(self, dataset: DataFrame) -> PipelineModel:
-        rows, largest = dataset.agg(F.count("*"), F.max(F.abs(F.col(LABEL).cast("double")))).first()
-        regressor = GBTRegressor(
-            lossType="squared",
-            weightCol="weight",
-            predictionCol="multiple",
-            checkpointInterval=TREES_PER_CHECKPOINT,
-            **self.settings,
-        )
-        train = self._lay_out(dataset, rows)
-        if self.stop_early and rows > EARLY_STOPPING_ROWS:
-            stopping = {regressor.validationIndicatorCol: "held_back", regressor.validationTol: STOPPING_TOLERANCE}
-            trees = regressor.fit(train, stopping)
-            if trees.getNumTrees < FEWEST_TREES:
-                trees = regressor.fit(train, {regressor.maxIter: FEWEST_TREES})
-        else:
-            trees = regressor.fit(train)
-
-        # A multiple learned on a small series must not blow a large one up beyond anything ever sold.
-        prediction = f"greatest(-{largest}D, least({largest}D, multiple * ({self.unit})))"
-        in_units = SQLTransformer(statement=f"SELECT *, {prediction} AS prediction FROM __THIS__")
-        return PipelineModel([assembler(self.inputs), trees, in_units])
-
-    def _lay_out(self, examples: DataFrame, rows: int) -> DataFrame:
-        """Place the examples by id alone. MLlib picks its bins from a sample, which depends on their places."""
-        partitions = partitions_for(rows)
-        unit = F.expr(self.unit)
-        held_back = F.pmod(F.xxhash64("id", F.lit(self.settings["seed"])), F.lit(HELD_BACK_ONE_IN)) == 0
-        packed = assembler(self.inputs).transform(examples.repartition(partitions, "id").sortWithinPartitions("id"))
-        return freeze(
-            packed.select(
-                "features",
-                (F.col(LABEL) / unit).alias("label"),
-                (unit * unit).alias("weight"),
-                held_back.alias("held_back"),
-            )
-        )
+        train = dataset if dataset.columns == LAID_OUT_COLUMNS else lay_out(dataset, self.inputs)
+        trees = GBTRegressor(labelCol=LABEL, lossType="squared", **self.settings).fit(train)
+        return PipelineModel([assembler(self.inputs), trees])
+
+
+def errors_by_round(model: PipelineModel, train: DataFrame, validation: DataFrame) -> list[tuple[float, float]]:
+    """The train RMSE and the validation MAE after each tree, from one pass over either set."""
+    packer, trees = model.stages
+    squared = trees.evaluateEachIteration(packer.transform(train), "squared")
+    absolute = trees.evaluateEachIteration(packer.transform(validation), "absolute")
+    return list(zip(map(math.sqrt, squared), absolute, strict=True))

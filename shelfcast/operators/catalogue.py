@@ -87,12 +87,13 @@ def unresolved(rows: DataFrame, stores: DataFrame, products: DataFrame) -> DataF
     return with_ids(rows, stores, products).where(F.col("reasons") != "").drop("store_id", "product_id")
 
 
-def with_store_ids(updates: DataFrame, stores: DataFrame) -> DataFrame:
-    """Give the updates that announce a new store the next free ids, in update order."""
-    for_listed = updates.where(F.col("store_id").isNotNull())
-    first_free = next_id(stores.select("id").union(for_listed.select("store_id")))
-    for_new = updates.where(F.isnull("store_id")).drop("store_id")
-    return for_listed.unionByName(number_rows(for_new, ["update_id"], "store_id", start=first_free))
+def with_new_ids(updates: DataFrame, catalogue: DataFrame, kind: str) -> DataFrame:
+    """Give the updates that announce a new store or product the next free ids, in update order."""
+    key = f"{kind}_id"
+    for_listed = updates.where(F.col(key).isNotNull())
+    first_free = next_id(catalogue.select("id").union(for_listed.select(key)))
+    for_new = updates.where(F.isnull(key)).drop(key)
+    return for_listed.unionByName(number_rows(for_new, ["update_id"], key, start=first_free))
 
 
 def apply_store_updates(stores: DataFrame, updates: DataFrame) -> DataFrame:
@@ -103,11 +104,44 @@ def apply_store_updates(stores: DataFrame, updates: DataFrame) -> DataFrame:
 
 def store_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     """The stores of ``after``, each marked as added, renamed or kept."""
-    old_name = F.col("old_name")
-    outcome = F.when(old_name.isNull(), "added").when(old_name != F.col("name"), "renamed").otherwise("kept")
-    return after.join(before.withColumnRenamed("name", "old_name"), "id", "left").select(
-        "id", "name", outcome.alias("outcome")
+    return _changes(before, after, "name", "renamed")
+
+
+def with_update_faults(updates: DataFrame, products: DataFrame) -> DataFrame:
+    """Add the ``reasons`` why a product update cannot be applied."""
+    is_new = F.isnull("product_id")
+    faults = reasons(
+        {
+            "unknown_product": ~is_new & F.isnull("is_listed"),
+            "no_name": is_new & F.isnull("name"),
+            "no_category": is_new & F.isnull("category"),
+            "no_stock": F.isnull("warehouse_stock"),
+        }
+    )
+    listed = keyed(products, "product").withColumn("is_listed", F.lit(True))
+    return updates.join(listed, "product_id", "left").select(*updates.columns, faults.alias("reasons"))
+
+
+def apply_product_updates(products: DataFrame, updates: DataFrame) -> DataFrame:
+    """The product list with each product's newest stock. Only a new product takes its update's name and category."""
+    newest = updates.groupBy(F.col("product_id").alias("id")).agg(
+        F.max_by(F.struct("name", "category", "warehouse_stock"), "update_id").alias("newest")
     )
+    texts = (F.coalesce(name, f"newest.{name}").alias(name) for name in ("name", "category"))
+    stock = F.coalesce("newest.warehouse_stock", "warehouse_stock").alias("warehouse_stock")
+    return products.join(newest, "id", "full").select("id", *texts, stock)
+
+
+def product_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The products of ``after``, each marked as added, restocked or kept."""
+    return _changes(before, after, "warehouse_stock", "restocked")
+
+
+def _changes(before: DataFrame, after: DataFrame, column: str, changed: str) -> DataFrame:
+    old = F.col("old_value")
+    outcome = F.when(old.isNull(), "added").when(old != F.col(column), changed).otherwise("kept")
+    compared = after.join(before.select("id", F.col(column).alias("old_value")), "id", "left")
+    return compared.select(*after.columns, outcome.alias("outcome"))
 
 
 def entries(stores: DataFrame, products: DataFrame) -> DataFrame:

@@ -16,8 +16,9 @@ from shelfcast.defaults import HORIZON_DAYS, LABEL, LAGS, ROLLING_WIDTH, SERIES
 from shelfcast.functions.dates import calendar_parts, days_after
 from shelfcast.functions.numbers import whole_units
 from shelfcast.operators.catalogue import only_known, with_names
-from shelfcast.operators.features import PAST_INPUTS, WARM_UP_ROWS, latest_rows
+from shelfcast.operators.features import WARM_UP_ROWS, latest_rows
 from shelfcast.operators.joins import grid
+from shelfcast.operators.selection import predict
 from shelfcast.operators.series import by_day, last_days
 from shelfcast.sources.scratch import pin
 
@@ -51,12 +52,22 @@ def series_state(sales: DataFrame, lags: Sequence[int] = LAGS, width: int = ROLL
     ``last_day`` is the date of the last example of any series, and ``recent_units`` maps the examples'
     days in reach of the lags to their units. The history is reduced before each shuffle, never sorted whole.
     """
-    warm_up = max([*lags, width])
+    return _state(sales, max(lags), width, warm_up=max([*lags, width]))
+
+
+def state_of_examples(examples: DataFrame, lags: Sequence[int] = LAGS, width: int = ROLLING_WIDTH) -> DataFrame:
+    """``series_state`` from stored examples, without going back to the sales. They lack the warm-up already."""
+    return _state(examples, max(lags), width, warm_up=0)
+
+
+def _state(sales: DataFrame, reach: int, width: int, warm_up: int) -> DataFrame:
     levels = pin(recent_levels(sales, width, warm_up))
     last_day = F.lit(levels.agg(F.max("last_date")).first()[0]).cast("date")
-    out_of_reach = F.date_sub(last_day, max(lags))
+    out_of_reach = F.date_sub(last_day, reach)
+    # Older rows are read only to count the warm-up.
+    needed = sales if warm_up else sales.where(F.col("sale_date") > out_of_reach)
     recent = (
-        sales.groupBy(*SERIES, F.greatest("sale_date", out_of_reach).alias("sale_date"))
+        needed.groupBy(*SERIES, F.greatest("sale_date", out_of_reach).alias("sale_date"))
         .agg(F.count("*").alias("entries"), F.max_by(LABEL, "id").alias(LABEL))
         .withColumn("rows_so_far", F.sum("entries").over(by_day()))
         .where((F.col("sale_date") > out_of_reach) & (F.col("rows_so_far") > warm_up))
@@ -93,15 +104,16 @@ def for_all_pairs(state: DataFrame) -> DataFrame:
 
 
 def forecast(
-    model: Transformer, state: DataFrame, stores: DataFrame, products: DataFrame, days: int = HORIZON_DAYS
+    model: Transformer | None, state: DataFrame, stores: DataFrame, products: DataFrame, days: int = HORIZON_DAYS
 ) -> DataFrame:
     """The forecast as it is published: all pairs, with names, in whole units. Unsold pairs get null."""
-    inputs = future_inputs(with_names(for_all_pairs(state), stores, products), days)
-    # Models cannot take nulls, so unsold pairs are scored on zeros and their result is discarded.
-    marked = inputs.withColumn("has_history", F.col(PAST_INPUTS[-1]).isNotNull())
-    scored = model.transform(marked.fillna(0.0, PAST_INPUTS))
-    predicted = F.when(F.col("has_history"), whole_units("prediction"))
-    return scored.select(*FORECAST_KEY, "store_name", "product_name", predicted.alias("predicted_units"))
+    scored = predict(model, future_inputs(with_names(state, stores, products), days))
+    unsold = with_names(for_all_pairs(state).where(F.isnull("recent_level")), stores, products)
+    named_day = [*FORECAST_KEY, "store_name", "product_name"]
+    return scored.select(*named_day, whole_units("prediction").alias("predicted_units")).unionByName(
+        unsold.withColumn("forecast_date", F.explode(days_after("last_day", days))).select(*named_day),
+        allowMissingColumns=True,
+    )
 
 
 def repeat_last_week(sales: DataFrame, stores: DataFrame, products: DataFrame) -> DataFrame:

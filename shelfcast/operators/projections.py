@@ -16,9 +16,12 @@ from shelfcast.operators.groups import Groups
 from shelfcast.operators.horizon import future_inputs
 from shelfcast.operators.joins import look_up
 from shelfcast.operators.ridge import RidgeModel
+from shelfcast.operators.selection import predict
 from shelfcast.operators.series import last_days
 from shelfcast.sources.scratch import pin
 
+FED_FORWARD_SCHEMA = "store_id BIGINT, product_id BIGINT, forecast_date DATE, horizon INT, prediction DOUBLE"
+
 
 def feed_forward(sales: DataFrame, model: RidgeModel, days: int = 4 * HORIZON_DAYS) -> DataFrame:
     """Extend the series that sold on the last date, using each prediction as history for the next.
@@ -97,7 +100,7 @@ def half_widths(calibration: DataFrame, percent: int = 90) -> DataFrame:
     return ranked.join(wanted, ["product_id", "place"], "semi").select("product_id", "half_width")
 
 
-def promotion_scenarios(state: DataFrame, model: Transformer, days: int = HORIZON_DAYS) -> DataFrame:
+def promotion_scenarios(state: DataFrame, model: Transformer | None, days: int = HORIZON_DAYS) -> DataFrame:
     """Each series' predicted total for the coming days without a promotion and with one."""
     both_ways = future_inputs(state, days).withColumn("promo", F.explode(F.lit([0, 1])))
 
@@ -105,7 +108,7 @@ def promotion_scenarios(state: DataFrame, model: Transformer, days: int = HORIZO
         return F.sum(F.when(F.col("promo") == promo, F.col("prediction")))
 
     return (
-        model.transform(both_ways)
+        predict(model, both_ways)
         .groupBy(*SERIES)
         .agg(
             (F.max(f"rolling_{ROLLING_WIDTH}") * days).alias("recent_units"),

@@ -3,30 +3,36 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import cache, partial
 
 from pyspark import inheritable_thread_target
 from pyspark.ml import Estimator, Transformer
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.functions.errors import mae, naive_mae, residual, rmse
-from shelfcast.operators.boosting import BoostedTrees
+from shelfcast.operators.boosting import BoostedTrees, lay_out
 from shelfcast.operators.ridge import Ridge, RidgeModel
 from shelfcast.operators.splitting import Split
 from shelfcast.sources.inputs import local_frame
+from shelfcast.sources.scratch import temporary
 from shelfcast.sources.tables import LEADERBOARD
 
 # Estimators by name, in order of preference. Their models must add a ``prediction`` column.
 Candidates = Mapping[str, Estimator]
 
-PARALLEL_FITS = 8
+PARALLEL_TRAIN_SETS = 6
+
+
+def boosted_candidates() -> dict[str, BoostedTrees]:
+    return {"gbm_default": BoostedTrees(), "gbm_deeper": BoostedTrees(trees=300, depth=6)}
 
 
 def standard_candidates() -> dict[str, Estimator]:
-    return {"ridge_linear": Ridge(), "gbm_default": BoostedTrees(), "gbm_deeper": BoostedTrees(trees=300, depth=6)}
+    return {"ridge_linear": Ridge(), **boosted_candidates()}
 
 
 def same_day_last_week() -> RidgeModel:
@@ -34,36 +40,50 @@ def same_day_last_week() -> RidgeModel:
     return RidgeModel(["lag_7"], [0.0, 1.0])
 
 
-def fit_all(fits: Sequence[tuple[Estimator, DataFrame]]) -> list[Transformer]:
-    """Fit estimators side by side, since one leaves the cluster idle between its many short jobs.
+def fit_candidates(candidates: Candidates, train: DataFrame) -> dict[str, Transformer]:
+    """Fit all candidates to ``train``. Without rows there is nothing to learn, and so there are no models."""
+    if not candidates or train.isEmpty():
+        return {}
+    with temporary(train.sparkSession):
+        laid_out = cache(partial(lay_out, train))
+        fits = [
+            partial(estimator.fit, laid_out(estimator.inputs) if isinstance(estimator, BoostedTrees) else train)
+            for estimator in candidates.values()
+        ]
+        return dict(zip(candidates, _side_by_side(train.sparkSession, fits, len(fits)), strict=True))
+
+
+def fit_to_each(candidates: Candidates, trains: Sequence[DataFrame]) -> list[dict[str, Transformer]]:
+    fits = [partial(fit_candidates, candidates, train) for train in trains]
+    return _side_by_side(trains[0].sparkSession, fits, PARALLEL_TRAIN_SETS) if trains else []
+
 
-    With no rows there is nothing to learn, and the benchmark stands in.
-    """
-    if not fits:
-        return []
+def fit_one(estimator: Estimator, train: DataFrame) -> Transformer | None:
+    return fit_candidates({"only": estimator}, train).get("only")
 
-    @inheritable_thread_target(fits[0][1].sparkSession)
-    def fit(estimator: Estimator, rows: DataFrame) -> Transformer:
-        return same_day_last_week() if rows.isEmpty() else estimator.fit(rows)
 
-    with ThreadPoolExecutor(PARALLEL_FITS) as pool:
-        return list(pool.map(fit, *zip(*fits, strict=True)))
+def _side_by_side(spark: SparkSession, fits: Sequence[Callable], at_once: int) -> list:
+    """Run fits in threads, since one alone leaves the cluster idle between its many short jobs."""
+    with ThreadPoolExecutor(at_once) as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(fit)) for fit in fits]
+        return [fit.result() for fit in started]
 
 
-def fit_one(estimator: Estimator, rows: DataFrame) -> Transformer:
-    return fit_all([(estimator, rows)])[0]
+def predict(model: Transformer | None, rows: DataFrame) -> DataFrame:
+    """Add the ``prediction``, which is null where no model could be fitted."""
+    return rows.withColumn("prediction", F.lit(None).cast("double")) if model is None else model.transform(rows)
 
 
-def with_predictions(rows: DataFrame, models: Mapping[str, Transformer]) -> DataFrame:
+def with_predictions(rows: DataFrame, models: Mapping[str, Transformer | None]) -> DataFrame:
     """Add a column per model, under its name, so that one pass scores them all."""
     for name, model in models.items():
-        rows = model.transform(rows).select(*rows.columns, F.col("prediction").alias(name))
+        rows = predict(model, rows).select(*rows.columns, F.col("prediction").alias(name))
     return rows
 
 
 @dataclass(frozen=True)
 class Selection:
-    """The fitted candidates and their validation errors, which are None without validation examples."""
+    """The fitted candidates and their validation errors, which are None without examples or a fit."""
 
     split: Split
     models: Mapping[str, Transformer]
@@ -71,14 +91,14 @@ class Selection:
     naive_mae: float | None
 
     @property
-    def champion(self) -> str:
-        """The name with the lowest error. The first wins a tie, and the benchmark does not compete."""
+    def champion(self) -> str | None:
+        """The fitted candidate with the lowest error. The first wins a tie, and the benchmark does not compete."""
         errors = self.validation_maes
-        return min(errors, key=lambda name: math.inf if errors[name] is None else errors[name])
+        return min(self.models, key=lambda name: math.inf if errors[name] is None else errors[name], default=None)
 
     @property
-    def model(self) -> Transformer:
-        return self.models[self.champion]
+    def model(self) -> Transformer | None:
+        return self.models.get(self.champion)
 
     def leaderboard(self) -> DataFrame:
         rows = [
@@ -91,10 +111,10 @@ class Selection:
         return holdout_errors(self.champion, self.model, self.split)
 
 
-def holdout_errors(name: str, model: Transformer, split: Split) -> DataFrame:
+def holdout_errors(name: str | None, model: Transformer | None, split: Split) -> DataFrame:
     """A model's errors on test to two places, beside the benchmark's."""
-    return model.transform(split.test).agg(
-        F.lit(name).alias("champion"),
+    return predict(model, split.test).agg(
+        F.lit(name).cast("string").alias("champion"),
         F.count("*").alias("test_rows"),
         F.bround(mae(residual()), 2).alias("mae"),
         F.bround(rmse(residual()), 2).alias("rmse"),
@@ -104,8 +124,7 @@ def holdout_errors(name: str, model: Transformer, split: Split) -> DataFrame:
 
 def select_model(split: Split, candidates: Candidates | None = None) -> Selection:
     candidates = candidates or standard_candidates()
-    fitted = fit_all([(estimator, split.train) for estimator in candidates.values()])
-    models = dict(zip(candidates, fitted, strict=True))
-    scored = with_predictions(split.validation, models)
-    *errors, benchmark = scored.agg(*(mae(residual(name)) for name in models), naive_mae()).first()
-    return Selection(split, models, dict(zip(models, errors, strict=True)), benchmark)
+    models = fit_candidates(candidates, split.train)
+    scored = with_predictions(split.validation, {name: models.get(name) for name in candidates})
+    *errors, benchmark = scored.agg(*(mae(residual(name)) for name in candidates), naive_mae()).first()
+    return Selection(split, models, dict(zip(candidates, errors, strict=True)), benchmark)

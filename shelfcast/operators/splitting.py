@@ -60,9 +60,10 @@ class Split:
 def split_by_time(examples: DataFrame, points: Sequence[float] = SPLIT_POINTS) -> Split:
     """Cut the ``n`` examples after ``int(n * point)`` rows, without sorting them.
 
-    Counts per day locate the two days on which the cuts fall, and only those days are ranked.
+    Counts per day locate the two days on which the cuts fall, and only those days are ranked. Each stored
+    file is in date order, so that a filter on dates skips most of its pages.
     """
-    examples = pin(examples)
+    examples = pin(examples.sortWithinPartitions("sale_date"))
     days = sorted(examples.groupBy("sale_date").count().collect())
     count = sum(rows for _, rows in days)
     train_end, validation_end = (int(count * point) for point in points)

@@ -141,9 +141,12 @@ def fulfilment_summary(spark: SparkSession, source: str, shelf_capacity: int = S
 def allocation_gain(
     spark: SparkSession, source: str, output: str | None = None, shelf_capacity: int = SHELF_CAPACITY
 ) -> DataFrame:
-    """Publish the summary, and report how many more units the best plan fulfils than the even split."""
+    """Publish the summary, and report how many more units the best plan fulfils than the even split.
+
+    Published allocations are not the plan behind this summary, so they are marked as stale.
+    """
     with Outputs(spark, output).publish() as publication:
-        summary = publication.replace(SUMMARY, fulfilment_summary(spark, source, shelf_capacity))
+        summary = stages.replace_alone(publication, SUMMARY, fulfilment_summary(spark, source, shelf_capacity))
     return allocation.with_gain(summary.drop("upper_bound", "status"))
 
 

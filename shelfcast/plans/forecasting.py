@@ -7,21 +7,25 @@ next 15% and tested on the rest.
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping
 
 from pyspark.ml import Estimator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.defaults import LABEL, RIDGE_PENALTY, SERIES
-from shelfcast.functions.errors import mae, naive_mae, residual
+from shelfcast.functions.errors import mae, naive_mae, residual, rmse
 from shelfcast.functions.numbers import whole_units
-from shelfcast.operators import features, horizon, projections
-from shelfcast.operators.boosting import ONE_UNIT, BoostedTrees
+from shelfcast.operators import accuracy, features, horizon, projections
+from shelfcast.operators.boosting import BoostedTrees, errors_by_round
 from shelfcast.operators.joins import look_up
 from shelfcast.operators.ridge import Ridge, RidgeModel
 from shelfcast.operators.selection import (
     Candidates,
+    boosted_candidates,
+    fit_candidates,
     fit_one,
+    predict,
     same_day_last_week,
     select_model,
     standard_candidates,
@@ -55,13 +59,30 @@ def publish_champion_forecast(
     split = split_by_time(features.examples(sales))
     selection = select_model(split, candidates)
     log.info("validation MAE: %s; same day last week: %s", selection.validation_maes, selection.naive_mae)
-    state = horizon.series_state(sales)
+    state = horizon.state_of_examples(split.examples)
     forecasts = publish_forecast(publication, horizon.forecast(selection.model, state, stores, products))
     publication.replace(LEADERBOARD, selection.leaderboard())
     publication.replace(METRICS, selection.test_metrics())
     return forecasts
 
 
+def publish_planner_forecast(
+    publication: Publication, planned: DataFrame, sales: DataFrame, stores: DataFrame, products: DataFrame
+) -> None:
+    """Publish the planners' complete and certainly named rows, with their errors on the days that have sales."""
+    usable = pin(accuracy.scorable_forecasts(planned, stores, products))
+    publish_forecast(publication, usable.withColumnRenamed("sale_date", "forecast_date"))
+    error = residual("predicted_units")
+    metrics = accuracy.with_actuals(usable, sales).agg(
+        F.lit("planners").alias("champion"),
+        F.count("*").alias("test_rows"),
+        F.bround(mae(error), 2).alias("mae"),
+        F.bround(rmse(error), 2).alias("rmse"),
+        F.lit(None).alias("naive_mae"),
+    )
+    publication.replace(METRICS, metrics)
+
+
 def forecast_next_week(
     spark: SparkSession, source: str, output: str | None = None, candidates: Candidates | None = None
 ) -> DataFrame:
@@ -102,18 +123,32 @@ def ridge_linear(spark: SparkSession, source: str, penalty: float = RIDGE_PENALT
 
 
 def gbm_default(spark: SparkSession, source: str) -> DataFrame:
-    """Fit the standard boosted model, of up to 100 trees, and predict the validation period."""
+    """Fit the standard boosted model, of 100 trees, and predict the validation period."""
     return _predict_validation(spark, source, standard_candidates()["gbm_default"])
 
 
 def gbm_deeper(spark: SparkSession, source: str) -> DataFrame:
-    """Fit the larger boosted model, of up to 300 trees of depth 6, and predict the validation period."""
+    """Fit the larger boosted model, of 300 trees of depth 6, and predict the validation period."""
     return _predict_validation(spark, source, standard_candidates()["gbm_deeper"])
 
 
 def _predict_validation(spark: SparkSession, source: str, estimator: Estimator) -> DataFrame:
     split = read_split(spark, source)
-    return fit_one(estimator, split.train).transform(split.validation).select("id", LABEL, "lag_7", "prediction")
+    return predict(fit_one(estimator, split.train), split.validation).select("id", LABEL, "lag_7", "prediction")
+
+
+def boosting_curve(spark: SparkSession, source: str, candidates: Mapping[str, BoostedTrees] | None = None) -> DataFrame:
+    """Trace both boosted models' errors tree by tree, to show whether the larger one earns its size or overfits."""
+    split = read_split(spark, source)
+    models = fit_candidates(candidates or boosted_candidates(), split.train) if split.validation_rows else {}
+    (benchmark,) = split.validation.agg(naive_mae()).first()
+    rows = [
+        (name, round_no, *errors, benchmark)
+        for name, model in models.items()
+        for round_no, errors in enumerate(errors_by_round(model, split.train, split.validation), 1)
+    ]
+    schema = "model STRING, round_no INT, train_rmse DOUBLE, validation_mae DOUBLE, naive_mae DOUBLE"
+    return local_frame(spark, rows, schema)
 
 
 def select_champion(spark: SparkSession, source: str, candidates: Candidates | None = None) -> DataFrame:
@@ -124,10 +159,14 @@ def select_champion(spark: SparkSession, source: str, candidates: Candidates | N
 def holdout_metrics(
     spark: SparkSession, source: str, output: str | None = None, candidates: Candidates | None = None
 ) -> DataFrame:
-    """Score the chosen model once on the untouched test period, and publish its errors."""
+    """Score the chosen model once on the untouched test period, and publish its errors.
+
+    Published forecasts did not come from this fit, so they are marked as stale.
+    """
     selection = select_model(read_split(spark, source), candidates)
     with Outputs(spark, output).publish() as publication:
-        return publication.replace(METRICS, selection.test_metrics())
+        publication.replace(LEADERBOARD, selection.leaderboard())
+        return stages.replace_alone(publication, METRICS, selection.test_metrics())
 
 
 def refit_champion(spark: SparkSession, source: str, candidates: Candidates | None = None) -> DataFrame:
@@ -135,9 +174,9 @@ def refit_champion(spark: SparkSession, source: str, candidates: Candidates | No
     candidates = candidates or standard_candidates()
     split = read_split(spark, source)
     selection = select_model(split, candidates)
-    refitted = fit_one(candidates[selection.champion], split.train_and_validation)
+    refitted = fit_one(candidates[selection.champion], split.train_and_validation) if selection.champion else None
     return with_predictions(split.test, {"before": selection.model, "after": refitted}).agg(
-        F.lit(selection.champion).alias("champion"),
+        F.lit(selection.champion).cast("string").alias("champion"),
         F.lit(split.train_rows + split.validation_rows).cast("bigint").alias("refit_rows"),
         F.count("*").alias("test_rows"),
         mae(residual("before")).alias("mae_before"),
@@ -149,11 +188,11 @@ def refit_champion(spark: SparkSession, source: str, candidates: Candidates | No
 def score_horizon(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Save a fitted linear model, load it again and predict all seven coming days at once."""
     split = read_split(spark, source)
-    outputs = Outputs(spark, output)
-    with outputs.publish() as publication:
-        save_model(publication, LINEAR_MODEL, fit_one(Ridge(), split.train))
-    model = load_model(outputs.snapshot(), LINEAR_MODEL)
-    scored = model.transform(horizon.future_inputs(read_series_state(spark, source)))
+    if model := fit_one(Ridge(), split.train):
+        with Outputs(spark, output).publish() as publication:
+            save_model(publication, LINEAR_MODEL, model)
+        model = load_model(publication, LINEAR_MODEL)
+    scored = predict(model, horizon.future_inputs(horizon.state_of_examples(split.examples)))
     return scored.select(*horizon.FORECAST_KEY, "prediction", whole_units("prediction").alias("predicted_units"))
 
 
@@ -171,19 +210,17 @@ def prediction_intervals(spark: SparkSession, source: str, percent: int = 90) ->
 
 
 def promo_scenario_forecast(spark: SparkSession, source: str, estimator: Estimator | None = None) -> DataFrame:
-    """Forecast next week without and with a promotion, from boosted trees fitted on all examples.
-
-    Promotions are rare, so these trees do not stop early. Their leaves are in units, because multiples of
-    the recent level can miss the effect of promotions in a small chain.
-    """
-    estimator = estimator or BoostedTrees(unit=ONE_UNIT, stop_early=False)
-    model = fit_one(estimator, pin(read_examples(spark, source)))
-    return projections.promotion_scenarios(read_series_state(spark, source), model)
+    """Forecast next week without and with a promotion, from boosted trees fitted on all examples."""
+    examples = pin(read_examples(spark, source).sortWithinPartitions("sale_date"))
+    model = fit_one(estimator or BoostedTrees(), examples)
+    return projections.promotion_scenarios(horizon.state_of_examples(examples), model)
 
 
 def recursive_forecast(spark: SparkSession, source: str, days: int = 28) -> DataFrame:
     """Extend the linear forecast to four weeks by feeding each prediction into the following days' inputs."""
     model = fit_one(Ridge(), read_split(spark, source).train)
+    if model is None:
+        return local_frame(spark, [], projections.FED_FORWARD_SCHEMA)
     return projections.feed_forward(read(spark, source, DAILY_SALES), model, days)
 
 

@@ -6,32 +6,35 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.defaults import SERIES, SERIES_DAY, SERIES_ORDER
-from shelfcast.operators import archives, catalogue, tills, uploads
+from shelfcast.operators import archives, catalogue, features, tills, uploads
 from shelfcast.operators.constraints import require_constraints
+from shelfcast.operators.entries import ARCHIVE, HISTORY, UPLOAD, as_entries, merge_outcome
 from shelfcast.operators.joins import overall
 from shelfcast.operators.ordering import number_rows
 from shelfcast.operators.reports import load_check
+from shelfcast.operators.series import by_day
 from shelfcast.operators.sizes import shuffle_partitions
 from shelfcast.plans.common import read_catalogue
+from shelfcast.plans.history import add_sales, merge_sales, replace_sales, take_history
 from shelfcast.sources import csv_files, stages, tables
 from shelfcast.sources.inputs import read
-from shelfcast.sources.published import Outputs, Publication, parts_of
+from shelfcast.sources.published import Outputs, Publication
 from shelfcast.sources.scratch import pin
-from shelfcast.sources.tables import DAILY_SALES, PRODUCTS, SALES, SALES_BY_DAY, SALES_UPLOADS, STORES
+from shelfcast.sources.tables import DAILY_SALES, PRODUCTS, SALES, SALES_ENTRIES, SALES_UPLOADS, STORES
 
-# A stream starts the table of days with uploads alone. This note says that the history has joined them.
-_DAYS_HOLD_HISTORY = "days_hold_history"
+_CSV_LINE = ["file_name", "line_no"]
 
 
-def load(publication: Publication, stores: DataFrame, products: DataFrame, sales: DataFrame) -> None:
+def load(
+    publication: Publication, stores: DataFrame, products: DataFrame, sales: DataFrame, origin: str = HISTORY
+) -> None:
     """Check the three tables that everything else is computed from, and replace the stored ones."""
-    loaded = {STORES: stores, PRODUCTS: products, SALES: sales}
-    require_constraints(loaded)
-    for table, rows in loaded.items():
-        publication.replace(table, rows)
+    require_constraints({STORES: stores, PRODUCTS: products, SALES: sales})
+    publication.replace(STORES, stores)
+    publication.replace(PRODUCTS, products)
+    replace_sales(publication, as_entries(sales, origin))
     # These describe the tables that have just been replaced.
-    publication.withdraw(SALES_BY_DAY, tables.LOADED_UPLOADS, tables.APPLIED_STORE_UPDATES)
-    publication.notes.pop(_DAYS_HOLD_HISTORY, None)
+    publication.withdraw(tables.LOADED_UPLOADS, tables.APPLIED_STORE_UPDATES, tables.APPLIED_PRODUCT_UPDATES)
     stages.finish(publication, stages.LOAD)
 
 
@@ -60,7 +63,7 @@ def load_sales_tables(spark: SparkSession, source: str, output: str | None = Non
     sent = read(spark, source, SALES_UPLOADS)
     sales = uploads.with_sale_ids(uploads.valid_uploads(sent))
     with Outputs(spark, output).publish() as publication:
-        load(publication, *read_catalogue(spark, source), sales)
+        load(publication, *read_catalogue(spark, source), sales, UPLOAD)
         publication.replace(tables.LOADED_UPLOADS, sales)
         publication.replace(tables.REFUSED_UPLOADS, uploads.refused_uploads(sent))
     return load_check(publication.read(SALES))
@@ -78,19 +81,18 @@ def append_sales(spark: SparkSession, source: str, output: str | None = None) ->
     """Append the valid uploads to the stored sales under new ids, and return their rows as stored.
 
     The stored table starts as the history. A ledger of loaded uploads is published with the rows, so a
-    retry, or a batch that overlaps an earlier one, adds nothing twice.
+    retry, or a batch that overlaps an earlier one, adds nothing twice. Once the history has been merged to
+    one row per day, an upload for a stored day corrects it instead of joining it.
     """
     sent = read(spark, source, SALES_UPLOADS)
     valid = uploads.valid_uploads(sent)
     with Outputs(spark, output).publish() as publication:
-        if not publication.has(SALES):
-            publication.replace(SALES, read(spark, source, DAILY_SALES))
+        history = take_history(publication, source)
         unseen = valid.join(publication.read(tables.LOADED_UPLOADS), "upload_id", "anti")
-        appended = uploads.with_sale_ids(unseen, uploads.next_id(publication.read(SALES)))
+        appended = uploads.with_sale_ids(unseen, uploads.next_id(publication.read(SALES_ENTRIES).union(history)))
+        add_sales(publication, history, as_entries(appended, UPLOAD))
         if not appended.isEmpty():
-            publication.append(SALES, appended)
             publication.append(tables.LOADED_UPLOADS, appended)
-            stages.outdate_after(publication, stages.LOAD)
         _quarantine(publication, sent)
 
     sales, ledger = publication.read(SALES), publication.read(tables.LOADED_UPLOADS)
@@ -104,26 +106,40 @@ def append_sales(spark: SparkSession, source: str, output: str | None = None) ->
 def upsert_sales(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Merge new days, late days and corrections into the history, leaving one row per store, product and day.
 
-    Only the months that have uploads are rewritten, and merging the same uploads again changes nothing.
+    Only the days that have uploads are rewritten, and merging the same uploads again changes nothing.
     """
-    sent = read(spark, source, SALES_UPLOADS)
     with Outputs(spark, output).publish() as publication:
-        if not publication.notes.get(_DAYS_HOLD_HISTORY):
-            history = uploads.history_by_day(read(spark, source, DAILY_SALES))
-            streamed = uploads.uploaded_days(publication.read(SALES_BY_DAY))
-            publication.replace(SALES_BY_DAY, uploads.merge_uploads(history, streamed))
-            publication.notes[_DAYS_HOLD_HISTORY] = True
-        merge_into_days(publication, uploads.valid_deliveries(sent))
-        _quarantine(publication, sent)
-    merged = publication.read(SALES_BY_DAY)
-    return merged.select(*SERIES_DAY, "units_sold", "promo", uploads.merge_outcome().alias("outcome"))
+        merge_sales(publication, take_history(publication, source), _accept_uploads(publication, source))
+    return publication.read(SALES_ENTRIES).select(*SERIES_DAY, "units_sold", "promo", merge_outcome().alias("outcome"))
 
 
-def merge_into_days(publication: Publication, valid: DataFrame) -> None:
-    """Merge valid uploads into the table of days, where the next forecast stage finds them."""
-    if months := parts_of(SALES_BY_DAY, valid):
-        publication.rewrite(SALES_BY_DAY, months, lambda days: uploads.merge_uploads(days, valid))
-        stages.outdate_after(publication, stages.LOAD)
+def consolidate_sales(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """The whole intake: merge the history, the CSV archive and the uploads into the table that forecasts read.
+
+    An upload overrides the history, which overrides the archive. Each day is returned with its origin and
+    the lags that a model will see, which are null during its series' warm-up.
+    """
+    parsed = pin(archives.parse_sales_lines(read(spark, source, tables.SALES_CSV_LINES)))
+    with Outputs(spark, output).publish() as publication:
+        arrivals = _accept_lines(publication, parsed), _accept_uploads(publication, source)
+        merge_sales(publication, take_history(publication, source), *arrivals)
+    is_warm = F.row_number().over(by_day()) > features.WARM_UP_ROWS
+    past = (F.when(is_warm, value).alias(name) for name, value in features.past_inputs(by_day()).items())
+    return publication.read(SALES_ENTRIES).select(*SERIES_DAY, "origin", "units_sold", "promo", *past)
+
+
+def _accept_uploads(publication: Publication, source: str) -> DataFrame:
+    """The valid uploads as entries. The others are quarantined."""
+    sent = read(publication.spark, source, SALES_UPLOADS)
+    _quarantine(publication, sent)
+    return as_entries(uploads.valid_deliveries(sent), UPLOAD)
+
+
+def _accept_lines(publication: Publication, parsed: DataFrame) -> DataFrame:
+    """The good CSV lines as entries. The others are quarantined, beside those of earlier imports."""
+    is_ok = F.col("status") == "ok"
+    publication.upsert(tables.REFUSED_CSV_LINES, parsed.where(~is_ok), _CSV_LINE)
+    return as_entries(parsed.where(is_ok), ARCHIVE)
 
 
 def _quarantine(publication: Publication, sent: DataFrame) -> None:
@@ -142,33 +158,55 @@ def merge_store_updates(spark: SparkSession, source: str, output: str | None = N
     with Outputs(spark, output).publish() as publication:
         stores = publication.read(STORES) if publication.has(STORES) else listed
         unseen = updates.dropna(subset="name").join(publication.read(ledger), "update_id", "anti")
-        publication.append(ledger, catalogue.with_store_ids(unseen, stores))
+        publication.append(ledger, catalogue.with_new_ids(unseen, stores, "store"))
         publication.replace(STORES, catalogue.apply_store_updates(stores, publication.read(ledger)))
         publication.upsert(tables.REFUSED_STORE_UPDATES, updates.where(F.isnull("name")), ["update_id"])
         stages.outdate_after(publication, stages.LOAD)
     return catalogue.store_changes(listed, publication.read(STORES))
 
 
+def merge_product_updates(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Maintain the product list without a reload: take new stock figures, and give new products the next free ids."""
+    listed, updates = read(spark, source, PRODUCTS), read(spark, source, tables.PRODUCT_UPDATES)
+    return update_products(Outputs(spark, output), listed, updates)
+
+
+def update_products(outputs: Outputs, listed: DataFrame, updates: DataFrame) -> DataFrame:
+    """Apply ``updates`` to the stored products, which start as ``listed``, and put the allocation out of date.
+
+    An update with a ``product_id`` sets that product's stock, and one without announces a new product. Incomplete
+    ones are quarantined. As with stores, a ledger makes retries and late old updates harmless.
+    """
+    ledger = tables.APPLIED_PRODUCT_UPDATES
+    with outputs.publish() as publication:
+        products = publication.read(PRODUCTS) if publication.has(PRODUCTS) else listed
+        unseen = updates.distinct().join(publication.read(ledger), "update_id", "anti")
+        judged = pin(catalogue.with_update_faults(unseen, products))
+        is_valid = F.col("reasons") == ""
+        applied = publication.append(ledger, catalogue.with_new_ids(judged.where(is_valid), products, "product"))
+        publication.replace(PRODUCTS, catalogue.apply_product_updates(products, publication.read(ledger)))
+        publication.upsert(tables.REFUSED_PRODUCT_UPDATES, judged.where(~is_valid), ["update_id"])
+        if not applied.isEmpty():
+            stages.outdate_after(publication, stages.FORECAST)
+    return catalogue.product_changes(listed, publication.read(PRODUCTS))
+
+
 def import_sales_csv(
     spark: SparkSession, source: str, output: str | None = None, pattern: str | None = None
 ) -> DataFrame:
-    """Parse archived CSV lines into a sales table, and say why each bad line was quarantined.
+    """Parse archived CSV lines into the stored sales, and say why each bad line was quarantined.
 
-    The lines come from their input table, or from the files in ``source`` that match ``pattern``.
+    The lines come from their input table, or from the files in ``source`` that match ``pattern``. They fill
+    the days that neither the history nor an upload has, and the rows of earlier imports stay.
     """
     if pattern:
         lines = archives.with_line_numbers(csv_files.read_lines(spark, f"{source}/{pattern}"))
     else:
         lines = read(spark, source, tables.SALES_CSV_LINES)
     parsed = pin(archives.parse_sales_lines(lines))
-    is_ok = F.col("status") == "ok"
-    line = ["file_name", "line_no"]
-    sales = number_rows(parsed.where(is_ok).drop("line_text"), line, "id")
     with Outputs(spark, output).publish() as publication:
-        accepted = publication.replace(tables.ARCHIVED_SALES, sales)
-        refused = publication.replace(tables.REFUSED_CSV_LINES, parsed.where(~is_ok))
-    every_line = accepted.withColumn("status", F.lit("ok")).unionByName(refused, allowMissingColumns=True)
-    return every_line.select(*line, "status", *archives.FIELDS)
+        merge_sales(publication, _accept_lines(publication, parsed))
+    return parsed.select(*_CSV_LINE, "status", *archives.FIELDS)
 
 
 def dense_panel(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:

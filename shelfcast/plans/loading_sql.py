@@ -81,6 +81,28 @@ SELECT file_name, line_no, status, good[1]::BIGINT AS store_id, good[2]::BIGINT
 FROM judged
 """
 
+CONSOLIDATE_SALES = f"""
+WITH {WINNING_UPLOADS}, {LATEST_PER_DAY},
+archived AS (
+    SELECT * FROM ({IMPORT_SALES_CSV}) WHERE status = 'ok'
+    QUALIFY row_number() OVER (PARTITION BY store_id, product_id, sale_date ORDER BY file_name DESC, line_no DESC) = 1
+), offered AS (
+    SELECT store_id, product_id, sale_date, 'upload' AS origin, units_sold, promo, 1 AS choice FROM winners
+    UNION ALL SELECT store_id, product_id, sale_date, 'history', units_sold, promo, 2 FROM days
+    UNION ALL SELECT store_id, product_id, sale_date, 'archive', units_sold, promo, 3 FROM archived
+), merged AS (
+    SELECT * EXCLUDE choice FROM offered
+    QUALIFY choice = min(choice) OVER (PARTITION BY store_id, product_id, sale_date)
+)
+SELECT *,
+       CASE WHEN row_number() OVER series > 14 THEN lag(units_sold, 7) OVER series END::DOUBLE AS lag_7,
+       (lag(units_sold, 14) OVER series)::DOUBLE AS lag_14,
+       CASE WHEN row_number() OVER series > 14
+            THEN avg(units_sold) OVER (series ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING) END AS rolling_7
+FROM merged
+WINDOW series AS (PARTITION BY store_id, product_id ORDER BY sale_date)
+"""
+
 DENSE_PANEL = """
 WITH sold AS (
     SELECT store_id, product_id, sold_at::DATE AS sale_date, sum(quantity) AS units, bool_or(on_promo) AS promoted

@@ -11,8 +11,8 @@ from shelfcast.functions.dates import weekday_digit, weekday_name
 from shelfcast.functions.numbers import mean_half_up, thousands_text, total, two_places_text
 from shelfcast.operators import catalogue, reports
 from shelfcast.operators.allocation import with_gain
-from shelfcast.operators.selection import holdout_errors, same_day_last_week
-from shelfcast.plans.common import read_catalogue, read_split
+from shelfcast.operators.joins import with_figures
+from shelfcast.plans.common import read_catalogue
 from shelfcast.plans.forecasting import publish_forecast
 from shelfcast.sources import stages, tables
 from shelfcast.sources.inputs import local_frame, read
@@ -33,6 +33,7 @@ def overview_page(published: Snapshot) -> Page:
 
 def forecasts_page(published: Snapshot) -> Page:
     return {
+        "stale": _stale_results(published, stages.FORECAST),
         "metrics": published.read(METRICS),
         "candidates": published.read(tables.LEADERBOARD).orderBy("validation_mae"),
         "forecasts": reports.forecast_listing(published.read(FORECASTS)),
@@ -42,12 +43,32 @@ def forecasts_page(published: Snapshot) -> Page:
 def allocation_page(published: Snapshot) -> Page:
     drafts = published.read(tables.PLAN_ALLOCATIONS), published.read(tables.PLAN_SUMMARY)
     return {
+        "stale": _stale_results(published, stages.ALLOCATE),
         "summary": with_gain(published.read(tables.SUMMARY)),
         "allocations": reports.allocation_listing(published.read(tables.ALLOCATIONS)),
         "drafts": reports.plan_listing(*drafts),
     }
 
 
+def scorecard_page(published: Snapshot) -> Page:
+    return {"scorecard": scorecard(published)}
+
+
+def scorecard(published: Snapshot) -> DataFrame:
+    """One row with the published metrics and summary, and whether each is missing, current or stale."""
+    states = [(stages.state_of(published, METRICS), stages.state_of(published, tables.SUMMARY))]
+    card = local_frame(published.spark, states, "metrics_state STRING, summary_state STRING")
+    errors, totals = ["mae", "rmse"], ["optimal_fulfilled", "naive_fulfilled"]
+    card = with_figures(card, published.read(METRICS).select(*errors))
+    card = with_figures(card, published.read(tables.SUMMARY).select(*totals))
+    return card.select("metrics_state", *errors, "summary_state", *totals)
+
+
+def _stale_results(published: Snapshot, stage: str) -> DataFrame:
+    stale = [(table.name,) for table in stages.RESULTS[stage] if stages.state_of(published, table) == stages.STALE]
+    return local_frame(published.spark, stale, "stale_table STRING")
+
+
 def forecasts_on(published: Snapshot, day: date | None) -> DataFrame:
     return published.query("SELECT * FROM {forecasts} WHERE forecast_date = :day", [FORECASTS], day=day)
 
@@ -67,9 +88,7 @@ def replace_results(spark: SparkSession, source: str, output: str | None = None)
 
     The allocate stage can then plan from them.
     """
-    forecasts = catalogue.with_ids(read(spark, source, PLANNER_FORECASTS), *read_catalogue(spark, source))
-    with Outputs(spark, output).publish() as publication:
-        return publish_forecast(publication, forecasts)
+    return _publish_planners(Outputs(spark, output), source).read(FORECASTS)
 
 
 def query_or_empty(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -89,20 +108,21 @@ def query_or_empty(spark: SparkSession, source: str, output: str | None = None)
 
 
 def _publish_planners(outputs: Outputs, source: str) -> Snapshot:
-    by_name = read(outputs.spark, source, PLANNER_FORECASTS)
+    """Names are linked to the loaded stores and products, or else to those of ``source`` if it has any."""
+    spark = outputs.spark
     with outputs.publish() as publication:
-        publish_forecast(publication, by_name.withColumns({"store_id": F.lit(None), "product_id": F.lit(None)}))
+        lists = (
+            publication.read(table) if publication.has(table) else read(spark, source, table, missing_ok=True)
+            for table in (tables.STORES, tables.PRODUCTS)
+        )
+        publish_forecast(publication, catalogue.with_ids(read(spark, source, PLANNER_FORECASTS), *lists))
     return publication
 
 
 def run_scorecard(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """The published test errors. While there are none, the benchmark's are worked out and published."""
-    outputs = Outputs(spark, output)
-    if not outputs.snapshot().has(METRICS):
-        with outputs.publish() as publication:
-            metrics = holdout_errors("same_day_last_week", same_day_last_week(), read_split(spark, source, ["lag_7"]))
-            publication.replace(METRICS, metrics)
-    return outputs.read(METRICS)
+    """The metrics and summary that are published in ``output``, or else in ``source``; no row until one is."""
+    card = scorecard(Outputs(spark, output or source).snapshot())
+    return card.where((F.col("metrics_state") != stages.MISSING) | (F.col("summary_state") != stages.MISSING))
 
 
 def sales_totals(spark: SparkSession, source: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """The results of the reports in DuckDB SQL."""
 
-from shelfcast.plans.common_sql import MEAN_HALF_EVEN, MEAN_HALF_UP, SPLIT_EXAMPLES
+from shelfcast.plans.common_sql import MEAN_HALF_EVEN, MEAN_HALF_UP
 
 SALES_TOTALS = """
 SELECT count(*) AS sale_rows, sum(units_sold)::BIGINT AS total_units,
@@ -40,13 +40,6 @@ FROM planner_forecasts WHERE forecast_date = (SELECT max(forecast_date) FROM pla
 UNION ALL SELECT 'before', false, 0, 0
 """
 
-RUN_SCORECARD = f"""
-WITH {SPLIT_EXAMPLES}
-SELECT 'same_day_last_week' AS champion, count(*) AS test_rows, round_even(avg(abs(units_sold - lag_7)), 2) AS mae,
-       round_even(sqrt(avg(pow(units_sold - lag_7, 2))), 2) AS rmse, avg(abs(units_sold - lag_7)) AS naive_mae
-FROM split WHERE split_name = 'test'
-"""
-
 WEEKDAY_NAME_PROFILE = f"""
 SELECT dayname(sale_date) AS weekday, count(*) AS sale_rows, {MEAN_HALF_EVEN} AS avg_units,
        (SELECT count(*) FROM daily_sales) AS total_rows

@@ -11,6 +11,8 @@ SETTINGS = {
     # Split a hot join key even where that costs one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.session.timeZone": "UTC",
+    # Tables are stored by day, and a task for listing each day's folder would cost more than the listing.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # The iterative jobs build many expressions and run the same generated code again and again.
     "spark.sql.codegen.cache.maxEntries": "1000",

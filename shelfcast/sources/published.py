@@ -36,6 +36,9 @@ class Snapshot:
     def has(self, table: Table) -> bool:
         return table.name in self.folders
 
+    def parts(self, table: Table) -> list[str]:
+        return sorted(self.folders.get(table.name, {}))
+
     def paths(self, name: str, parts: Sequence[str] | None = None) -> list[str]:
         """The folders that hold ``name``, or the given parts of it."""
         stored = self.folders.get(name, {})
@@ -51,7 +54,10 @@ class Snapshot:
         paths = self.paths(table.name, parts)
         if not paths:
             return table.empty(self.spark)
-        return self.spark.read.schema(table.schema).option("recursiveFileLookup", True).parquet(*paths)
+        reader = self.spark.read.schema(table.schema)
+        if table.part in table.columns:
+            return reader.option("basePath", f"{self.root}/{table.name}").parquet(*paths).select(*table.columns)
+        return reader.option("recursiveFileLookup", True).parquet(*paths)
 
     def query(self, sql: str, tables: Sequence[Table], **parameters: Any) -> DataFrame:
         """Run ``sql``, in which ``{name}`` is one of ``tables`` and ``:name`` a parameter bound as a value."""
@@ -98,7 +104,7 @@ class Publication(Snapshot):
             self.folders.pop(table.name, None)
 
     def _new_folder(self, name: str) -> str:
-        return f"{name}/{self.version + 1:010d}-{uuid4().hex}"
+        return f"{name}/version={self.version + 1:010d}-{uuid4().hex}"
 
     def _write(self, table: Table, rows: DataFrame) -> dict[str, list[str]]:
         folder = self._new_folder(table.name)
@@ -106,8 +112,11 @@ class Publication(Snapshot):
         if table.part is None:
             table.conform(rows).write.parquet(path)
             return {_WHOLE: [folder]}
-        table.conform(rows).withColumn(_PART, F.expr(table.part)).write.partitionBy(_PART).parquet(path)
-        names = (name for name in files.list_names(self.spark, path) if name.startswith(f"{_PART}="))
+        part = table.part if table.part in table.columns else _PART
+        # Rebalancing gives a small part one file and a large one several, instead of one from every task.
+        clustered = table.conform(rows).withColumn(part, F.expr(table.part)).hint("rebalance", part)
+        clustered.write.partitionBy(part).parquet(path)
+        names = (name for name in files.list_names(self.spark, path) if name.startswith(f"{part}="))
         return {name.partition("=")[2]: [f"{folder}/{name}"] for name in names}
 
 

@@ -2,28 +2,61 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
+from pyspark.sql import DataFrame
+
 from shelfcast.sources.published import Publication, Snapshot
+from shelfcast.sources.tables import ALLOCATIONS, FORECASTS, METRICS, SUMMARY, Table
 
 STAGES = LOAD, FORECAST, ALLOCATE = ("load", "forecast", "allocate")
 NOT_RUN, FINISHED, OUT_OF_DATE = ("not_run", "finished", "out_of_date")
 
+# The results of a stage belong together, and each is in one of three states.
+RESULTS = {LOAD: (), FORECAST: (FORECASTS, METRICS), ALLOCATE: (ALLOCATIONS, SUMMARY)}
+MISSING, CURRENT, STALE = ("missing", "current", "stale")
+
 
 def status(snapshot: Snapshot, stage: str) -> str:
     return snapshot.notes.get("stages", {}).get(stage, NOT_RUN)
 
 
+def state_of(snapshot: Snapshot, result: Table) -> str:
+    if not snapshot.has(result):
+        return MISSING
+    return STALE if snapshot.notes.get("stale", {}).get(result.name) else CURRENT
+
+
 def finish(publication: Publication, stage: str) -> None:
     """Record ``stage`` as finished, which puts the results of later stages out of date."""
     outdate_after(publication, stage)
-    publication.notes["stages"][stage] = FINISHED
+    publication.notes.setdefault("stages", {})[stage] = FINISHED
+    _mark(publication, RESULTS[stage], stale=False)
 
 
 def outdate_after(publication: Publication, stage: str) -> None:
     """Record that the tables of ``stage`` have changed. Later results stay readable until they are redone."""
-    record = publication.notes.setdefault("stages", {})
-    record.update({later: OUT_OF_DATE for later in STAGES[STAGES.index(stage) + 1 :] if later in record})
+    for later in STAGES[STAGES.index(stage) + 1 :]:
+        _outdate(publication, later)
+
+
+def replace_alone(publication: Publication, result: Table, rows: DataFrame) -> DataFrame:
+    """Replace one of a stage's results. Its partner no longer belongs to it, so that becomes stale."""
+    _outdate(publication, next(stage for stage, results in RESULTS.items() if result in results))
+    _mark(publication, [result], stale=False)
+    return publication.replace(result, rows)
 
 
 def require_finished(snapshot: Snapshot, stage: str) -> None:
     if (found := status(snapshot, stage)) != FINISHED:
         raise RuntimeError(f"run the {stage} stage first: its status in {snapshot.root} is {found}")
+
+
+def _outdate(publication: Publication, stage: str) -> None:
+    if status(publication, stage) == FINISHED:
+        publication.notes["stages"][stage] = OUT_OF_DATE
+    _mark(publication, RESULTS[stage], stale=True)
+
+
+def _mark(publication: Publication, results: Iterable[Table], stale: bool) -> None:
+    publication.notes.setdefault("stale", {}).update({result.name: stale for result in results})

@@ -13,7 +13,8 @@ class Table:
 
     ``primary_key`` and ``required`` are checked by ``operators.constraints``, since files enforce
     neither. ``part`` is a SQL expression with few values. A table that has one is stored in a folder
-    per value, and a merge rewrites only the folders that it touches.
+    per value, and a merge rewrites only the folders that it touches. Where it is a plain column,
+    filters on that column skip the other folders too.
     """
 
     name: str
@@ -71,6 +72,9 @@ TILL_LINES = Table(
     f"line_id BIGINT, received_at TIMESTAMP_NTZ, {_PAIR}, sold_at TIMESTAMP_NTZ, quantity BIGINT, on_promo BOOLEAN",
 )
 STORE_UPDATES = Table("store_updates", "update_id BIGINT, store_id BIGINT, name STRING")
+PRODUCT_UPDATES = Table(
+    "product_updates", "update_id BIGINT, product_id BIGINT, name STRING, category STRING, warehouse_stock BIGINT"
+)
 PLANNER_FORECASTS = Table("planner_forecasts", f"{_NAMES}, forecast_date DATE, predicted_units BIGINT")
 DRAFT_PLANS = Table("draft_plans", f"plan_name STRING, {_PAIR}, units BIGINT")
 INPUTS = (
@@ -82,32 +86,39 @@ INPUTS = (
     SALES_CSV_LINES,
     TILL_LINES,
     STORE_UPDATES,
+    PRODUCT_UPDATES,
     PLANNER_FORECASTS,
     DRAFT_PLANS,
 )
 
-# Loaded sales, and the ledgers that make a repeated load harmless.
-SALES = replace(DAILY_SALES, name="sales")
+# The one sales history. It is written as SALES_ENTRIES, which adds where each row came from and what
+# the loaded history had for its day.
+SALES = replace(DAILY_SALES, name="sales", part=BY_SALE_DAY)
+SALES_ENTRIES = replace(
+    SALES,
+    schema=f"{SALES.schema}, origin STRING, {_RECEIPT}, file_name STRING, line_no BIGINT, "
+    "loaded_units BIGINT, loaded_promo INT",
+)
+
+# Other forms of the sales, and the ledgers that make a repeated load harmless.
 STAGED_UPLOADS = Table("staged_uploads", f"{_RECEIPT}, {_DAY_SALES}")
-ARCHIVED_SALES = Table("archived_sales", f"{SALES.schema}, file_name STRING, line_no BIGINT")
 SALES_PANEL = Table("sales_panel", _DAY_SALES)
 SALES_EXPORT = Table("sales_export", f"row_no BIGINT, {_DAY_SALES}")
-SALES_BY_DAY = Table(
-    "sales_by_day", f"{_DAY_SALES}, {_RECEIPT}, loaded_units BIGINT, loaded_promo INT", part=BY_SALE_MONTH
-)
 LOADED_UPLOADS = Table("loaded_uploads", "upload_id BIGINT, id BIGINT")
 FEATURED_UPLOADS = Table("featured_uploads", f"{_ENTRY}, units_sold BIGINT")
 APPLIED_STORE_UPDATES = replace(STORE_UPDATES, name="applied_store_updates")
+APPLIED_PRODUCT_UPDATES = replace(PRODUCT_UPDATES, name="applied_product_updates")
 
 # Rows that were refused, with the reason.
 REFUSED_UPLOADS = Table(
     "refused_uploads",
     f"{_RECEIPT}, {_PAIR}, sale_date STRING, note STRING, reasons STRING, deliveries BIGINT",
-    part="trunc(CAST(received_at AS DATE), 'month')",
+    part="CAST(received_at AS DATE)",
 )
 REFUSED_CSV_LINES = Table("refused_csv_lines", f"{SALES_CSV_LINES.schema}, status STRING")
 REFUSED_TILL_LINES = Table("refused_till_lines", f"{TILL_LINES.schema}, reasons STRING")
 REFUSED_STORE_UPDATES = replace(STORE_UPDATES, name="refused_store_updates")
+REFUSED_PRODUCT_UPDATES = Table("refused_product_updates", f"{PRODUCT_UPDATES.schema}, reasons STRING")
 REFUSED_FORECASTS = Table("refused_forecasts", f"{PLANNER_FORECASTS.schema}, reasons STRING")
 
 # Results.
@@ -150,14 +161,20 @@ RECENT_LEVELS = Table(
     part=BY_STORE_HASH,
 )
 FORECAST_ACTUALS = replace(DAILY_SALES, name="forecast_actuals", part=BY_SALE_DAY)
+TRACKED_FORECASTS = Table("tracked_forecasts", f"{_PAIR}, sale_date DATE, predicted_units BIGINT", part=BY_SALE_DAY)
 FORECAST_ERRORS = Table(
     "forecast_errors",
     "product_id BIGINT, forecast_date DATE, scored_rows BIGINT, mae DOUBLE, rmse DOUBLE, bias DOUBLE",
     part="forecast_date",
 )
 LATEST_WEEK = replace(STAGED_UPLOADS, name="latest_week")
-SCORING_INPUTS = Table("scoring_inputs", f"{_PAIR}, sale_date DATE, lag_7 DOUBLE, lag_14 DOUBLE, rolling_7 DOUBLE")
-SCORED_UPLOADS = Table("scored_uploads", "upload_id BIGINT, units_sold BIGINT, prediction DOUBLE")
+SCORING_INPUTS = Table(
+    "scoring_inputs", f"{_PAIR}, sale_date DATE, lag_7 DOUBLE, lag_14 DOUBLE, rolling_7 DOUBLE", part=BY_SALE_DAY
+)
+SCORED_UPLOADS = Table(
+    "scored_uploads", "upload_id BIGINT, sale_date DATE, units_sold BIGINT, prediction DOUBLE", part=BY_SALE_DAY
+)
+WATCHED_TAILS = Table("watched_tails", f"{SALES_ENTRIES.schema}, age INT", part=BY_STORE_HASH)
 UNCHECKED_DAYS = Table("unchecked_days", f"{_PAIR}, sale_date DATE")
 MODEL_WATCH = Table(
     "model_watch",

@@ -10,13 +10,19 @@ from shelfcast.functions.dates import calendar_parts, parse_iso_date
 from shelfcast.operators import accuracy, horizon
 from shelfcast.operators.ridge import Ridge
 from shelfcast.operators.series import latest_per_day
-from shelfcast.plans.common import read_catalogue, read_examples, read_series_state
+from shelfcast.plans.common import read_catalogue, read_examples
 from shelfcast.sources import tables
 from shelfcast.sources.inputs import read, read_stream
 from shelfcast.sources.models import has_model, load_model, save_model
 from shelfcast.sources.published import Outputs, Publication, parts_of
 from shelfcast.sources.scratch import pin
-from shelfcast.sources.tables import FORECAST_ACTUALS, FORECAST_ERRORS, SCORED_UPLOADS, SCORING_INPUTS
+from shelfcast.sources.tables import (
+    FORECAST_ACTUALS,
+    FORECAST_ERRORS,
+    SCORED_UPLOADS,
+    SCORING_INPUTS,
+    TRACKED_FORECASTS,
+)
 from shelfcast.streaming.runner import FILES_PER_BATCH, catch_up
 
 SCORING_MODEL = "upload_scoring"
@@ -25,24 +31,37 @@ SCORING_MODEL = "upload_scoring"
 def stream_forecast_errors(
     spark: SparkSession, source: str, output: str | None = None, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
-    """Track the planners' error per product and day as sales arrive. A correction rescores its day."""
+    """Track the planners' error per product and day as sales arrive. A correction rescores its day.
+
+    All sales are kept, with a forecast or not. Each run starts by rescoring the days whose forecasts were added,
+    changed or withdrawn since the last, so a resumed stream ends where a fresh one would.
+    """
+    outputs = Outputs(spark, output)
     planned = accuracy.scorable_forecasts(read(spark, source, tables.PLANNER_FORECASTS), *read_catalogue(spark, source))
-    forecasts = pin(planned.select(*SERIES_DAY, "predicted_units"))
-    first_day, last_day = forecasts.agg(F.min("sale_date"), F.max("sale_date")).first()
+    forecasts, tracked = pin(TRACKED_FORECASTS.conform(planned)), outputs.read(TRACKED_FORECASTS)
+    if changed := parts_of(TRACKED_FORECASTS, forecasts.exceptAll(tracked).union(tracked.exceptAll(forecasts))):
+        with outputs.publish() as publication:
+            revised = forecasts.where(F.col("sale_date").cast("string").isin(changed))
+            publication.rewrite(TRACKED_FORECASTS, changed, lambda _: revised)
+            _rescore(publication, changed)
 
     def update(publication: Publication, sales: DataFrame) -> None:
         days = parts_of(FORECAST_ACTUALS, sales)
         publication.rewrite(FORECAST_ACTUALS, days, lambda actuals: latest_per_day(actuals.unionByName(sales)))
-        errors = (
-            forecasts.join(publication.read(FORECAST_ACTUALS, days), list(SERIES_DAY))
-            .groupBy("product_id", F.col("sale_date").alias("forecast_date"))
-            .agg(*accuracy.forecast_scores())
-        )
-        publication.rewrite(FORECAST_ERRORS, days, lambda _: errors)
+        _rescore(publication, sorted({*days} & {*publication.parts(TRACKED_FORECASTS)}))
 
     stream = read_stream(spark, source, tables.DAILY_SALES, files_per_batch)
-    forecast_days = stream.where(F.col("sale_date").between(first_day, last_day))
-    return catch_up(forecast_days, Outputs(spark, output), "forecast_errors", update).read(FORECAST_ERRORS)
+    return catch_up(stream, outputs, "forecast_errors", update).read(FORECAST_ERRORS)
+
+
+def _rescore(publication: Publication, days: list[str]) -> None:
+    errors = (
+        publication.read(TRACKED_FORECASTS, days)
+        .join(publication.read(FORECAST_ACTUALS, days), list(SERIES_DAY))
+        .groupBy("product_id", F.col("sale_date").alias("forecast_date"))
+        .agg(*accuracy.forecast_scores())
+    )
+    publication.rewrite(FORECAST_ERRORS, days, lambda _: errors)
 
 
 def stream_model_scoring(
@@ -56,15 +75,17 @@ def stream_model_scoring(
     outputs = Outputs(spark, output)
     if not has_model(outputs.snapshot(), SCORING_MODEL):
         examples = pin(read_examples(spark, source))
-        week = horizon.future_inputs(read_series_state(spark, source)).withColumnRenamed("forecast_date", "sale_date")
+        week = horizon.future_inputs(horizon.state_of_examples(examples))
         with outputs.publish() as publication:
             save_model(publication, SCORING_MODEL, Ridge().fit(examples))
-            publication.replace(SCORING_INPUTS, week)
+            publication.replace(SCORING_INPUTS, week.withColumnRenamed("forecast_date", "sale_date"))
     model = load_model(outputs.snapshot(), SCORING_MODEL)
 
     def update(publication: Publication, sent: DataFrame) -> None:
-        unseen = sent.distinct().join(publication.read(SCORED_UPLOADS), "upload_id", "anti")
-        inputs = unseen.join(publication.read(SCORING_INPUTS), list(SERIES_DAY))
+        # Copies of an upload are for the same day, so only these days can hold an earlier one.
+        days = parts_of(SCORED_UPLOADS, sent)
+        unseen = sent.distinct().join(publication.read(SCORED_UPLOADS, days), "upload_id", "anti")
+        inputs = unseen.join(publication.read(SCORING_INPUTS, days), list(SERIES_DAY))
         publication.append(SCORED_UPLOADS, model.transform(inputs.withColumns(calendar_parts("sale_date"))))
 
     stream = (
@@ -73,4 +94,4 @@ def stream_model_scoring(
         .withColumn("sale_date", parse_iso_date(F.col("sale_date")))
         .dropna(subset=[*SERIES_DAY, "promo"])
     )
-    return catch_up(stream, outputs, "model_scoring", update).read(SCORED_UPLOADS)
+    return catch_up(stream, outputs, "model_scoring", update).read(SCORED_UPLOADS).drop("sale_date")

@@ -41,6 +41,12 @@ def upload(upload_id: int, t: int, units: int | None, store: int = 1, product: i
     return upload_id, NOON + timedelta(hours=hour), store, product, day(t).isoformat(), units, 0, None
 
 
+def csv_file(name: str, units_by_day: dict[int, int]) -> list[tuple]:
+    """The lines of an archived file for the first store and product."""
+    lines = ["header", *(f"1,1,{day(t)},{units},0" for t, units in units_by_day.items())]
+    return [(name, *line) for line in enumerate(lines, 1)]
+
+
 def deliver(source: str | Path, table: Table, rows: Sequence[tuple]) -> Path:
     """Add a file to an input table. Streams read the files in the order of delivery."""
     folder = Path(source) / f"{table.name}.parquet"

@@ -5,11 +5,11 @@ import pytest
 from pyspark.ml import Estimator
 
 from shelfcast.jobs import JOBS
-from shelfcast.operators import boosting
-from shelfcast.operators.boosting import ONE_UNIT, BoostedTrees
+from shelfcast.operators import horizon, selection
+from shelfcast.operators.boosting import BoostedTrees
 from shelfcast.operators.ridge import RidgeModel
 from shelfcast.plans import forecasting
-from shelfcast.plans.common import read_split
+from shelfcast.plans.common import read_series_state, read_split
 from shelfcast.plans.common_sql import RECENT_LEVELS, SPLIT_EXAMPLES
 from shelfcast.plans.forecasting_sql import SEASONAL_NAIVE_FORECAST
 from shelfcast.sources.inputs import local_frame
@@ -35,7 +35,46 @@ def levels_of(tables):
     return sql_frame(tables, f"WITH {RECENT_LEVELS} SELECT * FROM levels")
 
 
-def test_the_standard_candidates_beat_the_benchmark_and_forecast_sensibly(spark, sample, output):
+@pytest.fixture(scope="module")
+def full_fits():
+    return {}
+
+
+@pytest.fixture
+def fit_once(full_fits, monkeypatch):
+    """Lets the jobs share full-size fits that have the same settings and the same rows in the same places."""
+    fit = BoostedTrees._fit
+
+    def remembered(estimator, rows):
+        key = tuple(estimator.settings.items()), tuple(rows.collect())
+        if key not in full_fits:
+            full_fits[key] = fit(estimator, rows)
+        return full_fits[key]
+
+    monkeypatch.setattr(BoostedTrees, "_fit", remembered)
+
+
+def test_both_boosters_fit_all_their_trees_to_all_of_train(spark, sample, fit_once, full_fits):
+    split = read_split(spark, sample)
+    models = selection.select_model(split).models
+    for name, trees, depth in (("gbm_default", 100, 5), ("gbm_deeper", 300, 6)):
+        fitted = models[name].stages[-1]
+        assert (fitted.getNumTrees, max(tree.depth for tree in fitted.trees)) == (trees, depth)
+    assert {len(rows) for _, rows in full_fits} == {split.train_rows}
+
+
+def test_the_boosting_curve_traces_every_round(spark, sample, fit_once):
+    curve = to_pandas(forecasting.boosting_curve(spark, sample))
+    board = to_pandas(forecasting.select_champion(spark, sample)).set_index("model")
+    for name, trees in (("gbm_default", 100), ("gbm_deeper", 300)):
+        rounds = curve[curve.model == name].set_index("round_no").sort_index()
+        assert list(rounds.index) == list(range(1, trees + 1))
+        assert rounds.train_rmse.is_monotonic_decreasing
+        assert rounds.validation_mae[trees] == pytest.approx(board.validation_mae[name])
+    assert rounds.train_rmse[300] < 0.97 * rounds.train_rmse[100]
+
+
+def test_the_standard_candidates_beat_the_benchmark_and_forecast_sensibly(spark, sample, output, fit_once):
     forecast = to_pandas(forecasting.forecast_next_week(spark, sample, output)).merge(levels_of(sample), how="left")
     assert (forecast.predicted_units.isna() == forecast.recent_level.isna()).all()
     assert forecast.predicted_units.corr(forecast.recent_level) > 0.8
@@ -48,8 +87,9 @@ def test_the_standard_candidates_beat_the_benchmark_and_forecast_sensibly(spark,
     assert metrics.mae <= metrics.rmse and metrics.mae < 0.85 * metrics.naive_mae
 
 
-def test_boosted_trees_predict_every_validation_example(spark, sample):
-    predicted = to_pandas(forecasting.gbm_default(spark, sample))
+@pytest.mark.parametrize("name", ["gbm_default", "gbm_deeper"])
+def test_boosted_trees_predict_every_validation_example(spark, sample, fit_once, name):
+    predicted = to_pandas(JOBS[name](spark, sample))
     wanted = f"WITH {SPLIT_EXAMPLES} SELECT id, units_sold, lag_7 FROM split WHERE split_name = 'validation'"
     assert_same_rows(predicted.drop(columns="prediction"), sql_frame(sample, wanted))
     assert np.isfinite(predicted.prediction).all()
@@ -74,25 +114,25 @@ def test_boosting_does_not_depend_on_where_the_rows_lie(spark, awkward):
     assert first == second
 
 
-def test_an_early_stall_does_not_end_boosting(spark, sample, monkeypatch):
-    monkeypatch.setattr(boosting, "STOPPING_TOLERANCE", 10.0)
-    monkeypatch.setattr(boosting, "FEWEST_TREES", 4)
-    _, trees, _ = BoostedTrees().fit(read_split(spark, sample).train).stages
-    assert trees.getNumTrees == 4
+def test_predictions_are_not_capped_at_the_largest_label(spark):
+    """A promotion and a weekend add 10 units each. They never meet in train, where nothing sells more than 10."""
+    cells = [(0, 0, 0), (1, 0, 10), (0, 5, 10)] * 20 + [(1, 5, 0)]
+    schema = "id BIGINT, promo INT, dayofweek INT, units_sold BIGINT"
+    rows = local_frame(spark, [(place, *cell) for place, cell in enumerate(cells)], schema)
+    model = BoostedTrees(trees=12, depth=1, learning_rate=1.0, inputs=["promo", "dayofweek"]).fit(rows.where("id < 60"))
+    assert model.transform(rows.where("id = 60")).first().prediction == pytest.approx(20, abs=0.1)
 
 
-def test_leaves_minimise_the_squared_error_in_units_and_stay_within_the_labels(spark):
-    """The rows are too few to split, so the one leaf is the least-squares multiple of its unit."""
-    examples = [(1, 0.0, 9), (2, 4.0, 30), (3, 9.0, 20), (4, 999.0, 0)]
-    rows = local_frame(spark, examples, "id BIGINT, rolling_7 DOUBLE, units_sold BIGINT")
+def test_an_empty_train_set_gives_no_model(spark, source):
+    one_example = source(daily_sales=ramp(range(1, 16)))
+    assert tuples(forecasting.holdout_metrics(spark, one_example)) == [(None, 1, None, None, 7)]
+    assert tuples(forecasting.select_champion(spark, one_example), "is_champion") == [(False,)] * 3
+    assert tuples(forecasting.forecast_next_week(spark, one_example), "predicted_units") == [(None,)] * 7
 
-    def predictions(**settings):
-        model = BoostedTrees(trees=1, inputs=["rolling_7"], **settings).fit(rows.where("id < 4"))
-        return [value for _, value in tuples(model.transform(rows), "id", "prediction")]
 
-    multiple = (1 * 9 + 5 * 30 + 10 * 20) / (1 + 25 + 100)
-    assert predictions() == pytest.approx([multiple, 5 * multiple, 10 * multiple, 30])
-    assert predictions(unit=ONE_UNIT) == pytest.approx([59 / 3] * 4)
+def test_the_stored_examples_give_the_same_state_as_the_sales(spark, awkward):
+    from_examples = horizon.state_of_examples(read_split(spark, awkward).examples)
+    assert tuples(from_examples) == tuples(read_series_state(spark, awkward))
 
 
 def test_the_lowest_validation_error_wins_and_the_first_wins_a_tie(spark, source):
@@ -123,6 +163,7 @@ def test_the_published_forecast_is_the_champions(spark, awkward):
     [
         ("forecast_next_week", 0),
         ("gbm_deeper", 0),
+        ("boosting_curve", 0),
         ("select_champion", 3),
         ("holdout_metrics", 1),
         ("refit_champion", 1),

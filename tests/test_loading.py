@@ -9,12 +9,12 @@ import pytest
 
 from shelfcast.operators.constraints import ConstraintError
 from shelfcast.plans import loading
-from shelfcast.plans.replenishment import load_stage
-from shelfcast.sources import tables
+from shelfcast.plans.replenishment import load_stage, run_stages
+from shelfcast.sources import stages, tables
 from shelfcast.sources.published import Outputs
 from shelfcast.sources.sqlite import read_sqlite
 from tests.compare import tuples
-from tests.made_up import NOON, day, deliver, ramp, upload
+from tests.made_up import NOON, csv_file, day, deliver, ramp, upload
 
 
 @pytest.fixture
@@ -63,6 +63,38 @@ def test_merging_again_or_merging_older_uploads_changes_nothing(spark, source, o
         assert merged == [(day(1), 1, "kept"), (day(2), 9, "updated"), (day(3), 8, "inserted"), (day(40), 40, "kept")]
 
 
+def test_batches_of_files_and_uploads_give_the_same_history_in_any_order(spark, source, tmp_path):
+    first = {"sales_csv_lines": csv_file("b.csv", {1: 10, 3: 30}), "sales_uploads": [upload(1, 4, 44, hour=2)]}
+    second = {"sales_csv_lines": csv_file("a.csv", {1: 11, 2: 21, 4: 41}), "sales_uploads": [upload(2, 4, 45)]}
+    batches = [source(daily_sales=ramp([3, 4]), **batch) for batch in (first, second)]
+    expected = [(day(1), "archive", 10), (day(2), "archive", 21), (day(3), "history", 3), (day(4), "upload", 44)]
+    for order in ("01", "101"):
+        merged = [loading.consolidate_sales(spark, batches[int(place)], tmp_path / order) for place in order]
+        assert tuples(merged[-1], "sale_date", "origin", "units_sold") == expected
+
+
+def test_product_updates_survive_retries_and_put_only_the_allocation_out_of_date(spark, source, output, stored):
+    updates = [(7, 1, "Renamed", None, -3), (8, None, "Tea", "", 0), (8, None, "Tea", "", 0), (9, 4, None, None, 5)]
+    refused = [(10, 4, "Bun", "Bakery", None), (11, None, None, None, 1), (12, 99, "Gone", "", 1)]
+    listed = [(1, "Tea", "Drinks", 100), (4, "Bun", "Bakery", 5)]
+    sent = source(stores=[(1, "A")], products=listed, daily_sales=ramp([1]), product_updates=updates + refused)
+    outputs = Outputs(spark, output)
+    run_stages(outputs, sent)
+    before = outputs.snapshot()
+
+    expected = [(1, "Tea", "Drinks", -3, "restocked"), (4, "Bun", "Bakery", 5, "kept"), (5, "Tea", "", 0, "added")]
+    assert tuples(loading.merge_product_updates(spark, sent, output)) == expected
+    deliver(sent, tables.PRODUCT_UPDATES, [(3, 1, None, None, 50)])
+    assert tuples(loading.merge_product_updates(spark, sent, output)) == expected
+    reasons = [(10, "no_stock"), (11, "no_name,no_category"), (12, "unknown_product")]
+    assert stored(tables.REFUSED_PRODUCT_UPDATES, "update_id", "reasons") == reasons
+
+    after = outputs.snapshot()
+    results = (tables.FORECASTS, tables.ALLOCATIONS, tables.SUMMARY)
+    assert [stages.state_of(after, table) for table in results] == ["current", "stale", "stale"]
+    assert all(after.paths(name) == before.paths(name) for name in ("stores", "sales"))
+
+
 def test_store_updates_survive_retries_and_late_arrival(spark, source, output, stored):
     sent = source(stores=[(1, "A"), (4, "D")], store_updates=[(7, 1, "B"), (8, None, "New"), (9, 4, None)])
     expected = [(1, "B", "renamed"), (4, "D", "kept"), (5, "New", "added")]
@@ -77,7 +109,8 @@ def test_refused_csv_lines_keep_their_raw_text(spark, source, output, stored):
     lines = ["header", " 1,2,oops\r", "1,2,2024-07-01,5,1"]
     loading.import_sales_csv(spark, source(sales_csv_lines=[("a.csv", *line) for line in enumerate(lines, 1)]), output)
     assert stored(tables.REFUSED_CSV_LINES) == [("a.csv", 2, " 1,2,oops\r", "field_count")]
-    assert stored(tables.ARCHIVED_SALES) == [(1, 1, 2, day(1), 5, 1, "a.csv", 3)]
+    columns = [*tables.SALES.columns[1:], "origin", "file_name", "line_no"]
+    assert stored(tables.SALES_ENTRIES, *columns) == [(1, 2, day(1), 5, 1, "archive", "a.csv", 3)]
 
 
 def test_lines_of_split_csv_files_keep_their_numbers(spark, tmp_path, as_if_huge):

@@ -5,7 +5,9 @@ from pathlib import Path
 
 import pytest
 
+from shelfcast.operators.ridge import Ridge
 from shelfcast.plans import reports
+from shelfcast.plans.forecasting import forecast_next_week
 from shelfcast.sources.inputs import local_frame
 from shelfcast.sources.published import Outputs
 from shelfcast.sources.tables import BY_SALE_MONTH, Table
@@ -64,6 +66,17 @@ def test_an_upsert_rewrites_only_the_parts_it_touches(outputs, rows):
     assert set(before.paths("days")) & set(outputs.snapshot().paths("days")) == set(before.paths("days", [str(MAY)]))
 
 
+def test_a_day_is_one_file_and_a_filter_skips_the_other_days(spark, outputs, rows, capsys):
+    by_day = Table("by_day", DAYS.schema, part="sale_date")
+    with outputs.publish() as publication:
+        publication.replace(by_day, rows(DAYS, *[(MAY, 1), (JUNE, 2)] * 20).repartition(8))
+        publication.upsert(by_day, rows(DAYS, (JULY, 3)), ["sale_date"])
+    assert len(outputs.read(by_day).inputFiles()) == 3
+    july = outputs.read(by_day).where(f"sale_date > '{JUNE}'")
+    july.explain()
+    assert tuples(july) == [(JULY, 3)] and "PartitionFilters: [isnotnull(sale_date" in capsys.readouterr().out
+
+
 def test_a_rewrite_cannot_reach_into_other_parts(outputs, rows):
     with pytest.raises(ValueError, match="other parts"), outputs.publish() as publication:
         publication.rewrite(DAYS, [str(MAY)], lambda _: rows(DAYS, (JUNE, 9)))
@@ -88,11 +101,12 @@ def test_reports_are_empty_until_their_stages_have_run(spark, output):
     assert {status for _, status in sections.pop("stages").collect()} == {"not_run"}
     assert all(section.collect() == [] for section in sections.values())
     assert reports.sales_dashboard(spark, output).collect() == []
+    assert reports.run_scorecard(spark, output).collect() == []
+    assert not Path(output).exists()
 
 
 def test_nothing_of_an_earlier_forecast_remains(spark, source, awkward, output):
-    reports.forecast_report(spark, awkward, output)
-    reports.run_scorecard(spark, awkward, output)
+    forecast_next_week(spark, awkward, output, {"ridge_linear": Ridge()})
     assert reports.forecasts_page(Outputs(spark, output).snapshot())["metrics"].count() == 1
     listed = reports.forecast_report(spark, source(planner_forecasts=[("A", "Tea", day(1), 5)]), output)
     assert tuples(listed) == [(1, "A", "Tea", day(1), 5)]

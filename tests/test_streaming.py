@@ -1,15 +1,19 @@
 """Streams end with the same tables whatever their batches, order of arrival and restarts."""
 
 import os
+import shutil
+from collections import defaultdict
+from functools import partial
 
 import pytest
 
 from shelfcast.operators.ridge import Ridge
 from shelfcast.plans.common_sql import WINNING_UPLOADS
+from shelfcast.plans.loading import upsert_sales
 from shelfcast.plans.loading_sql import QUARANTINE_UPLOADS
-from shelfcast.sources.published import Outputs
+from shelfcast.sources.published import Outputs, Snapshot
 from shelfcast.sources.tables import DAILY_SALES, REFUSED_UPLOADS, SALES_UPLOADS, TILL_LINES
-from shelfcast.streaming import forecasts, forecasts_sql, runner, sales, sales_sql
+from shelfcast.streaming import forecasts, forecasts_sql, retraining, runner, sales, sales_sql
 from shelfcast.streaming.allocation import stream_reallocation
 from shelfcast.streaming.retraining import stream_retrain_on_drift
 from tests.brute_force import assert_optimal
@@ -65,6 +69,67 @@ def test_upserts_and_their_quarantine_survive_a_restart(spark, with_a_crash, awk
     assert_matches_sql(Outputs(spark, output).read(REFUSED_UPLOADS).drop("received_at"), awkward, QUARANTINE_UPLOADS)
 
 
+def test_changed_forecasts_are_scored_against_earlier_sales(spark, source, output):
+    def planned(units_by_day):
+        return [("A", "Tea", day(t), units) for t, units in units_by_day.items()]
+
+    tables = source(stores=[(1, "A")], products=[(1, "Tea", "", 0)], daily_sales=ramp([1, 2, 3]))
+    for units_by_day in ({1: 5, 2: 5}, {2: 9, 3: 9, 4: 9}):
+        revised = source(planner_forecasts=planned(units_by_day))
+        shutil.copy(f"{revised}/planner_forecasts.parquet/part-0.parquet", f"{tables}/planner_forecasts.parquet")
+        resumed = forecasts.stream_forecast_errors(spark, tables, output)
+    assert tuples(resumed) == tuples(forecasts.stream_forecast_errors(spark, tables))
+    assert tuples(resumed, "forecast_date", "bias") == [(day(2), -7), (day(3), -6)]
+
+
+@pytest.fixture
+def parts_read(monkeypatch):
+    """The parts that have been read, by table."""
+    read, seen = Snapshot.read, defaultdict(set)
+
+    def recorded(snapshot, table, parts=None):
+        seen[table.name].update(snapshot.parts(table) if parts is None else parts)
+        return read(snapshot, table, parts)
+
+    def during_batches(*arguments):
+        with monkeypatch.context() as patch:
+            patch.setattr(Snapshot, "read", recorded)
+            publish_batch(*arguments)
+
+    publish_batch = runner.publish_batch
+    monkeypatch.setattr(runner, "publish_batch", during_batches)
+    return seen
+
+
+@pytest.mark.parametrize(
+    ("job", "table"),
+    [
+        pytest.param(upsert_sales, "sales", id="batch upsert"),
+        pytest.param(sales.stream_sales_upsert, "sales", id="upsert"),
+        pytest.param(forecasts.stream_model_scoring, "scored_uploads", id="scoring"),
+        pytest.param(partial(stream_retrain_on_drift, candidates={"ridge_linear": Ridge()}), "sales", id="retraining"),
+    ],
+)
+def test_a_one_day_batch_reads_and_rewrites_only_that_day(spark, source, output, parts_read, job, table):
+    tables = source(daily_sales=ramp(range(1, 21)), sales_uploads=[upload(t, t, 5) for t in (21, 22, 23)])
+    job(spark, tables, output)
+    before = Outputs(spark, output).snapshot().folders[table]
+    parts_read.clear()
+    if job is upsert_sales:
+        tables = source()
+    deliver(tables, SALES_UPLOADS, [upload(99, 22, 6)])
+    job(spark, tables, output)
+    after = Outputs(spark, output).snapshot().folders[table]
+    assert parts_read[table] <= {part for part in after if after[part] != before[part]} == {str(day(22))}
+
+
+def test_a_day_older_than_the_tails_is_still_checked(spark, source, monkeypatch):
+    monkeypatch.setattr(retraining, "WATCHED_ROWS", 2)
+    tables = source(daily_sales=ramp(range(1, 25)), sales_uploads=[upload(1, 16, 16), upload(2, 25, 25)])
+    log = stream_retrain_on_drift(spark, tables, candidates={"ridge_linear": Ridge()})
+    assert tuples(log, "first_date", "scored_rows", "naive_mae") == [(day(16), 2, 7)]
+
+
 def test_a_file_with_an_old_timestamp_still_counts(spark, source, output):
     tables = source(daily_sales=ramp([1]))
     sales.stream_dashboard(spark, tables, output)
