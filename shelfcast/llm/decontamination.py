@@ -48,12 +48,13 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, width: int = 8, fewest_lit
 
     Columns: ``row_key``, ``doc_id``, ``item_id``, ``item_tokens``, and how many of those tokens one passage of the
     document covers: ``verbatim_tokens`` ignoring case, and ``matched_tokens`` with consistently refilled slots too.
-    A shorter item is one window. Windows with under ``fewest_literals`` tokens outside slots prove nothing.
+    Windows with under ``fewest_literals`` tokens outside slots only match word for word. A shorter item is one
+    window, and one with under ``fewest_literals`` tokens in all proves nothing.
     """
     templates = store(_item_windows(benchmark, width, fewest_literals))
     widths = sorted({width, *(short for (short,) in templates.select(F.size("item_values")).distinct().collect())})
     tokens = _tokenise(docs.select(row_key().alias("row_key"), "doc_id", "text"), "row_key", "doc_id")
-    windows = _windows(tokens.withColumn("width", F.explode(F.lit(widths))), widths).select(
+    windows = _windows(tokens.withColumn("width", F.explode(F.lit(widths))), widths, fewest_literals).select(
         "row_key", "doc_id", "at", "window", _within("values").alias("values")
     )
     matches = _sift(windows, templates).join(join_side(templates, row_weight=width), "window")
@@ -126,14 +127,21 @@ def _tokenise(texts: DataFrame, *keys: str, names: bool = True) -> DataFrame:
     )
 
 
-def _windows(tokens: DataFrame, widths: list[int]) -> DataFrame:
-    """A row for each place ``at`` which a ``window`` of the row's ``width``, one of ``widths``, starts."""
+def _windows(tokens: DataFrame, widths: list[int], fewest_literals: int) -> DataFrame:
+    """A row for each place ``at`` which a ``window`` of the row's ``width``, one of ``widths``, starts.
+
+    A template that is mostly slots would match any list of numbers or names, so its values are hashed instead.
+    """
+
+    def hashed(width: int) -> str:
+        template, values = ([f"`{array}`[at + {step}]" for step in range(width)] for array in ("template", "values"))
+        literals = " + ".join(f"int({token} NOT IN {SLOTS})" for token in template)
+        return f"if({literals} >= {fewest_literals}, xxhash64({', '.join(template)}), xxhash64({', '.join(values)}))"
+
     last = F.size("template") - F.col("width")
-    at, template = F.col("at"), F.col("template")
-    following = [template[at + step] for step in range(max(widths))]
-    hashes = [F.when(F.col("width") == size, F.xxhash64(*following[:size])) for size in widths]
     places = tokens.withColumn("at", F.explode(F.when(last >= 0, F.sequence(F.lit(0), last))))
-    return places.withColumn("window", F.coalesce(*hashes, F.lit(0)))
+    cases = " ".join(f"WHEN {width} THEN {hashed(width)}" for width in widths)
+    return places.withColumn("window", F.expr(f"CASE width {cases} ELSE 0 END"))
 
 
 def _within(array: str) -> Column:
@@ -145,7 +153,7 @@ def _item_windows(benchmark: DataFrame, width: int, fewest_literals: int) -> Dat
     items = benchmark.select("item_id", "text", F.xxhash64("text").alias("item_key")).distinct()
     readings = (_tokenise(items, "item_key", "item_id", names=names) for names in (True, False))
     tokens = reduce(DataFrame.unionByName, readings).withColumn("width", F.least(F.size("values"), F.lit(width)))
-    windows = _windows(tokens, list(range(1, width + 1))).select(
+    windows = _windows(tokens, list(range(min(fewest_literals, width), width + 1)), fewest_literals).select(
         "window",
         "item_key",
         "item_id",
@@ -154,8 +162,7 @@ def _item_windows(benchmark: DataFrame, width: int, fewest_literals: int) -> Dat
         _within("template").alias("item_template"),
         _within("values").alias("item_values"),
     )
-    literals = F.size(F.filter("item_template", lambda token: ~token.isin(*SLOTS)))
-    return windows.where(literals >= fewest_literals).distinct()
+    return windows.where(F.col("item_tokens") >= fewest_literals).distinct()
 
 
 def _sift(windows: DataFrame, templates: DataFrame) -> DataFrame:

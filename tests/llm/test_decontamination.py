@@ -15,8 +15,9 @@ WALK = "{0} walks {2} {4} to the lake and then {1} walks {3} {4} back home, so h
 QUESTION = WALK.format("Tom", "Ada", 5, 3, "km")
 SAYING = "Die Straße am großen Fluß ist lang, und wer sie bis zum Ende geht, der sieht dort weder Haus noch Hof."
 SHORT = "what colour is the harbour gate?"
+SERIES = "Continue: 2, 3, 5, 7, 11, 13, 17, 19, 23"
 ITEMS = [(1, QUESTION), (1, QUESTION), (2, SAYING), (3, SHORT), (4, "Yes, 12.")]
-ITEMS += [(5, None), (6, ""), (None, prose(9, 20))]
+ITEMS += [(5, None), (6, ""), (7, SERIES), (None, prose(9, 20))]
 
 # A passage, the items found in it, and whether they are re-parameterised. None stands for a clean document.
 CASES = [
@@ -32,6 +33,9 @@ CASES = [
     (WALK.format("Noor", "Noor", 7, 8, "miles"), None, False),
     (" ".join(SAYING.split()[3:12]), None, False),
     ("Yes, 12.", None, False),
+    (SAYING.title(), [2], False),
+    (SERIES, [7], False),
+    ("Scores: 9, 4, 6, 6, 10, 12, 20, 31, 8", None, False),
 ]
 
 
