@@ -63,10 +63,10 @@ def fit_one(estimator: Estimator, train: DataFrame) -> Transformer | None:
 
 
 def _side_by_side(spark: SparkSession, fits: Sequence[Callable], at_once: int) -> list:
-    """Run fits in threads, since one alone leaves the cluster idle between its many short jobs."""
+    """Run fits in threads, since one alone leaves the cluster idle between its jobs. A failure drops the rest."""
+    in_this_job_group = [inheritable_thread_target(spark)(fit) for fit in fits]
     with ThreadPoolExecutor(at_once) as pool:
-        started = [pool.submit(inheritable_thread_target(spark)(fit)) for fit in fits]
-        return [fit.result() for fit in started]
+        return list(pool.map(lambda fit: fit(), in_this_job_group))
 
 
 def predict(model: Transformer | None, rows: DataFrame) -> DataFrame:
