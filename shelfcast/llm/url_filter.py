@@ -12,6 +12,7 @@ import string
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import accumulate
 from typing import NamedTuple
 from urllib.parse import unquote
 
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.llm import arrays
 from shelfcast.llm.batches import ship_library
+from shelfcast.llm.frames import store
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -92,11 +94,16 @@ class NaiveBayes:
 
 
 def learn_segmenter(texts: DataFrame, listed: Iterable[str] = BLOCK_WORDS, vocabulary: int = 100_000) -> Segmenter:
-    """Count the words of every ``text``. The model has the ``vocabulary`` most frequent ones, and the ``listed``."""
+    """Count the words of every ``text``. The model has the ``listed`` words and up to ``vocabulary`` frequent ones.
+
+    Words with equal counts are taken or left together, so the cut follows from a histogram of the counts.
+    """
     words = texts.select(F.explode(F.split("text", r"\P{L}+")).alias("word"))
-    words = words.where(F.length("word").between(1, LONGEST_WORD))
-    frequent = words.groupBy(F.lower("word").alias("word")).count().orderBy(F.desc("count"), "word").limit(vocabulary)
-    return Segmenter.from_counts(dict(frequent.collect()), listed)
+    counts = store(words.where(F.length("word").between(1, LONGEST_WORD)).groupBy(F.lower("word")).count())
+    histogram = sorted(counts.groupBy("count").agg(F.count("*")).collect(), reverse=True)
+    sizes = accumulate(words for _, words in histogram)
+    too_rare = next((count for (count, _), size in zip(histogram, sizes, strict=True) if size > vocabulary), 0)
+    return Segmenter.from_counts(dict(counts.where(F.col("count") > too_rare).collect()), listed)
 
 
 def visible_text(html: str = "html") -> Column:

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfcast.llm import jobs
-from shelfcast.llm.url_filter import Rule, Segmenter, describe_urls, fit_naive_bayes, judge_urls
+from shelfcast.llm.url_filter import Rule, Segmenter, describe_urls, fit_naive_bayes, judge_urls, learn_segmenter
 from shelfcast.sources.inputs import local_frame
 from tests.compare import tuples
 from tests.llm.made_up import in_order, with_clashing_columns
@@ -45,6 +45,11 @@ def test_an_empty_table_gives_no_rows(spark, no_corpus):
     assert jobs.url_verdicts(spark, no_corpus).collect() == []
 
 
+def test_the_vocabulary_holds_the_most_frequent_words(spark):
+    texts = local_frame(spark, [("Sun sun, SUN sea sea",), (None,), ("sky sand",)], "text string")
+    assert learn_segmenter(texts, listed=["surf"], vocabulary=3).costs.keys() == {"sun", "sea", "surf"}
+
+
 def test_viterbi_finds_the_cheapest_of_all_splits():
     rng = random.Random(0)
     segmenter = Segmenter.from_counts({"".join(rng.choices("ab", k=1 + n % 4)): rng.randint(1, 999) for n in range(15)})
