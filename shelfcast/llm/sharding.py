@@ -117,9 +117,9 @@ def assign_shards(records: DataFrame, shards: int, size: Column, group: Column,
 
 
 def write_shards(docs: DataFrame, folder: str, shards: int) -> None:
-    """Write documents as Parquet under ``folder/shard=N``, with equal texts together and files in slot order."""
+    """Write documents as Parquet under ``folder/shard=N``, with equal texts together, each file in slot order."""
     placed = assign_shards(docs, shards, record_size(), F.col("text"))
-    placed.orderBy("shard", "slot").write.partitionBy("shard").parquet(folder)
+    placed.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(folder)
 
 
 def _constant(values: Sequence, element_type: str) -> Column:
