@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import cached_property
@@ -53,21 +53,25 @@ class MinHash:
         chances = accumulate(math.comb(n, k) * p**k * (1 - p) ** (n - k) for k in range(n + 1))
         return sum(chance <= MISS_CHANCE for chance in chances)
 
+    def hashed_sets(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        """Each text's set, as 64-bit hashes."""
+        shingles, offsets = self._shingles(Words.of(texts, lower=True))
+        for first, end in pairwise(offsets.tolist()):
+            ordered = np.sort(shingles[first:end])
+            yield ordered[arrays.run_bounds(ordered)[:-1]]
+
     def sketch(self, texts: pa.Array) -> Sequence:
         """The columns of ``SKETCH_SCHEMA``. A sketch is a byte of each minimum, followed by the parity bits.
 
         The hash functions are multiply-add-shift, a universal family. Parity bit ``i`` says whether an odd
         number of the shingles fall in cell ``i``.
         """
-        shingles, offsets = self._shingles(Words.of(texts, lower=True))
         scales, shifts = np.random.default_rng(self.seed).integers(1 << 64, size=(2, self.hashes), dtype=np.uint64)
         scales |= np.uint64(1)
         minima = np.full((len(texts), self.hashes), np.iinfo(np.uint64).max)
         parities = np.zeros((len(texts), PARITY_BITS // 8), np.uint8)
         sizes = np.zeros(len(texts), np.int64)
-        for row, (first, end) in enumerate(pairwise(offsets.tolist())):
-            ordered = np.sort(shingles[first:end])
-            distinct = ordered[arrays.run_bounds(ordered)[:-1]]
+        for row, distinct in enumerate(self.hashed_sets(texts)):
             sizes[row] = len(distinct)
             parities[row] = np.packbits(np.bincount((distinct % PARITY_BITS).view(np.int64), minlength=PARITY_BITS) & 1)
             for step in range(0, len(distinct), SHINGLES_PER_STEP):

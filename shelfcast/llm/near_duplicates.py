@@ -5,6 +5,9 @@ verification and then a comparison of their full sets. Only the components matte
 never listed. Each node is first tried against the most promising leader of its buckets, which joins up
 groups of any size. Buckets that still span several components are then searched in tiles of bounded size,
 for links between components alone. That repeats, with more partners per node, until no candidate is untried.
+
+Boilerplate can crowd a bucket with texts that are not alike at all. Before such a bucket is tiled, the nodes
+that have too much text of their own to link with any other component are taken out, in linear time.
 """
 
 from __future__ import annotations
@@ -28,6 +31,8 @@ from shelfcast.operators.ordering import first_rows
 TILE_NODES = 1_000
 FIRST_PARTNERS = 16
 PARTNER_GROWTH = 8
+# From so many comparisons per member of a bucket, counting its shingles is cheaper than searching its tiles.
+CROWDED_STRAYS = 5_000
 
 _CANDIDATE_SCHEMA = "node long, other long, agreements int"
 
@@ -149,18 +154,13 @@ class _Search:
         members = self.members.join(join_side(roots), "node", "left").select(
             "bucket", "node", F.coalesce("other", "node").alias("root")
         )
-        largest = F.max(F.struct("count", "root"))
-        mixed = store(
-            members.groupBy("bucket", "root")
-            .count()
-            .groupBy("bucket")
-            .agg(
-                largest["root"].alias("main_root"),
-                F.ceil((F.sum("count") - largest["count"]) / self.tile_nodes).alias("rows"),
-                F.ceil(F.sum("count") / self.tile_nodes).alias("columns"),
-            )
-            .where(F.col("rows") > 0)
-        )
+        mixed = self._mixed_buckets(members)
+        if not (crowded := mixed.where(F.col("strays") >= CROWDED_STRAYS)).isEmpty():
+            unlinkable = self._unlinkable(members.join(crowded, "bucket", "semi"))
+            members = store(members.join(unlinkable, ["bucket", "node"], "anti"))
+            mixed = self._mixed_buckets(members)
+        side = F.lit(self.tile_nodes)
+        mixed = mixed.withColumns({"rows": F.ceil(F.col("strays") / side), "columns": F.ceil(F.col("size") / side)})
         is_stray = F.col("root") != F.col("main_root")
         row, column = (F.pmod(F.xxhash64("node"), F.col(count)) for count in ("rows", "columns"))
         down = F.transform(F.sequence(F.lit(0), F.col("rows") - 1), lambda each: F.array(each, column))
@@ -181,11 +181,35 @@ class _Search:
         found = map_batches(tiles.repartition("tile").sortWithinPartitions("tile"), _CANDIDATE_SCHEMA, search)
         return found.distinct()
 
+    def _mixed_buckets(self, members: DataFrame) -> DataFrame:
+        """The buckets with several components: their ``size``, the largest one's ``main_root``, and the ``strays``."""
+        largest = F.max(F.struct("count", "root"))
+        sizes = members.groupBy("bucket", "root").count()
+        figures = largest["root"].alias("main_root"), (F.sum("count") - largest["count"]).alias("strays")
+        return store(sizes.groupBy("bucket").agg(F.sum("count").alias("size"), *figures).where(F.col("strays") > 0))
+
+    def _unlinkable(self, members: DataFrame) -> DataFrame:
+        """Those of ``members`` that share too few shingles with all other components together to link with one."""
+        texts = members.select("node", "root").distinct().join(self.suspects.drop("sketch"), "node")
+        listing = partial(_list_shingles, minhash=self.minhash)
+        shingles = store(map_batches(texts, "node long, root long, n_shingles long, shingle long", listing))
+        holders = shingles.groupBy("shingle").agg((F.min("root") == F.max("root")).alias("is_private"))
+        private = shingles.join(store(holders.where("is_private")), "shingle").groupBy("node", "n_shingles").count()
+        shared = (F.col("n_shingles") - F.col("count")) / F.col("n_shingles")
+        return members.join(private.where(shared < self.minhash.threshold), "node", "semi")
+
     def _confirm(self, candidates: DataFrame) -> DataFrame:
         confirm = partial(_confirm_pairs, minhash=self.minhash)
         return map_batches(self._both_sides(candidates, "text"), "node long, other long", confirm)
 
 
+def _list_shingles(batches: Batches, minhash: MinHash) -> Iterator[Sequence]:
+    for batch in by_size(batches, "text"):
+        sets = list(minhash.hashed_sets(batch["text"]))
+        rows = arrays.owners(arrays.offsets_of([len(each) for each in sets]))
+        yield *batch.select(["node", "root", "n_shingles"]).take(rows).columns, np.concatenate(sets).view(np.int64)
+
+
 def _verify_pairs(batches: Batches, minhash: MinHash) -> Iterator[Sequence]:
     for batch in batches:
         sizes = batch["n_shingles"].to_numpy() + batch["other_n_shingles"].to_numpy()

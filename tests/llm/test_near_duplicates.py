@@ -66,6 +66,21 @@ def test_borderline_clouds_and_chains_lose_no_link(spark, monkeypatch):
     assert tuples(found) == expected_rows(rows, 3, 85)
 
 
+def test_boilerplate_is_taken_out_of_crowded_buckets_without_losing_links(spark, monkeypatch):
+    """Texts with 40 words of their own cannot link. Those with 4 to 15 can, and some of them just do."""
+    boilerplate, removed, unlinkable = prose(4, 120), [], near_duplicates._Search._unlinkable
+
+    def counted(search, members):
+        removed.append((found := unlinkable(search, members)).select("node").distinct().count())
+        return found
+
+    rows = [(n, f"{boilerplate} {prose(n + 10, 40 if n < 60 else 4 + n % 12)}") for n in range(84)]
+    monkeypatch.setattr(near_duplicates, "CROWDED_STRAYS", 3)
+    monkeypatch.setattr(near_duplicates._Search, "_unlinkable", counted)
+    assert tuples(group_near_duplicates(documents(spark, rows), MinHash(3, 0.85))) == expected_rows(rows, 3, 85)
+    assert removed[0] == 60
+
+
 def test_exactly_one_row_of_each_group_stays(docs, rows):
     _, groups = brute_force(rows, 5, 80)
     kept = drop_near_duplicates(docs)
