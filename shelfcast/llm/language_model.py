@@ -148,7 +148,7 @@ def fit_weights(corpus: CountedCorpus) -> np.ndarray:
         return pa.table({"bucket": [bucket], "weights": [mixture]})
 
     floor = 1 / (corpus.totals.types + 1)
-    events = tallies.groupBy("bucket", "levels").agg(F.sum("tokens").alias("tokens"))
+    events = store(tallies.groupBy("bucket", "levels").agg(F.sum("tokens").alias("tokens")))
     usable = np.arange(order + 1) <= (np.arange((order + 1) * _BUCKETS_PER_ORDER) // _BUCKETS_PER_ORDER)[:, None]
     weights = usable / usable.sum(axis=1, keepdims=True)
     for bucket, fitted in events.groupBy("bucket").applyInArrow(fit, "bucket long, weights array<double>").collect():
