@@ -28,6 +28,9 @@ from shelfcast.llm.frames import digest, join_side, row_key, store, whole_text
 from shelfcast.llm.minhash import SKETCH_SCHEMA, MinHash
 from shelfcast.operators.ordering import first_rows
 
+# A tile's side grows with the root of its bucket's size, up to a limit. That spreads a middling bucket over
+# many tasks, without copying the nodes of a huge one more often than needed.
+TILE_SIDE_FACTOR = 6
 TILE_NODES = 1_000
 FIRST_PARTNERS = 16
 PARTNER_GROWTH = 8
@@ -159,7 +162,7 @@ class _Search:
             unlinkable = self._unlinkable(members.join(crowded, "bucket", "semi"))
             members = store(members.join(unlinkable, ["bucket", "node"], "anti"))
             mixed = self._mixed_buckets(members)
-        side = F.lit(self.tile_nodes)
+        side = F.least(TILE_SIDE_FACTOR * F.sqrt("size"), F.lit(self.tile_nodes))
         mixed = mixed.withColumns({"rows": F.ceil(F.col("strays") / side), "columns": F.ceil(F.col("size") / side)})
         is_stray = F.col("root") != F.col("main_root")
         row, column = (F.pmod(F.xxhash64("node"), F.col(count)) for count in ("rows", "columns"))
