@@ -157,7 +157,7 @@ class _Sender:
     def send(self, batches: Batches) -> Iterator[Sequence]:
         for batch in by_size(batches, "text"):
             words = Words.of(batch["text"])
-            if rows := list(self._address(words)):
+            if rows := list(_join_repeats(self._address(words))):
                 *numbers, packed = zip(*rows, strict=True)
                 buckets, texts, firsts, ends = map(np.array, numbers)
                 keys, packed = batch["row_key"].take(texts), pa.array(packed, pa.binary())
@@ -169,6 +169,7 @@ class _Sender:
             self._forget()
 
     def _address(self, words: Words) -> Iterator[tuple]:
+        """The bucket, text, first word, end and packed words of everything to send, in the order of the words."""
         width, hashes, data = self._width, words.hashes(), words.data.tobytes()
         runs = _Runs.of(words, hashes, width)
         is_frequent = [minimiser in self._frequent for minimiser in runs.minimisers.tolist()]
@@ -199,6 +200,20 @@ class _Sender:
             fewest *= 2
 
 
+def _join_repeats(addressed: Iterator[tuple]) -> Iterator[tuple]:
+    """Send overlapping known repeats as one range, so that one more copy of a text costs a single row."""
+    repeats: list[list] = []
+    for row in addressed:
+        bucket, text, first, end, packed = row
+        if packed is not None:
+            yield row
+        elif repeats and first < repeats[-1][-1]:
+            repeats[-1][-1] = end
+        else:
+            repeats.append([bucket, text, first, end])
+    yield from ((*repeat, None) for repeat in repeats)
+
+
 def _count_windows(batches: Batches, width: int, dictionary: bytes) -> Iterator[Sequence]:
     unpack = zstandard.ZstdDecompressor(dict_data=zstandard.ZstdCompressionDict(dictionary)).decompress
     for batch in by_group(batches, "bucket"):

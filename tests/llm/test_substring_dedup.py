@@ -59,5 +59,11 @@ def test_no_bucket_gets_a_hot_line_or_group_of_copies_whole(spark):
     assert frequent and max(Counter(bucket for buckets, *_ in sent for bucket in buckets).values()) <= 64
 
 
+def test_a_text_that_repeats_one_word_is_sent_as_three_rows():
+    batch = pa.record_batch({"row_key": [b"key"], "text": ["again " * 100_000]})
+    ((_, _, firsts, ends, _),) = substring_dedup._Sender(35, frozenset(), b"").send(iter([batch]))
+    assert list(zip(firsts, ends, strict=True)) == [(0, 35), (1, 36), (2, 100_000)]
+
+
 def test_an_empty_table_gives_no_rows(spark, no_corpus):
     assert jobs.repeated_passages(spark, no_corpus).collect() == []
