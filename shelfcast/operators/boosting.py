@@ -1,41 +1,117 @@
-"""Squared-error boosted trees on MLlib, set up to be repeatable."""
+"""Squared-error boosted trees, fitted from histograms in one pass over the examples per tree.
+
+Examples are binned once and kept in packed blocks beside their residuals. A pass adds up residuals by leaf and
+bin, and those totals, whose size does not depend on the data, decide one more level of a tree.
+
+Growing one tree after the other, as MLlib does, would take a pass per level. Here the trees are staggered: each
+pass starts a tree and deepens all unfinished ones, and a tree sees its predecessors as far as they have grown.
+They are complete when its last splits and its values are chosen, so the training error never rises. Nothing is
+sampled, and the model does not depend on where the rows lie.
+"""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
-
-from pyspark.ml import Estimator, PipelineModel
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GBTRegressor
-from pyspark.sql import DataFrame
+from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import dataclass
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark.ml import Estimator, Model
+from pyspark.ml.param import Param, Params
+from pyspark.ml.param.shared import HasInputCols
+from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StructType
+
+from shelfcast.defaults import LABEL, MODEL_INPUTS
+from shelfcast.operators.sizes import MOST_PARTITION_ROWS
+from shelfcast.operators.trees import Bins, Tree, add_to_histograms, predicted
+from shelfcast.sources.scratch import Checkpointed, freeze, temporary
+from shelfcast.sources.shipping import ship_library
+
+BINS_PER_INPUT = 255
+# Quantiles come from counts on a logarithmic scale with this many steps per factor of e.
+SCALE_STEPS = 1024
+FEWEST_TASK_ROWS = 50_000
+# Every pass applies the trees that were finished since the residuals were last stored.
+TREES_PER_CHECKPOINT = 10
+# The most histograms, of a megabyte or two, that are added up in one place.
+MERGE_WIDTH = 32
+
+_BLOCKS = StructType().add("binned", BinaryType()).add("residuals", BinaryType())
+_TOTALS = StructType().add("totals", BinaryType())
+
+Batches = Iterator[pa.RecordBatch]
+
+
+@dataclass(frozen=True)
+class TrainSet:
+    """Binned examples in packed ``blocks``, whose residuals are still the labels."""
+
+    blocks: DataFrame
+    bins: Bins
+    rows: int
+    partitions: int
+
+
+def lay_out(examples: DataFrame, inputs: Sequence[str] = MODEL_INPUTS) -> TrainSet:
+    """Bin and store examples for any number of fits. A row with a null input or label is no example."""
+    spark = examples.sparkSession
+    ship_library(spark)
+    numbers = examples.select(_as_numbers([*inputs, LABEL])).dropna()
+    bins, rows = _quantile_bins(numbers, inputs)
+
+    def pack(batches: Batches) -> Batches:
+        for batch in batches:
+            *columns, labels = (column.to_numpy() for column in batch.columns)
+            yield _packed(binned=bins.of(columns), residuals=labels)
+
+    worthwhile = min(spark.sparkContext.defaultParallelism, math.ceil(rows / FEWEST_TASK_ROWS))
+    partitions = max(1, worthwhile, math.ceil(rows / MOST_PARTITION_ROWS))
+    return TrainSet(freeze(numbers.repartition(partitions).mapInArrow(pack, _BLOCKS)), bins, rows, partitions)
+
+
+class BoostedModel(Model, HasInputCols, DefaultParamsReadable, DefaultParamsWritable):
+    """Fitted trees. They predict on Arrow batches, in streams too, and give null where an input is null."""
+
+    thresholds = Param(Params._dummy(), "thresholds", "the ends of each input's bins")
+    forest = Param(Params._dummy(), "forest", "each tree's cuts and leaf values")
+
+    def __init__(self, inputs: Sequence[str] = (), thresholds: Sequence[np.ndarray] = (), trees: Sequence[Tree] = ()):
+        super().__init__()
+        self._set(
+            inputCols=list(inputs),
+            thresholds=[ends.tolist() for ends in thresholds],
+            forest=[[tree.cuts.tolist(), tree.values.tolist()] for tree in trees],
+        )
 
-from shelfcast.defaults import LABEL, MODEL_INPUTS, MODEL_SEED
-from shelfcast.operators.sizes import partitions_for
-from shelfcast.sources.scratch import freeze
+    def bins(self) -> Bins:
+        return Bins(self.getOrDefault(self.thresholds))
 
-# Each tree lengthens the lineage that every task has to load, until a checkpoint cuts it.
-TREES_PER_CHECKPOINT = 5
+    def trees(self) -> list[Tree]:
+        return [Tree(np.array(cuts, np.uint16), np.array(values)) for cuts, values in self.getOrDefault(self.forest)]
 
-LAID_OUT_COLUMNS = ["features", LABEL]
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        ship_library(dataset.sparkSession)
+        bins, trees = self.bins(), self.trees()
 
+        @F.pandas_udf("double")
+        def prediction(inputs: pd.DataFrame) -> pd.Series:
+            values = predicted(trees, bins, bins.of(inputs.to_numpy(np.float64).T))
+            return pd.Series(values).mask(inputs.isna().any(axis=1).to_numpy())
 
-def assembler(inputs: Sequence[str] = MODEL_INPUTS) -> VectorAssembler:
-    """Packs the inputs into MLlib's ``features`` vector. Ids enter as plain numbers."""
-    return VectorAssembler(inputCols=list(inputs), outputCol="features")
+        return dataset.withColumn("prediction", prediction(F.struct(*_as_numbers(self.getInputCols()))))
 
 
-def lay_out(examples: DataFrame, inputs: Sequence[str] = MODEL_INPUTS) -> DataFrame:
-    """Store examples for any number of fits, placed by their unique ``id`` alone.
+class BoostedTrees(Estimator):
+    """Fits exactly ``trees`` trees to the units sold of all examples, which may have been laid out already.
 
-    MLlib picks its bins from a sample, which depends on where the rows lie.
+    The first tree counts in full and the others by ``learning_rate``. Unless ``staggered``, a tree starts only
+    when the one before is complete, which takes ``depth`` times the passes.
     """
-    placed = examples.repartition(partitions_for(examples.count()), "id").sortWithinPartitions("id")
-    return freeze(assembler(inputs).transform(placed).select(*LAID_OUT_COLUMNS))
-
-
-class BoostedTrees(Estimator):
-    """Fits exactly ``trees`` trees to the units sold of all examples, which may have been laid out already."""
 
     def __init__(
         self,
@@ -43,32 +119,134 @@ class BoostedTrees(Estimator):
         depth: int = 5,
         learning_rate: float = 0.1,
         leaf_rows: int = 20,
-        bins: int = 255,
-        seed: int = MODEL_SEED,
+        staggered: bool = True,
         inputs: Sequence[str] = MODEL_INPUTS,
     ):
         super().__init__()
-        self.inputs = tuple(inputs)
-        self.settings = {
-            "maxIter": trees,
-            "maxDepth": depth,
-            # MLlib fits each tree to twice the residual.
-            "stepSize": learning_rate / 2,
-            "minInstancesPerNode": leaf_rows,
-            "maxBins": bins,
-            "seed": seed,
-            "checkpointInterval": TREES_PER_CHECKPOINT,
-        }
-
-    def _fit(self, dataset: DataFrame) -> PipelineModel:
-        train = dataset if dataset.columns == LAID_OUT_COLUMNS else lay_out(dataset, self.inputs)
-        trees = GBTRegressor(labelCol=LABEL, lossType="squared", **self.settings).fit(train)
-        return PipelineModel([assembler(self.inputs), trees])
-
-
-def errors_by_round(model: PipelineModel, train: DataFrame, validation: DataFrame) -> list[tuple[float, float]]:
+        if min(trees, depth, leaf_rows) < 1 or not 0 < learning_rate <= 1:
+            raise ValueError("trees, depth and leaf_rows must be positive, and the learning rate in (0, 1]")
+        self.trees, self.depth, self.learning_rate, self.leaf_rows = trees, depth, learning_rate, leaf_rows
+        self.staggered, self.inputs = staggered, tuple(inputs)
+
+    def _fit(self, dataset: DataFrame | TrainSet) -> BoostedModel:
+        is_laid_out = isinstance(dataset, TrainSet)
+        with temporary((dataset.blocks if is_laid_out else dataset).sparkSession):
+            train = dataset if is_laid_out else lay_out(dataset, self.inputs)
+            return BoostedModel(self.inputs, train.bins.thresholds, self._grow(train))
+
+    def _grow(self, train: TrainSet) -> list[Tree]:
+        blocks = Checkpointed(train.blocks)
+        # A tree is first growing, then finished, and then settled: the stored residuals allow for it.
+        settled, finished, growing = [], [], []
+        while (complete := len(settled) + len(finished)) < self.trees:
+            if len(finished) == TREES_PER_CHECKPOINT:
+                blocks.replace(_settle(blocks.rows, train.bins, finished))
+                settled, finished = settled + finished, []
+            if complete + len(growing) < self.trees and (self.staggered or not growing):
+                growing.append(Tree.seedling())
+            histograms = _histograms(blocks.rows, train.partitions, train.bins, finished, growing)
+            growing = [
+                tree.deepened(train.bins, histogram, self.leaf_rows, self.learning_rate if number else 1.0)
+                for number, (tree, histogram) in enumerate(zip(growing, histograms, strict=True), complete)
+            ]
+            if growing[0].depth == self.depth:
+                finished.append(growing.pop(0))
+        return settled + finished
+
+
+def errors_by_round(model: BoostedModel, train: DataFrame, validation: DataFrame) -> list[tuple[float, float]]:
     """The train RMSE and the validation MAE after each tree, from one pass over either set."""
-    packer, trees = model.stages
-    squared = trees.evaluateEachIteration(packer.transform(train), "squared")
-    absolute = trees.evaluateEachIteration(packer.transform(validation), "absolute")
+    squared, absolute = _mean_errors(model, train, power=2), _mean_errors(model, validation, power=1)
     return list(zip(map(math.sqrt, squared), absolute, strict=True))
+
+
+def _mean_errors(model: BoostedModel, examples: DataFrame, power: int) -> list[float]:
+    ship_library(examples.sparkSession)
+    bins, trees = model.bins(), model.trees()
+
+    def add_up(batches: Batches) -> Batches:
+        for batch in batches:
+            *columns, residuals = (column.to_numpy() for column in batch.columns)
+            binned, errors = bins.of(columns), []
+            for tree in trees:
+                residuals = residuals - predicted([tree], bins, binned)
+                errors.append((np.abs(residuals) ** power).sum())
+            yield pa.record_batch({"tree": range(len(trees)), "error": errors, "rows": [len(batch)] * len(trees)})
+
+    numbers = examples.select(_as_numbers([*model.getInputCols(), LABEL])).dropna()
+    parts = numbers.mapInArrow(add_up, "tree BIGINT, error DOUBLE, rows BIGINT")
+    return [mean for _, mean in sorted(parts.groupBy("tree").agg(F.sum("error") / F.sum("rows")).collect())]
+
+
+def _as_numbers(names: Sequence[str]) -> list[Column]:
+    return [F.col(name).cast("double").alias(name) for name in names]
+
+
+def _quantile_bins(numbers: DataFrame, inputs: Sequence[str]) -> tuple[Bins, int]:
+    """Bins of about equal counts, and the number of rows. Only a count per step of the scale is collected."""
+    value = F.col("value")
+    step = F.signum(value) * F.ceil(F.log1p(F.abs(value)) * SCALE_STEPS)
+    counted = (
+        numbers.select(F.posexplode(F.array(*inputs)).alias("input", "value"))
+        .groupBy("input", step)
+        .agg(F.max(value).alias("end"), F.count("*").alias("rows"))
+        .toArrow()
+        .to_pandas()
+        .sort_values("end")
+    )
+    rows, thresholds = int(counted.rows.sum()) // len(inputs), []
+    for place in range(len(inputs)):
+        steps = counted[counted.input == place]
+        if len(steps) > BINS_PER_INPUT:
+            ranks = np.linspace(0, rows, BINS_PER_INPUT + 1)[1:]
+            steps = steps.iloc[np.unique(np.searchsorted(steps.rows.cumsum(), ranks))]
+        thresholds.append(steps.end.to_numpy()[:-1])
+    return Bins(thresholds), rows
+
+
+def _packed(**arrays: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch({name: pa.array([array.tobytes()], pa.binary()) for name, array in arrays.items()})
+
+
+def _unpacked(batches: Batches, bins: Bins, finished: Sequence[Tree]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Each block's bins, and the residuals that are left after the ``finished`` trees."""
+    for batch in batches:
+        for packed, residuals in zip(batch["binned"], batch["residuals"], strict=True):
+            binned = np.frombuffer(packed.as_buffer(), np.uint16).reshape(len(bins.thresholds), -1)
+            yield binned, np.frombuffer(residuals.as_buffer()) - predicted(finished, bins, binned)
+
+
+def _settle(blocks: DataFrame, bins: Bins, finished: Sequence[Tree]) -> DataFrame:
+    def repack(batches: Batches) -> Batches:
+        for binned, residuals in _unpacked(batches, bins, finished):
+            yield _packed(binned=binned, residuals=residuals)
+
+    return blocks.mapInArrow(repack, _BLOCKS)
+
+
+def _histograms(
+    blocks: DataFrame, partitions: int, bins: Bins, finished: Sequence[Tree], growing: Sequence[Tree]
+) -> list[np.ndarray]:
+    """One pass: each growing tree's histogram over all blocks. Those of the partitions are merged in tiers."""
+    *bounds, leaves = np.cumsum([len(tree.values) for tree in growing]).tolist()
+
+    def count(batches: Batches) -> Batches:
+        totals = np.zeros((leaves, len(bins)), np.complex128)
+        for binned, residuals in _unpacked(batches, bins, finished):
+            add_to_histograms(np.split(totals, bounds), growing, bins, binned, residuals)
+        yield _packed(totals=totals)
+
+    parts = blocks.mapInArrow(count, _TOTALS)
+    while partitions > MERGE_WIDTH:
+        partitions = math.ceil(partitions / MERGE_WIDTH)
+        parts = parts.repartition(partitions).mapInArrow(_merge, _TOTALS)
+    return np.split(_added(parts.toArrow()["totals"]).reshape(leaves, -1), bounds)
+
+
+def _merge(batches: Batches) -> Batches:
+    if parts := [part for batch in batches for part in batch["totals"]]:
+        yield _packed(totals=_added(parts))
+
+
+def _added(parts: Iterable[pa.BinaryScalar]) -> np.ndarray:
+    return sum(np.frombuffer(part.as_buffer(), np.complex128) for part in parts)

@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.defaults import LABEL, SERIES_DAY
+from shelfcast.defaults import LABEL, MODEL_INPUTS, SERIES_DAY
 from shelfcast.functions.dates import calendar_parts
 from shelfcast.operators import features, horizon, splitting
-from shelfcast.operators.boosting import assembler
 from shelfcast.operators.uploads import valid_uploads
 from shelfcast.plans.common import read_examples, read_series_state, read_split
 from shelfcast.sources.inputs import read
@@ -94,9 +92,9 @@ def drop_incomplete(spark: SparkSession, source: str) -> DataFrame:
 
 
 def feature_vector(spark: SparkSession, source: str) -> DataFrame:
-    """Each example exactly as MLlib sees it: the vector of inputs, and the label."""
-    packed = assembler().transform(read_examples(spark, source))
-    return packed.select("id", vector_to_array(F.col("features")).alias("features"), LABEL)
+    """Each example exactly as the models see it: the vector of inputs, and the label."""
+    inputs = F.array(*(F.col(name).cast("double") for name in MODEL_INPUTS))
+    return read_examples(spark, source).select("id", inputs.alias("features"), LABEL)
 
 
 def recent_level(spark: SparkSession, source: str) -> DataFrame:

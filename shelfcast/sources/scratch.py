@@ -34,9 +34,14 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
+def run_folder(spark: SparkSession) -> str:
+    """The session's own part of the shared folder. It lasts until the application ends."""
+    return _run_folder(spark, shared_folder(spark))
+
+
 def new_folder(spark: SparkSession) -> str:
     """An unused path in the shared folder. It lasts until the application or the ``temporary`` block ends."""
-    folder = f"{_run_folder(spark, shared_folder(spark))}/{uuid4().hex}"
+    folder = f"{run_folder(spark)}/{uuid4().hex}"
     _temporary_folders.get([]).append(folder)
     return folder
 
@@ -75,10 +80,14 @@ def freeze(rows: DataFrame) -> DataFrame:
     """Checkpoint ``rows``. Unlike ``pin`` this keeps every row in its partition and its place."""
     shared_folder(rows.sparkSession)
     frozen = rows.checkpoint()
-    _temporary_folders.get([]).append(frozen._jdf.queryExecution().analyzed().rdd().getCheckpointFile().get())
+    _temporary_folders.get([]).append(_checkpoint_folder(frozen))
     return frozen
 
 
+def _checkpoint_folder(frozen: DataFrame) -> str:
+    return frozen._jdf.queryExecution().analyzed().rdd().getCheckpointFile().get()
+
+
 class Carried:
     """The ``rows`` that a loop replaces again and again. Only their latest version takes up space."""
 
@@ -92,6 +101,20 @@ class Carried:
         self._version += 1
 
 
+class Checkpointed:
+    """Like ``Carried``, but every row stays in its partition. The ``rows`` that it starts from are left alone."""
+
+    def __init__(self, rows: DataFrame):
+        self.rows = rows
+        self._folder: str | None = None
+
+    def replace(self, rows: DataFrame) -> None:
+        self.rows = freeze(rows)
+        if self._folder:
+            files.remove_own_folder(rows.sparkSession, self._folder)
+        self._folder = _checkpoint_folder(self.rows)
+
+
 def _write(rows: DataFrame, folder: str, reader: SparkSession) -> DataFrame:
     rows.write.parquet(folder)
     return reader.read.schema(rows.schema).parquet(folder)

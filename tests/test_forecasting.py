@@ -45,10 +45,10 @@ def fit_once(full_fits, monkeypatch):
     """Lets the jobs share full-size fits that have the same settings and the same rows in the same places."""
     fit = BoostedTrees._fit
 
-    def remembered(estimator, rows):
-        key = tuple(estimator.settings.items()), tuple(rows.collect())
+    def remembered(estimator, train):
+        key = estimator.trees, estimator.depth, tuple(train.blocks.collect())
         if key not in full_fits:
-            full_fits[key] = fit(estimator, rows)
+            full_fits[key] = fit(estimator, train)
         return full_fits[key]
 
     monkeypatch.setattr(BoostedTrees, "_fit", remembered)
@@ -58,9 +58,11 @@ def test_both_boosters_fit_all_their_trees_to_all_of_train(spark, sample, fit_on
     split = read_split(spark, sample)
     models = selection.select_model(split).models
     for name, trees, depth in (("gbm_default", 100, 5), ("gbm_deeper", 300, 6)):
-        fitted = models[name].stages[-1]
-        assert (fitted.getNumTrees, max(tree.depth for tree in fitted.trees)) == (trees, depth)
-    assert {len(rows) for _, rows in full_fits} == {split.train_rows}
+        fitted, no_split = models[name].trees(), len(models[name].bins()) - 1
+        last_split = max(np.flatnonzero(tree.cuts != no_split).max() for tree in fitted)
+        assert (len(fitted), int(last_split + 1).bit_length()) == (trees, depth)
+    labels_seen = {sum(len(np.frombuffer(block.residuals)) for block in blocks) for *_, blocks in full_fits}
+    assert labels_seen == {split.train_rows}
 
 
 def test_the_boosting_curve_traces_every_round(spark, sample, fit_once):
