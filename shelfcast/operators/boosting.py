@@ -6,14 +6,15 @@ bin, and those totals, whose size does not depend on the data, decide one more l
 Growing one tree after the other, as MLlib does, would take a pass per level. Here the trees are staggered: each
 pass starts a tree and deepens all unfinished ones, and a tree sees its predecessors as far as they have grown.
 They are complete when its last splits and its values are chosen, so the training error never rises. Nothing is
-sampled, and the model does not depend on where the rows lie.
+sampled, and the model does not depend on where the rows lie, or on which other fits share its passes.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from dataclasses import dataclass, field
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -22,9 +23,9 @@ from pyspark.ml import Estimator, Model
 from pyspark.ml.param import Param, Params
 from pyspark.ml.param.shared import HasInputCols
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, StructType
+from pyspark.sql.types import BinaryType, LongType, StructType
 
 from shelfcast.defaults import LABEL, MODEL_INPUTS
 from shelfcast.operators.sizes import MOST_PARTITION_ROWS
@@ -37,12 +38,13 @@ BINS_PER_INPUT = 255
 SCALE_STEPS = 1024
 FEWEST_TASK_ROWS = 50_000
 # Every pass applies the trees that were finished since the residuals were last stored.
-TREES_PER_CHECKPOINT = 10
-# The most histograms, of a megabyte or two, that are added up in one place.
+PASSES_PER_CHECKPOINT = 10
+# The most partitions whose histograms, of a megabyte or two each, are added up in one place.
 MERGE_WIDTH = 32
 
 _BLOCKS = StructType().add("binned", BinaryType()).add("residuals", BinaryType())
-_TOTALS = StructType().add("totals", BinaryType())
+_FIT_BLOCKS = StructType([*_BLOCKS]).add("block", LongType()).add("fit", LongType())
+_TOTALS = StructType().add("fit", LongType()).add("totals", BinaryType())
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -54,7 +56,6 @@ class TrainSet:
     blocks: DataFrame
     bins: Bins
     rows: int
-    partitions: int
 
 
 def lay_out(examples: DataFrame, inputs: Sequence[str] = MODEL_INPUTS) -> TrainSet:
@@ -63,15 +64,16 @@ def lay_out(examples: DataFrame, inputs: Sequence[str] = MODEL_INPUTS) -> TrainS
     ship_library(spark)
     numbers = examples.select(_as_numbers([*inputs, LABEL])).dropna()
     bins, rows = _quantile_bins(numbers, inputs)
+    if not rows:
+        raise ValueError("there are no complete examples to fit")
 
     def pack(batches: Batches) -> Batches:
         for batch in batches:
             *columns, labels = (column.to_numpy() for column in batch.columns)
             yield _packed(binned=bins.of(columns), residuals=labels)
 
-    worthwhile = min(spark.sparkContext.defaultParallelism, math.ceil(rows / FEWEST_TASK_ROWS))
-    partitions = max(1, worthwhile, math.ceil(rows / MOST_PARTITION_ROWS))
-    return TrainSet(freeze(numbers.repartition(partitions).mapInArrow(pack, _BLOCKS)), bins, rows, partitions)
+    blocks = numbers.repartition(_partitions(spark, rows)).mapInArrow(pack, _BLOCKS)
+    return TrainSet(freeze(blocks.withColumn("block", F.monotonically_increasing_id())), bins, rows)
 
 
 class BoostedModel(Model, HasInputCols, DefaultParamsReadable, DefaultParamsWritable):
@@ -107,7 +109,7 @@ class BoostedModel(Model, HasInputCols, DefaultParamsReadable, DefaultParamsWrit
 
 
 class BoostedTrees(Estimator):
-    """Fits exactly ``trees`` trees to the units sold of all examples, which may have been laid out already.
+    """Fits exactly ``trees`` trees to the units sold of all examples.
 
     The first tree counts in full and the others by ``learning_rate``. Unless ``staggered``, a tree starts only
     when the one before is complete, which takes ``depth`` times the passes.
@@ -128,30 +130,84 @@ class BoostedTrees(Estimator):
         self.trees, self.depth, self.learning_rate, self.leaf_rows = trees, depth, learning_rate, leaf_rows
         self.staggered, self.inputs = staggered, tuple(inputs)
 
-    def _fit(self, dataset: DataFrame | TrainSet) -> BoostedModel:
-        is_laid_out = isinstance(dataset, TrainSet)
-        with temporary((dataset.blocks if is_laid_out else dataset).sparkSession):
-            train = dataset if is_laid_out else lay_out(dataset, self.inputs)
-            return BoostedModel(self.inputs, train.bins.thresholds, self._grow(train))
-
-    def _grow(self, train: TrainSet) -> list[Tree]:
-        blocks = Checkpointed(train.blocks)
-        # A tree is first growing, then finished, and then settled: the stored residuals allow for it.
-        settled, finished, growing = [], [], []
-        while (complete := len(settled) + len(finished)) < self.trees:
-            if len(finished) == TREES_PER_CHECKPOINT:
-                blocks.replace(_settle(blocks.rows, train.bins, finished))
-                settled, finished = settled + finished, []
-            if complete + len(growing) < self.trees and (self.staggered or not growing):
-                growing.append(Tree.seedling())
-            histograms = _histograms(blocks.rows, train.partitions, train.bins, finished, growing)
-            growing = [
-                tree.deepened(train.bins, histogram, self.leaf_rows, self.learning_rate if number else 1.0)
-                for number, (tree, histogram) in enumerate(zip(growing, histograms, strict=True), complete)
-            ]
-            if growing[0].depth == self.depth:
-                finished.append(growing.pop(0))
-        return settled + finished
+    def _fit(self, dataset: DataFrame) -> BoostedModel:
+        with temporary(dataset.sparkSession):
+            return fit_together([(self, lay_out(dataset, self.inputs))])[0]
+
+
+@dataclass
+class _Front:
+    """What a pass needs to know of a fit: the trees ``finished`` since residuals were stored, and those ``growing``."""
+
+    bins: Bins
+    finished: list[Tree] = field(default_factory=list)
+    growing: list[Tree] = field(default_factory=lambda: [Tree.seedling()])
+
+    def empty_totals(self) -> np.ndarray:
+        return np.zeros(sum(len(tree.values) for tree in self.growing) * len(self.bins), np.complex128)
+
+    def histograms(self, totals: np.ndarray) -> list[np.ndarray]:
+        """A view of ``totals`` for each growing tree, with a row per leaf."""
+        ends = np.cumsum([len(tree.values) for tree in self.growing])
+        return np.split(totals.reshape(-1, len(self.bins)), ends[:-1])
+
+
+class _Fit:
+    """One model in the making."""
+
+    def __init__(self, settings: BoostedTrees, train: TrainSet):
+        self.settings, self.rows, self.front = settings, train.rows, _Front(train.bins)
+        self.trees: list[Tree] = []
+
+    @property
+    def is_running(self) -> bool:
+        return bool(self.front.growing)
+
+    def advance(self, totals: np.ndarray) -> None:
+        """Deepen the growing trees by the totals of a pass, and start the next tree if its time has come."""
+        settings, front, growing = self.settings, self.front, self.front.growing
+        for place, histogram in enumerate(front.histograms(totals)):
+            rate = settings.learning_rate if self.trees or place else 1.0
+            growing[place] = growing[place].deepened(front.bins, histogram, settings.leaf_rows, rate)
+        if growing[0].depth == settings.depth:
+            self.trees.append(growing.pop(0))
+            front.finished.append(self.trees[-1])
+        if len(self.trees) + len(growing) < settings.trees and (settings.staggered or not growing):
+            growing.append(Tree.seedling())
+
+
+def fit_together(wanted: Sequence[tuple[BoostedTrees, TrainSet]]) -> list[BoostedModel]:
+    """Fit each estimator to its train set. They share their passes, so all need no more than the longest."""
+    if not wanted:
+        return []
+    fits = [_Fit(*pair) for pair in wanted]
+    tagged = (train.blocks.withColumn("fit", F.lit(number)) for number, (_, train) in enumerate(wanted))
+    blocks = Checkpointed(reduce(DataFrame.union, tagged))
+    with temporary(blocks.rows.sparkSession):
+        while running := {number: fit for number, fit in enumerate(fits) if fit.is_running}:
+            _run_until_one_ends(blocks, running)
+    return [BoostedModel(fit.settings.inputs, fit.front.bins.thresholds, fit.trees) for fit in fits]
+
+
+def _run_until_one_ends(blocks: Checkpointed, fits: Mapping[int, _Fit]) -> None:
+    """Blocks are dealt out by range, so that tasks are even and each sends histograms for only a few fits."""
+    partitions = _partitions(blocks.rows.sparkSession, sum(fit.rows for fit in fits.values()))
+    blocks.replace(blocks.rows.where(F.col("fit").isin(*fits)).repartitionByRange(partitions, "fit", "block"))
+    fronts, passes = {number: fit.front for number, fit in fits.items()}, 0
+    while all(fit.is_running for fit in fits.values()):
+        if passes and passes % PASSES_PER_CHECKPOINT == 0:
+            blocks.replace(_with_current_residuals(blocks.rows, fronts))
+            for front in fronts.values():
+                front.finished.clear()
+        for number, totals in _count_pass(blocks.rows, partitions, fronts).items():
+            fits[number].advance(totals)
+        passes += 1
+
+
+def _partitions(spark: SparkSession, rows: int) -> int:
+    """As many as there are cores, unless they would be too small to be worth a task or too large for one."""
+    worthwhile = min(spark.sparkContext.defaultParallelism, math.ceil(rows / FEWEST_TASK_ROWS))
+    return max(worthwhile, math.ceil(rows / MOST_PARTITION_ROWS))
 
 
 def errors_by_round(model: BoostedModel, train: DataFrame, validation: DataFrame) -> list[tuple[float, float]]:
@@ -204,49 +260,58 @@ def _quantile_bins(numbers: DataFrame, inputs: Sequence[str]) -> tuple[Bins, int
     return Bins(thresholds), rows
 
 
-def _packed(**arrays: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch({name: pa.array([array.tobytes()], pa.binary()) for name, array in arrays.items()})
+def _packed(**values: np.ndarray | int) -> pa.RecordBatch:
+    """One row, with arrays as bytes."""
+    row = {name: value.tobytes() if isinstance(value, np.ndarray) else value for name, value in values.items()}
+    return pa.RecordBatch.from_pylist([row])
 
 
-def _unpacked(batches: Batches, bins: Bins, finished: Sequence[Tree]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Each block's bins, and the residuals that are left after the ``finished`` trees."""
+def _unpacked(batches: Batches, fronts: Mapping[int, _Front]) -> Iterator[tuple[np.ndarray, np.ndarray, int, int]]:
+    """The blocks as arrays, with the residuals that their fits' finished trees leave."""
     for batch in batches:
-        for packed, residuals in zip(batch["binned"], batch["residuals"], strict=True):
-            binned = np.frombuffer(packed.as_buffer(), np.uint16).reshape(len(bins.thresholds), -1)
-            yield binned, np.frombuffer(residuals.as_buffer()) - predicted(finished, bins, binned)
+        for packed, stored, block, fit in zip(*(batch[name] for name in _FIT_BLOCKS.names), strict=True):
+            front = fronts[fit.as_py()]
+            binned = np.frombuffer(packed.as_buffer(), np.uint16).reshape(len(front.bins.thresholds), -1)
+            residuals = np.frombuffer(stored.as_buffer()) - predicted(front.finished, front.bins, binned)
+            yield binned, residuals, block.as_py(), fit.as_py()
 
 
-def _settle(blocks: DataFrame, bins: Bins, finished: Sequence[Tree]) -> DataFrame:
+def _with_current_residuals(blocks: DataFrame, fronts: Mapping[int, _Front]) -> DataFrame:
     def repack(batches: Batches) -> Batches:
-        for binned, residuals in _unpacked(batches, bins, finished):
-            yield _packed(binned=binned, residuals=residuals)
+        for binned, residuals, block, fit in _unpacked(batches, fronts):
+            yield _packed(binned=binned, residuals=residuals, block=block, fit=fit)
 
-    return blocks.mapInArrow(repack, _BLOCKS)
+    return blocks.mapInArrow(repack, _FIT_BLOCKS)
 
 
-def _histograms(
-    blocks: DataFrame, partitions: int, bins: Bins, finished: Sequence[Tree], growing: Sequence[Tree]
-) -> list[np.ndarray]:
-    """One pass: each growing tree's histogram over all blocks. Those of the partitions are merged in tiers."""
-    *bounds, leaves = np.cumsum([len(tree.values) for tree in growing]).tolist()
+def _count_pass(blocks: DataFrame, partitions: int, fronts: Mapping[int, _Front]) -> dict[int, np.ndarray]:
+    """Each fit's totals over all its blocks. Those of neighbouring partitions are merged in tiers."""
 
     def count(batches: Batches) -> Batches:
-        totals = np.zeros((leaves, len(bins)), np.complex128)
-        for binned, residuals in _unpacked(batches, bins, finished):
-            add_to_histograms(np.split(totals, bounds), growing, bins, binned, residuals)
-        yield _packed(totals=totals)
+        totals = {}
+        for binned, residuals, _, fit in _unpacked(batches, fronts):
+            front = fronts[fit]
+            if fit not in totals:
+                totals[fit] = front.empty_totals()
+            add_to_histograms(front.histograms(totals[fit]), front.growing, front.bins, binned, residuals)
+        return _as_batches(totals)
 
     parts = blocks.mapInArrow(count, _TOTALS)
     while partitions > MERGE_WIDTH:
         partitions = math.ceil(partitions / MERGE_WIDTH)
-        parts = parts.repartition(partitions).mapInArrow(_merge, _TOTALS)
-    return np.split(_added(parts.toArrow()["totals"]).reshape(leaves, -1), bounds)
+        addressed = parts.withColumn("target", (F.spark_partition_id() / MERGE_WIDTH).cast("int"))
+        gathered = addressed.repartitionById(partitions, "target")
+        parts = gathered.mapInArrow(lambda batches: _as_batches(_added_up(batches)), _TOTALS)
+    return _added_up(parts.toArrow().to_batches())
 
 
-def _merge(batches: Batches) -> Batches:
-    if parts := [part for batch in batches for part in batch["totals"]]:
-        yield _packed(totals=_added(parts))
+def _as_batches(totals: Mapping[int, np.ndarray]) -> Batches:
+    return (_packed(fit=fit, totals=cells) for fit, cells in totals.items())
 
 
-def _added(parts: Iterable[pa.BinaryScalar]) -> np.ndarray:
-    return sum(np.frombuffer(part.as_buffer(), np.complex128) for part in parts)
+def _added_up(batches: Iterable[pa.RecordBatch]) -> dict[int, np.ndarray]:
+    totals = {}
+    for batch in batches:
+        for fit, part in zip(batch["fit"].to_pylist(), batch["totals"], strict=True):
+            totals[fit] = totals.get(fit, 0) + np.frombuffer(part.as_buffer(), np.complex128)
+    return totals

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from dataclasses import dataclass
-from functools import cache, partial
+from functools import partial
+from itertools import product
 
 from pyspark import inheritable_thread_target
 from pyspark.ml import Estimator, Transformer
@@ -14,8 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.functions.errors import mae, naive_mae, residual, rmse
-from shelfcast.operators.boosting import BoostedTrees, lay_out
+from shelfcast.operators.boosting import BoostedTrees, fit_together, lay_out
 from shelfcast.operators.ridge import Ridge, RidgeModel
+from shelfcast.operators.sizes import MOST_PARTITION_ROWS
 from shelfcast.operators.splitting import Split
 from shelfcast.sources.inputs import local_frame
 from shelfcast.sources.scratch import temporary
@@ -24,7 +27,8 @@ from shelfcast.sources.tables import LEADERBOARD
 # Estimators by name, in order of preference. Their models must add a ``prediction`` column.
 Candidates = Mapping[str, Estimator]
 
-PARALLEL_TRAIN_SETS = 6
+PARALLEL_JOBS = 8
+MOST_TRAIN_SETS_TOGETHER = 64
 
 
 def boosted_candidates() -> dict[str, BoostedTrees]:
@@ -42,31 +46,57 @@ def same_day_last_week() -> RidgeModel:
 
 def fit_candidates(candidates: Candidates, train: DataFrame) -> dict[str, Transformer]:
     """Fit all candidates to ``train``. Without rows there is nothing to learn, and so there are no models."""
-    if not candidates or train.isEmpty():
-        return {}
-    with temporary(train.sparkSession):
-        laid_out = cache(partial(lay_out, train))
-        fits = [
-            partial(estimator.fit, laid_out(estimator.inputs) if isinstance(estimator, BoostedTrees) else train)
-            for estimator in candidates.values()
-        ]
-        return dict(zip(candidates, _side_by_side(train.sparkSession, fits, len(fits)), strict=True))
+    return fit_to_each(candidates, [train])[0]
 
 
 def fit_to_each(candidates: Candidates, trains: Sequence[DataFrame]) -> list[dict[str, Transformer]]:
-    fits = [partial(fit_candidates, candidates, train) for train in trains]
-    return _side_by_side(trains[0].sparkSession, fits, PARALLEL_TRAIN_SETS) if trains else []
+    """``fit_candidates`` for many train sets. Those too small to occupy the cluster are fitted together."""
+    models = {}
+    if candidates and trains:
+        spark = trains[0].sparkSession
+        sizes = _side_by_side(spark, {place: train.count for place, train in enumerate(trains)})
+        for places in _batches(sizes, spark.sparkContext.defaultParallelism * MOST_PARTITION_ROWS):
+            models |= _fit_batch(spark, candidates, {place: trains[place] for place in places})
+    return [models.get(place, {}) for place in range(len(trains))]
 
 
 def fit_one(estimator: Estimator, train: DataFrame) -> Transformer | None:
     return fit_candidates({"only": estimator}, train).get("only")
 
 
-def _side_by_side(spark: SparkSession, fits: Sequence[Callable], at_once: int) -> list:
-    """Run fits in threads, since one alone leaves the cluster idle between its jobs. A failure drops the rest."""
-    in_this_job_group = [inheritable_thread_target(spark)(fit) for fit in fits]
-    with ThreadPoolExecutor(at_once) as pool:
-        return list(pool.map(lambda fit: fit(), in_this_job_group))
+def _batches(sizes: Mapping[int, int], most_rows: int) -> Iterator[list[int]]:
+    """The places of the train sets that have rows, in runs of up to ``most_rows``. A larger set is alone."""
+    batch, rows = [], 0
+    for place in filter(sizes.get, sizes):
+        if batch and (rows + sizes[place] > most_rows or len(batch) == MOST_TRAIN_SETS_TOGETHER):
+            yield batch
+            batch, rows = [], 0
+        batch.append(place)
+        rows += sizes[place]
+    if batch:
+        yield batch
+
+
+def _fit_batch(
+    spark: SparkSession, candidates: Candidates, trains: Mapping[int, DataFrame]
+) -> dict[int, dict[str, Transformer]]:
+    """Boosters with the same inputs share a train set's layout, and all boosters share their passes."""
+    inputs = {name: estimator.inputs for name, estimator in candidates.items() if isinstance(estimator, BoostedTrees)}
+    boosted, others = list(product(trains, inputs)), product(trains, candidates.keys() - inputs)
+    layouts = {(place, inputs[name]): partial(lay_out, trains[place], inputs[name]) for place, name in boosted}
+    fits = {(place, name): partial(candidates[name].fit, trains[place]) for place, name in others}
+    with temporary(spark):
+        models, laid_out = _side_by_side(spark, fits), _side_by_side(spark, layouts)
+        wanted = [(candidates[name], laid_out[place, inputs[name]]) for place, name in boosted]
+        models |= zip(boosted, fit_together(wanted), strict=True)
+    return {place: {name: models[place, name] for name in candidates} for place in trains}
+
+
+def _side_by_side(spark: SparkSession, steps: Mapping[object, Callable]) -> dict:
+    """Run steps in threads, in this job group and scratch block, and key their results. A failure drops the rest."""
+    inheriting = [partial(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps.values()]
+    with ThreadPoolExecutor(PARALLEL_JOBS) as pool:
+        return dict(zip(steps, pool.map(lambda step: step(), inheriting), strict=True))
 
 
 def predict(model: Transformer | None, rows: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from shelfcast.operators import boosting
+from shelfcast.operators import boosting, selection
 from shelfcast.operators.boosting import BoostedTrees, lay_out
 from shelfcast.sources import scratch
 from shelfcast.sources.inputs import local_frame
@@ -58,32 +58,33 @@ def boost_exhaustively(inputs, labels, trees, depth, head_start):
 
 @pytest.mark.parametrize(("staggered", "head_start"), [(True, 1), (False, 3)])
 def test_the_fit_equals_an_exhaustive_search(examples, table, monkeypatch, staggered, head_start):
-    monkeypatch.setattr(boosting, "TREES_PER_CHECKPOINT", 2)
+    monkeypatch.setattr(boosting, "PASSES_PER_CHECKPOINT", 2)
     model = BoostedTrees(trees=5, depth=3, staggered=staggered, inputs=INPUTS).fit(examples)
     expected = boost_exhaustively(table[:, 1:-1], table[:, -1], 5, 3, head_start)
     assert predictions(model, examples) == pytest.approx(expected, abs=1e-3)
 
 
-def test_merging_many_partitions_in_tiers_gives_the_same_model(examples, monkeypatch):
-    estimator = BoostedTrees(trees=2, depth=2, inputs=INPUTS)
-    from_one = predictions(estimator.fit(examples), examples)
-    monkeypatch.setattr(boosting, "MOST_PARTITION_ROWS", 100)
-    monkeypatch.setattr(boosting, "MERGE_WIDTH", 2)
-    train = lay_out(examples, INPUTS)
-    assert train.partitions == 6
-    assert predictions(estimator.fit(train), examples) == from_one
+def test_sharing_passes_over_many_partitions_gives_the_same_models(examples, monkeypatch):
+    candidates = {"short": BoostedTrees(1, 2, inputs=INPUTS), "long": BoostedTrees(3, 3, inputs=INPUTS[1:])}
+    trains = [examples.where(F.col("id") < rows) for rows in (150, 400, 600)]
+    alone = [{name: predictions(each.fit(train), examples) for name, each in candidates.items()} for train in trains]
+    for setting, value in {"MOST_PARTITION_ROWS": 150, "MERGE_WIDTH": 2, "PASSES_PER_CHECKPOINT": 1}.items():
+        monkeypatch.setattr(boosting, setting, value)
+    monkeypatch.setattr(selection, "MOST_TRAIN_SETS_TOGETHER", 2)
+    shared = selection.fit_to_each(candidates, [examples.limit(0), *trains])
+    assert [{name: predictions(model, examples) for name, model in fitted.items()} for fitted in shared] == [{}, *alone]
 
 
 def test_a_tree_takes_one_pass_and_scratch_data_does_not_pile_up(spark, examples, monkeypatch):
     shared = Path(scratch.shared_folder(spark).removeprefix("file:"))
-    before, histograms, checkpoints = set(shared.glob("**/rdd-*")), boosting._histograms, []
+    before, count_pass, checkpoints = set(shared.glob("**/rdd-*")), boosting._count_pass, []
 
     def watched(*arguments):
         checkpoints.append(len(set(shared.glob("**/rdd-*")) - before))
-        return histograms(*arguments)
+        return count_pass(*arguments)
 
-    monkeypatch.setattr(boosting, "_histograms", watched)
-    monkeypatch.setattr(boosting, "TREES_PER_CHECKPOINT", 2)
+    monkeypatch.setattr(boosting, "_count_pass", watched)
+    monkeypatch.setattr(boosting, "PASSES_PER_CHECKPOINT", 2)
     BoostedTrees(trees=8, depth=4, inputs=INPUTS).fit(examples)
     assert (len(checkpoints), max(checkpoints)) == (8 + 3, 2)
     assert set(shared.glob("**/rdd-*")) <= before
@@ -99,6 +100,8 @@ def test_many_values_get_bins_of_about_equal_counts(spark):
 def test_incomplete_rows_teach_nothing_and_null_inputs_predict_null(spark):
     rows = local_frame(spark, [(0, 1, 0, 5, 4), (1, 1, 0, 5, 8), (2, 1, None, 5, 900), (3, 1, 0, 5, None)], SCHEMA)
     assert predictions(BoostedTrees(trees=2, depth=2, inputs=INPUTS).fit(rows), rows) == [6, 6, None, 6]
+    with pytest.raises(ValueError, match="no complete examples"):
+        BoostedTrees(inputs=INPUTS).fit(rows.where("id > 1"))
 
 
 def test_a_saved_model_predicts_the_same(spark, examples, output):

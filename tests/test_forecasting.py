@@ -6,7 +6,7 @@ from pyspark.ml import Estimator
 
 from shelfcast.jobs import JOBS
 from shelfcast.operators import horizon, selection
-from shelfcast.operators.boosting import BoostedTrees
+from shelfcast.operators.boosting import BoostedTrees, fit_together
 from shelfcast.operators.ridge import RidgeModel
 from shelfcast.plans import forecasting
 from shelfcast.plans.common import read_series_state, read_split
@@ -43,15 +43,14 @@ def full_fits():
 @pytest.fixture
 def fit_once(full_fits, monkeypatch):
     """Lets the jobs share full-size fits that have the same settings and the same rows in the same places."""
-    fit = BoostedTrees._fit
 
-    def remembered(estimator, train):
-        key = estimator.trees, estimator.depth, tuple(train.blocks.collect())
-        if key not in full_fits:
-            full_fits[key] = fit(estimator, train)
-        return full_fits[key]
+    def remembered(wanted):
+        keys = [(estimator.trees, estimator.depth, tuple(train.blocks.collect())) for estimator, train in wanted]
+        new = {key: pair for key, pair in zip(keys, wanted, strict=True) if key not in full_fits}
+        full_fits.update(zip(new, fit_together(list(new.values())), strict=True))
+        return [full_fits[key] for key in keys]
 
-    monkeypatch.setattr(BoostedTrees, "_fit", remembered)
+    monkeypatch.setattr(selection, "fit_together", remembered)
 
 
 def test_both_boosters_fit_all_their_trees_to_all_of_train(spark, sample, fit_once, full_fits):
