@@ -31,7 +31,7 @@ from shelfcast.defaults import LABEL, MODEL_INPUTS
 from shelfcast.operators.sizes import MOST_PARTITION_ROWS
 from shelfcast.operators.trees import Bins, Tree, add_to_histograms, predicted
 from shelfcast.sources.scratch import Checkpointed, freeze, temporary
-from shelfcast.sources.shipping import ship_library
+from shelfcast.sources.shipping import settle_worker, ship_library
 
 BINS_PER_INPUT = 255
 # Quantiles come from counts on a logarithmic scale with this many steps per factor of e.
@@ -288,6 +288,7 @@ def _count_pass(blocks: DataFrame, partitions: int, fronts: Mapping[int, _Front]
     """Each fit's totals over all its blocks. Those of neighbouring partitions are merged in tiers."""
 
     def count(batches: Batches) -> Batches:
+        settle_worker()
         totals = {}
         for binned, residuals, _, fit in _unpacked(batches, fronts):
             front = fronts[fit]

@@ -9,6 +9,8 @@ import numpy as np
 
 # Leaf values are multiples of this. Residuals of whole units then add up exactly, in any order, to about 1e10.
 VALUE_STEP = 2.0**-16
+# In a level of up to so many nodes, trying every cut on every example is quicker than looking up each one's own.
+NARROW_LEVEL = 16
 
 
 class Bins:
@@ -45,12 +47,11 @@ class Tree(NamedTuple):
 
     def leaves(self, bins: Bins, binned: np.ndarray) -> np.ndarray:
         """The leaf that each example falls in."""
-        examples = np.arange(binned.shape[1])
-        starts = bins.input_of[self.cuts] * len(examples)
-        nodes = np.zeros_like(examples)
-        for _ in range(self.depth):
-            nodes += nodes + 1 + (binned.take(starts.take(nodes) + examples) > self.cuts.take(nodes))
-        return nodes - len(self.cuts)
+        nodes = np.zeros(binned.shape[1], np.min_scalar_type(len(self.cuts)))
+        for level in range(self.depth):
+            cuts = self.cuts[2**level - 1 : 2 ** (level + 1) - 1]
+            nodes += nodes + _goes_right(cuts, bins.input_of[cuts], binned, nodes)
+        return nodes.astype(np.intp)
 
     def deepened(self, bins: Bins, histogram: np.ndarray, leaf_rows: int, rate: float) -> Tree:
         """Split every leaf where that lowers the squared error most. A new leaf holds ``rate`` of its mean residual.
@@ -67,6 +68,15 @@ class Tree(NamedTuple):
         return Tree(np.concatenate([self.cuts, cuts]), np.trunc(values / VALUE_STEP) * VALUE_STEP)
 
 
+def _goes_right(cuts: np.ndarray, inputs: np.ndarray, binned: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+    """Whether each example lies beyond the cut of its node, in one level of a tree."""
+    if len(cuts) <= NARROW_LEVEL:
+        is_here = nodes == np.arange(len(cuts), dtype=nodes.dtype)[:, None]
+        return (is_here & (binned[inputs] > cuts[:, None])).any(axis=0)
+    nodes = nodes.astype(np.intp)
+    return binned.take((inputs * len(nodes))[nodes] + np.arange(len(nodes))) > cuts[nodes]
+
+
 def predicted(trees: Iterable[Tree], bins: Bins, binned: np.ndarray) -> np.ndarray:
     """What ``trees`` predict together."""
     return sum((tree.values.take(tree.leaves(bins, binned)) for tree in trees), np.zeros(binned.shape[1]))

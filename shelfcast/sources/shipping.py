@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import gc
 import io
 import zipfile
+from functools import cache
 from pathlib import Path
 from threading import Lock
 from uuid import uuid4
@@ -31,6 +33,15 @@ def ship_library(spark: SparkSession) -> None:
             _supplied.add(spark.sparkContext)
 
 
+@cache
+def settle_worker() -> None:
+    """Exempt what a Python worker has imported from garbage collection. Call it in tasks that are short and many.
+
+    A worker collects after every task, and walking pandas and Arrow can take longer than such a task itself.
+    """
+    gc.freeze()
+
+
 def _archive(package: Path) -> bytes:
     packed = io.BytesIO()
     with zipfile.ZipFile(packed, "w") as archive:

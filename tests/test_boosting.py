@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.operators import boosting, selection
 from shelfcast.operators.boosting import BoostedTrees, lay_out
+from shelfcast.operators.trees import Bins, Tree
 from shelfcast.sources import scratch
 from shelfcast.sources.inputs import local_frame
 from shelfcast.sources.models import load_model, save_model
@@ -64,6 +65,22 @@ def test_the_fit_equals_an_exhaustive_search(examples, table, monkeypatch, stagg
     assert predictions(model, examples) == pytest.approx(expected, abs=1e-3)
 
 
+@pytest.mark.parametrize("depth", [0, 1, 5, 6, 8, 9])
+def test_examples_reach_the_leaf_that_a_walk_from_the_root_does(depth):
+    random, bins = np.random.default_rng(depth), Bins([range(1), range(6), range(254)])
+    binned = bins.of([random.integers(0, high, 300) for high in (2, 7, 255)])
+    tree = Tree(random.integers(0, len(bins), 2**depth - 1).astype(np.uint16), np.zeros(2**depth))
+
+    def walk(example):
+        node = 0
+        while node < len(tree.cuts):
+            cut = tree.cuts[node]
+            node = 2 * node + (2 if example[bins.input_of[cut]] > cut else 1)
+        return node - len(tree.cuts)
+
+    assert tree.leaves(bins, binned).tolist() == [walk(example) for example in binned.T]
+
+
 def test_sharing_passes_over_many_partitions_gives_the_same_models(examples, monkeypatch):
     candidates = {"short": BoostedTrees(1, 2, inputs=INPUTS), "long": BoostedTrees(3, 3, inputs=INPUTS[1:])}
     trains = [examples.where(F.col("id") < rows) for rows in (150, 400, 600)]
