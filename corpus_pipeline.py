@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 
 from shelfcast.llm import secret_scan
 from shelfcast.llm.decontamination import flag_contaminated
-from shelfcast.llm.frames import store
+from shelfcast.llm.frames import Stored
 from shelfcast.llm.minhash import MinHash
 from shelfcast.llm.near_duplicates import drop_near_duplicates
 from shelfcast.llm.pieces import encode_pieces
 from shelfcast.llm.quality import judge_quality
 from shelfcast.llm.tables import DOCUMENT_COLUMNS, MULTILINGUAL_RANKS, PIECE_MODEL, read_table, tokenizer_file
+from shelfcast.sources.scratch import temporary
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,8 +62,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written to the shared folder as Parquet and read back."""
-    docs = read_table(spark, sf_dir, "documents")
+    """Apply the stages to ``documents``. Each result is written to the shared folder as Parquet and read back.
+
+    Once a result is written, the stage's scratch tables and the result before it are freed.
+    """
+    docs = Stored(read_table(spark, sf_dir, "documents"))
     for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
-    return docs
+        with temporary(spark):
+            docs.replace(stage(spark, docs.rows, sf_dir))
+    return docs.rows

@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.frames import store
+from shelfcast.llm.frames import Stored, store
 from shelfcast.operators.sizes import broadcast_if_small
+from shelfcast.sources.scratch import temporary
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -19,14 +20,16 @@ def connected_components(links: DataFrame) -> DataFrame:
     The lowest node of a component has no row of its own. Loops, repeats and links with a null end are ignored.
     """
     ordered = links.select(F.greatest("node", "other").alias("node"), F.least("node", "other").alias("other"))
-    edges = store(ordered.where(F.col("node") > F.col("other")))
+    edges = Stored(links)
+    edges.replace(ordered.where(F.col("node") > F.col("other")))
+    is_unsettled = (F.col("downward") > 0) & (F.col("degree") > 1)
     while True:
-        neighbours = store(_neighbours(edges))
-        is_unsettled = (F.col("downward") > 0) & (F.col("degree") > 1)
-        nodes, unsettled = neighbours.agg(F.count("*"), F.count_if(is_unsettled)).first()
-        if not unsettled:
-            return edges
-        edges = store(_small_star(_large_star(edges, neighbours, nodes), nodes))
+        with temporary(links.sparkSession):
+            neighbours = store(_neighbours(edges.rows))
+            nodes, unsettled = neighbours.agg(F.count("*"), F.count_if(is_unsettled)).first()
+            if not unsettled:
+                return edges.rows
+            edges.replace(_small_star(_large_star(edges.rows, neighbours, nodes), nodes))
 
 
 def _neighbours(edges: DataFrame) -> DataFrame:

@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.operators.sizes import broadcast_if_small
-from shelfcast.sources.scratch import new_folder
+from shelfcast.sources.scratch import Carried, pin
 
 DIGEST_BYTES = 16
-SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+STORING_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.parquet.compression.codec": "zstd",
+}
 
 
 def whole_text(column: str = "text") -> Column:
@@ -32,14 +38,28 @@ def store(rows: DataFrame) -> DataFrame:
 
     Those shuffles are as large as the corpus, and nothing can need them once the table is written.
     """
-    spark, folder = rows.sparkSession, new_folder(rows.sparkSession)
-    before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
-    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    with _storing(rows.sparkSession):
+        return pin(rows)
+
+
+class Stored(Carried):
+    """The ``rows`` that a loop has to ``store`` again and again. Only their latest version takes up space."""
+
+    def replace(self, rows: DataFrame) -> None:
+        with _storing(rows.sparkSession):
+            super().replace(rows)
+
+
+@contextmanager
+def _storing(spark: SparkSession) -> Iterator[None]:
+    before = {name: spark.conf.get(name) for name in STORING_SETTINGS}
+    for name, value in STORING_SETTINGS.items():
+        spark.conf.set(name, value)
     try:
-        rows.write.parquet(folder, compression="zstd")
+        yield
     finally:
-        spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
-    return spark.read.schema(rows.schema).parquet(folder)
+        for name, value in before.items():
+            spark.conf.set(name, value)
 
 
 def join_side(stored: DataFrame, row_weight: int = 1) -> DataFrame:

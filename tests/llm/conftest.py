@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pyarrow.parquet as pq
 import pytest
 
 from shelfcast.llm.tables import PIECE_MODEL, read_table, tokenizer_file
 from shelfcast.sources.inputs import local_frame
+from shelfcast.sources.scratch import run_folder
 from tests.llm.made_up import documents, odd_rows, with_clashing_columns
 
 
@@ -53,3 +56,11 @@ def no_corpus(write_corpus):
 @pytest.fixture(scope="session")
 def piece_model():
     return tokenizer_file(PIECE_MODEL)
+
+
+@pytest.fixture
+def scratch_tables(spark):
+    """A function that counts the scratch tables which the test has made and not freed."""
+    folder = Path(run_folder(spark).removeprefix("file:"))
+    before = set(folder.rglob("_SUCCESS"))
+    return lambda: len(set(folder.rglob("_SUCCESS")) - before)

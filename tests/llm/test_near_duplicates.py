@@ -91,7 +91,7 @@ def test_exactly_one_row_of_each_group_stays(docs, rows):
 
 
 @pytest.mark.parametrize("broadcast_rows", [0, 1_000])
-def test_stars_find_the_components_of_any_graph(spark, request, broadcast_rows):
+def test_stars_find_the_components_of_any_graph(spark, request, scratch_tables, broadcast_rows):
     spark.conf.set(BROADCAST_ROWS_SETTING, broadcast_rows)
     request.addfinalizer(lambda: spark.conf.unset(BROADCAST_ROWS_SETTING))
     rng = random.Random(broadcast_rows)
@@ -100,6 +100,7 @@ def test_stars_find_the_components_of_any_graph(spark, request, broadcast_rows):
     links += [*((299, leaf) for leaf in range(200, 299)), (300, 300), (301, 302), (302, 301)]
     expected = [(node, min(group)) for node, group in enumerate(groups_of(303, links)) if node != min(group)]
     assert tuples(connected_components(local_frame(spark, [*links, (1, None)], "node long, other long"))) == expected
+    assert scratch_tables() == 1
 
 
 def test_signatures_estimate_the_similarity():

@@ -17,11 +17,12 @@ SECRET, HIDDEN = ((60, f"{prose(60, 200)} password={value}") for value in ("made
 ROWS = [*CLEAN, *BLANK, JUNK, *COPIES, LEAK, SECRET]
 
 
-def test_every_stage_takes_effect(spark, write_corpus, piece_model):
+def test_every_stage_takes_effect_and_only_the_result_is_left(spark, write_corpus, piece_model, scratch_tables):
     library = sentencepiece.SentencePieceProcessor(model_file=piece_model)
     result = corpus_pipeline.run(spark, write_corpus(ROWS, [(1, ITEM)]))
     expected = [(doc_id, text, len(text), library.encode(text), True) for doc_id, text in [*CLEAN, HIDDEN]]
     assert tuples(result, "doc_id", "text", "n_chars", "ids", "round_trip") == in_order(expected)
+    assert scratch_tables() == 1
 
 
 def test_each_later_stage_copes_with_unfiltered_documents(spark, write_corpus):
