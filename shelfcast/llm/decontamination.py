@@ -48,26 +48,29 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, width: int = 8, fewest_lit
 
     Columns: ``row_key``, ``doc_id``, ``item_id``, ``item_tokens``, and how many of those tokens one passage of the
     document covers: ``verbatim_tokens`` ignoring case, and ``matched_tokens`` with consistently refilled slots too.
-    Windows with under ``fewest_literals`` tokens outside slots only match word for word. A shorter item is one
-    window, and one with under ``fewest_literals`` tokens in all proves nothing.
+    A passage with under ``fewest_literals`` tokens outside slots could be any list of numbers or names, so it only
+    counts word for word. A shorter item is one window, and one with under ``fewest_literals`` tokens proves nothing.
     """
     templates = store(_item_windows(benchmark, width, fewest_literals))
     widths = sorted({width, *(short for (short,) in templates.select(F.size("item_values")).distinct().collect())})
     tokens = _tokenise(docs.select(row_key().alias("row_key"), "doc_id", "text"), "row_key", "doc_id")
-    windows = _windows(tokens.withColumn("width", F.explode(F.lit(widths))), widths, fewest_literals).select(
+    windows = _windows(tokens.withColumn("width", F.explode(F.lit(widths))), widths).select(
         "row_key", "doc_id", "at", "window", _within("values").alias("values")
     )
     matches = _sift(windows, templates).join(join_side(templates, row_weight=width), "window")
 
     places = F.sequence("item_at", F.col("item_at") + F.size("values") - 1)
+    literals = F.filter(places, lambda _, step: ~F.col("item_template")[step].isin(*SLOTS))
     passages = matches.groupBy(
         "row_key", "doc_id", "item_key", "item_id", "item_tokens", (F.col("at") - F.col("item_at")).alias("shift")
     ).agg(
         F.size(_union(places)).alias("template_tokens"),
         F.size(_union(F.when(F.col("values") == F.col("item_values"), places))).alias("verbatim_tokens"),
+        F.size(_union(literals)).alias("literals"),
         _union(_fillings()).alias("fillings"),
     )
-    matched = F.when(_is_consistent(F.col("fillings")), F.col("template_tokens")).otherwise(F.col("verbatim_tokens"))
+    is_variant = (F.col("literals") >= fewest_literals) & _is_consistent(F.col("fillings"))
+    matched = F.when(is_variant, F.col("template_tokens")).otherwise(F.col("verbatim_tokens"))
     return (
         passages.groupBy("row_key", "doc_id", "item_key", "item_id", "item_tokens")
         .agg(F.max(matched).alias("matched_tokens"), F.max("verbatim_tokens").alias("verbatim_tokens"))
@@ -127,19 +130,18 @@ def _tokenise(texts: DataFrame, *keys: str, names: bool = True) -> DataFrame:
     )
 
 
-def _windows(tokens: DataFrame, widths: list[int], fewest_literals: int) -> DataFrame:
-    """A row for each place ``at`` which a ``window`` of the row's ``width``, one of ``widths``, starts.
+def _windows(tokens: DataFrame, widths: list[int]) -> DataFrame:
+    """Rows for each place ``at`` which a ``window`` of the row's ``width``, one of ``widths``, starts.
 
-    A template that is mostly slots would match any list of numbers or names, so its values are hashed instead.
+    Both its template and its values are hashed, since a copy in another case shows other names.
     """
 
     def hashed(width: int) -> str:
-        template, values = ([f"`{array}`[at + {step}]" for step in range(width)] for array in ("template", "values"))
-        literals = " + ".join(f"int({token} NOT IN {SLOTS})" for token in template)
-        return f"if({literals} >= {fewest_literals}, xxhash64({', '.join(template)}), xxhash64({', '.join(values)}))"
+        return f"xxhash64({', '.join(f'symbols[at + {step}]' for step in range(width))})"
 
-    last = F.size("template") - F.col("width")
-    places = tokens.withColumn("at", F.explode(F.when(last >= 0, F.sequence(F.lit(0), last))))
+    readings = tokens.withColumn("symbols", F.explode(F.array("template", "values")))
+    last = F.size("symbols") - F.col("width")
+    places = readings.withColumn("at", F.explode(F.when(last >= 0, F.sequence(F.lit(0), last))))
     cases = " ".join(f"WHEN {width} THEN {hashed(width)}" for width in widths)
     return places.withColumn("window", F.expr(f"CASE width {cases} ELSE 0 END"))
 
@@ -153,7 +155,7 @@ def _item_windows(benchmark: DataFrame, width: int, fewest_literals: int) -> Dat
     items = benchmark.select("item_id", "text", F.xxhash64("text").alias("item_key")).distinct()
     readings = (_tokenise(items, "item_key", "item_id", names=names) for names in (True, False))
     tokens = reduce(DataFrame.unionByName, readings).withColumn("width", F.least(F.size("values"), F.lit(width)))
-    windows = _windows(tokens, list(range(min(fewest_literals, width), width + 1)), fewest_literals).select(
+    windows = _windows(tokens, list(range(min(fewest_literals, width), width + 1))).select(
         "window",
         "item_key",
         "item_id",

@@ -16,6 +16,7 @@ QUESTION = WALK.format("Tom", "Ada", 5, 3, "km")
 SAYING = "Die Straße am großen Fluß ist lang, und wer sie bis zum Ende geht, der sieht dort weder Haus noch Hof."
 SHORT = "what colour is the harbour gate?"
 SERIES = "Continue: 2, 3, 5, 7, 11, 13, 17, 19, 23"
+WAGE = "{0} earns ${1} an hour. On {2}, {0} worked {3} minutes. How much did {0} earn?"
 ITEMS = [(1, QUESTION), (1, QUESTION), (2, SAYING), (3, SHORT), (4, "Yes, 12.")]
 ITEMS += [(5, None), (6, ""), (7, SERIES), (None, prose(9, 20))]
 
@@ -61,6 +62,14 @@ def test_shuffle_joins_find_the_same_and_keep_other_columns(spark, planted, as_i
     assert found == [(*row, "extra", "extra") for row in expected]
 
 
+def test_variants_that_are_mostly_slots_are_found(spark, write_corpus):
+    items = [(1, WAGE.format("Tom", 12, "Monday", 50)), (2, "which of these is odd: " + "Oslo 2 km, Rome 3 km, " * 3)]
+    variant = WAGE.format("Ada", 15, "Friday", 40)
+    texts = [variant, variant.replace("Ada worked", "Eva worked"), "Bern 8 miles, Graz 9 miles, " * 3]
+    found = tuples(jobs.benchmark_contamination(spark, write_corpus(enumerate(texts), items)))
+    assert found == [(0, True, [1], 17, True), (1, False, [], 0, False), (2, False, [], 0, False)]
+
+
 def test_exactly_the_sample_documents_that_quote_an_item_are_flagged(spark, sample):
     def spelled(name):
         ids, texts = pq.read_table(f"{sample}/{name}.parquet").columns[:2]
