@@ -9,10 +9,9 @@ from __future__ import annotations
 import math
 import re
 import string
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from functools import lru_cache
-from itertools import accumulate
+from itertools import islice
 from typing import NamedTuple
 from urllib.parse import unquote
 
@@ -22,7 +21,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.llm import arrays
-from shelfcast.llm.frames import store
+from shelfcast.llm.batches import Batches, by_size, map_batches
+from shelfcast.llm.frames import digest, join_side, store
+from shelfcast.operators.sizes import broadcast_if_small
+from shelfcast.sources.inputs import local_frame
 from shelfcast.sources.shipping import ship_library
 
 ALLOW, BLOCK = "allow", "block"
@@ -41,6 +43,8 @@ LONGEST_WORD = 24
 LISTED_WORD_SHARE = 1e-4
 # Tokens are hashed to this many features, which bounds the classifier whatever the corpus.
 FEATURES = 1 << 20
+# A name has up to LONGEST_WORD substrings per letter. A task holds about so many at a time.
+BATCH_SUBSTRINGS = 500_000
 
 _URL = r"://([^/?#]*)([^?#]*)"
 _LETTERS_OR_DIGITS = re.compile(r"([^\W\d_]+)|\d+")
@@ -85,6 +89,14 @@ class Segmenter:
         return self.costs.get(word, self.unseen_cost + _LETTER_COST * len(word))
 
 
+@dataclass(frozen=True)
+class Vocabulary:
+    """A unigram model of any size: like a ``Segmenter``, but its ``costs`` are a table of ``word`` and ``cost``."""
+
+    costs: DataFrame
+    unseen_cost: float
+
+
 @dataclass(frozen=True)
 class NaiveBayes:
     """The log odds of blocking: before any token is seen, and what each feature adds."""
@@ -93,17 +105,22 @@ class NaiveBayes:
     weights: np.ndarray
 
 
-def learn_segmenter(texts: DataFrame, listed: Iterable[str] = BLOCK_WORDS, vocabulary: int = 100_000) -> Segmenter:
-    """Count the words of every ``text``. The model has the ``listed`` words and up to ``vocabulary`` frequent ones.
-
-    Words with equal counts are taken or left together, so the cut follows from a histogram of the counts.
-    """
+def learn_segmenter(texts: DataFrame, listed: Iterable[str] = BLOCK_WORDS) -> Vocabulary:
+    """Count the words of every ``text``. All of them and the ``listed`` ones are priced as by ``from_counts``."""
     words = texts.select(F.explode(F.split("text", r"\P{L}+")).alias("word"))
-    counts = store(words.where(F.length("word").between(1, LONGEST_WORD)).groupBy(F.lower("word")).count())
-    histogram = sorted(counts.groupBy("count").agg(F.count("*")).collect(), reverse=True)
-    sizes = accumulate(words for _, words in histogram)
-    too_rare = next((count for (count, _), size in zip(histogram, sizes, strict=True) if size > vocabulary), 0)
-    return Segmenter.from_counts(dict(counts.where(F.col("count") > too_rare).collect()), listed)
+    usable = words.where(F.length("word").between(1, LONGEST_WORD))
+    counts = store(usable.groupBy(F.lower("word").alias("word")).count())
+    total = max(counts.agg(F.sum("count")).first()[0] or 0, 1 / LISTED_WORD_SHARE)
+    floors = dict.fromkeys(listed, total * LISTED_WORD_SHARE)
+    is_listed = F.col("word").isin(*floors)
+    raised = (
+        local_frame(texts.sparkSession, list(floors.items()), "word string, count double")
+        .unionByName(counts.where(is_listed))
+        .groupBy("word")
+        .agg(F.max("count").alias("count"))
+    )
+    cost = F.log(F.lit(total) / F.col("count")).alias("cost")
+    return Vocabulary(counts.where(~is_listed).unionByName(raised).select("word", cost), math.log(total))
 
 
 def visible_text(html: str = "html") -> Column:
@@ -111,7 +128,7 @@ def visible_text(html: str = "html") -> Column:
     return F.regexp_replace(html, r"(?is)<(script|style)\b.*?(?:</\1>|\z)|<[^<>]*>", " ")
 
 
-def describe_urls(pages: DataFrame, rules: Sequence[Rule], segmenter: Segmenter) -> DataFrame:
+def describe_urls(pages: DataFrame, rules: Sequence[Rule], segmenter: Segmenter | Vocabulary) -> DataFrame:
     """Add ``host``, ``path``, the longest ``rule`` that fits and its ``verdict``, ``host_words`` and ``path_words``.
 
     The host follows the first ``://`` and has A to Z in lower case. Without one, or with a null ``url``, host and
@@ -119,24 +136,24 @@ def describe_urls(pages: DataFrame, rules: Sequence[Rule], segmenter: Segmenter)
     """
     if unknown := {rule.verdict for rule in rules} - {ALLOW, BLOCK}:
         raise ValueError(f"a rule must allow or block, not {sorted(unknown)}")
-    ship_library(pages.sparkSession)
-    shared = pages.sparkSession.sparkContext.broadcast(segmenter)
-
-    def words(parts: pa.Array) -> pa.Array:
-        split = lru_cache(maxsize=None)(shared.value.split)
-        names = (_LETTERS_OR_DIGITS.findall(unquote(part).lower()) for part in parts.to_pylist())
-        found = [[word for name in each for word in (split(name) if name else [_NUMBER])] for each in names]
-        return pa.array(found, pa.list_(pa.string()))
+    if isinstance(segmenter, Segmenter):
+        costs = local_frame(pages.sparkSession, list(segmenter.costs.items()), "word string, cost double")
+        segmenter = Vocabulary(costs, segmenter.unseen_cost)
 
     url = F.coalesce(F.make_valid_utf8(F.col("url").cast("string")), F.lit(""))
     host = F.translate(F.regexp_extract(url, _URL, 1), string.ascii_uppercase, string.ascii_lowercase)
-    segmented = F.arrow_udf(words, "array<string>")
-    return (
-        pages.withColumns({"host": host, "path": F.regexp_extract(url, _URL, 2)})
+    described = (
+        pages.drop("host_words", "path_words")
+        .withColumns({"host": host, "path": F.regexp_extract(url, _URL, 2)})
         .withColumn("rule", _longest_rule(rules))
         .withColumns({"rule": F.col("rule")["name"], "verdict": F.col("rule")["verdict"]})
-        .withColumns({"host_words": segmented("host"), "path_words": segmented("path")})
     )
+    parts = described.select(F.explode(F.array("host", "path")).alias("part")).distinct()
+    split = _words_side(_split_parts(parts, segmenter)).alias("split")
+    for column in ("host", "path"):
+        joined = described.alias("pages").join(split, F.col(f"pages.{column}") == F.col("split.part"), "left")
+        described = joined.select("pages.*", F.coalesce("split.words", F.lit([])).alias(f"{column}_words"))
+    return described
 
 
 def blocked_by_rule_or_word(block_words: Sequence[str] = BLOCK_WORDS) -> Column:
@@ -181,6 +198,65 @@ def judge_urls(described: DataFrame, model: NaiveBayes) -> DataFrame:
     return scored.withColumn("verdict", F.coalesce("verdict", F.when(blocks, BLOCK).otherwise(ALLOW)))
 
 
+def _split_parts(parts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """The ``words`` of each distinct host or path ``part`` that has any. A name is a run of letters in a part."""
+
+    def find_names(parts: pa.Array) -> pa.Array:
+        found = [_LETTERS_OR_DIGITS.findall(unquote(part).lower()) for part in parts.to_pylist()]
+        return pa.array(found, pa.list_(pa.string()))
+
+    ship_library(parts.sparkSession)
+    named = store(parts.withColumn("names", F.arrow_udf(find_names, "array<string>")("part")))
+    # Only its first name carries the part, which may be long.
+    names = (
+        named.withColumn("key", digest(F.col("part")))
+        .select("key", "part", F.posexplode("names").alias("place", "name"))
+        .withColumn("part", F.when(F.col("place") == 0, F.col("part")))
+    )
+    split = _split_names(names.select("name").where(F.col("name") != "").distinct(), vocabulary)
+    placed = F.struct("place", F.coalesce("words", F.lit([_NUMBER])).alias("words"))
+    return (
+        names.join(_words_side(split), "name", "left")
+        .groupBy("key")
+        .agg(F.max("part").alias("part"), F.flatten(F.sort_array(F.collect_list(placed))["words"]).alias("words"))
+        .drop("key")
+    )
+
+
+def _split_names(names: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """The ``words`` of each distinct ``name``. Viterbi only asks for its substrings, so a join fetches their costs."""
+    unseen_cost = vocabulary.unseen_cost
+
+    def list_substrings(batches: Batches) -> Iterator[Sequence]:
+        pairs = (
+            (key, name[start:end])
+            for batch in batches
+            for key, name in zip(batch["key"].to_pylist(), batch["name"].to_pylist(), strict=True)
+            for end in range(1, len(name) + 1)
+            for start in range(max(end - LONGEST_WORD, 0), end)
+        )
+        while some := list(islice(pairs, BATCH_SUBSTRINGS)):
+            yield [key for key, _ in some], [word for _, word in some]
+
+    def split(batches: Batches) -> Iterator[Sequence]:
+        for batch in by_size(batches, "name", BATCH_SUBSTRINGS // LONGEST_WORD):
+            rows = zip(batch["name"].to_pylist(), batch["costs"].to_pylist(), strict=True)
+            yield batch["name"], [Segmenter(dict(costs or ()), unseen_cost).split(name) for name, costs in rows]
+
+    names = store(names.withColumn("key", digest(F.col("name"))))
+    substrings = map_batches(names, "key binary, word string", list_substrings)
+    used = store(vocabulary.costs.join(substrings.select("word").distinct(), "word"))
+    costs = F.map_from_entries(F.collect_set(F.struct("word", "cost"))).alias("costs")
+    priced = substrings.join(join_side(used), "word").groupBy("key").agg(costs)
+    return map_batches(names.join(priced, "key", "left"), "name string, words array<string>", split)
+
+
+def _words_side(split: DataFrame) -> DataFrame:
+    """Store a table for joining, and mark it for broadcast if all its rows together have few ``words``."""
+    stored = store(split)
+    return broadcast_if_small(stored, stored.agg(F.sum(F.size("words"))).first()[0] or 0)
+
+
 def _longest_rule(rules: Sequence[Rule]) -> Column:
     host, path = F.concat(F.lit("."), "host"), F.col("path")
     fitting = [

@@ -2,8 +2,9 @@
 
 import math
 import random
+import string
 from collections import Counter
-from itertools import combinations, pairwise
+from itertools import combinations, islice, pairwise, product
 
 import pytest
 from pyspark.sql import functions as F
@@ -45,9 +46,29 @@ def test_an_empty_table_gives_no_rows(spark, no_corpus):
     assert jobs.url_verdicts(spark, no_corpus).collect() == []
 
 
-def test_the_vocabulary_holds_the_most_frequent_words(spark):
+def test_the_vocabulary_holds_every_word(spark):
     texts = local_frame(spark, [("Sun sun, SUN sea sea",), (None,), ("sky sand",)], "text string")
-    assert learn_segmenter(texts, listed=["surf"], vocabulary=3).costs.keys() == {"sun", "sea", "surf"}
+    learned = learn_segmenter(texts, listed=["surf", "sea"])
+    expected = Segmenter.from_counts({"sun": 3, "sea": 2, "sky": 1, "sand": 1}, ["surf", "sea"])
+    assert dict(learned.costs.collect()) == pytest.approx(expected.costs)
+    assert learned.unseen_cost == expected.unseen_cost
+
+
+def test_rare_words_of_a_large_vocabulary_stay_whole(spark, write_corpus):
+    common = " ".join("q" + "".join(letters) for letters in islice(product(string.ascii_lowercase, repeat=4), 110_000))
+    rare = ["nomads", "sherbet", "crossroads"]
+    pages = [(n, f"http://{word}/", f"{common} {word}") for n, word in enumerate(rare)]
+    pages += [(3, "http://qaaaaads/", None)]
+    judged = tuples(jobs.url_verdicts(spark, write_corpus(pages=pages)), "page_id", "host_words", "verdict")
+    assert judged[:3] == [(n, word, "allow") for n, word in enumerate(rare)]
+    assert judged[3][1] == "qaaaa ads"
+
+
+def test_shuffle_joins_keep_the_words_in_order(spark, as_if_huge):
+    urls = [(0, "http://mybestriver7.example/my%20page/12/mymyzq"), (1, "http://-/"), (2, None)]
+    described = describe_urls(local_frame(spark, urls, "page_id long, url string"), [], SEGMENTER)
+    words = ["my", "best", "river", "0", "example"], ["my", "page", "0", "my", "my", "zq"]
+    assert tuples(described, "page_id", "host_words", "path_words") == [(0, *words), (1, [], []), (2, [], [])]
 
 
 def test_viterbi_finds_the_cheapest_of_all_splits():
