@@ -3,13 +3,14 @@
 "Tom walks 5 km" and "Anna walks twelve miles" share the template "<name> walks <number> <unit>". Windows
 of templates are joined by their hashes. The matches of one item that line up in a document then have to
 fill the slots consistently: where the item repeats a value, the document must repeat its replacement.
+Texts are also read with each run of names or numbers merged into one slot, so "Mary Ann" can replace "Tom".
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.llm.frames import join_side, row_key, store, whole_text, with_findings
@@ -38,6 +39,8 @@ UNITS = """
 
 # Tokens are 64-bit hashes, and a placeholder is a small number in place of one.
 NUMBER_SLOT, NAME_SLOT, UNIT_SLOT = SLOTS = (0, 1, 2)
+# The place of the merged template among a text's readings.
+MERGED_READING = 2
 
 # The sieve has at most this many rows of two integers, however large the benchmark is.
 SIEVE_CELLS = 1 << 22
@@ -50,29 +53,43 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, width: int = 8, fewest_lit
     document covers: ``verbatim_tokens`` ignoring case, and ``matched_tokens`` with consistently refilled slots too.
     A passage with under ``fewest_literals`` tokens outside slots could be any list of numbers or names, so it only
     counts word for word. A shorter item is one window, and one with under ``fewest_literals`` tokens proves nothing.
+    A passage is made of stretches of matching windows. Inserted or dropped words may shift them by up to ``width``
+    tokens against the one that it is built around.
     """
     templates = store(_item_windows(benchmark, width, fewest_literals))
-    widths = sorted({width, *(short for (short,) in templates.select(F.size("item_values")).distinct().collect())})
+    widths = sorted({width, *(short for (short,) in templates.select(F.size("item_template")).distinct().collect())})
     tokens = _tokenise(docs.select(row_key().alias("row_key"), "doc_id", "text"), "row_key", "doc_id")
-    windows = _windows(tokens.withColumn("width", F.explode(F.lit(widths))), widths).select(
-        "row_key", "doc_id", "at", "window", _within("values").alias("values")
+    windows = _windows(_readings(tokens).withColumn("width", F.explode(F.lit(widths))), widths).select(
+        "row_key", "doc_id", "merged", "at", "window", "bounds", "values"
     )
-    matches = _sift(windows, templates).join(join_side(templates, row_weight=width), "window")
-
-    places = F.sequence("item_at", F.col("item_at") + F.size("values") - 1)
-    literals = F.filter(places, lambda _, step: ~F.col("item_template")[step].isin(*SLOTS))
-    passages = matches.groupBy(
-        "row_key", "doc_id", "item_key", "item_id", "item_tokens", (F.col("at") - F.col("item_at")).alias("shift")
-    ).agg(
-        F.size(_union(places)).alias("template_tokens"),
-        F.size(_union(F.when(F.col("values") == F.col("item_values"), places))).alias("verbatim_tokens"),
-        F.size(_union(literals)).alias("literals"),
-        _union(_fillings()).alias("fillings"),
+    matches = _sift(windows, templates).join(join_side(templates, row_weight=width), ["window", "merged"])
+
+    pair = ("row_key", "doc_id", "item_key", "item_id", "item_tokens")
+    bounds = F.col("item_bounds")
+    places = F.sequence(bounds[0], F.element_at(bounds, -1) - 1)
+    literals = F.transform("item_template", lambda kind, step: F.when(~kind.isin(*SLOTS), bounds[step]))
+    contents = {
+        "starts": F.array("at"),
+        "places": places,
+        "verbatim": F.when(F.col("values") == F.col("item_values"), places),
+        "literals": F.array_compact(literals),
+        "fillings": _fillings(),
+    }
+    stretches = matches.groupBy(*pair, "merged", (F.col("at") - F.col("item_at")).alias("shift")).agg(
+        F.struct(*(_union(arrays).alias(name) for name, arrays in contents.items())).alias("stretch")
     )
-    is_variant = (F.col("literals") >= fewest_literals) & _is_consistent(F.col("fillings"))
-    matched = F.when(is_variant, F.col("template_tokens")).otherwise(F.col("verbatim_tokens"))
+    near_shifts = Window.partitionBy(*pair, "merged").orderBy("shift").rangeBetween(-width, width)
+    longest_first = F.struct((-F.size("stretch.places")).alias("rank"), "shift", "stretch")
+    nearby = F.sort_array(F.collect_list(longest_first).over(near_shifts))["stretch"]
+    passages = stretches.withColumn("nearby", nearby).select(
+        *pair,
+        _passage(list(contents), consistent=True).alias("variant"),
+        F.size(_passage(list(contents), consistent=False)["verbatim"]).alias("verbatim_tokens"),
+    )
+    is_variant = (F.size("variant.literals") >= fewest_literals) & _is_consistent(F.col("variant.fillings"))
+    matched = F.greatest(F.when(is_variant, F.size("variant.places")), "verbatim_tokens")
     return (
-        passages.groupBy("row_key", "doc_id", "item_key", "item_id", "item_tokens")
+        passages.groupBy(*pair)
         .agg(F.max(matched).alias("matched_tokens"), F.max("verbatim_tokens").alias("verbatim_tokens"))
         .drop("item_key")
     )
@@ -130,39 +147,64 @@ def _tokenise(texts: DataFrame, *keys: str, names: bool = True) -> DataFrame:
     )
 
 
-def _windows(tokens: DataFrame, widths: list[int]) -> DataFrame:
-    """Rows for each place ``at`` which a ``window`` of the row's ``width``, one of ``widths``, starts.
+def _readings(tokens: DataFrame) -> DataFrame:
+    """Three rows of ``symbols`` for each text: its values, its template, and that with runs of slots ``merged``.
+
+    Values are read too because a copy in another case shows other names. ``runs`` has the token at which each
+    merged symbol starts, and then the end of the text.
+    """
+    template, size = F.col("template"), F.size("template")
+
+    def starts_run(at: Column) -> Column:
+        return ~template[at].isin(NUMBER_SLOT, NAME_SLOT) | ~template[at].eqNullSafe(F.get(template, at - 1))
+
+    runs = F.filter(F.sequence(F.lit(0), size), lambda at: F.when(at < size, starts_run(at)).otherwise(True))
+    readings = F.array("values", template, F.filter(template, lambda _, at: starts_run(at)))
+    return (
+        tokens.withColumns({"runs": runs, "readings": readings})
+        .select(*tokens.columns, "runs", F.posexplode_outer("readings").alias("reading", "symbols"))
+        .withColumn("merged", F.col("reading") == MERGED_READING)
+    )
+
+
+def _windows(readings: DataFrame, widths: list[int]) -> DataFrame:
+    """A row for each place ``at`` which a ``window`` of the row's ``width``, one of ``widths``, starts.
 
-    Both its template and its values are hashed, since a copy in another case shows other names.
+    ``bounds`` has the token at which each of its symbols starts, and its end. ``values`` keeps the tokens in between.
     """
 
     def hashed(width: int) -> str:
         return f"xxhash64({', '.join(f'symbols[at + {step}]' for step in range(width))})"
 
-    readings = tokens.withColumn("symbols", F.explode(F.array("template", "values")))
-    last = F.size("symbols") - F.col("width")
+    def token(symbol: Column) -> Column:
+        return F.when(F.col("merged"), F.col("runs")[symbol]).otherwise(symbol)
+
+    at, end, last = F.col("at"), F.col("at") + F.col("width"), F.size("symbols") - F.col("width")
     places = readings.withColumn("at", F.explode(F.when(last >= 0, F.sequence(F.lit(0), last))))
     cases = " ".join(f"WHEN {width} THEN {hashed(width)}" for width in widths)
-    return places.withColumn("window", F.expr(f"CASE width {cases} ELSE 0 END"))
-
-
-def _within(array: str) -> Column:
-    return F.slice(array, F.col("at") + 1, F.col("width"))
+    bounds = F.when(F.col("merged"), F.slice("runs", at + 1, F.col("width") + 1)).otherwise(F.sequence(at, end))
+    values = F.slice("values", token(at) + 1, token(end) - token(at))
+    return places.withColumns({"window": F.expr(f"CASE width {cases} ELSE 0 END"), "bounds": bounds, "values": values})
 
 
 def _item_windows(benchmark: DataFrame, width: int, fewest_literals: int) -> DataFrame:
     """The windows of every item, with names as slots and as words: a copy in one case shows no names."""
     items = benchmark.select("item_id", "text", F.xxhash64("text").alias("item_key")).distinct()
-    readings = (_tokenise(items, "item_key", "item_id", names=names) for names in (True, False))
-    tokens = reduce(DataFrame.unionByName, readings).withColumn("width", F.least(F.size("values"), F.lit(width)))
-    windows = _windows(tokens, list(range(min(fewest_literals, width), width + 1))).select(
+    cased = (_tokenise(items, "item_key", "item_id", names=names) for names in (True, False))
+    tokens = reduce(DataFrame.unionByName, cased).withColumn("item_tokens", F.size("values"))
+    readings = _readings(tokens).withColumn("width", F.least(F.size("symbols"), F.lit(width)))
+    widths = list(range(min(fewest_literals, width), width + 1))
+    template = F.when(F.col("merged"), F.col("symbols")).otherwise(F.col("template"))
+    windows = _windows(readings.where(F.col("width").isin(widths)), widths).select(
         "window",
+        "merged",
         "item_key",
         "item_id",
-        F.size("values").alias("item_tokens"),
+        "item_tokens",
         F.col("at").alias("item_at"),
-        _within("template").alias("item_template"),
-        _within("values").alias("item_values"),
+        F.slice(template, F.col("at") + 1, F.col("width")).alias("item_template"),
+        F.col("bounds").alias("item_bounds"),
+        F.col("values").alias("item_values"),
     )
     return windows.where(F.col("item_tokens") >= fewest_literals).distinct()
 
@@ -176,15 +218,46 @@ def _sift(windows: DataFrame, templates: DataFrame) -> DataFrame:
 
 
 def _union(arrays: Column) -> Column:
-    """The distinct elements of a group's arrays. A group is one passage, so it is no longer than its item."""
+    """The distinct elements of a group's arrays. A group is one stretch, so it is no longer than its item."""
     return F.array_distinct(F.flatten(F.collect_set(arrays)))
 
 
+def _passage(fields: list[str], consistent: bool) -> Column:
+    """A ``stretch`` with those ``nearby`` that match other windows of the document, and if asked are ``consistent``."""
+
+    def extend(passage: Column, other: Column) -> Column:
+        fits = ~F.arrays_overlap(passage["starts"], other["starts"])
+        if consistent:
+            fits &= _is_consistent(F.array_union(passage["fillings"], other["fillings"]))
+        both = F.struct(*(F.array_union(passage[name], other[name]).alias(name) for name in fields))
+        return F.when(fits, both).otherwise(passage)
+
+    return F.aggregate("nearby", F.col("stretch"), extend)
+
+
 def _fillings() -> Column:
-    """For each slot of a matched window: its kind, the item's value and the document's."""
-    columns = {"kind": "item_template", "original": "item_values", "found": "values"}
-    zipped = F.arrays_zip(*(F.col(column).alias(name) for name, column in columns.items()))
-    return F.filter(zipped, lambda token: token["kind"].isin(*SLOTS))
+    """For each slot of a matched window: its kind, the item's value and the document's.
+
+    Equally long runs of names are paired name by name. A run of another length at the window's edge may have merged
+    with the text around the passage, so it is left to the windows that have it inside.
+    """
+
+    def run(values: str, bounds: str, step: Column) -> Column:
+        starts = F.col(bounds)
+        return F.slice(values, starts[step] - starts[0] + 1, starts[step + 1] - starts[step])
+
+    def of_slot(kind: Column, step: Column) -> Column:
+        def filling(ours: Column, theirs: Column) -> Column:
+            return F.struct(kind.alias("kind"), F.xxhash64(ours).alias("original"), F.xxhash64(theirs).alias("found"))
+
+        original, found = run("item_values", "item_bounds", step), run("values", "bounds", step)
+        equally_long, inside = F.size(original) == F.size(found), step.between(1, F.size("item_template") - 2)
+        one_by_one = F.zip_with(original, found, lambda ours, theirs: filling(F.array(ours), F.array(theirs)))
+        return F.when((kind == NAME_SLOT) & equally_long, one_by_one).when(
+            kind.isin(*SLOTS) & (equally_long | inside), F.array(filling(original, found))
+        )
+
+    return F.flatten(F.array_compact(F.transform("item_template", of_slot)))
 
 
 def _is_consistent(fillings: Column) -> Column:

@@ -70,6 +70,27 @@ def test_variants_that_are_mostly_slots_are_found(spark, write_corpus):
     assert found == [(0, True, [1], 17, True), (1, False, [], 0, False), (2, False, [], 0, False)]
 
 
+def test_copies_of_another_length_are_found(spark, write_corpus):
+    refrain = "row the boat down to the old mill"
+    pies = "{0} bakes {1} pies and gives {2} to {3} for lunch"
+    items = [(1, QUESTION), (2, SAYING), (3, f"{refrain} {refrain}")]
+    items += [(4, pies.format("Mary Ann", "forty two", 2, "Li"))]
+    longer = WALK.format("Noor", "Mary Ann", 7, 4, "miles")
+    cases = [
+        (longer, [1], 24, True),
+        (f"Home Work: {WALK.format('Jo Bell', 'Ivo', 'twenty five', 'twenty', 'miles')}", [1], 24, True),
+        (pies.format("Tom", 9, "two dozen", "Ana Maria Silva"), [4], 13, True),
+        (SAYING.replace(" bis ", " ganz bis "), [2], 21, False),
+        (SAYING.replace(" bis ", " "), [2], 20, False),
+        (longer.replace("than Mary Ann", "than Eva"), [], 0, False),
+        (SAYING.replace(" bis ", f" {prose(3, 30)} bis "), [], 0, False),
+        (refrain, [], 0, False),
+    ]
+    source = write_corpus([(n, case[0]) for n, case in enumerate(cases)], items)
+    found = tuples(jobs.benchmark_contamination(spark, source).drop("contaminated"))
+    assert found == [(n, *case[1:]) for n, case in enumerate(cases)]
+
+
 def test_exactly_the_sample_documents_that_quote_an_item_are_flagged(spark, sample):
     def spelled(name):
         ids, texts = pq.read_table(f"{sample}/{name}.parquet").columns[:2]
