@@ -11,7 +11,7 @@ import math
 import re
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import cached_property, lru_cache
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -29,9 +29,10 @@ RULES = {
     "access": (r"(AKIA[A-Z0-9]+)", 20),
     "hex": (r"([0-9a-f]{24,})", 24),
 }
+# Runs of so many of the characters that keys are written in are always candidates. Labelled credentials add to both.
 SHORTEST_CANDIDATE = 12
-# A run of the characters that keys are written in, and any padding after it.
-CANDIDATE = re.compile(rf"[A-Za-z0-9+/_-]{{{SHORTEST_CANDIDATE},}}={{0,2}}")
+KEY_CHARACTERS = r"A-Za-z0-9+/_\-"
+PADDING = "={0,2}"
 
 ORDINARY = "ordinary"
 LEARNED_PREFIX = "like_"
@@ -41,6 +42,7 @@ REMEMBERED_CANDIDATES = 200_000
 
 _COMPILED = {kind: (re.compile(pattern, re.ASCII), shortest) for kind, (pattern, shortest) in RULES.items()}
 _ANY_RULE = "|".join(f"(?:{pattern})" for pattern, _ in RULES.values())
+_PART = re.compile(f"[{KEY_CHARACTERS}]+{PADDING}")
 
 
 class Span(NamedTuple):
@@ -51,6 +53,41 @@ class Span(NamedTuple):
     end: int
 
 
+@dataclass(frozen=True)
+class Shape:
+    """What a candidate may look like: its other ``signs`` than key characters, and the most ``parts`` between them."""
+
+    shortest: int = SHORTEST_CANDIDATE
+    signs: str = ""
+    parts: int = 1
+
+    @classmethod
+    def of(cls, credentials: Iterable[str]) -> Shape:
+        """The default shape, widened until all ``credentials`` have it."""
+        values = [re.sub(rf"{PADDING}\Z", "", value) for value in credentials]
+        return cls(
+            min([SHORTEST_CANDIDATE, *(len(value) for value in values if value)]),
+            re.sub(f"[{KEY_CHARACTERS}]", "", "".join(sorted(set().union(*values)))),
+            max([1, *(len(_PART.findall(value)) for value in values)]),
+        )
+
+    @cached_property
+    def _run(self) -> re.Pattern:
+        return re.compile(f"[{KEY_CHARACTERS}{re.escape(self.signs)}]{{{self.shortest},}}{PADDING}")
+
+    def candidates(self, text: str, start: int, end: int) -> Iterator[tuple[int, int]]:
+        """Each run without the full stops around it, and its parts, alone and in a row. By start, the longest first."""
+        for run in self._run.finditer(text, start, end):
+            if not self.signs or _PART.fullmatch(run[0]):
+                yield run.span()
+                continue
+            parts = [part.span() for part in _PART.finditer(text, *run.span())]
+            places = {(first, last) for at, (first, _) in enumerate(parts) for _, last in parts[at : at + self.parts]}
+            places.add((run.end() - len(run[0].lstrip(".")), run.start() + len(run[0].rstrip("."))))
+            long_enough = ((first, last) for first, last in places if last - first >= self.shortest)
+            yield from sorted(long_enough, key=lambda place: (place[0], -place[1]))
+
+
 @dataclass(frozen=True)
 class Formats:
     """For each kind of credential, its automaton and shortest example. A secret must win by ``margin_bits``."""
@@ -58,12 +95,19 @@ class Formats:
     credentials: Mapping[str, tuple[Automaton, int]]
     ordinary: Automaton
     margin_bits: float
+    shape: Shape = Shape()
 
     @classmethod
-    def learn(cls, examples: Mapping[str, Sequence[str]], margin_bits: float = 10.0) -> Formats:
-        kinds = sorted(kind for kind, strings in examples.items() if strings and kind != ORDINARY)
-        credentials = {kind: (infer_automaton(examples[kind]), min(map(len, examples[kind]))) for kind in kinds}
-        return cls(credentials, infer_automaton(examples.get(ORDINARY, ())), margin_bits)
+    def learn(
+        cls, examples: Mapping[str, Sequence[str]], margin_bits: float = 10.0, extremes: Iterable[Sequence[str]] = ()
+    ) -> Formats:
+        """``extremes`` are further kinds and values, which count for the shape and the shortest examples alone."""
+        known = {kind: list(strings) for kind, strings in sorted(examples.items()) if strings and kind != ORDINARY}
+        for kind, value in extremes:
+            known.get(kind, []).append(value)
+        credentials = {kind: (infer_automaton(examples[kind]), min(map(len, known[kind]))) for kind in known}
+        shape = Shape.of(value for values in known.values() for value in values)
+        return cls(credentials, infer_automaton(examples.get(ORDINARY, ())), margin_bits, shape)
 
     def kind_of(self, candidate: str) -> str | None:
         """The likeliest kind of credential, the first by name on a tie, or None if ``candidate`` is no secret."""
@@ -79,28 +123,39 @@ class Formats:
 
 
 def label_by_rules(docs: DataFrame) -> DataFrame:
-    """Examples from a corpus itself: each ``value`` that a rule finds has its ``kind``, and the rest are ordinary."""
+    """Examples from a corpus itself: each ``value`` that a rule finds has its ``kind``, and the rest are ordinary.
+
+    The rest are the candidates in the shape of those values, so that what is scored is also what is learned.
+    """
 
-    def label(batches: Batches) -> Iterator[Sequence]:
+    def label_secrets(batches: Batches) -> Iterator[Sequence]:
         for batch in by_size(batches, "text"):
-            examples = set()
-            for text, spans in _with_rule_spans(batch["text"]):
-                examples.update((kind, text[start:end]) for kind, start, end in spans)
-                examples.update((ORDINARY, match[0]) for match in _candidates(text, spans))
-            if examples:
+            found = _with_rule_spans(batch["text"])
+            if examples := {(kind, text[start:end]) for text, spans in found for kind, start, end in spans}:
                 yield map(list, zip(*examples, strict=True))
 
-    return map_batches(docs.select(whole_text().alias("text")), "kind string, value string", label)
+    def label_rest(batches: Batches) -> Iterator[Sequence]:
+        for batch in by_size(batches, "text"):
+            found = _with_rule_spans(batch["text"])
+            if values := {text[start:end] for text, spans in found for start, end in _candidates(text, spans, shape)}:
+                yield [ORDINARY] * len(values), list(values)
+
+    texts, schema = docs.select(whole_text().alias("text")), "kind string, value string"
+    secrets = store(map_batches(texts, schema, label_secrets))
+    shape = Shape.of(value for _, value in _extremes(secrets))
+    return secrets.unionByName(map_batches(texts, schema, label_rest))
 
 
 def learn_formats(labelled: DataFrame, examples_per_kind: int = 5_000, margin_bits: float = 10.0) -> Formats:
     """Learn from rows of ``kind`` and ``value``, in which the kind ``ordinary`` marks strings that are no secrets.
 
     At most ``examples_per_kind`` distinct values are used, chosen by their hashes. Nulls, empty values and those
-    over ``LONGEST_EXAMPLE`` characters are no examples.
+    over ``LONGEST_EXAMPLE`` characters are no examples. The shape of the candidates follows all labelled credentials.
     """
-    usable = F.col("kind").isNotNull() & F.length("value").between(1, LONGEST_EXAMPLE)
-    distinct = store(labelled.where(usable).select("kind", "value").distinct())
+    is_example = F.length("value") <= LONGEST_EXAMPLE
+    usable = F.col("kind").isNotNull() & (F.length("value") > 0) & (is_example | (F.col("kind") != ORDINARY))
+    stored = store(labelled.where(usable).select("kind", "value").distinct())
+    distinct = stored.where(is_example)
     uniform = F.shiftrightunsigned(F.xxhash64("value"), 11) / float(1 << 53)
     drawn = distinct.join(join_side(store(distinct.groupBy("kind").count())), "kind").where(
         uniform * F.col("count") < examples_per_kind
@@ -108,7 +163,8 @@ def learn_formats(labelled: DataFrame, examples_per_kind: int = 5_000, margin_bi
     examples: dict[str, list[str]] = {}
     for _, kind, value in sorted(drawn.select(uniform, "kind", "value").collect()):
         examples.setdefault(kind, []).append(value)
-    return Formats.learn({kind: values[:examples_per_kind] for kind, values in examples.items()}, margin_bits)
+    examples = {kind: values[:examples_per_kind] for kind, values in examples.items()}
+    return Formats.learn(examples, margin_bits, _extremes(stored))
 
 
 def find_secrets(docs: DataFrame, formats: Formats, keep: Sequence[str] | None = None) -> DataFrame:
@@ -140,6 +196,21 @@ def redact_secrets(docs: DataFrame, formats: Formats, marker: str = REDACTED) ->
     return changed.withColumns({"text": F.coalesce(change["text"], "text"), "n_redacted": change["count"]})
 
 
+def _extremes(labelled: DataFrame) -> list[Sequence[str]]:
+    """A few kinds and values with the shape of all credentials: the shortest, the most divided, one per sign."""
+    bare = F.regexp_replace("value", rf"{PADDING}\z", "")
+    signs = F.array_union(F.regexp_extract_all(bare, F.lit(f"[^{KEY_CHARACTERS}]"), 0), F.lit([""]))
+    orders = F.length("value"), F.nullif(F.length(bare), F.lit(0)), -F.regexp_count(bare, F.lit(_PART.pattern))
+    return (
+        labelled.where(F.col("kind") != ORDINARY)
+        .select("kind", "value", F.array(*orders).alias("orders"), F.explode(signs).alias("sign"))
+        .groupBy("kind", "sign")
+        .agg(F.array(*(F.min_by("value", F.col("orders")[n]) for n in range(len(orders)))).alias("values"))
+        .select("kind", F.explode(F.array_compact("values")))
+        .collect()
+    )
+
+
 def _with_rule_spans(texts: pa.Array) -> Iterator[tuple[str, list[Span]]]:
     """Each text and what the rules find in it. One fast pass picks out the few texts where any rule matches."""
     texts = texts.cast(pa.large_string())
@@ -156,7 +227,11 @@ def _with_rule_spans(texts: pa.Array) -> Iterator[tuple[str, list[Span]]]:
 def _with_all_spans(texts: pa.Array, formats: Formats) -> Iterator[tuple[str, list[Span]]]:
     kind_of = lru_cache(REMEMBERED_CANDIDATES)(formats.kind_of)
     for text, spans in _with_rule_spans(texts):
-        learned = [Span(LEARNED_PREFIX + kind, *m.span()) for m in _candidates(text, spans) if (kind := kind_of(m[0]))]
+        learned, reached = [], 0
+        for start, end in _candidates(text, spans, formats.shape):
+            if end > reached and (kind := kind_of(text[start:end])):
+                learned.append(Span(LEARNED_PREFIX + kind, start, end))
+                reached = end
         yield text, sorted(spans + learned, key=lambda span: span.start)
 
 
@@ -170,9 +245,9 @@ def _gaps(text: str, spans: Iterable[Span]) -> Iterator[tuple[int, int]]:
     yield reached, len(text)
 
 
-def _candidates(text: str, spans: Iterable[Span]) -> Iterator[re.Match]:
+def _candidates(text: str, spans: Iterable[Span], shape: Shape) -> Iterator[tuple[int, int]]:
     for start, end in _gaps(text, spans):
-        yield from CANDIDATE.finditer(text, start, end)
+        yield from shape.candidates(text, start, end)
 
 
 def _between(text: str, spans: Iterable[Span]) -> list[str]:

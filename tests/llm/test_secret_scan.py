@@ -9,7 +9,7 @@ import pytest
 
 from shelfcast.llm import jobs
 from shelfcast.llm.automata import infer_automaton
-from shelfcast.llm.secret_scan import ORDINARY, Formats, learn_formats, redact_secrets
+from shelfcast.llm.secret_scan import ORDINARY, Formats, Shape, learn_formats, redact_secrets
 from shelfcast.sources.inputs import local_frame
 from tests.compare import tuples
 from tests.llm.made_up import SYLLABLES, documents, in_order, prose, with_clashing_columns
@@ -62,6 +62,30 @@ def test_rule_spans_are_exact_and_the_formats_add_a_bare_password(spark, write_c
     assert in_order(found) == in_order(expected)
 
 
+def test_bare_dotted_and_short_credentials_are_found_whole(spark, write_corpus):
+    rng = random.Random(5)
+    dotted = ["v1." + ".".join(rng.randbytes(4).hex() for _ in range(3)) for _ in range(301)]
+    short = [f"Zq-{number}" for number in rng.sample(range(10_000, 100_000), 301)]
+    cases = [
+        (f"use {dotted[0]}.", "like_assign:4:33"),
+        (f"use {short[0]} now", "like_assign:4:12"),
+        (f"somewhere.{short[0]}.elsewhere", "like_assign:10:18"),
+        ("see www.example.org or version 1.2.3, otherwise nothing.", ""),
+        (prose(7, 2_000), ""),
+    ]
+    texts = [text for text, _ in cases]
+    texts += [f"{prose(seed, 20)} token={value}" for seed, value in enumerate(dotted[1:] + short[1:])]
+    found = tuples(jobs.secret_findings(spark, write_corpus(enumerate(texts))), "doc_id", "spans")
+    assert found[: len(cases)] == [(n, spans) for n, (_, spans) in enumerate(cases)]
+
+
+def test_the_shape_follows_credentials_that_are_not_drawn(spark):
+    values = [*made_up_examples(6, 200)["demo"], "demo_1", "demo_a.b.c.d", "demo_" + "x~" * 2 + "y" * 300 + "=="]
+    labelled = local_frame(spark, [("demo", value) for value in values], "kind string, value string")
+    formats = learn_formats(labelled, examples_per_kind=10)
+    assert (formats.shape, formats.credentials["demo"][1]) == (Shape(6, ".~", 4), 6)
+
+
 def test_held_out_credentials_are_told_from_ordinary_strings():
     formats = Formats.learn(made_up_examples(1, 400))
     for kind, values in made_up_examples(2, 200).items():
