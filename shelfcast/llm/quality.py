@@ -39,6 +39,17 @@ MEASURES = ("chars_per_piece", "chars_per_token", "fallback_share", "token_entro
 # Medians are taken of measures rounded to so many places, so a group's histogram has a bounded size.
 MEDIAN_PLACES = 3
 
+# Where a corpus has no medians to trust: the least and the most that prose typically has of each of the MEASURES.
+# The vocabularies join Latin and Cyrillic letters, spell most other scripts out, and know the rest only as bytes.
+LATIN_PROSE = ((1.5, 4.5), (2.4, 5.0), (0.0, 0.02), (0.84, 1.0))
+SPELLED_PROSE = ((0.8, 2.0), (0.5, 3.0), (0.0, 0.3), (0.58, 1.0))
+PROSE_BY_SCRIPT = {
+    text_statistics.NO_SCRIPT: LATIN_PROSE,
+    "latin": LATIN_PROSE,
+    "cyrillic": ((1.5, 3.5), (1.5, 4.0), (0.0, 0.02), (0.84, 1.0)),
+    "other": ((0.33, 1.5), (0.33, 2.5), (0.0, 1.0), (0.45, 1.0)),
+}
+
 
 @dataclass(frozen=True)
 class Bands:
@@ -48,7 +59,8 @@ class Bands:
     Pieces get more room below, because they spell numbers digit by digit. The fallback share may be
     ``more_fallback`` above its median, and the entropy ``less_entropy`` below. Short texts vary more, so a text
     of ``n`` pieces gets ``sqrt(1 + short_text_pieces / n)`` times these margins. A language with under
-    ``fewest_documents`` takes the medians of its script.
+    ``fewest_documents`` takes the medians of its script. A script with so few, and texts without letters, would
+    only be compared with themselves, so their margins lie around fixed ranges instead.
     """
 
     fewer_chars_per_piece: float = 0.3
@@ -116,8 +128,9 @@ def typical_values(measured: DataFrame, fewest_documents: int = Bands.fewest_doc
 
 
 def apply_bands(measured: DataFrame, typical: DataFrame, bands: Bands = Bands()) -> DataFrame:
-    """Judge measured texts by ``typical`` values, from this corpus or another. A script without any has no bands."""
-    typical = join_side(typical)
+    """Judge measured texts by ``typical`` values, from this corpus or another, or else by fixed bands."""
+    trusted = (F.col("script") != text_statistics.NO_SCRIPT) & (F.col("documents") >= bands.fewest_documents)
+    typical = join_side(typical.where(trusted))
     same_language = (F.col("judged.script") == F.col("own.script")) & (F.col("judged.lang") == F.col("own.lang"))
     same_script = (F.col("judged.script") == F.col("wider.script")) & F.col("wider.lang").isNull()
     joined = (
@@ -126,7 +139,7 @@ def apply_bands(measured: DataFrame, typical: DataFrame, bands: Bands = Bands())
         .join(typical.alias("own"), same_language, "left")
         .join(typical.alias("wider"), same_script, "left")
     )
-    median = F.coalesce("own.typical", "wider.typical")
+    median = F.coalesce("own.typical", "wider.typical", _nearest_prose())
     leeway = F.sqrt(1 + bands.short_text_pieces / F.greatest("n_pieces", F.lit(1)))
     excess = {name: (F.col(name) - median[name]) / leeway for name in MEASURES}
     per_piece, per_token = (excess[name] / median[name] for name in ("chars_per_piece", "chars_per_token"))
@@ -142,6 +155,17 @@ def apply_bands(measured: DataFrame, typical: DataFrame, bands: Bands = Bands())
     return judged.withColumn("kept", F.size("reasons") == 0)
 
 
+def _nearest_prose() -> Column:
+    """What stands in for the medians: the values nearest to a text's own in the fixed ranges of its script."""
+
+    def within(ranges: Sequence[tuple[float, float]]) -> Column:
+        limits = zip(MEASURES, ranges, strict=True)
+        return F.struct(*(F.least(F.greatest(n, F.lit(low)), F.lit(high)).alias(n) for n, (low, high) in limits))
+
+    known = (F.when(F.col("judged.script") == script, within(ranges)) for script, ranges in PROSE_BY_SCRIPT.items())
+    return F.coalesce(*known, within(SPELLED_PROSE))
+
+
 def _base_failed() -> Column:
     words = F.col("n_words")
     return (words < FEWEST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * words)
