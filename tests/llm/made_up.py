@@ -18,6 +18,7 @@ CLASHING_COLUMNS = """
     at block bucket contaminated copy count digest first group host id ids item_id kept kept_0 listed n_redacted
     n_tokens n_words node origin range reasons record role row row_key rule script secrets SHARD size slot spans
     template text_hash typical values verdict width window a.b c`d
+    a crowd form held_out key lang_pred mixture n owner phrase rank root score word
 """.split()
 
 
