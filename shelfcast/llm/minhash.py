@@ -40,6 +40,11 @@ class MinHash:
         if self.shingle_words < 1 or self.hashes < 1 or not 0 < self.threshold <= 1:
             raise ValueError("shingles need a word, sketches need a hash, and the threshold must be in (0, 1]")
 
+    @cached_property
+    def ratio(self) -> Fraction:
+        """The threshold in whole numbers, so that a pair right at it is linked."""
+        return Fraction(self.threshold).limit_denominator()
+
     @cached_property
     def band_rows(self) -> int:
         """The most minima per band, and so the fewest false candidates, that keep misses below ``MISS_CHANCE``."""
@@ -106,7 +111,7 @@ class MinHash:
         """Whether two UTF-8 texts are near copies, from their full sets and in whole numbers."""
         ours, theirs = self._spelled(left), self._spelled(right)
         shared = len(ours & theirs)
-        return shared > 0 and shared >= Fraction(str(self.threshold)) * (len(ours) + len(theirs) - shared)
+        return shared > 0 and shared >= self.ratio * (len(ours) + len(theirs) - shared)
 
     def _spelled(self, text: bytes) -> set[tuple[bytes, ...]]:
         words = text.lower().split()

@@ -1,13 +1,10 @@
 """Groups of near copies, by MinHash banding, verification and connected components.
 
-Each distinct text is a node. Nodes that share a band bucket are candidates, which have to pass signature
-verification and then a comparison of their full sets. Only the components matter, so a bucket's pairs are
-never listed. Each node is first tried against the most promising leader of its buckets, which joins up
-groups of any size. Buckets that still span several components are then searched in tiles of bounded size,
-for links between components alone. That repeats, with more partners per node, until no candidate is untried.
-
-Boilerplate can crowd a bucket with texts that are not alike at all. Before such a bucket is tiled, the nodes
-that have too much text of their own to link with any other component are taken out, in linear time.
+Each distinct text is a node, and nodes that share a band bucket are candidates. Only the components matter, so a
+bucket's pairs are never listed. Each node's signature is verified against the leaders of its buckets, and the best
+of them is confirmed on the full sets, which joins up groups of any size. Buckets that still span several components
+are gathered into crowds of overlapping ones, so that nodes do not meet again in every band that they share.
+``crowds`` finds the links that are still missing there, and these are confirmed too.
 """
 
 from __future__ import annotations
@@ -15,29 +12,18 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.llm import arrays
-from shelfcast.llm.batches import Batches, add_columns, by_group, by_size, map_batches
+from shelfcast.llm.batches import Batches, add_columns, by_size, map_batches
 from shelfcast.llm.components import connected_components
+from shelfcast.llm.crowds import TILE_NODES, CrowdSearch, contested
 from shelfcast.llm.frames import digest, join_side, row_key, store, whole_text
 from shelfcast.llm.minhash import SKETCH_SCHEMA, MinHash
-from shelfcast.operators.ordering import first_rows
-
-# A tile's side grows with the root of its bucket's size, up to a limit. That spreads a middling bucket over
-# many tasks, without copying the nodes of a huge one more often than needed.
-TILE_SIDE_FACTOR = 6
-TILE_NODES = 1_000
-FIRST_PARTNERS = 16
-PARTNER_GROWTH = 8
-# From so many comparisons per member of a bucket, counting its shingles is cheaper than searching its tiles.
-CROWDED_STRAYS = 5_000
-
-_CANDIDATE_SCHEMA = "node long, other long, agreements int"
 
 
 def group_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash(), tile_nodes: int = TILE_NODES) -> DataFrame:
@@ -122,95 +108,49 @@ class _Search:
 
     def components(self) -> DataFrame:
         """Each linked ``node`` with the lowest of its component as ``other``."""
-        roots = connected_components(self._confirm(self._best(self._leader_candidates(), 1)))
-        partners, exhausted = FIRST_PARTNERS, False
-        while not exhausted:
-            # One candidate beyond the quota shows whether any node has more.
-            candidates = self._best(self._stray_candidates(roots, partners + 1), partners + 1)
-            (most,) = candidates.agg(F.max("place")).first()
-            if most is None:
-                break
-            links = store(self._confirm(candidates))
-            if not links.isEmpty():
-                roots = connected_components(roots.unionByName(links))
-            partners, exhausted = partners * PARTNER_GROWTH, most <= partners
-        return roots
-
-    def _best(self, candidates: DataFrame, partners: int) -> DataFrame:
-        return store(first_rows(candidates, ["node"], [F.desc("agreements"), "other"], partners))
+        roots = connected_components(self._confirm(self._best_leaders()))
+        links = self._confirm(self._crowd_links(roots))
+        return roots if links.isEmpty() else connected_components(roots.unionByName(links))
 
     def _both_sides(self, pairs: DataFrame, *columns: str) -> DataFrame:
         """Attach ``columns`` of both nodes. These are plain shuffle joins, in which a hot node gets split."""
         theirs = self.suspects.select(F.col("node").alias("other"), *(F.col(c).alias(f"other_{c}") for c in columns))
         return pairs.select("node", "other").join(self.suspects.select("node", *columns), "node").join(theirs, "other")
 
-    def _leader_candidates(self) -> DataFrame:
+    def _best_leaders(self) -> DataFrame:
         pairs = self.members.where(F.col("node") != F.col("leader")).select("node", F.col("leader").alias("other"))
         sketched = self._both_sides(pairs.distinct(), "n_shingles", "sketch")
-        return map_batches(sketched, _CANDIDATE_SCHEMA, partial(_verify_pairs, minhash=self.minhash))
-
-    def _stray_candidates(self, roots: DataFrame, partners: int) -> DataFrame:
-        """Candidates that would join two components. A stray is a node outside its bucket's largest component.
-
-        A bucket's strays are dealt into rows and all its nodes into columns, and a tile is one row by one column.
-        """
-        members = self.members.join(join_side(roots), "node", "left").select(
-            "bucket", "node", F.coalesce("other", "node").alias("root")
-        )
-        mixed = self._mixed_buckets(members)
-        if not (crowded := mixed.where(F.col("strays") >= CROWDED_STRAYS)).isEmpty():
-            unlinkable = self._unlinkable(members.join(crowded, "bucket", "semi"))
-            members = store(members.join(unlinkable, ["bucket", "node"], "anti"))
-            mixed = self._mixed_buckets(members)
-        side = F.least(TILE_SIDE_FACTOR * F.sqrt("size"), F.lit(self.tile_nodes))
-        mixed = mixed.withColumns({"rows": F.ceil(F.col("strays") / side), "columns": F.ceil(F.col("size") / side)})
-        is_stray = F.col("root") != F.col("main_root")
-        row, column = (F.pmod(F.xxhash64("node"), F.col(count)) for count in ("rows", "columns"))
-        down = F.transform(F.sequence(F.lit(0), F.col("rows") - 1), lambda each: F.array(each, column))
-        across = F.transform(F.sequence(F.lit(0), F.col("columns") - 1), lambda each: F.array(row, each))
-        tiles = (
-            members.join(join_side(mixed), "bucket")
-            .join(self.suspects.drop("text"), "node")
-            .withColumn("cell", F.explode(F.when(is_stray, F.array_union(down, across)).otherwise(down)))
-            .select(
-                F.xxhash64("bucket", "cell").alias("tile"),
-                is_stray.alias("is_stray"),
-                (is_stray & (F.col("cell")[0] == row)).alias("asks"),
-                (F.col("cell")[1] == column).alias("answers"),
-                *("node", "root", "n_shingles", "sketch"),
-            )
-        )
-        search = partial(_search_tiles, minhash=self.minhash, partners=partners)
-        found = map_batches(tiles.repartition("tile").sortWithinPartitions("tile"), _CANDIDATE_SCHEMA, search)
-        return found.distinct()
-
-    def _mixed_buckets(self, members: DataFrame) -> DataFrame:
-        """The buckets with several components: their ``size``, the largest one's ``main_root``, and the ``strays``."""
-        largest = F.max(F.struct("count", "root"))
-        sizes = members.groupBy("bucket", "root").count()
-        figures = largest["root"].alias("main_root"), (F.sum("count") - largest["count"]).alias("strays")
-        return store(sizes.groupBy("bucket").agg(F.sum("count").alias("size"), *figures).where(F.col("strays") > 0))
-
-    def _unlinkable(self, members: DataFrame) -> DataFrame:
-        """Those of ``members`` that share too few shingles with all other components together to link with one."""
-        texts = members.select("node", "root").distinct().join(self.suspects.drop("sketch"), "node")
+        verify = partial(_verify_pairs, minhash=self.minhash)
+        verified = map_batches(sketched, "node long, other long, agreements int", verify)
+        best = F.min(F.struct((-F.col("agreements")).alias("rank"), "other"))["other"]
+        return store(verified.groupBy("node").agg(best.alias("other")))
+
+    def _crowds(self, roots: DataFrame) -> DataFrame:
+        """A node's home is the lowest leader of its mixed buckets, and a bucket goes whole to its commonest home."""
+        rooted = self.members.join(join_side(roots), "node", "left").withColumn("root", F.coalesce("other", "node"))
+        mixed = contested(rooted, "bucket").withColumn("home", F.min("leader").over(Window.partitionBy("node")))
+        homed = store(mixed.select("bucket", "node", "root", "home"))
+        commonest = F.min(F.struct((-F.col("count")).alias("rank"), "home"))["home"].alias("crowd")
+        chosen = store(homed.groupBy("bucket", "home").count().groupBy("bucket").agg(commonest))
+        return store(homed.join(join_side(chosen), "bucket").select("crowd", "node", "root").distinct())
+
+    def _crowd_links(self, roots: DataFrame) -> DataFrame:
+        crowds = self._crowds(roots)
+        texts = self.suspects.drop("sketch").join(join_side(crowds.select("node")), "node", "semi")
         listing = partial(_list_shingles, minhash=self.minhash)
-        shingles = store(map_batches(texts, "node long, root long, n_shingles long, shingle long", listing))
-        holders = shingles.groupBy("shingle").agg((F.min("root") == F.max("root")).alias("is_private"))
-        private = shingles.join(store(holders.where("is_private")), "shingle").groupBy("node", "n_shingles").count()
-        shared = (F.col("n_shingles") - F.col("count")) / F.col("n_shingles")
-        return members.join(private.where(shared < self.minhash.threshold), "node", "semi")
+        sets = store(map_batches(texts, "node long, n_shingles long, shingles array<long>", listing))
+        return store(CrowdSearch(sets, self.minhash.ratio, self.tile_nodes).links(crowds))
 
     def _confirm(self, candidates: DataFrame) -> DataFrame:
         confirm = partial(_confirm_pairs, minhash=self.minhash)
-        return map_batches(self._both_sides(candidates, "text"), "node long, other long", confirm)
+        return store(map_batches(self._both_sides(candidates, "text"), "node long, other long", confirm))
 
 
 def _list_shingles(batches: Batches, minhash: MinHash) -> Iterator[Sequence]:
     for batch in by_size(batches, "text"):
         sets = list(minhash.hashed_sets(batch["text"]))
-        rows = arrays.owners(arrays.offsets_of([len(each) for each in sets]))
-        yield *batch.select(["node", "root", "n_shingles"]).take(rows).columns, np.concatenate(sets).view(np.int64)
+        offsets, shingles = arrays.offsets_of([len(each) for each in sets]), np.concatenate(sets).view(np.int64)
+        yield batch["node"], batch["n_shingles"], pa.LargeListArray.from_arrays(offsets, shingles)
 
 
 def _verify_pairs(batches: Batches, minhash: MinHash) -> Iterator[Sequence]:
@@ -225,23 +165,3 @@ def _confirm_pairs(batches: Batches, minhash: MinHash) -> Iterator[Sequence]:
     for batch in by_size(batches, "text"):
         texts = (arrays.as_bytes(batch[name]).to_pylist() for name in ("text", "other_text"))
         yield batch.select(["node", "other"]).filter(list(map(minhash.confirm, *texts))).columns
-
-
-def _search_tiles(batches: Batches, minhash: MinHash, partners: int) -> Iterator[Sequence]:
-    """Each stray's best ``partners`` in other components, per tile. Of two strays, the higher one asks."""
-    for batch in by_group(batches, "tile"):
-        names = ("tile", "is_stray", "asks", "answers", "node", "root", "n_shingles")
-        tile, is_stray, asks, answers, node, root, size = (batch[name].to_numpy(zero_copy_only=False) for name in names)
-        sketches = minhash.unpack(batch["sketch"])
-        found = []
-        for first, end in pairwise(arrays.run_bounds(tile).tolist()):
-            column = first + np.flatnonzero(answers[first:end])
-            for stray in first + np.flatnonzero(asks[first:end]):
-                others = column[(root[column] != root[stray]) & (~is_stray[column] | (node[column] < node[stray]))]
-                if len(others):
-                    agreements = minhash.verify(sketches[stray], sketches[others], size[stray] + size[others])
-                    others, agreements = node[others[agreements >= 0]], agreements[agreements >= 0]
-                    best = np.lexsort((others, -agreements))[:partners]
-                    found += [(node[stray], others[at], agreements[at]) for at in best]
-        if found:
-            yield np.array(found).T.copy()

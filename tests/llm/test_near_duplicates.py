@@ -6,8 +6,9 @@ from itertools import combinations
 import pyarrow as pa
 import pytest
 
-from shelfcast.llm import jobs, near_duplicates
+from shelfcast.llm import jobs
 from shelfcast.llm.components import connected_components
+from shelfcast.llm.crowds import CrowdSearch
 from shelfcast.llm.minhash import MinHash
 from shelfcast.llm.near_duplicates import drop_near_duplicates, group_near_duplicates
 from shelfcast.operators.sizes import BROADCAST_ROWS_SETTING
@@ -51,8 +52,23 @@ def test_a_corpus_has_exactly_the_groups_of_all_pairs(spark, corpus, rows):
     assert tuples(jobs.near_duplicate_groups(spark, corpus)) == expected_rows(rows, 3, 85)
 
 
-def test_borderline_clouds_and_chains_lose_no_link(spark, monkeypatch):
-    """Most pairs of the cloud are candidates and just miss, so the links are found in tiles, over several rounds."""
+@pytest.fixture
+def tiled(monkeypatch):
+    """The rows that each search dealt to tiles, as the sizes of their sets."""
+    deal, dealt = CrowdSearch._tiles, []
+
+    def recorded(search, members):
+        tiles = deal(search, members)
+        dealt.append([size for (size,) in tiles.selectExpr("size(shingles)").collect()])
+        return tiles
+
+    monkeypatch.setattr(CrowdSearch, "_tiles", recorded)
+    return dealt
+
+
+@pytest.mark.parametrize("tile_nodes", [4, 25])
+def test_borderline_clouds_and_chains_lose_no_link(spark, tile_nodes):
+    """Most pairs of the cloud are candidates and just miss. Small tiles make it worth splitting."""
     original, stream = prose(1, 120), words_of(prose(2, 400))
     cloud = [edited(original, 2 + seed % 2, seed) for seed in range(120)]
     chain = [" ".join(stream[at : at + 100]) for at in range(0, 300, 6)]
@@ -61,24 +77,26 @@ def test_borderline_clouds_and_chains_lose_no_link(spark, monkeypatch):
     texts = [*cloud, *chain, *at_threshold, *below_threshold]
     random.Random(0).shuffle(texts)
     rows = list(enumerate(texts))
-    monkeypatch.setattr(near_duplicates, "FIRST_PARTNERS", 1)
-    found = group_near_duplicates(documents(spark, rows), MinHash(3, 0.85), tile_nodes=25)
+    found = group_near_duplicates(documents(spark, rows), MinHash(3, 0.85), tile_nodes)
     assert tuples(found) == expected_rows(rows, 3, 85)
 
 
-def test_boilerplate_is_taken_out_of_crowded_buckets_without_losing_links(spark, monkeypatch):
+def test_boilerplate_is_taken_out_of_crowded_buckets_without_losing_links(spark, tiled):
     """Texts with 40 words of their own cannot link. Those with 4 to 15 can, and some of them just do."""
-    boilerplate, removed, unlinkable = prose(4, 120), [], near_duplicates._Search._unlinkable
+    boilerplate = prose(4, 120)
+    rows = [(n, f"{boilerplate} {prose(n + 10, 40 if n < 60 else 4 + n % 12)}") for n in range(84)]
+    found = group_near_duplicates(documents(spark, rows), MinHash(3, 0.85), tile_nodes=1)
+    assert tuples(found) == expected_rows(rows, 3, 85)
+    assert all(size < 140 for size in tiled[0])
 
-    def counted(search, members):
-        removed.append((found := unlinkable(search, members)).select("node").distinct().count())
-        return found
 
-    rows = [(n, f"{boilerplate} {prose(n + 10, 40 if n < 60 else 4 + n % 12)}") for n in range(84)]
-    monkeypatch.setattr(near_duplicates, "CROWDED_STRAYS", 3)
-    monkeypatch.setattr(near_duplicates._Search, "_unlinkable", counted)
-    assert tuples(group_near_duplicates(documents(spark, rows), MinHash(3, 0.85))) == expected_rows(rows, 3, 85)
-    assert removed[0] == 60
+def test_four_times_the_borderline_texts_are_about_four_times_the_work(spark, tiled):
+    original = prose(5, 120)
+    for count in (400, 1_600):
+        rows = [(seed, edited(original, 2 + seed % 2, seed)) for seed in range(count)]
+        found = group_near_duplicates(documents(spark, rows), MinHash(3, 0.85))
+        assert tuples(found) == expected_rows(rows, 3, 85)
+    assert len(tiled[1]) <= 5 * len(tiled[0])
 
 
 def test_exactly_one_row_of_each_group_stays(docs, rows):
