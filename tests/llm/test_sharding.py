@@ -52,6 +52,21 @@ def test_hot_groups_and_repeated_rows_are_split_and_small_groups_are_not(spark):
     assert {group for group, shards in homes.items() if len(shards) > 1} == {None, -1}
 
 
+def test_shards_and_slots_equal_a_plain_sort_and_prefix_sum(spark):
+    """A record lies in the shard that its middle falls in."""
+    number = F.col("id")
+    records = spark.range(5_000).select(number.alias("doc_id"), (1 + number * number % 997).alias("size"))
+    records = records.withColumn("order", F.xxhash64("doc_id"))
+    ordered = tuples(records, "order", "doc_id", "size")
+    total, before, slots, expected = sum(size for *_, size in ordered), 0, Counter(), []
+    for _, doc_id, size in ordered:
+        shard = (2 * before + size) * 24 // (2 * total)
+        expected.append((doc_id, shard, slots[shard]))
+        before, slots[shard] = before + size, slots[shard] + 1
+    placed = assign_shards(records, 24, F.col("size"), F.col("doc_id"))
+    assert tuples(placed, "doc_id", "shard", "slot") == sorted(expected)
+
+
 def test_written_shards_hold_all_rows_and_columns(spark, docs, rows, output):
     write_shards(docs, output, 3)
     written = spark.read.parquet(output)
