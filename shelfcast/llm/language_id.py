@@ -78,7 +78,7 @@ def learn_profiles(docs: DataFrame, least_count: int = 1) -> Profiles:
     Rows with a null language or without letters teach nothing, and a repeated row counts each time. A language has
     at most 2^24 trigrams, and usually some ten thousand. A model too large to broadcast is an error.
     """
-    labelled = docs.where(F.col("lang").isNotNull()).select(whole_text("lang").alias("lang"), whole_text().alias("text"))
+    labelled = docs.where(F.isnotnull("lang")).select(whole_text("lang").alias("lang"), whole_text().alias("text"))
     summed = map_batches(labelled, "lang string, gram int, count long", _count_grams).groupBy("lang", "gram")
     counts = store(summed.agg(F.sum("count").alias("count")).where(F.col("count") >= least_count))
     if (entries := counts.count()) > MOST_MODEL_ENTRIES:
