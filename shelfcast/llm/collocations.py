@@ -12,13 +12,10 @@ from pyspark.sql import functions as F
 from shelfcast.functions.numbers import floor_divide, wide
 from shelfcast.llm.frames import join_side, store
 from shelfcast.llm.phrase_counts import count_phrases
-from shelfcast.operators.ordering import first_rows
-from shelfcast.operators.sizes import shuffle_partitions
+from shelfcast.operators.groups import Groups
 
 # Scores are Dice coefficients in whole millionths.
 SCORE_UNIT = 1_000_000
-# A ranking merges the leaders of at most so many slices of a language in one task.
-MERGE_WIDTH = 32
 
 
 def mine_collocations(
@@ -74,12 +71,7 @@ def score_phrases(counts: DataFrame, fragment_percent: int = 80) -> DataFrame:
 def best_collocations(scored: DataFrame, count: int) -> DataFrame:
     """Each language's first ``count`` with their ``rank``: by score, then count, then the phrase's UTF-8 bytes.
 
-    One language may hold most phrases, so its slices are ranked apart, and only their leaders are merged.
+    One language may hold most phrases, so they are ranked in slices.
     """
-    order = [F.desc("score"), F.desc("a"), "phrase"]
-    leaders, slices = scored, shuffle_partitions(scored)
-    while slices > 1:
-        sliced = leaders.withColumn("slice", F.pmod(F.xxhash64("phrase"), F.lit(slices)))
-        leaders, slices = first_rows(sliced, ["lang", "slice"], order, count), slices // MERGE_WIDTH
-    ranked = first_rows(leaders, ["lang"], order, count)
-    return ranked.select("lang", F.col("place").cast("long").alias("rank"), *scored.drop("lang").columns)
+    ranked = Groups(["lang"]).with_rank(store(scored), [F.desc("score"), F.desc("a"), "phrase"], "rank")
+    return ranked.where(F.col("rank") <= count).select("lang", "rank", *scored.drop("lang").columns)

@@ -7,7 +7,9 @@ Nearly all phrases are rare, so none travels as text until it is known that it m
    and without its last. No frequent phrase fails either test.
 3. The candidates are compiled into tries of bounded size, which are broadcast one at a time. Every place in the
    texts walks the trie, all places together and a word per step. The tasks count the accepting states that are
-   reached, and their counts are summed.
+   reached, and their arrays of counts are summed.
+
+Most tasks meet most candidates, so what they send is packed into a row per receiver, never a row per phrase.
 """
 
 from __future__ import annotations
@@ -42,7 +44,11 @@ MOST_TASK_CELLS = 1 << 25
 # The candidates of one trie have about so many bytes at most, counting ENTRY_BYTES for each besides its text.
 TRIE_BYTES = 48 << 20
 ENTRY_BYTES = 16
+# A task holds back so many bytes of candidates, to send each only once, and packs so many counts into a row.
+HELD_BYTES = 32 << 20
+COUNTS_PER_ROW = 8_192
 
+_ENTRY = "lang string, phrase string"
 _IS_BREAK = np.isin(np.arange(256), list(BREAKS))
 
 
@@ -69,20 +75,30 @@ def _candidates(texts: DataFrame, least_count: int, most_words: int) -> DataFram
     cells = _Cells(owners, math.ceil(wanted / owners), least_count, most_words)
     tallies = map_batches(texts, "owner int, gaps binary, tallies binary", cells.tally)
     sieve = broadcast_sieve(store(map_batches(tallies.repartitionById(owners, "owner"), "key long", cells.find_full)))
-    proposed = map_batches(texts, "lang string, phrase string", partial(cells.propose, sieve=sieve))
-    candidates = store(proposed.distinct().withColumn("id", F.monotonically_increasing_id()))
+    proposed = map_batches(texts, f"owner int, entries array<struct<{_ENTRY}>>", partial(cells.propose, sieve=sieve))
+    distinct = map_batches(proposed.repartitionById(owners, "owner"), _ENTRY, _distinct_entries)
+    candidates = store(distinct.withColumn("id", F.monotonically_increasing_id()))
     sieve.destroy()
     return candidates
 
 
 def _count(texts: DataFrame, candidates: DataFrame, least_count: int) -> DataFrame:
     trie = texts.sparkSession.sparkContext.broadcast(_PhraseTrie.of(candidates.toArrow()))
-    shares = map_batches(texts, "id long, count long", lambda batches: trie.value.count(batches))
-    counts = store(shares.groupBy("id").agg(F.sum("count").alias("count")).where(F.col("count") >= least_count))
+    shares = map_batches(texts, "first long, counts binary", lambda batches: trie.value.count(batches))
+    summed = map_batches(shares.repartition("first"), "id long, count long", lambda batches: trie.value.add(batches))
+    counts = store(summed.where(F.col("count") >= least_count))
     trie.destroy()
     return counts
 
 
+def _distinct_entries(batches: Batches) -> Iterator[Sequence]:
+    known = []
+    for batch in batches:
+        entries = pa.concat_tables([*known, pa.Table.from_struct_array(batch["entries"].flatten())])
+        known = [entries.group_by(entries.column_names, use_threads=False).aggregate([])]
+    return (batch.columns for table in known for batch in table.to_batches())
+
+
 @dataclass(frozen=True)
 class _Text:
     """A batch's ``words``. For each: its place among the ``languages``, and the ``room`` from it to the next break."""
@@ -110,10 +126,13 @@ class _Text:
         spaced = pc.utf8_replace_slice(self.languages, 0, 0, " ")
         return arrays.hash_bytes(*arrays.unpack_bytes(spaced))[self.language_of]
 
-    def phrases(self, places: np.ndarray, width: int) -> pa.Array:
+    def entries(self, places: np.ndarray, width: int) -> pa.StructArray:
+        """The language and the phrase of ``width`` words at each of ``places``."""
         starts = self.words.starts[places]
-        lengths = self.words.starts[places + width] - starts - 1
-        return arrays.pack_bytes(self.words.data[arrays.ranges(starts, lengths)], arrays.offsets_of(lengths))
+        lengths = np.maximum(self.words.starts[places + width] - starts - 1, 0)
+        phrases = arrays.pack_bytes(self.words.data[arrays.ranges(starts, lengths)], arrays.offsets_of(lengths))
+        columns = self.languages.take(self.language_of[places]), phrases.cast(pa.string())
+        return pa.StructArray.from_arrays(columns, ["lang", "phrase"])
 
 
 @dataclass(frozen=True)
@@ -151,24 +170,37 @@ class _Cells:
         yield (arrays.mix(first + np.flatnonzero(totals == self.least_count)).view(np.int64),)
 
     def propose(self, batches: Batches, sieve: Broadcast[Sieve]) -> Iterator[Sequence]:
-        """Each batch's distinct candidates, a width at a time."""
+        """The candidates that a partition has, told apart by their hashes and packed into a row per owner."""
+        held_hashes, held = np.zeros(0, np.uint64), []
         for text in _Text.each_of(batches):
-            yield text.languages, [""] * len(text.languages)
-            numbers, vocabulary = text.words.numbered()
-            word_hashes = arrays.hash_bytes(*arrays.unpack_bytes(vocabulary))
-            places, hashes, phrases = np.arange(len(numbers)), text.language_hashes(), text.language_of
-            for width in range(1, self.most_words + 1):
-                last_words = numbers[places + width - 1]
-                hashes = arrays.extend_hashes(hashes, word_hashes[last_words])
-                is_full = sieve.value.admits(arrays.mix(self._cells_of(hashes)))
-                extended = phrases[is_full].astype(np.int64) * len(vocabulary) + last_words[is_full]
-                numbered = pa.array(extended).dictionary_encode()
-                places, hashes, phrases = places[is_full], hashes[is_full], numbered.indices.to_numpy()
-                one_of_each = np.empty(len(numbered.dictionary), np.int64)
-                one_of_each[phrases] = places
-                yield text.languages.take(text.language_of[one_of_each]), text.phrases(one_of_each, width)
-                goes_on = (np.diff(places, append=-1) == 1) & (text.room[places] > width)
-                places, hashes, phrases = places[goes_on], hashes[goes_on], phrases[goes_on]
+            known = np.sort(held_hashes)
+            for width, (places, hashes) in enumerate(self._candidates_in(text, sieve.value)):
+                is_new = np.searchsorted(known, hashes) == np.searchsorted(known, hashes, side="right")
+                held_hashes = np.concatenate([held_hashes, hashes[is_new]])
+                held.append(text.entries(places[is_new], width))
+            if sum(entries.nbytes for entries in held) > HELD_BYTES:
+                yield self._by_owner(held_hashes, held)
+                held_hashes, held = held_hashes[:0], []
+        if held:
+            yield self._by_owner(held_hashes, held)
+
+    def _candidates_in(self, text: _Text, sieve: Sieve) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each width from 0, one place of each distinct candidate and its hash, in the order of those."""
+        word_hashes, hashes, places = text.words.hashes(), text.language_hashes(), np.arange(len(text.words))
+        yield _one_of_each(places, hashes)
+        for width in range(1, self.most_words + 1):
+            hashes = arrays.extend_hashes(hashes, word_hashes[places + width - 1])
+            is_full = sieve.admits(arrays.mix(self._cells_of(hashes)))
+            places, hashes = places[is_full], hashes[is_full]
+            yield _one_of_each(places, hashes)
+            goes_on = (np.diff(places, append=-1) == 1) & (text.room[places] > width)
+            places, hashes = places[goes_on], hashes[goes_on]
+
+    def _by_owner(self, hashes: np.ndarray, entries: Sequence[pa.StructArray]) -> Sequence:
+        owners = hashes % self.owners
+        order = np.argsort(owners)
+        rows = arrays.run_bounds(owners[order])
+        return owners[order[rows[:-1]]], pa.LargeListArray.from_arrays(rows, pa.concat_arrays(entries).take(order))
 
     def _cells_of(self, hashes: np.ndarray) -> np.ndarray:
         return (hashes % (self.owners * self.span)).view(np.int64)
@@ -193,7 +225,7 @@ class _PhraseTrie:
         return cls(candidates["id"].to_numpy(), named.dictionary, words, trie)
 
     def count(self, batches: Batches) -> Iterator[Sequence]:
-        """The ``id`` and count of each candidate that one partition has."""
+        """One partition's counts of all candidates, in rows that start with the ``first`` of so many."""
         visits = np.zeros(len(self.trie), np.int64)
         for text in _Text.each_of(batches):
             numbers, vocabulary = text.words.numbered()
@@ -207,8 +239,25 @@ class _PhraseTrie:
                 places = places[goes_on]
                 states = self.trie.advance(states[goes_on], symbols[places + step])
             visits += np.bincount(np.concatenate(reached), minlength=len(visits))
-        counts = visits[self.trie.accepting]
-        yield self.ids[counts > 0], counts[counts > 0]
+        if visits.any():
+            firsts = np.arange(0, len(self.ids), COUNTS_PER_ROW)
+            yield firsts, arrays.pack_varints(visits[self.trie.accepting], np.append(firsts, len(self.ids)))
+
+    def add(self, batches: Batches) -> Iterator[Sequence]:
+        """The ``id`` and total count of each candidate, from all partitions' rows for it."""
+        totals: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for row, first in enumerate(batch["first"].to_pylist()):
+                totals[first] = totals.get(first, 0) + arrays.unpack_varints(batch["counts"].slice(row, 1))
+        return ((self.ids[first : first + len(counts)], counts) for first, counts in totals.items())
+
+
+def _one_of_each(places: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    numbered = pa.array(hashes).dictionary_encode()
+    distinct, chosen = numbered.dictionary.to_numpy(), np.empty(len(numbered.dictionary), np.int64)
+    chosen[numbered.indices.to_numpy()] = places
+    order = np.argsort(distinct)
+    return chosen[order], distinct[order]
 
 
 def _symbols(values: pa.Array, alphabet: pa.Array) -> np.ndarray:

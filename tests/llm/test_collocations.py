@@ -78,6 +78,12 @@ def test_counts_are_exact_however_crowded_the_cells_and_small_the_tries(
     assert tuples(counted) == in_order(expected)
 
 
+def test_a_partition_of_many_batches_is_counted_whole(spark):
+    docs = spark.range(6, numPartitions=1).selectExpr("repeat(concat('w', id % 2, ' x. '), 300000) text", "'en' lang")
+    expected = {"": 12, "x": 6, "w0": 3, "w1": 3, "w0 x": 3, "w1 x": 3}
+    assert tuples(count_phrases(docs, 30, 4)) == in_order(("en", key, n * 300_000) for key, n in expected.items())
+
+
 def test_each_language_gets_its_best_collocations_in_order(spark, labelled):
     scored = sorted(plain_collocations(plain_counts(labelled, 5)), key=lambda r: (-r[-1], -r[2], r[1].encode()))
     by_language = [[row for row in scored if row[0] == lang] for lang in ("en", "", "und", "xx")]
