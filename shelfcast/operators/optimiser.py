@@ -6,7 +6,9 @@ products together, so no product can be planned alone. Starting from an empty pl
 turns, and every plan on the way is within the limits:
 
 * **Appraise** what one spare unit of each product could add. It may go to a store with room, or
-  displace another product, whose unit is then spare and can go on in the same way.
+  displace another product, whose unit is then spare and can go on in the same way. Only the first
+  pass reads all lines. A product's new worth can matter only in the full stores that hold it, so the
+  later ones read just that frontier. Stores are cached in zones, and the other zones are skipped.
 * **Move** spare units one store along those best routes, in all stores at once. Moving can only lower
   a product's worth, so the appraisal stays valid, and displaced units follow their routes to the end
   without a new one. A chain of displacements thus costs passes in proportion to its length.
@@ -20,8 +22,10 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row
@@ -29,11 +33,15 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.numbers import at_least_zero, clamp, floor_divide, total, wide
 from shelfcast.operators.groups import Groups
-from shelfcast.operators.sizes import broadcast_if_small, group_rows, partitions_for
+from shelfcast.operators.sizes import broadcast_if_small, group_rows, has_hot_group, partitions_for
 from shelfcast.sources.scratch import Carried, pin, temporary
 
 log = logging.getLogger(__name__)
 
+# A set of zones is the bits of one number. Spark skips cached rows by the batch, so smaller zones would gain nothing.
+MOST_ZONES = 63
+FEWEST_ZONE_LINES = 10_000
+
 
 @dataclass(frozen=True)
 class Solution:
@@ -62,7 +70,7 @@ def optimise(lines: DataFrame, scenario: Sequence[str] = (), tolerance: float =
     network = _Network(plan.rows, scenario)
     if not resume:
         with temporary(spark):
-            plan.replace(network.move(plan.rows, network.first_prospects(plan.rows)))
+            plan.replace(network.move(network.with_zones(plan.rows), network.first_prospects(plan.rows)))
     while True:
         with temporary(spark):
             with network.by_store(plan.rows) as arranged:
@@ -87,10 +95,18 @@ def binding_limits(plan: DataFrame) -> tuple[DataFrame, DataFrame]:
     network = _Network(plan, ())
     with network.by_store(plan) as arranged:
         prospects = network.appraise(arranged, for_all_products=True).prospects
-        stores = network.stores_in_reach(arranged, prospects).withColumnRenamed("in_reach", "binding")
+        stores = network.stores_in_reach(arranged, prospects).select("store_id", F.col("in_reach").alias("binding"))
     return stores, prospects.select("product_id", (F.col("worth") > 0).alias("binding"))
 
 
+@contextmanager
+def _cached(rows: DataFrame) -> Iterator[DataFrame]:
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 class _Appraisal(NamedTuple):
     """Each product's ``spare`` units and their ``worth``, and the ``steps`` of the longest route that one takes."""
 
@@ -113,7 +129,9 @@ class _Network:
         sizes = lines.groupBy(*product).count().agg(F.count("*"), at_least_zero(F.max("count")), total("count"))
         self.product_count, most_lines, self.line_count = sizes.first()
         self.products = Groups(product, hot=most_lines > group_rows(lines))
-        self.stores = Groups.of(lines, store) if self.line_count > group_rows(lines) else Groups(store, hot=False)
+        self.stores = Groups(["zone", *store], hot=self.line_count > group_rows(lines) and has_hot_group(lines, store))
+        self.zones = min(self.line_count // FEWEST_ZONE_LINES + 1, MOST_ZONES)
+        self.zone = F.pmod(F.xxhash64(*store), F.lit(self.zones)).cast("int")
         scale = self.product_count + 1
 
         def gain(worth: Column) -> Column:
@@ -128,34 +146,45 @@ class _Network:
         self.opening = F.when(F.col("load") < F.col("shelf"), 0).otherwise(F.col("best_release"))
         self.placement = F.when(self.unmet > 0, self.scaled_value + self.opening - 1)
 
+        def on_offer(placement: Column) -> Column:
+            return wide(self.unmet) * gain(placement)
+
+        is_displaceable = (F.col("units") > 0) & (F.col("load") >= F.col("shelf"))
         self.per_product = [
             (F.max("stock") - F.sum("units")).alias("spare"),
             at_least_zero(F.max(self.placement)).alias("worth"),
             F.max("worth").alias("before"),
             F.max(self.unmet).alias("unmet"),
             F.sum(F.col("units") * F.col("value")).alias("earned"),
-            F.sum(wide(self.unmet) * gain(self.placement)).alias("on_offer"),
+            F.sum(on_offer(self.placement)).alias("on_offer"),
+            F.bit_or(F.when(is_displaceable, F.expr("shiftleft(1L, zone)"))).alias("held_in"),
         ]
+
+        # In a full store: what filling a line is worth now, and how much more it offers than at the worths before.
+        earlier_release = F.when(F.col("units") > 0, F.col("before") - self.scaled_value)
+        self.openings = {"opening": F.max(self.release), "earlier_opening": F.max(earlier_release)}
+        now, earlier = (F.when(self.unmet > 0, self.scaled_value + F.col(name) - 1) for name in self.openings)
+        self.revisions = [now.alias("worth"), (on_offer(now) - on_offer(earlier)).alias("on_offer")]
+
         can_move = (F.col("spare") > 0) & (F.col("worth") > 0)
         self.progress = [
             F.count_if(can_move & (F.col("worth") == F.col("before"))).alias("on_route"),
             at_least_zero(F.max(F.when(can_move, F.pmod(-F.col("worth"), F.lit(scale))))).alias("steps"),
-            F.count_if(F.col("worth") != F.col("before")).alias("changed"),
+            F.bit_or(F.when(F.col("worth") != F.col("before"), F.col("held_in"))).alias("frontier"),
             F.count_if(F.least("spare", "unmet") > 0).alias("waiting"),
             total("earned").alias("value"),
             total(F.least("on_offer", wide(F.col("spare")) * gain(F.col("worth")))).alias("headroom"),
         ]
 
-    @contextmanager
-    def by_store(self, plan: DataFrame) -> Iterator[DataFrame]:
+    def with_zones(self, plan: DataFrame) -> DataFrame:
+        return plan.withColumn("zone", self.zone)
+
+    def by_store(self, plan: DataFrame) -> AbstractContextManager[DataFrame]:
         """Cache a stored plan, in store order if stores are small, so that passes need not shuffle its lines."""
+        plan, store = self.with_zones(plan), self.stores.keys
         if not self.stores.hot:
-            store = self.stores.keys
-            plan = plan.repartition(partitions_for(self.line_count), *store).sortWithinPartitions(*store)
-        try:
-            yield plan.persist()
-        finally:
-            plan.unpersist()
+            plan = plan.repartition(partitions_for(self.line_count), *store)
+        return _cached(plan.sortWithinPartitions(*store))
 
     def first_prospects(self, plan: DataFrame) -> DataFrame:
         """The appraisal of an empty plan, in which every product goes straight to its best line."""
@@ -163,18 +192,19 @@ class _Network:
         return pin(plan.groupBy(*self.products.keys).agg(*direct), row_count=self.product_count)
 
     def appraise(self, plan: DataFrame, for_all_products: bool = False) -> _Appraisal:
-        """Find the exact worths. Every pass follows routes one store further, until no worth changes.
+        """Find the exact worths. Every pass follows routes one store further, until the frontier is empty.
 
         A better plan differs from this one by routes that start at spare units, which bounds what is left
         to gain.
         """
-        valued = plan.withColumn("worth", F.lit(0))
-        while True:
-            appraised, progress = self._pass(valued)
-            prospects = appraised.select(*self.products.keys, "spare", "worth")
-            if not progress.changed or not (progress.waiting or for_all_products):
-                return _Appraisal(prospects, progress.value, progress.value + int(progress.headroom), progress.steps)
-            valued = self._join(plan, prospects)
+        appraised, progress = self._pass(plan.withColumn("worth", F.lit(0)))
+        if progress.frontier and (progress.waiting or for_all_products):
+            loaded = self.stores.with_totals(plan, load=F.sum("units"))
+            with _cached(loaded.where(F.col("load") >= F.col("shelf"))) as full_stores:
+                while progress.frontier:
+                    appraised, progress = self._revise(appraised, self._in_zones(full_stores, progress.frontier))
+        prospects = appraised.select(*self.products.keys, "spare", "worth")
+        return _Appraisal(prospects, progress.value, progress.value + int(progress.headroom), progress.steps)
 
     def follow(self, plan: DataFrame, prospects: DataFrame) -> DataFrame | None:
         """The units that are spare now, at their earlier worths. None if all of their routes are used up."""
@@ -184,7 +214,7 @@ class _Network:
 
     def move(self, plan: DataFrame, prospects: DataFrame) -> DataFrame:
         """Ship spare units by their best routes. What they displace becomes spare in the warehouse."""
-        return self._accept(self._offer(self._bid(self._join(plan, prospects)))).select(*plan.columns)
+        return self._accept(self._offer(self._bid(self._join(plan, prospects)))).select(*plan.drop("zone").columns)
 
     def stores_in_reach(self, plan: DataFrame, prospects: DataFrame) -> DataFrame:
         """Whether each store lacks a product that is spare, or that a store in reach could give up."""
@@ -201,9 +231,25 @@ class _Network:
     def _pass(self, valued: DataFrame) -> tuple[DataFrame, Row]:
         """One pass over the lines: the figures per product, and how the search stands."""
         loaded = self.stores.with_totals(valued, **self.per_store)
-        appraised = pin(loaded.groupBy(*self.products.keys).agg(*self.per_product), row_count=self.product_count)
+        return self._settle(loaded.groupBy(*self.products.keys).agg(*self.per_product))
+
+    def _revise(self, appraised: DataFrame, frontier: DataFrame) -> tuple[DataFrame, Row]:
+        """What a further pass over all lines would give, from the lines of the ``frontier`` alone."""
+        keys = self.products.keys
+        valued = self._join(frontier, appraised.select(*keys, "worth", "before"))
+        revisions = self.stores.with_totals(valued, **self.openings).select(*keys, *self.revisions)
+        both = appraised.withColumn("before", F.col("worth")).unionByName(revisions, allowMissingColumns=True)
+        figures = ((F.sum if name == "on_offer" else F.max)(name).alias(name) for name in both.drop(*keys).columns)
+        return self._settle(both.groupBy(*keys).agg(*figures))
+
+    def _settle(self, per_product: DataFrame) -> tuple[DataFrame, Row]:
+        appraised = pin(per_product, row_count=self.product_count)
         return appraised, appraised.agg(*self.progress).first()
 
+    def _in_zones(self, lines: DataFrame, zones: int) -> DataFrame:
+        """Spelt out as comparisons, which a cache can hold against the bounds of its batches."""
+        return lines.where(reduce(or_, (F.col("zone") == zone for zone in range(self.zones) if zones >> zone & 1)))
+
     def _join(self, plan: DataFrame, per_product: DataFrame) -> DataFrame:
         return plan.join(broadcast_if_small(per_product, self.product_count), list(self.products.keys))
 

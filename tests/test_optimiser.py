@@ -1,6 +1,7 @@
 """The optimiser against cases worked out by hand and against a single-machine solver."""
 
 import random
+import re
 from pathlib import Path
 
 import pytest
@@ -94,14 +95,14 @@ def test_a_long_chain_of_displacements_is_found(spark):
 
 def test_passes_grow_with_the_length_of_a_chain_and_scratch_does_not(spark, monkeypatch):
     """Each product fits two neighbouring stores. The first plan strands a unit that has to displace all others."""
-    products, one_pass, stored = 40, optimiser._Network._pass, []
+    products, one_pass, stored = 40, optimiser._Network._settle, []
     folder = Path(scratch.new_folder(spark).removeprefix("file:")).parent
 
     def counted(network, valued):
         stored.append(len(list(folder.iterdir())) + len(list(folder.glob("*/[0-9]*"))))
         return one_pass(network, valued)
 
-    monkeypatch.setattr(optimiser._Network, "_pass", counted)
+    monkeypatch.setattr(optimiser._Network, "_settle", counted)
     lines = [(0, s, p, 9, 9, 9, 1, 9 * (s < p)) for p in range(products) for s in (p - 1, p) if s >= 0]
     solution = optimise(local_frame(spark, lines, f"{LINES}, units BIGINT"), resume=True)
     assert (solution.value, solution.status) == (9 * products, "optimal")
@@ -109,6 +110,34 @@ def test_passes_grow_with_the_length_of_a_chain_and_scratch_does_not(spark, monk
     assert max(stored) <= stored[0] + 2
 
 
+def test_late_passes_read_only_the_frontier_and_still_prove_the_optimum(spark, monkeypatch, capsys):
+    """A chain of displacements runs through 7 stores. Of 1,260 others, half have room and half are full."""
+    revise, read = optimiser._Network._revise, []
+
+    def recorded(network, appraised, frontier):
+        frontier.explain()
+        read.append({store for (store,) in frontier.select("store_id").collect()})
+        return revise(network, appraised, frontier)
+
+    monkeypatch.setattr(optimiser._Network, "_revise", recorded)
+    monkeypatch.setattr(optimiser, "FEWEST_ZONE_LINES", 1)
+    chain = [(0, s, p, 9, 9, 9, 1, 9 * (s < p)) for p in range(8) for s in (p - 1, p) if s >= 0]
+    others = [(0, store, 99, 4 + store % 2 * 5, 10**6, 9, 1, 4 + store % 2 * 5) for store in range(100, 1_360)]
+    solution = optimise(local_frame(spark, chain + others, f"{LINES}, units BIGINT"), resume=True)
+    assert (solution.value, solution.status) == (9 * 8 + 630 * (4 + 9), "optimal")
+    assert len(read) == 7 and all(6 - step in stores and len(stores) < 25 for step, stores in enumerate(read))
+    assert all(store < 7 or store % 2 for stores in read for store in stores)
+    assert re.search(r"InMemoryTableScan .*\(zone#\d+ = \d+\)", capsys.readouterr().out)
+
+
+def test_zones_change_neither_the_plan_nor_its_bound(spark, monkeypatch):
+    lines = list(random_problems(40, lambda rng, product: rng.sample(range(5), 2), seed=5))
+    whole = check(spark, lines, tolerance=0.02)
+    monkeypatch.setattr(optimiser, "FEWEST_ZONE_LINES", 1)
+    zoned = check(spark, lines, tolerance=0.02)
+    assert (tuples(zoned.lines), zoned.upper_bound) == (tuples(whole.lines), whole.upper_bound)
+
+
 def test_a_tolerance_stops_early_with_a_true_bound(spark):
     solution = check(spark, list(random_problems(60, lambda rng, product: [1, 2, 3])), tolerance=0.1)
     assert solution.status == "feasible"
