@@ -1,20 +1,27 @@
 """Squared-error boosted trees, fitted from histograms in one pass over the examples per tree.
 
-Examples are binned once and kept in packed blocks beside their residuals. A pass adds up residuals by leaf and
-bin, and those totals, whose size does not depend on the data, decide one more level of a tree.
+A pass adds up residuals by leaf and bin, and those totals, whose size does not depend on the data, decide one more
+level of a tree. The binned examples never change, so they are written once and cached. Only the residuals are stored
+again, in the same partitions, and a lost cache is filled again from the two.
 
 Growing one tree after the other, as MLlib does, would take a pass per level. Here the trees are staggered: each
 pass starts a tree and deepens all unfinished ones, and a tree sees its predecessors as far as they have grown.
 They are complete when its last splits and its values are chosen, so the training error never rises. Nothing is
 sampled, and the model does not depend on where the rows lie, or on which other fits share its passes.
+
+Where there are many fits, as in a backtest, one may be no more than a task's fair share of all their rows. It then
+has no totals to exchange, and makes all its passes in that task while the others run beside it.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import closing
+from copy import deepcopy
 from dataclasses import dataclass, field
 from functools import reduce
+from typing import Any
 
 import numpy as np
 import pandas as pd
@@ -23,57 +30,31 @@ from pyspark.ml import Estimator, Model
 from pyspark.ml.param import Param, Params
 from pyspark.ml.param.shared import HasInputCols
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, LongType, StructType
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import ArrayType, BinaryType, LongType, StructType
 
 from shelfcast.defaults import LABEL, MODEL_INPUTS
+from shelfcast.operators.binning import BLOCK_ROWS, Batches, Prefix, TrainSet, as_numbers, lay_out
 from shelfcast.operators.sizes import MOST_PARTITION_ROWS
-from shelfcast.operators.trees import Bins, Tree, add_to_histograms, predicted
-from shelfcast.sources.scratch import Checkpointed, freeze, temporary
+from shelfcast.operators.trees import Bins, Tree, add_to_totals, empty_totals, histograms, predicted
+from shelfcast.sources.inputs import local_frame
+from shelfcast.sources.scratch import Checkpointed, pin, temporary
 from shelfcast.sources.shipping import settle_worker, ship_library
+from shelfcast.sources.tables import FOREST_COLUMNS
 
-BINS_PER_INPUT = 255
-# Quantiles come from counts on a logarithmic scale with this many steps per factor of e.
-SCALE_STEPS = 1024
-FEWEST_TASK_ROWS = 50_000
+# Counting fewer rows than this takes far less time than starting a task for them.
+FEWEST_TASK_ROWS = 150_000
 # Every pass applies the trees that were finished since the residuals were last stored.
-PASSES_PER_CHECKPOINT = 10
-# The most partitions whose histograms, of a megabyte or two each, are added up in one place.
+TREES_PER_CHECKPOINT = 10
+# The most partitions whose totals, of a megabyte or two per fit, are added up in one place, and the most such fits.
 MERGE_WIDTH = 32
+MOST_FITS_TOGETHER = 8
 
-_BLOCKS = StructType().add("binned", BinaryType()).add("residuals", BinaryType())
-_FIT_BLOCKS = StructType([*_BLOCKS]).add("block", LongType()).add("fit", LongType())
-_TOTALS = StructType().add("fit", LongType()).add("totals", BinaryType())
-
-Batches = Iterator[pa.RecordBatch]
-
-
-@dataclass(frozen=True)
-class TrainSet:
-    """Binned examples in packed ``blocks``, whose residuals are still the labels."""
-
-    blocks: DataFrame
-    bins: Bins
-    rows: int
-
-
-def lay_out(examples: DataFrame, inputs: Sequence[str] = MODEL_INPUTS) -> TrainSet:
-    """Bin and store examples for any number of fits. A row with a null input or label is no example."""
-    spark = examples.sparkSession
-    ship_library(spark)
-    numbers = examples.select(_as_numbers([*inputs, LABEL])).dropna()
-    bins, rows = _quantile_bins(numbers, inputs)
-    if not rows:
-        raise ValueError("there are no complete examples to fit")
-
-    def pack(batches: Batches) -> Batches:
-        for batch in batches:
-            *columns, labels = (column.to_numpy() for column in batch.columns)
-            yield _packed(binned=bins.of(columns), residuals=labels)
-
-    blocks = numbers.repartition(_partitions(spark, rows)).mapInArrow(pack, _BLOCKS)
-    return TrainSet(freeze(blocks.withColumn("block", F.monotonically_increasing_id())), bins, rows)
+_FORESTS = f"fit BIGINT, {FOREST_COLUMNS}"
+_RESIDUALS = StructType().add("block", LongType()).add("residuals", ArrayType(BinaryType()))
+_TOTALS = StructType().add("place", LongType()).add("totals", BinaryType())
 
 
 class BoostedModel(Model, HasInputCols, DefaultParamsReadable, DefaultParamsWritable):
@@ -82,19 +63,17 @@ class BoostedModel(Model, HasInputCols, DefaultParamsReadable, DefaultParamsWrit
     thresholds = Param(Params._dummy(), "thresholds", "the ends of each input's bins")
     forest = Param(Params._dummy(), "forest", "each tree's cuts and leaf values")
 
-    def __init__(self, inputs: Sequence[str] = (), thresholds: Sequence[np.ndarray] = (), trees: Sequence[Tree] = ()):
+    def __init__(self, inputs: Sequence = (), thresholds: Sequence = (), cuts: Sequence = (), leaves: Sequence = ()):
+        """The arguments are the ``FOREST_COLUMNS`` of a model's row."""
         super().__init__()
-        self._set(
-            inputCols=list(inputs),
-            thresholds=[ends.tolist() for ends in thresholds],
-            forest=[[tree.cuts.tolist(), tree.values.tolist()] for tree in trees],
-        )
+        forest = [list(tree) for tree in zip(cuts, leaves, strict=True)]
+        self._set(inputCols=list(inputs), thresholds=list(thresholds), forest=forest)
 
     def bins(self) -> Bins:
         return Bins(self.getOrDefault(self.thresholds))
 
     def trees(self) -> list[Tree]:
-        return [Tree(np.array(cuts, np.uint16), np.array(values)) for cuts, values in self.getOrDefault(self.forest)]
+        return [Tree.of(cuts, values) for cuts, values in self.getOrDefault(self.forest)]
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         ship_library(dataset.sparkSession)
@@ -105,7 +84,7 @@ class BoostedModel(Model, HasInputCols, DefaultParamsReadable, DefaultParamsWrit
             values = predicted(trees, bins, bins.of(inputs.to_numpy(np.float64).T))
             return pd.Series(values).mask(inputs.isna().any(axis=1).to_numpy())
 
-        return dataset.withColumn("prediction", prediction(F.struct(*_as_numbers(self.getInputCols()))))
+        return dataset.withColumn("prediction", prediction(F.struct(*as_numbers(self.getInputCols()))))
 
 
 class BoostedTrees(Estimator):
@@ -135,38 +114,56 @@ class BoostedTrees(Estimator):
             return fit_together([(self, lay_out(dataset, self.inputs))])[0]
 
 
+def fit_together(wanted: Sequence[tuple[BoostedTrees, TrainSet]]) -> list[BoostedModel]:
+    """Fit each estimator to its train set, and fetch the models."""
+    rows = fit_forests(wanted).toArrow().sort_by("fit").drop_columns("fit").to_pylist() if wanted else []
+    return [BoostedModel(**row) for row in rows]
+
+
+def fit_forests(wanted: Sequence[tuple[BoostedTrees, TrainSet]]) -> DataFrame:
+    """Fit each estimator to its train set, and return the models as rows, with their place in ``wanted`` as ``fit``."""
+    spark = wanted[0][1].blocks.sparkSession
+    task_rows, by_layout, forests = _task_rows(spark, sum(train.rows for _, train in wanted)), {}, []
+    for number, (settings, train) in enumerate(wanted):
+        fit = _Fit(number, settings, train.rows, _Front(train.prefix, train.bins))
+        by_layout.setdefault(train.blocks, []).append(fit)
+    for blocks, fits in by_layout.items():
+        fits.sort(key=lambda fit: fit.rows * fit.settings.trees * fit.settings.depth, reverse=True)
+        if small := [fit for fit in fits if fit.rows <= task_rows]:
+            forests.append(_fit_side_by_side(blocks, small))
+        large = [fit for fit in fits if fit.rows > task_rows]
+        for first in range(0, len(large), MOST_FITS_TOGETHER):
+            forests.append(_fit_in_shared_passes(blocks, large[first : first + MOST_FITS_TOGETHER]))
+    return reduce(DataFrame.union, forests)
+
+
 @dataclass
 class _Front:
     """What a pass needs to know of a fit: the trees ``finished`` since residuals were stored, and those ``growing``."""
 
+    prefix: Prefix
     bins: Bins
     finished: list[Tree] = field(default_factory=list)
     growing: list[Tree] = field(default_factory=lambda: [Tree.seedling()])
 
-    def empty_totals(self) -> np.ndarray:
-        return np.zeros(sum(len(tree.values) for tree in self.growing) * len(self.bins), np.complex128)
-
-    def histograms(self, totals: np.ndarray) -> list[np.ndarray]:
-        """A view of ``totals`` for each growing tree, with a row per leaf."""
-        ends = np.cumsum([len(tree.values) for tree in self.growing])
-        return np.split(totals.reshape(-1, len(self.bins)), ends[:-1])
+    def current(self, binned: np.ndarray, stored_residuals: np.ndarray) -> np.ndarray:
+        return stored_residuals - predicted(self.finished, self.bins, binned)
 
 
+@dataclass
 class _Fit:
     """One model in the making."""
 
-    def __init__(self, settings: BoostedTrees, train: TrainSet):
-        self.settings, self.rows, self.front = settings, train.rows, _Front(train.bins)
-        self.trees: list[Tree] = []
-
-    @property
-    def is_running(self) -> bool:
-        return bool(self.front.growing)
+    number: int
+    settings: BoostedTrees
+    rows: int
+    front: _Front
+    trees: list[Tree] = field(default_factory=list)
 
     def advance(self, totals: np.ndarray) -> None:
         """Deepen the growing trees by the totals of a pass, and start the next tree if its time has come."""
         settings, front, growing = self.settings, self.front, self.front.growing
-        for place, histogram in enumerate(front.histograms(totals)):
+        for place, histogram in enumerate(histograms(totals.reshape(-1, len(front.bins)), growing)):
             rate = settings.learning_rate if self.trees or place else 1.0
             growing[place] = growing[place].deepened(front.bins, histogram, settings.leaf_rows, rate)
         if growing[0].depth == settings.depth:
@@ -175,39 +172,115 @@ class _Fit:
         if len(self.trees) + len(growing) < settings.trees and (settings.staggered or not growing):
             growing.append(Tree.seedling())
 
-
-def fit_together(wanted: Sequence[tuple[BoostedTrees, TrainSet]]) -> list[BoostedModel]:
-    """Fit each estimator to its train set. They share their passes, so all need no more than the longest."""
-    if not wanted:
-        return []
-    fits = [_Fit(*pair) for pair in wanted]
-    tagged = (train.blocks.withColumn("fit", F.lit(number)) for number, (_, train) in enumerate(wanted))
-    blocks = Checkpointed(reduce(DataFrame.union, tagged))
-    with temporary(blocks.rows.sparkSession):
-        while running := {number: fit for number, fit in enumerate(fits) if fit.is_running}:
-            _run_until_one_ends(blocks, running)
-    return [BoostedModel(fit.settings.inputs, fit.front.bins.thresholds, fit.trees) for fit in fits]
-
-
-def _run_until_one_ends(blocks: Checkpointed, fits: Mapping[int, _Fit]) -> None:
-    """Blocks are dealt out by range, so that tasks are even and each sends histograms for only a few fits."""
-    partitions = _partitions(blocks.rows.sparkSession, sum(fit.rows for fit in fits.values()))
-    blocks.replace(blocks.rows.where(F.col("fit").isin(*fits)).repartitionByRange(partitions, "fit", "block"))
-    fronts, passes = {number: fit.front for number, fit in fits.items()}, 0
-    while all(fit.is_running for fit in fits.values()):
-        if passes and passes % PASSES_PER_CHECKPOINT == 0:
-            blocks.replace(_with_current_residuals(blocks.rows, fronts))
-            for front in fronts.values():
-                front.finished.clear()
-        for number, totals in _count_pass(blocks.rows, partitions, fronts).items():
-            fits[number].advance(totals)
-        passes += 1
-
-
-def _partitions(spark: SparkSession, rows: int) -> int:
-    """As many as there are cores, unless they would be too small to be worth a task or too large for one."""
-    worthwhile = min(spark.sparkContext.defaultParallelism, math.ceil(rows / FEWEST_TASK_ROWS))
-    return max(worthwhile, math.ceil(rows / MOST_PARTITION_ROWS))
+    def as_row(self) -> tuple[Any, ...]:
+        cuts, leaves = [tree.cuts.tolist() for tree in self.trees], [tree.values for tree in self.trees]
+        return self.number, self.settings.inputs, self.front.bins.thresholds, cuts, leaves
+
+
+def _task_rows(spark: SparkSession, rows: int) -> int:
+    """Each core's share of ``rows``, unless that is too little to be worth a task or too much for one."""
+    return min(max(math.ceil(rows / spark.sparkContext.defaultParallelism), FEWEST_TASK_ROWS), MOST_PARTITION_ROWS)
+
+
+def _fit_side_by_side(blocks: DataFrame, fits: Sequence[_Fit]) -> DataFrame:
+    """Deal each fit's examples to a task of its own. Their models go straight to a table."""
+    shared, layout = blocks.sparkSession.sparkContext.broadcast(fits), to_arrow_schema(StructType.fromDDL(_FORESTS))
+
+    def deal(batches: Batches) -> Batches:
+        for block in _rows_of(batches):
+            for place, fit in enumerate(shared.value):
+                binned, labels = fit.front.prefix.of(block)
+                yield _packed(place=place, examples=binned.T, labels=labels)
+
+    def run(batches: Batches) -> Batches:
+        dealt = pa.Table.from_batches(batches).to_pydict()
+        fit = deepcopy(shared.value[dealt["place"][0]])
+        front, pieces = fit.front, math.ceil(fit.rows / BLOCK_ROWS)
+        examples = np.frombuffer(b"".join(dealt["examples"]), np.uint16).reshape(fit.rows, -1)
+        binned = [piece.T.copy() for piece in np.array_split(examples, pieces)]
+        residuals = np.array_split(np.frombuffer(b"".join(dealt["labels"])), pieces)
+        while front.growing:
+            residuals, totals = list(map(front.current, binned, residuals)), empty_totals(front.growing, front.bins)
+            front.finished.clear()
+            for piece in zip(binned, residuals, strict=True):
+                add_to_totals(totals, front.growing, front.bins, *piece)
+            fit.advance(totals)
+        yield pa.record_batch([[value] for value in fit.as_row()], layout)
+
+    dealt = blocks.mapInArrow(deal, "place BIGINT, examples BINARY, labels BINARY")
+    return pin(dealt.repartitionById(len(fits), F.col("place").cast("int")).mapInArrow(run, _FORESTS))
+
+
+def _fit_in_shared_passes(blocks: DataFrame, fits: Sequence[_Fit]) -> DataFrame:
+    """Every pass serves all fits that are still running, so together they need no more passes than the longest."""
+    spark, fronts, rows = blocks.sparkSession, [fit.front for fit in fits], sum(fit.rows for fit in fits)
+    with temporary(spark), closing(_Workspace(blocks, math.ceil(rows / _task_rows(spark, rows)))) as workspace:
+        while any(front.growing for front in fronts):
+            if any(front.growing and len(front.finished) >= TREES_PER_CHECKPOINT for front in fronts):
+                workspace.store_residuals(fronts)
+            for place, totals in workspace.count(fronts).items():
+                fits[place].advance(totals)
+    return pin(local_frame(spark, [fit.as_row() for fit in fits], _FORESTS))
+
+
+class _Workspace:
+    """The cached blocks and, apart from them, their cached residuals. Partitioned alike, they join in place."""
+
+    def __init__(self, blocks: DataFrame, partitions: int):
+        self._partitions, self._stored = partitions, Checkpointed(blocks)
+        self.caches = [self._cached(blocks)]
+        self.joined = self.caches[0]
+
+    def count(self, fronts: Sequence[_Front]) -> dict[int, np.ndarray]:
+        """One pass: the totals of each running fit, by its place. Neighbouring partitions are merged in tiers."""
+
+        def add_up(batches: Batches) -> Batches:
+            settle_worker()
+            totals = {at: empty_totals(front.growing, front.bins) for at, front in enumerate(fronts) if front.growing}
+            for block in _rows_of(batches):
+                for place, cells in totals.items():
+                    front = fronts[place]
+                    add_to_totals(cells, front.growing, front.bins, *_examples(block, place, front))
+            return _as_batches(totals)
+
+        parts, partitions = self.joined.mapInArrow(add_up, _TOTALS), self._partitions
+        while partitions > MERGE_WIDTH:
+            partitions = math.ceil(partitions / MERGE_WIDTH)
+            addressed = parts.withColumn("target", (F.spark_partition_id() / MERGE_WIDTH).cast("int"))
+            gathered = addressed.repartitionById(partitions, "target")
+            parts = gathered.mapInArrow(lambda batches: _as_batches(_added_up(batches)), _TOTALS)
+        return _added_up(parts.toArrow().to_batches())
+
+    def store_residuals(self, fronts: Sequence[_Front]) -> None:
+        """Checkpoint what the finished trees leave of the labels, so that passes need not apply those trees again."""
+
+        def update(batches: Batches) -> Batches:
+            for block in _rows_of(batches):
+                left = [_examples(block, at, it)[1].tobytes() if it.growing else b"" for at, it in enumerate(fronts)]
+                yield _packed(block=block["block"].as_py(), residuals=left)
+
+        self._stored.replace(self.joined.mapInArrow(update, _RESIDUALS))
+        for front in fronts:
+            front.finished.clear()
+        blocks, *superseded = self.caches
+        for residuals in superseded:
+            residuals.unpersist()
+        self.caches = [blocks, self._cached(self._stored.rows)]
+        self.joined = blocks.join(self.caches[1].hint("shuffle_hash"), "block")
+
+    def close(self) -> None:
+        for cache in self.caches:
+            cache.unpersist()
+
+    def _cached(self, stored: DataFrame) -> DataFrame:
+        return stored.repartition(self._partitions, "block").persist()
+
+
+def _examples(block: pa.StructScalar, place: int, front: _Front) -> tuple[np.ndarray, np.ndarray]:
+    """One fit's share of a block, with its current residuals. Until any are stored, they start from the labels."""
+    binned, labels = front.prefix.of(block)
+    stored = np.frombuffer(block["residuals"][place].as_buffer()) if "residuals" in block else labels
+    return binned, front.current(binned, stored)
 
 
 def errors_by_round(model: BoostedModel, train: DataFrame, validation: DataFrame) -> list[tuple[float, float]]:
@@ -229,90 +302,28 @@ def _mean_errors(model: BoostedModel, examples: DataFrame, power: int) -> list[f
                 errors.append((np.abs(residuals) ** power).sum())
             yield pa.record_batch({"tree": range(len(trees)), "error": errors, "rows": [len(batch)] * len(trees)})
 
-    numbers = examples.select(_as_numbers([*model.getInputCols(), LABEL])).dropna()
+    numbers = examples.select(as_numbers([*model.getInputCols(), LABEL])).dropna()
     parts = numbers.mapInArrow(add_up, "tree BIGINT, error DOUBLE, rows BIGINT")
     return [mean for _, mean in sorted(parts.groupBy("tree").agg(F.sum("error") / F.sum("rows")).collect())]
 
 
-def _as_numbers(names: Sequence[str]) -> list[Column]:
-    return [F.col(name).cast("double").alias(name) for name in names]
-
-
-def _quantile_bins(numbers: DataFrame, inputs: Sequence[str]) -> tuple[Bins, int]:
-    """Bins of about equal counts, and the number of rows. Only a count per step of the scale is collected."""
-    value = F.col("value")
-    step = F.signum(value) * F.ceil(F.log1p(F.abs(value)) * SCALE_STEPS)
-    counted = (
-        numbers.select(F.posexplode(F.array(*inputs)).alias("input", "value"))
-        .groupBy("input", step)
-        .agg(F.max(value).alias("end"), F.count("*").alias("rows"))
-        .toArrow()
-        .to_pandas()
-        .sort_values("end")
-    )
-    rows, thresholds = int(counted.rows.sum()) // len(inputs), []
-    for place in range(len(inputs)):
-        steps = counted[counted.input == place]
-        if len(steps) > BINS_PER_INPUT:
-            ranks = np.linspace(0, rows, BINS_PER_INPUT + 1)[1:]
-            steps = steps.iloc[np.unique(np.searchsorted(steps.rows.cumsum(), ranks))]
-        thresholds.append(steps.end.to_numpy()[:-1])
-    return Bins(thresholds), rows
-
-
-def _packed(**values: np.ndarray | int) -> pa.RecordBatch:
+def _rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.StructScalar]:
+    return (row for batch in batches for row in batch.to_struct_array())
+
+
+def _packed(**values: Any) -> pa.RecordBatch:
     """One row, with arrays as bytes."""
     row = {name: value.tobytes() if isinstance(value, np.ndarray) else value for name, value in values.items()}
     return pa.RecordBatch.from_pylist([row])
 
 
-def _unpacked(batches: Batches, fronts: Mapping[int, _Front]) -> Iterator[tuple[np.ndarray, np.ndarray, int, int]]:
-    """The blocks as arrays, with the residuals that their fits' finished trees leave."""
-    for batch in batches:
-        for packed, stored, block, fit in zip(*(batch[name] for name in _FIT_BLOCKS.names), strict=True):
-            front = fronts[fit.as_py()]
-            binned = np.frombuffer(packed.as_buffer(), np.uint16).reshape(len(front.bins.thresholds), -1)
-            residuals = np.frombuffer(stored.as_buffer()) - predicted(front.finished, front.bins, binned)
-            yield binned, residuals, block.as_py(), fit.as_py()
-
-
-def _with_current_residuals(blocks: DataFrame, fronts: Mapping[int, _Front]) -> DataFrame:
-    def repack(batches: Batches) -> Batches:
-        for binned, residuals, block, fit in _unpacked(batches, fronts):
-            yield _packed(binned=binned, residuals=residuals, block=block, fit=fit)
-
-    return blocks.mapInArrow(repack, _FIT_BLOCKS)
-
-
-def _count_pass(blocks: DataFrame, partitions: int, fronts: Mapping[int, _Front]) -> dict[int, np.ndarray]:
-    """Each fit's totals over all its blocks. Those of neighbouring partitions are merged in tiers."""
-
-    def count(batches: Batches) -> Batches:
-        settle_worker()
-        totals = {}
-        for binned, residuals, _, fit in _unpacked(batches, fronts):
-            front = fronts[fit]
-            if fit not in totals:
-                totals[fit] = front.empty_totals()
-            add_to_histograms(front.histograms(totals[fit]), front.growing, front.bins, binned, residuals)
-        return _as_batches(totals)
-
-    parts = blocks.mapInArrow(count, _TOTALS)
-    while partitions > MERGE_WIDTH:
-        partitions = math.ceil(partitions / MERGE_WIDTH)
-        addressed = parts.withColumn("target", (F.spark_partition_id() / MERGE_WIDTH).cast("int"))
-        gathered = addressed.repartitionById(partitions, "target")
-        parts = gathered.mapInArrow(lambda batches: _as_batches(_added_up(batches)), _TOTALS)
-    return _added_up(parts.toArrow().to_batches())
-
-
 def _as_batches(totals: Mapping[int, np.ndarray]) -> Batches:
-    return (_packed(fit=fit, totals=cells) for fit, cells in totals.items())
+    return (_packed(place=place, totals=cells) for place, cells in totals.items())
 
 
 def _added_up(batches: Iterable[pa.RecordBatch]) -> dict[int, np.ndarray]:
     totals = {}
-    for batch in batches:
-        for fit, part in zip(batch["fit"].to_pylist(), batch["totals"], strict=True):
-            totals[fit] = totals.get(fit, 0) + np.frombuffer(part.as_buffer(), np.complex128)
+    for part in _rows_of(batches):
+        place = part["place"].as_py()
+        totals[place] = totals.get(place, 0) + np.frombuffer(part["totals"].as_buffer(), np.complex128)
     return totals

@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
 from dataclasses import dataclass
 from functools import partial
-from itertools import product
 
 from pyspark import inheritable_thread_target
 from pyspark.ml import Estimator, Transformer
@@ -16,19 +15,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.functions.errors import mae, naive_mae, residual, rmse
-from shelfcast.operators.boosting import BoostedTrees, fit_together, lay_out
+from shelfcast.operators.binning import lay_out
+from shelfcast.operators.boosting import BoostedTrees, fit_together
+from shelfcast.operators.regressors import fit_regressor
 from shelfcast.operators.ridge import Ridge, RidgeModel
-from shelfcast.operators.sizes import MOST_PARTITION_ROWS
 from shelfcast.operators.splitting import Split
 from shelfcast.sources.inputs import local_frame
 from shelfcast.sources.scratch import temporary
 from shelfcast.sources.tables import LEADERBOARD
 
-# Estimators by name, in order of preference. Their models must add a ``prediction`` column.
+# Unfitted regressors by name, in order of preference: this library's, MLlib's, or pipelines that end in one.
 Candidates = Mapping[str, Estimator]
 
 PARALLEL_JOBS = 8
-MOST_TRAIN_SETS_TOGETHER = 64
 
 
 def boosted_candidates() -> dict[str, BoostedTrees]:
@@ -46,52 +45,21 @@ def same_day_last_week() -> RidgeModel:
 
 def fit_candidates(candidates: Candidates, train: DataFrame) -> dict[str, Transformer]:
     """Fit all candidates to ``train``. Without rows there is nothing to learn, and so there are no models."""
-    return fit_to_each(candidates, [train])[0]
-
-
-def fit_to_each(candidates: Candidates, trains: Sequence[DataFrame]) -> list[dict[str, Transformer]]:
-    """``fit_candidates`` for many train sets. Those too small to occupy the cluster are fitted together."""
-    models = {}
-    if candidates and trains:
-        spark = trains[0].sparkSession
-        sizes = _side_by_side(spark, {place: train.count for place, train in enumerate(trains)})
-        for places in _batches(sizes, spark.sparkContext.defaultParallelism * MOST_PARTITION_ROWS):
-            models |= _fit_batch(spark, candidates, {place: trains[place] for place in places})
-    return [models.get(place, {}) for place in range(len(trains))]
+    if not candidates or train.isEmpty():
+        return {}
+    boosters = {name: estimator for name, estimator in candidates.items() if isinstance(estimator, BoostedTrees)}
+    others = {name: partial(fit_regressor, candidates[name], train) for name in candidates if name not in boosters}
+    with temporary(train.sparkSession):
+        layouts = {booster.inputs: partial(lay_out, train, booster.inputs) for booster in boosters.values()}
+        ready = _side_by_side(train.sparkSession, others | layouts)
+        ready |= zip(boosters, fit_together([(each, ready[each.inputs]) for each in boosters.values()]), strict=True)
+    return {name: ready[name] for name in candidates}
 
 
 def fit_one(estimator: Estimator, train: DataFrame) -> Transformer | None:
     return fit_candidates({"only": estimator}, train).get("only")
 
 
-def _batches(sizes: Mapping[int, int], most_rows: int) -> Iterator[list[int]]:
-    """The places of the train sets that have rows, in runs of up to ``most_rows``. A larger set is alone."""
-    batch, rows = [], 0
-    for place in filter(sizes.get, sizes):
-        if batch and (rows + sizes[place] > most_rows or len(batch) == MOST_TRAIN_SETS_TOGETHER):
-            yield batch
-            batch, rows = [], 0
-        batch.append(place)
-        rows += sizes[place]
-    if batch:
-        yield batch
-
-
-def _fit_batch(
-    spark: SparkSession, candidates: Candidates, trains: Mapping[int, DataFrame]
-) -> dict[int, dict[str, Transformer]]:
-    """Boosters with the same inputs share a train set's layout, and all boosters share their passes."""
-    inputs = {name: estimator.inputs for name, estimator in candidates.items() if isinstance(estimator, BoostedTrees)}
-    boosted, others = list(product(trains, inputs)), product(trains, candidates.keys() - inputs)
-    layouts = {(place, inputs[name]): partial(lay_out, trains[place], inputs[name]) for place, name in boosted}
-    fits = {(place, name): partial(candidates[name].fit, trains[place]) for place, name in others}
-    with temporary(spark):
-        models, laid_out = _side_by_side(spark, fits), _side_by_side(spark, layouts)
-        wanted = [(candidates[name], laid_out[place, inputs[name]]) for place, name in boosted]
-        models |= zip(boosted, fit_together(wanted), strict=True)
-    return {place: {name: models[place, name] for name in candidates} for place in trains}
-
-
 def _side_by_side(spark: SparkSession, steps: Mapping[object, Callable]) -> dict:
     """Run steps in threads, in this job group and scratch block, and key their results. A failure drops the rest."""
     inheriting = [partial(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps.values()]
@@ -152,9 +120,14 @@ def holdout_errors(name: str | None, model: Transformer | None, split: Split) ->
     )
 
 
-def select_model(split: Split, candidates: Candidates | None = None) -> Selection:
-    candidates = candidates or standard_candidates()
-    models = fit_candidates(candidates, split.train)
-    scored = with_predictions(split.validation, {name: models.get(name) for name in candidates})
-    *errors, benchmark = scored.agg(*(mae(residual(name)) for name in candidates), naive_mae()).first()
-    return Selection(split, models, dict(zip(candidates, errors, strict=True)), benchmark)
+def select_model(
+    split: Split, candidates: Candidates | None = None, fitted: Mapping[str, Transformer] | None = None
+) -> Selection:
+    """Fit and compare ``candidates``, by default the standard ones. Models ``fitted`` earlier compete ahead of them."""
+    candidates = candidates or ({} if fitted else standard_candidates())
+    models = {**(fitted or {}), **fit_candidates(candidates, split.train)}
+    entrants = {name: models.get(name) for name in [*(fitted or {}), *candidates]}
+    scored = with_predictions(split.validation, {f"_{at}": model for at, model in enumerate(entrants.values())})
+    *errors, benchmark = scored.agg(*(mae(residual(f"_{at}")) for at in range(len(entrants))), naive_mae()).first()
+    errors = [None if error is None or math.isnan(error) else error for error in errors]
+    return Selection(split, models, dict(zip(entrants, errors, strict=True)), benchmark)

@@ -28,18 +28,33 @@ class Bins:
     def of(self, columns: Sequence[np.ndarray]) -> np.ndarray:
         """The bin of every value, with a row per input."""
         inputs = zip(self.firsts, self.thresholds, columns, strict=True)
-        return np.array([first + np.searchsorted(ends, column) for first, ends, column in inputs], np.uint16)
+        kind = np.promote_types(np.uint16, np.min_scalar_type(len(self)))
+        return np.array([first + np.searchsorted(ends, column) for first, ends, column in inputs], kind)
+
+    def holding(self, finer: Bins) -> np.ndarray:
+        """For each of the ``finer`` bins, whose thresholds include these, the bin that holds it."""
+        inputs = zip(self.firsts, self.thresholds, finer.thresholds, strict=True)
+        held = [first + np.searchsorted(ends, [*fine, np.inf]) for first, ends, fine in inputs]
+        return np.concatenate(held).astype(np.uint16)
 
 
 class Tree(NamedTuple):
-    """A complete binary tree, level by level. A cut is the last bin of its input that goes to the left."""
+    """A complete binary tree, level by level. A cut is the last bin of its input that goes to the left.
+
+    While the tree grows, ``fullest`` is the leaf with the most examples.
+    """
 
     cuts: np.ndarray
     values: np.ndarray
+    fullest: int = 0
+
+    @classmethod
+    def of(cls, cuts: Sequence[int], values: Sequence[float]) -> Tree:
+        return cls(np.array(cuts, np.uint16), np.array(values))
 
     @classmethod
     def seedling(cls) -> Tree:
-        return cls(np.zeros(0, np.uint16), np.zeros(1))
+        return cls.of([], [0.0])
 
     @property
     def depth(self) -> int:
@@ -65,7 +80,8 @@ class Tree(NamedTuple):
         gains = (counts.min(axis=0) >= leaf_rows) * counts[0] * counts[1] * (means[0] - means[1]) ** 2
         cuts = np.where(gains.any(axis=1), gains.argmax(axis=1), len(bins) - 1).astype(np.uint16)
         values = rate * means[:, np.arange(len(cuts)), cuts].T.ravel()
-        return Tree(np.concatenate([self.cuts, cuts]), np.trunc(values / VALUE_STEP) * VALUE_STEP)
+        fullest = int(counts[:, np.arange(len(cuts)), cuts].T.argmax())
+        return Tree(np.concatenate([self.cuts, cuts]), np.trunc(values / VALUE_STEP) * VALUE_STEP, fullest)
 
 
 def _goes_right(cuts: np.ndarray, inputs: np.ndarray, binned: np.ndarray, nodes: np.ndarray) -> np.ndarray:
@@ -82,18 +98,43 @@ def predicted(trees: Iterable[Tree], bins: Bins, binned: np.ndarray) -> np.ndarr
     return sum((tree.values.take(tree.leaves(bins, binned)) for tree in trees), np.zeros(binned.shape[1]))
 
 
-def add_to_histograms(
-    histograms: Sequence[np.ndarray], trees: Sequence[Tree], bins: Bins, binned: np.ndarray, residuals: np.ndarray
-) -> None:
-    """Count examples by leaf and bin for each tree, with the residuals that the trees ahead of it leave.
+def empty_totals(trees: Sequence[Tree], bins: Bins) -> np.ndarray:
+    """A row of cells for all examples, and then one for each leaf of the growing ``trees``.
 
     A cell is a complex number, so that one addition updates both its sum of residuals and, as the imaginary
     part, its count.
     """
-    weights = residuals + 1j
-    for tree, histogram in zip(trees, histograms, strict=True):
+    return np.zeros((1 + sum(len(tree.values) for tree in trees), len(bins)), np.complex128)
+
+
+def add_to_totals(
+    totals: np.ndarray, trees: Sequence[Tree], bins: Bins, binned: np.ndarray, residuals: np.ndarray
+) -> None:
+    """Count examples by leaf and bin for each tree, with the residuals that the trees ahead of it leave.
+
+    A tree's fullest leaf usually has most of the examples, and is left for ``histograms`` to work out.
+    """
+    cells, weights, first_row = totals.reshape(-1), residuals + 1j, 1
+    for input_bins in binned:
+        np.add.at(cells, input_bins.astype(np.intp), weights)
+    for tree in (tree for tree in trees if tree.depth):
         leaves = tree.leaves(bins, binned)
-        firsts = leaves * len(bins)
+        others = np.flatnonzero(leaves != tree.fullest)
+        firsts, their_weights = (leaves.take(others) + first_row) * len(bins), weights.take(others)
         for input_bins in binned:
-            np.add.at(histogram.reshape(-1), firsts + input_bins, weights)
+            np.add.at(cells, firsts + input_bins.take(others), their_weights)
         weights.real -= tree.values.take(leaves)
+        first_row += len(tree.values)
+
+
+def histograms(totals: np.ndarray, trees: Sequence[Tree]) -> list[np.ndarray]:
+    """Each tree's complete histogram, with a row per leaf.
+
+    The fullest leaf is all examples less its siblings. And all examples, as the next tree sees them, have lost this
+    tree's values times its counts.
+    """
+    (overall,), *by_tree = np.split(totals.copy(), np.cumsum([1, *(len(tree.values) for tree in trees[:-1])]))
+    for tree, histogram in zip(trees, by_tree, strict=True):
+        histogram[tree.fullest] = overall - histogram.sum(axis=0)
+        overall = overall - tree.values @ histogram.imag
+    return by_tree

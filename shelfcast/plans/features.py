@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from shelfcast.defaults import LABEL, MODEL_INPUTS, SERIES_DAY
+from shelfcast.defaults import LABEL, SERIES_DAY
 from shelfcast.functions.dates import calendar_parts
 from shelfcast.operators import features, horizon, splitting
+from shelfcast.operators.regressors import FEATURES, assembler
 from shelfcast.operators.uploads import valid_uploads
 from shelfcast.plans.common import read_examples, read_series_state, read_split
 from shelfcast.sources.inputs import read
@@ -91,10 +92,13 @@ def drop_incomplete(spark: SparkSession, source: str) -> DataFrame:
     return read_examples(spark, source).select(*DAILY_SALES.columns)
 
 
-def feature_vector(spark: SparkSession, source: str) -> DataFrame:
-    """Each example exactly as the models see it: the vector of inputs, and the label."""
-    inputs = F.array(*(F.col(name).cast("double") for name in MODEL_INPUTS))
-    return read_examples(spark, source).select("id", inputs.alias("features"), LABEL)
+def feature_vector(spark: SparkSession, source: str, as_array: bool = True) -> DataFrame:
+    """Each example exactly as MLlib's regressors see it: the vector of inputs, and the label.
+
+    The vector is shown as a plain array. Without ``as_array`` it stays an MLlib vector, ready for fitting.
+    """
+    examples = assembler().transform(read_examples(spark, source)).select("id", FEATURES, LABEL)
+    return examples.withColumn(FEATURES, vector_to_array(FEATURES)) if as_array else examples
 
 
 def recent_level(spark: SparkSession, source: str) -> DataFrame:

@@ -49,6 +49,11 @@ BY_SALE_WEEK = "trunc(sale_date, 'week')"
 BY_SALE_MONTH = "trunc(sale_date, 'month')"
 BY_STORE_HASH = "pmod(xxhash64(store_id), 16)"
 
+# Boosted trees as a row: the ends of each input's bins, and each tree's cuts and the values of its leaves.
+FOREST_COLUMNS = (
+    "inputs ARRAY<STRING>, thresholds ARRAY<ARRAY<DOUBLE>>, cuts ARRAY<ARRAY<INT>>, leaves ARRAY<ARRAY<DOUBLE>>"
+)
+
 _PAIR = "store_id BIGINT, product_id BIGINT"
 _NAMES = "store_name STRING, product_name STRING"
 _DAY_SALES = f"{_PAIR}, sale_date DATE, units_sold BIGINT, promo INT"
@@ -128,6 +133,7 @@ METRICS = Table("metrics", "champion STRING, test_rows BIGINT, mae DOUBLE, rmse
 LEADERBOARD = Table(
     "leaderboard", "model STRING, validation_mae DOUBLE, is_champion BOOLEAN, validation_rows BIGINT, naive_mae DOUBLE"
 )
+MODEL_VINTAGES = Table("model_vintages", f"fitted_through DATE, model STRING, terms ARRAY<DOUBLE>, {FOREST_COLUMNS}")
 ALLOCATIONS = Table("allocations", f"{_PAIR}, {_NAMES}, demand BIGINT, optimal_units BIGINT, naive_units BIGINT")
 SUMMARY = Table(
     "summary",

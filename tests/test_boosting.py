@@ -6,9 +6,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from shelfcast.operators import boosting, selection
-from shelfcast.operators.boosting import BoostedTrees, lay_out
-from shelfcast.operators.trees import Bins, Tree
+from shelfcast.operators import boosting
+from shelfcast.operators.binning import lay_out, lay_out_history
+from shelfcast.operators.boosting import BoostedTrees, fit_together
+from shelfcast.operators.trees import Bins, Tree, add_to_totals, empty_totals, histograms
 from shelfcast.sources import scratch
 from shelfcast.sources.inputs import local_frame
 from shelfcast.sources.models import load_model, save_model
@@ -33,6 +34,13 @@ def examples(spark, table):
     return local_frame(spark, map(tuple, table.tolist()), SCHEMA)
 
 
+@pytest.fixture
+def over_many_tasks(monkeypatch):
+    """Spreads even the smallest fit over several partitions and tiers, and stores its residuals often."""
+    for setting, value in {"MOST_PARTITION_ROWS": 140, "MERGE_WIDTH": 3, "TREES_PER_CHECKPOINT": 2}.items():
+        monkeypatch.setattr(boosting, setting, value)
+
+
 def predictions(model, rows):
     return [prediction for _, prediction in sorted(tuples(model.transform(rows), "id", "prediction"))]
 
@@ -58,8 +66,10 @@ def boost_exhaustively(inputs, labels, trees, depth, head_start):
 
 
 @pytest.mark.parametrize(("staggered", "head_start"), [(True, 1), (False, 3)])
-def test_the_fit_equals_an_exhaustive_search(examples, table, monkeypatch, staggered, head_start):
-    monkeypatch.setattr(boosting, "PASSES_PER_CHECKPOINT", 2)
+@pytest.mark.parametrize("spread", [False, True])
+def test_the_fit_equals_an_exhaustive_search(examples, table, request, spread, staggered, head_start):
+    if spread:
+        request.getfixturevalue("over_many_tasks")
     model = BoostedTrees(trees=5, depth=3, staggered=staggered, inputs=INPUTS).fit(examples)
     expected = boost_exhaustively(table[:, 1:-1], table[:, -1], 5, 3, head_start)
     assert predictions(model, examples) == pytest.approx(expected, abs=1e-3)
@@ -81,30 +91,71 @@ def test_examples_reach_the_leaf_that_a_walk_from_the_root_does(depth):
     assert tree.leaves(bins, binned).tolist() == [walk(example) for example in binned.T]
 
 
-def test_sharing_passes_over_many_partitions_gives_the_same_models(examples, monkeypatch):
-    candidates = {"short": BoostedTrees(1, 2, inputs=INPUTS), "long": BoostedTrees(3, 3, inputs=INPUTS[1:])}
-    trains = [examples.where(F.col("id") < rows) for rows in (150, 400, 600)]
-    alone = [{name: predictions(each.fit(train), examples) for name, each in candidates.items()} for train in trains]
-    for setting, value in {"MOST_PARTITION_ROWS": 150, "MERGE_WIDTH": 2, "PASSES_PER_CHECKPOINT": 1}.items():
-        monkeypatch.setattr(boosting, setting, value)
-    monkeypatch.setattr(selection, "MOST_TRAIN_SETS_TOGETHER", 2)
-    shared = selection.fit_to_each(candidates, [examples.limit(0), *trains])
-    assert [{name: predictions(model, examples) for name, model in fitted.items()} for fitted in shared] == [{}, *alone]
-
-
-def test_a_tree_takes_one_pass_and_scratch_data_does_not_pile_up(spark, examples, monkeypatch):
+def test_subtraction_gives_the_histograms_that_counting_every_leaf_does():
+    random, bins = np.random.default_rng(0), Bins([range(1), range(6), range(40)])
+    binned, residuals = bins.of([random.integers(0, high, 500) for high in (2, 7, 41)]), random.integers(-9, 9, 500)
+    trees = [Tree.of(random.integers(0, len(bins), n - 1), random.integers(-99, 99, n) / 16) for n in (16, 8, 4, 2)]
+    trees = [*(tree._replace(fullest=1) for tree in trees), Tree.seedling()]
+    totals = empty_totals(trees, bins)
+    add_to_totals(totals, trees, bins, binned, residuals)
+    for tree, histogram in zip(trees, histograms(totals, trees), strict=True):
+        counted, leaves = np.zeros_like(histogram), tree.leaves(bins, binned)
+        for leaf, example, residual in zip(leaves, binned.T, residuals, strict=True):
+            counted[leaf, example] += residual + 1j
+        assert (histogram == counted).all()
+        residuals = residuals - tree.values[leaves]
+
+
+@pytest.mark.parametrize("spread", [False, True])
+def test_prefixes_of_one_stored_history_give_the_models_of_separate_fits(examples, request, spread):
+    """The last input has more values than bins, so each prefix has other thresholds."""
+    candidates = [BoostedTrees(1, 2, inputs=[*INPUTS, "id"]), BoostedTrees(3, 3, inputs=[*INPUTS, "id"])]
+    dated = examples.withColumn("week", F.floor(F.col("id") / 200))
+    alone = [each.fit(dated.where(F.col("week") <= week)) for week in range(3) for each in candidates]
+    if spread:
+        request.getfixturevalue("over_many_tasks")
+    history = lay_out_history(dated, "week", [*INPUTS, "id"])
+    shared = fit_together([(each, train) for train in history.values() for each in candidates])
+    assert len({id(train.blocks) for train in history.values()}) == 1
+    assert [[*model.extractParamMap().values()] for model in shared] == [[*m.extractParamMap().values()] for m in alone]
+
+
+def test_a_tree_takes_one_pass_the_bins_are_written_once_and_nothing_piles_up(
+    spark, examples, over_many_tasks, monkeypatch
+):
     shared = Path(scratch.shared_folder(spark).removeprefix("file:"))
-    before, count_pass, checkpoints = set(shared.glob("**/rdd-*")), boosting._count_pass, []
+    before, count, checkpoint = set(shared.glob("**/rdd-*")), boosting._Workspace.count, type(examples).checkpoint
+    stored, written, caches = [], [], []
 
-    def watched(*arguments):
-        checkpoints.append(len(set(shared.glob("**/rdd-*")) - before))
-        return count_pass(*arguments)
+    def watched(workspace, fronts):
+        stored.append(len(set(shared.glob("**/rdd-*")) - before))
+        caches.extend(workspace.caches)
+        return count(workspace, fronts)
 
-    monkeypatch.setattr(boosting, "_count_pass", watched)
-    monkeypatch.setattr(boosting, "PASSES_PER_CHECKPOINT", 2)
+    monkeypatch.setattr(boosting._Workspace, "count", watched)
+    monkeypatch.setattr(type(examples), "checkpoint", lambda rows: written.append(rows.columns) or checkpoint(rows))
     BoostedTrees(trees=8, depth=4, inputs=INPUTS).fit(examples)
-    assert (len(checkpoints), max(checkpoints)) == (8 + 3, 2)
-    assert set(shared.glob("**/rdd-*")) <= before
+    assert (len(stored), max(stored)) == (8 + 3, 2)
+    assert "binned" in written[0] and written[1:] == [["block", "residuals"]] * 3
+    assert set(shared.glob("**/rdd-*")) <= before and not any(cache.storageLevel.useMemory for cache in caches)
+
+
+def test_bins_and_residuals_meet_without_a_shuffle_and_lost_caches_are_recovered(examples, request, monkeypatch):
+    estimator, count, shuffles = BoostedTrees(trees=5, depth=2, inputs=INPUTS), boosting._Workspace.count, []
+    expected = predictions(estimator.fit(examples), examples)
+
+    def count_and_lose_the_caches(workspace, fronts):
+        totals, joined = count(workspace, fronts), workspace.joined.select("*")
+        joined.collect()
+        shuffles.append("ENSURE_REQUIREMENTS" in joined._jdf.queryExecution().executedPlan().toString())
+        for cached in examples.sparkSession.sparkContext._jsc.getPersistentRDDs().values():
+            cached.unpersist(True)
+        return totals
+
+    request.getfixturevalue("over_many_tasks")
+    monkeypatch.setattr(boosting._Workspace, "count", count_and_lose_the_caches)
+    assert predictions(estimator.fit(examples), examples) == expected
+    assert shuffles == [False] * 6
 
 
 def test_many_values_get_bins_of_about_equal_counts(spark):

@@ -60,7 +60,7 @@ def test_both_boosters_fit_all_their_trees_to_all_of_train(spark, sample, fit_on
         fitted, no_split = models[name].trees(), len(models[name].bins()) - 1
         last_split = max(np.flatnonzero(tree.cuts != no_split).max() for tree in fitted)
         assert (len(fitted), int(last_split + 1).bit_length()) == (trees, depth)
-    labels_seen = {sum(len(np.frombuffer(block.residuals)) for block in blocks) for *_, blocks in full_fits}
+    labels_seen = {sum(len(np.frombuffer(block.labels)) for block in blocks) for *_, blocks in full_fits}
     assert labels_seen == {split.train_rows}
 
 
