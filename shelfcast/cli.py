@@ -1,4 +1,4 @@
-"""The command line: run a job or a stage of the chain, or print a report on published tables."""
+"""The command line: run a job or a stage of the chain, refresh published tables, or print a report on them."""
 
 from __future__ import annotations
 
@@ -12,6 +12,7 @@ from typing import Any
 from shelfcast.defaults import SHELF_CAPACITY
 from shelfcast.jobs import JOBS
 from shelfcast.plans import replenishment, reports
+from shelfcast.plans.forecasting import Method
 from shelfcast.session import build_session
 from shelfcast.sources import stages
 from shelfcast.sources.published import Outputs
@@ -21,6 +22,7 @@ PAGES = {
     "forecasts": reports.forecasts_page,
     "allocation": reports.allocation_page,
     "scorecard": reports.scorecard_page,
+    "lineage": reports.lineage_page,
 }
 REMAINING = "remaining"
 CELL_WIDTH = 40
@@ -64,6 +66,12 @@ def _parser() -> argparse.ArgumentParser:
     stage.add_argument("--shelf-capacity", type=int, default=SHELF_CAPACITY, help="units that a store can receive")
     stage.set_defaults(command=_run_stage)
 
+    refresh = commands.add_parser("refresh", parents=[session], help="redo what is out of date, as it was made")
+    refresh.add_argument("--output", required=True, help="folder of published tables")
+    refresh.add_argument("--method", choices=[method.value for method in Method], help="forecast this way from now on")
+    refresh.add_argument("--shelf-capacity", type=int, help="units that a store can receive from now on")
+    refresh.set_defaults(command=_refresh)
+
     report = commands.add_parser("report", parents=[session, printing], help="print a report")
     report.add_argument("page", choices=PAGES)
     report.add_argument("--output", required=True, help="folder of published tables")
@@ -116,6 +124,12 @@ def _run_stage(arguments: argparse.Namespace) -> None:
         print(f"{stage}: {stages.status(outputs.snapshot(), stage)}")
 
 
+def _refresh(arguments: argparse.Namespace) -> None:
+    outputs = Outputs(build_session(arguments.master), arguments.output)
+    redone = replenishment.refresh(outputs, arguments.method, arguments.shelf_capacity)
+    print(f"redone: {', '.join(redone) or 'nothing'}")
+
+
 def _print_report(arguments: argparse.Namespace) -> None:
     published = Outputs(build_session(arguments.master), arguments.output).snapshot()
     for title, section in PAGES[arguments.page](published).items():

@@ -24,6 +24,7 @@ ROLLING_WIDTH = 7
 # Shares of the examples, oldest first, at which the train set and the validation set end.
 SPLIT_POINTS = (0.70, 0.85)
 RIDGE_PENALTY = 1.0
+MODEL_SEED = 42
 HORIZON_DAYS = 7
 
 # Units that one store can receive, over all products.

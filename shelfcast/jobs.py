@@ -18,11 +18,16 @@ from shelfcast.plans import (
     quality,
     replenishment,
     reports,
+    serving,
+    warehouse,
 )
 from shelfcast.streaming import allocation as live_allocation
 from shelfcast.streaming import forecasts, retraining, sales
 
-BATCH_MODULES = (loading, quality, features, forecasting, accuracy, demand, allocation, drafts, replenishment, reports)
+BATCH_MODULES = (
+    *(loading, quality, features, forecasting, serving, accuracy, demand),
+    *(allocation, drafts, replenishment, reports, warehouse),
+)
 STREAM_MODULES = (sales, forecasts, live_allocation, retraining)
 
 JOBS: dict[str, Callable[..., DataFrame]] = {

@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from functools import reduce
+from operator import and_
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.numbers import bit_range, count_in_bit_range, total
 from shelfcast.sources.tables import Table
 
+_NULL_FOUND = "a required column is null"
+
 
 class ConstraintError(ValueError):
     """Rows break a rule that has to hold before they are published."""
@@ -28,6 +34,35 @@ def require_constraints(tables: Mapping[Table, DataFrame]) -> None:
         raise ConstraintError("; ".join(f"{r.table_name}.{r.column_name}: {r.violations} x {r.rule}" for r in broken))
 
 
+@contextmanager
+def enforced(tables: Mapping[Table, DataFrame]) -> Iterator[dict[Table, DataFrame]]:
+    """The same tables for writing in the block, such that no row that breaks a rule is ever written.
+
+    Keys are checked first, by a scan that reads nothing else. Each row's required columns are asserted on its way into
+    the write, which costs no scan. Only if either fails are all rules counted, to raise ``ConstraintError``.
+    """
+    if not repeated_keys(tables).isEmpty():
+        require_constraints(tables)
+    try:
+        yield {table: _asserted(table, rows) for table, rows in tables.items()}
+    except (PySparkException, Py4JJavaError) as error:
+        if _NULL_FOUND in str(error):
+            require_constraints(tables)
+        raise
+
+
+def repeated_keys(tables: Mapping[Table, DataFrame]) -> DataFrame:
+    """A row for each table and range of 64 keys in which some key is repeated."""
+    keys = (rows.select(F.lit(table.name), table.primary_key) for table, rows in tables.items())
+    ranges = reduce(DataFrame.union, keys).toDF("table_name", "key").groupBy("table_name", bit_range(F.col("key")))
+    return ranges.agg((F.count("key") - count_in_bit_range(F.col("key"))).alias("repeats")).where(F.col("repeats") > 0)
+
+
+def _asserted(table: Table, rows: DataFrame) -> DataFrame:
+    is_complete = reduce(and_, map(F.isnotnull, table.required))
+    return rows.where(F.isnull(F.assert_true(is_complete, f"{table.name}: {_NULL_FOUND}")))
+
+
 def _violations(table: Table, rows: DataFrame) -> DataFrame:
     def rule(column: str, name: str, violations: Column) -> Column:
         return F.struct(F.lit(column).alias("column_name"), F.lit(name).alias("rule"), violations.alias("violations"))

@@ -37,11 +37,6 @@ def one_per_day(entries: DataFrame) -> DataFrame:
     return SALES_ENTRIES.conform(days.select("id", *SERIES_DAY, "winner.*", "loaded.*"))
 
 
-def with_every_id(sales: DataFrame) -> DataFrame:
-    """Give the merged days that never had an id a negative one, made from their key."""
-    return sales.withColumn("id", F.coalesce("id", F.xxhash64(*SERIES_DAY).bitwiseOR(-(1 << 63))))
-
-
 def merge_outcome() -> Column:
     """What merging did to a day, compared with the loaded history."""
     differs = (F.col("units_sold") != F.col("loaded_units")) | (F.col("promo") != F.col("loaded_promo"))

@@ -19,7 +19,7 @@ from shelfcast.operators.catalogue import only_known, with_names
 from shelfcast.operators.features import WARM_UP_ROWS, latest_rows
 from shelfcast.operators.joins import grid
 from shelfcast.operators.selection import predict
-from shelfcast.operators.series import by_day, last_days
+from shelfcast.operators.series import by_day, last_days, latest_per_day
 from shelfcast.sources.scratch import pin
 
 FORECAST_KEY = (*SERIES, "forecast_date")
@@ -116,8 +116,12 @@ def forecast(
     )
 
 
-def repeat_last_week(sales: DataFrame, stores: DataFrame, products: DataFrame) -> DataFrame:
-    """The plainest forecast: the last seven days of the listed stores and products, a week later."""
-    repeated = last_days(sales, 7).groupBy(*SERIES, F.date_add("sale_date", 7).alias("forecast_date"))
+def repeat_last_week(sales: DataFrame, stores: DataFrame, products: DataFrame, corrected: bool = False) -> DataFrame:
+    """The plainest forecast: the last seven days of the listed stores and products, a week later.
+
+    The entries of one day add up, unless the latest is taken to have ``corrected`` the others.
+    """
+    week = latest_per_day(last_days(sales, 7)) if corrected else last_days(sales, 7)
+    repeated = week.groupBy(*SERIES, F.date_add("sale_date", 7).alias("forecast_date"))
     known = only_known(repeated.agg(F.sum(LABEL).alias("predicted_units")), stores, products)
     return with_names(known, stores, products)

@@ -1,12 +1,13 @@
 """Jobs that divide warehouse stock among stores.
 
-Unless a job says otherwise, demand is the planners' forecast, summed per store and product.
+Unless a job says otherwise, demand is the planners' forecast, summed per store and product. A job with an
+``output`` takes the forecasts, stores and stock that are stored there, and only what is not from its ``source``.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,11 +21,12 @@ from shelfcast.operators.joins import with_figures
 from shelfcast.operators.optimiser import optimise
 from shelfcast.operators.ordering import first_rows
 from shelfcast.plans.common import read_catalogue, read_named_pairs, read_pairs
+from shelfcast.plans.stored import Inputs
 from shelfcast.sources import stages, tables
 from shelfcast.sources.inputs import read
 from shelfcast.sources.published import Outputs, Publication
 from shelfcast.sources.scratch import pin
-from shelfcast.sources.tables import ALLOCATIONS, PLANNER_FORECASTS, SUMMARY
+from shelfcast.sources.tables import ALLOCATIONS, FORECASTS, PLANNER_FORECASTS, SALES, SUMMARY
 
 log = logging.getLogger(__name__)
 
@@ -32,33 +34,56 @@ log = logging.getLogger(__name__)
 QUICK_TOLERANCE = 0.02
 
 
-def publish_allocation(
-    publication: Publication, pairs: DataFrame, stores: DataFrame, products: DataFrame, shelf_capacity: int
-) -> DataFrame:
+def forecast_pairs(inputs: Inputs) -> DataFrame:
+    """The demand of the stored forecasts, linked by id because names need not be unique, or else of the planners'."""
+    stores, products = inputs.stores(), inputs.products()
+    if not inputs.published.has(FORECASTS):
+        demand = allocation.demand_by_name(inputs.from_source(PLANNER_FORECASTS), stores, products)
+        return allocation.as_pairs(demand, products)
+    forecasts = inputs.stored(FORECASTS)
+    if forecasts.dropna(subset=SERIES).isEmpty() and not forecasts.isEmpty():
+        raise RuntimeError(f"none of the forecasts in {inputs.published.root} is linked to a store and a product")
+    demand = catalogue.only_known(allocation.demand_by_id(forecasts, "predicted_units"), stores, products)
+    return allocation.as_pairs(demand, products)
+
+
+def publish_allocation(publication: Publication, inputs: Inputs, pairs: DataFrame, shelf_capacity: int) -> DataFrame:
     """Replace the allocations and their summary, whose ``status`` says whether the plan is proven optimal."""
     result = allocation.allocate(pairs, shelf_capacity)
-    allocations = publication.replace(ALLOCATIONS, catalogue.with_names(result.pairs, stores, products))
-    log.info("allocation: %s", publication.replace(SUMMARY, result.summary).first().asDict())
-    stages.finish(publication, stages.ALLOCATE)
-    return allocations
+    named = catalogue.with_names(result.pairs, inputs.stores(), inputs.products())
+    _publish(publication, inputs, {ALLOCATIONS: named, SUMMARY: result.summary}, shelf_capacity)
+    log.info("allocation: %s", publication.read(SUMMARY).first().asDict())
+    return publication.read(ALLOCATIONS)
+
+
+def _publish(publication: Publication, inputs: Inputs, results: Mapping, shelf_capacity: int) -> None:
+    """Wherever a plan's demand came from, newer sales or a newer forecast supersede it."""
+    for table in (SALES, FORECASTS):
+        inputs.depend_on(table.name)
+    stages.publish_results(publication, results, inputs.versions, shelf_capacity=shelf_capacity)
 
 
 def allocate_stock(
     spark: SparkSession, source: str, output: str | None = None, shelf_capacity: int = SHELF_CAPACITY
 ) -> DataFrame:
-    """The whole allocation job: meet the most forecast demand, and publish that plan beside the even split."""
-    stores, products = read_catalogue(spark, source)
+    """The whole allocation job: meet the most forecast demand, and publish that plan beside the even split.
+
+    A plan for stored forecasts that are out of date is published as stale.
+    """
     with Outputs(spark, output).publish() as publication:
-        _set_aside(publication, read(spark, source, PLANNER_FORECASTS), stores, products)
-        allocations = publish_allocation(publication, read_pairs(spark, source), stores, products, shelf_capacity)
+        inputs = Inputs(publication, source)
+        if not publication.has(FORECASTS):
+            _set_aside(publication, inputs.from_source(PLANNER_FORECASTS), inputs.stores(), inputs.products())
+        allocations = publish_allocation(publication, inputs, forecast_pairs(inputs), shelf_capacity)
     return with_figures(allocations, publication.read(SUMMARY).select("optimal_fulfilled", "naive_fulfilled"))
 
 
 def weekly_demand(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Turn daily forecasts held by name into demand per store and product id, with each product's stock."""
-    stores, products = read_catalogue(spark, source)
     forecasts = read(spark, source, PLANNER_FORECASTS)
     with Outputs(spark, output).publish() as publication:
+        inputs = Inputs(publication, source)
+        stores, products = inputs.stores(), inputs.products()
         _set_aside(publication, forecasts, stores, products)
     return catalogue.with_warehouse_stock(allocation.demand_by_name(forecasts, stores, products), products)
 
@@ -143,11 +168,13 @@ def allocation_gain(
 ) -> DataFrame:
     """Publish the summary, and report how many more units the best plan fulfils than the even split.
 
-    Published allocations are not the plan behind this summary, so they are marked as stale.
+    Published allocations are not the plan behind this summary, so they go stale.
     """
     with Outputs(spark, output).publish() as publication:
-        summary = stages.replace_alone(publication, SUMMARY, fulfilment_summary(spark, source, shelf_capacity))
-    return allocation.with_gain(summary.drop("upper_bound", "status"))
+        inputs = Inputs(publication, source)
+        summary = allocation.allocate(forecast_pairs(inputs), shelf_capacity).summary
+        _publish(publication, inputs, {SUMMARY: summary}, shelf_capacity)
+    return allocation.with_gain(publication.read(SUMMARY).drop("upper_bound", "status"))
 
 
 def allocation_bottlenecks(spark: SparkSession, source: str, shelf_capacity: int = SHELF_CAPACITY) -> DataFrame:

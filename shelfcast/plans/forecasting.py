@@ -1,13 +1,15 @@
 """Jobs that fit demand models and forecast with them.
 
 Unless a job says otherwise, its models learn from the oldest 70% of the examples, are compared on the
-next 15% and tested on the rest.
+next 15% and tested on the rest. A job with an ``output`` reads the tables that are stored there, and
+only those that are not from its ``source``.
 """
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Mapping
+from enum import Enum
 
 from pyspark.ml import Estimator
 from pyspark.sql import DataFrame, SparkSession
@@ -32,46 +34,72 @@ from shelfcast.operators.selection import (
     with_predictions,
 )
 from shelfcast.operators.splitting import split_by_time
-from shelfcast.plans.common import read_catalogue, read_examples, read_series_state, read_split
+from shelfcast.plans.common import read_examples, read_split
+from shelfcast.plans.stored import Inputs
 from shelfcast.sources import stages
 from shelfcast.sources.inputs import local_frame, read
 from shelfcast.sources.models import load_model, save_model
 from shelfcast.sources.published import Outputs, Publication
-from shelfcast.sources.scratch import pin
+from shelfcast.sources.scratch import pin, temporary
 from shelfcast.sources.tables import DAILY_SALES, FORECASTS, LEADERBOARD, METRICS, PRODUCTS
 
 log = logging.getLogger(__name__)
 
 LINEAR_MODEL = "ridge_linear"
+SERVING_MODEL = "serving"
 
 
-def publish_forecast(publication: Publication, forecasts: DataFrame) -> DataFrame:
-    """Replace the forecasts. The errors of the model behind the previous ones no longer apply."""
+class Method(str, Enum):
+    """The ways to forecast from nothing but stored tables. A forecast records its own, so that it can be redone."""
+
+    LEARNED = "learned"
+    SAVED_MODEL = "saved_model"
+    SEASONAL = "seasonal"
+    FLAT = "flat"
+    SUMMED_WEEK = "summed_week"
+    CORRECTED_WEEK = "corrected_week"
+
+
+def publish_forecast(
+    publication: Publication,
+    inputs: Inputs,
+    forecasts: DataFrame,
+    metrics: DataFrame | None = None,
+    method: Method | None = None,
+) -> DataFrame:
+    """Replace the forecasts, made from ``inputs``. The errors of the model behind the previous ones no longer apply."""
     publication.withdraw(METRICS, LEADERBOARD)
-    stages.finish(publication, stages.FORECAST)
-    return publication.replace(FORECASTS, forecasts)
+    results = {FORECASTS: forecasts} if metrics is None else {FORECASTS: forecasts, METRICS: metrics}
+    stages.publish_results(publication, results, inputs.versions, method=method)
+    return publication.read(FORECASTS)
 
 
-def publish_champion_forecast(
-    publication: Publication, sales: DataFrame, stores: DataFrame, products: DataFrame, candidates: Candidates | None
+def make_forecast(
+    publication: Publication, method: Method, source: str | None = None, candidates: Candidates | None = None
 ) -> DataFrame:
-    """Choose a model, and publish its forecast, its test errors and how all candidates compared."""
-    split = split_by_time(features.examples(sales))
-    selection = select_model(split, candidates)
-    log.info("validation MAE: %s; same day last week: %s", selection.validation_maes, selection.naive_mae)
-    state = horizon.state_of_examples(split.examples)
-    forecasts = publish_forecast(publication, horizon.forecast(selection.model, state, stores, products))
-    publication.replace(LEADERBOARD, selection.leaderboard())
-    publication.replace(METRICS, selection.test_metrics())
-    return forecasts
-
-
-def publish_planner_forecast(
-    publication: Publication, planned: DataFrame, sales: DataFrame, stores: DataFrame, products: DataFrame
-) -> None:
-    """Publish the planners' complete and certainly named rows, with their errors on the days that have sales."""
-    usable = pin(accuracy.scorable_forecasts(planned, stores, products))
-    publish_forecast(publication, usable.withColumnRenamed("sale_date", "forecast_date"))
+    """Forecast the coming week by ``method``. A learned one comes with its test errors and its leaderboard."""
+    inputs = Inputs(publication, source)
+    sales, names = inputs.sales(), inputs.names()
+    if method is Method.LEARNED:
+        split = split_by_time(features.examples(sales))
+        selection = select_model(split, candidates)
+        log.info("validation MAE: %s; same day last week: %s", selection.validation_maes, selection.naive_mae)
+        week = horizon.forecast(selection.model, horizon.state_of_examples(split.examples), *names)
+        forecasts = publish_forecast(publication, inputs, week, selection.test_metrics(), method)
+        publication.replace(LEADERBOARD, selection.leaderboard())
+        return forecasts
+    if method in (Method.SUMMED_WEEK, Method.CORRECTED_WEEK):
+        week = horizon.repeat_last_week(sales, *names, corrected=method is Method.CORRECTED_WEEK)
+    else:
+        fixed = {Method.SEASONAL: same_day_last_week(), Method.FLAT: RidgeModel(["rolling_7"], [0.0, 1.0])}
+        week = horizon.forecast(fixed.get(method) or inputs.model(SERVING_MODEL), horizon.series_state(sales), *names)
+    return publish_forecast(publication, inputs, week, method=method)
+
+
+def publish_planner_forecast(publication: Publication, planned: DataFrame) -> None:
+    """Publish the planners' complete and certainly named rows, with their errors on the days that have stored sales."""
+    inputs = Inputs(publication)
+    sales, usable = inputs.sales(), pin(accuracy.scorable_forecasts(planned, *inputs.names()))
     error = residual("predicted_units")
     metrics = accuracy.with_actuals(usable, sales).agg(
         F.lit("planners").alias("champion"),
@@ -80,32 +108,29 @@ def publish_planner_forecast(
         F.bround(rmse(error), 2).alias("rmse"),
         F.lit(None).alias("naive_mae"),
     )
-    publication.replace(METRICS, metrics)
+    publish_forecast(publication, inputs, usable.withColumnRenamed("sale_date", "forecast_date"), metrics)
 
 
 def forecast_next_week(
     spark: SparkSession, source: str, output: str | None = None, candidates: Candidates | None = None
 ) -> DataFrame:
     """The whole forecast job: from the history to a chosen model, its test errors and a published week."""
-    sales = read(spark, source, DAILY_SALES)
-    with Outputs(spark, output).publish() as publication:
-        return publish_champion_forecast(publication, sales, *read_catalogue(spark, source), candidates)
+    return _forecast_alone(Outputs(spark, output), Method.LEARNED, source, candidates)
 
 
 def seasonal_naive_forecast(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Publish a forecast that needs no fitting: each day repeats the same weekday of the week before."""
-    return _publish_fixed_model(spark, source, output, same_day_last_week())
+    return _forecast_alone(Outputs(spark, output), Method.SEASONAL, source)
 
 
 def publish_forecasts(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Publish a flat forecast that needs no fitting: every day sells the series' recent level."""
-    return _publish_fixed_model(spark, source, output, RidgeModel(["rolling_7"], [0.0, 1.0]))
+    return _forecast_alone(Outputs(spark, output), Method.FLAT, source)
 
 
-def _publish_fixed_model(spark: SparkSession, source: str, output: str | None, model: RidgeModel) -> DataFrame:
-    forecasts = horizon.forecast(model, read_series_state(spark, source), *read_catalogue(spark, source))
-    with Outputs(spark, output).publish() as publication:
-        return publish_forecast(publication, forecasts)
+def _forecast_alone(outputs: Outputs, method: Method, source: str, candidates: Candidates | None = None) -> DataFrame:
+    with temporary(outputs.spark), outputs.publish() as publication:
+        return make_forecast(publication, method, source, candidates)
 
 
 def round_units(spark: SparkSession, source: str) -> DataFrame:
@@ -161,12 +186,14 @@ def holdout_metrics(
 ) -> DataFrame:
     """Score the chosen model once on the untouched test period, and publish its errors.
 
-    Published forecasts did not come from this fit, so they are marked as stale.
+    Published forecasts did not come from this fit, so they go stale.
     """
-    selection = select_model(read_split(spark, source), candidates)
-    with Outputs(spark, output).publish() as publication:
+    with Outputs(spark, output).publish() as publication, temporary(spark):
+        inputs = Inputs(publication, source)
+        selection = select_model(split_by_time(features.examples(inputs.sales())), candidates)
         publication.replace(LEADERBOARD, selection.leaderboard())
-        return stages.replace_alone(publication, METRICS, selection.test_metrics())
+        stages.publish_results(publication, {METRICS: selection.test_metrics()}, inputs.versions)
+    return publication.read(METRICS)
 
 
 def refit_champion(spark: SparkSession, source: str, candidates: Candidates | None = None) -> DataFrame:
@@ -187,9 +214,10 @@ def refit_champion(spark: SparkSession, source: str, candidates: Candidates | No
 
 def score_horizon(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Save a fitted linear model, load it again and predict all seven coming days at once."""
-    split = read_split(spark, source)
+    outputs = Outputs(spark, output)
+    split = split_by_time(features.examples(Inputs(outputs.snapshot(), source).sales()))
     if model := fit_one(Ridge(), split.train):
-        with Outputs(spark, output).publish() as publication:
+        with outputs.publish() as publication:
             save_model(publication, LINEAR_MODEL, model)
         model = load_model(publication, LINEAR_MODEL)
     scored = predict(model, horizon.future_inputs(horizon.state_of_examples(split.examples)))

@@ -10,23 +10,12 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 
-from shelfcast.operators.entries import HISTORY, as_entries, one_per_day, with_every_id
-from shelfcast.sources import stages
+from shelfcast.operators.entries import HISTORY, as_entries, one_per_day
 from shelfcast.sources.inputs import read
-from shelfcast.sources.published import Publication, Snapshot, parts_of
+from shelfcast.sources.published import Publication, parts_of
 from shelfcast.sources.tables import DAILY_SALES, SALES, SALES_ENTRIES
 
-_IS_LOADED, _IS_MERGED, _REVISION = ("sales_loaded", "sales_merged", "sales_revision")
-
-
-def stored_sales(published: Snapshot) -> DataFrame:
-    """The history as later stages take it."""
-    return with_every_id(published.read(SALES))
-
-
-def revision(published: Snapshot) -> int:
-    """A number that grows whenever the history changes."""
-    return published.notes.get(_REVISION, 0)
+_IS_LOADED, _IS_MERGED = ("sales_loaded", "sales_merged")
 
 
 def take_history(publication: Publication, source: str) -> DataFrame:
@@ -40,7 +29,6 @@ def take_history(publication: Publication, source: str) -> DataFrame:
 def replace_sales(publication: Publication, entries: DataFrame) -> None:
     publication.replace(SALES_ENTRIES, entries)
     publication.notes |= {_IS_LOADED: True, _IS_MERGED: False}
-    _record_change(publication)
 
 
 def add_sales(publication: Publication, *entries: DataFrame) -> None:
@@ -49,7 +37,6 @@ def add_sales(publication: Publication, *entries: DataFrame) -> None:
         merge_sales(publication, *entries)
     elif not (added := reduce(DataFrame.union, entries)).isEmpty():
         publication.append(SALES_ENTRIES, added)
-        _record_change(publication)
 
 
 def merge_sales(publication: Publication, *entries: DataFrame) -> None:
@@ -60,9 +47,3 @@ def merge_sales(publication: Publication, *entries: DataFrame) -> None:
         publication.notes[_IS_MERGED] = True
     if days:
         publication.rewrite(SALES_ENTRIES, days, lambda stored: one_per_day(stored.union(merged)))
-        _record_change(publication)
-
-
-def _record_change(publication: Publication) -> None:
-    publication.notes[_REVISION] = revision(publication) + 1
-    stages.outdate_after(publication, stages.LOAD)

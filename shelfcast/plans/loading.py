@@ -2,46 +2,77 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.defaults import SERIES, SERIES_DAY, SERIES_ORDER
 from shelfcast.operators import archives, catalogue, features, tills, uploads
-from shelfcast.operators.constraints import require_constraints
+from shelfcast.operators.constraints import enforced
 from shelfcast.operators.entries import ARCHIVE, HISTORY, UPLOAD, as_entries, merge_outcome
 from shelfcast.operators.joins import overall
 from shelfcast.operators.ordering import number_rows
 from shelfcast.operators.reports import load_check
 from shelfcast.operators.series import by_day
 from shelfcast.operators.sizes import shuffle_partitions
+from shelfcast.plans.cataloguing import enter_catalog, sync_catalog
 from shelfcast.plans.common import read_catalogue
 from shelfcast.plans.history import add_sales, merge_sales, replace_sales, take_history
-from shelfcast.sources import csv_files, stages, tables
+from shelfcast.sources import csv_files, provenance, stages, tables
 from shelfcast.sources.inputs import read
 from shelfcast.sources.published import Outputs, Publication
 from shelfcast.sources.scratch import pin
-from shelfcast.sources.tables import DAILY_SALES, PRODUCTS, SALES, SALES_ENTRIES, SALES_UPLOADS, STORES
+from shelfcast.sources.tables import DAILY_SALES, PRODUCTS, SALES, SALES_ENTRIES, SALES_UPLOADS, STORES, Table
 
 _CSV_LINE = ["file_name", "line_no"]
+# What has been applied to each table. A load replaces the table, and so ends its ledger.
+_LEDGERS = {
+    STORES: tables.APPLIED_STORE_UPDATES,
+    PRODUCTS: tables.APPLIED_PRODUCT_UPDATES,
+    SALES: tables.LOADED_UPLOADS,
+}
 
 
 def load(
     publication: Publication, stores: DataFrame, products: DataFrame, sales: DataFrame, origin: str = HISTORY
 ) -> None:
     """Check the three tables that everything else is computed from, and replace the stored ones."""
-    require_constraints({STORES: stores, PRODUCTS: products, SALES: sales})
-    publication.replace(STORES, stores)
-    publication.replace(PRODUCTS, products)
-    replace_sales(publication, as_entries(sales, origin))
-    # These describe the tables that have just been replaced.
-    publication.withdraw(tables.LOADED_UPLOADS, tables.APPLIED_STORE_UPDATES, tables.APPLIED_PRODUCT_UPDATES)
-    stages.finish(publication, stages.LOAD)
+    _store(publication, {STORES: stores, PRODUCTS: products, SALES: sales}, origin)
 
 
-def create_tables(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Load the stores, the products and the sales history, and report the size and ids of each as stored."""
-    with Outputs(spark, output).publish() as publication:
+def load_missing(outputs: Outputs, source: str) -> None:
+    """Load those of the three tables that are not stored yet, and leave the others as they are."""
+    missing = [table for table in stages.LOADED if not outputs.snapshot().has(table)]
+    if sent := {table: read(outputs.spark, source, DAILY_SALES if table == SALES else table) for table in missing}:
+        with outputs.publish() as publication:
+            _store(publication, sent, HISTORY)
+
+
+def _store(publication: Publication, sent: Mapping[Table, DataFrame], origin: str) -> None:
+    with enforced(sent) as checked:
+        for table, rows in checked.items():
+            if table == SALES:
+                replace_sales(publication, as_entries(rows, origin))
+            else:
+                publication.replace(table, rows)
+            publication.withdraw(_LEDGERS[table])
+
+
+def create_tables(
+    spark: SparkSession, source: str, output: str | None = None, database: str | None = None, buckets: int | None = None
+) -> DataFrame:
+    """Load the stores, the products and the sales history, and report the size and ids of each as stored.
+
+    With a ``database`` they also become catalog tables, the sales in so many ``buckets`` by series.
+    """
+    outputs = Outputs(spark, output)
+    with outputs.publish() as publication:
         load(publication, *read_catalogue(spark, source), read(spark, source, DAILY_SALES))
+    if database:
+        enter_catalog(outputs, database, buckets)
+    else:
+        sync_catalog(outputs)
     stores, products, sales = (
         publication.read(table).agg(
             F.lit(table.name).alias("table_name"),
@@ -158,10 +189,10 @@ def merge_store_updates(spark: SparkSession, source: str, output: str | None = N
     with Outputs(spark, output).publish() as publication:
         stores = publication.read(STORES) if publication.has(STORES) else listed
         unseen = updates.dropna(subset="name").join(publication.read(ledger), "update_id", "anti")
-        publication.append(ledger, catalogue.with_new_ids(unseen, stores, "store"))
-        publication.replace(STORES, catalogue.apply_store_updates(stores, publication.read(ledger)))
+        applied = publication.append(ledger, catalogue.with_new_ids(unseen, stores, "store"))
+        if not (publication.has(STORES) and applied.isEmpty()):
+            publication.replace(STORES, catalogue.apply_store_updates(stores, publication.read(ledger)))
         publication.upsert(tables.REFUSED_STORE_UPDATES, updates.where(F.isnull("name")), ["update_id"])
-        stages.outdate_after(publication, stages.LOAD)
     return catalogue.store_changes(listed, publication.read(STORES))
 
 
@@ -175,7 +206,8 @@ def update_products(outputs: Outputs, listed: DataFrame, updates: DataFrame) ->
     """Apply ``updates`` to the stored products, which start as ``listed``, and put the allocation out of date.
 
     An update with a ``product_id`` sets that product's stock, and one without announces a new product. Incomplete
-    ones are quarantined. As with stores, a ledger makes retries and late old updates harmless.
+    ones are quarantined. As with stores, a ledger makes retries and late old updates harmless. The forecast stays
+    current, unless a new product takes an id that the stored sales already have.
     """
     ledger = tables.APPLIED_PRODUCT_UPDATES
     with outputs.publish() as publication:
@@ -184,13 +216,25 @@ def update_products(outputs: Outputs, listed: DataFrame, updates: DataFrame) ->
         judged = pin(catalogue.with_update_faults(unseen, products))
         is_valid = F.col("reasons") == ""
         applied = publication.append(ledger, catalogue.with_new_ids(judged.where(is_valid), products, "product"))
-        publication.replace(PRODUCTS, catalogue.apply_product_updates(products, publication.read(ledger)))
         publication.upsert(tables.REFUSED_PRODUCT_UPDATES, judged.where(~is_valid), ["update_id"])
-        if not applied.isEmpty():
-            stages.outdate_after(publication, stages.FORECAST)
+        updated = catalogue.apply_product_updates(products, publication.read(ledger))
+        added = applied.join(catalogue.keyed(products, "product"), "product_id", "anti")
+        if not publication.has(PRODUCTS) or _may_have_sold(publication, added):
+            publication.replace(PRODUCTS, updated)
+        elif not applied.isEmpty():
+            provenance.restock(publication, updated)
     return catalogue.product_changes(listed, publication.read(PRODUCTS))
 
 
+def _may_have_sold(publication: Publication, added: DataFrame) -> bool:
+    """New products have consecutive ids above all others, so file statistics settle this without reading sales."""
+    first, last = added.agg(F.min("product_id"), F.max("product_id")).first()
+    if first is None:
+        return False
+    sold = publication.read(SALES).where(F.col("product_id").between(first, last))
+    return not (publication.has(SALES) and sold.isEmpty())
+
+
 def import_sales_csv(
     spark: SparkSession, source: str, output: str | None = None, pattern: str | None = None
 ) -> DataFrame:

@@ -12,10 +12,12 @@ from shelfcast.functions.numbers import mean_half_up, thousands_text, total, two
 from shelfcast.operators import catalogue, reports
 from shelfcast.operators.allocation import with_gain
 from shelfcast.operators.joins import with_figures
+from shelfcast.plans.cataloguing import enter_catalog, sync_catalog
 from shelfcast.plans.common import read_catalogue
 from shelfcast.plans.forecasting import publish_forecast
-from shelfcast.sources import stages, tables
-from shelfcast.sources.inputs import local_frame, read
+from shelfcast.plans.stored import Inputs
+from shelfcast.sources import provenance, stages, tables
+from shelfcast.sources.inputs import local_frame, read, read_stored
 from shelfcast.sources.published import Outputs, Snapshot
 from shelfcast.sources.tables import DAILY_SALES, FORECASTS, METRICS, PLANNER_FORECASTS
 
@@ -54,6 +56,14 @@ def scorecard_page(published: Snapshot) -> Page:
     return {"scorecard": scorecard(published)}
 
 
+def lineage_page(published: Snapshot) -> Page:
+    """Each published result with every table that it depends on, to show why it is current or stale."""
+    results = [table for together in stages.RESULTS.values() for table in together if published.has(table)]
+    rows = [(*link, stages.state_of(published, t)) for t in results for link in provenance.links(published, t.name)]
+    schema = "result STRING, depends_on STRING, role STRING, was_stored BOOLEAN, standing STRING, result_state STRING"
+    return {"lineage": local_frame(published.spark, rows, schema)}
+
+
 def scorecard(published: Snapshot) -> DataFrame:
     """One row with the published metrics and summary, and whether each is missing, current or stale."""
     states = [(stages.state_of(published, METRICS), stages.state_of(published, tables.SUMMARY))]
@@ -65,7 +75,7 @@ def scorecard(published: Snapshot) -> DataFrame:
 
 
 def _stale_results(published: Snapshot, stage: str) -> DataFrame:
-    stale = [(table.name,) for table in stages.RESULTS[stage] if stages.state_of(published, table) == stages.STALE]
+    stale = [(table.name,) for table in stages.RESULTS[stage] if stages.state_of(published, table) == provenance.STALE]
     return local_frame(published.spark, stale, "stale_table STRING")
 
 
@@ -83,12 +93,20 @@ def forecast_report(spark: SparkSession, source: str, output: str | None = None)
     return forecasts_page(_publish_planners(Outputs(spark, output), source))["forecasts"]
 
 
-def replace_results(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def replace_results(
+    spark: SparkSession, source: str, output: str | None = None, database: str | None = None
+) -> DataFrame:
     """Put the planners' forecasts in place of the published ones, with ids where the names are certain.
 
-    The allocate stage can then plan from them.
+    The allocate stage can then plan from them. Their catalog table is replaced too, in ``database`` if it is given.
     """
-    return _publish_planners(Outputs(spark, output), source).read(FORECASTS)
+    outputs = Outputs(spark, output)
+    _publish_planners(outputs, source)
+    if database:
+        enter_catalog(outputs, database)
+    else:
+        sync_catalog(outputs)
+    return read_stored(outputs.snapshot(), FORECASTS)
 
 
 def query_or_empty(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -109,20 +127,18 @@ def query_or_empty(spark: SparkSession, source: str, output: str | None = None)
 
 def _publish_planners(outputs: Outputs, source: str) -> Snapshot:
     """Names are linked to the loaded stores and products, or else to those of ``source`` if it has any."""
-    spark = outputs.spark
+    planned = read(outputs.spark, source, PLANNER_FORECASTS)
     with outputs.publish() as publication:
-        lists = (
-            publication.read(table) if publication.has(table) else read(spark, source, table, missing_ok=True)
-            for table in (tables.STORES, tables.PRODUCTS)
-        )
-        publish_forecast(publication, catalogue.with_ids(read(spark, source, PLANNER_FORECASTS), *lists))
+        inputs = Inputs(publication, source, missing_ok=True)
+        inputs.depend_on(tables.SALES.name)
+        publish_forecast(publication, inputs, catalogue.with_ids(planned, *inputs.names()))
     return publication
 
 
 def run_scorecard(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """The metrics and summary that are published in ``output``, or else in ``source``; no row until one is."""
     card = scorecard(Outputs(spark, output or source).snapshot())
-    return card.where((F.col("metrics_state") != stages.MISSING) | (F.col("summary_state") != stages.MISSING))
+    return card.where((F.col("metrics_state") != provenance.MISSING) | (F.col("summary_state") != provenance.MISSING))
 
 
 def sales_totals(spark: SparkSession, source: str) -> DataFrame:

@@ -1,4 +1,7 @@
-"""Reading the input tables. Each is ``<source>/<name>.parquet``, a file or a folder of files."""
+"""Reading the input tables. Each is ``<source>/<name>.parquet``, a file or a folder of files.
+
+An output folder can be a source too, so that any job can be run on the stored tables.
+"""
 
 from __future__ import annotations
 
@@ -7,11 +10,14 @@ from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from shelfcast.sources import files
-from shelfcast.sources.tables import Table
+from shelfcast.defaults import SERIES_DAY
+from shelfcast.sources import catalog, files
+from shelfcast.sources.published import Outputs, Snapshot
+from shelfcast.sources.tables import SALES, STORED_AS, Table
 
 # By default a stream silently skips a new file whose timestamp is a week older than the newest.
 ANY_FILE_AGE = "36500d"
@@ -23,11 +29,26 @@ def _path(source: str, table: Table) -> str:
 
 def read(spark: SparkSession, source: str, table: Table, missing_ok: bool = False) -> DataFrame:
     """An input table with its declared schema. With ``missing_ok``, one that is not there has no rows."""
-    if missing_ok and not files.exists(spark, _path(source, table)):
-        return table.empty(spark)
+    if not files.exists(spark, _path(source, table)):
+        if table in STORED_AS and (published := Outputs(spark, source).snapshot()).has(STORED_AS[table]):
+            return read_stored(published, STORED_AS[table]).select(*table.columns)
+        if missing_ok:
+            return table.empty(spark)
     return spark.read.schema(table.schema).parquet(_path(source, table))
 
 
+def read_stored(published: Snapshot, table: Table) -> DataFrame:
+    """A published table as jobs take it, from its bucketed copy while that is current.
+
+    Merged days of the sales that never had an id get a negative one, made from their key.
+    """
+    if catalog.has_current_copy(published, table):
+        return catalog.read_copy(published, table)
+    if table != SALES:
+        return published.read(table)
+    return published.read(SALES).withColumn("id", F.coalesce("id", F.xxhash64(*SERIES_DAY).bitwiseOR(-(1 << 63))))
+
+
 def read_stream(spark: SparkSession, source: str, table: Table, files_per_batch: int) -> DataFrame:
     """An input table as a stream of its files, oldest first."""
     path = _path(source, table)

@@ -7,15 +7,23 @@ from pyspark.ml import PipelineModel, Transformer
 from shelfcast.sources.published import Publication, Snapshot
 
 
+def stored_name(name: str) -> str:
+    return f"models/{name}"
+
+
 def save_model(publication: Publication, name: str, model: Transformer) -> None:
-    PipelineModel([model]).save(publication.replace_files(f"models/{name}"))
+    PipelineModel([model]).save(publication.replace_files(stored_name(name)))
+
+
+def withdraw_model(publication: Publication, name: str) -> None:
+    publication.folders.pop(stored_name(name), None)
 
 
 def has_model(snapshot: Snapshot, name: str) -> bool:
-    return bool(snapshot.paths(f"models/{name}"))
+    return bool(snapshot.paths(stored_name(name)))
 
 
 def load_model(snapshot: Snapshot, name: str) -> Transformer:
     if not has_model(snapshot, name):
         raise FileNotFoundError(f"no model {name} is published in {snapshot.root}")
-    return PipelineModel.load(snapshot.paths(f"models/{name}")[0]).stages[0]
+    return PipelineModel.load(snapshot.paths(stored_name(name))[0]).stages[0]

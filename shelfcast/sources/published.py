@@ -10,6 +10,7 @@ from __future__ import annotations
 import json
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from functools import reduce
 from typing import Any
 from uuid import uuid4
 
@@ -21,6 +22,8 @@ from shelfcast.sources.tables import Table
 
 _PART = "part"
 _WHOLE = ""
+# The most folders that a reader of a table with a key has to merge.
+MOST_LAYERS = 16
 
 
 class Snapshot:
@@ -54,6 +57,8 @@ class Snapshot:
         paths = self.paths(table.name, parts)
         if not paths:
             return table.empty(self.spark)
+        if table.key:
+            return self._newest_rows(table, paths)
         reader = self.spark.read.schema(table.schema)
         if table.part in table.columns:
             return reader.option("basePath", f"{self.root}/{table.name}").parquet(*paths).select(*table.columns)
@@ -63,6 +68,14 @@ class Snapshot:
         """Run ``sql``, in which ``{name}`` is one of ``tables`` and ``:name`` a parameter bound as a value."""
         return self.spark.sql(sql, args=parameters, **{table.name: self.read(table) for table in tables})
 
+    def _newest_rows(self, table: Table, paths: Sequence[str]) -> DataFrame:
+        layers = [self.spark.read.schema(table.schema).parquet(path) for path in paths]
+        if len(layers) == 1:
+            return layers[0]
+        numbered = (layer.withColumn("_layer", F.lit(number)) for number, layer in enumerate(layers))
+        newest = F.max_by(F.struct(*table.columns), "_layer").alias("_row")
+        return reduce(DataFrame.union, numbered).groupBy(*table.key).agg(newest).select("_row.*")
+
 
 class Publication(Snapshot):
     """Changes that are written but not published yet. Reads through it include them."""
@@ -98,6 +111,22 @@ class Publication(Snapshot):
         rows = table.conform(rows)
         self.rewrite(table, parts_of(table, rows), lambda old: old.join(rows, list(key), "anti").unionByName(rows))
 
+    def put(self, table: Table, rows: DataFrame) -> None:
+        """Write just ``rows``, one per key, as the newest layer of a table with a key.
+
+        Once there are too many layers, the newest are merged, down to the first that outweighs them together. A large
+        layer is therefore rewritten only after as many rows have been put on top of it.
+        """
+        sizes = self.notes.setdefault("layers", {}).setdefault(table.name, [])
+        sizes.append(self.append(table, rows).count())
+        if len(sizes) > MOST_LAYERS:
+            first = len(sizes) - 2
+            while first and sizes[first - 1] <= sum(sizes[first:]):
+                first -= 1
+            merged = self._newest_rows(table, self.paths(table.name)[first:])
+            del sizes[first:], self.folders[table.name][_WHOLE][first:]
+            self.put(table, merged)
+
     def withdraw(self, *tables: Table) -> None:
         """Make tables read as not published. Their files stay."""
         for table in tables:

@@ -1,62 +1,46 @@
-"""Which stages of the chain have finished. The record is published together with their tables."""
+"""The stages of the chain. Whether one has finished follows from the provenance of its results."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Mapping
+from typing import Any
 
 from pyspark.sql import DataFrame
 
+from shelfcast.sources import provenance
+from shelfcast.sources.provenance import CURRENT, MISSING, STALE
 from shelfcast.sources.published import Publication, Snapshot
-from shelfcast.sources.tables import ALLOCATIONS, FORECASTS, METRICS, SUMMARY, Table
+from shelfcast.sources.tables import ALLOCATIONS, FORECASTS, METRICS, PRODUCTS, SALES, STORES, SUMMARY, Table
 
 STAGES = LOAD, FORECAST, ALLOCATE = ("load", "forecast", "allocate")
 NOT_RUN, FINISHED, OUT_OF_DATE = ("not_run", "finished", "out_of_date")
 
-# The results of a stage belong together, and each is in one of three states.
-RESULTS = {LOAD: (), FORECAST: (FORECASTS, METRICS), ALLOCATE: (ALLOCATIONS, SUMMARY)}
-MISSING, CURRENT, STALE = ("missing", "current", "stale")
+LOADED = (STORES, PRODUCTS, SALES)
+# The results of a stage belong together. The first is the one that the next stage needs.
+RESULTS = {FORECAST: (FORECASTS, METRICS), ALLOCATE: (ALLOCATIONS, SUMMARY)}
 
 
 def status(snapshot: Snapshot, stage: str) -> str:
-    return snapshot.notes.get("stages", {}).get(stage, NOT_RUN)
+    if stage == LOAD:
+        return FINISHED if all(map(snapshot.has, LOADED)) else NOT_RUN
+    return {MISSING: NOT_RUN, CURRENT: FINISHED, STALE: OUT_OF_DATE}[state_of(snapshot, RESULTS[stage][0])]
 
 
 def state_of(snapshot: Snapshot, result: Table) -> str:
-    if not snapshot.has(result):
-        return MISSING
-    return STALE if snapshot.notes.get("stale", {}).get(result.name) else CURRENT
+    return provenance.state_of(snapshot, result.name)
 
 
-def finish(publication: Publication, stage: str) -> None:
-    """Record ``stage`` as finished, which puts the results of later stages out of date."""
-    outdate_after(publication, stage)
-    publication.notes.setdefault("stages", {})[stage] = FINISHED
-    _mark(publication, RESULTS[stage], stale=False)
-
-
-def outdate_after(publication: Publication, stage: str) -> None:
-    """Record that the tables of ``stage`` have changed. Later results stay readable until they are redone."""
-    for later in STAGES[STAGES.index(stage) + 1 :]:
-        _outdate(publication, later)
-
-
-def replace_alone(publication: Publication, result: Table, rows: DataFrame) -> DataFrame:
-    """Replace one of a stage's results. Its partner no longer belongs to it, so that becomes stale."""
-    _outdate(publication, next(stage for stage, results in RESULTS.items() if result in results))
-    _mark(publication, [result], stale=False)
-    return publication.replace(result, rows)
+def publish_results(
+    publication: Publication, results: Mapping[Table, DataFrame], inputs: Mapping[str, str | None], **settings: Any
+) -> None:
+    """Replace some or all results of one stage. Any other result of that stage no longer belongs with them."""
+    (together,) = (tables for tables in RESULTS.values() if results.keys() <= set(tables))
+    for table, rows in results.items():
+        publication.replace(table, rows)
+    for table in results:
+        provenance.record(publication, table.name, inputs, [partner.name for partner in together], **settings)
 
 
 def require_finished(snapshot: Snapshot, stage: str) -> None:
     if (found := status(snapshot, stage)) != FINISHED:
         raise RuntimeError(f"run the {stage} stage first: its status in {snapshot.root} is {found}")
-
-
-def _outdate(publication: Publication, stage: str) -> None:
-    if status(publication, stage) == FINISHED:
-        publication.notes["stages"][stage] = OUT_OF_DATE
-    _mark(publication, RESULTS[stage], stale=True)
-
-
-def _mark(publication: Publication, results: Iterable[Table], stale: bool) -> None:
-    publication.notes.setdefault("stale", {}).update({result.name: stale for result in results})

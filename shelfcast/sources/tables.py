@@ -14,7 +14,8 @@ class Table:
     ``primary_key`` and ``required`` are checked by ``operators.constraints``, since files enforce
     neither. ``part`` is a SQL expression with few values. A table that has one is stored in a folder
     per value, and a merge rewrites only the folders that it touches. Where it is a plain column,
-    filters on that column skip the other folders too.
+    filters on that column skip the other folders too. In a table with a ``key`` instead, an appended row
+    takes the place of the earlier one with the same key.
     """
 
     name: str
@@ -22,6 +23,7 @@ class Table:
     primary_key: str | None = None
     optional: tuple[str, ...] = ()
     part: str | None = None
+    key: tuple[str, ...] = ()
 
     @property
     def types(self) -> dict[str, str]:
@@ -47,7 +49,6 @@ class Table:
 BY_SALE_DAY = "sale_date"
 BY_SALE_WEEK = "trunc(sale_date, 'week')"
 BY_SALE_MONTH = "trunc(sale_date, 'month')"
-BY_STORE_HASH = "pmod(xxhash64(store_id), 16)"
 
 # Boosted trees as a row: the ends of each input's bins, and each tree's cuts and the values of its leaves.
 FOREST_COLUMNS = (
@@ -71,6 +72,7 @@ SALES_UPLOADS = Table(
     "upload_id",
     ("note",),
 )
+SHIFTED_UPLOADS = replace(SALES_UPLOADS, name="shifted_uploads")
 SALES_CSV_LINES = Table("sales_csv_lines", "file_name STRING, line_no BIGINT, line_text STRING")
 TILL_LINES = Table(
     "till_lines",
@@ -88,6 +90,7 @@ INPUTS = (
     PRODUCT_PRICES,
     DAILY_SALES,
     SALES_UPLOADS,
+    SHIFTED_UPLOADS,
     SALES_CSV_LINES,
     TILL_LINES,
     STORE_UPDATES,
@@ -145,6 +148,9 @@ PLAN_ALLOCATIONS = Table(
 )
 PLAN_SUMMARY = Table("plan_summary", "plan_name STRING, plan_fulfilled BIGINT, naive_fulfilled BIGINT")
 
+# The published table that takes the place of an input once it is stored.
+STORED_AS = {STORES: STORES, PRODUCTS: PRODUCTS, DAILY_SALES: SALES, PLANNER_FORECASTS: FORECASTS}
+
 # Tables that the streams keep current.
 SEEN_TILL_LINES = Table("seen_till_lines", "line_id BIGINT, sale_date DATE", part=BY_SALE_WEEK)
 TILL_TOTALS = Table(
@@ -156,15 +162,12 @@ STORE_DASHBOARD = Table(
     "store_dashboard",
     "store_id BIGINT, weekday STRING, sale_rows BIGINT, total_units BIGINT, "
     "first_date DATE, last_date DATE, avg_units DOUBLE",
-    part=BY_STORE_HASH,
-)
-SERIES_TAILS = Table(
-    "series_tails", f"id BIGINT, {_PAIR}, sale_date DATE, units_sold BIGINT, age INT", part=BY_STORE_HASH
+    key=("store_id", "weekday"),
 )
 RECENT_LEVELS = Table(
     "recent_levels",
     f"{_PAIR}, sale_rows BIGINT, last_date DATE, recent_level DOUBLE, next_lag_7 BIGINT, next_lag_14 BIGINT",
-    part=BY_STORE_HASH,
+    key=("store_id", "product_id"),
 )
 FORECAST_ACTUALS = replace(DAILY_SALES, name="forecast_actuals", part=BY_SALE_DAY)
 TRACKED_FORECASTS = Table("tracked_forecasts", f"{_PAIR}, sale_date DATE, predicted_units BIGINT", part=BY_SALE_DAY)
@@ -180,10 +183,9 @@ SCORING_INPUTS = Table(
 SCORED_UPLOADS = Table(
     "scored_uploads", "upload_id BIGINT, sale_date DATE, units_sold BIGINT, prediction DOUBLE", part=BY_SALE_DAY
 )
-WATCHED_TAILS = Table("watched_tails", f"{SALES_ENTRIES.schema}, age INT", part=BY_STORE_HASH)
-UNCHECKED_DAYS = Table("unchecked_days", f"{_PAIR}, sale_date DATE")
-MODEL_WATCH = Table(
-    "model_watch",
-    "check_no BIGINT, model_version BIGINT, model STRING, first_date DATE, last_date DATE, scored_rows BIGINT, "
-    "mae DOUBLE, naive_mae DOUBLE, expected_mae DOUBLE, action STRING, next_model STRING",
+WATCHED_SALES = replace(STAGED_UPLOADS, name="watched_sales", part=BY_SALE_WEEK)
+MODEL_CHECKS = Table(
+    "model_checks",
+    "week_start DATE, model_version INT, champion STRING, validation_mae DOUBLE, scored_rows BIGINT, "
+    "live_mae DOUBLE, naive_mae DOUBLE, retrained BOOLEAN",
 )

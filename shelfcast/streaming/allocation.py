@@ -11,7 +11,8 @@ from shelfcast.operators.joins import with_figures
 from shelfcast.operators.series import last_days
 from shelfcast.operators.uploads import latest_upload_per_day, valid_deliveries
 from shelfcast.plans.allocation import publish_allocation
-from shelfcast.plans.common import read_catalogue
+from shelfcast.plans.stored import Inputs
+from shelfcast.sources import provenance
 from shelfcast.sources.inputs import read_stream
 from shelfcast.sources.published import Outputs, Publication
 from shelfcast.sources.tables import ALLOCATIONS, LATEST_WEEK, SALES_UPLOADS, SUMMARY
@@ -28,16 +29,24 @@ def stream_reallocation(
     """Keep the best plan current as uploads arrive, taking the latest seven days of sales as demand.
 
     Those days only ever move forward, so older ones are not kept. They are published together with the
-    plan and its summary, and readers never see a plan that is half replaced.
+    plan and its summary, and readers never see a plan that is half replaced. The stores and the stock are the
+    stored ones if there are any, and a run plans again after they have changed even if no upload has come.
     """
-    stores, products = read_catalogue(spark, source)
 
     def update(publication: Publication, valid: DataFrame) -> None:
-        known = publication.read(LATEST_WEEK).unionByName(only_known(valid, stores, products))
-        week = publication.replace(LATEST_WEEK, latest_upload_per_day(last_days(known, HORIZON_DAYS)))
-        publish_allocation(publication, as_pairs(demand_by_id(week, LABEL), products), stores, products, shelf_capacity)
-
+        inputs = Inputs(publication, source)
+        stores, products = inputs.stores(), inputs.products()
+        known = only_known(publication.read(LATEST_WEEK).unionByName(valid), stores, products)
+        publication.replace(LATEST_WEEK, latest_upload_per_day(last_days(known, HORIZON_DAYS)))
+        pairs = as_pairs(demand_by_id(inputs.stored(LATEST_WEEK), LABEL), products)
+        publish_allocation(publication, inputs, pairs, shelf_capacity)
+
+    outputs = Outputs(spark, output)
     stream = valid_deliveries(read_stream(spark, source, SALES_UPLOADS, files_per_batch))
-    published = catch_up(stream, Outputs(spark, output), "reallocation", update)
+    published = catch_up(stream, outputs, "reallocation", update)
+    state = provenance.state_of(published, ALLOCATIONS.name, through_inputs=False)
+    if published.has(LATEST_WEEK) and state == provenance.STALE:
+        with outputs.publish() as published:
+            update(published, LATEST_WEEK.empty(spark))
     plan = published.read(ALLOCATIONS).select(*SERIES, "demand", "optimal_units")
     return with_figures(plan, published.read(SUMMARY).select("optimal_fulfilled"))

@@ -33,3 +33,10 @@ def test_stages_run_alone_and_are_reported(spark, source, output, capsys):
     main(["stage", "allocate", "--output", output, "--shelf-capacity", "77"])
     main(["report", "allocation", "--output", output])
     assert "|Quay|Tea|77|100|" in capsys.readouterr().out.replace(" ", "")
+
+    main(["stage", "load", "--source", tables, "--output", output])
+    main(["report", "lineage", "--output", output])
+    assert "|forecasts|sales|input|true|changed|stale|" in capsys.readouterr().out.replace(" ", "")
+    for redone in ("forecast, allocate", "nothing"):
+        main(["refresh", "--output", output])
+        assert capsys.readouterr().out == f"redone: {redone}\n"

@@ -1,16 +1,19 @@
 """What the loading jobs leave in their tables, also when they are run again."""
 
 import csv
+import re
 import sqlite3
 from contextlib import closing
 from pathlib import Path
 
 import pytest
 
+from shelfcast.operators import constraints
 from shelfcast.operators.constraints import ConstraintError
 from shelfcast.plans import loading
 from shelfcast.plans.replenishment import load_stage, run_stages
 from shelfcast.sources import stages, tables
+from shelfcast.sources.inputs import read
 from shelfcast.sources.published import Outputs
 from shelfcast.sources.sqlite import read_sqlite
 from tests.compare import tuples
@@ -38,6 +41,23 @@ def test_a_load_that_breaks_constraints_writes_nothing(spark, source, output):
     assert not Path(output).exists()
 
 
+def test_a_null_is_refused_by_the_write_itself_and_the_earlier_load_stays(spark, source, output, stored, monkeypatch):
+    count_violations, full_counts, outputs = constraints.count_violations, [], Outputs(spark, output)
+    monkeypatch.setattr(constraints, "count_violations", lambda sent: full_counts.append(1) or count_violations(sent))
+    load_stage(outputs, source(stores=[(1, "A")], daily_sales=ramp([1])))
+    assert not full_counts
+    with pytest.raises(ConstraintError, match="^sales.promo: 1 x not_null$") as refusal:
+        load_stage(outputs, source(stores=[(2, "B")], daily_sales=[*ramp([2]), (9, 1, 1, day(3), 5, None)]))
+    assert "sales: a required column is null" in str(refusal.value.__context__)
+    assert (stored(tables.STORES), stored(tables.SALES)) == ([(1, "A")], ramp([1]))
+
+
+def test_the_scan_before_a_load_reads_only_the_keys(spark, awkward, capsys):
+    sent = {table: read(spark, awkward, table) for table in (tables.STORES, tables.PRODUCTS, tables.DAILY_SALES)}
+    constraints.repeated_keys(sent).explain()
+    assert re.findall("ReadSchema: (.*)", capsys.readouterr().out) == ["struct<id:bigint>"] * 3
+
+
 def test_staged_and_quarantined_uploads_are_all_uploads(spark, awkward, output, stored):
     loading.quarantine_uploads(spark, awkward, output)
     sent = tuples(spark.read.parquet(f"{awkward}/sales_uploads.parquet").select("upload_id").distinct())

@@ -8,6 +8,7 @@ import pytest
 from shelfcast.operators.ridge import Ridge
 from shelfcast.plans import reports
 from shelfcast.plans.forecasting import forecast_next_week
+from shelfcast.sources import published
 from shelfcast.sources.inputs import local_frame
 from shelfcast.sources.published import Outputs
 from shelfcast.sources.tables import BY_SALE_MONTH, Table
@@ -26,11 +27,11 @@ def rows(spark):
 
 @pytest.fixture
 def outputs(spark, output, rows):
-    published = Outputs(spark, output)
-    with published.publish() as publication:
+    folder = Outputs(spark, output)
+    with folder.publish() as publication:
         publication.replace(NAMES, rows(NAMES, ("old",)))
         publication.replace(DAYS, rows(DAYS, (MAY, 1), (JUNE, 2)))
-    return published
+    return folder
 
 
 def test_a_failed_job_publishes_nothing(outputs, rows):
@@ -77,6 +78,18 @@ def test_a_day_is_one_file_and_a_filter_skips_the_other_days(spark, outputs, row
     assert tuples(july) == [(JULY, 3)] and "PartitionFilters: [isnotnull(sale_date" in capsys.readouterr().out
 
 
+def test_the_newest_row_of_a_key_counts_and_merging_layers_spares_the_large_one(outputs, rows, monkeypatch):
+    monkeypatch.setattr(published, "MOST_LAYERS", 3)
+    levels, expected, oldest = Table("levels", "id BIGINT, level BIGINT", key=("id",)), {}, set()
+    for batch in [dict.fromkeys(range(50), 0), *({step % 3: step, 60 + step: None} for step in range(1, 7))]:
+        with outputs.publish() as publication:
+            publication.put(levels, rows(levels, *batch.items()))
+        expected |= batch
+        oldest.add(publication.paths("levels")[0])
+        assert dict(outputs.read(levels).collect()) == expected and len(publication.paths("levels")) <= 3
+    assert len(oldest) == 1 and outputs.read(levels).count() == len(expected)
+
+
 def test_a_rewrite_cannot_reach_into_other_parts(outputs, rows):
     with pytest.raises(ValueError, match="other parts"), outputs.publish() as publication:
         publication.rewrite(DAYS, [str(MAY)], lambda _: rows(DAYS, (JUNE, 9)))

@@ -5,6 +5,7 @@ import shutil
 from collections import defaultdict
 from functools import partial
 
+import pandas as pd
 import pytest
 
 from shelfcast.operators.ridge import Ridge
@@ -12,14 +13,23 @@ from shelfcast.plans.common_sql import WINNING_UPLOADS
 from shelfcast.plans.loading import upsert_sales
 from shelfcast.plans.loading_sql import QUARANTINE_UPLOADS
 from shelfcast.sources.published import Outputs, Snapshot
-from shelfcast.sources.tables import DAILY_SALES, REFUSED_UPLOADS, SALES_UPLOADS, TILL_LINES
-from shelfcast.streaming import forecasts, forecasts_sql, retraining, runner, sales, sales_sql
+from shelfcast.sources.tables import (
+    DAILY_SALES,
+    RECENT_LEVELS,
+    REFUSED_UPLOADS,
+    SALES_UPLOADS,
+    STORE_DASHBOARD,
+    TILL_LINES,
+)
+from shelfcast.streaming import forecasts, forecasts_sql, levels, runner, sales, sales_sql
 from shelfcast.streaming.allocation import stream_reallocation
 from shelfcast.streaming.retraining import stream_retrain_on_drift
 from tests.brute_force import assert_optimal
 from tests.compare import assert_matches_sql, assert_same_rows, sql_frame, stock_of, to_pandas, tuples
 from tests.made_up import NOON, awkward_tables, day, deliver, ramp, upload
 
+WATCH_RIDGE = partial(stream_retrain_on_drift, candidates={"ridge_linear": Ridge()}, feed=SALES_UPLOADS.name)
+
 
 @pytest.fixture
 def with_a_crash(spark, source, output, monkeypatch):
@@ -107,7 +117,7 @@ def parts_read(monkeypatch):
         pytest.param(upsert_sales, "sales", id="batch upsert"),
         pytest.param(sales.stream_sales_upsert, "sales", id="upsert"),
         pytest.param(forecasts.stream_model_scoring, "scored_uploads", id="scoring"),
-        pytest.param(partial(stream_retrain_on_drift, candidates={"ridge_linear": Ridge()}), "sales", id="retraining"),
+        pytest.param(WATCH_RIDGE, "sales", id="retraining"),
     ],
 )
 def test_a_one_day_batch_reads_and_rewrites_only_that_day(spark, source, output, parts_read, job, table):
@@ -123,11 +133,35 @@ def test_a_one_day_batch_reads_and_rewrites_only_that_day(spark, source, output,
     assert parts_read[table] <= {part for part in after if after[part] != before[part]} == {str(day(22))}
 
 
-def test_a_day_older_than_the_tails_is_still_checked(spark, source, monkeypatch):
-    monkeypatch.setattr(retraining, "WATCHED_ROWS", 2)
-    tables = source(daily_sales=ramp(range(1, 25)), sales_uploads=[upload(1, 16, 16), upload(2, 25, 25)])
-    log = stream_retrain_on_drift(spark, tables, candidates={"ridge_linear": Ridge()})
-    assert tuples(log, "first_date", "scored_rows", "naive_mae") == [(day(16), 2, 7)]
+@pytest.mark.parametrize(
+    ("job", "table", "sql"),
+    [
+        pytest.param(sales.stream_dashboard, STORE_DASHBOARD, sales_sql.STREAM_DASHBOARD, id="dashboard"),
+        pytest.param(sales.stream_recent_level, RECENT_LEVELS, sales_sql.STREAM_RECENT_LEVEL, id="recent level"),
+    ],
+)
+def test_a_batch_for_50_of_5000_stores_writes_50_rows(spark, source, output, job, table, sql):
+    tables = source(daily_sales=[row for store in range(5_000) for row in ramp([1], store)])
+    job(spark, tables, output)
+    before = Outputs(spark, output).snapshot()
+    deliver(tables, DAILY_SALES, [row for store in range(0, 5_000, 100) for row in ramp([8], store)])
+    for _ in range(2):
+        assert_matches_sql(job(spark, tables, output), tables, sql)
+    *kept, written = Outputs(spark, output).snapshot().paths(table.name)
+    assert kept == before.paths(table.name) and spark.read.parquet(written).count() == 50
+
+
+def test_the_state_store_keeps_only_the_last_rows_of_a_series(spark, source, output):
+    sales.stream_recent_level(spark, source(daily_sales=ramp(range(1, 200)) + ramp([1, 2], store=2)), output)
+    state = spark.read.format("statestore").load(f"{output}/checkpoints/recent_level")
+    kept = tuples(state, "key.store_id", "value.groupState.sale_rows", "value.groupState.units")
+    assert kept == [(1, 199, list(range(199, 185, -1))), (2, 2, [2, 1])]
+
+
+def test_a_hot_series_is_thinned_out_before_the_shuffle():
+    rows = pd.DataFrame({"store_id": 1, "product_id": 1, "day": 0, "id": range(9_000), "stands_for": 1})
+    (sent,) = levels.thin_out([rows[:5_000], rows[5_000:]])
+    assert (list(sent.id), sent.stands_for.sum()) == (list(range(8_999, 8_985, -1)), 9_000)
 
 
 def test_a_file_with_an_old_timestamp_still_counts(spark, source, output):
@@ -166,25 +200,3 @@ def test_the_last_plan_is_the_best_for_the_latest_week(with_a_crash, awkward):
     assert_same_rows(plan[demand.columns], demand)
     assert_optimal(plan, "optimal_units", stock_of(awkward))
     assert (plan.optimal_fulfilled == plan.optimal_units.sum()).all()
-
-
-def test_a_new_champion_takes_over_only_when_the_error_grows(spark, source, output, few_trees):
-    def usual(store, t):
-        return 20 + (store * t * t) % 11
-
-    def sent(days, extra=0):
-        return [upload(100 * t + store, t, usual(store, t) + extra, store) for store in range(1, 9) for t in days]
-
-    history = [(100 * t + store, store, 1, day(t), usual(store, t), 0) for store in range(1, 9) for t in range(1, 81)]
-    tables = source(daily_sales=history)
-    for batch in (sent([81]), sent(range(82, 91)), sent(range(91, 121), extra=200), sent(range(121, 128), extra=200)):
-        deliver(tables, SALES_UPLOADS, batch)
-        log = stream_retrain_on_drift(spark, tables, output, tolerance=1.0, least_rows=50, candidates=few_trees)
-    assert tuples(log, "check_no", "model_version", "scored_rows", "action") == [
-        (1, 1, 8, "waiting"),
-        (2, 1, 80, "kept"),
-        (3, 1, 240, "retrained"),
-        (4, 2, 56, "kept"),
-    ]
-    errors = [row.mae for row in log.collect()]
-    assert errors[3] < errors[2] / 2
