@@ -4,10 +4,14 @@
 of templates are joined by their hashes. The matches of one item that line up in a document then have to
 fill the slots consistently: where the item repeats a value, the document must repeat its replacement.
 Texts are also read with each run of names or numbers merged into one slot, so "Mary Ann" can replace "Tom".
+
+All lists of numbers share one template. A window of nothing but slots is therefore hashed together with the nearest
+plain word and its distance from it, so that tables in documents do not meet those of every item.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -39,8 +43,8 @@ UNITS = """
 
 # Tokens are 64-bit hashes, and a placeholder is a small number in place of one.
 NUMBER_SLOT, NAME_SLOT, UNIT_SLOT = SLOTS = (0, 1, 2)
-# The place of the merged template among a text's readings.
-MERGED_READING = 2
+# The places of the values and of the merged template among a text's readings.
+VERBATIM_READING, MERGED_READING = 0, 2
 
 # The sieve has at most this many rows of two integers, however large the benchmark is.
 SIEVE_CELLS = 1 << 22
@@ -49,22 +53,26 @@ SIEVE_CELLS = 1 << 22
 def find_leaks(docs: DataFrame, benchmark: DataFrame, width: int = 8, fewest_literals: int = 4) -> DataFrame:
     """One row per document and item that share a window of ``width`` tokens.
 
-    Columns: ``row_key``, ``doc_id``, ``item_id``, ``item_tokens``, and how many of those tokens one passage of the
-    document covers: ``verbatim_tokens`` ignoring case, and ``matched_tokens`` with consistently refilled slots too.
-    A passage with under ``fewest_literals`` tokens outside slots could be any list of numbers or names, so it only
-    counts word for word. A shorter item is one window, and one with under ``fewest_literals`` tokens proves nothing.
+    Columns: ``row_key``, ``doc_id``, ``doc_tokens``, ``item_id``, ``item_tokens``, and how many of those one passage
+    of the document covers: ``verbatim_tokens`` ignoring case, and ``matched_tokens`` with consistently refilled slots
+    too. A passage with under ``fewest_literals`` tokens outside slots could be any list of numbers or names, so it
+    only counts word for word. An item under ``width`` tokens is one window, however short it is.
     A passage is made of stretches of matching windows. Inserted or dropped words may shift them by up to ``width``
     tokens against the one that it is built around.
     """
     templates = store(_item_windows(benchmark, width, fewest_literals))
-    widths = sorted({width, *(short for (short,) in templates.select(F.size("item_template")).distinct().collect())})
+    used_widths, reach = templates.agg(F.collect_set(F.size("item_template")), F.max("reach")).first()
+    widths = sorted({width, *used_widths})
     tokens = _tokenise(docs.select(row_key().alias("row_key"), "doc_id", "text"), "row_key", "doc_id")
-    windows = _windows(_readings(tokens).withColumn("width", F.explode(F.lit(widths))), widths).select(
-        "row_key", "doc_id", "merged", "at", "window", "bounds", "values"
-    )
+    windows = _windows(_readings(tokens).withColumn("width", F.explode(F.lit(widths))), widths)
+    if reach:
+        both_ways = F.array(*_anchors(F.lit(reach)))["window"]
+        windows = windows.withColumn("window", F.explode(F.when(F.col("bare"), both_ways).otherwise(F.array("window"))))
+    document = "row_key", "doc_id", F.size("values").alias("doc_tokens")
+    windows = windows.select(*document, "merged", "at", "window", *_contents())
     matches = _sift(windows, templates).join(join_side(templates, row_weight=width), ["window", "merged"])
 
-    pair = ("row_key", "doc_id", "item_key", "item_id", "item_tokens")
+    pair = ("row_key", "doc_id", "doc_tokens", "item_key", "item_id", "item_tokens")
     bounds = F.col("item_bounds")
     places = F.sequence(bounds[0], F.element_at(bounds, -1) - 1)
     literals = F.transform("item_template", lambda kind, step: F.when(~kind.isin(*SLOTS), bounds[step]))
@@ -96,31 +104,41 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, width: int = 8, fewest_lit
 
 
 def flag_contaminated(
-    docs: DataFrame, benchmark: DataFrame, width: int = 8, passage_tokens: int = 13, item_share: float = 0.8
+    docs: DataFrame,
+    benchmark: DataFrame,
+    width: int = 8,
+    passage_tokens: int = 13,
+    item_share: float = 0.8,
+    fewest_tokens: int = 3,
 ) -> DataFrame:
     """Add ``contaminated``, the sorted ``item_ids`` found, the most ``matched_tokens`` and ``reparameterised``.
 
     An item is found if a passage matches ``passage_tokens`` of its tokens, or ``item_share`` of a shorter item.
-    ``reparameterised`` says that some item was found only because slots may differ.
+    ``reparameterised`` says that some item was found only because slots may differ. Any text may hold an item of
+    under ``fewest_tokens`` by chance, so that is found only if it also makes up ``item_share`` of the document.
+    Elsewhere it is reported in ``mentioned_ids``.
 
     Every row comes back, repeated ones too, and is judged by its own whole text even if its id is null or
     shared. Null and empty texts match nothing on either side, and an empty benchmark flags nothing. An item
     without an id flags a document but is not listed. Columns with the new names are replaced.
     """
-    enough = F.least(F.lit(passage_tokens), F.col("item_tokens") * item_share)
+    item_tokens = F.col("item_tokens")
+    enough = F.least(F.lit(passage_tokens), item_tokens * item_share)
+    is_telling = item_tokens >= F.least(F.lit(fewest_tokens), F.col("doc_tokens") * item_share)
     findings = store(
         find_leaks(docs, benchmark, width)
         .where(F.col("matched_tokens") >= enough)
         .groupBy("row_key")
         .agg(
-            F.lit(True).alias("contaminated"),
-            F.sort_array(F.collect_set("item_id")).alias("item_ids"),
-            F.max("matched_tokens").alias("matched_tokens"),
-            F.bool_or(F.col("verbatim_tokens") < enough).alias("reparameterised"),
+            F.bool_or(is_telling).alias("contaminated"),
+            F.sort_array(F.collect_set(F.when(is_telling, F.col("item_id")))).alias("item_ids"),
+            F.max(F.when(is_telling, F.col("matched_tokens"))).alias("matched_tokens"),
+            F.bool_or(is_telling & (F.col("verbatim_tokens") < enough)).alias("reparameterised"),
+            F.sort_array(F.collect_set(F.when(~is_telling, F.col("item_id")))).alias("mentioned_ids"),
         )
     )
-    (listed,) = findings.agg(F.sum(F.greatest(F.size("item_ids"), F.lit(1)))).first()
-    clean = {"contaminated": False, "item_ids": [], "matched_tokens": 0, "reparameterised": False}
+    (listed,) = findings.agg(F.sum(F.greatest(F.size("item_ids") + F.size("mentioned_ids"), F.lit(1)))).first()
+    clean = {"contaminated": False, "item_ids": [], "matched_tokens": 0, "reparameterised": False, "mentioned_ids": []}
     flagged = with_findings(docs, broadcast_if_small(findings, listed or 0))
     return flagged.withColumns({name: F.coalesce(name, F.lit(value)) for name, value in clean.items()})
 
@@ -170,21 +188,39 @@ def _readings(tokens: DataFrame) -> DataFrame:
 def _windows(readings: DataFrame, widths: list[int]) -> DataFrame:
     """A row for each place ``at`` which a ``window`` of the row's ``width``, one of ``widths``, starts.
 
-    ``bounds`` has the token at which each of its symbols starts, and its end. ``values`` keeps the tokens in between.
+    A window is ``bare`` if it holds nothing but slots.
     """
 
-    def hashed(width: int) -> str:
-        return f"xxhash64({', '.join(f'symbols[at + {step}]' for step in range(width))})"
+    def by_width(expression: str, separator: str) -> Column:
+        listed = {width: separator.join(f"symbols[at + {step}]" for step in range(width)) for width in widths}
+        cases = " ".join(f"WHEN {width} THEN {expression.format(symbols)}" for width, symbols in listed.items())
+        return F.expr(f"CASE width {cases} ELSE {expression.format(0)} END")
+
+    last = F.size("symbols") - F.col("width")
+    places = readings.withColumn("at", F.explode(F.when(last >= 0, F.sequence(F.lit(0), last))))
+    return places.withColumns({"window": by_width("xxhash64({})", ", "), "bare": by_width("({}) >> 2 = 0", " | ")})
+
+
+def _contents() -> tuple[Column, Column]:
+    """A window's ``bounds``: the token at which each of its symbols starts, and its end. And the ``values`` between."""
 
     def token(symbol: Column) -> Column:
         return F.when(F.col("merged"), F.col("runs")[symbol]).otherwise(symbol)
 
-    at, end, last = F.col("at"), F.col("at") + F.col("width"), F.size("symbols") - F.col("width")
-    places = readings.withColumn("at", F.explode(F.when(last >= 0, F.sequence(F.lit(0), last))))
-    cases = " ".join(f"WHEN {width} THEN {hashed(width)}" for width in widths)
+    at, end = F.col("at"), F.col("at") + F.col("width")
     bounds = F.when(F.col("merged"), F.slice("runs", at + 1, F.col("width") + 1)).otherwise(F.sequence(at, end))
-    values = F.slice("values", token(at) + 1, token(end) - token(at))
-    return places.withColumns({"window": F.expr(f"CASE width {cases} ELSE 0 END"), "bounds": bounds, "values": values})
+    return bounds.alias("bounds"), F.slice("values", token(at) + 1, token(end) - token(at)).alias("values")
+
+
+def _anchors(reach: Column) -> Iterator[Column]:
+    """A ``window`` hashed with the nearest plain word before it, then after it, and its ``reach``. Null without one."""
+    at = F.col("at")
+    before = F.reverse(F.slice("symbols", at - F.least(at, reach) + 1, F.least(at, reach)))
+    for side, symbols in enumerate([before, F.slice("symbols", at + F.col("width") + 1, reach)]):
+        word = F.get(reduce(F.array_remove, SLOTS, symbols), 0)
+        distance = F.array_position(symbols, word).cast("int")
+        hashed = F.xxhash64("window", F.lit(side), word, distance)
+        yield F.when(word.isNotNull(), F.struct(hashed.alias("window"), distance.alias("reach")))
 
 
 def _item_windows(benchmark: DataFrame, width: int, fewest_literals: int) -> DataFrame:
@@ -193,20 +229,23 @@ def _item_windows(benchmark: DataFrame, width: int, fewest_literals: int) -> Dat
     cased = (_tokenise(items, "item_key", "item_id", names=names) for names in (True, False))
     tokens = reduce(DataFrame.unionByName, cased).withColumn("item_tokens", F.size("values"))
     readings = _readings(tokens).withColumn("width", F.least(F.size("symbols"), F.lit(width)))
-    widths = list(range(min(fewest_literals, width), width + 1))
+    narrowest = F.when(F.col("reading") == VERBATIM_READING, 1).otherwise(min(fewest_literals, width))
+    windows = _windows(readings.where(F.col("width") >= narrowest), list(range(1, width + 1)))
     template = F.when(F.col("merged"), F.col("symbols")).otherwise(F.col("template"))
-    windows = _windows(readings.where(F.col("width").isin(widths)), widths).select(
-        "window",
+    bounds, values = _contents()
+    described = windows.withColumn("anchor", F.when(F.col("bare"), F.coalesce(*_anchors(F.size("symbols"))))).select(
+        F.when(F.col("bare"), F.col("anchor.window")).otherwise(F.col("window")).alias("window"),
+        "anchor.reach",
         "merged",
         "item_key",
         "item_id",
         "item_tokens",
         F.col("at").alias("item_at"),
         F.slice(template, F.col("at") + 1, F.col("width")).alias("item_template"),
-        F.col("bounds").alias("item_bounds"),
-        F.col("values").alias("item_values"),
+        bounds.alias("item_bounds"),
+        values.alias("item_values"),
     )
-    return windows.where(F.col("item_tokens") >= fewest_literals).distinct()
+    return described.dropna(subset="window").distinct()
 
 
 def _sift(windows: DataFrame, templates: DataFrame) -> DataFrame:

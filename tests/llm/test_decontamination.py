@@ -1,5 +1,6 @@
 """Benchmark items in documents. The questions are made up for the tests."""
 
+import random
 import re
 
 import pyarrow.parquet as pq
@@ -17,6 +18,7 @@ SAYING = "Die Straße am großen Fluß ist lang, und wer sie bis zum Ende geht,
 SHORT = "what colour is the harbour gate?"
 SERIES = "Continue: 2, 3, 5, 7, 11, 13, 17, 19, 23"
 WAGE = "{0} earns ${1} an hour. On {2}, {0} worked {3} minutes. How much did {0} earn?"
+SLOT_VALUES = ["Ada Tom Noor Ivo Eva Li".split(), [*map(str, range(40))], "km kg days euros cups".split()]
 ITEMS = [(1, QUESTION), (1, QUESTION), (2, SAYING), (3, SHORT), (4, "Yes, 12.")]
 ITEMS += [(5, None), (6, ""), (7, SERIES), (None, prose(9, 20))]
 
@@ -52,7 +54,7 @@ def planted(write_corpus):
 
 def test_copies_and_consistent_variants_are_found(spark, planted):
     source, expected = planted
-    assert tuples(jobs.benchmark_contamination(spark, source).drop("matched_tokens")) == expected
+    assert tuples(jobs.benchmark_contamination(spark, source).drop("matched_tokens", "mentioned_ids")) == expected
 
 
 def test_shuffle_joins_find_the_same_and_keep_other_columns(spark, planted, as_if_huge):
@@ -67,7 +69,7 @@ def test_variants_that_are_mostly_slots_are_found(spark, write_corpus):
     variant = WAGE.format("Ada", 15, "Friday", 40)
     texts = [variant, variant.replace("Ada worked", "Eva worked"), "Bern 8 miles, Graz 9 miles, " * 3]
     found = tuples(jobs.benchmark_contamination(spark, write_corpus(enumerate(texts), items)))
-    assert found == [(0, True, [1], 17, True), (1, False, [], 0, False), (2, False, [], 0, False)]
+    assert found == [(0, True, [1], 17, True, []), (1, False, [], 0, False, []), (2, False, [], 0, False, [])]
 
 
 def test_copies_of_another_length_are_found(spark, write_corpus):
@@ -87,10 +89,70 @@ def test_copies_of_another_length_are_found(spark, write_corpus):
         (refrain, [], 0, False),
     ]
     source = write_corpus([(n, case[0]) for n, case in enumerate(cases)], items)
-    found = tuples(jobs.benchmark_contamination(spark, source).drop("contaminated"))
+    found = tuples(jobs.benchmark_contamination(spark, source).drop("contaminated", "mentioned_ids"))
     assert found == [(n, *case[1:]) for n, case in enumerate(cases)]
 
 
+def test_short_items_are_matched_word_for_word_and_reported(spark, write_corpus):
+    texts = ["Who wrote Hamlet?", f"{prose(1, 30)} WHO wrote hamlet", "Who wrote Faust?", "yes 12", "Well yes, 12 days"]
+    source = write_corpus(enumerate(texts), [(1, "Who wrote Hamlet?"), (2, "Yes, 12.")])
+    found = tuples(jobs.benchmark_contamination(spark, source), "doc_id", "contaminated", "item_ids", "mentioned_ids")
+    expected = [(True, [1], []), (True, [1], []), (False, [], []), (True, [2], []), (False, [], [2])]
+    assert [row[1:] for row in found] == expected
+
+
+def test_a_table_of_numbers_meets_only_the_item_that_it_quotes(spark, write_corpus):
+    numbers = [str(number) for number in random.Random(0).sample(range(10**6), 20_600)]
+    items = [(n, f"find the median of {' '.join(numbers[30 * n : 30 * n + 30])}") for n in range(20)]
+    source = write_corpus([(0, " ".join(numbers[570:]))], items)
+    leaks = find_leaks(read_table(spark, source, "documents"), read_table(spark, source, "benchmark"))
+    assert tuples(leaks, "item_id", "matched_tokens") == [(19, 30)]
+
+
+def plainly_matched(item, text):
+    """The most tokens that one alignment covers with windows of eight, by trying every alignment."""
+    kinds = {value: kind for kind, values in enumerate(SLOT_VALUES) for value in values}
+    ours, theirs = ([kinds.get(token, token) for token in tokens] for tokens in (item, text))
+
+    def covered(left, right, shift):
+        starts = (at for at in range(max(-shift, 0), len(left) - 7) if left[at : at + 8] == right[at + shift :][:8])
+        return {at + step for at in starts for step in range(8)}
+
+    most = 0
+    for shift in range(-len(item), len(text)):
+        places = covered(ours, theirs, shift)
+        fillings = {(item[at], text[at + shift]) for at in places if item[at] in kinds}
+        names = [found for original, found in fillings if original in SLOT_VALUES[0]]
+        is_consistent = len(dict(fillings)) == len(fillings) and len(set(names)) == len(names)
+        is_variant = is_consistent and sum(item[at] not in kinds for at in places) >= 4
+        most = max(most, len(places) * is_variant, len(covered(item, text, shift)))
+    return most
+
+
+def test_random_variants_agree_with_trying_every_alignment(spark, write_corpus):
+    """Items start, go on and end with runs of slots that can be longer than a window. Some copies have a wrong slot."""
+    rng = random.Random(0)
+
+    def words(count):
+        return ["".join(rng.choices("bcdfg", k=7)) for _ in range(count)]
+
+    def slots():
+        return [rng.choice(SLOT_VALUES[step % 3]) for step in range(rng.choice([0, 2, 5, 14]))]
+
+    items = [[*slots(), *words(rng.randint(1, 6)), *slots(), *words(rng.randint(2, 6)), *slots()] for _ in range(30)]
+    items, texts = [item for item in items if len(item) >= 17], []
+    for item in items * 3:
+        refill = {old: new for values in SLOT_VALUES for old, new in zip(values, rng.sample(values, len(values)))}
+        kept = rng.choice([None, rng.randrange(len(item))])
+        copy = [token if at == kept else refill.get(token, token) for at, token in enumerate(item)]
+        texts.append([*words(5), *copy, *words(5)])
+    matched = [plainly_matched(item, text) for item, text in zip(items * 3, texts, strict=True)]
+    expected = [(n, [n % len(items)], most) if most >= 13 else (n, [], 0) for n, most in enumerate(matched)]
+    source = write_corpus(enumerate(map(" ".join, texts)), list(enumerate(map(" ".join, items))))
+    assert min(matched) < 13 <= max(matched)
+    assert tuples(jobs.benchmark_contamination(spark, source), "doc_id", "item_ids", "matched_tokens") == expected
+
+
 def test_exactly_the_sample_documents_that_quote_an_item_are_flagged(spark, sample):
     def spelled(name):
         ids, texts = pq.read_table(f"{sample}/{name}.parquet").columns[:2]
