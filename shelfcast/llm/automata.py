@@ -19,6 +19,11 @@ SIGNIFICANCE = 0.001
 CLASSES = (string.digits, string.ascii_lowercase, string.ascii_uppercase)
 # A character from a class that a state has never seen is taken to be one of so many.
 UNSEEN_CHARACTERS = 100
+# States that behave alike for so many characters are merged, so a long uniform body becomes a loop.
+LOOK_AHEAD = 64
+# All of an example is learned, but beyond so many characters the rest of it weighs only as much as these do.
+# Otherwise one very long value would outvote all the others.
+FULL_WEIGHT_CHARACTERS = 128
 
 _END = ""
 _CLASS_OF = {character: members for members in CLASSES for character in members}
@@ -49,12 +54,19 @@ class Automaton:
                 return math.inf
         return total + self.endings[state]
 
+    def advance(self, total: float, state: int, text: str) -> tuple[float, int]:
+        """The bits and the state after ``text`` has followed what cost ``total`` and led to ``state``."""
+        for character in text:
+            cost, state = self.arcs[state].get(character) or (self.surprises[state], state)
+            total += cost
+        return total, state
+
 
 @dataclass(eq=False)
 class _State:
     """``seen`` counts what followed the strings that came here: each character, and their end."""
 
-    visits: int = 0
+    visits: float = 0
     seen: Counter = field(default_factory=Counter)
     children: dict[str, _State] = field(default_factory=dict)
 
@@ -86,10 +98,11 @@ def infer_automaton(examples: Iterable[str], significance: float = SIGNIFICANCE)
 def _prefix_tree(examples: Iterable[str]) -> _State:
     root = _State()
     for example in examples:
-        state = root
-        for character in [*example, _END]:
-            state.visits += 1
-            state.seen[character] += 1
+        state, rest = root, max(len(example) / FULL_WEIGHT_CHARACTERS - 1, 1)
+        for place, character in enumerate([*example, _END]):
+            weight = 1 if place < FULL_WEIGHT_CHARACTERS else 1 / rest
+            state.visits += weight
+            state.seen[character] += weight
             if character != _END:
                 if (label := class_of(character)) not in state.children:
                     state.children[label] = _State()
@@ -99,16 +112,17 @@ def _prefix_tree(examples: Iterable[str]) -> _State:
 
 def _are_compatible(settled: _State, candidate: _State, margin: float) -> bool:
     """Hoeffding's test on the frequencies of two states, and of all that the same strings lead to from them."""
-    pairs = [(settled, candidate)]
+    pairs = [(settled, candidate, 0)]
     while pairs:
-        one, other = pairs.pop()
+        one, other, depth = pairs.pop()
         allowed = margin * (one.visits**-0.5 + other.visits**-0.5)
         if margin * other.visits**-0.5 >= 1:
             continue  # No frequency can differ by this much, here or further on.
         for ours, theirs in ((one.seen, other.seen), (one.classes(), other.classes())):
             if any(abs(ours[key] / one.visits - theirs[key] / other.visits) > allowed for key in ours.keys() | theirs):
                 return False
-        pairs += [(one.children[label], child) for label, child in other.children.items() if label in one.children]
+        onward = one.children.keys() & other.children if depth < LOOK_AHEAD else ()
+        pairs += [(one.children[label], other.children[label], depth + 1) for label in onward]
     return True
 
 

@@ -3,6 +3,9 @@
 Each kind of credential becomes a probabilistic automaton, and so do the corpus's ordinary strings. Every
 candidate is scored by all of them. It is a secret if some format explains it far better than both the
 ordinary automaton and a random draw of its own classes of characters.
+
+A run such as "a.b.c" holds a candidate for every stretch of its parts. These are never spelled out: the automata
+advance along the run and are read off at the end of each part, so time and memory grow only with its length.
 """
 
 from __future__ import annotations
@@ -12,6 +15,7 @@ import re
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property, lru_cache
+from itertools import cycle
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -22,6 +26,7 @@ from pyspark.sql import functions as F
 from shelfcast.llm.automata import Automaton, class_of, infer_automaton
 from shelfcast.llm.batches import Batches, add_columns, by_size, map_batches
 from shelfcast.llm.frames import join_side, store, whole_text
+from shelfcast.sources.inputs import local_frame
 
 # Each rule's pattern, whose last group is the secret, and the fewest characters that one has.
 RULES = {
@@ -37,13 +42,16 @@ PADDING = "={0,2}"
 ORDINARY = "ordinary"
 LEARNED_PREFIX = "like_"
 REDACTED = "[REDACTED]"
-LONGEST_EXAMPLE = 256
 REMEMBERED_CANDIDATES = 200_000
+# From so many stretches under way, those that have come to the same states go on as their likeliest one.
+SEPARATE_STRETCHES = 8
 
 _COMPILED = {kind: (re.compile(pattern, re.ASCII), shortest) for kind, (pattern, shortest) in RULES.items()}
 _ANY_RULE = "|".join(f"(?:{pattern})" for pattern, _ in RULES.values())
 _PART = re.compile(f"[{KEY_CHARACTERS}]+{PADDING}")
 
+Place = tuple[int, int]
+
 
 class Span(NamedTuple):
     """Code points from ``start`` up to ``end``."""
@@ -75,17 +83,44 @@ class Shape:
     def _run(self) -> re.Pattern:
         return re.compile(f"[{KEY_CHARACTERS}{re.escape(self.signs)}]{{{self.shortest},}}{PADDING}")
 
-    def candidates(self, text: str, start: int, end: int) -> Iterator[tuple[int, int]]:
-        """Each run without the full stops around it, and its parts, alone and in a row. By start, the longest first."""
-        for run in self._run.finditer(text, start, end):
-            if not self.signs or _PART.fullmatch(run[0]):
-                yield run.span()
-                continue
-            parts = [part.span() for part in _PART.finditer(text, *run.span())]
-            places = {(first, last) for at, (first, _) in enumerate(parts) for _, last in parts[at : at + self.parts]}
-            places.add((run.end() - len(run[0].lstrip(".")), run.start() + len(run[0].rstrip("."))))
-            long_enough = ((first, last) for first, last in places if last - first >= self.shortest)
-            yield from sorted(long_enough, key=lambda place: (place[0], -place[1]))
+    def runs(self, text: str, taken: Iterable[Span]) -> Iterator[tuple[Place, list[Place]]]:
+        """Each run outside the ``taken`` spans, without the full stops around it, and its parts if it has signs."""
+        for gap in _gaps(text, taken):
+            for run in self._run.finditer(text, *gap):
+                start, end = run.end() - len(run[0].lstrip(".")), run.start() + len(run[0].rstrip("."))
+                if end - start >= self.shortest:
+                    is_divided = self.signs and not _PART.fullmatch(text, start, end)
+                    yield (start, end), [part.span() for part in _PART.finditer(text, start, end)] if is_divided else []
+
+    def examples(self, text: str, taken: Iterable[Span]) -> Iterator[str]:
+        """Candidates to learn from: each run, its parts, and stretches of every length in turn that do not overlap."""
+        for whole, parts in self.runs(text, taken):
+            places, first, lengths = [whole, *parts], 0, cycle(range(self.parts, 0, -1))
+            while stretch := parts[first : first + next(lengths)]:
+                places.append((stretch[0][0], stretch[-1][1]))
+                first += len(stretch)
+            yield from (text[start:end] for start, end in places if end - start >= self.shortest)
+
+
+class _Stretch(NamedTuple):
+    """Parts in a row, with the bits and the state that they lead to as a ``secret`` and as an ``ordinary`` string."""
+
+    first_part: int
+    start: int
+    end: int
+    secret: tuple[float, int] = (0.0, 0)
+    ordinary: tuple[float, int] = (0.0, 0)
+    classes: frozenset[str] = frozenset()
+    bits: float = 0.0
+    lead: float = 0.0
+
+    def through(self, text: str, end: int, secret: Automaton, ordinary: Automaton) -> _Stretch:
+        """Read on to ``end``. If it ended there it would cost ``bits``, and ``lead`` more by any other account."""
+        added = text[self.end : end]
+        ours, theirs = secret.advance(*self.secret, added), ordinary.advance(*self.ordinary, added)
+        classes, bits = self.classes.union(map(class_of, added)), ours[0] + secret.endings[ours[1]]
+        rival = min(theirs[0] + ordinary.endings[theirs[1]], _random_bits(end - self.start, classes))
+        return _Stretch(self.first_part, self.start, end, ours, theirs, classes, bits, rival - bits)
 
 
 @dataclass(frozen=True)
@@ -111,8 +146,7 @@ class Formats:
 
     def kind_of(self, candidate: str) -> str | None:
         """The likeliest kind of credential, the first by name on a tie, or None if ``candidate`` is no secret."""
-        alphabet = sum(map(len, set(map(class_of, set(candidate)))))
-        at_most = len(candidate) * math.log2(alphabet) - self.margin_bits
+        at_most = _random_bits(len(candidate), set(map(class_of, set(candidate)))) - self.margin_bits
         fits = (
             (automaton.bits(candidate, at_most), kind)
             for kind, (automaton, shortest) in self.credentials.items()
@@ -121,6 +155,30 @@ class Formats:
         bits, kind = min(fits, default=(math.inf, None))
         return kind if bits <= at_most and bits <= self.ordinary.bits(candidate) - self.margin_bits else None
 
+    def secrets_among(self, text: str, parts: Sequence[Place]) -> Iterator[Span]:
+        """The stretches of a run's ``parts`` that are secrets and lie in no longer one, each of its likeliest kind."""
+        found = [(s.start, -s.end, s.bits, kind) for kind in self.credentials for s in self._scan(text, parts, kind)]
+        reached = 0
+        for start, minus_end, _, kind in sorted(found):
+            if -minus_end > reached:
+                reached = -minus_end
+                yield Span(LEARNED_PREFIX + kind, start, reached)
+
+    def _scan(self, text: str, parts: Sequence[Place], kind: str) -> Iterator[_Stretch]:
+        """At the end of each part, the longest stretch that is a secret of this ``kind``, if one is."""
+        automaton, shortest = self.credentials[kind]
+        stretches: list[_Stretch] = []
+        for place, (start, end) in enumerate(parts):
+            if parts[-1][1] - start >= shortest:
+                stretches.append(_Stretch(place, start, start))
+            under_way = (stretch for stretch in stretches if place - stretch.first_part < self.shape.parts)
+            stretches = [stretch.through(text, end, automaton, self.ordinary) for stretch in under_way]
+            yield from [s for s in stretches if end - s.start >= shortest and s.lead >= self.margin_bits][:1]
+            if len(stretches) > SEPARATE_STRETCHES:
+                by_lead = sorted(stretches, key=lambda stretch: stretch.lead)
+                likeliest = {(s.secret[1], s.ordinary[1], s.classes, end - s.start >= shortest): s for s in by_lead}
+                stretches = sorted(likeliest.values())
+
 
 def label_by_rules(docs: DataFrame) -> DataFrame:
     """Examples from a corpus itself: each ``value`` that a rule finds has its ``kind``, and the rest are ordinary.
@@ -137,7 +195,7 @@ def label_by_rules(docs: DataFrame) -> DataFrame:
     def label_rest(batches: Batches) -> Iterator[Sequence]:
         for batch in by_size(batches, "text"):
             found = _with_rule_spans(batch["text"])
-            if values := {text[start:end] for text, spans in found for start, end in _candidates(text, spans, shape)}:
+            if values := {value for text, spans in found for value in shape.examples(text, spans)}:
                 yield [ORDINARY] * len(values), list(values)
 
     texts, schema = docs.select(whole_text().alias("text")), "kind string, value string"
@@ -146,24 +204,28 @@ def label_by_rules(docs: DataFrame) -> DataFrame:
     return secrets.unionByName(map_batches(texts, schema, label_rest))
 
 
-def learn_formats(labelled: DataFrame, examples_per_kind: int = 5_000, margin_bits: float = 10.0) -> Formats:
+def learn_formats(
+    labelled: DataFrame, examples_per_kind: int = 5_000, margin_bits: float = 10.0, characters_per_kind: int = 500_000
+) -> Formats:
     """Learn from rows of ``kind`` and ``value``, in which the kind ``ordinary`` marks strings that are no secrets.
 
-    At most ``examples_per_kind`` distinct values are used, chosen by their hashes. Nulls, empty values and those
-    over ``LONGEST_EXAMPLE`` characters are no examples. The shape of the candidates follows all labelled credentials.
+    Each kind is fitted on a sample of whole, distinct values, taken in the order of their hashes: at most
+    ``examples_per_kind``, with ``characters_per_kind`` in all, or the shortest alone if each is longer than that.
+    Nulls and empty values are no examples. The shape of the candidates follows all labelled credentials.
     """
-    is_example = F.length("value") <= LONGEST_EXAMPLE
-    usable = F.col("kind").isNotNull() & (F.length("value") > 0) & (is_example | (F.col("kind") != ORDINARY))
-    stored = store(labelled.where(usable).select("kind", "value").distinct())
-    distinct = stored.where(is_example)
-    uniform = F.shiftrightunsigned(F.xxhash64("value"), 11) / float(1 << 53)
-    drawn = distinct.join(join_side(store(distinct.groupBy("kind").count())), "kind").where(
-        uniform * F.col("count") < examples_per_kind
-    )
+    stored = store(labelled.select("kind", "value").dropna().where(F.col("value") != "").distinct())
+    keyed = stored.withColumn("key", F.shiftrightunsigned(F.xxhash64("value"), 1))
+    counted = keyed.join(join_side(store(stored.groupBy("kind").count())), "kind")
+    drawn = counted.where(F.col("key") / 2.0**63 * F.col("count") < examples_per_kind)
+    offered: dict[str, list[tuple[int, int]]] = {}
+    for key, kind, length in sorted(drawn.select("key", "kind", F.length("value")).collect()):
+        offered.setdefault(kind, []).append((length, key))
+    fitting = {kind: _within(values[:examples_per_kind], characters_per_kind) for kind, values in offered.items()}
+    chosen = [(kind, key) for kind, keys in fitting.items() for key in keys]
+    sample = keyed.join(local_frame(labelled.sparkSession, chosen, "kind string, key long"), ["kind", "key"])
     examples: dict[str, list[str]] = {}
-    for _, kind, value in sorted(drawn.select(uniform, "kind", "value").collect()):
+    for kind, value in sample.select("kind", "value").collect():
         examples.setdefault(kind, []).append(value)
-    examples = {kind: values[:examples_per_kind] for kind, values in examples.items()}
     return Formats.learn(examples, margin_bits, _extremes(stored))
 
 
@@ -196,6 +258,20 @@ def redact_secrets(docs: DataFrame, formats: Formats, marker: str = REDACTED) ->
     return changed.withColumns({"text": F.coalesce(change["text"], "text"), "n_redacted": change["count"]})
 
 
+def _within(offered: Sequence[tuple[int, int]], characters: int) -> list[int]:
+    """The keys of those lengths that still fit when their turn comes, or else that of the shortest."""
+    keys = []
+    for length, key in offered:
+        if length <= characters:
+            keys.append(key)
+            characters -= length
+    return keys or [min(offered)[1]]
+
+
+def _random_bits(length: int, classes: Iterable[str]) -> float:
+    return length * math.log2(sum(map(len, classes)))
+
+
 def _extremes(labelled: DataFrame) -> list[Sequence[str]]:
     """A few kinds and values with the shape of all credentials: the shortest, the most divided, one per sign."""
     bare = F.regexp_replace("value", rf"{PADDING}\z", "")
@@ -227,11 +303,12 @@ def _with_rule_spans(texts: pa.Array) -> Iterator[tuple[str, list[Span]]]:
 def _with_all_spans(texts: pa.Array, formats: Formats) -> Iterator[tuple[str, list[Span]]]:
     kind_of = lru_cache(REMEMBERED_CANDIDATES)(formats.kind_of)
     for text, spans in _with_rule_spans(texts):
-        learned, reached = [], 0
-        for start, end in _candidates(text, spans, formats.shape):
-            if end > reached and (kind := kind_of(text[start:end])):
+        learned = []
+        for (start, end), parts in formats.shape.runs(text, spans):
+            if kind := kind_of(text[start:end]):
                 learned.append(Span(LEARNED_PREFIX + kind, start, end))
-                reached = end
+            elif parts:
+                learned += formats.secrets_among(text, parts)
         yield text, sorted(spans + learned, key=lambda span: span.start)
 
 
@@ -245,10 +322,5 @@ def _gaps(text: str, spans: Iterable[Span]) -> Iterator[tuple[int, int]]:
     yield reached, len(text)
 
 
-def _candidates(text: str, spans: Iterable[Span], shape: Shape) -> Iterator[tuple[int, int]]:
-    for start, end in _gaps(text, spans):
-        yield from shape.candidates(text, start, end)
-
-
 def _between(text: str, spans: Iterable[Span]) -> list[str]:
     return [text[start:end] for start, end in _gaps(text, spans)]

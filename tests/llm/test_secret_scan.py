@@ -4,6 +4,8 @@ import hashlib
 import random
 import re
 import string
+import tracemalloc
+from itertools import combinations_with_replacement
 
 import pytest
 
@@ -79,6 +81,47 @@ def test_bare_dotted_and_short_credentials_are_found_whole(spark, write_corpus):
     assert found[: len(cases)] == [(n, spans) for n, (_, spans) in enumerate(cases)]
 
 
+def test_scanning_a_run_finds_what_scoring_every_stretch_of_it_finds():
+    rng, examples = random.Random(8), made_up_examples(7, 300)
+    makers = [*MAKERS.values(), lambda rng: "v1." + ".".join(rng.randbytes(4).hex() for _ in range(3))]
+    formats, found_any = Formats.learn(examples | {"dotted": [makers[-1](rng) for _ in range(300)]}), set()
+    for text in (".".join(rng.choice(makers)(rng) for _ in range(6)) for _ in range(100)):
+        ((_, parts),) = formats.shape.runs(text, [])
+        pairs = combinations_with_replacement(range(len(parts)), 2)
+        places = [(parts[first][0], parts[last][1]) for first, last in pairs if last - first < formats.shape.parts]
+        secrets = [(f"like_{kind}", *place) for place in places if (kind := formats.kind_of(text[slice(*place)]))]
+        outermost = [s for s in secrets if not any(t != s and t[1] <= s[1] and s[2] <= t[2] for t in secrets)]
+        assert list(formats.secrets_among(text, parts)) == outermost
+        found_any |= {kind for kind, *_ in outermost}
+    assert found_any == {"like_demo", "like_dotted", "like_grouped", "like_hex"}
+
+
+def test_a_very_long_dotted_run_is_scanned_whole_beside_an_equally_divided_credential(spark, write_corpus):
+    rng = random.Random(9)
+    dotted = ["v1." + ".".join(rng.randbytes(4).hex() for _ in range(3)) for _ in range(301)]
+    harmless = ".".join(rng.choices(SYLLABLES, k=30_000))
+    texts = [f"{harmless}.{dotted[0]}.{harmless[:50]}", f"token={'.'.join(map(str, range(30_000)))}"]
+    texts += [f"{prose(seed, 20)} token={value}" for seed, value in enumerate(dotted[1:])]
+    found = tuples(jobs.secret_findings(spark, write_corpus(enumerate(texts))), "doc_id", "spans")
+    # A credential may now have any number of parts, so a neighbour that fits the format can be taken with it.
+    kind, start, end = found[0][1].split(":")
+    assert kind == "like_assign" and dotted[0] in texts[0][int(start) : int(end)] and int(end) - int(start) < 40
+
+    tracemalloc.start()
+    learned_from = set(Shape(6, ".", 30_000).examples(harmless, []))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert sum(map(len, learned_from)) <= 3 * len(harmless) and peak < 100 * len(harmless)
+
+
+def test_a_kind_with_only_long_credentials_is_learned(spark):
+    rng = random.Random(10)
+    values = ["long_" + "".join(rng.choices(string.digits, k=600)) for _ in range(61)]
+    labelled = local_frame(spark, [("long", value) for value in values[1:]], "kind string, value string")
+    assert learn_formats(labelled).kind_of(values[0]) == "long"
+    assert learn_formats(labelled, characters_per_kind=100).credentials.keys() == {"long"}
+
+
 def test_the_shape_follows_credentials_that_are_not_drawn(spark):
     values = [*made_up_examples(6, 200)["demo"], "demo_1", "demo_a.b.c.d", "demo_" + "x~" * 2 + "y" * 300 + "=="]
     labelled = local_frame(spark, [("demo", value) for value in values], "kind string, value string")
