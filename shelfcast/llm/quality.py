@@ -31,9 +31,10 @@ MOST_REPEATED_PERCENT = 20
 
 # Entropy is taken over blocks of this many tokens, which makes texts of all lengths comparable.
 ENTROPY_BLOCK = 128
-# The split pattern of byte-level BPE rank files. Longer runs than this are encoded in parts, to bound its stack.
+# The split pattern of byte-level BPE rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-LONGEST_RUN = 4_096
+# The same splits. Long white space is taken in strides, since a step per character would overflow the matcher's stack.
+_STRIDING_PATTERN = SPLIT_PATTERN.replace(r"\s+(?!\S)", r"(?:(?>\s{500})(?=\s\s))*\s+(?!\S)")
 
 MEASURES = ("chars_per_piece", "chars_per_token", "fallback_share", "token_entropy")
 # Medians are taken of measures rounded to so many places, so a group's histogram has a bounded size.
@@ -75,8 +76,9 @@ class Bands:
 def judge_quality(
     docs: DataFrame, piece_model_path: str, ranks_path: str, bands: Bands = Bands(), keep: Sequence[str] | None = None
 ) -> DataFrame:
-    """Add the columns of ``measure``, and ``base_failed``, the ``reasons`` for rejection and ``kept``.
+    """Add the columns of ``measure``, and ``base_failed``, ``band``, the ``reasons`` for rejection and ``kept``.
 
+    ``band`` says what the text was held against: the medians of its ``language`` or ``script``, or ``fixed`` ranges.
     The base rules fail a text with under 10 words, or with over 20% of them in repeated five-word windows.
     So null and empty texts go, and long ones are measured whole. A null ``lang`` is judged by its script. Every
     row comes back and counts towards the medians, whether it is repeated or its id is null, and a value on the
@@ -134,7 +136,7 @@ def apply_bands(measured: DataFrame, typical: DataFrame, bands: Bands = Bands())
     same_language = (F.col("judged.script") == F.col("own.script")) & (F.col("judged.lang") == F.col("own.lang"))
     same_script = (F.col("judged.script") == F.col("wider.script")) & F.col("wider.lang").isNull()
     joined = (
-        measured.drop("base_failed", "reasons", "kept")
+        measured.drop("base_failed", "band", "reasons", "kept")
         .alias("judged")
         .join(typical.alias("own"), same_language, "left")
         .join(typical.alias("wider"), same_script, "left")
@@ -151,7 +153,9 @@ def apply_bands(measured: DataFrame, typical: DataFrame, bands: Bands = Bands())
         "low_entropy": excess["token_entropy"] < -bands.less_entropy,
     }
     reasons = F.array_compact(F.array(*(F.when(broken, name) for name, broken in rules.items())))
-    judged = joined.select("judged.*", _base_failed().alias("base_failed"), reasons.alias("reasons"))
+    band = F.when(F.isnotnull("own.typical"), "language").when(F.isnotnull("wider.typical"), "script")
+    verdict = _base_failed().alias("base_failed"), band.otherwise("fixed").alias("band"), reasons.alias("reasons")
+    judged = joined.select("judged.*", *verdict)
     return judged.withColumn("kept", F.size("reasons") == 0)
 
 
@@ -175,12 +179,8 @@ def _base_failed() -> Column:
 def _rank_encoder(content: bytes) -> ChunkEncoder:
     lines = (line.rpartition(b" ") for line in content.splitlines())
     ranks = {base64.b64decode(token): int(rank) for token, _, rank in lines}
-    encode = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
-
-    def in_parts(run: str) -> list[int]:
-        return [id_ for start in range(0, len(run), LONGEST_RUN) for id_ in encode(run[start : start + LONGEST_RUN])]
-
-    return ChunkEncoder(byte_level_cuts(), one_by_one(in_parts))
+    encoding = tiktoken.Encoding("ranks", pat_str=_STRIDING_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return ChunkEncoder(byte_level_cuts(), one_by_one(encoding.encode_ordinary))
 
 
 def _entropy(ids: np.ndarray, offsets: np.ndarray) -> np.ndarray:
