@@ -12,6 +12,8 @@ from shelfcast.operators.sizes import broadcast_if_small
 from shelfcast.sources.scratch import Carried, pin
 
 DIGEST_BYTES = 16
+# What a row of a few numbers takes, which is the unit of the broadcast limit.
+ROW_BYTES = 64
 STORING_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.parquet.compression.codec": "zstd",
@@ -70,6 +72,13 @@ def join_side(stored: DataFrame, row_weight: int = 1) -> DataFrame:
     return broadcast_if_small(stored, stored.count() * row_weight)
 
 
+def text_side(stored: DataFrame) -> DataFrame:
+    """``join_side`` for a table with strings of any length, whose bytes count as further rows."""
+    lengths = (F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in stored.dtypes if kind == "string")
+    (size,) = stored.agg(F.sum(sum(lengths, F.lit(ROW_BYTES).cast("long")))).first()
+    return broadcast_if_small(stored, (size or 0) // ROW_BYTES)
+
+
 def with_findings(docs: DataFrame, findings: DataFrame) -> DataFrame:
     """Left-join ``findings``, which has one row per ``row_key``. Its columns replace those of the same name."""
     names = [name for name in findings.columns if name != "row_key"]

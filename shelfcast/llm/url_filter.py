@@ -11,18 +11,17 @@ import re
 import string
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import islice
 from typing import NamedTuple
 from urllib.parse import unquote
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm import arrays
 from shelfcast.llm.batches import Batches, by_size, map_batches
-from shelfcast.llm.frames import digest, join_side, store
+from shelfcast.llm.frames import digest, join_side, store, text_side
 from shelfcast.operators.sizes import broadcast_if_small
 from shelfcast.sources.inputs import local_frame
 from shelfcast.sources.shipping import ship_library
@@ -38,12 +37,11 @@ BLOCK_WORDS = (
     *("keygen", "malware", "phishing", "spam", "warez"),
 )
 
-LONGEST_WORD = 24
+# A word is looked up by its first letters, at most so many. The rest of a longer one is then compared.
+STEM_LETTERS = 24
 # The share of all words that a listed word is given, if the corpus has less of it.
 LISTED_WORD_SHARE = 1e-4
-# Tokens are hashed to this many features, which bounds the classifier whatever the corpus.
-FEATURES = 1 << 20
-# A name has up to LONGEST_WORD substrings per letter. A task holds about so many at a time.
+# A name has up to STEM_LETTERS substrings per letter. A task holds about so many at a time.
 BATCH_SUBSTRINGS = 500_000
 
 _URL = r"://([^/?#]*)([^?#]*)"
@@ -73,21 +71,25 @@ class Segmenter:
         counts = {**counts, **{word: max(counts.get(word, 0), total * LISTED_WORD_SHARE) for word in listed}}
         return cls({word: math.log(total / count) for word, count in counts.items()}, math.log(total))
 
+    @cached_property
+    def _lengths(self) -> set[int]:
+        return set(map(len, self.costs)) - {0}
+
     def split(self, name: str) -> list[str]:
         """The likeliest words of ``name``. Unknown words also pay per letter; the longest last word wins a tie."""
-        best = [(0.0, 0)]
+        best, unknown = [(0.0, 0)], (math.inf, 0)
         for end in range(1, len(name) + 1):
-            starts = range(max(end - LONGEST_WORD, 0), end)
-            best.append(min((best[start][0] + self._cost(name[start:end]), start) for start in starts))
+            cost, start = min(unknown, (best[-1][0] + self.unseen_cost, end - 1))
+            unknown = cost + _LETTER_COST, start
+            starts = (end - length for length in self._lengths if length <= end)
+            known = ((best[start][0] + self.costs.get(name[start:end], math.inf), start) for start in starts)
+            best.append(min([unknown, *known]))
         words, end = [], len(name)
         while end:
             words.append(name[best[end][1] : end])
             end = best[end][1]
         return words[::-1]
 
-    def _cost(self, word: str) -> float:
-        return self.costs.get(word, self.unseen_cost + _LETTER_COST * len(word))
-
 
 @dataclass(frozen=True)
 class Vocabulary:
@@ -99,16 +101,20 @@ class Vocabulary:
 
 @dataclass(frozen=True)
 class NaiveBayes:
-    """The log odds of blocking: before any token is seen, and what each feature adds."""
+    """The log odds of blocking: before any token is seen, and a table of the ``weight`` that each ``token`` adds."""
 
     prior: float
-    weights: np.ndarray
+    weights: DataFrame
 
 
 def learn_segmenter(texts: DataFrame, listed: Iterable[str] = BLOCK_WORDS) -> Vocabulary:
-    """Count the words of every ``text``. All of them and the ``listed`` ones are priced as by ``from_counts``."""
+    """Count the words of every ``text``. All of them and the ``listed`` ones are priced as by ``from_counts``.
+
+    Null and empty texts have no words, a word may have any length, and a repeated row counts each time. An empty
+    table leaves the listed words alone.
+    """
     words = texts.select(F.explode(F.split("text", r"\P{L}+")).alias("word"))
-    usable = words.where(F.length("word").between(1, LONGEST_WORD))
+    usable = words.where(F.col("word") != "")
     counts = store(usable.groupBy(F.lower("word").alias("word")).count())
     total = max(counts.agg(F.sum("count")).first()[0] or 0, 1 / LISTED_WORD_SHARE)
     floors = dict.fromkeys(listed, total * LISTED_WORD_SHARE)
@@ -163,19 +169,16 @@ def blocked_by_rule_or_word(block_words: Sequence[str] = BLOCK_WORDS) -> Column:
 
 def fit_naive_bayes(described: DataFrame, blocked: Column, smoothing: float = 1.0) -> NaiveBayes:
     """A multinomial model from the token counts of all described URLs whose label ``blocked`` is not null."""
-    # The extra feature stands for the URL itself, so that one aggregation counts the classes too.
-    features = F.explode(F.array_append(_features(), F.lit(FEATURES).cast("long"))).alias("feature")
-    labelled = described.where(blocked.isNotNull()).select(blocked.cast("int").alias("label"), features)
-    counted = labelled.groupBy("label", "feature").count().toArrow()
-    counts = np.zeros((2, FEATURES + 1))
-    counts[counted["label"].to_numpy(), counted["feature"].to_numpy()] = counted["count"].to_numpy()
-    urls, counts = counts[:, FEATURES] + smoothing, counts[:, :FEATURES]
-    seen = counts.any(axis=0)
-    smoothed = counts[:, seen] + smoothing
-    allow, block = np.log(smoothed / smoothed.sum(axis=1, keepdims=True))
-    weights = np.zeros(FEATURES, np.float32)
-    weights[seen] = block - allow
-    return NaiveBayes(math.log(urls[1] / urls[0]), weights)
+    # The empty token stands for the URL itself, so that one aggregation counts the classes too.
+    tokens = F.explode(F.array_append(_tokens(), "")).alias("token")
+    labelled = described.where(blocked.isNotNull()).select(blocked.alias("label"), tokens)
+    tallies = F.count_if(~F.col("label")).alias(ALLOW), F.count_if("label").alias(BLOCK)
+    counts = store(labelled.groupBy("token").agg(*tallies))
+    is_url, allow, block = F.col("token") == "", F.col(ALLOW) + smoothing, F.col(BLOCK) + smoothing
+    odds = dict(counts.groupBy(is_url).agg(F.log(F.sum(block) / F.sum(allow))).collect())
+    # Decimals add up to the same score in any order.
+    weight = (F.log(block / allow) - odds.get(False, 0.0)).cast("decimal(16, 12)")
+    return NaiveBayes(odds.get(True, 0.0), counts.where(~is_url).select("token", weight.alias("weight")))
 
 
 def judge_urls(described: DataFrame, model: NaiveBayes) -> DataFrame:
@@ -185,15 +188,13 @@ def judge_urls(described: DataFrame, model: NaiveBayes) -> DataFrame:
     such as a null or empty one, is allowed. Long URLs are read whole. Rows are independent, so null ids and
     repeated rows pass through, and an empty table gives no rows.
     """
-    ship_library(described.sparkSession)
-    shared = described.sparkSession.sparkContext.broadcast(model)
-
-    def log_odds(features: pa.Array) -> pa.Array:
-        offsets = arrays.offsets_of(features.value_lengths().to_numpy())
-        weights = shared.value.weights[features.flatten().to_numpy()]
-        return pa.array(shared.value.prior + arrays.row_sums(weights, offsets))
-
-    scored = described.withColumn("block_score", F.arrow_udf(log_odds, "double")(_features()))
+    key = digest(F.array_join(_tokens(), " "))
+    tokens = described.select(key.alias("key"), F.explode(_tokens()).alias("token")).distinct()
+    sums = tokens.join(text_side(model.weights), "token").groupBy("key").agg(F.sum("weight").alias("evidence"))
+    pages = described.drop("block_score").alias("pages")
+    joined = pages.join(join_side(store(sums)).alias("sums"), key == F.col("sums.key"), "left")
+    log_odds = model.prior + F.coalesce(F.col("sums.evidence").cast("double"), F.lit(0.0))
+    scored = joined.select("pages.*", log_odds.alias("block_score"))
     blocks = (F.col("block_score") > 0) & (F.size("host_words") + F.size("path_words") > 0)
     return scored.withColumn("verdict", F.coalesce("verdict", F.when(blocks, BLOCK).otherwise(ALLOW)))
 
@@ -233,21 +234,25 @@ def _split_names(names: DataFrame, vocabulary: Vocabulary) -> DataFrame:
             for batch in batches
             for key, name in zip(batch["key"].to_pylist(), batch["name"].to_pylist(), strict=True)
             for end in range(1, len(name) + 1)
-            for start in range(max(end - LONGEST_WORD, 0), end)
+            for start in range(max(end - STEM_LETTERS, 0), end)
         )
         while some := list(islice(pairs, BATCH_SUBSTRINGS)):
             yield [key for key, _ in some], [word for _, word in some]
 
     def split(batches: Batches) -> Iterator[Sequence]:
-        for batch in by_size(batches, "name", BATCH_SUBSTRINGS // LONGEST_WORD):
+        for batch in by_size(batches, "name", BATCH_SUBSTRINGS // STEM_LETTERS):
             rows = zip(batch["name"].to_pylist(), batch["costs"].to_pylist(), strict=True)
             yield batch["name"], [Segmenter(dict(costs or ()), unseen_cost).split(name) for name, costs in rows]
 
     names = store(names.withColumn("key", digest(F.col("name"))))
-    substrings = map_batches(names, "key binary, word string", list_substrings)
-    used = store(vocabulary.costs.join(substrings.select("word").distinct(), "word"))
-    costs = F.map_from_entries(F.collect_set(F.struct("word", "cost"))).alias("costs")
-    priced = substrings.join(join_side(used), "word").groupBy("key").agg(costs)
+    substrings = map_batches(names, "key binary, stem string", list_substrings)
+    stemmed = vocabulary.costs.withColumn("stem", F.substring("word", 1, STEM_LETTERS))
+    used, is_short = store(stemmed.join(substrings.select("stem").distinct(), "stem")), F.col("word") == F.col("stem")
+    found = substrings.join(join_side(used.where(is_short)), "stem")
+    if not (longer := used.where(~is_short)).isEmpty():
+        begun = substrings.join(longer.select("stem"), "stem", "semi").distinct().join(longer, "stem")
+        found = found.unionByName(begun.join(names, "key").where(F.contains("name", "word")).drop("name"))
+    priced = found.groupBy("key").agg(F.map_from_entries(F.collect_set(F.struct("word", "cost"))).alias("costs"))
     return map_batches(names.join(priced, "key", "left"), "name string, words array<string>", split)
 
 
@@ -269,13 +274,9 @@ def _longest_rule(rules: Sequence[Rule]) -> Column:
     return F.coalesce(*fitting, F.lit(None).cast("struct<name:string,verdict:string>"))
 
 
-def _features() -> Column:
-    """The feature of each token. A word in the host and the same word in the path are different tokens.
+def _tokens() -> Column:
+    """A URL's tokens. A word of the path starts with a slash, which sets it apart from the same word in the host.
 
     A token counts once per URL, so that one URL that repeats a word cannot outweigh its whole class.
     """
-
-    def hashed(column: str) -> Column:
-        return F.transform(column, lambda word: F.pmod(F.xxhash64(F.lit(column), word), F.lit(FEATURES)))
-
-    return F.array_union(hashed("host_words"), hashed("path_words"))
+    return F.array_union("host_words", F.transform("path_words", lambda word: F.concat(F.lit("/"), word)))

@@ -64,6 +64,34 @@ def test_rare_words_of_a_large_vocabulary_stay_whole(spark, write_corpus):
     assert judged[3][1] == "qaaaa ads"
 
 
+def test_known_and_unknown_words_of_any_length_stay_whole(spark, write_corpus):
+    known, unknown = "supercalifragilisticexpialidocious", "zq" * 20
+    pages = [(0, f"http://my{known}casino.{unknown}/", f"my {known} {known[:30]}ness")]
+    judged = jobs.url_verdicts(spark, write_corpus(pages=pages))
+    assert tuples(judged, "host_words") == [(f"my {known} casino {unknown}",)]
+
+
+def test_the_whole_job_equals_a_plain_classifier_with_a_weight_for_every_token(spark, write_corpus):
+    """There are so many tokens that some would share a weight if they were hashed to a million."""
+    rng = random.Random(2)
+    words = ["".join(rng.choices("dfghkwxyz", k=9)) for _ in range(6_000)]
+    urls = [([rng.choice([*GOOD, "casino"]), word, "com"], [rng.choice(["de", "fr", "en"]), word]) for word in words]
+    pages = [(n, "http://{}{}.{}/{}/{}".format(*host, *path), " ".join(host)) for n, (host, path) in enumerate(urls)]
+    tokens = [[*host, *(f"/{word}" for word in path)] for host, path in urls]
+    labels = ["casino" in each or "/de" in each for each in tokens]
+    seen = [Counter(token for each, bad in zip(tokens, labels) if bad == label for token in each) for label in (0, 1)]
+    totals = [counts.total() + len(seen[0] | seen[1]) for counts in seen]
+
+    def log_chance(each, label):
+        return math.log(labels.count(label) + 1) + sum(math.log((seen[label][t] + 1) / totals[label]) for t in each)
+
+    scores = [log_chance(each, 1) - log_chance(each, 0) for each in tokens]
+    blocked = ["/de" in each or ("/fr" not in each and score > 0) for each, score in zip(tokens, scores)]
+    judged = tuples(jobs.url_verdicts(spark, write_corpus(pages=pages)), "page_id", "block_score", "verdict")
+    assert [score for _, score, _ in judged] == pytest.approx(scores, abs=1e-9)
+    assert [verdict == "block" for *_, verdict in judged] == blocked
+
+
 def test_shuffle_joins_keep_the_words_in_order(spark, as_if_huge):
     urls = [(0, "http://mybestriver7.example/my%20page/12/mymyzq"), (1, "http://-/"), (2, None)]
     described = describe_urls(local_frame(spark, urls, "page_id long, url string"), [], SEGMENTER)
