@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.numbers import floor_divide, wide
-from shelfcast.llm.frames import join_side, store
+from shelfcast.llm.frames import store, text_side
 from shelfcast.llm.phrase_counts import count_phrases
 from shelfcast.operators.groups import Groups
 
@@ -39,7 +39,7 @@ def score_phrases(counts: DataFrame, fragment_percent: int = 80) -> DataFrame:
     """
     length = F.size("words")
     phrases = counts.select("lang", "phrase", F.col("count").alias("a"), F.split("phrase", " ").alias("words"))
-    phrases, parts = phrases.where(length > 1), join_side(counts.select("lang", "phrase", "count"))
+    phrases, parts = phrases.where(length > 1), text_side(counts.select("lang", "phrase", "count"))
 
     def run(start: Column, end: Column) -> Column:
         return F.array_join(F.slice("words", start + 1, end - start), " ")
@@ -63,7 +63,7 @@ def score_phrases(counts: DataFrame, fragment_percent: int = 80) -> DataFrame:
         .agg(F.max("a").alias("held"))
     )
     stands_alone = F.isnull("held") | (wide(F.col("held")) * 100 < wide(F.col("a")) * fragment_percent)
-    totals = join_side(store(counts.where(F.col("phrase") == "").select("lang", F.col("count").alias("n"))))
+    totals = text_side(store(counts.where(F.col("phrase") == "").select("lang", F.col("count").alias("n"))))
     whole = scored.join(holders, ["lang", "phrase"], "left").where(stands_alone).join(totals, "lang")
     return whole.select("lang", "phrase", "a", "l", "r", "n", "score")
 

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.llm import arrays
 from shelfcast.llm.batches import Batches, by_size, map_batches
-from shelfcast.llm.frames import Stored, join_side, store, whole_text
+from shelfcast.llm.frames import Stored, join_side, store, text_side, whole_text
 from shelfcast.llm.sieve import Sieve, broadcast_sieve
 from shelfcast.operators.ordering import number_rows
 
@@ -67,7 +67,7 @@ def group_variants(
     near = F.count_distinct("other_id").alias("n_near"), F.min("other_id").alias("form_id")
     nearest = near_pairs(vocabulary, symbols).groupBy("id").agg(*near)
 
-    entries = join_side(vocabulary.select("id", "word", "n"))
+    entries = text_side(vocabulary.select("id", "word", "n"))
     dominates = F.col("form_n") >= dominance * F.col("n")
     formed = store(
         vocabulary.join(store(nearest.join(entries.toDF("form_id", "form", "form_n"), "form_id")), "id", "left")
