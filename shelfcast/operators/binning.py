@@ -19,8 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.defaults import LABEL, MODEL_INPUTS
+from shelfcast.operators.ordering import number_in_place
 from shelfcast.operators.trees import Bins
-from shelfcast.sources.scratch import freeze
 from shelfcast.sources.shipping import ship_library
 
 BINS_PER_INPUT = 255
@@ -85,13 +85,27 @@ def lay_out_history(examples: DataFrame, period: str, inputs: Sequence[str] = MO
 
     placed = numbers.withColumn("period", F.array_position(F.lit(list(periods)), F.col("period")) - 1)
     packed = placed.mapInArrow(pack, "binned BINARY, bin_type STRING, labels BINARY, ends ARRAY<BIGINT>")
-    blocks = freeze(packed.withColumn("block", F.monotonically_increasing_id()))
+    blocks = number_in_place(packed, "block").withColumn("block", F.col("block").cast("int"))
     return {
         key: TrainSet(blocks, Prefix(place, bins.holding(shared) if len(bins) < len(shared) else None), bins, rows)
         for place, (key, bins, rows) in enumerate(history)
     }
 
 
+def cut_after(blocks: DataFrame, period: int) -> DataFrame:
+    """The blocks without the examples of later periods, for fits that would only skip those in every pass."""
+
+    def cut(batches: Batches) -> Batches:
+        for batch in batches:
+            for block in batch.to_struct_array():
+                binned, labels = Prefix(period, None).of(block)
+                if len(labels):
+                    kept = block.as_py() | {"binned": binned.tobytes(), "labels": labels.tobytes()}
+                    yield pa.RecordBatch.from_pylist([kept], batch.schema)
+
+    return blocks.mapInArrow(cut, blocks.schema)
+
+
 def _bins_through_time(numbers: DataFrame, inputs: Sequence[str]) -> Iterator[tuple[Any, Bins, int]]:
     """Each period with the bins and the count of all rows so far. Only a count per step of the scale is collected."""
     value = F.col("value")

@@ -33,10 +33,10 @@ from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import ArrayType, BinaryType, LongType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, IntegerType, LongType, StructType
 
 from shelfcast.defaults import LABEL, MODEL_INPUTS
-from shelfcast.operators.binning import BLOCK_ROWS, Batches, Prefix, TrainSet, as_numbers, lay_out
+from shelfcast.operators.binning import BLOCK_ROWS, Batches, Prefix, TrainSet, as_numbers, cut_after, lay_out
 from shelfcast.operators.sizes import MOST_PARTITION_ROWS
 from shelfcast.operators.trees import Bins, Tree, add_to_totals, empty_totals, histograms, predicted
 from shelfcast.sources.inputs import local_frame
@@ -53,7 +53,7 @@ MERGE_WIDTH = 32
 MOST_FITS_TOGETHER = 8
 
 _FORESTS = f"fit BIGINT, {FOREST_COLUMNS}"
-_RESIDUALS = StructType().add("block", LongType()).add("residuals", ArrayType(BinaryType()))
+_RESIDUALS = StructType().add("block", IntegerType()).add("residuals", ArrayType(BinaryType()))
 _TOTALS = StructType().add("place", LongType()).add("totals", BinaryType())
 
 
@@ -214,7 +214,8 @@ def _fit_side_by_side(blocks: DataFrame, fits: Sequence[_Fit]) -> DataFrame:
 def _fit_in_shared_passes(blocks: DataFrame, fits: Sequence[_Fit]) -> DataFrame:
     """Every pass serves all fits that are still running, so together they need no more passes than the longest."""
     spark, fronts, rows = blocks.sparkSession, [fit.front for fit in fits], sum(fit.rows for fit in fits)
-    with temporary(spark), closing(_Workspace(blocks, math.ceil(rows / _task_rows(spark, rows)))) as workspace:
+    needed = cut_after(blocks, max(front.prefix.period for front in fronts))
+    with temporary(spark), closing(_Workspace(needed, math.ceil(rows / _task_rows(spark, rows)))) as workspace:
         while any(front.growing for front in fronts):
             if any(front.growing and len(front.finished) >= TREES_PER_CHECKPOINT for front in fronts):
                 workspace.store_residuals(fronts)
@@ -257,7 +258,7 @@ class _Workspace:
         def update(batches: Batches) -> Batches:
             for block in _rows_of(batches):
                 left = [_examples(block, at, it)[1].tobytes() if it.growing else b"" for at, it in enumerate(fronts)]
-                yield _packed(block=block["block"].as_py(), residuals=left)
+                yield _packed(block=block["block"], residuals=left)
 
         self._stored.replace(self.joined.mapInArrow(update, _RESIDUALS))
         for front in fronts:
@@ -273,7 +274,7 @@ class _Workspace:
             cache.unpersist()
 
     def _cached(self, stored: DataFrame) -> DataFrame:
-        return stored.repartition(self._partitions, "block").persist()
+        return stored.repartitionById(self._partitions, "block").persist()
 
 
 def _examples(block: pa.StructScalar, place: int, front: _Front) -> tuple[np.ndarray, np.ndarray]:

@@ -31,12 +31,20 @@ def number_rows(
 ) -> DataFrame:
     """Number all rows consecutively in ``order``, and deliver them in that order.
 
-    A row's number is its place in its sorted partition plus the sizes of the partitions before. Only
-    those sizes are collected. With ``count_name``, every row also gets the number of all rows.
+    With ``count_name``, every row also gets the number of all rows.
     """
     ranged = rows.repartitionByRange(partitions, *order) if partitions else rows.repartitionByRange(*order)
+    return number_in_place(ranged.sortWithinPartitions(*order), name, start, count_name)
+
+
+def number_in_place(rows: DataFrame, name: str, start: int = 1, count_name: str | None = None) -> DataFrame:
+    """Checkpoint rows, and number them consecutively as they lie.
+
+    A row's number is its place in its partition plus the sizes of the partitions before. Only those sizes are
+    collected.
+    """
     places = {"_slice": F.spark_partition_id(), "_place": F.monotonically_increasing_id().bitwiseAND(_PLACE_MASK)}
-    placed = freeze(ranged.sortWithinPartitions(*order).withColumns(places))
+    placed = freeze(rows.withColumns(places))
     sizes = dict(placed.groupBy("_slice").count().collect())
     firsts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=start)
     first = F.expr(f"array({', '.join(f'{number}L' for number in firsts)})[_slice]")

@@ -90,7 +90,7 @@ def _goes_right(cuts: np.ndarray, inputs: np.ndarray, binned: np.ndarray, nodes:
         is_here = nodes == np.arange(len(cuts), dtype=nodes.dtype)[:, None]
         return (is_here & (binned[inputs] > cuts[:, None])).any(axis=0)
     nodes = nodes.astype(np.intp)
-    return binned.take((inputs * len(nodes))[nodes] + np.arange(len(nodes))) > cuts[nodes]
+    return binned.take((inputs * len(nodes)).take(nodes) + np.arange(len(nodes))) > cuts.take(nodes)
 
 
 def predicted(trees: Iterable[Tree], bins: Bins, binned: np.ndarray) -> np.ndarray:

@@ -45,7 +45,7 @@ def fit_once(full_fits, monkeypatch):
     """Lets the jobs share full-size fits that have the same settings and the same rows in the same places."""
 
     def remembered(wanted):
-        keys = [(estimator.trees, estimator.depth, tuple(train.blocks.collect())) for estimator, train in wanted]
+        keys = [(each.trees, each.depth, tuple(train.blocks.drop("ends").collect())) for each, train in wanted]
         new = {key: pair for key, pair in zip(keys, wanted, strict=True) if key not in full_fits}
         full_fits.update(zip(new, fit_together(list(new.values())), strict=True))
         return [full_fits[key] for key in keys]
