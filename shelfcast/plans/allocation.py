@@ -35,16 +35,16 @@ QUICK_TOLERANCE = 0.02
 
 
 def forecast_pairs(inputs: Inputs) -> DataFrame:
-    """The demand of the stored forecasts, linked by id because names need not be unique, or else of the planners'."""
+    """Named pairs from the stored forecasts, linked by id because names need not be unique, or from the planners'."""
     stores, products = inputs.stores(), inputs.products()
-    if not inputs.published.has(FORECASTS):
+    if not inputs.depend_on(FORECASTS.name):
         demand = allocation.demand_by_name(inputs.from_source(PLANNER_FORECASTS), stores, products)
         return allocation.as_pairs(demand, products)
     forecasts = inputs.stored(FORECASTS)
     if forecasts.dropna(subset=SERIES).isEmpty() and not forecasts.isEmpty():
         raise RuntimeError(f"none of the forecasts in {inputs.published.root} is linked to a store and a product")
     demand = catalogue.only_known(allocation.demand_by_id(forecasts, "predicted_units"), stores, products)
-    return allocation.as_pairs(demand, products)
+    return allocation.as_pairs(catalogue.with_names(demand, stores, products), products)
 
 
 def publish_allocation(publication: Publication, inputs: Inputs, pairs: DataFrame, shelf_capacity: int) -> DataFrame:

@@ -8,9 +8,13 @@ from shelfcast.defaults import SHELF_CAPACITY
 from shelfcast.operators import drafts
 from shelfcast.operators.allocation import fulfilled
 from shelfcast.operators.reports import plan_listing
+from shelfcast.plans.allocation import forecast_pairs
 from shelfcast.plans.common import read_catalogue, read_named_pairs, read_pairs
+from shelfcast.plans.stored import Inputs
+from shelfcast.sources import provenance
 from shelfcast.sources.inputs import read
 from shelfcast.sources.published import Outputs, Snapshot
+from shelfcast.sources.stages import DRAFT_RESULTS
 from shelfcast.sources.tables import DAILY_SALES, DRAFT_PLANS, PLAN_ALLOCATIONS, PLAN_SUMMARY, PRODUCTS
 
 
@@ -32,7 +36,7 @@ def plan_vs_actual(spark: SparkSession, source: str) -> DataFrame:
 
 def fulfilled_units(spark: SparkSession, source: str) -> DataFrame:
     """For each plan and pair, the forecast demand that the plan meets and that the even split meets."""
-    return _compare(spark, source).select(
+    return drafts.beside_even_split(read(spark, source, DRAFT_PLANS), read_named_pairs(spark, source)).select(
         *drafts.PLAN_LINE,
         "demand",
         fulfilled("plan_units").alias("plan_fulfilled"),
@@ -51,12 +55,12 @@ def allocation_report(spark: SparkSession, source: str, output: str | None = Non
     return plan_listing(published.read(PLAN_ALLOCATIONS), published.read(PLAN_SUMMARY))
 
 
-def _compare(spark: SparkSession, source: str) -> DataFrame:
-    return drafts.beside_even_split(read(spark, source, DRAFT_PLANS), read_named_pairs(spark, source))
-
-
 def _publish(spark: SparkSession, source: str, output: str | None) -> Snapshot:
+    """Demand and stock are the stored ones if there are any, and the comparison goes stale when they change."""
     with Outputs(spark, output).publish() as publication:
-        compared = publication.replace(PLAN_ALLOCATIONS, _compare(spark, source))
-        publication.replace(PLAN_SUMMARY, drafts.plan_totals(compared))
+        inputs = Inputs(publication, source)
+        compared = drafts.beside_even_split(read(spark, source, DRAFT_PLANS), forecast_pairs(inputs))
+        publication.replace(PLAN_SUMMARY, drafts.plan_totals(publication.replace(PLAN_ALLOCATIONS, compared)))
+        for table in DRAFT_RESULTS:
+            provenance.record(publication, table.name, inputs.versions)
     return publication

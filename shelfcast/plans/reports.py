@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,7 +36,7 @@ def overview_page(published: Snapshot) -> Page:
 
 def forecasts_page(published: Snapshot) -> Page:
     return {
-        "stale": _stale_results(published, stages.FORECAST),
+        "stale": _stale_results(published, *stages.RESULTS[stages.FORECAST]),
         "metrics": published.read(METRICS),
         "candidates": published.read(tables.LEADERBOARD).orderBy("validation_mae"),
         "forecasts": reports.forecast_listing(published.read(FORECASTS)),
@@ -45,7 +46,7 @@ def forecasts_page(published: Snapshot) -> Page:
 def allocation_page(published: Snapshot) -> Page:
     drafts = published.read(tables.PLAN_ALLOCATIONS), published.read(tables.PLAN_SUMMARY)
     return {
-        "stale": _stale_results(published, stages.ALLOCATE),
+        "stale": _stale_results(published, *stages.RESULTS[stages.ALLOCATE], *stages.DRAFT_RESULTS),
         "summary": with_gain(published.read(tables.SUMMARY)),
         "allocations": reports.allocation_listing(published.read(tables.ALLOCATIONS)),
         "drafts": reports.plan_listing(*drafts),
@@ -58,7 +59,7 @@ def scorecard_page(published: Snapshot) -> Page:
 
 def lineage_page(published: Snapshot) -> Page:
     """Each published result with every table that it depends on, to show why it is current or stale."""
-    results = [table for together in stages.RESULTS.values() for table in together if published.has(table)]
+    results = filter(published.has, chain(*stages.RESULTS.values(), stages.DRAFT_RESULTS))
     rows = [(*link, stages.state_of(published, t)) for t in results for link in provenance.links(published, t.name)]
     schema = "result STRING, depends_on STRING, role STRING, was_stored BOOLEAN, standing STRING, result_state STRING"
     return {"lineage": local_frame(published.spark, rows, schema)}
@@ -74,8 +75,8 @@ def scorecard(published: Snapshot) -> DataFrame:
     return card.select("metrics_state", *errors, "summary_state", *totals)
 
 
-def _stale_results(published: Snapshot, stage: str) -> DataFrame:
-    stale = [(table.name,) for table in stages.RESULTS[stage] if stages.state_of(published, table) == provenance.STALE]
+def _stale_results(published: Snapshot, *results: tables.Table) -> DataFrame:
+    stale = [(table.name,) for table in results if stages.state_of(published, table) == provenance.STALE]
     return local_frame(published.spark, stale, "stale_table STRING")
 
 

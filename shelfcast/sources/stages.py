@@ -7,7 +7,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame
 
-from shelfcast.sources import provenance
+from shelfcast.sources import provenance, tables
 from shelfcast.sources.provenance import CURRENT, MISSING, STALE
 from shelfcast.sources.published import Publication, Snapshot
 from shelfcast.sources.tables import ALLOCATIONS, FORECASTS, METRICS, PRODUCTS, SALES, STORES, SUMMARY, Table
@@ -18,6 +18,8 @@ NOT_RUN, FINISHED, OUT_OF_DATE = ("not_run", "finished", "out_of_date")
 LOADED = (STORES, PRODUCTS, SALES)
 # The results of a stage belong together. The first is the one that the next stage needs.
 RESULTS = {FORECAST: (FORECASTS, METRICS), ALLOCATE: (ALLOCATIONS, SUMMARY)}
+# The comparison of hand-made plans is no stage, but goes stale like an allocation.
+DRAFT_RESULTS = (tables.PLAN_ALLOCATIONS, tables.PLAN_SUMMARY)
 
 
 def status(snapshot: Snapshot, stage: str) -> str:
@@ -34,7 +36,7 @@ def publish_results(
     publication: Publication, results: Mapping[Table, DataFrame], inputs: Mapping[str, str | None], **settings: Any
 ) -> None:
     """Replace some or all results of one stage. Any other result of that stage no longer belongs with them."""
-    (together,) = (tables for tables in RESULTS.values() if results.keys() <= set(tables))
+    (together,) = (pair for pair in RESULTS.values() if results.keys() <= set(pair))
     for table, rows in results.items():
         publication.replace(table, rows)
     for table in results:
