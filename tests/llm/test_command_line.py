@@ -8,7 +8,7 @@ from shelfcast.llm.__main__ import JOBS, main
 def test_the_help_lists_every_job(capsys):
     with pytest.raises(SystemExit):
         main(["--help"])
-    assert len(JOBS) == 10 and JOBS.keys() <= set(capsys.readouterr().out.split())
+    assert len(JOBS) == 13 and JOBS.keys() <= set(capsys.readouterr().out.split())
 
 
 def test_a_job_saves_its_result(spark, corpus, rows, output):

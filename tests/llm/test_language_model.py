@@ -34,6 +34,20 @@ class PlainModel:
         return bucket, [self.counts[ngram] / self.contexts[ngram[:-1]] for ngram in seen]
 
 
+def plain_weights(events):
+    """Expectation-maximisation token by token, with one token credited to each estimate beforehand."""
+    weights, best = [1 / len(events[0])] * len(events[0]), -math.inf
+    while True:
+        credits, likelihood = [1.0] * len(weights), sum(map(math.log, weights))
+        for estimates, tokens in Counter(map(tuple, events)).items():
+            parts = [weight * estimate for weight, estimate in zip(weights, estimates, strict=True)]
+            credits = [credit + tokens * part / sum(parts) for credit, part in zip(credits, parts, strict=True)]
+            likelihood += tokens * math.log(sum(parts))
+        if likelihood - best < 1e-7 * len(events):
+            return weights
+        weights, best = [credit / sum(credits) for credit in credits], likelihood
+
+
 def test_scores_match_a_plain_model(spark, corpus, rows):
     folds = [0 if doc_id is None else zlib.crc32(str(doc_id).encode()) % 10 for doc_id, _ in rows]
     whole, kept = (PlainModel(text for (_, text), fold in zip(rows, folds) if fold > least) for least in (0, 1))
@@ -43,7 +57,7 @@ def test_scores_match_a_plain_model(spark, corpus, rows):
     for trigram in (each for (_, text), fold in zip(rows, folds) if fold == 1 for each in trigrams(text)):
         bucket, estimates = kept.estimates(trigram)
         events[bucket].append([1 / (types + 1), *(p and 2 ** (round(2 * math.log2(p)) / 2) for p in estimates)])
-    weights = {bucket: maximise_likelihood(np.array(seen), np.ones(len(seen))) for bucket, seen in events.items()}
+    weights = {bucket: plain_weights(seen) for bucket, seen in events.items()}
 
     def scores(text):
         counts = [whole.counts[trigram[2:]] for trigram in trigrams(text)]
