@@ -11,7 +11,8 @@ turns, and every plan on the way is within the limits:
   later ones read just that frontier. Stores are cached in zones, and the other zones are skipped.
 * **Move** spare units one store along those best routes, in all stores at once. Moving can only lower
   a product's worth, so the appraisal stays valid, and displaced units follow their routes to the end
-  without a new one. A chain of displacements thus costs passes in proportion to its length.
+  without a new one. A chain of displacements thus costs passes in proportion to its length. These
+  read and rewrite only the stores that lie on a route, and the others rest until the next appraisal.
 
 When no spare unit can add anything, the plan is optimal. This is the push-relabel method for flows
 (Goldberg and Tarjan, 1988) with global relabelling, pushing along the most gainful paths only. The
@@ -24,8 +25,6 @@ import logging
 from collections.abc import Iterator, Sequence
 from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
-from functools import reduce
-from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row
@@ -38,9 +37,8 @@ from shelfcast.sources.scratch import Carried, pin, temporary
 
 log = logging.getLogger(__name__)
 
-# A set of zones is the bits of one number. Spark skips cached rows by the batch, so smaller zones would gain nothing.
-MOST_ZONES = 63
-FEWEST_ZONE_LINES = 10_000
+# Stores are hashed to so many zones, which makes a set of zones the bits of one number.
+ZONES = 63
 
 
 @dataclass(frozen=True)
@@ -78,12 +76,9 @@ def optimise(lines: DataFrame, scenario: Sequence[str] = (), tolerance: float =
                 log.info("the plan is worth %d of at most %d", value, upper_bound)
                 if upper_bound - value <= tolerance * upper_bound:
                     return Solution(plan.rows.unionByName(lines.where(~can_sell)), value, upper_bound)
-                plan.replace(network.move(arranged, prospects))
-            for _ in range(steps - 1):
-                with temporary(spark), network.by_store(plan.rows) as arranged:
-                    if (displaced := network.follow(arranged, prospects)) is None:
-                        break
-                    plan.replace(network.move(arranged, displaced))
+                moving, resting = network.by_route(arranged, prospects)
+                moved = network.move_along(moving, prospects, steps)
+                plan.replace(resting.union(moved.select(*resting.columns)))
 
 
 def binding_limits(plan: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -130,8 +125,7 @@ class _Network:
         self.product_count, most_lines, self.line_count = sizes.first()
         self.products = Groups(product, hot=most_lines > group_rows(lines))
         self.stores = Groups(["zone", *store], hot=self.line_count > group_rows(lines) and has_hot_group(lines, store))
-        self.zones = min(self.line_count // FEWEST_ZONE_LINES + 1, MOST_ZONES)
-        self.zone = F.pmod(F.xxhash64(*store), F.lit(self.zones)).cast("int")
+        self.zone = F.pmod(F.xxhash64(*store), F.lit(ZONES)).cast("int")
         scale = self.product_count + 1
 
         def gain(worth: Column) -> Column:
@@ -151,7 +145,6 @@ class _Network:
 
         is_displaceable = (F.col("units") > 0) & (F.col("load") >= F.col("shelf"))
         self.per_product = [
-            (F.max("stock") - F.sum("units")).alias("spare"),
             at_least_zero(F.max(self.placement)).alias("worth"),
             F.max("worth").alias("before"),
             F.max(self.unmet).alias("unmet"),
@@ -197,7 +190,7 @@ class _Network:
         A better plan differs from this one by routes that start at spare units, which bounds what is left
         to gain.
         """
-        appraised, progress = self._pass(plan.withColumn("worth", F.lit(0)))
+        appraised, progress = self._pass(plan.withColumn("worth", F.lit(0)), F.max("stock") - F.sum("units"))
         if progress.frontier and (progress.waiting or for_all_products):
             loaded = self.stores.with_totals(plan, load=F.sum("units"))
             with _cached(loaded.where(F.col("load") >= F.col("shelf"))) as full_stores:
@@ -206,9 +199,29 @@ class _Network:
         prospects = appraised.select(*self.products.keys, "spare", "worth")
         return _Appraisal(prospects, progress.value, progress.value + int(progress.headroom), progress.steps)
 
-    def follow(self, plan: DataFrame, prospects: DataFrame) -> DataFrame | None:
+    def by_route(self, plan: DataFrame, prospects: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The lines of the stores on a best route, with their ``first_units``, and those of the stores that rest."""
+        lines = self.stores.with_totals(self._join(plan, prospects), **self.per_store)
+        marked = self.stores.with_totals(lines, is_moving=F.max(self.placement.eqNullSafe(F.col("worth"))))
+        moving = marked.where("is_moving").select(*plan.columns, F.col("units").alias("first_units"))
+        return moving, marked.where("NOT is_moving").select(*plan.drop("zone").columns)
+
+    def move_along(self, moving: DataFrame, prospects: DataFrame, steps: int) -> DataFrame:
+        """The ``moving`` lines after spare units, and those that they displace, have gone up to so many ``steps``."""
+        moved = Carried(self.move(moving, prospects))
+        if steps > 1:
+            moved.replace(moved.rows)
+        for _ in range(steps - 1):
+            with temporary(moving.sparkSession), self.by_store(moved.rows) as arranged:
+                if (displaced := self.follow(arranged, prospects)) is None:
+                    break
+                moved.replace(self.move(arranged, displaced))
+        return moved.rows
+
+    def follow(self, moved: DataFrame, prospects: DataFrame) -> DataFrame | None:
         """The units that are spare now, at their earlier worths. None if all of their routes are used up."""
-        appraised, progress = self._pass(self._join(plan, prospects))
+        spare = F.max("spare") - F.sum(F.col("units") - F.col("first_units"))
+        appraised, progress = self._pass(self._join(moved, prospects), spare)
         displaced = appraised.select(*self.products.keys, "spare", F.col("before").alias("worth"))
         return displaced if progress.on_route else None
 
@@ -228,10 +241,10 @@ class _Network:
             if products.where(F.col("available") != F.col("before")).isEmpty():
                 return pin(self._join(plan, products).groupBy(*self.stores.keys).agg(in_reach.alias("in_reach")))
 
-    def _pass(self, valued: DataFrame) -> tuple[DataFrame, Row]:
+    def _pass(self, valued: DataFrame, spare: Column) -> tuple[DataFrame, Row]:
         """One pass over the lines: the figures per product, and how the search stands."""
         loaded = self.stores.with_totals(valued, **self.per_store)
-        return self._settle(loaded.groupBy(*self.products.keys).agg(*self.per_product))
+        return self._settle(loaded.groupBy(*self.products.keys).agg(spare.alias("spare"), *self.per_product))
 
     def _revise(self, appraised: DataFrame, frontier: DataFrame) -> tuple[DataFrame, Row]:
         """What a further pass over all lines would give, from the lines of the ``frontier`` alone."""
@@ -248,7 +261,7 @@ class _Network:
 
     def _in_zones(self, lines: DataFrame, zones: int) -> DataFrame:
         """Spelt out as comparisons, which a cache can hold against the bounds of its batches."""
-        return lines.where(reduce(or_, (F.col("zone") == zone for zone in range(self.zones) if zones >> zone & 1)))
+        return lines.where(" OR ".join(f"zone = {zone}" for zone in range(ZONES) if zones >> zone & 1))
 
     def _join(self, plan: DataFrame, per_product: DataFrame) -> DataFrame:
         return plan.join(broadcast_if_small(per_product, self.product_count), list(self.products.keys))

@@ -112,7 +112,7 @@ def test_passes_grow_with_the_length_of_a_chain_and_scratch_does_not(spark, monk
 
 def test_late_passes_read_only_the_frontier_and_still_prove_the_optimum(spark, monkeypatch, capsys):
     """A chain of displacements runs through 7 stores. Of 1,260 others, half have room and half are full."""
-    revise, read = optimiser._Network._revise, []
+    revise, move, read, moved = optimiser._Network._revise, optimiser._Network.move, [], []
 
     def recorded(network, appraised, frontier):
         frontier.explain()
@@ -120,21 +120,22 @@ def test_late_passes_read_only_the_frontier_and_still_prove_the_optimum(spark, m
         return revise(network, appraised, frontier)
 
     monkeypatch.setattr(optimiser._Network, "_revise", recorded)
-    monkeypatch.setattr(optimiser, "FEWEST_ZONE_LINES", 1)
+    monkeypatch.setattr(optimiser._Network, "move", lambda *given: moved.append(given[1].count()) or move(*given))
     chain = [(0, s, p, 9, 9, 9, 1, 9 * (s < p)) for p in range(8) for s in (p - 1, p) if s >= 0]
     others = [(0, store, 99, 4 + store % 2 * 5, 10**6, 9, 1, 4 + store % 2 * 5) for store in range(100, 1_360)]
     solution = optimise(local_frame(spark, chain + others, f"{LINES}, units BIGINT"), resume=True)
     assert (solution.value, solution.status) == (9 * 8 + 630 * (4 + 9), "optimal")
     assert len(read) == 7 and all(6 - step in stores and len(stores) < 25 for step, stores in enumerate(read))
+    assert len(moved) == 8 and max(moved) <= len(chain)
     assert all(store < 7 or store % 2 for stores in read for store in stores)
     assert re.search(r"InMemoryTableScan .*\(zone#\d+ = \d+\)", capsys.readouterr().out)
 
 
 def test_zones_change_neither_the_plan_nor_its_bound(spark, monkeypatch):
     lines = list(random_problems(40, lambda rng, product: rng.sample(range(5), 2), seed=5))
-    whole = check(spark, lines, tolerance=0.02)
-    monkeypatch.setattr(optimiser, "FEWEST_ZONE_LINES", 1)
     zoned = check(spark, lines, tolerance=0.02)
+    monkeypatch.setattr(optimiser, "ZONES", 1)
+    whole = check(spark, lines, tolerance=0.02)
     assert (tuples(zoned.lines), zoned.upper_bound) == (tuples(whole.lines), whole.upper_bound)
 
 
