@@ -58,8 +58,9 @@ class CrowdSearch:
             tiled += [members.where(~is_large), unsplit]
             members = parts
         tiles = self._tiles(reduce(DataFrame.unionByName, tiled, members))
-        search = partial(_search_tiles, threshold=self.threshold)
-        in_tiles = map_batches(tiles.repartition("tile").sortWithinPartitions("tile"), "node long, other long", search)
+        # Tiles have from two members to hundreds. Ranges give tasks equal rows, where hashing gives them equal tiles.
+        dealt = tiles.repartitionByRange("tile").sortWithinPartitions("tile")
+        in_tiles = map_batches(dealt, "node long, other long", partial(_search_tiles, threshold=self.threshold))
         return reduce(DataFrame.unionByName, found, in_tiles).distinct()
 
     def _deviations(self, members: DataFrame) -> DataFrame:
