@@ -9,8 +9,8 @@ pass starts a tree and deepens all unfinished ones, and a tree sees its predeces
 They are complete when its last splits and its values are chosen, so the training error never rises. Nothing is
 sampled, and the model does not depend on where the rows lie, or on which other fits share its passes.
 
-Where there are many fits, as in a backtest, one may be no more than a task's fair share of all their rows. It then
-has no totals to exchange, and makes all its passes in that task while the others run beside it.
+A fit may be no more than one task's share of the work: it is small, or one of many, as in a backtest. It then has no
+totals to exchange, and makes all its passes in that task while the others run beside it.
 """
 
 from __future__ import annotations

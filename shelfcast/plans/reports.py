@@ -18,7 +18,7 @@ from shelfcast.plans.common import read_catalogue
 from shelfcast.plans.forecasting import publish_forecast
 from shelfcast.plans.stored import Inputs
 from shelfcast.sources import provenance, stages, tables
-from shelfcast.sources.inputs import local_frame, read, read_stored
+from shelfcast.sources.inputs import local_frame, read, read_delivered, read_stored
 from shelfcast.sources.published import Outputs, Snapshot
 from shelfcast.sources.tables import DAILY_SALES, FORECASTS, METRICS, PLANNER_FORECASTS
 
@@ -128,7 +128,7 @@ def query_or_empty(spark: SparkSession, source: str, output: str | None = None)
 
 def _publish_planners(outputs: Outputs, source: str) -> Snapshot:
     """Names are linked to the loaded stores and products, or else to those of ``source`` if it has any."""
-    planned = read(outputs.spark, source, PLANNER_FORECASTS)
+    planned = read_delivered(outputs.spark, source, PLANNER_FORECASTS)
     with outputs.publish() as publication:
         inputs = Inputs(publication, source, missing_ok=True)
         inputs.depend_on(tables.SALES.name)

@@ -34,6 +34,11 @@ def read(spark: SparkSession, source: str, table: Table, missing_ok: bool = Fals
             return read_stored(published, STORED_AS[table]).select(*table.columns)
         if missing_ok:
             return table.empty(spark)
+    return read_delivered(spark, source, table)
+
+
+def read_delivered(spark: SparkSession, source: str, table: Table) -> DataFrame:
+    """An input table for which no stored one may stand in, since publishing that again would pass it off as new."""
     return spark.read.schema(table.schema).parquet(_path(source, table))
 
 
