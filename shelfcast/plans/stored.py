@@ -31,6 +31,7 @@ class Inputs:
     def from_source(self, table: Table) -> DataFrame:
         if self.source is None:
             raise RuntimeError(f"run the load stage first: {self.published.root} lacks {table.name}")
+        self.depend_on(provenance.source_name(self.published.spark, self.source, table))
         return read(self.published.spark, self.source, table, self._missing_ok)
 
     def sales(self) -> DataFrame:

@@ -2,7 +2,8 @@
 
 No job marks anything as out of date. A result records the versions of the stored tables that it was made from, and
 is current for just as long as they are the stored ones, and current themselves. A table that was not stored at the
-time has no version, so a result made from a source folder goes stale as soon as the table is stored.
+time has no version, so a result made from a source folder goes stale as soon as the table is stored. Such a result
+also records the files that it read there, and goes stale when one of them is added, changed or removed.
 """
 
 from __future__ import annotations
@@ -11,11 +12,14 @@ import hashlib
 import json
 from collections.abc import Iterator, Mapping, Sequence
 from typing import Any, NamedTuple
+from weakref import WeakKeyDictionary
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from shelfcast.sources.published import Publication, Snapshot
-from shelfcast.sources.tables import FORECASTS, PRODUCTS
+from shelfcast.sources import files
+from shelfcast.sources.published import Outputs, Publication, Snapshot
+from shelfcast.sources.tables import FORECASTS, PRODUCTS, STORED_AS, Table
 
 MISSING, CURRENT, STALE = ("missing", "current", "stale")
 UNCHANGED, CHANGED = ("unchanged", "changed")
@@ -24,6 +28,8 @@ UNCHANGED, CHANGED = ("unchanged", "changed")
 PRODUCT_NAMES = "product_names"
 
 _RECORDS, _RESTOCKED = ("made_from", "restocked")
+_DELIVERED = ".parquet"
+_STAND_INS = {sent.name + _DELIVERED: stored for sent, stored in STORED_AS.items()}
 
 
 class Link(NamedTuple):
@@ -36,8 +42,26 @@ class Link(NamedTuple):
     standing: str
 
 
+class _Delivery(NamedTuple):
+    """An input table in a source folder. It is stale if it is a stale result of another output folder."""
+
+    version: str | None
+    is_stale: bool = False
+
+
+# A snapshot looks at each source table once, so that all its answers agree.
+_deliveries: WeakKeyDictionary[Snapshot, dict[str, _Delivery]] = WeakKeyDictionary()
+
+
+def source_name(spark: SparkSession, source: str, table: Table) -> str:
+    """The name under which a result depends on a table of a source folder: its full path."""
+    return files.qualified(spark, f"{source}/{table.name}{_DELIVERED}")
+
+
 def version_of(snapshot: Snapshot, name: str) -> str | None:
-    """A stored table's version, or None. Folders are never written twice, so their names identify the contents."""
+    """A table's version, or None. Stored folders are never written twice, so their names identify the contents."""
+    if name.endswith(_DELIVERED):
+        return _delivery(snapshot, name).version
     if name == PRODUCT_NAMES:
         products = version_of(snapshot, PRODUCTS.name)
         return snapshot.notes.get(_RESTOCKED, {}).get(products, products)
@@ -61,7 +85,16 @@ def record(
     It belongs with its ``partners`` as they are now, and goes stale if one of them is replaced without it.
     """
     beside = {table: version_of(publication, table) for table in (name, *partners)}
-    publication.notes.setdefault(_RECORDS, {})[name] = {"input": dict(inputs), "partner": beside, "settings": settings}
+    made = {"input": dict(inputs), "partner": beside, "settings": settings, "published_in": publication.version + 1}
+    publication.notes.setdefault(_RECORDS, {})[name] = made
+
+
+def editions(snapshot: Snapshot, name: str) -> Iterator[Snapshot]:
+    """The publications that replaced the result ``name``, newest first. Those in between are not read."""
+    outputs = Outputs(snapshot.spark, snapshot.root)
+    while version := _record_of(snapshot, name).get("published_in"):
+        yield outputs.snapshot(version)
+        snapshot = outputs.snapshot(version - 1)
 
 
 def settings_of(snapshot: Snapshot, name: str) -> Mapping[str, Any]:
@@ -73,12 +106,11 @@ def links(snapshot: Snapshot, name: str) -> Iterator[Link]:
         for table, version in _record_of(snapshot, name).get(role, {}).items():
             if table == name:
                 continue
-            is_result = role == "input" and (table == FORECASTS.name or _record_of(snapshot, table))
             if version != version_of(snapshot, table):
                 standing = CHANGED
             else:
-                standing = STALE if is_result and state_of(snapshot, table) == STALE else UNCHANGED
-            yield Link(name, table, role, version is not None, standing)
+                standing = STALE if role == "input" and _is_stale_result(snapshot, table) else UNCHANGED
+            yield Link(name, table, role, version is not None and not table.endswith(_DELIVERED), standing)
 
 
 def state_of(snapshot: Snapshot, name: str, through_inputs: bool = True) -> str:
@@ -95,3 +127,30 @@ def state_of(snapshot: Snapshot, name: str, through_inputs: bool = True) -> str:
 
 def _record_of(snapshot: Snapshot, name: str) -> Mapping[str, Any]:
     return snapshot.notes.get(_RECORDS, {}).get(name, {})
+
+
+def _is_stale_result(snapshot: Snapshot, name: str) -> bool:
+    if name.endswith(_DELIVERED):
+        return _delivery(snapshot, name).is_stale
+    return (name == FORECASTS.name or bool(_record_of(snapshot, name))) and state_of(snapshot, name) == STALE
+
+
+def _delivery(snapshot: Snapshot, path: str) -> _Delivery:
+    seen = _deliveries.setdefault(snapshot, {})
+    if path not in seen:
+        seen[path] = _look_at(snapshot.spark, path)
+    return seen[path]
+
+
+def _look_at(spark: SparkSession, path: str) -> _Delivery:
+    """Files are known by their names, lengths and times of change, so none is opened."""
+    if files.exists(spark, path):
+        listed = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+        marks = listed.select(F.xxhash64("path", "length", "modificationTime").alias("mark"))
+        count, mark = marks.coalesce(spark.sparkContext.defaultParallelism).agg(F.count("*"), F.bit_xor("mark")).first()
+        return _Delivery(f"{count}:{mark}")
+    source, _, name = path.rpartition("/")
+    if name not in _STAND_INS:
+        return _Delivery(None)
+    elsewhere, stored = Outputs(spark, source).snapshot(), _STAND_INS[name].name
+    return _Delivery(version_of(elsewhere, stored), _is_stale_result(elsewhere, stored))

@@ -165,8 +165,12 @@ class Outputs:
         self.root = str(root).rstrip("/") if root else scratch.new_folder(spark)
         self._manifests = f"{self.root}/manifests"
 
-    def snapshot(self) -> Snapshot:
-        return Snapshot(self.spark, self.root, self._latest_manifest())
+    def snapshot(self, version: int | None = None) -> Snapshot:
+        """The latest publication, or the one numbered ``version``. Number 0 is the folder before the first."""
+        if version is None:
+            return Snapshot(self.spark, self.root, self._latest_manifest())
+        manifest = files.read_text(self.spark, f"{self._manifests}/{version:010d}.json") if version else "{}"
+        return Snapshot(self.spark, self.root, json.loads(manifest))
 
     def read(self, table: Table) -> DataFrame:
         return self.snapshot().read(table)
