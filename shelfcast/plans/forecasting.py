@@ -10,6 +10,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Mapping
 from enum import Enum
+from typing import Any
 
 from pyspark.ml import Estimator
 from pyspark.sql import DataFrame, SparkSession
@@ -34,6 +35,7 @@ from shelfcast.operators.selection import (
     with_predictions,
 )
 from shelfcast.operators.splitting import split_by_time
+from shelfcast.plans.candidates import keep_candidates
 from shelfcast.plans.common import read_examples, read_split
 from shelfcast.plans.stored import Inputs
 from shelfcast.sources import stages
@@ -66,18 +68,19 @@ def publish_forecast(
     forecasts: DataFrame,
     metrics: DataFrame | None = None,
     method: Method | None = None,
+    **settings: Any,
 ) -> DataFrame:
     """Replace the forecasts, made from ``inputs``. The errors of the model behind the previous ones no longer apply."""
     publication.withdraw(METRICS, LEADERBOARD)
     results = {FORECASTS: forecasts} if metrics is None else {FORECASTS: forecasts, METRICS: metrics}
-    stages.publish_results(publication, results, inputs.versions, method=method)
+    stages.publish_results(publication, results, inputs.versions, method=method, **settings)
     return publication.read(FORECASTS)
 
 
 def make_forecast(
     publication: Publication, method: Method, source: str | None = None, candidates: Candidates | None = None
 ) -> DataFrame:
-    """Forecast the coming week by ``method``. A learned one comes with its test errors and its leaderboard."""
+    """Forecast the coming week by ``method``. A learned one keeps its test errors, leaderboard and candidates."""
     inputs = Inputs(publication, source)
     sales, names = inputs.sales(), inputs.names()
     if method is Method.LEARNED:
@@ -85,7 +88,8 @@ def make_forecast(
         selection = select_model(split, candidates)
         log.info("validation MAE: %s; same day last week: %s", selection.validation_maes, selection.naive_mae)
         week = horizon.forecast(selection.model, horizon.state_of_examples(split.examples), *names)
-        forecasts = publish_forecast(publication, inputs, week, selection.test_metrics(), method)
+        kept = keep_candidates(publication, candidates)
+        forecasts = publish_forecast(publication, inputs, week, selection.test_metrics(), method, candidates=kept)
         publication.replace(LEADERBOARD, selection.leaderboard())
         return forecasts
     if method in (Method.SUMMED_WEEK, Method.CORRECTED_WEEK):

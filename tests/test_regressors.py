@@ -9,9 +9,11 @@ from pyspark.ml.regression import GBTRegressor, LinearRegression
 from pyspark.ml.tuning import TrainValidationSplit
 
 from shelfcast.defaults import MODEL_INPUTS
+from shelfcast.operators.boosting import BoostedTrees
 from shelfcast.operators.ridge import Ridge
 from shelfcast.operators.selection import fit_one
 from shelfcast.plans import features, forecasting, serving
+from shelfcast.plans.candidates import kept_candidates
 from shelfcast.plans.common import read_split
 from shelfcast.plans.common_sql import SPLIT_EXAMPLES
 from shelfcast.plans.replenishment import load_stage, refresh
@@ -92,6 +94,36 @@ def test_a_tie_keeps_the_saved_model_and_a_new_winner_puts_its_forecast_out_of_d
     assert tuples(outputs.read(FORECASTS), "predicted_units") == [(units,) for units in range(105, 112)]
 
 
+def test_a_refresh_holds_the_same_contest_from_the_folder_alone(spark, source, output):
+    tables = source(stores=[(1, "A")], products=[(1, "Tea", "", 100)], daily_sales=ramp(range(1, 105)))
+    outputs, line = Outputs(spark, output), LinearRegression(regParam=0.5)
+    grid = [{line.regParam: 9.0}]
+    candidates = {
+        "search": TrainValidationSplit(estimator=line, estimatorParamMaps=grid, evaluator=RegressionEvaluator()),
+        "one/lag": Pipeline(stages=[VectorAssembler(inputCols=["lag_7"], outputCol="features"), line]),
+        "line": line,
+        "ridge": Ridge(300.0, ["lag_14"]),
+        "boosted": BoostedTrees(trees=2, depth=2, leaf_rows=3),
+    }
+    forecasting.forecast_next_week(spark, tables, output, candidates)
+    errors = dict(tuples(outputs.read(LEADERBOARD), "model", "validation_mae"))
+    load_stage(outputs, tables)
+    assert refresh(outputs) == ["forecast", "allocate"]
+    assert dict(tuples(outputs.read(LEADERBOARD), "model", "validation_mae")) == pytest.approx(errors)
+    assert len(set(errors.values())) == 5 and list(kept_candidates(outputs.snapshot())) == list(candidates)
+
+
+def test_a_candidate_that_cannot_be_saved_is_asked_for_and_never_left_out(spark, source, output):
+    tables = source(stores=[(1, "A")], products=[(1, "Tea", "", 100)], daily_sales=ramp(range(1, 40)))
+    outputs = Outputs(spark, output)
+    forecasting.forecast_next_week(spark, tables, output, {"ridge": Ridge(), "mine": LastWeekPlus(7.0)})
+    load_stage(outputs, tables)
+    with pytest.raises(RuntimeError, match="'mine'.*pass them again"):
+        refresh(outputs)
+    assert refresh(outputs, candidates={"other": Ridge(2.0)}) == ["forecast", "allocate"]
+    assert kept_candidates(outputs.snapshot())["other"].penalty == 2.0
+
+
 @pytest.mark.parametrize("days", [0, 16])
 def test_there_is_no_contest_without_examples_to_fit_and_to_validate_on(spark, source, days):
     assert serving.challenge_saved_model(spark, source(daily_sales=ramp(range(days)))).collect() == []
