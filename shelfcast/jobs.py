@@ -18,6 +18,7 @@ from shelfcast.plans import (
     quality,
     replenishment,
     reports,
+    revisions,
     serving,
     warehouse,
 )
@@ -26,7 +27,7 @@ from shelfcast.streaming import forecasts, retraining, sales
 
 BATCH_MODULES = (
     *(loading, quality, features, forecasting, serving, accuracy, demand),
-    *(allocation, drafts, replenishment, reports, warehouse),
+    *(allocation, drafts, replenishment, reports, revisions, warehouse),
 )
 STREAM_MODULES = (sales, forecasts, live_allocation, retraining)
 
