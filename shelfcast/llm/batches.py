@@ -8,12 +8,13 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from shelfcast.llm.arrays import as_bytes, run_bounds
-from shelfcast.llm.frames import whole_text
+from shelfcast.llm.frames import store, whole_text
 from shelfcast.sources.shipping import ship_library
 
 # Working arrays take some tens of bytes per byte of text, so a batch needs a few hundred megabytes at most.
@@ -80,5 +81,44 @@ def add_columns(
     return map_batches(docs.select(*carried, whole_text(column).alias("text")), StructType([*kept, *added]), work)
 
 
+def add_columns_by_join(
+    docs: DataFrame,
+    schema: str,
+    model: DataFrame,
+    keys_of: Callable[[pa.LargeBinaryArray], np.ndarray],
+    compute: Callable[[pa.LargeBinaryArray, pa.Table], Sequence],
+    block_bytes: int,
+    keep: Sequence[str] | None = None,
+) -> DataFrame:
+    """``add_columns`` with a ``model`` that is too large to broadcast, and has one row per ``key``.
+
+    The texts are cut into blocks of about ``block_bytes`` where they lie, so copies never crowd one block. ``compute``
+    is given a block's texts, and the model's rows for the ``keys_of`` those texts, some perhaps more than once.
+    """
+    added = StructType.fromDDL(schema)
+    kept = (docs if keep is None else docs.select(*keep)).drop(*added.names).schema
+    carried = [docs[_quoted(name)].alias(f"kept_{place}") for place, name in enumerate(kept.names)]
+    rows, result = docs.select(*carried, whole_text().alias("text")), StructType([*kept, *added]).toNullable()
+    layout, names = to_arrow_schema(result), rows.columns[:-1]
+
+    def number(batches: Batches) -> Iterator[Sequence]:
+        for block, batch in enumerate(by_size(batches, "text", block_bytes), TaskContext.get().partitionId() << 32):
+            yield *batch.columns, np.full(batch.num_rows, block)
+
+    def ask(batches: Batches) -> Iterator[Sequence]:
+        for batch in batches:
+            for first, end in pairwise(run_bounds(batch["block"].to_numpy())):
+                keys = keys_of(as_bytes(batch["text"][first:end]))
+                yield keys, pa.repeat(batch["block"][first], len(keys))
+
+    def answer(block: pa.Table, found: pa.Table) -> pa.Table:
+        columns = [*block.select(names).columns, *compute(as_bytes(block["text"]), found)]
+        return pa.Table.from_arrays(columns, schema=layout)
+
+    blocks = store(map_batches(rows, StructType([*rows.schema]).add("block", "long"), number))
+    asked = map_batches(blocks.select("block", "text"), StructType([model.schema["key"]]).add("block", "long"), ask)
+    return blocks.groupBy("block").cogroup(asked.join(model, "key").groupBy("block")).applyInArrow(answer, result)
+
+
 def _quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"

@@ -3,6 +3,9 @@
 Each word comes from one language, with the likelihood of its byte trigrams there. Expectation-maximisation estimates
 the share of every language in a text. The languages then join its set in the order of those shares, for as long as
 refitting with one more raises the likelihood by more than a penalty.
+
+A model of bounded size is broadcast. A larger one stays in a table and is joined to the trigrams that each block of
+texts has, with the same result.
 """
 
 from __future__ import annotations
@@ -18,9 +21,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.llm import arrays
-from shelfcast.llm.batches import Batches, add_columns, by_size, map_batches
+from shelfcast.llm.batches import Batches, add_columns, add_columns_by_join, by_size, map_batches
 from shelfcast.llm.frames import store, whole_text
 from shelfcast.llm.words import Words
+from shelfcast.operators.sizes import broadcast_if_small
+from shelfcast.sources.inputs import local_frame
 
 UNDETERMINED = "und"
 GRAM_BYTES = 3
@@ -32,12 +37,12 @@ QUOTE_CHANCE = 1e-3
 GRAMS_PER_WORD = 6
 EM_STEPS = 12
 
-# The most pairs of a language and a trigram that a model may have. It takes 8 bytes for each on every executor.
+# The most pairs of a language and a trigram that are broadcast. Each takes 8 bytes in every Python worker.
 MOST_MODEL_ENTRIES = 16_000_000
 # Bytes of text times languages that are worked on at once.
 BATCH_CELLS = 8 << 20
 
-_MIXTURE = "array<struct<lang:string,share:double>>"
+_VERDICT = "lang_pred string, score double, mixture array<struct<lang:string,share:double>>"
 
 
 @dataclass(frozen=True)
@@ -49,22 +54,20 @@ class Profiles:
     gains: tuple[np.ndarray, ...]
 
     @classmethod
-    def from_counts(cls, counted: pa.Table) -> Profiles:
-        """From distinct rows of ``lang`` and ``gram`` with their ``count``."""
-        counted = counted.sort_by([("lang", "ascending"), ("gram", "ascending")])
-        named = counted["lang"].combine_chunks().dictionary_encode()
-        language, grams, counts = named.indices.to_numpy(), counted["gram"].to_numpy(), counted["count"].to_numpy()
-        frequencies = counts / np.bincount(language, counts)[language]
-        _, gram = np.unique(grams, return_inverse=True)
-        pooled = np.bincount(gram, frequencies)[gram] / max(len(named.dictionary), 1)
-        gains = np.log1p((1 - POOLED_SHARE) * frequencies / (POOLED_SHARE * pooled)).astype(np.float32)
-        rows = [slice(*bounds) for bounds in pairwise(arrays.run_bounds(language))]
-        return cls(tuple(named.dictionary.to_pylist()), tuple(grams[r] for r in rows), tuple(gains[r] for r in rows))
+    def of(cls, languages: tuple[str, ...], entries: pa.Table) -> Profiles:
+        """From some or all rows of a ``ProfileTable``."""
+        grams = np.repeat(entries["key"].to_numpy(), pc.list_value_length(entries["places"]).to_numpy())
+        places, gains = (pc.list_flatten(entries[name]).to_numpy() for name in ("places", "gains"))
+        order = np.lexsort([grams, places])
+        rows = [order[first:end] for first, end in pairwise(np.searchsorted(places[order], range(len(languages) + 1)))]
+        return cls(languages, tuple(grams[own] for own in rows), tuple(gains[own] for own in rows))
 
     def likelihoods(self, spelled: _Trigrams) -> np.ndarray:
         """A row per language: each word's likelihood there, relative to the language that suits it best."""
-        logs = np.empty((len(self.languages), len(spelled.offsets) - 1))
+        logs = np.zeros((len(self.languages), len(spelled.offsets) - 1))
         for row, (grams, gains) in enumerate(zip(self.grams, self.gains, strict=True)):
+            if not len(grams):
+                continue
             places = np.searchsorted(grams, spelled.distinct).clip(max=len(grams) - 1)
             known = np.where(grams[places] == spelled.distinct, gains[places], 0).astype(np.float64)
             logs[row] = arrays.row_sums(known[spelled.numbers], spelled.offsets)
@@ -72,22 +75,40 @@ class Profiles:
         return np.maximum(np.exp((logs - logs.max(axis=0)) / GRAM_BYTES), QUOTE_CHANCE)
 
 
-def learn_profiles(docs: DataFrame, least_count: int = 1) -> Profiles:
+@dataclass(frozen=True)
+class ProfileTable:
+    """Stored ``entries``: per trigram, as ``key``, the ``places`` of the languages that know it and its ``gains``."""
+
+    languages: tuple[str, ...]
+    entries: DataFrame
+
+
+def learn_profiles(docs: DataFrame, least_count: int = 1) -> Profiles | ProfileTable:
     """Count the trigrams of every whole ``text`` by ``lang``, and keep those seen ``least_count`` times or more.
 
     Rows with a null language or without letters teach nothing, and a repeated row counts each time. A language has
-    at most 2^24 trigrams, and usually some ten thousand. A model too large to broadcast is an error.
+    at most 2^24 trigrams, and usually some ten thousand. A model too large to broadcast stays in a scratch table.
     """
     labelled = docs.where(F.isnotnull("lang")).select(whole_text("lang").alias("lang"), whole_text().alias("text"))
     summed = map_batches(labelled, "lang string, gram int, count long", _count_grams).groupBy("lang", "gram")
     counts = store(summed.agg(F.sum("count").alias("count")).where(F.col("count") >= least_count))
-    if (entries := counts.count()) > MOST_MODEL_ENTRIES:
-        raise ValueError(f"{entries} trigram counts are too many for one model: raise least_count")
-    return Profiles.from_counts(counts.toArrow())
+    totals = sorted(counts.groupBy("lang").agg(F.sum("count"), F.count("*")).collect())
+    languages = tuple(language for language, _, _ in totals)
+    numbered = [(language, place, total) for place, (language, total, _) in enumerate(totals)]
+    places = broadcast_if_small(local_frame(docs.sparkSession, numbered, "lang string, place int, n long"), len(totals))
+
+    frequency = F.col("count") / F.col("n")
+    known = F.collect_list(F.struct("place", frequency.alias("frequency"))).alias("known")
+    by_gram = counts.join(places, "lang").groupBy("gram").agg(known, F.sum(frequency / len(totals)).alias("pooled"))
+    gains = F.transform("known.frequency", lambda own: F.log1p((1 / POOLED_SHARE - 1) * own / F.col("pooled")))
+    entries = by_gram.select("gram", "known.place", gains.cast("array<float>")).toDF("key", "places", "gains")
+    if sum(size for _, _, size in totals) > MOST_MODEL_ENTRIES:
+        return ProfileTable(languages, store(entries))
+    return Profiles.of(languages, entries.toArrow())
 
 
 def identify_languages(
-    docs: DataFrame, profiles: Profiles, penalty: float = 8.0, keep: Sequence[str] | None = None
+    docs: DataFrame, profiles: Profiles | ProfileTable, penalty: float = 8.0, keep: Sequence[str] | None = None
 ) -> DataFrame:
     """Add each text's ``mixture`` of languages, the largest as ``lang_pred``, and that one's share as ``score``.
 
@@ -98,22 +119,33 @@ def identify_languages(
     Only the text decides, so null ids and repeated rows pass through, and an empty table gives no rows. The columns in
     ``keep``, by default all, stay unless a new one has their name.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(profiles)
-
-    def identify(texts: pa.Array) -> Sequence:
-        names = pa.array([*shared.value.languages, UNDETERMINED])
-        slices = by_size([pa.record_batch({"text": texts})], "text", BATCH_CELLS // len(names))
-        shares = np.vstack([infer_shares(some["text"], shared.value, penalty) for some in slices])
-        ranked = np.argsort(-shares, axis=1, kind="stable")
-        shares = np.take_along_axis(shares, ranked, axis=1)
-        sizes, languages, held = (shares > 0).sum(axis=1), ranked[shares > 0], shares[shares > 0]
-        offsets = arrays.offsets_of(sizes)
-        largest = np.where(sizes > 0, offsets[:-1], -1)
-        parts = pa.StructArray.from_arrays([names.take(languages), held], ["lang", "share"])
-        mixtures = pa.LargeListArray.from_arrays(offsets, parts)
-        return names.take(np.append(languages, len(names) - 1)[largest]), np.append(held, 0.0)[largest], mixtures
-
-    return add_columns(docs, f"lang_pred string, score double, mixture {_MIXTURE}", identify, keep)
+    if isinstance(profiles, Profiles):
+        shared = docs.sparkSession.sparkContext.broadcast(profiles)
+        return add_columns(docs, _VERDICT, lambda texts: _identify(texts, shared.value, penalty), keep)
+    languages = profiles.languages
+
+    def grams_of(texts: pa.Array) -> np.ndarray:
+        return _Trigrams.of(Words.of(texts).numbered()[1]).distinct
+
+    def identify(texts: pa.Array, entries: pa.Table) -> Sequence:
+        return _identify(texts, Profiles.of(languages, entries), penalty)
+
+    block_bytes = BATCH_CELLS // (len(languages) + 1)
+    return add_columns_by_join(docs, _VERDICT, profiles.entries, grams_of, identify, block_bytes, keep)
+
+
+def _identify(texts: pa.Array, profiles: Profiles, penalty: float) -> Sequence:
+    names = pa.array([*profiles.languages, UNDETERMINED])
+    slices = by_size([pa.record_batch({"text": texts})], "text", BATCH_CELLS // len(names))
+    shares = np.vstack([infer_shares(some["text"], profiles, penalty) for some in slices])
+    ranked = np.argsort(-shares, axis=1, kind="stable")
+    shares = np.take_along_axis(shares, ranked, axis=1)
+    sizes, languages, held = (shares > 0).sum(axis=1), ranked[shares > 0], shares[shares > 0]
+    offsets = arrays.offsets_of(sizes)
+    largest = np.where(sizes > 0, offsets[:-1], -1)
+    parts = pa.StructArray.from_arrays([names.take(languages), held], ["lang", "share"])
+    mixtures = pa.LargeListArray.from_arrays(offsets, parts)
+    return names.take(np.append(languages, len(names) - 1)[largest]), np.append(held, 0.0)[largest], mixtures
 
 
 def infer_shares(texts: pa.Array, profiles: Profiles, penalty: float) -> np.ndarray:
