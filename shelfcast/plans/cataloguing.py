@@ -26,7 +26,7 @@ def enter_catalog(outputs: Outputs, database: str | None = None, buckets: int |
 
 
 def sync_catalog(outputs: Outputs) -> list[str]:
-    """Copy the tables that have changed, return their names, and renew the views. Does nothing without a catalog."""
+    """Copy what has changed, return those tables' names, and renew the views. Does nothing without a catalog."""
     published = outputs.snapshot()
     if not catalog.database_of(published):
         return []
@@ -34,6 +34,6 @@ def sync_catalog(outputs: Outputs) -> list[str]:
     if changed := [table for table in stored if not catalog.has_current_copy(published, table)]:
         with outputs.publish() as published:
             for table in changed:
-                catalog.save_copy(published, table, read_stored(published, table))
+                catalog.save_copy(published, table, read_stored(published, table, catalog.behind(published, table)))
     catalog.attach(published)
     return [table.name for table in changed]

@@ -6,16 +6,36 @@ A folder without stored tables is loaded from the source first.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from shelfcast.defaults import SERIES
 from shelfcast.operators import features
 from shelfcast.plans.cataloguing import enter_catalog
 from shelfcast.plans.loading import load_missing
 from shelfcast.plans.reports import replace_results
 from shelfcast.plans.stored import Inputs
+from shelfcast.sources import catalog
 from shelfcast.sources.published import Outputs
 from shelfcast.sources.tables import FORECASTS
 
 
+def sync_catalog_tables(
+    spark: SparkSession, source: str, output: str | None = None, database: str | None = None, buckets: int | None = None
+) -> DataFrame:
+    """Bring the catalog up to date without planning anything, and sum up each month of sales that had to be copied.
+
+    Months without a changed day are neither read nor written, so this is cheap enough to follow every merge.
+    """
+    outputs = Outputs(spark, output)
+    load_missing(outputs, source)
+    before = outputs.snapshot()
+    enter_catalog(outputs, database, buckets)
+    by_series = catalog.sales_copied_since(outputs.snapshot(), before).groupBy(catalog.MONTH, *SERIES)
+    summed = by_series.agg(F.count("*").alias("sale_rows"), F.sum("units_sold").alias("units_sold"))
+    totals = (F.sum(name).alias(name) for name in ("sale_rows", "units_sold"))
+    return summed.groupBy(catalog.MONTH).agg(F.count("*").alias("series"), *totals)
+
+
 def bucketed_training_features(
     spark: SparkSession, source: str, output: str | None = None, database: str | None = None, buckets: int | None = None
 ) -> DataFrame:

@@ -4,6 +4,9 @@ Tables of stores and products are listed where they lie. Those with rows per ser
 sorted by series, all alike, so that windows, totals and joins by series read it in place. A copy is a result like any
 other: it is published with its provenance, and is used only while it is current.
 
+The copy of the sales is also partitioned by month, and records the version of each month's days. A change copies just
+its own months, and the next version of the table takes over the files of all the others.
+
 Every version is an external table of its own, behind a view with the plain name. Replacing the view is atomic and
 deletes nothing. The catalog need not outlive the session, because any session can list the published files again.
 """
@@ -11,8 +14,11 @@ deletes nothing. The catalog need not outlive the session, because any session c
 from __future__ import annotations
 
 import re
+from itertools import groupby
+from uuid import uuid4
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import functions as F
 
 from shelfcast.defaults import SERIES, SERIES_ORDER
 from shelfcast.sources import files, provenance
@@ -23,7 +29,11 @@ from shelfcast.sources.tables import ALLOCATIONS, FORECASTS, METRICS, PRODUCTS,
 BUCKETED = {SALES: (*SERIES, *SERIES_ORDER), FORECASTS: (*SERIES, "forecast_date"), ALLOCATIONS: SERIES}
 PLAIN = (STORES, PRODUCTS, METRICS, SUMMARY)
 
+MONTH = "sale_month"
+
 _CATALOG = "catalog"
+_DAY_OF_MONTH = r"-\d\d$"
+_PARTITIONS_SETTING = "spark.sql.hive.manageFilesourcePartitions"
 
 
 def choose(publication: Publication, database: str, buckets: int) -> None:
@@ -42,46 +52,92 @@ def buckets_of(snapshot: Snapshot) -> int | None:
 
 
 def has_current_copy(snapshot: Snapshot, table: Table) -> bool:
-    is_alike = provenance.settings_of(snapshot, _copy(table)).get("buckets") == buckets_of(snapshot)
-    return is_alike and provenance.state_of(snapshot, _copy(table), through_inputs=False) == provenance.CURRENT
+    state = provenance.state_of(snapshot, _copy(table), through_inputs=False)
+    return state == provenance.CURRENT and _is_laid_out(snapshot, table)
+
+
+def behind(snapshot: Snapshot, table: Table) -> list[str]:
+    """The parts of the stored ``table`` that have to be copied: of the sales, the days of the months that changed."""
+    kept = set(_current_months(snapshot)) if table == SALES else set()
+    return [part for part in snapshot.parts(table) if _month_of(part) not in kept]
 
 
 def save_copy(publication: Publication, table: Table, rows: DataFrame) -> None:
-    """Write ``rows``, which are those of the stored ``table``, with one sorted file per bucket."""
-    buckets, folder = buckets_of(publication), publication.replace_files(_copy(table))
-    writer = table.conform(rows).repartition(buckets, *SERIES).write.bucketBy(buckets, *SERIES).sortBy(*BUCKETED[table])
-    name = _versioned_name(publication, table, _copy(table))
-    writer.saveAsTable(name, "parquet", path=files.qualified(publication.spark, folder))
+    """Write ``rows``, which are the parts of ``table`` that are ``behind``, as a sorted file per bucket and month."""
+    buckets, rows, months = buckets_of(publication), table.conform(rows), {}
+
+    def bucketed(rows: DataFrame) -> DataFrameWriter:
+        return rows.repartition(buckets, *SERIES).write.bucketBy(buckets, *SERIES).sortBy(*BUCKETED[table])
+
+    if table == SALES:
+        months = _month_versions(publication)
+        dated = rows.withColumn(MONTH, F.regexp_replace(F.col("sale_date").cast("string"), _DAY_OF_MONTH, ""))
+        with publication.replace_parts(_copy(table), MONTH, _current_months(publication)) as folder:
+            _write(publication, bucketed(dated).partitionBy(MONTH), folder)
+    else:
+        _write(publication, bucketed(rows), publication.replace_files(_copy(table)))
     original = {table.name: provenance.version_of(publication, table.name)}
-    provenance.record(publication, _copy(table), original, buckets=buckets)
+    provenance.record(publication, _copy(table), original, buckets=buckets, months=months)
 
 
 def read_copy(snapshot: Snapshot, table: Table) -> DataFrame:
-    return snapshot.spark.table(_listed(snapshot, table))
+    return snapshot.spark.table(_listed(snapshot, table)).select(*table.columns)
+
+
+def sales_copied_since(snapshot: Snapshot, earlier: Snapshot) -> DataFrame:
+    """The sales, with their month, that were copied after the ``earlier`` snapshot. No other month is read."""
+    now, before = snapshot.folders[_copy(SALES)], earlier.folders.get(_copy(SALES), {})
+    months = [month for month in now if now[month] != before.get(month)]
+    return snapshot.spark.table(_listed(snapshot, SALES)).where(F.col(MONTH).isin(months))
 
 
 def attach(snapshot: Snapshot) -> None:
     """Point the views of this session's catalog at the snapshot's tables. One that is not published has no rows."""
     for table in (*BUCKETED, *PLAIN):
         nulls = ", ".join(f"CAST(NULL AS {kind}) AS {name}" for name, kind in table.types.items())
-        rows = f"SELECT * FROM {_listed(snapshot, table)}" if snapshot.has(table) else f"SELECT {nulls} WHERE false"
-        snapshot.spark.sql(f"CREATE OR REPLACE VIEW {_database(snapshot)}.{table.name} AS {rows}")
+        columns = ", ".join(table.columns)
+        rows = f"{columns} FROM {_listed(snapshot, table)}" if snapshot.has(table) else f"{nulls} WHERE false"
+        snapshot.spark.sql(f"CREATE OR REPLACE VIEW {_database(snapshot)}.{table.name} AS SELECT {rows}")
 
 
 def _copy(table: Table) -> str:
     return f"bucketed/{table.name}"
 
 
+def _is_laid_out(snapshot: Snapshot, table: Table) -> bool:
+    """Whether the copy has the chosen buckets and a record of its months. Without either it is made again in full."""
+    made = provenance.settings_of(snapshot, _copy(table))
+    return "months" in made and made["buckets"] == buckets_of(snapshot)
+
+
+def _month_of(day: str) -> str:
+    return re.sub(_DAY_OF_MONTH, "", day)
+
+
+def _month_versions(snapshot: Snapshot) -> dict[str, str]:
+    months = groupby(snapshot.parts(SALES), _month_of)
+    return {month: provenance.version_of_parts(snapshot, SALES.name, days) for month, days in months}
+
+
+def _current_months(snapshot: Snapshot) -> list[str]:
+    """The months whose copy was made from the days that are stored now."""
+    copied = provenance.settings_of(snapshot, _copy(SALES))["months"] if _is_laid_out(snapshot, SALES) else {}
+    return [month for month, version in _month_versions(snapshot).items() if copied.get(month) == version]
+
+
+def _write(publication: Publication, writer: DataFrameWriter, folder: str) -> None:
+    """Spark writes buckets only to a table. Dropping an external one leaves its files."""
+    spark, name = publication.spark, f"{_database(publication)}.writing_{uuid4().hex}"
+    writer.saveAsTable(name, "parquet", path=files.qualified(spark, folder))
+    spark.sql(f"DROP TABLE {name}")
+
+
 def _database(snapshot: Snapshot) -> str:
     database = f"`{database_of(snapshot)}`"
     snapshot.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} {_location(snapshot, f'{snapshot.root}/catalog')}")
     return database
 
 
-def _versioned_name(snapshot: Snapshot, table: Table, stored: str) -> str:
-    return f"{_database(snapshot)}.{table.name}_{provenance.version_of(snapshot, stored)}"
-
-
 def _listed(snapshot: Snapshot, table: Table) -> str:
     """The catalog's name for the table's files. A session that does not know them yet is told their layout."""
     stored, layout = table.name, ""
@@ -90,11 +146,27 @@ def _listed(snapshot: Snapshot, table: Table) -> str:
             raise RuntimeError(f"the bucketed copy of {table.name} in {snapshot.root} is out of date")
         keys, order = ", ".join(SERIES), ", ".join(BUCKETED[table])
         stored, layout = _copy(table), f"CLUSTERED BY ({keys}) SORTED BY ({order}) INTO {buckets_of(snapshot)} BUCKETS"
-    name, location = _versioned_name(snapshot, table, stored), _location(snapshot, *snapshot.paths(stored))
-    snapshot.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({table.schema}) USING parquet {layout} {location}")
+    name = f"{_database(snapshot)}.{table.name}_{provenance.version_of(snapshot, stored)}"
+    if table == SALES:
+        _list_months(snapshot, name, layout)
+    else:
+        location = _location(snapshot, *snapshot.paths(stored))
+        snapshot.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({table.schema}) USING parquet {layout} {location}")
     return name
 
 
+def _list_months(snapshot: Snapshot, name: str, layout: str) -> None:
+    """Make ``name`` the table whose partitions are the months' folders, whichever change wrote each."""
+    spark, stored = snapshot.spark, _copy(SALES)
+    if spark.conf.get(_PARTITIONS_SETTING).lower() != "true":
+        raise RuntimeError(f"without {_PARTITIONS_SETTING}, Spark would read the superseded months too")
+    layout = f"PARTITIONED BY ({MONTH}) {layout} {_location(snapshot, f'{snapshot.root}/{stored}')}"
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({SALES.schema}, {MONTH} STRING) USING parquet {layout}")
+    locations = {month: _location(snapshot, *snapshot.paths(stored, [month])) for month in snapshot.folders[stored]}
+    if partitions := " ".join(f"PARTITION ({MONTH} = '{month}') {location}" for month, location in locations.items()):
+        spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {partitions}")
+
+
 def _location(snapshot: Snapshot, folder: str) -> str:
     escaped = re.sub(r"(['\\])", r"\\\1", files.qualified(snapshot.spark, folder))
     return f"LOCATION '{escaped}'"

@@ -42,16 +42,17 @@ def read_delivered(spark: SparkSession, source: str, table: Table) -> DataFrame:
     return spark.read.schema(table.schema).parquet(_path(source, table))
 
 
-def read_stored(published: Snapshot, table: Table) -> DataFrame:
-    """A published table as jobs take it, from its bucketed copy while that is current.
+def read_stored(published: Snapshot, table: Table, parts: Sequence[str] | None = None) -> DataFrame:
+    """A published table as jobs take it, from its bucketed copy while that is current, or only some ``parts`` of it.
 
     Merged days of the sales that never had an id get a negative one, made from their key.
     """
-    if catalog.has_current_copy(published, table):
+    if parts is None and catalog.has_current_copy(published, table):
         return catalog.read_copy(published, table)
     if table != SALES:
-        return published.read(table)
-    return published.read(SALES).withColumn("id", F.coalesce("id", F.xxhash64(*SERIES_DAY).bitwiseOR(-(1 << 63))))
+        return published.read(table, parts)
+    made_id = F.xxhash64(*SERIES_DAY).bitwiseOR(-(1 << 63))
+    return published.read(SALES, parts).withColumn("id", F.coalesce("id", made_id))
 
 
 def read_stream(spark: SparkSession, source: str, table: Table, files_per_batch: int) -> DataFrame:

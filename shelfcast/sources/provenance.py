@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import json
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from typing import Any, NamedTuple
 from weakref import WeakKeyDictionary
 
@@ -67,7 +67,13 @@ def version_of(snapshot: Snapshot, name: str) -> str | None:
         return snapshot.notes.get(_RESTOCKED, {}).get(products, products)
     if name not in snapshot.folders:
         return None
-    return hashlib.sha256(json.dumps(snapshot.folders[name], sort_keys=True).encode()).hexdigest()[:16]
+    return version_of_parts(snapshot, name, snapshot.folders[name])
+
+
+def version_of_parts(snapshot: Snapshot, name: str, parts: Iterable[str]) -> str:
+    """The version of some parts of a stored table, which changes to the others leave as it is."""
+    folders = {part: snapshot.folders[name][part] for part in parts}
+    return hashlib.sha256(json.dumps(folders, sort_keys=True).encode()).hexdigest()[:16]
 
 
 def restock(publication: Publication, products: DataFrame) -> None:

@@ -90,6 +90,13 @@ class Publication(Snapshot):
         self.folders[name] = {_WHOLE: [self._new_folder(name)]}
         return self.paths(name)[0]
 
+    @contextmanager
+    def replace_parts(self, name: str, column: str, kept: Sequence[str]) -> Iterator[str]:
+        """Like ``replace_files``, for files that the caller partitions by ``column``. The parts in ``kept`` stay."""
+        folder = self._new_folder(name)
+        yield f"{self.root}/{folder}"
+        self.folders[name] = {part: self.folders[name][part] for part in kept} | self._parts_in(folder, column)
+
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add ``rows`` to the table, and return just them as stored."""
         written = self._write(table, rows)
@@ -145,7 +152,11 @@ class Publication(Snapshot):
         # Rebalancing gives a small part one file and a large one several, instead of one from every task.
         clustered = table.conform(rows).withColumn(part, F.expr(table.part)).hint("rebalance", part)
         clustered.write.partitionBy(part).parquet(path)
-        names = (name for name in files.list_names(self.spark, path) if name.startswith(f"{part}="))
+        return self._parts_in(folder, part)
+
+    def _parts_in(self, folder: str, column: str) -> dict[str, list[str]]:
+        listed = files.list_names(self.spark, f"{self.root}/{folder}")
+        names = (name for name in listed if name.startswith(f"{column}="))
         return {name.partition("=")[2]: [f"{folder}/{name}"] for name in names}
 
 

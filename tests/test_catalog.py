@@ -1,5 +1,6 @@
 """Catalog tables: bucketed so that work by series needs no shuffle, and never read by a job once they are behind."""
 
+from datetime import date
 from pathlib import Path
 from uuid import uuid4
 
@@ -9,7 +10,9 @@ from shelfcast.plans import loading, reports, warehouse
 from shelfcast.plans.cataloguing import enter_catalog, sync_catalog
 from shelfcast.plans.replenishment import refresh
 from shelfcast.plans.stored import Inputs
+from shelfcast.sources import catalog
 from shelfcast.sources.published import Outputs
+from shelfcast.sources.tables import SALES
 from tests.compare import tuples
 from tests.made_up import day, ramp, upload
 
@@ -77,3 +80,43 @@ def test_forgotten_tables_are_listed_again_without_copying(spark, tables, output
 def test_a_database_name_is_never_sql(spark, output):
     with pytest.raises(ValueError, match="letters, digits"):
         enter_catalog(Outputs(spark, output), "a`; DROP TABLE b")
+
+
+@pytest.fixture
+def three_months(source):
+    """Two stores sell from 1 July to 8 September."""
+    return source(daily_sales=ramp(range(1, 71)) + ramp(range(1, 71), store=2))
+
+
+def test_only_changed_months_are_read_and_copied(spark, source, three_months, output, database, capsys):
+    def files_of(month):
+        return {path for path in spark.table(f"{database}.sales").inputFiles() if f"sale_month={month}" in path}
+
+    outputs = Outputs(spark, output)
+    loading.upsert_sales(spark, three_months, output)
+    copied = warehouse.sync_catalog_tables(spark, three_months, output, database, buckets=2)
+    assert tuples(copied, "sale_month", "sale_rows") == [("2024-07", 62), ("2024-08", 62), ("2024-09", 16)]
+    august, reader = files_of("2024-08"), spark.table(f"{database}.sales")
+
+    loading.upsert_sales(spark, source(sales_uploads=[upload(1, 2, 10), upload(2, 93, 7)]), output)
+    assert {part[:7] for part in catalog.behind(outputs.snapshot(), SALES)} == {"2024-07", "2024-10"}
+    uncopied = tuples(Inputs(outputs.snapshot()).sales())
+    copied = warehouse.sync_catalog_tables(spark, three_months, output)
+    assert tuples(copied) == [("2024-07", 2, 62, 2 * sum(range(32)) + 8), ("2024-10", 1, 1, 7)]
+    assert august and files_of("2024-08") == august
+    assert tuples(spark.table(f"{database}.sales")) == uncopied and reader.count() == 140
+    assert warehouse.sync_catalog_tables(spark, three_months, output).collect() == []
+
+    (examples := warehouse.bucketed_training_features(spark, three_months, output)).explain()
+    assert "Exchange" not in capsys.readouterr().out
+    assert tuples(examples.where("store_id = 2"), "sale_date", "lag_14") == [(day(t), t - 14) for t in range(15, 71)]
+
+
+def test_months_that_a_load_takes_away_leave_the_catalog(spark, source, three_months, empty, output, database):
+    loading.create_tables(spark, three_months, output, database)
+    far_days = [(1, 1, 1, date.min, 5, 0), (2, 1, 1, date(1582, 10, 10), 5, 0), (3, 1, 1, date.max, 5, 0)]
+    loading.create_tables(spark, source(daily_sales=far_days), output)
+    assert tuples(spark.table(f"{database}.sales")) == far_days
+    assert catalog.behind(Outputs(spark, output).snapshot(), SALES) == []
+    loading.create_tables(spark, empty, output)
+    assert spark.table(f"{database}.sales").isEmpty()
