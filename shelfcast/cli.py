@@ -70,6 +70,7 @@ def _parser() -> argparse.ArgumentParser:
     refresh.add_argument("--output", required=True, help="folder of published tables")
     refresh.add_argument("--method", choices=[method.value for method in Method], help="forecast this way from now on")
     refresh.add_argument("--shelf-capacity", type=int, help="units that a store can receive from now on")
+    refresh.add_argument("--amend", action="store_true", help="keep what still fits of the published plan")
     refresh.set_defaults(command=_refresh)
 
     report = commands.add_parser("report", parents=[session, printing], help="print a report")
@@ -126,7 +127,7 @@ def _run_stage(arguments: argparse.Namespace) -> None:
 
 def _refresh(arguments: argparse.Namespace) -> None:
     outputs = Outputs(build_session(arguments.master), arguments.output)
-    redone = replenishment.refresh(outputs, arguments.method, arguments.shelf_capacity)
+    redone = replenishment.refresh(outputs, arguments.method, arguments.shelf_capacity, amend=arguments.amend)
     print(f"redone: {', '.join(redone) or 'nothing'}")
 
 

@@ -20,6 +20,7 @@ from shelfcast.plans import (
     reports,
     revisions,
     serving,
+    shelves,
     warehouse,
 )
 from shelfcast.streaming import allocation as live_allocation
@@ -27,7 +28,7 @@ from shelfcast.streaming import forecasts, retraining, sales
 
 BATCH_MODULES = (
     *(loading, quality, features, forecasting, serving, accuracy, demand),
-    *(allocation, drafts, replenishment, reports, revisions, warehouse),
+    *(allocation, shelves, drafts, replenishment, reports, revisions, warehouse),
 )
 STREAM_MODULES = (sales, forecasts, live_allocation, retraining)
 

@@ -19,6 +19,8 @@ from shelfcast.operators.constraints import ConstraintError
 from shelfcast.operators.groups import Groups
 from shelfcast.operators.joins import look_up, overall
 from shelfcast.operators.optimiser import optimise
+from shelfcast.operators.shelves import Shelves
+from shelfcast.sources.scratch import pin
 
 
 def demand_by_name(forecasts: DataFrame, stores: DataFrame, products: DataFrame) -> DataFrame:
@@ -80,17 +82,30 @@ def apportion(rows: DataFrame, key: str, weight: str, limit: Column, tie: str, n
     )
 
 
-def limit_breaches(shipments: DataFrame, units: str, shelf: int, plan: Sequence[str] = ()) -> DataFrame:
+def carry_over(lines: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Give ``lines`` as many of an ``earlier`` plan's ``optimal_units`` as still fit, as their ``units``.
+
+    A pair keeps no more than its demand. A product beyond its stock, and then a store beyond its shelf, is cut back
+    in proportion, so that a shortage is shared.
+    """
+    shipped = lines.join(earlier.select(*SERIES, "optimal_units"), list(SERIES), "left")
+    wanted = shipped.withColumn("wanted", fulfilled(at_least_zero("optimal_units")))
+    in_stock = apportion(pin(wanted), "product_id", "wanted", F.col("stock"), "store_id", "in_stock")
+    fitted = apportion(pin(in_stock), "store_id", "in_stock", F.col("shelf"), "product_id", "units")
+    return fitted.select(*lines.columns, "units")
+
+
+def limit_breaches(shipments: DataFrame, units: str, shelf: Column | int, plan: Sequence[str] = ()) -> DataFrame:
     """Per ``plan``, count the products shipped beyond their ``stock`` and the stores loaded beyond ``shelf``."""
     keys = [F.col(name) for name in plan]
     store, product = F.col("store_id"), F.col("product_id")
     return (
         shipments.groupingSets([[*keys, store], [*keys, product]], *keys, store, product)
-        .agg(F.sum(units).alias("shipped"), F.max("stock").alias("stock"))
+        .agg(F.sum(units).alias("shipped"), F.max("stock").alias("stock"), F.max(F.lit(shelf)).alias("shelf"))
         .groupBy(*plan)
         .agg(
             F.count_if(product.isNotNull() & (F.col("shipped") > F.col("stock"))).alias("stock_breaches"),
-            F.count_if(store.isNotNull() & (F.col("shipped") > shelf)).alias("shelf_breaches"),
+            F.count_if(store.isNotNull() & (F.col("shipped") > F.col("shelf"))).alias("shelf_breaches"),
         )
     )
 
@@ -103,10 +118,20 @@ class Allocation:
     summary: DataFrame
 
 
-def allocate(pairs: DataFrame, shelf: int = SHELF_CAPACITY) -> Allocation:
-    """The plan that meets the most demand, checked against both limits, beside the even split."""
-    solution = optimise(as_lines(pairs.select(*SERIES, "demand", "stock"), shelf))
-    breaches = limit_breaches(solution.lines, "units", shelf).first()
+def allocate(
+    pairs: DataFrame,
+    shelf: int = SHELF_CAPACITY,
+    own_shelves: DataFrame | None = None,
+    earlier: DataFrame | None = None,
+) -> Allocation:
+    """The plan that meets the most demand, checked against both limits, beside the even split.
+
+    Stores in ``own_shelves`` take their ``capacity`` in place of ``shelf``. Many plans meet equally much. Given an
+    ``earlier`` one, the search starts from what still fits of it, and so ends at one that differs little.
+    """
+    lines = Shelves(shelf, own_shelves).attach(as_lines(pairs.select(*SERIES, "demand", "stock"), shelf))
+    solution = optimise(lines) if earlier is None else optimise(carry_over(lines, earlier), resume=True)
+    breaches = limit_breaches(solution.lines, "units", F.col("shelf")).first()
     if any(breaches):
         raise ConstraintError(f"the plan breaks its limits: {breaches}")
     planned = with_even_split(solution.lines).select(

@@ -10,13 +10,16 @@ from pyspark.sql import functions as F
 from shelfcast.defaults import SERIES
 from shelfcast.operators.accuracy import forecast_scores, with_actuals
 from shelfcast.operators.joins import look_up
+from shelfcast.operators.shelves import Shelves
 
 
-def changed_shipments(before: DataFrame, after: DataFrame, restocked: DataFrame, new_shelves: bool) -> DataFrame:
+def changed_shipments(
+    before: DataFrame, after: DataFrame, restocked: DataFrame, shelves_before: Shelves, shelves_after: Shelves
+) -> DataFrame:
     """The pairs that two plans ship different units to. A pair that a plan lacks has no demand and no units there.
 
     The ``cause`` is the nearest input that changed: the pair's ``demand``, else its product's ``stock`` (those are the
-    ``restocked`` ones), else the ``shelves``. Failing all three, its units moved to or from ``other_pairs``.
+    ``restocked`` ones), else its store's ``shelves``. Failing those, its units moved to or from ``other_pairs``.
     """
 
     def side(plan: DataFrame, when: str) -> DataFrame:
@@ -29,11 +32,12 @@ def changed_shipments(before: DataFrame, after: DataFrame, restocked: DataFrame,
     both = side(before, "before").join(side(after, "after"), list(SERIES), "full").fillna(0, figures)
     marks = restocked.select("product_id", F.lit(True).alias("is_restocked"))
     cause = F.when(differs("demand"), "demand").when(F.col("is_restocked"), "stock")
-    return look_up(both.where(differs("units")), marks, ["product_id"], "left").select(
+    changed = shelves_after.attach(shelves_before.attach(both.where(differs("units")), "shelf_before"), "shelf_after")
+    return look_up(changed, marks, ["product_id"], "left").select(
         *SERIES,
         *figures,
         (F.col("units_after") - F.col("units_before")).alias("units_change"),
-        cause.otherwise("shelves" if new_shelves else "other_pairs").alias("cause"),
+        cause.when(differs("shelf"), "shelves").otherwise("other_pairs").alias("cause"),
     )
 
 

@@ -2,6 +2,7 @@
 
 Unless a job says otherwise, demand is the planners' forecast, summed per store and product. A job with an
 ``output`` takes the forecasts, stores and stock that are stored there, and only what is not from its ``source``.
+It also respects the stores' own shelf capacities, so that its ``shelf_capacity`` is that of the other stores.
 """
 
 from __future__ import annotations
@@ -47,9 +48,15 @@ def forecast_pairs(inputs: Inputs) -> DataFrame:
     return allocation.as_pairs(catalogue.with_names(demand, stores, products), products)
 
 
-def publish_allocation(publication: Publication, inputs: Inputs, pairs: DataFrame, shelf_capacity: int) -> DataFrame:
-    """Replace the allocations and their summary, whose ``status`` says whether the plan is proven optimal."""
-    result = allocation.allocate(pairs, shelf_capacity)
+def publish_allocation(
+    publication: Publication, inputs: Inputs, pairs: DataFrame, shelf_capacity: int, amend: bool = False
+) -> DataFrame:
+    """Replace the allocations and their summary, whose ``status`` says whether the plan is proven optimal.
+
+    To ``amend`` is to start from the published plan. That is no input, since the result is optimal whatever it was.
+    """
+    earlier = publication.read(ALLOCATIONS) if amend and publication.has(ALLOCATIONS) else None
+    result = allocation.allocate(pairs, shelf_capacity, inputs.own_shelves(), earlier)
     named = catalogue.with_names(result.pairs, inputs.stores(), inputs.products())
     _publish(publication, inputs, {ALLOCATIONS: named, SUMMARY: result.summary}, shelf_capacity)
     log.info("allocation: %s", publication.read(SUMMARY).first().asDict())
@@ -172,7 +179,7 @@ def allocation_gain(
     """
     with Outputs(spark, output).publish() as publication:
         inputs = Inputs(publication, source)
-        summary = allocation.allocate(forecast_pairs(inputs), shelf_capacity).summary
+        summary = allocation.allocate(forecast_pairs(inputs), shelf_capacity, inputs.own_shelves()).summary
         _publish(publication, inputs, {SUMMARY: summary}, shelf_capacity)
     return allocation.with_gain(publication.read(SUMMARY).drop("upper_bound", "status"))
 

@@ -6,12 +6,14 @@ from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfcast.defaults import SHELF_CAPACITY
 from shelfcast.operators import revisions
+from shelfcast.operators.shelves import Shelves
 from shelfcast.operators.sizes import broadcast_if_small
 from shelfcast.sources import provenance
 from shelfcast.sources.inputs import local_frame, read_stored
-from shelfcast.sources.published import Outputs
-from shelfcast.sources.tables import ALLOCATIONS, FORECASTS, PRODUCTS, SALES
+from shelfcast.sources.published import Outputs, Snapshot
+from shelfcast.sources.tables import ALLOCATIONS, FORECASTS, PRODUCTS, SALES, SHELVES
 
 
 def plan_revisions(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -22,11 +24,21 @@ def plan_revisions(spark: SparkSession, source: str, output: str | None = None)
     outputs = Outputs(spark, output or source)
     nothing = outputs.snapshot(0)
     after, before, *_ = *islice(provenance.editions(outputs.snapshot(), ALLOCATIONS.name), 2), nothing, nothing
-    earlier, later = (provenance.settings_of(plan, ALLOCATIONS.name).get("shelf_capacity") for plan in (before, after))
+    return shipment_changes(before, after)
+
+
+def shipment_changes(before: Snapshot, after: Snapshot) -> DataFrame:
+    """The shipments that differ between the plans that two publications brought, with their causes."""
     restocked = revisions.restocked_products(before.read(PRODUCTS), after.read(PRODUCTS))
     if not before.has(PRODUCTS):
         restocked = restocked.where("false")
-    return revisions.changed_shipments(before.read(ALLOCATIONS), after.read(ALLOCATIONS), restocked, earlier != later)
+    plans = before.read(ALLOCATIONS), after.read(ALLOCATIONS)
+    return revisions.changed_shipments(*plans, restocked, _shelves_of(before), _shelves_of(after))
+
+
+def _shelves_of(edition: Snapshot) -> Shelves:
+    standard = provenance.settings_of(edition, ALLOCATIONS.name).get("shelf_capacity", SHELF_CAPACITY)
+    return Shelves(standard, edition.read(SHELVES) if edition.has(SHELVES) else None)
 
 
 def forecast_track_record(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:

@@ -9,7 +9,7 @@ from shelfcast.sources import provenance
 from shelfcast.sources.inputs import read, read_stored
 from shelfcast.sources.models import load_model, stored_name
 from shelfcast.sources.published import Snapshot
-from shelfcast.sources.tables import DAILY_SALES, PRODUCTS, SALES, STORES, Table
+from shelfcast.sources.tables import DAILY_SALES, PRODUCTS, SALES, SHELVES, STORES, Table
 
 
 class Inputs:
@@ -43,6 +43,15 @@ class Inputs:
     def products(self) -> DataFrame:
         return self._listed(PRODUCTS, PRODUCTS.name)
 
+    def own_shelves(self) -> DataFrame | None:
+        """The stores' own capacities, or None without any. Stores that come from the source bring theirs along."""
+        if self.depend_on(SHELVES.name):
+            return self.published.read(SHELVES)
+        if self.source is None or self.published.has(STORES):
+            return None
+        has_some = self.depend_on(provenance.source_name(self.published.spark, self.source, SHELVES))
+        return self.from_source(SHELVES) if has_some else None
+
     def names(self) -> tuple[DataFrame, DataFrame]:
         """The stores, and the products without their stock, so that new stock does not put the result out of date."""
         return self.stores(), self._listed(PRODUCTS, provenance.PRODUCT_NAMES).drop("warehouse_stock")

@@ -82,6 +82,7 @@ STORE_UPDATES = Table("store_updates", "update_id BIGINT, store_id BIGINT, name
 PRODUCT_UPDATES = Table(
     "product_updates", "update_id BIGINT, product_id BIGINT, name STRING, category STRING, warehouse_stock BIGINT"
 )
+SHELF_UPDATES = Table("shelf_updates", "update_id BIGINT, store_id BIGINT, capacity BIGINT")
 PLANNER_FORECASTS = Table("planner_forecasts", f"{_NAMES}, forecast_date DATE, predicted_units BIGINT")
 DRAFT_PLANS = Table("draft_plans", f"plan_name STRING, {_PAIR}, units BIGINT")
 INPUTS = (
@@ -95,6 +96,7 @@ INPUTS = (
     TILL_LINES,
     STORE_UPDATES,
     PRODUCT_UPDATES,
+    SHELF_UPDATES,
     PLANNER_FORECASTS,
     DRAFT_PLANS,
 )
@@ -116,6 +118,10 @@ LOADED_UPLOADS = Table("loaded_uploads", "upload_id BIGINT, id BIGINT")
 FEATURED_UPLOADS = Table("featured_uploads", f"{_ENTRY}, units_sold BIGINT")
 APPLIED_STORE_UPDATES = replace(STORE_UPDATES, name="applied_store_updates")
 APPLIED_PRODUCT_UPDATES = replace(PRODUCT_UPDATES, name="applied_product_updates")
+APPLIED_SHELF_UPDATES = replace(SHELF_UPDATES, name="applied_shelf_updates")
+
+# The stores that have a shelf capacity of their own.
+SHELVES = Table("shelves", "store_id BIGINT, capacity BIGINT")
 
 # Rows that were refused, with the reason.
 REFUSED_UPLOADS = Table(
@@ -127,6 +133,7 @@ REFUSED_CSV_LINES = Table("refused_csv_lines", f"{SALES_CSV_LINES.schema}, statu
 REFUSED_TILL_LINES = Table("refused_till_lines", f"{TILL_LINES.schema}, reasons STRING")
 REFUSED_STORE_UPDATES = replace(STORE_UPDATES, name="refused_store_updates")
 REFUSED_PRODUCT_UPDATES = Table("refused_product_updates", f"{PRODUCT_UPDATES.schema}, reasons STRING")
+REFUSED_SHELF_UPDATES = Table("refused_shelf_updates", f"{SHELF_UPDATES.schema}, reasons STRING")
 REFUSED_FORECASTS = Table("refused_forecasts", f"{PLANNER_FORECASTS.schema}, reasons STRING")
 
 # Results.
@@ -149,7 +156,7 @@ PLAN_ALLOCATIONS = Table(
 PLAN_SUMMARY = Table("plan_summary", "plan_name STRING, plan_fulfilled BIGINT, naive_fulfilled BIGINT")
 
 # The published table that takes the place of an input once it is stored.
-STORED_AS = {STORES: STORES, PRODUCTS: PRODUCTS, DAILY_SALES: SALES, PLANNER_FORECASTS: FORECASTS}
+STORED_AS = {STORES: STORES, PRODUCTS: PRODUCTS, SHELVES: SHELVES, DAILY_SALES: SALES, PLANNER_FORECASTS: FORECASTS}
 
 # Tables that the streams keep current.
 SEEN_TILL_LINES = Table("seen_till_lines", "line_id BIGINT, sale_date DATE", part=BY_SALE_WEEK)
