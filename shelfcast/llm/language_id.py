@@ -42,7 +42,7 @@ MOST_MODEL_ENTRIES = 16_000_000
 # Bytes of text times languages that are worked on at once.
 BATCH_CELLS = 8 << 20
 
-_VERDICT = "lang_pred string, score double, mixture array<struct<lang:string,share:double>>"
+_VERDICT = "lang_pred string, score double, confidence double, mixture array<struct<lang:string,share:double>>"
 
 
 @dataclass(frozen=True)
@@ -112,9 +112,13 @@ def identify_languages(
 ) -> DataFrame:
     """Add each text's ``mixture`` of languages, the largest as ``lang_pred``, and that one's share as ``score``.
 
+    A share says how much of a text is in a language, not how sure that is: one word in an unknown script is all in
+    one language. ``confidence`` is the probability that the words given to ``lang_pred`` are in it rather than in
+    another learned language, all being equally likely beforehand. Without any evidence it is one over their number.
+
     A further language has to add ``penalty`` to the log likelihood, and half the log of the text's length in words.
-    Of equal shares the first language by name wins. A text that is null or has no letter is ``und`` with a score of 0
-    and an empty mixture, and so is every text if no language was learned. Long texts are read whole.
+    Of equal shares the first language by name wins. A text that is null or has no letter is ``und`` with both figures
+    0 and an empty mixture, and so is every text if no language was learned. Long texts are read whole.
 
     Only the text decides, so null ids and repeated rows pass through, and an empty table gives no rows. The columns in
     ``keep``, by default all, stay unless a new one has their name.
@@ -137,7 +141,8 @@ def identify_languages(
 def _identify(texts: pa.Array, profiles: Profiles, penalty: float) -> Sequence:
     names = pa.array([*profiles.languages, UNDETERMINED])
     slices = by_size([pa.record_batch({"text": texts})], "text", BATCH_CELLS // len(names))
-    shares = np.vstack([infer_shares(some["text"], profiles, penalty) for some in slices])
+    inferred = [infer_shares(some["text"], profiles, penalty) for some in slices]
+    shares, confidence = map(np.concatenate, zip(*inferred, strict=True))
     ranked = np.argsort(-shares, axis=1, kind="stable")
     shares = np.take_along_axis(shares, ranked, axis=1)
     sizes, languages, held = (shares > 0).sum(axis=1), ranked[shares > 0], shares[shares > 0]
@@ -145,14 +150,18 @@ def _identify(texts: pa.Array, profiles: Profiles, penalty: float) -> Sequence:
     largest = np.where(sizes > 0, offsets[:-1], -1)
     parts = pa.StructArray.from_arrays([names.take(languages), held], ["lang", "share"])
     mixtures = pa.LargeListArray.from_arrays(offsets, parts)
-    return names.take(np.append(languages, len(names) - 1)[largest]), np.append(held, 0.0)[largest], mixtures
+    main_languages = names.take(np.append(languages, len(names) - 1)[largest])
+    return main_languages, np.append(held, 0.0)[largest], confidence, mixtures
+
 
+def infer_shares(texts: pa.Array, profiles: Profiles, penalty: float) -> tuple[np.ndarray, np.ndarray]:
+    """A row per text with the share of each language, and each text's confidence in the largest.
 
-def infer_shares(texts: pa.Array, profiles: Profiles, penalty: float) -> np.ndarray:
-    """A row per text with the share of each language: 0 outside the text's set, and everywhere without a letter."""
-    shares = np.zeros((len(texts), len(profiles.languages)))
+    A share is 0 outside the text's set, and everywhere without a letter.
+    """
+    shares, confidence = np.zeros((len(texts), len(profiles.languages))), np.zeros(len(texts))
     if not profiles.languages:
-        return shares
+        return shares, confidence
     words = Words.of(texts)
     numbers, vocabulary = words.numbered()
     spelled = _Trigrams.of(vocabulary)
@@ -173,7 +182,23 @@ def infer_shares(texts: pa.Array, profiles: Profiles, penalty: float) -> np.ndar
         better = penalised > best
         growing, ranked, best = growing[better], ranked[:, better], penalised[better]
         shares[growing, ranked[:size]] = fitted[:, better]
-    return shares
+    judged = counts > 0
+    confidence[judged] = _confidence(likelihoods[:, numbers], weights[numbers], counts[judged], shares[judged].T)
+    return shares, confidence
+
+
+def _confidence(likelihoods: np.ndarray, weights: np.ndarray, counts: np.ndarray, shares: np.ndarray) -> np.ndarray:
+    """The posterior of each text's main language, from its words as far as the mixture gives them to that language.
+
+    The words of the text's other languages thus raise no doubt. The arguments are laid out as for ``fit_mixtures``.
+    """
+    main, starts = shares.argmax(axis=0), arrays.offsets_of(counts)[:-1]
+    in_mixture = sum(np.repeat(share, counts) * row for share, row in zip(shares, likelihoods, strict=True))
+    in_main = np.repeat(shares.max(axis=0), counts) * likelihoods[np.repeat(main, counts), np.arange(len(weights))]
+    given = weights * in_main / in_mixture
+    evidence = np.array([np.add.reduceat(given * np.log(row), starts) for row in likelihoods])
+    odds = np.exp(evidence - evidence.max(axis=0))
+    return odds[main, np.arange(len(counts))] / odds.sum(axis=0)
 
 
 def fit_mixtures(likelihoods: np.ndarray, weights: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
