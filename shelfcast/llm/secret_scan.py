@@ -229,17 +229,20 @@ def learn_formats(
     return Formats.learn(examples, margin_bits, _extremes(stored))
 
 
-def find_secrets(docs: DataFrame, formats: Formats, keep: Sequence[str] | None = None) -> DataFrame:
+def find_secrets(
+    docs: DataFrame, formats: Formats, keep: Sequence[str] | None = None, whole_matches: bool = False
+) -> DataFrame:
     """Add ``secrets``: the ``kind``, ``start`` and ``end`` of each, in code points, ordered by start and then by rule.
 
     All that the rules find stay, even where they overlap. The formats add candidates that no rule covers, as
     ``like_<kind>``. Null and empty texts have none, and long ones are scanned whole. Rows are independent, so
     null ids and repeated rows pass through, and an empty table gives no rows. The columns in ``keep``, by
-    default all, stay unless one is called ``secrets``.
+    default all, stay unless one is called ``secrets``. An assignment's span is its value, or with ``whole_matches``
+    all that the rule matched, from the name on.
     """
 
     def find(texts: pa.Array) -> Sequence:
-        return ([spans for _, spans in _with_all_spans(texts, formats)],)
+        return ([spans for _, spans in _with_all_spans(texts, formats, whole_matches)],)
 
     return add_columns(docs, "secrets array<struct<kind:string,start:int,end:int>>", find, keep)
 
@@ -291,16 +294,20 @@ def _with_rule_spans(texts: pa.Array) -> Iterator[tuple[str, list[Span]]]:
     """Each text and what the rules find in it. One fast pass picks out the few texts where any rule matches."""
     texts = texts.cast(pa.large_string())
     for text, has_match in zip(texts.to_pylist(), pc.match_substring_regex(texts, _ANY_RULE).to_pylist(), strict=True):
-        spans = [
-            Span(kind, *match.span(pattern.groups))
-            for kind, (pattern, shortest) in (_COMPILED.items() if has_match else ())
-            for match in pattern.finditer(text)
-            if len(match[pattern.groups]) >= shortest
-        ]
-        yield text, sorted(spans, key=lambda span: span.start)
+        yield text, _rule_spans(text) if has_match else []
 
 
-def _with_all_spans(texts: pa.Array, formats: Formats) -> Iterator[tuple[str, list[Span]]]:
+def _rule_spans(text: str, whole_matches: bool = False) -> list[Span]:
+    spans = [
+        Span(kind, *match.span(0 if whole_matches else pattern.groups))
+        for kind, (pattern, shortest) in _COMPILED.items()
+        for match in pattern.finditer(text)
+        if len(match[pattern.groups]) >= shortest
+    ]
+    return sorted(spans, key=lambda span: span.start)
+
+
+def _with_all_spans(texts: pa.Array, formats: Formats, whole_matches: bool = False) -> Iterator[tuple[str, list[Span]]]:
     kind_of = lru_cache(REMEMBERED_CANDIDATES)(formats.kind_of)
     for text, spans in _with_rule_spans(texts):
         learned = []
@@ -309,7 +316,8 @@ def _with_all_spans(texts: pa.Array, formats: Formats) -> Iterator[tuple[str, li
                 learned.append(Span(LEARNED_PREFIX + kind, start, end))
             elif parts:
                 learned += formats.secrets_among(text, parts)
-        yield text, sorted(spans + learned, key=lambda span: span.start)
+        by_rules = _rule_spans(text, whole_matches) if spans and whole_matches else spans
+        yield text, sorted(by_rules + learned, key=lambda span: span.start)
 
 
 def _gaps(text: str, spans: Iterable[Span]) -> Iterator[tuple[int, int]]:

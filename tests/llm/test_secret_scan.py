@@ -36,7 +36,7 @@ def made_up_examples(seed, count):
 
 def plain_spans(text):
     found = [
-        (match.start(group), place, f"{kind}:{match.start(group)}:{match.end(group)}")
+        (match.start(), place, f"{kind}:{match.start()}:{match.end()}")
         for place, (kind, pattern, group, shortest) in enumerate(PLAIN_RULES)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= shortest
@@ -64,6 +64,12 @@ def test_rule_spans_are_exact_and_the_formats_add_a_bare_password(spark, write_c
     assert in_order(found) == in_order(expected)
 
 
+def test_an_assignment_is_listed_from_its_name_on_if_its_value_is_long_enough(spark, write_corpus):
+    texts = [f'é token = "{"0a" * 12}"', "my_secret:abcdef", "password=abcde"]
+    found = tuples(jobs.secret_findings(spark, write_corpus(enumerate(texts))), "doc_id", "spans")
+    assert found == [(0, "assign:2:35,hex:11:35"), (1, "assign:3:16"), (2, "")]
+
+
 def test_bare_dotted_and_short_credentials_are_found_whole(spark, write_corpus):
     rng = random.Random(5)
     dotted = ["v1." + ".".join(rng.randbytes(4).hex() for _ in range(3)) for _ in range(301)]
