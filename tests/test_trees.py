@@ -31,3 +31,13 @@ def test_the_first_and_the_last_of_64_leaves_are_reached():
     bins = Bins([[0.5]])
     forest = [Tree.of([0] * 63, np.arange(64.0))] * 4
     assert list(predicted(forest, bins, bins.of([[0, 1]]))) == [0, 4 * 63]
+
+
+def test_tracing_a_forest_tree_by_tree_tries_each_distinct_cut_once(monkeypatch):
+    rng, bins, tried, pack = np.random.default_rng(0), Bins([range(4), range(6)]), [], np.packbits
+    forest = [Tree.of(rng.integers(len(bins), size=63), rng.normal(size=64)) for _ in range(50)]
+    binned = bins.of(rng.uniform(-1, 7, (2, 21)))
+    monkeypatch.setattr(np, "packbits", lambda bits, **order: tried.append(bits) or pack(bits, **order))
+    for tree, leaves in zip(forest, trees.leaves_by_tree(forest, bins, binned), strict=True):
+        assert list(tree.values[leaves]) == [followed(tree, bins, example) for example in binned.T]
+    assert len(tried) == len(bins)
