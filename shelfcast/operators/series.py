@@ -13,7 +13,7 @@ from shelfcast.functions.dates import days_through
 from shelfcast.functions.numbers import at_least_zero, bit_range, count_in_bit_range, total
 from shelfcast.operators.groups import MAX, Groups
 from shelfcast.operators.joins import overall
-from shelfcast.operators.sizes import has_hot_group
+from shelfcast.operators.sizes import gather, has_hot_group
 from shelfcast.sources.scratch import pin
 
 
@@ -60,9 +60,10 @@ def fill_gaps(days: DataFrame) -> DataFrame:
 
 def coverage(sales: DataFrame, warm_up: int = max(LAGS)) -> DataFrame:
     """Per series: its span, its repeated, missing and late days, and whether it outlasts the warm-up."""
+    groups, entries = Groups.of(sales, SERIES), sales.select("id", *SERIES_DAY)
+    entries = entries if groups.hot else gather(entries, SERIES)
     days = (
-        Groups.of(sales, SERIES)
-        .with_running(sales.select("id", *SERIES_DAY), ["id"], MAX, latest_entered=F.col("sale_date"))
+        groups.with_running(entries, ["id"], MAX, latest_entered=F.col("sale_date"))
         .groupBy(*SERIES_DAY)
         .agg(F.count("*").alias("entries"), F.count_if(F.col("latest_entered") > F.col("sale_date")).alias("late"))
         .withColumn("gap", at_least_zero(F.datediff("sale_date", F.lag("sale_date").over(by_day())) - 1))

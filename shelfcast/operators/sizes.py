@@ -18,6 +18,9 @@ DEFAULT_BROADCAST_ROWS = 200_000
 
 FEWEST_PARTITION_ROWS = 10_000
 MOST_PARTITION_ROWS = 2_000_000
+# So many rows of sales can be sorted and grouped in a task's memory.
+MOST_SORTED_ROWS = 750_000
+KEY_BUCKETS = 4096
 
 
 def group_rows(rows: DataFrame) -> int:
@@ -40,6 +43,17 @@ def partitions_for(row_count: int) -> int:
     return max(2, math.isqrt(row_count // FEWEST_PARTITION_ROWS), math.ceil(row_count / MOST_PARTITION_ROWS))
 
 
+def sorting_partitions(rows: DataFrame, row_count: int) -> int:
+    """Partitions that keep the cores busy, and that can each be sorted in memory however large ``row_count`` is."""
+    busy = min(rows.sparkSession.sparkContext.defaultParallelism, row_count // FEWEST_PARTITION_ROWS)
+    return max(1, busy, math.ceil(row_count / MOST_SORTED_ROWS))
+
+
+def gather(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Bring each key's rows together in partitions of bounded size. Windows and totals by key then shuffle no more."""
+    return rows.repartition(sorting_partitions(rows, rows.count()), *keys)
+
+
 def has_hot_group(rows: DataFrame, keys: Sequence[str]) -> bool:
     """Whether any key has too many rows for one task. Reads only the key columns."""
     (largest,) = rows.groupBy(*keys).count().agg(F.max("count")).first()
