@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.defaults import SERIES_DAY
+from shelfcast.defaults import SERIES, SERIES_DAY
 from shelfcast.sources.tables import SALES_ENTRIES
 
 # Each origin overrides those before it. That is also the order in which their names sort.
@@ -29,7 +29,8 @@ def one_per_day(entries: DataFrame) -> DataFrame:
     It keeps what made it win, so merging in more entries gives the same in any order, and with any repeats.
     """
     loaded = F.when(F.col("loaded_units").isNotNull(), F.struct("id", "loaded_units", "loaded_promo"))
-    days = entries.groupBy(*SERIES_DAY).agg(
+    # With the date first, the sort for this aggregate is also the one that a write by day needs.
+    days = entries.groupBy("sale_date", *SERIES).agg(
         F.max(F.struct(*_PRECEDENCE, "units_sold", "promo")).dropFields("id").alias("winner"),
         F.max(loaded).dropFields("id").alias("loaded"),
         F.max("id").alias("id"),

@@ -5,6 +5,8 @@ A series with one row per day is no longer than the calendar, so it always fits
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from shelfcast.functions.dates import days_through
 from shelfcast.functions.numbers import at_least_zero, bit_range, count_in_bit_range, total
 from shelfcast.operators.groups import MAX, Groups
 from shelfcast.operators.joins import overall
-from shelfcast.operators.sizes import gather, has_hot_group
+from shelfcast.operators.sizes import count_and_find_skew, gather, has_hot_group, sorting_partitions
 from shelfcast.sources.scratch import pin
 
 
@@ -33,6 +35,20 @@ def daily_series(sales: DataFrame) -> DataFrame:
     return latest_per_day(sales if has_hot_group(sales, SERIES) else sales.repartition(*SERIES))
 
 
+def merge_in_day_order(sales: DataFrame, one_per_day: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Reduce ``sales`` by ``one_per_day``, into partitions of bounded size that each hold a range of days.
+
+    One shuffle thus serves both the merge and a write by day. Nearly every day has a single row, so merging before the
+    shuffle would only cost a sort or a hash table of each whole input split. It is done only if some day is hot.
+    """
+    row_count, is_skewed = count_and_find_skew(sales, SERIES_DAY)
+
+    def ranged(rows: DataFrame) -> DataFrame:
+        return rows.repartitionByRange(sorting_partitions(rows, row_count), "sale_date", *SERIES)
+
+    return ranged(one_per_day(sales)) if is_skewed else one_per_day(ranged(sales))
+
+
 def last_days(sales: DataFrame, days: int) -> DataFrame:
     """The rows of the ``days`` days that end on the table's last date, with that date as ``last_day``.
 

@@ -60,6 +60,16 @@ def has_hot_group(rows: DataFrame, keys: Sequence[str]) -> bool:
     return (largest or 0) > group_rows(rows)
 
 
+def count_and_find_skew(rows: DataFrame, keys: Sequence[str]) -> tuple[int, bool]:
+    """The number of rows, and whether some key may have too many for one task.
+
+    This suits keys that are nearly all distinct. They are counted in hashed buckets, where a hot one stands out.
+    """
+    buckets = rows.groupBy(F.pmod(F.xxhash64(*keys), F.lit(KEY_BUCKETS))).count()
+    row_count, largest = (figure or 0 for figure in buckets.agg(F.sum("count"), F.max("count")).first())
+    return row_count, largest - row_count // KEY_BUCKETS > group_rows(rows)
+
+
 def broadcast_if_small(rows: DataFrame, row_count: int) -> DataFrame:
     """Hint a broadcast if the known ``row_count`` allows one. Otherwise the join shuffles."""
     return F.broadcast(rows) if row_count <= broadcast_rows(rows) else rows

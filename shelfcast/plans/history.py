@@ -11,6 +11,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 
 from shelfcast.operators.entries import HISTORY, as_entries, one_per_day
+from shelfcast.operators.series import merge_in_day_order
 from shelfcast.sources.inputs import read
 from shelfcast.sources.published import Publication, parts_of
 from shelfcast.sources.tables import DAILY_SALES, SALES, SALES_ENTRIES
@@ -46,4 +47,6 @@ def merge_sales(publication: Publication, *entries: DataFrame) -> None:
         days = sorted({*days, *publication.parts(SALES)})
         publication.notes[_IS_MERGED] = True
     if days:
-        publication.rewrite(SALES_ENTRIES, days, lambda stored: one_per_day(stored.union(merged)))
+        publication.rewrite(
+            SALES_ENTRIES, days, lambda stored: merge_in_day_order(stored.union(merged), one_per_day), clustered=True
+        )

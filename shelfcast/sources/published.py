@@ -105,9 +105,14 @@ class Publication(Snapshot):
             stored.setdefault(part, []).extend(folders)
         return Snapshot(self.spark, self.root, {"folders": {table.name: written}}).read(table)
 
-    def rewrite(self, table: Table, parts: Sequence[str], change: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace ``parts`` of a table by ``change`` of their rows. Other parts are not even read."""
-        written = self._write(table, change(self.read(table, parts))) if parts else {}
+    def rewrite(
+        self, table: Table, parts: Sequence[str], change: Callable[[DataFrame], DataFrame], clustered: bool = False
+    ) -> None:
+        """Replace ``parts`` of a table by ``change`` of their rows. Other parts are not even read.
+
+        If the changed rows are ``clustered``, with each part in as few partitions as it needs, they are not shuffled.
+        """
+        written = self._write(table, change(self.read(table, parts)), clustered) if parts else {}
         if strays := written.keys() - set(parts):
             raise ValueError(f"a rewrite of {table.name} produced rows for other parts: {sorted(strays)}")
         stored = self.folders.get(table.name, {})
@@ -142,16 +147,16 @@ class Publication(Snapshot):
     def _new_folder(self, name: str) -> str:
         return f"{name}/version={self.version + 1:010d}-{uuid4().hex}"
 
-    def _write(self, table: Table, rows: DataFrame) -> dict[str, list[str]]:
+    def _write(self, table: Table, rows: DataFrame, clustered: bool = False) -> dict[str, list[str]]:
         folder = self._new_folder(table.name)
         path = f"{self.root}/{folder}"
         if table.part is None:
             table.conform(rows).write.parquet(path)
             return {_WHOLE: [folder]}
         part = table.part if table.part in table.columns else _PART
+        rows = table.conform(rows).withColumn(part, F.expr(table.part))
         # Rebalancing gives a small part one file and a large one several, instead of one from every task.
-        clustered = table.conform(rows).withColumn(part, F.expr(table.part)).hint("rebalance", part)
-        clustered.write.partitionBy(part).parquet(path)
+        (rows if clustered else rows.hint("rebalance", part)).write.partitionBy(part).parquet(path)
         return self._parts_in(folder, part)
 
     def _parts_in(self, folder: str, column: str) -> dict[str, list[str]]:

@@ -1,12 +1,13 @@
 """Jobs on the whole history take more tasks as it grows, not larger ones, and shuffle it as seldom as they can."""
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from shelfcast.operators import series, sizes
-from shelfcast.plans import quality
+from shelfcast.plans import loading, quality
 from tests.compare import tuples
-from tests.made_up import ramp
+from tests.made_up import day, ramp, upload
 
 STORES, DAYS, TASK_ROWS = range(1, 61), range(1, 11), 50
 HISTORY = [row for store in STORES for row in ramp(DAYS, store)]
@@ -17,6 +18,24 @@ def small_tasks(monkeypatch):
     monkeypatch.setattr(sizes, "MOST_SORTED_ROWS", TASK_ROWS, raising=False)
 
 
+@pytest.fixture
+def written(monkeypatch):
+    """The rows of the latest write to each published table, by its name."""
+    frames, write = {}, DataFrameWriter.parquet
+
+    def watched(writer, path):
+        frames[path.split("/")[-2]] = writer._df
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    return frames
+
+
+def steps_between_shuffles(rows):
+    """The physical plan, from its end back to its scans, cut at every shuffle."""
+    return rows._jdf.queryExecution().executedPlan().toString().split("Exchange ")
+
+
 def largest_partition(rows, weight):
     return max(size for _, size in rows.groupBy(F.spark_partition_id()).agg(F.sum(weight)).collect())
 
@@ -27,3 +46,18 @@ def test_coverage_takes_a_bounded_share_of_the_history_per_task(spark, source, m
     covered = quality.series_coverage(spark, source(daily_sales=HISTORY))
     assert tuples(covered, "store_id", "sale_rows", "missing_days") == [(store, len(DAYS), 0) for store in STORES]
     assert largest_partition(pinned[0], "sale_rows") <= 3 * TASK_ROWS
+
+
+def test_a_merge_shuffles_the_history_once_and_sorts_it_only_afterwards(spark, source, written):
+    merged = loading.upsert_sales(spark, source(daily_sales=HISTORY, sales_uploads=[upload(1, 2, 9), upload(2, 11, 4)]))
+    changed = tuples(merged.where("outcome != 'kept'"), "sale_date", "units_sold", "outcome")
+    assert changed == [(day(2), 9, "updated"), (day(11), 4, "inserted")] and merged.count() == len(HISTORY) + 1
+    _, before = steps_between_shuffles(written["sales"])
+    assert "Sort" not in before and largest_partition(written["sales"], F.lit(1)) <= 2 * TASK_ROWS
+
+
+def test_a_day_with_very_many_entries_is_merged_before_it_is_shuffled(spark, source, written, as_if_huge):
+    repeats = [(number, 1, 1, day(1), number, 0) for number in range(200)]
+    merged = loading.upsert_sales(spark, source(daily_sales=[*repeats, *ramp([2])]))
+    assert tuples(merged, "sale_date", "units_sold") == [(day(1), 199), (day(2), 2)]
+    assert "partial_max" in steps_between_shuffles(written["sales"])[-1]
