@@ -15,7 +15,7 @@ from shelfcast.operators.joins import overall
 from shelfcast.operators.ordering import number_rows
 from shelfcast.operators.reports import load_check
 from shelfcast.operators.series import by_day
-from shelfcast.operators.sizes import shuffle_partitions
+from shelfcast.operators.sizes import gather, shuffle_partitions
 from shelfcast.plans.cataloguing import enter_catalog, sync_catalog
 from shelfcast.plans.common import read_catalogue
 from shelfcast.plans.history import add_sales, merge_sales, replace_sales, take_history
@@ -156,7 +156,8 @@ def consolidate_sales(spark: SparkSession, source: str, output: str | None = Non
         merge_sales(publication, take_history(publication, source), *arrivals)
     is_warm = F.row_number().over(by_day()) > features.WARM_UP_ROWS
     past = (F.when(is_warm, value).alias(name) for name, value in features.past_inputs(by_day()).items())
-    return publication.read(SALES_ENTRIES).select(*SERIES_DAY, "origin", "units_sold", "promo", *past)
+    days = publication.read(SALES_ENTRIES).select(*SERIES_DAY, "origin", "units_sold", "promo")
+    return gather(days, SERIES).select("*", *past)
 
 
 def _accept_uploads(publication: Publication, source: str) -> DataFrame:

@@ -61,3 +61,9 @@ def test_a_day_with_very_many_entries_is_merged_before_it_is_shuffled(spark, sou
     merged = loading.upsert_sales(spark, source(daily_sales=[*repeats, *ramp([2])]))
     assert tuples(merged, "sale_date", "units_sold") == [(day(1), 199), (day(2), 2)]
     assert "partial_max" in steps_between_shuffles(written["sales"])[-1]
+
+
+def test_consolidated_lags_are_taken_in_partitions_of_bounded_size(spark, source):
+    days = loading.consolidate_sales(spark, source(daily_sales=[*HISTORY, *ramp(range(11, 16))]))
+    assert tuples(days.dropna(), "store_id", "lag_7", "lag_14", "rolling_7") == [(1, 8, 1, 11)]
+    assert largest_partition(days, F.nvl2("lag_7", F.lit(0), F.lit(1))) <= 3 * TASK_ROWS
