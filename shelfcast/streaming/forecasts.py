@@ -9,7 +9,7 @@ from shelfcast.defaults import SERIES_DAY
 from shelfcast.functions.dates import calendar_parts, parse_iso_date
 from shelfcast.operators import accuracy, horizon
 from shelfcast.operators.ridge import Ridge
-from shelfcast.operators.series import latest_per_day
+from shelfcast.operators.series import latest_per_day, merge_in_day_order
 from shelfcast.plans.common import read_catalogue, read_examples
 from shelfcast.sources import tables
 from shelfcast.sources.inputs import read, read_stream
@@ -46,8 +46,11 @@ def stream_forecast_errors(
             _rescore(publication, changed)
 
     def update(publication: Publication, sales: DataFrame) -> None:
+        def corrected(actuals: DataFrame) -> DataFrame:
+            return merge_in_day_order(actuals.unionByName(sales), latest_per_day)
+
         days = parts_of(FORECAST_ACTUALS, sales)
-        publication.rewrite(FORECAST_ACTUALS, days, lambda actuals: latest_per_day(actuals.unionByName(sales)))
+        publication.rewrite(FORECAST_ACTUALS, days, corrected, clustered=True)
         _rescore(publication, sorted({*days} & {*publication.parts(TRACKED_FORECASTS)}))
 
     stream = read_stream(spark, source, tables.DAILY_SALES, files_per_batch)

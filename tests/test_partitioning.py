@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.operators import series, sizes
 from shelfcast.plans import loading, quality
+from shelfcast.streaming.forecasts import stream_forecast_errors
 from tests.compare import tuples
 from tests.made_up import day, ramp, upload
 
@@ -67,3 +68,15 @@ def test_consolidated_lags_are_taken_in_partitions_of_bounded_size(spark, source
     days = loading.consolidate_sales(spark, source(daily_sales=[*HISTORY, *ramp(range(11, 16))]))
     assert tuples(days.dropna(), "store_id", "lag_7", "lag_14", "rolling_7") == [(1, 8, 1, 11)]
     assert largest_partition(days, F.nvl2("lag_7", F.lit(0), F.lit(1))) <= 3 * TASK_ROWS
+
+
+def test_a_batch_of_actuals_is_grouped_only_in_partitions_of_bounded_size(spark, source, written):
+    sent = source(
+        daily_sales=[*HISTORY, (10**9, 1, 1, day(3), 8, 0)],
+        stores=[(1, "Quay")],
+        products=[(1, "Tea", "Drinks", 5)],
+        planner_forecasts=[("Quay", "Tea", day(3), 6)],
+    )
+    assert tuples(stream_forecast_errors(spark, sent), "forecast_date", "scored_rows", "bias") == [(day(3), 1, 2)]
+    _, before = steps_between_shuffles(written["forecast_actuals"])
+    assert "Aggregate" not in before and f", {len(HISTORY) // TASK_ROWS + 1})" in before.splitlines()[0]
