@@ -1,5 +1,7 @@
 """Scoring whole forests, against following one example down one tree at a time. The trees are random."""
 
+from types import SimpleNamespace
+
 import numpy as np
 import pytest
 
@@ -41,3 +43,36 @@ def test_tracing_a_forest_tree_by_tree_tries_each_distinct_cut_once(monkeypatch)
     for tree, leaves in zip(forest, trees.leaves_by_tree(forest, bins, binned), strict=True):
         assert list(tree.values[leaves]) == [followed(tree, bins, example) for example in binned.T]
     assert len(tried) == len(bins)
+
+
+def growing_trees(rng, bins):
+    sizes = (32, 16, 8, 4, 2)
+    grown = [Tree.of(rng.integers(len(bins), size=size - 1), rng.integers(-99, 99, size) / 16) for size in sizes]
+    return [*grown, Tree.seedling()]
+
+
+def test_an_example_is_added_up_once_per_input_for_all_growing_trees(monkeypatch):
+    rng, bins, added, add = np.random.default_rng(0), Bins([range(4), range(6), range(9)]), [], np.add
+    growing, binned = growing_trees(rng, bins), bins.of(rng.uniform(-1, 9, (3, 500)))
+    watched = SimpleNamespace(at=lambda cells, places, weights: added.append(len(places)), outer=add.outer)
+    monkeypatch.setattr(trees, "np", SimpleNamespace(**vars(np) | {"add": watched}))
+    trees.add_to_totals(trees.empty_totals(growing, bins), growing, bins, binned, np.ones(500))
+    assert sum(added) == binned.size
+
+
+@pytest.mark.parametrize("rows", [1, 500, 6_000, 10**6])
+@pytest.mark.parametrize("alike", [0, 450])
+def test_histograms_are_exact_however_the_trees_share_tables(monkeypatch, rows, alike):
+    monkeypatch.setattr(trees, "COUNTED_ROWS", 128)
+    rng, bins = np.random.default_rng(rows), Bins([range(4), range(6), range(9)])
+    binned, residuals = bins.of(rng.uniform(-1, 9, (3, 500))), rng.integers(-9, 9, 500)
+    binned[:, :alike] = binned[:, :1]
+    growing = [tree._replace(fullest=int(tree.leaves(bins, binned)[0])) for tree in growing_trees(rng, bins)]
+    totals = trees.empty_totals(growing, bins, rows)
+    trees.add_to_totals(totals, growing, bins, binned, residuals)
+    for tree, histogram in zip(growing, trees.histograms(totals, growing), strict=True):
+        counted, leaves = np.zeros_like(histogram), tree.leaves(bins, binned)
+        for leaf, example, residual in zip(leaves, binned.T, residuals, strict=True):
+            counted[leaf, example] += residual + 1j
+        assert (histogram == counted).all()
+        residuals = residuals - tree.values[leaves]
