@@ -3,10 +3,11 @@
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from shelfcast.operators import boosting
+from shelfcast.operators import binning, boosting
 from shelfcast.operators.binning import lay_out, lay_out_history
 from shelfcast.operators.boosting import BoostedTrees, fit_together
 from shelfcast.operators.trees import Bins, Tree, add_to_totals, empty_totals, histograms
@@ -183,3 +184,23 @@ def test_a_saved_model_predicts_the_same(spark, examples, output):
 def test_impossible_settings_are_refused(settings):
     with pytest.raises(ValueError, match="must be positive"):
         BoostedTrees(**settings)
+
+
+def test_a_pass_reads_a_byte_per_input_and_four_per_residual(examples, over_many_tasks, monkeypatch):
+    count, sizes = boosting._Workspace.count, []
+
+    def weighed(workspace, fronts):
+        blocks = [block.asDict() for block in workspace.joined.collect()]
+        parts = (part for it in blocks for part in [it["binned"], it.get("labels", b""), *it.get("residuals", [])])
+        sizes.append(sum(map(len, parts)))
+        return count(workspace, fronts)
+
+    monkeypatch.setattr(boosting._Workspace, "count", weighed)
+    BoostedTrees(trees=3, depth=1, inputs=INPUTS).fit(examples)
+    assert sizes == [600 * (len(INPUTS) + 4)] * 3
+
+
+@pytest.mark.parametrize("values", [[], [0, -3.5, 2.0**-16], [1, 0.1], [32_768], [-32_769, 1], [9e18], [np.inf]])
+def test_residuals_of_any_size_are_stored_exactly(values):
+    stored = pa.scalar(binning.as_bytes(np.array(values, np.float64)))
+    assert binning.from_bytes(stored, len(values)).tolist() == values
