@@ -50,17 +50,26 @@ from shelfcast.operators.binning import (
 from shelfcast.operators.sizes import MOST_PARTITION_ROWS
 from shelfcast.operators.trees import Bins, Tree, add_to_totals, empty_totals, histograms, leaves_by_tree, predicted
 from shelfcast.sources.inputs import local_frame
-from shelfcast.sources.scratch import Checkpointed, pin, temporary
+from shelfcast.sources.scratch import Checkpointed, pin, temporary, with_settings
 from shelfcast.sources.shipping import settle_worker, ship_library
 from shelfcast.sources.tables import FOREST_COLUMNS
 
 # Counting fewer rows than this takes far less time than starting a task for them.
 FEWEST_TASK_ROWS = 150_000
+# A pass holds one block at a time, so its partitions may be so many times as large as those that are held whole.
+STREAMED_SHARES = 4
 # Every pass applies the trees that were finished since the residuals were last stored.
 TREES_PER_CHECKPOINT = 10
 # The most partitions whose totals, of a megabyte or two per fit, are added up in one place, and the most such fits.
 MERGE_WIDTH = 32
 MOST_FITS_TOGETHER = 8
+# Adaptive execution would cache the residuals in a job of their own, on other executors than their blocks.
+# A block is a batch by itself, so that Python counts one while the next is on its way.
+PASS_SETTINGS = {
+    "spark.sql.adaptive.enabled": "false",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "1",
+    "spark.sql.inMemoryColumnarStorage.batchSize": "1",
+}
 
 _FORESTS = f"fit BIGINT, {FOREST_COLUMNS}"
 _RESIDUALS = StructType().add("block", IntegerType()).add("residuals", ArrayType(BinaryType()))
@@ -197,6 +206,13 @@ def _task_rows(spark: SparkSession, rows: int) -> int:
     return min(max(math.ceil(rows / spark.sparkContext.defaultParallelism), FEWEST_TASK_ROWS), MOST_PARTITION_ROWS)
 
 
+def _pass_partitions(spark: SparkSession, rows: Sequence[int]) -> int:
+    """Partitions for fits of so many ``rows`` each. Every pass waits for its last task, so they fill whole waves."""
+    cores = spark.sparkContext.defaultParallelism
+    waves = math.ceil(max(rows) / (cores * STREAMED_SHARES * MOST_PARTITION_ROWS))
+    return min(math.ceil(sum(rows) / _task_rows(spark, sum(rows))), cores * waves)
+
+
 def _fit_side_by_side(blocks: DataFrame, fits: Sequence[_Fit]) -> DataFrame:
     """Deal each fit's examples to a task of its own. Their models go straight to a table."""
     shared, layout = blocks.sparkSession.sparkContext.broadcast(fits), to_arrow_schema(StructType.fromDDL(_FORESTS))
@@ -231,7 +247,7 @@ def _fit_in_shared_passes(blocks: DataFrame, fits: Sequence[_Fit]) -> DataFrame:
     """Every pass serves all fits that are still running, so together they need no more passes than the longest."""
     spark, fronts, rows = blocks.sparkSession, [fit.front for fit in fits], sum(fit.rows for fit in fits)
     needed = cut_after(blocks, max(front.prefix.period for front in fronts))
-    partitions = math.ceil(rows / _task_rows(spark, rows))
+    partitions = _pass_partitions(spark, [fit.rows for fit in fits])
     with temporary(spark), closing(_Workspace(needed, rows // len(fits), partitions)) as workspace:
         while any(front.growing for front in fronts):
             if any(front.growing and len(front.finished) >= TREES_PER_CHECKPOINT for front in fronts):
@@ -242,11 +258,11 @@ def _fit_in_shared_passes(blocks: DataFrame, fits: Sequence[_Fit]) -> DataFrame:
 
 
 class _Workspace:
-    """The cached blocks and, apart from them, their cached residuals. Partitioned alike, they join in place."""
+    """The cached blocks and, apart from them, their cached residuals. Dealt and ordered alike, they join in place."""
 
     def __init__(self, blocks: DataFrame, rows: int, partitions: int):
         self._partitions, self._partition_rows, self._stored = partitions, rows // partitions, Checkpointed(blocks)
-        self.caches = [self._cached(blocks)]
+        self.caches = [self._cached(with_settings(blocks, PASS_SETTINGS))]
         self.joined = self.caches[0]
 
     def count(self, fronts: Sequence[_Front]) -> dict[int, np.ndarray]:
@@ -284,14 +300,14 @@ class _Workspace:
         for residuals in superseded:
             residuals.unpersist()
         self.caches = [blocks, self._cached(self._stored.rows)]
-        self.joined = blocks.drop("labels").join(self.caches[1].hint("shuffle_hash"), "block")
+        self.joined = blocks.drop("labels").join(self.caches[1].hint("merge"), "block")
 
     def close(self) -> None:
         for cache in self.caches:
             cache.unpersist()
 
     def _cached(self, stored: DataFrame) -> DataFrame:
-        return stored.repartitionById(self._partitions, "block").persist()
+        return stored.repartitionById(self._partitions, "block").sortWithinPartitions("block").persist()
 
 
 def _examples(block: pa.StructScalar, place: int, front: _Front) -> tuple[np.ndarray, np.ndarray]:

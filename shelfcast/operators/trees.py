@@ -17,9 +17,9 @@ NARROW_LEVEL = 16
 # taken in slices whose masks fit the processor's cache.
 MOST_MASK_LEAVES = 64
 MASK_BYTES = 1 << 20
-# Trees are counted together as long as their table has at most so many cells: in all, and for each example.
-MOST_CELLS = 1 << 20
-CELLS_PER_EXAMPLE = 2
+# Trees are counted together as long as their table has at most so many cells, and so many examples for each.
+MOST_CELLS = 3 << 19
+EXAMPLES_PER_CELL = 2
 # Examples are counted in slices that fit the processor's cache.
 COUNTED_ROWS = 1 << 15
 
@@ -149,7 +149,7 @@ def empty_totals(trees: Sequence[Tree], bins: Bins, rows: int = MOST_CELLS) -> l
     Trees that share a table are served by the same addition, so as many do as the rows can pay the cells for. A cell
     is a complex number, so that one addition updates both its sum of residuals and, as the imaginary part, its count.
     """
-    shapes, most_cells = [], min(MOST_CELLS, CELLS_PER_EXAMPLE * rows)
+    shapes, most_cells = [], min(MOST_CELLS, rows // EXAMPLES_PER_CELL)
     for tree in reversed(trees):
         if not shapes or len(tree.values) * math.prod(shapes[0]) > most_cells:
             shapes.insert(0, [len(bins)])

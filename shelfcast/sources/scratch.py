@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
@@ -76,6 +76,18 @@ def pin(rows: DataFrame, reader: SparkSession | None = None, row_count: int | No
     return _write(rows, new_folder(spark), spark)
 
 
+def with_settings(rows: DataFrame, settings: Mapping[str, str]) -> DataFrame:
+    """The same ``rows`` in a new session with these ``settings``, which leave the caller's other queries alone."""
+    spark, view = rows.sparkSession.newSession(), f"rows_{uuid4().hex}"
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    rows.createGlobalTempView(view)
+    try:
+        return spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+
+
 def freeze(rows: DataFrame) -> DataFrame:
     """Checkpoint ``rows``. Unlike ``pin`` this keeps every row in its partition and its place."""
     shared_folder(rows.sparkSession)

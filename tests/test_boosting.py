@@ -1,6 +1,7 @@
 """Boosted trees against an exhaustive search, and what a fit costs and leaves behind."""
 
 from pathlib import Path
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -204,3 +205,29 @@ def test_a_pass_reads_a_byte_per_input_and_four_per_residual(examples, over_many
 def test_residuals_of_any_size_are_stored_exactly(values):
     stored = pa.scalar(binning.as_bytes(np.array(values, np.float64)))
     assert binning.from_bytes(stored, len(values)).tolist() == values
+
+
+def test_a_pass_is_one_job_that_streams_its_blocks_and_leaves_the_session_alone(
+    spark, examples, over_many_tasks, monkeypatch
+):
+    count, context, jobs, plans = boosting._Workspace.count, spark.sparkContext, [], []
+
+    def watched(workspace, fronts):
+        assert spark.conf.get("spark.sql.adaptive.enabled") == "true"
+        context.setLocalProperty("spark.jobGroup.id", f"pass {len(jobs)}")
+        totals = count(workspace, fronts)
+        context.setLocalProperty("spark.jobGroup.id", None)
+        context._jsc.sc().listenerBus().waitUntilEmpty()
+        jobs.append(len(context.statusTracker().getJobIdsForGroup(f"pass {len(jobs)}")))
+        plans.append(workspace.joined._jdf.queryExecution().executedPlan().toString())
+        return totals
+
+    monkeypatch.setattr(boosting._Workspace, "count", watched)
+    BoostedTrees(trees=3, depth=1, inputs=INPUTS).fit(examples)
+    assert jobs == [1] * 3 and "SortMergeJoin" in plans[-1] and "HashJoin" not in plans[-1]
+
+
+@pytest.mark.parametrize(("rows", "partitions"), [([400_000], 3), ([84_000_000] * 2, 12), ([500_000_000], 72)])
+def test_large_fits_take_whole_waves_of_bounded_tasks(rows, partitions):
+    cluster = SimpleNamespace(sparkContext=SimpleNamespace(defaultParallelism=12))
+    assert boosting._pass_partitions(cluster, rows) == partitions
