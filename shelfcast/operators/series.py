@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shelfcast.defaults import LAGS, SERIES, SERIES_DAY
@@ -49,6 +49,19 @@ def merge_in_day_order(sales: DataFrame, one_per_day: Callable[[DataFrame], Data
     return ranged(one_per_day(sales)) if is_skewed else one_per_day(ranged(sales))
 
 
+def in_day_order(sales: DataFrame) -> tuple[DataFrame, Column | None]:
+    """All ``sales`` in partitions of bounded size that each hold a range of days, and which were entered again later.
+
+    The latter is a window that needs no further shuffle or sort. It is None if some day is too hot for one.
+    """
+    row_count, is_skewed = count_and_find_skew(sales, SERIES_DAY)
+    partitions, day = sorting_partitions(sales, row_count), ("sale_date", *SERIES)
+    if is_skewed:
+        return sales.repartitionByRange(partitions, *day, "id"), None
+    ordered = sales.repartitionByRange(partitions, *day).sortWithinPartitions(*day, "id")
+    return ordered, F.lead("id").over(Window.partitionBy(*day).orderBy("id")).isNotNull()
+
+
 def last_days(sales: DataFrame, days: int) -> DataFrame:
     """The rows of the ``days`` days that end on the table's last date, with that date as ``last_day``.
 

@@ -2,6 +2,9 @@
 
 A load stores the rows as they are, repeated days included. The first merge leaves one row per store,
 product and day, and from then on every change is merged, reading and rewriting only its own days.
+
+A loaded history keeps the rows that were entered again in a folder of their own. The first merge just
+withdraws that folder, and need not read the days that get no new entries.
 """
 
 from __future__ import annotations
@@ -9,14 +12,17 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shelfcast.operators.entries import HISTORY, as_entries, one_per_day
-from shelfcast.operators.series import merge_in_day_order
+from shelfcast.operators.series import in_day_order, merge_in_day_order
 from shelfcast.sources.inputs import read
 from shelfcast.sources.published import Publication, parts_of
 from shelfcast.sources.tables import DAILY_SALES, SALES, SALES_ENTRIES
 
 _IS_LOADED, _IS_MERGED = ("sales_loaded", "sales_merged")
+# Until the first merge: the folders of the loaded rows that count, and of those that were entered again.
+_LOADED_FOLDERS = "sales_loaded_folders"
 
 
 def take_history(publication: Publication, source: str) -> DataFrame:
@@ -27,9 +33,14 @@ def take_history(publication: Publication, source: str) -> DataFrame:
     return as_entries(read(publication.spark, source, DAILY_SALES), HISTORY)
 
 
-def replace_sales(publication: Publication, entries: DataFrame) -> None:
-    publication.replace(SALES_ENTRIES, entries)
-    publication.notes |= {_IS_LOADED: True, _IS_MERGED: False}
+def replace_sales(publication: Publication, sales: DataFrame, origin: str) -> None:
+    """Store complete ``sales`` with unique ids. They get the other columns of entries only after their shuffle."""
+    ordered, is_entered_again = in_day_order(sales)
+    # Only in a history do the ids alone decide which entry of a day counts.
+    is_decided = origin == HISTORY and is_entered_again is not None
+    is_apart = is_entered_again if is_decided else F.lit(False)
+    folders = publication.replace_apart(SALES_ENTRIES, as_entries(ordered, origin), is_apart)
+    publication.notes |= {_IS_LOADED: True, _IS_MERGED: False, _LOADED_FOLDERS: folders if is_decided else []}
 
 
 def add_sales(publication: Publication, *entries: DataFrame) -> None:
@@ -44,7 +55,9 @@ def merge_sales(publication: Publication, *entries: DataFrame) -> None:
     merged = reduce(DataFrame.union, entries)
     days = parts_of(SALES, merged)
     if not publication.notes.get(_IS_MERGED):
-        days = sorted({*days, *publication.parts(SALES)})
+        if loaded := publication.notes.pop(_LOADED_FOLDERS, []):
+            publication.withdraw_folder(SALES, loaded[-1])
+        days = sorted({*days, *publication.parts_outside(SALES, loaded)})
         publication.notes[_IS_MERGED] = True
     if days:
         publication.rewrite(

@@ -53,7 +53,7 @@ def _store(publication: Publication, sent: Mapping[Table, DataFrame], origin: st
     with enforced(sent) as checked:
         for table, rows in checked.items():
             if table == SALES:
-                replace_sales(publication, as_entries(rows, origin))
+                replace_sales(publication, rows, origin)
             else:
                 publication.replace(table, rows)
             publication.withdraw(_LEDGERS[table])

@@ -14,7 +14,7 @@ from functools import reduce
 from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.sources import files, scratch
@@ -85,6 +85,32 @@ class Publication(Snapshot):
         self.folders[table.name] = self._write(table, rows)
         return self.read(table)
 
+    def replace_apart(self, table: Table, rows: DataFrame, is_apart: Column) -> list[str]:
+        """Make ``rows`` the whole table in one write, and return the folder of most of them and that of those apart.
+
+        The rows have the table's types, and are clustered by its ``part``, which is one of its columns.
+        """
+        folders = [self._new_folder(table.name), self._new_folder(table.name)]
+        usual, apart = (folder.partition("=")[2] for folder in folders)
+        addressed = rows.select(*table.columns, F.when(is_apart, apart).otherwise(usual).alias("version"))
+        addressed.write.mode("append").partitionBy("version", table.part).parquet(f"{self.root}/{table.name}")
+        stored = self.folders[table.name] = {}
+        for folder in folders:
+            for part, written in self._parts_in(folder, table.part).items():
+                stored.setdefault(part, []).extend(written)
+        return folders
+
+    def parts_outside(self, table: Table, folders: Sequence[str]) -> list[str]:
+        """The parts of a table that have rows elsewhere than in these ``folders``."""
+        stored = self.folders.get(table.name, {})
+        return [part for part in stored if not all(folder.startswith(tuple(folders)) for folder in stored[part])]
+
+    def withdraw_folder(self, table: Table, folder: str) -> None:
+        """Take the rows in one ``folder`` out of a table. Their files stay."""
+        stored = self.folders[table.name]
+        left = {part: [each for each in stored[part] if not each.startswith(folder)] for part in stored}
+        self.folders[table.name] = {part: folders for part, folders in left.items() if folders}
+
     def replace_files(self, name: str) -> str:
         """A new folder for the caller to fill, which is published as ``name``."""
         self.folders[name] = {_WHOLE: [self._new_folder(name)]}

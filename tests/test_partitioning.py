@@ -5,7 +5,9 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from shelfcast.operators import series, sizes
-from shelfcast.plans import loading, quality
+from shelfcast.plans import loading, quality, replenishment
+from shelfcast.sources.published import Outputs
+from shelfcast.sources.tables import SALES, SALES_ENTRIES
 from shelfcast.streaming.forecasts import stream_forecast_errors
 from tests.compare import tuples
 from tests.made_up import day, ramp, upload
@@ -80,3 +82,35 @@ def test_a_batch_of_actuals_is_grouped_only_in_partitions_of_bounded_size(spark,
     assert tuples(stream_forecast_errors(spark, sent), "forecast_date", "scored_rows", "bias") == [(day(3), 1, 2)]
     _, before = steps_between_shuffles(written["forecast_actuals"])
     assert "Aggregate" not in before and f", {len(HISTORY) // TASK_ROWS + 1})" in before.splitlines()[0]
+
+
+def test_a_load_shuffles_only_the_delivered_columns_into_partitions_of_bounded_size(spark, source, output, written):
+    replenishment.load_stage(Outputs(spark, output), source(daily_sales=HISTORY))
+    (sales,) = (rows for rows in written.values() if "origin" in rows.columns)
+    _, before = steps_between_shuffles(sales)
+    assert "loaded_units" not in before and largest_partition(sales, F.lit(1)) <= 2 * TASK_ROWS
+
+
+def test_the_first_merge_after_a_load_rewrites_only_the_days_with_uploads(spark, source, output):
+    repeats = [(10**9, 1, 1, day(2), 70, 0), (10**9 + 1, 1, 1, day(3), 80, 1), (-1, 1, 1, day(3), 90, 0)]
+    sent = source(daily_sales=[*HISTORY, *repeats], sales_uploads=[upload(1, 2, 9), upload(2, 11, 4)])
+    outputs = Outputs(spark, output)
+    replenishment.load_stage(outputs, sent)
+    loaded = outputs.snapshot()
+    loading.upsert_sales(spark, sent, output)
+    rewritten = set(outputs.snapshot().paths(SALES.name)) - set(loaded.paths(SALES.name))
+    assert sorted(path.rpartition("=")[2] for path in rewritten) == [str(day(2)), str(day(11))]
+    assert tuples(loaded.read(SALES)) == sorted([*HISTORY, *repeats])
+
+    merged_at_once = Outputs(spark)
+    loading.upsert_sales(spark, sent, merged_at_once.root)
+    assert set(outputs.read(SALES_ENTRIES).collect()) == set(merged_at_once.read(SALES_ENTRIES).collect())
+    assert outputs.read(SALES).count() == len(HISTORY) + 1
+
+
+def test_a_loaded_day_with_very_many_entries_is_spread_and_merged_later(spark, source, output, written, as_if_huge):
+    sent = source(daily_sales=[*((-number, 1, 1, day(1), number, 0) for number in range(1, 401)), *ramp([2])])
+    replenishment.load_stage(Outputs(spark, output), sent)
+    (sales,) = (rows for rows in written.values() if "origin" in rows.columns)
+    assert largest_partition(sales, F.lit(1)) <= 2 * TASK_ROWS
+    assert tuples(loading.upsert_sales(spark, sent, output), "sale_date", "units_sold") == [(day(1), 1), (day(2), 2)]
