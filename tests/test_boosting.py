@@ -231,3 +231,10 @@ def test_a_pass_is_one_job_that_streams_its_blocks_and_leaves_the_session_alone(
 def test_large_fits_take_whole_waves_of_bounded_tasks(rows, partitions):
     cluster = SimpleNamespace(sparkContext=SimpleNamespace(defaultParallelism=12))
     assert boosting._pass_partitions(cluster, rows) == partitions
+
+
+def test_small_batches_are_scored_as_one_block(spark, monkeypatch):
+    monkeypatch.setattr(boosting, "predicted", lambda trees, bins, binned: np.ones(binned.shape[1]).cumsum())
+    rows = spark.range(25_000, numPartitions=1).withColumn("lag_7", F.nullif("id", F.lit(12_000)))
+    scored = predictions(boosting.BoostedModel(["lag_7"], [[0.5]]), rows)
+    assert scored == [*range(1, 12_001), None, *range(12_002, 25_001)]
