@@ -76,3 +76,29 @@ def test_histograms_are_exact_however_the_trees_share_tables(monkeypatch, rows,
             counted[leaf, example] += residual + 1j
         assert (histogram == counted).all()
         residuals = residuals - tree.values[leaves]
+
+
+def test_busy_routes_take_one_addition_even_where_all_routes_would_not_fit_a_table(monkeypatch):
+    rng, bins, added, add = np.random.default_rng(0), Bins([range(254)] * 3), [], np.add
+    growing, binned = growing_trees(rng, bins), bins.of(rng.uniform(0, 255, (3, 100_000)))
+    watched = SimpleNamespace(at=lambda cells, places, weights: added.append(len(places)), outer=add.outer)
+    monkeypatch.setattr(trees, "np", SimpleNamespace(**vars(np) | {"add": watched}))
+    trees.add_to_totals(trees.empty_totals(growing, bins, 10**6), growing, bins, binned, np.ones(100_000))
+    assert binned.size <= sum(added) < 1.05 * binned.size
+
+
+@pytest.mark.parametrize("rows", [6_000, 20_000, 10**6])
+def test_histograms_are_exact_when_routes_become_busy_late_or_find_no_row(rows):
+    rng, bins = np.random.default_rng(rows), Bins([range(9)] * 8)
+    binned, residuals = bins.of(rng.uniform(-1, 9, (8, 9_000))), rng.integers(-999, 999, 9_000) / 8
+    binned[0].sort()
+    growing = growing_trees(rng, bins)
+    totals = trees.empty_totals(growing, bins, rows)
+    for block in np.split(np.arange(9_000), [0, 1, *range(30, 900, 30), 4_000]):
+        trees.add_to_totals(totals, growing, bins, binned[:, block], residuals[block])
+    for tree, histogram in zip(growing, trees.histograms(totals, growing), strict=True):
+        counted, leaves = np.zeros_like(histogram), tree.leaves(bins, binned)
+        for input_bins in binned:
+            np.add.at(counted, (leaves, input_bins), residuals + 1j)
+        assert (histogram == counted).all()
+        residuals = residuals - tree.values[leaves]
