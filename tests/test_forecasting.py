@@ -1,5 +1,7 @@
 """Boosting, the choice of a champion and the published forecast."""
 
+from threading import Barrier
+
 import numpy as np
 import pytest
 from pyspark.ml import Estimator
@@ -181,3 +183,33 @@ def test_the_published_forecast_is_the_champions(spark, awkward):
 )
 def test_an_empty_history_is_no_error(spark, empty, name, rows):
     assert len(JOBS[name](spark, empty).collect()) == rows
+
+
+def fits_in_pairs(monkeypatch):
+    """Lets boosting start only in two threads at once, and returns a list that gains each fit's trees and rows."""
+    both, fitted = Barrier(2, timeout=120), []
+
+    def watched(wanted):
+        both.wait()
+        fitted.extend((settings.trees, train.rows) for settings, train in wanted)
+        return fit_together(wanted)
+
+    monkeypatch.setattr(selection, "fit_together", watched)
+    return fitted
+
+
+def test_the_largest_booster_is_refitted_once_and_during_the_contest(spark, source, monkeypatch):
+    tables, large = source(daily_sales=ramp(range(1, 105))), BoostedTrees(trees=3, leaf_rows=5)
+    split = read_split(spark, tables)
+    models = large.fit(split.train), large.fit(split.train_and_validation)
+    errors = [to_pandas(model.transform(split.test)).eval("abs(units_sold - prediction)").mean() for model in models]
+    fitted = fits_in_pairs(monkeypatch)
+    (row,) = forecasting.refit_champion(spark, tables, {"small": BoostedTrees(1, 1), "large": large}).collect()
+    assert row.champion == "large" and [row.mae_before, row.mae_after] == pytest.approx(errors)
+    assert sorted(fitted) == [(1, 62), (3, 62), (3, 76)]
+
+
+def test_an_early_refit_gives_way_to_that_of_the_real_champion(spark, source):
+    candidates = {"trees": BoostedTrees(trees=2), "exact": LastWeekPlus(7.0)}
+    refit = forecasting.refit_champion(spark, source(daily_sales=ramp(range(1, 105))), candidates)
+    assert tuples(refit) == [("exact", 76, 14, 0, 0, 7)] and candidates["exact"].fitted_on == [62, 76]
