@@ -15,10 +15,12 @@ from typing import Any, NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.defaults import LABEL, MODEL_INPUTS
+from shelfcast.operators.features import input_array
 from shelfcast.operators.ordering import number_in_place
 from shelfcast.operators.trees import VALUE_STEP, Bins
 from shelfcast.sources.shipping import ship_library
@@ -78,6 +80,14 @@ def as_numbers(names: Sequence[str]) -> list[Column]:
     return [F.col(name).cast("double").alias(name) for name in names]
 
 
+def from_arrays(rows: pa.Table) -> np.ndarray:
+    """The columns of rows that each came as one ``input_array``, with NaN for null.
+
+    Spark sizes up every column again for each row that it hands to Python, so one array is quicker than many columns.
+    """
+    return pc.list_flatten(rows.column(0)).to_numpy().reshape(len(rows), -1).T
+
+
 def lay_out(examples: DataFrame, inputs: Sequence[str] = MODEL_INPUTS) -> TrainSet:
     """Bin and store examples as one train set. A row with a null input or label is no example."""
     if not (history := lay_out_history(examples.withColumn("period", F.lit(0)), "period", inputs)):
@@ -99,14 +109,16 @@ def lay_out_history(examples: DataFrame, period: str, inputs: Sequence[str] = MO
 
     def pack(batches: Batches) -> Batches:
         for rows in in_blocks(batches):
-            *columns, labels, places = (column.to_numpy() for column in rows.sort_by("period").columns)
+            values = from_arrays(rows)
+            *columns, labels, places = values[:, values[-1].argsort(kind="stable")]
             binned = (shared.of(columns) - firsts).astype(kind)
-            ends = np.bincount(places, minlength=len(periods)).cumsum()
+            ends = np.bincount(places.astype(np.intp), minlength=len(periods)).cumsum()
             block = {"binned": binned.tobytes(), "bin_type": kind.str, "labels": labels.tobytes(), "ends": ends}
             yield pa.RecordBatch.from_pylist([block])
 
     placed = numbers.withColumn("period", F.array_position(F.lit(list(periods)), F.col("period")) - 1)
-    packed = placed.mapInArrow(pack, "binned BINARY, bin_type STRING, labels BINARY, ends ARRAY<BIGINT>")
+    arrays = placed.select(input_array(placed.columns).alias("example"))
+    packed = arrays.mapInArrow(pack, "binned BINARY, bin_type STRING, labels BINARY, ends ARRAY<BIGINT>")
     blocks = number_in_place(packed, "block").withColumn("block", F.col("block").cast("int"))
     held = (bins.holding(shared) if len(bins) < len(shared) else None for bins in own_bins)
     prefixes = (Prefix(place, firsts, own) for place, own in enumerate(held))

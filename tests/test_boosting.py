@@ -238,3 +238,10 @@ def test_small_batches_are_scored_as_one_block(spark, monkeypatch):
     rows = spark.range(25_000, numPartitions=1).withColumn("lag_7", F.nullif("id", F.lit(12_000)))
     scored = predictions(boosting.BoostedModel(["lag_7"], [[0.5]]), rows)
     assert scored == [*range(1, 12_001), None, *range(12_002, 25_001)]
+
+
+def test_an_example_reaches_python_as_one_array_to_be_binned(examples, monkeypatch):
+    handed, hand_over = [], type(examples).mapInArrow
+    monkeypatch.setattr(type(examples), "mapInArrow", lambda rows, *how: handed.append(rows) or hand_over(rows, *how))
+    assert lay_out(examples, INPUTS).rows == 600
+    assert [kind for _, kind in handed[0].dtypes] == ["array<double>"]
