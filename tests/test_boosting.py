@@ -245,3 +245,10 @@ def test_an_example_reaches_python_as_one_array_to_be_binned(examples, monkeypat
     monkeypatch.setattr(type(examples), "mapInArrow", lambda rows, *how: handed.append(rows) or hand_over(rows, *how))
     assert lay_out(examples, INPUTS).rows == 600
     assert [kind for _, kind in handed[0].dtypes] == ["array<double>"]
+
+
+def test_a_row_reaches_python_as_one_array_to_be_scored(spark):
+    rows = local_frame(spark, [(0, 1, 0, 5, 0), (1, 1, 0, 6, 0), (2, 1, None, 6, 0), (3, 1, 9, 5, 0)], SCHEMA)
+    model = boosting.BoostedModel(["promo", "lag_7"], [[], [5.0]], [[1]], [[10.0, 20.0]])
+    assert predictions(model, rows.coalesce(1)) == [10, 20, None, 10]
+    assert "prediction(array(" in model.transform(rows)._jdf.queryExecution().analyzed().toString()
