@@ -252,3 +252,18 @@ def test_a_row_reaches_python_as_one_array_to_be_scored(spark):
     model = boosting.BoostedModel(["promo", "lag_7"], [[], [5.0]], [[1]], [[10.0, 20.0]])
     assert predictions(model, rows.coalesce(1)) == [10, 20, None, 10]
     assert "prediction(array(" in model.transform(rows)._jdf.queryExecution().analyzed().toString()
+
+
+def test_a_prefix_looks_up_only_the_inputs_whose_bins_differ_from_the_stored_ones(examples, table):
+    looked_up = []
+
+    class Watched(np.ndarray):
+        def take(self, places, **how):
+            looked_up.append(len(places))
+            return np.asarray(self).take(places, **how)
+
+    dated = examples.withColumn("week", F.floor(F.col("id") / 200)).coalesce(1)
+    train = lay_out_history(dated, "week", ["dayofweek", "id", "promo"])[0]
+    (block,) = train.blocks.toArrow().to_struct_array()
+    binned = train.prefix._replace(own_bins=train.prefix.own_bins.view(Watched)).binned(block)
+    assert binned.tolist() == train.bins.of(table[:200, [1, 0, 2]].T).tolist() and looked_up == [200]
