@@ -3,6 +3,8 @@
 from datetime import date
 
 import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
 from shelfcast.operators import features
 from shelfcast.plans import features as jobs
@@ -78,3 +80,14 @@ def test_updated_features_equal_a_full_rebuild(spark, source, output):
     rebuilt = jobs.training_features(spark, source(daily_sales=history + as_sales))
     columns = ("store_id", "sale_date", *PAST)
     assert tuples(Outputs(spark, output).read(LAG_FEATURES), *columns) == tuples(rebuilt, *columns)
+
+
+@pytest.mark.parametrize("width", [1, 7, 9])
+def test_a_short_trailing_mean_equals_the_sliding_one_without_its_frame(spark, width):
+    rows = [(*row[:4], None if row[4] % 5 == 0 else (-row[4]) ** 13, 0) for row in ramp(range(1, 29))]
+    sales, series = local_frame(spark, rows, DAILY_SALES.schema), Window.partitionBy("store_id").orderBy("id")
+    sliding = F.avg("units_sold").over(series.rowsBetween(-width, -1))
+    expected = sales.select("id", F.when(F.lag("units_sold", width).over(series).isNotNull(), sliding))
+    means = sales.select("id", features.trailing_mean(series, width))
+    assert tuples(means) == tuples(expected)
+    assert ("avg(" in means._jdf.queryExecution().executedPlan().toString()) == (width > 7)
