@@ -1,17 +1,18 @@
 """MLlib regressors as candidates and as challengers of the saved model."""
 
 import pytest
-from pyspark.ml import Pipeline
+from pyspark.ml import Estimator, Pipeline
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.linalg import VectorUDT
 from pyspark.ml.regression import GBTRegressor, LinearRegression
 from pyspark.ml.tuning import TrainValidationSplit
+from pyspark.sql import functions as F
 
-from shelfcast.defaults import MODEL_INPUTS
-from shelfcast.operators.boosting import BoostedTrees
+from shelfcast.defaults import LABEL, MODEL_INPUTS
+from shelfcast.operators.boosting import FEWEST_TASK_ROWS, BoostedTrees
 from shelfcast.operators.ridge import Ridge
-from shelfcast.operators.selection import fit_one
+from shelfcast.operators.selection import fit_candidates, fit_one
 from shelfcast.plans import features, forecasting, serving
 from shelfcast.plans.candidates import kept_candidates
 from shelfcast.plans.common import read_split
@@ -127,3 +128,31 @@ def test_a_candidate_that_cannot_be_saved_is_asked_for_and_never_left_out(spark,
 @pytest.mark.parametrize("days", [0, 16])
 def test_there_is_no_contest_without_examples_to_fit_and_to_validate_on(spark, source, days):
     assert serving.challenge_saved_model(spark, source(daily_sales=ramp(range(days)))).collect() == []
+
+
+class Watched(Estimator):
+    """Least squares that notes in ``diary`` when its fit starts, and on how many rows it ends."""
+
+    def __init__(self, diary):
+        super().__init__()
+        self.diary = diary
+
+    def _fit(self, dataset):
+        self.diary.append((self, "starts"))
+        model = LinearRegression().fit(dataset)
+        self.diary.append((self, model.summary.numInstances))
+        return model
+
+
+def test_regressors_take_turns_on_all_rows_of_a_large_train_set(spark):
+    rows, diary = spark.sparkContext.defaultParallelism * FEWEST_TASK_ROWS + 1, []
+    inputs = {name: F.pmod(F.xxhash64("id", F.lit(name)), F.lit(30)) for name in MODEL_INPUTS}
+    days = spark.range(rows).withColumn("sale_date", F.lit("2024-07-01").cast("date"))
+    train = days.withColumns(inputs).withColumn(LABEL, 2 * F.col("lag_7") + 3)
+    first, second = Watched(diary), Watched(diary)
+    models = fit_candidates({"first": first, "ridge": Ridge(), "second": second}, train)
+    assert diary == [(first, "starts"), (first, rows), (second, "starts"), (second, rows)]
+    assert list(models) == ["first", "ridge", "second"]
+    for model in models.values():
+        scored = to_pandas(model.transform(train.limit(50)))
+        assert list(scored.prediction) == pytest.approx(list(scored[LABEL]), abs=1e-3)
